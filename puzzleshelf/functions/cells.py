@@ -42,5 +42,9 @@ def filled_slots(slots: Sequence[str]) -> Column:
 
 
 def repeats_a_value(slots: Sequence[str]) -> Column:
-    values = filled_slots(slots)
-    return F.size(F.array_distinct(values)) < F.size(values)
+    """True if a filled slot equals an earlier one. Most slots are empty and cost one test."""
+    repeats = (
+        f"({slot} <> '' AND {slot} IN ({', '.join(slots[:number])}))"
+        for number, slot in enumerate(slots[1:], 1)
+    )
+    return F.expr(f"({' OR '.join(repeats)}) IS TRUE")

@@ -11,7 +11,9 @@ from puzzleshelf.functions.cells import null_to_blank
 
 def ascii_lower(text: ColumnLike) -> Column:
     """Lower-case A to Z and leave every other letter alone."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    by_table = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    # On pure ASCII the two agree, and lower is many times faster.
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(by_table)
 
 
 def composed(text: ColumnLike) -> Column:

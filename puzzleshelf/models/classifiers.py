@@ -1,5 +1,6 @@
 """Classify puzzles by their words and tags: is it GAS, and which category does it belong in?"""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.ml import Estimator, Pipeline
@@ -18,24 +19,43 @@ from puzzleshelf.plans.view import belongs_to, is_listed, puzzle_details
 from puzzleshelf.sources.scratch import materialize
 from puzzleshelf.sources.tables import BaseTables
 
+# The ridge penalty on the summed loss, so that it matters less as the catalogue grows.
+RIDGE_PENALTY = 6.0
+
 
 def _train_and_score(
-    examples: DataFrame, classifier: Estimator, n_classes: int, root: str
+    examples: DataFrame, n_classes: int, classifier: Callable[[int], Estimator], root: str
 ) -> DataFrame:
     """Fit on the ``tokens`` and ``label`` of the rows marked ``is_training``; score the others.
 
-    One blank example per class acts as a weak prior, and keeps a class that is missing from the
-    training rows in the model.
+    ``classifier`` is given the number of training rows, and may weight them by ``balance``, under
+    which all classes count the same. One blank example per class acts as a weak prior, and keeps a
+    class in the model even if no training row has it.
     """
     spark = examples.sparkSession
     examples = materialize(examples)
     prior = spark.range(n_classes, numPartitions=1).select(*named(tokens=F.array(), label="id"))
     training = examples.where("is_training").select("tokens", "label").unionByName(prior)
+    label = F.col("label").cast("int")
+    sizes = training.agg(*(F.count_if(label == number) for number in range(n_classes))).first()
+    balance = F.get(F.lit([sum(sizes) / n_classes / size for size in sizes]), label)
     hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=N_FEATURES)
-    save_model(spark, Pipeline(stages=[hashing, classifier]).fit(training), root)
+    stages = [hashing, classifier(sum(sizes))]
+    save_model(spark, Pipeline(stages=stages).fit(training.withColumn("balance", balance)), root)
     return load_model(spark, root).transform(examples.where("NOT is_training"))
 
 
+def _ridge_logistic(n_rows: int) -> Estimator:
+    """Features are not standardised, which would leave rare tokens almost unpenalised."""
+    return LogisticRegression(
+        regParam=RIDGE_PENALTY / n_rows, standardization=False, maxIter=30, tol=1e-4
+    )
+
+
+def _balanced_bayes(_: int) -> Estimator:
+    return NaiveBayes(weightCol="balance")
+
+
 def gas_scores(base: BaseTables, cutoff: date, root: str) -> DataFrame:
     """Score each sudoku from ``cutoff`` on, from 0 to 1, for how much it resembles the GAS series.
 
@@ -57,8 +77,7 @@ def gas_scores(base: BaseTables, cutoff: date, root: str) -> DataFrame:
             is_training=published_before(cutoff),
         ),
     )
-    classifier = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4)
-    return _train_and_score(examples, classifier, 2, root).select(
+    return _train_and_score(examples, 2, _ridge_logistic, root).select(
         "puzzle_id", *named(is_gas=F.col("label") == 1, gas_score=vector_to_array("probability")[1])
     )
 
@@ -66,7 +85,7 @@ def gas_scores(base: BaseTables, cutoff: date, root: str) -> DataFrame:
 def category_suggestions(base: BaseTables, cutoff: date, root: str) -> DataFrame:
     """Suggest a listed category for each puzzle from ``cutoff`` on, and for each unlisted one.
 
-    Complement naive Bayes learns in one pass and does not favour the largest category.
+    Naive Bayes learns in one pass, and with balanced weights it does not favour Sudoku.
     """
     categories = F.lit(list(LISTED_CATEGORIES))
     evidence = tokens(
@@ -84,7 +103,6 @@ def category_suggestions(base: BaseTables, cutoff: date, root: str) -> DataFrame
             is_training=is_listed() & published_before(cutoff),
         ),
     )
-    classifier = NaiveBayes(modelType="complement")
     suggested = F.get(categories, F.col("prediction").cast("int")).alias("suggested_category")
-    scored = _train_and_score(examples, classifier, len(LISTED_CATEGORIES), root)
+    scored = _train_and_score(examples, len(LISTED_CATEGORIES), _balanced_bayes, root)
     return scored.select("puzzle_id", "super_category", suggested)

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from puzzleshelf.functions import ColumnLike, as_column
 from puzzleshelf.operators.reshape import record
-from puzzleshelf.sources.scratch import new_folder
+from puzzleshelf.sources.scratch import write_step
 
 N_FEATURES = 2**16
 
@@ -23,7 +23,7 @@ def tokens(**lists: ColumnLike) -> Column:
 
 
 def hashed_vectors(weights: DataFrame, key: str, size: int = N_FEATURES) -> DataFrame:
-    """Fold rows of ``key``, ``token`` and ``weight`` into one sparse vector of ``features`` per key.
+    """Fold rows of ``key``, ``token`` and ``weight`` into sparse ``features`` per key.
 
     Tokens are hashed and summed first, so no key collects more than ``size`` entries. Spark has no
     function that builds a sparse vector, so they are written in their storage form and read back.
@@ -35,13 +35,11 @@ def hashed_vectors(weights: DataFrame, key: str, size: int = N_FEATURES) -> Data
         indices=entries["index"],
         values=entries["weight"],
     )
-    path = new_folder(weights.sparkSession, "vectors")
-    (
+    stored = (
         weights.groupBy(key, F.pmod(F.hash("token"), size).alias("index"))
         .agg(F.sum("weight").cast("double").alias("weight"))
         .groupBy(key)
         .agg(sparse.alias("features"))
-        .write.parquet(path)
     )
     schema = StructType([weights.schema[key]]).add("features", VectorUDT())
-    return weights.sparkSession.read.schema(schema).parquet(path)
+    return weights.sparkSession.read.schema(schema).parquet(write_step(stored))

@@ -34,16 +34,17 @@ def cluster_styles(
     Vectors are scaled to length 1, so k-means compares taste and not output.
     """
     styles = materialize(setter_styles(credits, puzzle_subtypes, MIN_STYLE_USES))
-    weights = styles.select(
-        "setter", norm("style").alias("length"), "style"
-    ).select("setter", "length", F.explode("style").alias("token", "n")).select(
-        "setter", "token", (F.col("n") / F.col("length")).alias("weight")
+    weights = (
+        styles.withColumn("length", norm("style"))
+        .select("setter", "length", F.explode("style").alias("token", "n"))
+        .select("setter", "token", (F.col("n") / F.col("length")).alias("weight"))
     )
     vectors = hashed_vectors(weights, "setter")
-    if styles.isEmpty():
+    k = vectors.select("features").distinct().limit(n_styles).count()
+    if k < 2:
         assigned = vectors.withColumn("style_no", F.lit(0))
     else:
-        k_means = KMeans(k=n_styles, maxIter=40, tol=0.003, seed=0, predictionCol="style_no")
+        k_means = KMeans(k=k, maxIter=40, tol=0.003, seed=0, predictionCol="style_no")
         assigned = k_means.fit(vectors).transform(vectors)
     members = styles.join(assigned, "setter").select("setter", "n_uses", "style_no")
     with VersionedFolder(credits.sparkSession, root).new_version() as folder:

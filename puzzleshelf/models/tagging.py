@@ -38,14 +38,14 @@ def _learn(puzzles: DataFrame) -> dict[str, DataFrame]:
     )
     total = counts.where("cue IS NULL AND subtype IS NULL").select("n").scalar()
     base_rates = counts.where("cue IS NULL AND subtype IS NOT NULL").select(
-        "subtype", (F.col("n") / (total + 1)).alias("base_rate")
+        "subtype", (F.col("n") / total).alias("base_rate")
     )
     cue_sizes = counts.where("subtype IS NULL").select("cue", F.col("n").alias("n_cue"))
     pairs = lookup(counts.dropna(), cue_sizes, ["cue"], spread_by=["subtype"])
     pairs = lookup(pairs, base_rates, ["subtype"], spread_by=["cue"])
     base_rate = F.col("base_rate")
     rate = (F.col("n") + SMOOTHING_PUZZLES * base_rate) / (F.col("n_cue") + SMOOTHING_PUZZLES)
-    strength = (rate - base_rate) / (1 - base_rate)
+    strength = F.try_divide(rate - base_rate, 1 - base_rate)
     links = pairs.where(strength >= MIN_STRENGTH).select(
         "cue", record(subtype="subtype", base_rate=base_rate, strength=strength).alias("link")
     )
@@ -62,19 +62,20 @@ def _suggest(puzzles: DataFrame, base_rates: DataFrame, links: DataFrame) -> Dat
     )
     cues = puzzles.select("puzzle_id", F.explode("cues").alias("cue"))
     linked = lookup(cues, links, ["cue"], spread_by=["puzzle_id"]).drop("cue")
-    log_absence = F.log1p(-F.col("base_rate")) + F.sum(F.log1p(-F.col("strength")))
+    absence = (1 - F.col("base_rate")) * F.product(1 - F.col("strength"))
+    # Only twelve places are kept, so that the order of multiplication cannot decide a tie.
     scores = (
         linked.unionByName(puzzles.select("puzzle_id", commonest.alias("links")))
         .select("puzzle_id", F.inline("links"))
         .groupBy("puzzle_id", "subtype", "base_rate")
-        .agg(F.round(log_absence, 9).alias("log_absence"))
+        .agg(absence.cast("decimal(13, 12)").alias("absence"))
     )
-    best = top_k(scores, ["puzzle_id"], ["log_absence", "subtype"], N_SUGGESTIONS)
+    best = top_k(scores, ["puzzle_id"], ["absence", "subtype"], N_SUGGESTIONS)
     return best.select("puzzle_id", "place", "subtype")
 
 
 def constraint_suggestions(base: BaseTables, cutoff: date, root: str) -> DataFrame:
-    """The likeliest constraints of each sudoku from ``cutoff`` on, learned from the earlier ones."""
+    """The likeliest constraints of each sudoku from ``cutoff`` on, learned from earlier ones."""
     cues = tokens(word=words("puzzle_title"), video_word=words("video_title"), setter="setters")
     puzzles = materialize(
         puzzle_details(base, belongs_to(SUDOKU_PUZZLES)).select(

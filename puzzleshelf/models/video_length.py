@@ -43,8 +43,8 @@ def _video_features(base: BaseTables) -> DataFrame:
         .join(hosts, "video_id", "left")
         .select("video_id", *named(token=F.explode(video_traits), weight=F.lit(1.0)))
     )
-    puzzles = lookup(puzzle_details(base, F.lit(True)), sizes, ["video_id"], spread_by=["puzzle_id"])
-    shares = puzzles.select(
+    puzzles = puzzle_details(base, F.lit(True))
+    shares = lookup(puzzles, sizes, ["video_id"], spread_by=["puzzle_id"]).select(
         "video_id", *named(token=F.explode(puzzle_traits), weight=1 / F.col("n_puzzles"))
     )
     return hashed_vectors(own.unionByName(shares), "video_id")

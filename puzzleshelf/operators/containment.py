@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 from puzzleshelf.functions import ColumnLike
 from puzzleshelf.functions.json_text import digest
-from puzzleshelf.operators.reshape import named, stack
+from puzzleshelf.operators.reshape import named, with_computed
+from puzzleshelf.operators.sizing import fits_broadcast
 from puzzleshelf.operators.skew import lookup
 from puzzleshelf.sources.scratch import materialize
 
+_PIPELINED_LEVELS = 6
+
 
 def _sorted_set(items: ColumnLike) -> Column:
     return F.sort_array(F.array_distinct(items))
@@ -26,52 +29,68 @@ def set_id(items: ColumnLike) -> Column:
 
 
 def _prefix_tree(wanted: DataFrame, items: str) -> DataFrame:
-    """One row per distinct prefix: the ``item`` that leads to it from its ``parent``."""
-    depth = F.col("pos") + 1
+    """One row per distinct prefix: the ``item`` that leads to its ``node`` from its ``parent``."""
+    depth = F.zeroifnull(F.col("pos") + 1)
     return (
         wanted.select(_sorted_set(items).alias("items"))
         .distinct()
-        .select("items", F.posexplode("items").alias("pos", "item"))
+        .select("items", F.posexplode_outer("items").alias("pos", "item"))
         .groupBy(
             "item",
             *named(
                 depth=depth,
-                parent=digest(F.slice("items", 1, depth - 1)),
-                set_id=digest(F.slice("items", 1, depth)),
+                parent=digest(F.slice("items", 1, F.col("pos"))),
+                node=digest(F.slice("items", 1, depth)),
             ),
         )
         .agg(
-            F.bool_or(depth == F.size("items")).alias("is_wanted"),
+            F.bool_or(depth == F.size("items")).alias("ends_set"),
             F.bool_or(depth < F.size("items")).alias("leads_on"),
         )
     )
 
 
+def _descend(walkers: DataFrame, tree: DataFrame, kept: list[str], key: str) -> DataFrame:
+    """Move each walker on by every one of its remaining items. One at a wanted set also stays."""
+    stays, choice = F.col("choice") == 0, F.col("choice")
+    choices = F.sequence(F.lit(0), F.zeroifnull(F.array_size("rest")))
+    steps = (
+        walkers.withColumn("choice", F.explode(choices))
+        .where(~stays | F.col("is_wanted"))
+        .withColumns({"parent": F.col("set_id"), "item": F.get("rest", choice - 1)})
+    )
+    return (
+        lookup(steps, tree, ["parent", "item"], "left", spread_by=[key])
+        .where(stays | F.isnotnull("node"))
+        .select(
+            *kept,
+            *named(
+                set_id=F.coalesce("node", "set_id"),
+                is_wanted=stays | F.col("ends_set"),
+                rest=F.when(F.col("leads_on"), F.slice("rest", choice + 1, F.size("rest"))),
+            ),
+        )
+    )
+
+
 def containing_rows(rows: DataFrame, wanted: DataFrame, items: str, key: str) -> DataFrame:
     """One row per row and distinct wanted set that it contains, with that set's ``set_id``.
 
-    Both tables have their lists in the column ``items``. The empty set matches every row.
+    Both tables have their lists, without nulls, in the column ``items``. The empty set matches
+    every row. While the tree is small enough to broadcast, the whole walk needs no shuffle.
     """
     tree = materialize(_prefix_tree(wanted, items))
-    height = tree.agg(F.max("depth")).first()[0] or 0
+    top, height = tree.agg(F.min("depth"), F.zeroifnull(F.max("depth"))).first()
+    levels_per_table = _PIPELINED_LEVELS if fits_broadcast(tree) else 1
     kept = [name for name in rows.columns if name != items]
     root = set_id(F.array().cast(rows.schema[items].dataType))
-    walkers = materialize(rows.select(*kept, _sorted_set(items).alias("rest")))
-    walkers = walkers.withColumn("set_id", root)
-    matches = [walkers.where(wanted.where(F.size(items) == 0).exists())]
+    walkers = with_computed(rows, "rest", _sorted_set(items)).select(
+        *kept, "rest", *named(set_id=root, is_wanted=F.lit(top == 0))
+    )
     for depth in range(1, height + 1):
-        steps = walkers.select(
-            *kept, "rest", F.col("set_id").alias("parent"), F.posexplode("rest").alias("pos", "item")
-        )
-        level = tree.where(F.col("depth") == depth)
-        rest = F.when(F.col("leads_on"), F.slice("rest", F.col("pos") + 2, F.size("rest")))
-        arrived = lookup(steps, level, ["parent", "item"], spread_by=[key]).select(
-            *kept, "set_id", "is_wanted", rest.alias("rest")
-        )
-        if depth < height:
-            arrived = materialize(arrived)
-        matches.append(arrived.where("is_wanted"))
-        walkers = arrived.where(F.size("rest") > 0)
-        if depth < height and walkers.isEmpty():
-            break
-    return stack(part.select(*kept, "set_id") for part in matches)
+        walkers = _descend(walkers, tree, kept, key)
+        if depth < height and depth % levels_per_table == 0:
+            walkers = materialize(walkers)
+            if walkers.where(F.size("rest") > 0).isEmpty():
+                break
+    return walkers.where("is_wanted").select(*kept, "set_id")

@@ -75,6 +75,8 @@ def count_values(rows: DataFrame, facets: Sequence[Facet], by: Sequence[str] = (
     Null is left out, empty text is a value, and a row counts once per value.
     """
     lists = {facet.name: facet_values(rows, facet) for facet in facets}
+    if not lists:
+        rows, lists = rows.limit(0), {"": F.lit([""])}
     return (
         rows.select(*by, each_entry(lists).alias("facet", "facet_values"))
         .select(*by, "facet", F.explode("facet_values").alias("facet_value"))

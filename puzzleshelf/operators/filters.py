@@ -14,7 +14,6 @@ from pyspark.sql.types import ArrayType, DataType, DateType, IntegralType, Strin
 
 from puzzleshelf.functions.cells import is_filled
 from puzzleshelf.functions.text import ascii_lower
-from puzzleshelf.operators.reshape import record
 
 
 class Filter(NamedTuple):
@@ -146,8 +145,8 @@ def count_matches(rows: DataFrame, predicates: Mapping[int, Column], key: str) -
     matched = rows.select(
         *(F.when(test, F.col(key)).alias(f"_{i}") for i, test in enumerate(predicates.values()))
     )
-    results = [
-        record(number=F.lit(number), n_rows=F.count(column), highest_key=F.max(column))
+    results = ", ".join(
+        f"struct({number:d} AS number, count({column}) AS n_rows, max({column}) AS highest_key)"
         for number, column in zip(predicates, matched.columns)
-    ]
-    return matched.agg(F.array(*results).alias("results")).select(F.inline("results"))
+    )
+    return matched.selectExpr(f"array({results}) AS results").select(F.inline("results"))

@@ -55,9 +55,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for seed in count():
         if passes and remaining.isEmpty():
             break
-        lowest = F.least(*(record(rank=F.xxhash64(F.lit(seed), e), label=e) for e in ("src", "dst")))
+        ends = [record(rank=F.xxhash64(F.lit(seed), end), label=end) for end in ("src", "dst")]
         labels = materialize(
-            remaining.select(F.explode(F.array("src", "dst")).alias("node"), lowest.alias("lowest"))
+            remaining.select(*named(node=F.explode(F.array("src", "dst")), lowest=F.least(*ends)))
             .groupBy("node")
             .agg(F.min("lowest")["label"].alias("label"))
         )

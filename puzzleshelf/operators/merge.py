@@ -27,7 +27,7 @@ def side_by_side(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFram
 
 
 def upsert(stored: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The table after source rows have replaced or joined the stored ones, with ``merge_action``."""
+    """The table after source rows have replaced or joined stored ones, with ``merge_action``."""
     action = (
         F.when(F.isnull("old"), INSERTED)
         .when(F.isnull("new"), KEPT)

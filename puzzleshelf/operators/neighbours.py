@@ -43,7 +43,7 @@ def _block_search(k: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
         rows = np.repeat(np.arange(size), block["features"].map(len))
         weights = np.concatenate(block["weights"].to_list())
         weights = weights / np.sqrt(np.bincount(rows, weights**2))[rows]
-        features, columns = np.unique(np.concatenate(block["features"].to_list()), return_inverse=True)
+        columns, features = pd.factorize(np.concatenate(block["features"].to_list()))
         matrix = np.zeros((size, len(features)))
         matrix[rows, columns] = weights
         cosines = matrix @ matrix.T
@@ -78,8 +78,8 @@ def nearest_neighbours(
     vectors = materialize(rows.select(*named(id=key, features=features, weights=weights)))
     total = max(vectors.count(), 1)
     last_block = max(total // block_rows - 1, 0)
-    seed = F.col("seed")
-    copies = vectors.withColumn("seed", F.explode(F.lit(list(range(orderings if last_block else 1)))))
+    seed, seeds = F.col("seed"), list(range(orderings if last_block else 1))
+    copies = vectors.withColumn("seed", F.explode(F.lit(seeds)))
     keyed = copies.withColumns({"signature": _signature(seed), "tie": F.xxhash64(seed, "id")})
     ordered = with_position(keyed, ["seed", "signature", "tie"], "position")
     # The last block takes in the remainder, so that no block is too small to hold k others.

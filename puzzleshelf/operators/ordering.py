@@ -1,7 +1,6 @@
 """Number, rank and chain rows without sending a whole table or a hot group to one task."""
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,9 +23,11 @@ def with_position(rows: DataFrame, order: Sequence[ColumnLike], name: str) -> Da
         .withColumns({"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
     )
     slices = sorted(sliced.groupBy("_slice").agg(F.min("_id"), F.count("*")).collect())
-    starts = accumulate((size for _, _, size in slices), initial=1)
-    shifts = {number: start - first_id for (number, first_id, _), start in zip(slices, starts)}
-    by_slice = ", ".join(f"{shifts.get(number, 0)}L" for number in range(max(shifts, default=0) + 1))
+    shifts, start = [0] * (slices[-1][0] + 1 if slices else 1), 1
+    for number, first_id, size in slices:
+        shifts[number] = start - first_id
+        start += size
+    by_slice = ", ".join(f"{shift}L" for shift in shifts)
     position = F.col("_id") + F.get(F.expr(f"array({by_slice})"), "_slice")
     return sliced.withColumn(name, position).drop("_slice", "_id")
 

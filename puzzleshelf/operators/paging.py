@@ -4,6 +4,7 @@ Null sorts lowest, and ties go to the lower key in both directions. A page is a
 behind its cursor, so a late page costs no more than the first and nothing is sorted in full.
 """
 
+from collections.abc import Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -21,15 +22,15 @@ class Sort(NamedTuple):
 
 
 class Cursor(NamedTuple):
-    """The sort value and the key of the last row of a page."""
+    """The sort value and the key of the last row of a page, as values or as text."""
 
     value: Any
-    key: Any
+    key: Sequence[Any]
 
 
-def sort_order(sort: Sort, key: str) -> list[Column]:
+def sort_order(sort: Sort, key: Sequence[str]) -> list[Column]:
     direction = F.desc_nulls_last if sort.descending else F.asc_nulls_first
-    return [direction(sort.column)] + ([] if sort.column == key else [F.asc(key)])
+    return [direction(sort.column), *(F.asc(name) for name in key if name != sort.column)]
 
 
 def page_of(position: ColumnLike, size: int = DEFAULT_PAGE_SIZE) -> Column:
@@ -38,16 +39,19 @@ def page_of(position: ColumnLike, size: int = DEFAULT_PAGE_SIZE) -> Column:
 
 
 def _follows(row: Cursor, other: Cursor, descending: bool) -> Column:
-    """Whether ``row`` comes after ``other``. Both hold columns."""
+    """Whether ``row`` comes after ``other``, in terms that a Parquet scan can use."""
+    has_higher_key = F.lit(False)
+    for own, others in reversed(list(zip(row.key, other.key, strict=True))):
+        has_higher_key = (own > others) | ((own == others) & has_higher_key)
     low, high = (row.value, other.value) if descending else (other.value, row.value)
-    tied = row.value.eqNullSafe(other.value) & (row.key > other.key)
-    return (low < high) | (low.isNull() & high.isNotNull()) | tied
+    tied = row.value.eqNullSafe(other.value)
+    return (low < high) | (low.isNull() & high.isNotNull()) | (tied & has_higher_key)
 
 
 def page(
     rows: DataFrame,
     sort: Sort,
-    key: str,
+    key: Sequence[str],
     size: int = DEFAULT_PAGE_SIZE,
     after: Cursor | None = None,
 ) -> DataFrame:
@@ -55,14 +59,16 @@ def page(
     if size < 1:
         raise ValueError("A page holds at least one row.")
 
-    def cursor(row: Column | DataFrame) -> Cursor:
-        return Cursor(row[sort.column], row[key])
+    def cursor(row: Column | DataFrame | dict[str, Column]) -> Cursor:
+        return Cursor(row[sort.column], [row[name] for name in key])
 
     def compare(left: Column, right: Column) -> Column:
         return F.when(_follows(cursor(left), cursor(right), sort.descending), 1).otherwise(-1)
 
     if after is not None:
-        rows = rows.where(_follows(cursor(rows), Cursor(*map(F.lit, after)), sort.descending))
+        values = {sort.column: after.value, **dict(zip(key, after.key, strict=True))}
+        last = {n: F.lit(value).cast(rows.schema[n].dataType) for n, value in values.items()}
+        rows = rows.where(_follows(cursor(rows), cursor(last), sort.descending))
     # One row beyond the page tells whether another page follows.
     head = rows.orderBy(*sort_order(sort, key)).limit(size + 1)
     return (
@@ -72,7 +78,7 @@ def page(
     )
 
 
-def next_cursor(page_rows: DataFrame, sort: Sort, key: str) -> Cursor | None:
+def next_cursor(page_rows: DataFrame, sort: Sort, key: Sequence[str]) -> Cursor | None:
     """The cursor that leads on from a page, or None after the last page."""
-    last = page_rows.where("has_next").orderBy(F.desc("place")).select(sort.column, key).first()
-    return None if last is None else Cursor(*last)
+    last = page_rows.where("has_next").orderBy(F.desc("place")).select(sort.column, *key).first()
+    return None if last is None else Cursor(last[0], last[1:])

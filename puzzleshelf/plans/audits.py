@@ -87,25 +87,31 @@ def discarded_cells(routed: DataFrame) -> DataFrame:
     )
 
 
-def _join_parents(base: BaseTables, how: str) -> DataFrame:
-    tables = base.by_name()
-
-    def join(link: ForeignKey) -> DataFrame:
-        children = tables[link.child].select(
-            *named(parent_key=link.column, child_value=F.col(link.child_value).cast("string"))
+def _per_foreign_key(base: BaseTables, how: str, key_name: str) -> DataFrame:
+    def report(link: ForeignKey) -> DataFrame:
+        joined = join_parent(getattr(base, link.child), base, link, how)
+        return joined.select(
+            F.col(link.column).cast("string").alias(key_name),
+            F.col(link.child_value).cast("string").alias("child_value"),
+            *(name for name in joined.columns if name == "parent_label"),
         )
-        parents = tables[link.parent].select(*named(parent_key=link.column, parent_label=link.label))
-        joined = lookup(children, parents, ["parent_key"], how, spread_by=["child_value"])
-        return joined.withColumn("parent_key", F.col("parent_key").cast("string"))
 
-    return stack_labelled({link.child: join(link) for link in FOREIGN_KEYS}, "child_table")
+    return stack_labelled({link.child: report(link) for link in FOREIGN_KEYS}, "child_table")
+
+
+def join_parent(
+    children: DataFrame, base: BaseTables, link: ForeignKey, how: str = "left"
+) -> DataFrame:
+    """Join rows of a child table to their parents, which adds the ``parent_label``."""
+    parents = getattr(base, link.parent).select(link.column, *named(parent_label=link.label))
+    return lookup(children, parents, [link.column], how, spread_by=[link.child_value])
 
 
 def orphans(base: BaseTables) -> DataFrame:
     """The child rows whose direct parent is missing, for all four foreign keys."""
-    return _join_parents(base, "anti").withColumnRenamed("parent_key", "missing_key")
+    return _per_foreign_key(base, "anti", "missing_key")
 
 
 def labelled_children(base: BaseTables) -> DataFrame:
     """Every child row with its parent's title, which is null only if the parent is missing."""
-    return _join_parents(base, "left")
+    return _per_foreign_key(base, "left", "parent_key")

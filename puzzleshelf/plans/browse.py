@@ -14,15 +14,7 @@ from puzzleshelf.operators.ordering import top_k, with_position
 from puzzleshelf.operators.paging import DEFAULT_PAGE_SIZE, Cursor, Sort
 from puzzleshelf.operators.pairs import co_occurrences
 from puzzleshelf.operators.reshape import named, record, stack
-from puzzleshelf.plans.specs import (
-    ALL_FACETS,
-    CATEGORY_TABLES,
-    DEFAULT_SORT,
-    FACET_SIZE,
-    KEY,
-    UNITS,
-    TableSpec,
-)
+from puzzleshelf.plans.specs import ALL_FACETS, CATEGORY_TABLES, FACET_SIZE, KEY, UNITS, TableSpec
 from puzzleshelf.plans.view import table_names
 from puzzleshelf.sources.scratch import materialize
 
@@ -36,7 +28,7 @@ class BrowseRequest:
     where: Sequence[str] = ()
     added_facets: Sequence[str] = ()
     exclude: Sequence[str] = ()
-    sort: Sort = DEFAULT_SORT
+    sort: Sort | None = None
     page_size: int = DEFAULT_PAGE_SIZE
     after: Cursor | None = None
 
@@ -78,11 +70,11 @@ def browse(
     if not is_stored:
         rows = materialize(rows)
     offered = _offered_facets(spec, request)
-    values = facets.mark_selected(facets.top_values(rows, offered, FACET_SIZE), request.selections)
-    page = paging.page(rows, request.sort, KEY, request.page_size, request.after)
+    values = facets.top_values(rows, offered, spec.facet_size)
+    page = paging.page(rows, request.sort or spec.sort, spec.key, request.page_size, request.after)
     return BrowseResult(
         count=rows.agg(F.count("*").alias("n_rows")),
-        facets=facets.with_labels(values, offered),
+        facets=facets.with_labels(facets.mark_selected(values, request.selections), offered),
         page=page.drop(*request.exclude),
     )
 
@@ -93,15 +85,15 @@ def follow_pages(
     """The first ``n_pages`` pages, each fetched from nothing but the previous page's cursor."""
     pages, cursor = [], None
     for page_no in range(1, n_pages + 1):
-        page = paging.page(table, sort, KEY, page_size, cursor)
+        page = paging.page(table, sort, [KEY], page_size, cursor)
         pages.append(page.select(F.lit(page_no).alias("page_no"), "*"))
-        if page_no == n_pages or (cursor := paging.next_cursor(page, sort, KEY)) is None:
+        if page_no == n_pages or (cursor := paging.next_cursor(page, sort, [KEY])) is None:
             break
     return stack(pages)
 
 
 def without_each_clause(table: DataFrame, clauses: Sequence[str]) -> DataFrame:
-    """The rows passing all SQL clauses (``removed_clause`` 0), and all but the first, second, ..."""
+    """The rows passing all SQL clauses (``removed_clause`` 0), and all but each one in turn."""
     variants = {
         removed: sql_predicate(text for n, text in enumerate(clauses, 1) if n != removed)
         for removed in range(len(clauses) + 1)
@@ -149,7 +141,7 @@ def configured_facets(wide: DataFrame, size: int = FACET_SIZE) -> DataFrame:
 
 
 def facets_after_each_click(table: DataFrame, spec: TableSpec) -> DataFrame:
-    """For every value that can be clicked first, the leading values of each facet after the click."""
+    """For every value that can be clicked first, the leading values of each facet afterwards."""
 
     def entries(facet: Facet) -> Column:
         values = F.coalesce(facets.facet_values(table, facet), F.array())

@@ -7,7 +7,7 @@ from puzzleshelf.functions.cells import repeats_a_value, sheet_date
 from puzzleshelf.functions.links import ACCEPTED
 from puzzleshelf.operators.checks import duplicate_keys
 from puzzleshelf.operators.filters import any_of
-from puzzleshelf.operators.reshape import each_entry, first_per_key, named, stack_labelled
+from puzzleshelf.operators.reshape import each_entry, named, stack_labelled
 from puzzleshelf.operators.skew import lookup
 from puzzleshelf.plans import headers
 from puzzleshelf.plans.catalogue import Catalogue, write_stamp
@@ -53,8 +53,8 @@ def _key_claims(accepted: DataFrame) -> DataFrame:
 def find_rejects(routed: DataFrame) -> DataFrame:
     """The rows that cannot be loaded, each with its ``reason``.
 
-    Among sound rows that share a key, the first in load order keeps it. That row is found by an
-    aggregate and matched back by its own number, so a key that many rows share causes no skew.
+    Among sound rows that share a key, the first primary row keeps it, or else the first row. Only
+    the few contested keys are joined back, so the sheet is never sorted or shuffled whole.
     """
     fault = F.coalesce(F.nullif("route", F.lit(ACCEPTED)), _cell_fault(), _slot_fault())
     shown = ["row_no", "serial_no", "video_link"]
@@ -62,11 +62,15 @@ def find_rejects(routed: DataFrame) -> DataFrame:
         routed.select(*shown, "is_extra", "puzzle_id", "video_id", fault.alias("reason"))
     )
     claims = _key_claims(checked.where(F.isnull("reason")))
-    granted = first_per_key(
-        claims.select("clash", "key", "is_extra", "row_no"), ["clash", "key"], ["is_extra", "row_no"]
+    first_primary = F.min(F.when(~F.col("is_extra"), F.col("row_no")))
+    contested = (
+        claims.groupBy("clash", "key")
+        .agg(*named(n_claims=F.count("*"), holder=F.coalesce(first_primary, F.min("row_no"))))
+        .where("n_claims > 1")
     )
     outbid = (
-        claims.join(granted, ["row_no", "clash"], "anti")
+        lookup(claims, materialize(contested), ["clash", "key"], spread_by=["row_no"])
+        .where("row_no <> holder")
         .groupBy(*shown)
         .agg(F.min("clash").alias("reason"))
     )
@@ -92,7 +96,7 @@ def build(sheet: DataFrame, root: str) -> DataFrame:
     return row_counts({"rejects": rejects, **catalogue.tables(), WIDE_VIEW: catalogue.wide})
 
 
-def _judge_sheets(checked: DataFrame, routed: DataFrame, sheet_key: str) -> DataFrame:
+def _sheet_outcomes(checked: DataFrame, routed: DataFrame, sheet_key: str) -> DataFrame:
     """Each sheet's ``outcome``, the ``reason`` for a failure, and the size of a built sheet."""
     unroutable = F.when(F.isnull("video_link") | F.isnull("video_title"), "missing_cell")
     findings = routed.groupBy(sheet_key).agg(
@@ -135,7 +139,7 @@ def build_each(checked: DataFrame, sheet_key: str, root: str) -> DataFrame:
     checked = materialize(checked)
     routed = materialize(route(headers.bind(checked, [sheet_key])))
     reports = {
-        "outcomes": _judge_sheets(checked, routed, sheet_key),
+        "outcomes": _sheet_outcomes(checked, routed, sheet_key),
         "link_warnings": link_warnings(routed, [sheet_key, "row_no"]),
     }
     with VersionedFolder(spark, root).new_version() as folder:

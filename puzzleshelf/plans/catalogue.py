@@ -52,6 +52,9 @@ class Catalogue:
     def tables(self) -> dict[str, DataFrame]:
         return {**self.base.by_name(), **self.categories}
 
+    def table(self, name: str) -> DataFrame:
+        return self.wide if name == WIDE_VIEW else self.tables()[name]
+
     def register_views(self) -> None:
         """Offer all tables and the wide view by name in this session."""
         for name, rows in {**self.tables(), WIDE_VIEW: self.wide}.items():

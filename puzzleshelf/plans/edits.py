@@ -66,8 +66,9 @@ def publish_patched(puzzles: DataFrame, edits: DataFrame, root: str) -> DataFram
 
     Edits never create a puzzle; those of unknown puzzles go to the table ``quarantine``.
     """
-    unknown = lookup(edits, puzzles.select("puzzle_id"), ["puzzle_id"], "anti", spread_by=["edit_id"])
-    tables = {"puzzle": patched(puzzles, edits), "quarantine": unknown.distinct()}
+    known = puzzles.select("puzzle_id")
+    unknown = lookup(edits.distinct(), known, ["puzzle_id"], "anti", spread_by=["edit_id"])
+    tables = {"puzzle": patched(puzzles, edits), "quarantine": unknown}
     with VersionedFolder(puzzles.sparkSession, root).new_version() as folder:
         written = write_tables(tables, folder)["puzzle"]
     return (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from puzzleshelf.operators.facets import count_values
 from puzzleshelf.operators.reshape import named, unpivot_slots
 from puzzleshelf.operators.sketches import distinct_sketch, heavy_hitters, in_sample
-from puzzleshelf.plans.specs import TableSpec
+from puzzleshelf.plans.specs import CategorySpec
 from puzzleshelf.plans.view import category_table, listed_puzzles
 from puzzleshelf.sources.layout import SETTER_SLOTS
 from puzzleshelf.sources.tables import BaseTables
@@ -24,9 +24,9 @@ def yearly_sketches(base: BaseTables) -> DataFrame:
     is_first = F.zeroifnull("setter_no") == 0
     return (
         listed_puzzles(base)
-        .withColumns({"video_year": F.year("video_date"), "subtype": F.explode("subtypes")})
+        .withColumn("subtype", F.explode(F.array_distinct("subtypes")))
         .select("*", F.posexplode_outer("setters").alias("setter_no", "setter"))
-        .groupBy("subtype", "video_year")
+        .groupBy("subtype", F.year("video_date").alias("video_year"))
         .agg(
             *named(
                 n_puzzles=F.count_if(is_first),
@@ -70,14 +70,16 @@ def length_quantiles(base: BaseTables) -> DataFrame:
     )
 
 
-def most_credited(sheet: DataFrame, min_share: float = 0.005, tolerance: float = 0.001) -> DataFrame:
+def most_credited(
+    sheet: DataFrame, min_share: float = 0.005, tolerance: float = 0.001
+) -> DataFrame:
     """The setters with at least ``min_share`` of all credits on the raw sheet."""
     credits = unpivot_slots(sheet, [], setter=SETTER_SLOTS)
     leaders = heavy_hitters(credits, "setter", min_share, tolerance)
     return leaders.toDF("setter", "approx_credits", "n_credits")
 
 
-def sampled_facets(base: BaseTables, spec: TableSpec, one_in: int = 10) -> DataFrame:
+def sampled_facets(base: BaseTables, spec: CategorySpec, one_in: int = 10) -> DataFrame:
     """A table's facet counts, scaled up from one in ``one_in`` of its puzzles.
 
     The sample is drawn by puzzle id in all three puzzle tables, ahead of any shuffle.

@@ -23,11 +23,12 @@ def check_headers(sheets: DataFrame) -> DataFrame:
 
     ``n_columns``, ``cell_33`` and ``repeated_name`` say what a failed header looked like.
     """
+
+    def rename(name: Column, position: Column) -> Column:
+        is_second_count = position == layout.SECOND_COUNT_CELL
+        return F.when(is_second_count, layout.SECOND_COUNT_NAME).otherwise(name)
+
     header = F.get("grid", layout.HEADER_ROW)
-    names = F.transform(
-        header,
-        lambda name, i: F.when(i == layout.SECOND_COUNT_CELL, layout.SECOND_COUNT_NAME).otherwise(name),
-    )
     count_in_place = F.col("cell_33").eqNullSafe(layout.SECOND_COUNT_HEADER)
     repeats = F.filter("names", lambda name, i: F.array_position("names", name) <= i)
     verdict = (
@@ -40,7 +41,7 @@ def check_headers(sheets: DataFrame) -> DataFrame:
     return (
         sheets.withColumns(
             {
-                "names": names,
+                "names": F.transform(header, rename),
                 "n_columns": F.array_size(header),
                 "cell_33": F.get(header, layout.SECOND_COUNT_CELL),
                 "records": F.slice("grid", layout.FIRST_DATA_ROW + 1, F.array_size("grid")),

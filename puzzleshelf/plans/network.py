@@ -35,7 +35,9 @@ def identities(credits: DataFrame) -> DataFrame:
             *named(setter="node", label=F.coalesce("label", "node"))
         )
     )
-    sizes = members.groupBy("label").agg(*named(identity_name=F.min("setter"), n_names=F.count("*")))
+    sizes = members.groupBy("label").agg(
+        *named(identity_name=F.min("setter"), n_names=F.count("*"))
+    )
     output = (
         lookup(credits, members, ["setter"], spread_by=["puzzle_id"])
         .groupBy("label")

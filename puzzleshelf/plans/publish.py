@@ -49,7 +49,8 @@ def publish_categories(base: BaseTables, root: str) -> Publication:
 
 def manifest(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each table's row count and fingerprint, and one ``release_token`` over all fingerprints."""
-    prints = stack_labelled({name: fingerprint(rows) for name, rows in tables.items()}, "table_name")
+    per_table = {name: fingerprint(rows) for name, rows in tables.items()}
+    prints = stack_labelled(per_table, "table_name")
     token = F.sha2(F.to_json("tables"), 256).alias("release_token")
     return (
         prints.agg(F.sort_array(F.collect_list(F.struct(*prints.columns))).alias("tables"))

@@ -8,7 +8,7 @@ from puzzleshelf.functions.links import offset_seconds
 from puzzleshelf.operators.facets import DEFAULT_FACET_SIZE
 from puzzleshelf.operators.ordering import in_sequence, most_frequent, top_k
 from puzzleshelf.operators.pairs import co_occurrences
-from puzzleshelf.operators.reshape import collect_children, collect_sets, each_or_any, named
+from puzzleshelf.operators.reshape import collect_sets, each_entry, each_or_any, named
 from puzzleshelf.operators.skew import lookup
 from puzzleshelf.plans.specs import GAS_PUZZLES, SUDOKU_PUZZLES
 from puzzleshelf.plans.view import belongs_to, is_listed, listed_puzzles
@@ -41,9 +41,10 @@ def constraint_pairs(puzzle_subtypes: DataFrame) -> DataFrame:
     rule_sets = collect_sets(puzzle_subtypes, ["puzzle_id"], "subtype", "subtypes")
     counts = materialize(co_occurrences(rule_sets, "subtypes").where("left <= right"))
     pairs = counts.where("left < right").toDF("subtype_a", "subtype_b", "n_both")
+    singles = counts.where("left = right").select("left", "n")
     for side, other in (("a", "b"), ("b", "a")):
-        alone = counts.where("left = right").select("left", "n").toDF(f"subtype_{side}", f"n_{side}")
-        pairs = lookup(pairs, alone, [f"subtype_{side}"], spread_by=[f"subtype_{other}"])
+        totals = singles.toDF(f"subtype_{side}", f"n_{side}")
+        pairs = lookup(pairs, totals, [f"subtype_{side}"], spread_by=[f"subtype_{other}"])
     n_puzzles = puzzle_subtypes.select(F.count_distinct("puzzle_id")).scalar()
     both, a, b = F.col("n_both"), F.col("n_a"), F.col("n_b")
     return pairs.select(
@@ -96,8 +97,8 @@ def puzzle_cube(base: BaseTables) -> DataFrame:
     Puzzles are first counted per video, which shrinks a hot video before it is joined and lets
     videos be counted without a distinct. A video lies in one year, so years are summed last.
     """
-    subtypes = collect_children(base.puzzle_subtype, ["puzzle_id"], "subtype", "subtypes")
-    hosts = collect_children(base.video_host, ["video_id"], "host", "hosts")
+    subtypes = collect_sets(base.puzzle_subtype, ["puzzle_id"], "subtype", "subtypes")
+    hosts = collect_sets(base.video_host, ["video_id"], "host", "hosts")
     per_video = materialize(
         base.puzzle.where(is_listed())
         .join(subtypes, "puzzle_id", "left")
@@ -106,10 +107,11 @@ def puzzle_cube(base: BaseTables) -> DataFrame:
         .groupBy("video_id", "super_category", "subtype")
         .agg(F.count("*").alias("n_puzzles"))
     )
-    videos = base.video.select("video_id", F.year("video_date").alias("video_year"))
+    years = base.video.select("video_id", F.year("video_date").alias("video_year"))
+    videos = years.join(hosts, "video_id", "left")
     cell = ["super_category", "video_year", "host", "subtype"]
     return (
-        lookup(per_video, videos.join(hosts, "video_id", "left"), ["video_id"], spread_by=["subtype"])
+        lookup(per_video, videos, ["video_id"], spread_by=["subtype"])
         .withColumn("host", each_or_any("hosts"))
         .groupBy(*cell)
         .agg(*named(n_puzzles=F.sum("n_puzzles"), n_videos=F.count("*")))

@@ -1,6 +1,5 @@
 """Evaluate the filter forms that users have saved."""
 
-from collections.abc import Iterable
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame
@@ -22,10 +21,10 @@ def _filterable(base: BaseTables) -> DataFrame:
     return details.select(*base.puzzle.columns, "video_date", "length_seconds", *lists)
 
 
-def _form_predicate(puzzles: DataFrame, lines: Iterable[tuple]) -> Column:
-    """A form with a line that makes no sense matches nothing, and does not stop the others."""
+def _lenient_predicate(puzzles: DataFrame, line: Filter) -> Column:
+    """A line that makes no sense matches nothing, and does not stop the other forms."""
     try:
-        return all_of(predicate(puzzles, Filter(*line)) for line in lines)
+        return predicate(puzzles, line)
     except FilterError:
         return F.lit(False)
 
@@ -40,6 +39,8 @@ def count_per_form(base: BaseTables, saved: DataFrame) -> DataFrame:
     forms = saved.groupBy("set_id").agg(F.collect_set(F.struct("column_name", "op", "operand")))
     passes = [empty_table(saved.sparkSession, "set_id bigint, n_rows bigint, newest_id bigint")]
     for batch in batched(forms.toLocalIterator(), FORMS_PER_PASS):
-        predicates = {set_id: _form_predicate(puzzles, lines) for set_id, lines in batch}
+        distinct_lines = {line for _, lines in batch for line in lines}
+        tests = {line: _lenient_predicate(puzzles, Filter(*line)) for line in distinct_lines}
+        predicates = {set_id: all_of(tests[line] for line in lines) for set_id, lines in batch}
         passes.append(count_matches(puzzles, predicates, KEY).toDF(*passes[0].columns))
     return stack(passes)

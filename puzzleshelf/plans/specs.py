@@ -1,9 +1,9 @@
 """What the catalogue consists of: its keys, category tables, facets and headings."""
 
-from dataclasses import dataclass
+from dataclasses import KW_ONLY, dataclass
 from typing import NamedTuple
 
-from puzzleshelf.operators.facets import Facet
+from puzzleshelf.operators.facets import DEFAULT_FACET_SIZE, Facet
 from puzzleshelf.operators.paging import Sort
 
 SUDOKU, CROSSWORD, PENCIL = "Sudoku", "Crossword", "Pencil Puzzles"
@@ -13,7 +13,6 @@ WIDE_VIEW = "all_puzzles"
 BUILD_STAMP = "db_metadata"
 
 KEY = "puzzle_id"
-DEFAULT_SORT = Sort(KEY, descending=True)
 
 PRIMARY_KEYS = {
     "video": ("video_id",),
@@ -74,13 +73,26 @@ FACET_SIZE = 1200
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A category table: the puzzles of one category, if need be only those in or outside GAS."""
+    """How a table is browsed."""
 
     name: str
+    _: KW_ONLY
+    key: tuple[str, ...] = (KEY,)
+    sort: Sort = Sort(KEY, descending=True)
+    facets: tuple[Facet, ...] = ()
+    facet_size: int = DEFAULT_FACET_SIZE
+
+
+@dataclass(frozen=True)
+class CategorySpec(TableSpec):
+    """A category table: the puzzles of one category, if need be only those in or outside GAS."""
+
     category: str
     columns: tuple[str, ...]
+    _: KW_ONLY
     has_gas_date: bool | None = None
     facets: tuple[Facet, ...] = LIST_FACETS
+    facet_size: int = FACET_SIZE
 
 
 _LEADING = ("puzzle_id", "puzzle_title", "video_date")
@@ -89,13 +101,19 @@ _STANDARD_COLUMNS = (*_LEADING, "solvers", *_TRAILING)
 _GAS_COLUMNS = (*_LEADING, "gas_date", "gas_num", "solvers", *_TRAILING)
 _PENCIL_COLUMNS = (*_LEADING, "solvers", "puzzle_type", *_TRAILING)
 
-SUDOKU_PUZZLES = TableSpec("sudoku_puzzles", SUDOKU, _STANDARD_COLUMNS)
-GAS_PUZZLES = TableSpec("gas_puzzles", SUDOKU, _GAS_COLUMNS, has_gas_date=True)
-NOT_GAS_PUZZLES = TableSpec("not_gas_puzzles", SUDOKU, _STANDARD_COLUMNS, has_gas_date=False)
-PENCIL_PUZZLES = TableSpec("pencil_puzzles", PENCIL, _PENCIL_COLUMNS, facets=ALL_FACETS)
-CROSSWORD_PUZZLES = TableSpec("crossword_puzzles", CROSSWORD, _STANDARD_COLUMNS)
+SUDOKU_PUZZLES = CategorySpec("sudoku_puzzles", SUDOKU, _STANDARD_COLUMNS)
+GAS_PUZZLES = CategorySpec("gas_puzzles", SUDOKU, _GAS_COLUMNS, has_gas_date=True)
+NOT_GAS_PUZZLES = CategorySpec("not_gas_puzzles", SUDOKU, _STANDARD_COLUMNS, has_gas_date=False)
+PENCIL_PUZZLES = CategorySpec("pencil_puzzles", PENCIL, _PENCIL_COLUMNS, facets=ALL_FACETS)
+CROSSWORD_PUZZLES = CategorySpec("crossword_puzzles", CROSSWORD, _STANDARD_COLUMNS)
 
 CATEGORY_TABLES = {
     spec.name: spec
     for spec in (SUDOKU_PUZZLES, GAS_PUZZLES, NOT_GAS_PUZZLES, PENCIL_PUZZLES, CROSSWORD_PUZZLES)
 }
+
+TABLE_SPECS: dict[str, TableSpec] = {
+    **CATEGORY_TABLES,
+    WIDE_VIEW: TableSpec(WIDE_VIEW),
+    **{name: TableSpec(name, key=key, sort=Sort(key[0])) for name, key in PRIMARY_KEYS.items()},
+}

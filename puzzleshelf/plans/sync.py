@@ -41,9 +41,10 @@ def upsert_puzzles(routed: DataFrame, stored: DataFrame, root: str) -> DataFrame
     judged = routed.withColumn("reason", _unusable_because())
     unusable = judged.where(F.isnotnull("reason")).select("row_no", "reason", *SHEET_COLUMNS)
     source = _last_per_puzzle(sheet.puzzles(judged.where(F.isnull("reason")), ["row_no"]))
+    merged = merge.upsert(stored, source, ["puzzle_id"])
     with VersionedFolder(stored.sparkSession, root).new_version() as folder:
         write_table(unusable, folder, "quarantine")
-        return write_table(merge.upsert(stored, source, ["puzzle_id"]), folder, "puzzle", _BY_ACTION)
+        return write_table(merged, folder, "puzzle", _BY_ACTION)
 
 
 def replace_subtypes(routed: DataFrame, stored: DataFrame, root: str) -> DataFrame:
@@ -57,10 +58,8 @@ def replace_subtypes(routed: DataFrame, stored: DataFrame, root: str) -> DataFra
         )
     )
     is_deleted = F.col("merge_action") == merge.DELETED
-    with (
-        VersionedFolder(stored.sparkSession, root).new_version() as folder,
-        persisted(merge.replace_children(stored, source, "puzzle_id", "subtype", "subtypes")) as rows,
-    ):
+    rows = merge.replace_children(stored, source, "puzzle_id", "subtype", "subtypes")
+    with VersionedFolder(stored.sparkSession, root).new_version() as folder, persisted(rows):
         remaining = write_table(rows.where(~is_deleted), folder, "puzzle_subtype", _BY_ACTION)
         return remaining.unionByName(write_table(rows.where(is_deleted), folder, "deleted"))
 

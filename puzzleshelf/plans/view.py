@@ -14,7 +14,7 @@ from puzzleshelf.plans.specs import (
     HEADINGS,
     LIST_COLUMNS,
     LISTED_CATEGORIES,
-    TableSpec,
+    CategorySpec,
 )
 from puzzleshelf.sources.tables import BaseTables
 
@@ -23,7 +23,7 @@ def is_listed() -> Column:
     return F.col("super_category").isin(*LISTED_CATEGORIES)
 
 
-def belongs_to(spec: TableSpec) -> Column:
+def belongs_to(spec: CategorySpec) -> Column:
     """True for a puzzle of this table. Its own category counts, not that of its video."""
     in_category = F.col("super_category") == spec.category
     if spec.has_gas_date is None:
@@ -56,13 +56,14 @@ def puzzle_details(base: BaseTables, wanted: Column, scope: Sequence[str] = ())
 
 
 def listed_puzzles(
-    base: BaseTables, spec: TableSpec | None = None, scope: Sequence[str] = ()
+    base: BaseTables, spec: CategorySpec | None = None, scope: Sequence[str] = ()
 ) -> DataFrame:
     """The details and display columns of all listed puzzles, or of those in one category table."""
     wanted = belongs_to(spec) if spec else is_listed()
+    title = display_title("puzzle_title", "puzzle_type", "puzzle_id", "source_name")
     return puzzle_details(base, wanted, scope).withColumns(
         {
-            "puzzle_title": display_title("puzzle_title", "puzzle_type", "puzzle_id", "source_name"),
+            "puzzle_title": title,
             "video": video_card("video_title", "video_id", "video_link", "video_offset"),
             "video_length": clock("length_seconds"),
             "video_minutes": ceil_minutes("length_seconds"),
@@ -75,7 +76,7 @@ def wide_view(base: BaseTables, scope: Sequence[str] = ()) -> DataFrame:
     return listed_puzzles(base, scope=scope).select(*scope, *HEADINGS)
 
 
-def category_table(base: BaseTables, spec: TableSpec) -> DataFrame:
+def category_table(base: BaseTables, spec: CategorySpec) -> DataFrame:
     return listed_puzzles(base, spec).select(*spec.columns)
 
 

@@ -19,7 +19,8 @@ _SQL_FOLDER = files(__name__) / "sql"
 
 def all_queries() -> dict[str, Query]:
     """The public functions of this package's modules, by name."""
-    modules = [importlib.import_module(f".{m.name}", __name__) for m in pkgutil.iter_modules(__path__)]
+    found = pkgutil.iter_modules(__path__, prefix=f"{__name__}.")
+    modules = [importlib.import_module(entry.name) for entry in found]
     return {
         name: function
         for module in modules
@@ -34,6 +35,9 @@ def has_plain_sql(name: str) -> bool:
 
 def plain_sql(name: str) -> str:
     """A query's result stated independently in DuckDB's SQL, over views named like the tables."""
+    return with_shared_definitions((_SQL_FOLDER / f"{name}.sql").read_text(encoding="utf-8"))
+
+
+def with_shared_definitions(statement: str) -> str:
     shared = (_SQL_FOLDER / "shared_definitions.sql").read_text(encoding="utf-8")
-    statement = (_SQL_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
     return f"{shared}SELECT * FROM (\n{statement})"

@@ -10,7 +10,7 @@ from puzzleshelf.operators.facets import Selection, toggle
 from puzzleshelf.operators.filters import Filter
 from puzzleshelf.operators.ordering import with_position
 from puzzleshelf.operators.paging import Sort, sort_order
-from puzzleshelf.operators.reshape import named, stack, stack_labelled
+from puzzleshelf.operators.reshape import stack, stack_labelled
 from puzzleshelf.plans import browse, requests, saved_filters, view
 from puzzleshelf.plans.browse import BrowseRequest
 from puzzleshelf.plans.catalogue import Catalogue
@@ -51,8 +51,8 @@ def browse_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     sections = [
         count.withColumns({"section": F.lit("count"), "place": F.lit(1)}),
-        facets.select(*named(section="facet", label="facet_value"), "place", "n_rows", "is_selected"),
-        page.select(*named(section=F.lit("page"), label="puzzle_title"), "place", KEY),
+        facets.withColumns({"section": F.col("facet"), "label": F.col("facet_value")}),
+        page.withColumns({"section": F.lit("page"), "label": F.col("puzzle_title")}),
     ]
     return stack(sections).select("section", "place", "label", "n_rows", "is_selected", KEY)
 
@@ -110,7 +110,7 @@ def sort_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
     wide = view.wide_view(read_base_tables(spark, data_dir))
     rows = wide.select(KEY, "puzzle_title", "video_minutes")
     for name, sort in sorts.items():
-        rows = with_position(rows, sort_order(sort, KEY), name)
+        rows = with_position(rows, sort_order(sort, [KEY]), name)
     return rows
 
 

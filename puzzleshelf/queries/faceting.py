@@ -9,7 +9,7 @@ from puzzleshelf.operators import facets
 from puzzleshelf.operators.facets import Facet, Selection
 from puzzleshelf.plans import browse, reports, view
 from puzzleshelf.plans.browse import BrowseRequest
-from puzzleshelf.plans.specs import FACET_SIZE, PENCIL_PUZZLES, SUDOKU_PUZZLES, TableSpec
+from puzzleshelf.plans.specs import FACET_SIZE, PENCIL_PUZZLES, SUDOKU_PUZZLES, CategorySpec
 from puzzleshelf.sources.tables import read_base_tables, read_table
 
 PLAIN_COLUMNS = (
@@ -26,7 +26,7 @@ _VALUE = ("facet", "facet_value")
 
 
 def _facets_after(
-    spark: SparkSession, data_dir: str, spec: TableSpec, *selections: Selection
+    spark: SparkSession, data_dir: str, spec: CategorySpec, *selections: Selection
 ) -> DataFrame:
     table = view.category_table(read_base_tables(spark, data_dir), spec)
     return browse.browse(table, spec, BrowseRequest(selections=selections)).facets
@@ -35,7 +35,9 @@ def _facets_after(
 def facet_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The configured facets of all five category tables."""
     panel = browse.configured_facets(view.wide_view(read_base_tables(spark, data_dir)))
-    return panel.select("table_name", *_VALUE, "facet_no", "n_rows", "place", "n_kept", "is_truncated")
+    return panel.select(
+        "table_name", *_VALUE, "facet_no", "n_rows", "place", "n_kept", "is_truncated"
+    )
 
 
 def column_facet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +78,8 @@ def facet_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_array_facet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facets of list columns that another catalogue stores as JSON text."""
     cells = read_table(spark, data_dir, "display_cells")
-    lists, column = cells.withColumn("list", string_array("cell_text")), ["table_name", "column_name"]
+    lists = cells.withColumn("list", string_array("cell_text"))
+    column = ["table_name", "column_name"]
     values = facets.top_values(lists, [Facet("list", "list")], FACET_SIZE, by=column)
     return values.select(*column, "facet_value", "n_rows", "place", "is_truncated")
 

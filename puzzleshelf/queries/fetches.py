@@ -63,6 +63,13 @@ def build_fetched_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     return build.build_each(_checked_fetches(spark, data_dir), "fetch_id", root).drop("reason")
 
 
+def build_downloaded_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the catalogue of each sheet saved as CSV in full or not at all, and say why not."""
+    sheets = decode_csv(read_table(spark, data_dir, "sheet_downloads"), "csv_text").drop("csv_text")
+    root = new_folder(spark, "downloaded-catalogues")
+    return build.build_each(headers.check_headers(sheets), "file_id", root)
+
+
 def scheduled_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make each sheet's newest usable fetch the live one, and report the state of every sheet."""
     live = refresh.LiveSheets(spark, new_folder(spark, "live-sheets"))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from puzzleshelf.operators.reshape import stack_labelled
-from puzzleshelf.plans import audits, publish, view
-from puzzleshelf.plans.specs import CROSSWORD_PUZZLES, GAS_PUZZLES, HIDDEN_COLUMNS, WIDE_VIEW
+from puzzleshelf.plans import audits, publish, specs, view
+from puzzleshelf.plans.specs import HIDDEN_COLUMNS, WIDE_VIEW, CategorySpec
 from puzzleshelf.sources import exports
 from puzzleshelf.sources.scratch import new_folder
 from puzzleshelf.sources.tables import read_base_tables, read_table
@@ -23,13 +23,42 @@ def all_puzzles(spark: SparkSession, data_dir: str) -> DataFrame:
     return view.flattened(wide).drop("alt")
 
 
+def _category(spark: SparkSession, data_dir: str, spec: CategorySpec) -> DataFrame:
+    return view.flattened(view.category_table(read_base_tables(spark, data_dir), spec)).drop("alt")
+
+
+def sudoku_puzzles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All sudokus."""
+    return _category(spark, data_dir, specs.SUDOKU_PUZZLES)
+
+
+def gas_puzzles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sudokus of the GAS series, with their date and number in it."""
+    return _category(spark, data_dir, specs.GAS_PUZZLES)
+
+
+def not_gas_puzzles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sudokus outside the GAS series."""
+    return _category(spark, data_dir, specs.NOT_GAS_PUZZLES)
+
+
+def pencil_puzzles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pencil puzzles, with their type."""
+    return _category(spark, data_dir, specs.PENCIL_PUZZLES)
+
+
+def crossword_puzzles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The crosswords."""
+    return _category(spark, data_dir, specs.CROSSWORD_PUZZLES)
+
+
 def publish_category_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the five category tables, and return all their rows as read back."""
     base = read_base_tables(spark, data_dir)
     published = publish.publish_categories(base, new_folder(spark, "category-tables"))
-    return view.flattened(stack_labelled(published.tables, "table_name")).select(
-        "table_name", *_IDENTITY, "gas_date", "gas_num", "puzzle_type", *_LISTS, "href", "video_minutes"
-    )
+    columns = (*_IDENTITY, "gas_date", "gas_num", "puzzle_type", *_LISTS, "href", "video_minutes")
+    rows = stack_labelled(published.tables, "table_name")
+    return view.flattened(rows).select("table_name", *columns)
 
 
 def package_release(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +85,8 @@ def clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
         ("puzzle_setter", "setter"): "Muglim Droswikorv",
     }
     lookups = {(table, column): F.col(column) == value for (table, column), value in values.items()}
-    lookups["video", "video_date"] = F.col("video_date").between(date(2024, 3, 1), date(2024, 3, 31))
+    march = date(2024, 3, 1), date(2024, 3, 31)
+    lookups["video", "video_date"] = F.col("video_date").between(*march)
     clustered = publish.cluster(read_base_tables(spark, data_dir), new_folder(spark, "clustered"))
     return publish.lookup_selectivity(clustered, lookups)
 
@@ -68,7 +98,7 @@ def expand_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the GAS table as CSV without its hidden column, and return it as read back."""
-    table = view.category_table(read_base_tables(spark, data_dir), GAS_PUZZLES)
+    table = view.category_table(read_base_tables(spark, data_dir), specs.GAS_PUZZLES)
     rows, path = view.with_headings(table.drop(*HIDDEN_COLUMNS)), new_folder(spark, "csv")
     exports.write_csv(rows, path)
     read_back = view.without_headings(exports.read_csv(spark, path, rows.schema))
@@ -77,7 +107,7 @@ def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_ndjson(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the crossword table as one JSON object per line, and return it as read back."""
-    table = view.category_table(read_base_tables(spark, data_dir), CROSSWORD_PUZZLES)
+    table = view.category_table(read_base_tables(spark, data_dir), specs.CROSSWORD_PUZZLES)
     rows, path = view.with_headings(table), new_folder(spark, "ndjson")
     exports.write_ndjson(rows, path)
     read_back = view.without_headings(exports.read_ndjson(spark, path, rows.schema))
@@ -88,6 +118,6 @@ def export_ndjson(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_json_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all videos page by page, as JSON documents in each of the three shapes."""
-    documents = exports.json_documents(read_table(spark, data_dir, "video"), "video_id")
+    documents = exports.json_documents(read_table(spark, data_dir, "video"), ["video_id"])
     exports.write_json_documents(documents, new_folder(spark, "json"))
     return documents

@@ -12,6 +12,11 @@ def build_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     return build.build(read_table(spark, data_dir, "sheet_rows"), new_folder(spark, "catalogue"))
 
 
+def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that a build would set aside and why, so that they can be fixed beforehand."""
+    return build.find_rejects(sheet.read_routed(spark, data_dir))
+
+
 def route_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide what becomes of each sheet row, and store a warning for each unusable link."""
     routed = sheet.read_routed(spark, data_dir)

@@ -1,6 +1,4 @@
-SELECT puzzle_id, puzzle_type, super_category, video_date, gas_date, gas_num, solvers, puzzle_title,
-       setters, subtypes, video_title AS caption,
-       format('https://img.youtube.com/vi/{}/mqdefault.jpg', video_id) AS img_src, href,
-       (TIME '00:00:00' + to_seconds(length_seconds % 86400))::VARCHAR AS video_length,
-       video_minutes
+SELECT puzzle_id, puzzle_type, super_category, video_date, gas_date, gas_num,
+       solvers, puzzle_title, setters, subtypes,
+       video_title AS caption, img_src, href, video_length, video_minutes
 FROM wide

@@ -2,7 +2,8 @@ WITH cells (table_name, column_name, cell, is_found) AS (
     SELECT 'video', 'video_type', video_type, video_type = 'Pocket Sudoku' FROM video
     UNION ALL SELECT 'video', 'super_category', super_category, super_category = 'Crossword'
     FROM video
-    UNION ALL SELECT 'video', 'video_date', video_date::VARCHAR, video_date::VARCHAR LIKE '2024-03-%'
+    UNION ALL SELECT 'video', 'video_date', video_date::VARCHAR,
+                     video_date::VARCHAR LIKE '2024-03-%'
     FROM video
     UNION ALL SELECT 'video_host', 'host', host, host = 'Yvaro' FROM video_host
     UNION ALL SELECT 'puzzle', 'puzzle_type', puzzle_type, puzzle_type = 'Mosswalk' FROM puzzle

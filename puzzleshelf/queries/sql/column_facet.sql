@@ -6,7 +6,8 @@ WITH cells AS (
     ON COLUMNS(*) INTO NAME facet VALUE facet_value
 )
 SELECT facet, facet_value,
-       if(facet_value = '', '-', facet_value) || if(facet = 'video_minutes', ' minute', '') AS label,
+       if(facet_value = '', '-', facet_value)
+           || if(facet = 'video_minutes', ' minute', '') AS label,
        count(*) AS n_rows,
        row_number() OVER (
            PARTITION BY facet

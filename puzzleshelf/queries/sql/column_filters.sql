@@ -9,7 +9,8 @@ WITH filters AS (
     SELECT *, list_transform(typed, lambda x: CASE
         WHEN kind = 'text' AND x IS NOT NULL THEN {'n': 0::BIGINT, 't': x}
         WHEN kind = 'date' AND try_cast(x AS DATE)::VARCHAR = x THEN {'n': 0::BIGINT, 't': x}
-        WHEN kind = 'number' AND x SIMILAR TO '[+-]?[0-9]{1,18}' THEN {'n': x::BIGINT, 't': ''} END) AS given
+        WHEN kind = 'number' AND x SIMILAR TO '[+-]?[0-9]{1,18}'
+        THEN {'n': x::BIGINT, 't': ''} END) AS given
     FROM filters
 ), cells AS (
     SELECT id, column_name, cell

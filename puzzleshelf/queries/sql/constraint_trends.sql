@@ -1,7 +1,8 @@
 WITH yearly AS (
     SELECT subtype, video_year, count(*) AS n_puzzles, count(*) / total AS year_share,
            rank() OVER (PARTITION BY video_year ORDER BY count(*) DESC)::INT AS year_rank
-    FROM (SELECT puzzle_id, video_year, count(*) OVER (PARTITION BY video_year) AS total FROM sudoku)
+    FROM (SELECT puzzle_id, video_year, count(*) OVER (PARTITION BY video_year) AS total
+          FROM sudoku)
     JOIN constrained USING (puzzle_id)
     GROUP BY subtype, video_year, total
 )

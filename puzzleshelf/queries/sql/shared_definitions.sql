@@ -11,10 +11,13 @@ typed_sheet AS (
            CASE WHEN route = 'accepted' AND is_extra AND contains(video_link, 't=')
                 THEN regexp_extract(video_link, 't=([^&]*)', 1) END AS video_offset,
            CASE WHEN serial_no SIMILAR TO '[0-9]{1,18}' THEN serial_no::BIGINT END AS puzzle_id,
-           CASE WHEN length_seconds SIMILAR TO '[0-9]{1,18}' THEN length_seconds::BIGINT END AS length_read,
-           CASE WHEN video_date SIMILAR TO '[0-9]{1,2}-[A-Za-z]{3}-[0-9]{4}' AND video_date NOT LIKE '%0000'
+           CASE WHEN length_seconds SIMILAR TO '[0-9]{1,18}'
+                THEN length_seconds::BIGINT END AS length_read,
+           CASE WHEN video_date SIMILAR TO '[0-9]{1,2}-[A-Za-z]{3}-[0-9]{4}'
+                 AND video_date NOT LIKE '%0000'
                 THEN try_strptime(video_date, '%d-%b-%Y')::DATE END AS video_day,
-           CASE WHEN gas_date SIMILAR TO '[0-9]{1,2}-[A-Za-z]{3}-[0-9]{4}' AND gas_date NOT LIKE '%0000'
+           CASE WHEN gas_date SIMILAR TO '[0-9]{1,2}-[A-Za-z]{3}-[0-9]{4}'
+                 AND gas_date NOT LIKE '%0000'
                 THEN try_strptime(gas_date, '%d-%b-%Y')::DATE END AS gas_day,
            list_filter([host_1, host_2, host_3], lambda x: x <> '') AS hosts,
            list_filter([setter_1, setter_2, setter_3, setter_4, setter_5],
@@ -71,6 +74,8 @@ listed AS (
                 THEN format('{} #{} ({})', p.puzzle_type, p.puzzle_id, p.source_name)
                 ELSE format('{} #{}', p.puzzle_type, p.puzzle_id) END AS puzzle_title,
            v.video_link || coalesce('&t=' || nullif(p.video_offset, ''), '') AS href,
+           format('https://img.youtube.com/vi/{}/mqdefault.jpg', v.video_id) AS img_src,
+           (TIME '00:00:00' + to_seconds(v.length_seconds % 86400))::VARCHAR AS video_length,
            ceil(v.length_seconds / 60)::BIGINT AS video_minutes
     FROM puzzle p JOIN video v ON p.video_id = v.video_id
     WHERE p.super_category IN ('Sudoku', 'Crossword', 'Pencil Puzzles')
@@ -128,7 +133,8 @@ decoded_cells AS (
            CASE WHEN regexp_replace(
                          regexp_replace(cell_text,
                              '"([^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*"', '""', 'g'),
-                         '[ \t\r\n]', '', 'g') SIMILAR TO '\[(""(,"")*)?\]' AND json_valid(cell_text)
+                         '[ \t\r\n]', '', 'g') SIMILAR TO '\[(""(,"")*)?\]'
+                 AND json_valid(cell_text)
                 THEN from_json(cell_text, '["VARCHAR"]') END AS elements
     FROM display_cells
 ),

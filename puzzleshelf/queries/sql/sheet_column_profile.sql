@@ -6,7 +6,8 @@ WITH cells AS (
     GROUP BY column_name, cell
     QUALIFY row_number() OVER (PARTITION BY column_name ORDER BY n DESC, cell) = 1
 )
-SELECT column_name, count(*) FILTER (cell IS NULL) AS n_null, count(*) FILTER (cell = '') AS n_empty,
+SELECT column_name, count(*) FILTER (cell IS NULL) AS n_null,
+       count(*) FILTER (cell = '') AS n_empty,
        count(*) FILTER (starts_with(cell, ' ') OR ends_with(cell, ' ')) AS n_padded,
        count(DISTINCT nullif(cell, '')) AS n_distinct,
        coalesce(max(length(cell)), 0)::INT AS max_chars, top_value, coalesce(n, 0) AS top_count

@@ -28,7 +28,7 @@ def write_clustered(rows: DataFrame, folder: str, name: str, clustering: Cluster
     would become a folder of its own.
     """
     path = table_path(folder, name)
-    options = {f"parquet.bloom.filter.enabled#{column}": True for column in clustering.bloom_filters}
+    options = {f"parquet.bloom.filter.enabled#{name}": True for name in clustering.bloom_filters}
     (
         rows.repartitionByRange(*clustering.sort_by)
         .sortWithinPartitions(*clustering.sort_by)

@@ -1,6 +1,7 @@
 """Export whole tables as CSV and JSON. Every task writes its own part of the result."""
 
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from puzzleshelf.functions.csv_text import LINE_END, csv_line
 from puzzleshelf.functions.json_text import json_value, to_json
 from puzzleshelf.operators.ordering import with_position
 from puzzleshelf.operators.paging import DEFAULT_PAGE_SIZE, page_of
-from puzzleshelf.operators.reshape import named, record
+from puzzleshelf.operators.reshape import each_entry, record
 
 JSON_SHAPES = ("default", "array", "object")
 
@@ -75,24 +76,30 @@ def read_ndjson(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 
 def json_documents(
     rows: DataFrame,
-    key: str,
-    shapes: tuple[str, ...] = JSON_SHAPES,
+    key: Sequence[str],
+    shapes: Sequence[str] = JSON_SHAPES,
     page_size: int = DEFAULT_PAGE_SIZE,
 ) -> DataFrame:
-    """Cut the table, in the order of its unique ``key``, into one JSON document per page and shape.
+    """Cut the table, in the order of its ``key``, into one JSON document per page and shape.
 
     ``default`` has the column names and one array per row, ``array`` is a list of row objects,
-    and ``object`` maps each key to its row object.
+    and ``object`` maps each row's id to its row object. The id is the key as text, or as JSON if
+    the key has several columns.
     """
 
     def enclose(opening: str, parts: Column, closing: str) -> Column:
         return F.concat(F.lit(opening), F.array_join(parts, ","), F.lit(closing))
 
+    def row_id(row: Column) -> Column:
+        if len(key) == 1:
+            return row[key[0]].cast("string")
+        return to_json(record(**{name: row[name] for name in key}))
+
     def row_array(row: Column) -> Column:
         return enclose("[", F.array(*(json_value(row[name]) for name in rows.columns)), "]")
 
     def keyed_object(row: Column) -> Column:
-        return F.concat(json_value(row[key].cast("string")), F.lit(":"), to_json(row))
+        return F.concat(json_value(row_id(row)), F.lit(":"), to_json(row))
 
     page = F.col("page")
     preamble = f'{{"columns":{json.dumps(rows.columns)},"rows":['
@@ -101,18 +108,20 @@ def json_documents(
         "array": to_json(page),
         "object": enclose("{", F.transform(page, keyed_object), "}"),
     }
+    bounds = {
+        "n_rows": F.size(page),
+        "first_id": row_id(page[0]),
+        "last_id": row_id(F.element_at(page, -1)),
+    }
     entry = record(position="_position", row=F.struct(*map(_column, rows.columns)))
-    documents = F.array(*(record(shape=F.lit(shape), json_text=texts[shape]) for shape in shapes))
+    documents = each_entry({shape: texts[shape] for shape in shapes}).alias("shape", "json_text")
     return (
-        with_position(rows, [_column(key)], "_position")
+        with_position(rows, [_column(name) for name in key], "_position")
         .groupBy(page_of("_position", page_size).alias("page_no"))
         .agg(F.sort_array(F.collect_list(entry))["row"].alias("page"))
-        .select(
-            "page_no",
-            *named(n_rows=F.size(page), first_id=page[0][key], last_id=F.element_at(page, -1)[key]),
-            F.inline(documents),
-        )
-        .select("shape", "page_no", "n_rows", "first_id", "last_id", "json_text")
+        .withColumns(bounds)
+        .select("page_no", *bounds, documents)
+        .select("shape", "page_no", *bounds, "json_text")
     )
 
 

@@ -1,6 +1,7 @@
 """The layout of the hand-kept sheet: one row per puzzle, 52 cells per row."""
 
-BANNER_ROW, HEADER_ROW, FIRST_DATA_ROW = 0, 1, 2
+# Row 0 is a banner.
+HEADER_ROW, FIRST_DATA_ROW = 1, 2
 
 # In a video title, this marks a further puzzle of a video that another row describes.
 EXTRA_MARKER = "[extra puzzle]"

@@ -2,13 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from puzzleshelf.sources.tables import write_table
+from puzzleshelf.sources.files import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_block_steps: ContextVar[str | None] = ContextVar("block_steps", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may leave it unset."""
@@ -27,10 +33,40 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/puzzleshelf/{label}-{uuid.uuid4().hex}"
 
 
+@cache
+def _session_steps(spark: SparkSession) -> str:
+    """A new folder for the session's intermediate tables, removed when the application ends."""
+    folder = new_folder(spark, "steps")
+    file_system, location = locate(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
+
+
+@contextmanager
+def short_lived_steps(spark: SparkSession) -> Iterator[None]:
+    """Keep the block's intermediate tables in a new folder, and remove that folder afterwards."""
+    folder = new_folder(spark, "steps")
+    token = _block_steps.set(folder)
+    try:
+        yield
+    finally:
+        _block_steps.reset(token)
+        file_system, location = locate(spark, folder)
+        file_system.delete(location, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a table in the shared folder.
+    """Compute ``rows`` once, into an intermediate table in the shared folder.
 
     This cuts the lineage in a way that survives the loss of any executor. Unlike a checkpoint,
     the table can be read column by column, and later joins are planned from its true size.
     """
-    return write_table(rows, new_folder(rows.sparkSession, "step"), "rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(write_step(rows))
+
+
+def write_step(rows: DataFrame) -> str:
+    """Write an intermediate table and return its path."""
+    path = f"{_block_steps.get() or _session_steps(rows.sparkSession)}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return path

@@ -5,6 +5,7 @@ from dataclasses import dataclass, fields
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from puzzleshelf.session import run_together
 from puzzleshelf.sources.layout import SHEET_SCHEMA
@@ -61,7 +62,10 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    """Read a table with exactly its declared columns, whatever its subfolders are named after."""
+    schema = StructType.fromDDL(SCHEMAS[name])
+    rows = spark.read.schema(schema).parquet(table_path(folder, name))
+    return rows if rows.columns == schema.names else rows.select(*schema.names)
 
 
 def read_base_tables(spark: SparkSession, folder: str) -> BaseTables:

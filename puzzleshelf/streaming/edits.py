@@ -16,13 +16,15 @@ from puzzleshelf.streaming.jobs import LoggedStreamJob
 LATE_AFTER_SECONDS = HOUR
 SESSION_GAP_SECONDS = 30 * MINUTE
 
+_SLOT_KEY = ("editor_id", "slot")
+
 
 def _further_apart(earlier: Column | str, later: Column | str, seconds: int) -> Column:
     return F.unix_micros(later) - F.unix_micros(earlier) > seconds * MICROS
 
 
 class HourlyEdits(LoggedStreamJob):
-    """Count edits, deletes, late edits and distinct puzzles per UTC hour in which they were typed."""
+    """Count edits, deletes, late edits and distinct puzzles by the UTC hour of the edit."""
 
     HOURS = LoggedTable(
         "hours",
@@ -96,7 +98,7 @@ class LiveCategoryCounts(LoggedStreamJob):
     def changes(self, batch: DataFrame) -> Mapping[LoggedTable, DataFrame]:
         state = ("deletion", "category")
         latest = batch.groupBy("puzzle_id").agg(*(F.max(name).alias(name) for name in state))
-        touched = materialize(latest.join(self._stored, "puzzle_id"))
+        touched = self.settled(latest.join(self._stored, "puzzle_id"))
         before = self.log.read(self.STATES, matching=touched.select("puzzle_id"))
         moves = touched.join(
             before.select("puzzle_id", F.struct(*state).alias("before")), "puzzle_id", "left"
@@ -148,7 +150,7 @@ class EditSessions(LoggedStreamJob):
         )
 
     def changes(self, batch: DataFrame) -> Mapping[LoggedTable, DataFrame]:
-        visits = materialize(
+        visits = self.settled(
             batch.groupBy("editor_id", _slot("edited_at").alias("slot"), "puzzle_id").agg(
                 F.min("edited_at").alias("first_edit_at"),
                 F.max("edited_at").alias("last_edit_at"),
@@ -169,15 +171,13 @@ class EditSessions(LoggedStreamJob):
         )
         superseded = spans.where("age = 'stored' AND first_edit_at <> session_start")
         current = changed.join(puzzles, session).drop("session_start")
-        return {self.VISITS: visits, self.SESSIONS: self.SESSIONS.with_deletions(current, superseded)}
+        sessions = self.SESSIONS.with_deletions(current, superseded)
+        return {self.VISITS: visits, self.SESSIONS: sessions}
 
     def result(self) -> DataFrame:
         return self.log.read(self.SESSIONS)
 
 
-_SLOT_KEY = ("editor_id", "slot")
-
-
 def _slot(timestamp: str) -> Column:
     return period_no(timestamp, SESSION_GAP_SECONDS)
 
@@ -196,11 +196,11 @@ def _spans_of_changed_sessions(stored: DataFrame, visits: DataFrame) -> DataFram
     in_time = Window.partitionBy("editor_id").orderBy("first_edit_at", "age")
     reached = F.max("last_edit_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     opens = reached.isNull() | _further_apart(reached, "first_edit_at", SESSION_GAP_SECONDS)
-    is_changed = F.bool_or(F.col("age") == "new").over(Window.partitionBy("editor_id", "session_start"))
+    session = Window.partitionBy("editor_id", "session_start")
     return (
         stack_labelled({"new": new, "stored": stored.select(*new.columns)}, "age")
         .withColumn("opening", F.when(opens, F.col("first_edit_at")))
         .withColumn("session_start", F.max("opening").over(in_time))
-        .withColumn("is_changed", is_changed)
+        .withColumn("is_changed", F.bool_or(F.col("age") == "new").over(session))
         .where("is_changed")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from puzzleshelf.sources.changelog import ChangeLog, LoggedTable
+from puzzleshelf.sources.scratch import short_lived_steps, write_step
 
 
 class StreamJob(ABC):
@@ -63,10 +64,18 @@ class LoggedStreamJob(StreamJob):
         writer = self.prepare(source).writeStream.outputMode("update")
         return {"tables": writer.foreachBatch(self._commit)}
 
+    def settled(self, rows: DataFrame) -> DataFrame:
+        """Compute rows of a batch once, and go on with them in the job's own session.
+
+        The stream's copy of the session may have adaptive execution turned off.
+        """
+        return self.spark.read.schema(rows.schema).parquet(write_step(rows))
+
     def _commit(self, batch: DataFrame, batch_id: int) -> None:
         expected = self.log.next_batch()
         if batch_id == expected:
-            self.log.commit(self.changes(batch))
+            with short_lived_steps(self.spark):
+                self.log.commit(self.changes(batch))
         elif batch_id == expected - 1:
             # The job stopped just after committing this batch. Only Spark's state has to catch up.
             batch.write.format("noop").mode("append").save()

@@ -81,7 +81,7 @@ class AttachedExtras(LoggedStreamJob):
         )
 
     def changes(self, batch: DataFrame) -> Mapping[LoggedTable, DataFrame]:
-        arrived = materialize(batch)
+        arrived = self.settled(batch)
         known = self.log.read(self.PRIMARIES, matching=arrived.select("video_id").distinct())
         offered = arrived.where("NOT is_extra").withColumnRenamed("row_no", "primary_row_no")
         candidates = stack_labelled({"known": known, "new": offered.select(*known.columns)}, "age")
