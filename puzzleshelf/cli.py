@@ -11,7 +11,7 @@ from puzzleshelf.operators.facets import Selection, shortlist
 from puzzleshelf.operators.filters import Filter
 from puzzleshelf.operators.paging import DEFAULT_PAGE_SIZE, Cursor, Sort, sort_order
 from puzzleshelf.plans import audits, browse, build, headers, publish, view
-from puzzleshelf.plans.catalogue import Catalogue
+from puzzleshelf.plans.catalogue import Catalogue, build_time
 from puzzleshelf.plans.refresh import LiveSheets
 from puzzleshelf.plans.specs import FOREIGN_KEYS, HEADINGS, TABLE_SPECS
 from puzzleshelf.queries import all_queries
@@ -75,12 +75,13 @@ def _browse(spark: SparkSession, args: Namespace) -> None:
     """Show a table's row count, facets and one page."""
     after = Cursor(args.after_value, args.after_key) if args.after_key else None
     request = replace(_request(args), page_size=args.page_size, after=after)
-    table = Catalogue.open(spark, args.catalogue).table(args.table)
-    count, facets, page = browse.browse(table, TABLE_SPECS[args.table], request)
+    catalogue, spec = Catalogue.open(spark, args.catalogue), TABLE_SPECS[args.table]
+    count, facets, page = browse.browse(catalogue.table(args.table), spec, request)
     shown = shortlist(facets).orderBy("facet", "place")
     _show(count)
     _show(shown.select("facet", "total_text", "label", "count_text", "is_selected"))
     _show(view.flattened(page).drop("alt", "img_src"), args.page_size)
+    print(f"Last updated {build_time(catalogue.stamp):%Y-%m-%d %H:%M:%S} UTC")
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:

@@ -59,8 +59,9 @@ def deep_link(link: ColumnLike, offset: ColumnLike) -> Column:
 def offset_seconds(offset: ColumnLike) -> Column:
     """The seconds in ``425`` or ``1h2m3s``; 0 without an offset and null for any other text."""
     text = null_to_blank(offset)
+    # A missing unit is read as "0". A cast that fails, even inside try_cast, is very slow.
     hours, minutes, seconds = (
-        F.coalesce(F.regexp_extract(text, _CLOCK_UNITS, group).try_cast("bigint"), F.lit(0))
+        F.concat(F.lit("0"), F.regexp_extract(text, _CLOCK_UNITS, group)).cast("bigint")
         for group in (1, 2, 3)
     )
     return F.when(text.rlike(_BARE_SECONDS), text.try_cast("bigint")).when(

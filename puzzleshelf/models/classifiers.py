@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from puzzleshelf.functions.text import words
-from puzzleshelf.models.features import N_FEATURES, tokens
-from puzzleshelf.models.store import load_model, published_before, save_model
+from puzzleshelf.models.features import N_FEATURES, published_before, puzzles_to_describe, tokens
+from puzzleshelf.models.store import load_model, save_model
 from puzzleshelf.operators.reshape import named
 from puzzleshelf.plans.specs import LISTED_CATEGORIES, SUDOKU_PUZZLES
-from puzzleshelf.plans.view import belongs_to, is_listed, puzzle_details
+from puzzleshelf.plans.view import belongs_to, is_listed
 from puzzleshelf.sources.scratch import materialize
 from puzzleshelf.sources.tables import BaseTables
 
@@ -69,7 +69,7 @@ def gas_scores(base: BaseTables, cutoff: date, root: str) -> DataFrame:
         n_subtypes=F.array(F.zeroifnull(F.array_size("subtypes"))),
         setter="setters",
     )
-    examples = puzzle_details(base, belongs_to(SUDOKU_PUZZLES)).select(
+    examples = puzzles_to_describe(base, belongs_to(SUDOKU_PUZZLES)).select(
         "puzzle_id",
         *named(
             tokens=evidence,
@@ -94,7 +94,7 @@ def category_suggestions(base: BaseTables, cutoff: date, root: str) -> DataFrame
         source=F.array("source_name"),
         subtype="subtypes",
     )
-    examples = puzzle_details(base, F.lit(True)).select(
+    examples = puzzles_to_describe(base, F.lit(True)).select(
         "puzzle_id",
         "super_category",
         *named(

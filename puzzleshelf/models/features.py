@@ -1,5 +1,8 @@
 """Turn rows into hashed feature vectors, which need no vocabulary and accept unseen values."""
 
+from dataclasses import replace
+from datetime import date
+
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,11 +10,23 @@ from pyspark.sql.types import StructType
 
 from puzzleshelf.functions import ColumnLike, as_column
 from puzzleshelf.operators.reshape import record
+from puzzleshelf.operators.sizing import spread
+from puzzleshelf.plans.view import puzzle_details
 from puzzleshelf.sources.scratch import write_step
+from puzzleshelf.sources.tables import BaseTables
 
 N_FEATURES = 2**16
 
 
+def puzzles_to_describe(base: BaseTables, wanted: Column) -> DataFrame:
+    """The wanted puzzles with their details, spread out for the work of building features."""
+    return puzzle_details(replace(base, puzzle=spread(base.puzzle, "puzzle_id")), wanted)
+
+
+def published_before(cutoff: date) -> Column:
+    return F.col("video_date") < F.lit(cutoff)
+
+
 def tokens(**lists: ColumnLike) -> Column:
     """One list of all values in the given lists, each marked with the keyword it came under."""
 

@@ -1,18 +1,11 @@
-"""Publish fitted models as versions, and split rows into those to learn from and those to score."""
-
-from datetime import date
+"""Publish fitted models as versions, and load the newest."""
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from puzzleshelf.sources.versions import VersionedFolder
 
 
-def published_before(cutoff: date) -> Column:
-    return F.col("video_date") < F.lit(cutoff)
-
-
 def save_model(spark: SparkSession, model: PipelineModel, root: str) -> None:
     with VersionedFolder(spark, root).new_version() as folder:
         model.save(f"{folder}/model")

@@ -11,13 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from puzzleshelf.functions.text import words
-from puzzleshelf.models.features import tokens
-from puzzleshelf.models.store import published_before
+from puzzleshelf.models.features import published_before, puzzles_to_describe, tokens
 from puzzleshelf.operators.ordering import top_k
 from puzzleshelf.operators.reshape import collect_children, each_or_any, named, record
 from puzzleshelf.operators.skew import lookup
 from puzzleshelf.plans.specs import SUDOKU_PUZZLES
-from puzzleshelf.plans.view import belongs_to, puzzle_details
+from puzzleshelf.plans.view import belongs_to
 from puzzleshelf.sources.scratch import materialize
 from puzzleshelf.sources.tables import BaseTables, write_tables
 from puzzleshelf.sources.versions import VersionedFolder
@@ -78,7 +77,7 @@ def constraint_suggestions(base: BaseTables, cutoff: date, root: str) -> DataFra
     """The likeliest constraints of each sudoku from ``cutoff`` on, learned from earlier ones."""
     cues = tokens(word=words("puzzle_title"), video_word=words("video_title"), setter="setters")
     puzzles = materialize(
-        puzzle_details(base, belongs_to(SUDOKU_PUZZLES)).select(
+        puzzles_to_describe(base, belongs_to(SUDOKU_PUZZLES)).select(
             "puzzle_id", "subtypes", *named(cues=cues, is_training=published_before(cutoff))
         )
     )

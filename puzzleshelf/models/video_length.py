@@ -9,11 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from puzzleshelf.functions.times import DAY
-from puzzleshelf.models.features import hashed_vectors, tokens
-from puzzleshelf.models.store import load_model, published_before, save_model
+from puzzleshelf.models.features import (
+    hashed_vectors,
+    published_before,
+    puzzles_to_describe,
+    tokens,
+)
+from puzzleshelf.models.store import load_model, save_model
 from puzzleshelf.operators.reshape import collect_children, named
 from puzzleshelf.operators.skew import lookup
-from puzzleshelf.plans.view import puzzle_details
 from puzzleshelf.sources.scratch import materialize
 from puzzleshelf.sources.tables import BaseTables
 
@@ -43,7 +47,7 @@ def _video_features(base: BaseTables) -> DataFrame:
         .join(hosts, "video_id", "left")
         .select("video_id", *named(token=F.explode(video_traits), weight=F.lit(1.0)))
     )
-    puzzles = puzzle_details(base, F.lit(True))
+    puzzles = puzzles_to_describe(base, F.lit(True))
     shares = lookup(puzzles, sizes, ["video_id"], spread_by=["puzzle_id"]).select(
         "video_id", *named(token=F.explode(puzzle_traits), weight=1 / F.col("n_puzzles"))
     )

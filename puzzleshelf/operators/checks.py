@@ -9,8 +9,7 @@ from puzzleshelf.functions import ColumnLike
 from puzzleshelf.functions.cells import blank_to_null
 from puzzleshelf.functions.json_text import to_json
 from puzzleshelf.operators.ordering import most_frequent
-from puzzleshelf.operators.reshape import named, record
-from puzzleshelf.operators.sizing import spread
+from puzzleshelf.operators.reshape import named, record, stack_labelled
 
 
 def duplicate_keys(rows: DataFrame, key: Sequence[str], position: str) -> DataFrame:
@@ -47,7 +46,7 @@ def profile_text_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     All figures are exact and come from one count per column and value.
     """
-    cells = spread(rows).select(F.posexplode(F.array(*columns)).alias("column_no", "cell"))
+    cells = rows.select(F.posexplode(F.array(*columns)).alias("column_no", "cell"))
     counts = cells.groupBy("column_no", "cell").agg(F.count("*").alias("n"))
     # A count of zero for every column keeps all columns in the profile of an empty table.
     zeros = rows.sparkSession.range(len(columns), numPartitions=1).select(
@@ -73,6 +72,11 @@ def profile_text_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    counts = {name: rows.agg(F.count("*").alias("n_rows")) for name, rows in tables.items()}
+    return stack_labelled(counts, "table_name")
+
+
 def fingerprint(rows: DataFrame) -> DataFrame:
     """One row with ``n_rows`` and a ``fingerprint`` of all cells that ignores the order of rows.
 

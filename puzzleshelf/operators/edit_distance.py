@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from puzzleshelf.operators.sizing import spread
+
 
 def one_edit_pairs(rows: DataFrame, text: str) -> DataFrame:
     """Each pair of rows whose distinct texts are at edit distance 1, as structs ``a`` and ``b``.
@@ -17,7 +19,8 @@ def one_edit_pairs(rows: DataFrame, text: str) -> DataFrame:
         value = F.col(side)[text]
         head, tail = F.left(value, at), F.substr(value, at + gap + 1)
         return (
-            rows.select(F.struct(*rows.columns).alias(side), F.explode(F.lit(gaps)).alias("gap"))
+            spread(rows, text)
+            .select(F.struct(*rows.columns).alias(side), F.explode(F.lit(gaps)).alias("gap"))
             .where(F.length(value) >= gap)
             .withColumn("at", F.explode(F.sequence(F.lit(0), F.length(value) - gap)))
             .select(side, F.xxhash64(head, tail).alias("cut"))
@@ -25,9 +28,10 @@ def one_edit_pairs(rows: DataFrame, text: str) -> DataFrame:
 
     a, b = F.col("a")[text], F.col("b")[text]
     in_order = (F.length(a) > F.length(b)) | ((F.length(a) == F.length(b)) & (a < b))
+    # Spark's size estimate ignores how many cuts a text has, and would broadcast them.
     return (
         cuts("a", gaps=[1])
-        .join(cuts("b", gaps=[0, 1]), "cut")
+        .join(cuts("b", gaps=[0, 1]).hint("merge"), "cut")
         .where(in_order & (F.levenshtein(a, b, 1) == 1))
         .select("a", "b")
         .distinct()

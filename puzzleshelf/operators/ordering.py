@@ -76,8 +76,10 @@ def in_sequence(
     if not hot:
         return _chain(rows, groups, order, link)
     is_hot = hot.pieces(groups) > 1
+    ranges = rows.where(is_hot).repartitionByRange(hot.total_pieces, *groups, *order)
+    sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
     ordinary = _chain(rows.where(~is_hot), groups, order, link)
-    return ordinary.unionByName(_chain_in_slices(rows.where(is_hot), groups, order, link))
+    return ordinary.unionByName(_chain_slices(sliced, groups, order, link))
 
 
 def _chain(rows: DataFrame, groups: Sequence[str], order: Sequence[str], link: Column) -> DataFrame:
@@ -91,13 +93,11 @@ def _chain(rows: DataFrame, groups: Sequence[str], order: Sequence[str], link: C
     )
 
 
-def _chain_in_slices(
+def _chain_slices(
     rows: DataFrame, groups: Sequence[str], order: Sequence[str], link: Column
 ) -> DataFrame:
     # As a struct, a group with null columns still equals itself in the join below.
-    sliced = materialize(
-        rows.repartitionByRange(*groups, *order).withColumn("_slice", F.spark_partition_id())
-    ).withColumn("_group", F.struct(*groups))
+    sliced = rows.withColumn("_group", F.struct(*groups))
     piece = ["_group", "_slice"]
     along = Window.partitionBy("_group").orderBy("_slice")
     # There is at most one seam per slice plus one per hot group, however many rows there are.
@@ -115,7 +115,7 @@ def _chain_in_slices(
         _chain(sliced, piece, order, link)
         .join(F.broadcast(seams), piece)
         .select(
-            *rows.columns,
+            *rows.drop("_slice").columns,
             (F.col("place") + F.col("_rows_before")).alias("place"),
             F.coalesce("previous", "_before").alias("previous"),
             F.coalesce("following", "_after").alias("following"),

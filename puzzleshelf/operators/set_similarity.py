@@ -33,7 +33,7 @@ def _spare_items(threshold: Fraction) -> Column:
 
 def _short_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Join sets on what they have in common, and on how many other items each may have."""
-    level = spread(sets).select(
+    level = spread(sets, "id").select(
         "id", "items", *named(spare=_spare_items(threshold), dropped=F.lit(0), start=F.lit(1))
     )
     levels = [level]
@@ -55,6 +55,7 @@ def _short_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
     differing = offers.where("dropped + added > 0")
     larger = differing.where("dropped >= added").toDF("a", "common", "only_a", "only_b")
     smaller = differing.where("dropped <= added").toDF("b", "common", "only_b", "only_a")
+    # Spark's size estimate ignores how many subsets a set has, and would broadcast them.
     return larger.join(smaller.hint("merge"), ["common", "only_a", "only_b"]).select("a", "b")
 
 

@@ -1,9 +1,12 @@
 """Decisions that depend on how large a DataFrame is. None of them runs a job."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from puzzleshelf.functions import ColumnLike
 
-def _settings(spark: SparkSession):
+
+def _settings(spark: SparkSession) -> JavaObject:
     return spark._jsparkSession.sessionState().conf()
 
 
@@ -22,14 +25,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return input_bytes(rows) <= _settings(rows.sparkSession).autoBroadcastJoinThreshold()
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small scan out to all cores ahead of heavy work per row.
+def spread(rows: DataFrame, by: ColumnLike) -> DataFrame:
+    """Deal the rows of a small input out to all cores ahead of heavy work per row.
 
-    Parquet splits only at row groups, so a few compressed files would keep few cores busy. A scan
-    with a full split for every core is left alone.
+    Parquet splits only at row groups, so a few compressed files would keep few cores busy. An
+    input with a full split for every core is left alone. ``by`` should differ from row to row.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if input_bytes(rows) >= cores * _settings(spark).filesMaxPartitionBytes():
         return rows
-    return rows.repartition(cores)
+    return rows.repartition(cores, by)

@@ -35,6 +35,10 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.pieces_by_hash)
 
+    @property
+    def total_pieces(self) -> int:
+        return sum(self.pieces_by_hash.values())
+
     def pieces(self, key: Sequence[ColumnLike]) -> Column:
         """The number of pieces for a row's key, which is 1 unless the key is hot."""
         entries = ", ".join(f"{hashed}L, {n}" for hashed, n in self.pieces_by_hash.items())

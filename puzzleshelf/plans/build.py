@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from puzzleshelf.functions.cells import repeats_a_value, sheet_date
 from puzzleshelf.functions.links import ACCEPTED
-from puzzleshelf.operators.checks import duplicate_keys
+from puzzleshelf.operators.checks import duplicate_keys, row_counts
 from puzzleshelf.operators.filters import any_of
-from puzzleshelf.operators.reshape import each_entry, named, stack_labelled
+from puzzleshelf.operators.reshape import each_entry, named
 from puzzleshelf.operators.skew import lookup
 from puzzleshelf.plans import headers
 from puzzleshelf.plans.catalogue import Catalogue, write_stamp
@@ -77,11 +77,6 @@ def find_rejects(routed: DataFrame) -> DataFrame:
     return checked.where(F.isnotnull("reason")).select(*shown, "reason").unionByName(outbid)
 
 
-def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
-    counts = {name: rows.agg(F.count("*").alias("n_rows")) for name, rows in tables.items()}
-    return stack_labelled(counts, "table_name")
-
-
 def build(sheet: DataFrame, root: str) -> DataFrame:
     """Publish the sheet as the next version under ``root`` and return its tables' row counts.
 

@@ -24,9 +24,12 @@ from puzzleshelf.sources.versions import VersionedFolder
 
 @dataclass(frozen=True)
 class Catalogue:
+    """The base tables, the wide view, the category tables and, once published, the build stamp."""
+
     base: BaseTables
     wide: DataFrame
     categories: Mapping[str, DataFrame]
+    stamp: DataFrame | None = None
 
     @classmethod
     def derive(cls, base: BaseTables) -> Self:
@@ -47,7 +50,7 @@ class Catalogue:
         folder = VersionedFolder(spark, root).current()
         base = read_base_tables(spark, folder)
         stored = {name: spark.read.parquet(table_path(folder, name)) for name in CATEGORY_TABLES}
-        return cls(base, wide_view(base), stored)
+        return cls(base, wide_view(base), stored, read_stamp(spark, folder))
 
     def tables(self) -> dict[str, DataFrame]:
         return {**self.base.by_name(), **self.categories}
@@ -57,8 +60,9 @@ class Catalogue:
 
     def register_views(self) -> None:
         """Offer all tables and the wide view by name in this session."""
-        for name, rows in {**self.tables(), WIDE_VIEW: self.wide}.items():
-            rows.createOrReplaceTempView(name)
+        for name, rows in {**self.tables(), WIDE_VIEW: self.wide, BUILD_STAMP: self.stamp}.items():
+            if rows is not None:
+                rows.createOrReplaceTempView(name)
 
     def sql(self, text: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
         """Run one query with ``:name`` parameters; a statement that would change data is refused.
@@ -79,14 +83,22 @@ def write_category_tables(
 ) -> dict[str, DataFrame]:
     """Write all five category tables from one evaluation of the wide view."""
     with persisted(wide):
-        return write_tables(category_tables(wide, scope), folder)
+        tables = category_tables(wide, scope)
+        for name, spec in CATEGORY_TABLES.items():
+            if order := [*scope, *spec.stored_by]:
+                tables[name] = tables[name].sortWithinPartitions(*order)
+        return write_tables(tables, folder)
 
 
 def write_stamp(spark: SparkSession, folder: str) -> None:
+    """Record the build time. This is the last table that a build writes."""
     now = F.date_trunc("second", F.current_timestamp()).alias("last_updated_utc")
     write_table(spark.range(1, numPartitions=1).select(now), folder, BUILD_STAMP)
 
 
-def read_stamp(spark: SparkSession, folder: str) -> datetime:
-    stamp = spark.read.schema("last_updated_utc timestamp").parquet(table_path(folder, BUILD_STAMP))
+def read_stamp(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema("last_updated_utc timestamp").parquet(table_path(folder, BUILD_STAMP))
+
+
+def build_time(stamp: DataFrame) -> datetime:
     return datetime.fromtimestamp(stamp.select(F.unix_seconds("last_updated_utc")).first()[0], UTC)

@@ -30,7 +30,9 @@ def check_headers(sheets: DataFrame) -> DataFrame:
 
     header = F.get("grid", layout.HEADER_ROW)
     count_in_place = F.col("cell_33").eqNullSafe(layout.SECOND_COUNT_HEADER)
-    repeats = F.filter("names", lambda name, i: F.array_position("names", name) <= i)
+    in_order = F.sort_array("names")
+    following = F.slice(in_order, 2, F.array_size("names"))
+    repeats = F.zip_with(in_order, following, lambda name, other: F.when(name == other, name))
     verdict = (
         F.when(F.isnull("grid"), UNREADABLE)
         .when(F.isnull("names"), NO_HEADER)

@@ -9,10 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from puzzleshelf.functions.display import count_text, thousands
-from puzzleshelf.operators.checks import fingerprint
+from puzzleshelf.operators.checks import fingerprint, row_counts
 from puzzleshelf.operators.reshape import each_entry, named, stack, stack_labelled
-from puzzleshelf.plans.build import row_counts
-from puzzleshelf.plans.catalogue import Catalogue, read_stamp, write_category_tables, write_stamp
+from puzzleshelf.plans.catalogue import (
+    Catalogue,
+    build_time,
+    read_stamp,
+    write_category_tables,
+    write_stamp,
+)
 from puzzleshelf.plans.specs import CATEGORY_TABLES
 from puzzleshelf.plans.view import listed_puzzles, table_names, wide_view
 from puzzleshelf.session import run_together
@@ -44,7 +49,7 @@ def publish_categories(base: BaseTables, root: str) -> Publication:
     with VersionedFolder(spark, root).new_version() as folder:
         tables = write_category_tables(wide_view(base), folder)
         write_stamp(spark, folder)
-    return Publication(tables, read_stamp(spark, folder))
+    return Publication(tables, build_time(read_stamp(spark, folder)))
 
 
 def manifest(tables: Mapping[str, DataFrame]) -> DataFrame:

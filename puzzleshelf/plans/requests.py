@@ -9,7 +9,7 @@ from puzzleshelf.operators.facets import Facet, facet_values
 from puzzleshelf.operators.filters import any_of
 from puzzleshelf.operators.ordering import top_k
 from puzzleshelf.operators.paging import DEFAULT_PAGE_SIZE
-from puzzleshelf.operators.reshape import named
+from puzzleshelf.operators.sizing import spread
 from puzzleshelf.operators.skew import lookup
 from puzzleshelf.plans.specs import ALL_FACETS, CATEGORY_TABLES, KEY, TableSpec
 from puzzleshelf.plans.view import table_names
@@ -46,9 +46,9 @@ def _matches(wide: DataFrame, questions: DataFrame) -> DataFrame:
         values = F.coalesce(facet_values(wide, facet), F.array())
         return F.transform(values, lambda value: _item(F.lit(facet.name), value))
 
-    puzzles = wide.select(
-        KEY, *named(tables=table_names(), items=F.concat(*map(items, ALL_FACETS)))
-    )
+    tagged = wide.select(KEY, table_names().alias("tables"), *(f.column for f in ALL_FACETS))
+    all_items = F.concat(*map(items, ALL_FACETS))
+    puzzles = spread(tagged, KEY).select(KEY, "tables", all_items.alias("items"))
     asked = questions.where(F.isnotnull("items"))
     holding = containing_rows(puzzles, asked, "items", KEY)
     return holding.select("set_id", F.explode("tables").alias("table_name"), KEY)

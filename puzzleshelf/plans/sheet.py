@@ -18,6 +18,8 @@ from puzzleshelf.sources.layout import (
 )
 from puzzleshelf.sources.tables import BaseTables, read_table
 
+ROUTING_CELLS = ("video_title", "video_link", "serial_no")
+
 
 def route(sheet: DataFrame) -> DataFrame:
     """Add ``is_extra``, ``route``, ``video_id``, ``video_offset`` and ``puzzle_id`` to each row.

@@ -85,12 +85,16 @@ class TableSpec:
 
 @dataclass(frozen=True)
 class CategorySpec(TableSpec):
-    """A category table: the puzzles of one category, if need be only those in or outside GAS."""
+    """A category table: the puzzles of one category, if need be only those in or outside GAS.
+
+    Its files are sorted by the columns ``stored_by``, so that a filter on them skips most rows.
+    """
 
     category: str
     columns: tuple[str, ...]
     _: KW_ONLY
     has_gas_date: bool | None = None
+    stored_by: tuple[str, ...] = ()
     facets: tuple[Facet, ...] = LIST_FACETS
     facet_size: int = FACET_SIZE
 
@@ -104,7 +108,9 @@ _PENCIL_COLUMNS = (*_LEADING, "solvers", "puzzle_type", *_TRAILING)
 SUDOKU_PUZZLES = CategorySpec("sudoku_puzzles", SUDOKU, _STANDARD_COLUMNS)
 GAS_PUZZLES = CategorySpec("gas_puzzles", SUDOKU, _GAS_COLUMNS, has_gas_date=True)
 NOT_GAS_PUZZLES = CategorySpec("not_gas_puzzles", SUDOKU, _STANDARD_COLUMNS, has_gas_date=False)
-PENCIL_PUZZLES = CategorySpec("pencil_puzzles", PENCIL, _PENCIL_COLUMNS, facets=ALL_FACETS)
+PENCIL_PUZZLES = CategorySpec(
+    "pencil_puzzles", PENCIL, _PENCIL_COLUMNS, stored_by=("puzzle_type",), facets=ALL_FACETS
+)
 CROSSWORD_PUZZLES = CategorySpec("crossword_puzzles", CROSSWORD, _STANDARD_COLUMNS)
 
 CATEGORY_TABLES = {

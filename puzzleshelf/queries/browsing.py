@@ -21,6 +21,7 @@ from puzzleshelf.sources.tables import read_base_tables, read_table
 
 _PRESENTATION_COLUMNS = ("video", "video_length")
 
+# The view has no video id, but each video has a thumbnail of its own.
 PUZZLES_OF_A_SOLVER = """
     SELECT super_category, puzzle_type,
            count(*) AS n_puzzles,

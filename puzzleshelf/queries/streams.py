@@ -19,13 +19,13 @@ def stream_sheet_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_attach_extras(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach each extra puzzle to its video's primary row, whichever arrives first."""
     job = AttachedExtras(spark, new_folder(spark, "attached-extras"))
-    return job.catch_up(replay(spark, data_dir, "sheet_rows"))
+    return job.catch_up(replay(spark, data_dir, "sheet_rows", job.INPUT_COLUMNS))
 
 
 def stream_facet_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the setter and constraint counts of each category current as sheet rows arrive."""
     job = LiveFacetCounts(spark, new_folder(spark, "facet-counts"))
-    return job.catch_up(replay(spark, data_dir, "sheet_rows"))
+    return job.catch_up(replay(spark, data_dir, "sheet_rows", job.INPUT_COLUMNS))
 
 
 def stream_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,9 +41,10 @@ def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) ->
 
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the actions inside the block."""
+    """Cache ``rows`` for the block, up front, so that parallel actions do not race to do it."""
     rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -14,14 +14,18 @@ from puzzleshelf.operators.sizing import spread
 from puzzleshelf.sources.tables import write_table
 
 
+def _spread(sheets: DataFrame) -> DataFrame:
+    return spread(sheets, F.xxhash64(*sheets.columns))
+
+
 def decode_json(sheets: DataFrame, text: str) -> DataFrame:
     """Add the ``grid`` of ``text``, a JSON object whose ``values`` are lists of strings."""
-    return with_computed(spread(sheets), "grid", json_text.string_grid(text, "values"))
+    return with_computed(_spread(sheets), "grid", json_text.string_grid(text, "values"))
 
 
 def decode_csv(sheets: DataFrame, text: str) -> DataFrame:
     """Add the ``grid`` of ``text``, a whole CSV file. An empty file is unreadable."""
-    files = spread(sheets).withColumn("_body", csv_text.without_byte_order_mark(text))
+    files = _spread(sheets).withColumn("_body", csv_text.without_byte_order_mark(text))
     readable = is_filled("_body") & csv_text.is_well_quoted("_body")
     grid = F.when(readable, F.transform(csv_text.csv_lines("_body"), csv_text.csv_cells))
     return with_computed(files, "grid", grid).drop("_body")

@@ -68,6 +68,8 @@ class AttachedExtras(LoggedStreamJob):
     join of two streams could not take a match back, and would keep a hot video in one task.
     """
 
+    INPUT_COLUMNS = ("row_no", *sheet.ROUTING_CELLS, "video_date")
+
     _PRIMARY = "primary_row_no bigint, video_title string, video_date string"
     PRIMARIES = LoggedTable("primaries", f"video_id string, {_PRIMARY}", ("video_id",))
     EXTRAS = LoggedTable(
@@ -104,6 +106,8 @@ class LiveFacetCounts(LoggedStreamJob):
     The state is keyed by value and puzzle together, so a popular value is spread over all tasks.
     """
 
+    INPUT_COLUMNS = (*sheet.ROUTING_CELLS, "super_category", *SETTER_SLOTS, *SUBTYPE_SLOTS)
+
     COUNTS = LoggedTable(
         "facet_counts",
         "super_category string, facet string, facet_value string, n_puzzles bigint",

@@ -1,15 +1,14 @@
 """Read arriving files, or a stored table, as a stream."""
 
+from collections.abc import Sequence
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
-from puzzleshelf.operators.sizing import input_bytes
 from puzzleshelf.sources.scratch import new_folder
 from puzzleshelf.sources.tables import SCHEMAS, read_table, table_path
 
 REPLAY_BATCHES = 3
-_REPLAY_FILE_BYTES = 4 * 2**20
 
 
 def read_inbox(
@@ -21,17 +20,20 @@ def read_inbox(
 
 
 def replay(
-    spark: SparkSession, data_dir: str, name: str, batches: int = REPLAY_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    columns: Sequence[str] = ("*",),
+    batches: int = REPLAY_BATCHES,
 ) -> DataFrame:
-    """Stream a whole stored table in several batches, as a backfill does.
+    """Stream all rows of a stored table in several batches, as a backfill does.
 
-    A table with enough files is read in place; otherwise its rows are first dealt out to files.
+    A table with enough files is read in place; otherwise the columns are first cut into files.
     """
-    table = read_table(spark, data_dir, name)
-    n_files = len(table.inputFiles())
-    if n_files >= batches:
-        return read_inbox(spark, table_path(data_dir, name), name, ceil(n_files / batches))
-    files_per_batch = max(1, ceil(input_bytes(table) / batches / _REPLAY_FILE_BYTES))
-    inbox = new_folder(spark, "inbox")
-    table.repartition(batches * files_per_batch).write.parquet(inbox)
-    return read_inbox(spark, inbox, name, files_per_batch)
+    folder, table = table_path(data_dir, name), read_table(spark, data_dir, name).select(*columns)
+    if len(table.inputFiles()) < batches:
+        folder = new_folder(spark, "inbox")
+        table.write.option("maxRecordsPerFile", ceil(table.count() / batches)).parquet(folder)
+        table = spark.read.schema(table.schema).parquet(folder)
+    files_per_batch = max(1, len(table.inputFiles()) // batches)
+    return read_inbox(spark, folder, name, files_per_batch).select(*columns)

@@ -19,6 +19,10 @@ LARGE_DATA_SETTINGS = {
 }
 
 
+def pytest_addoption(parser) -> None:
+    parser.addoption("--scale", default="sf0.01", help="the sample tables to use in TEST_DATA_DIR")
+
+
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     session = create_session(
@@ -35,8 +39,8 @@ def data_root() -> Path:
 
 
 @pytest.fixture(scope="session")
-def data_dir(data_root: Path) -> str:
-    return str(data_root / "sf0.01")
+def data_dir(data_root: Path, pytestconfig) -> str:
+    return str(data_root / pytestconfig.getoption("scale"))
 
 
 @pytest.fixture

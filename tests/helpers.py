@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from puzzleshelf.queries import with_shared_definitions
 from puzzleshelf.sources import layout
 from puzzleshelf.sources.tables import BASE_TABLES, SCHEMAS, BaseTables, table_path
 
@@ -136,7 +137,7 @@ def run_sql(data_dir: str | Path, statement: str) -> pa.Table:
 
 
 def sql_rows(data_dir: str | Path, statement: str) -> list[tuple]:
-    return _tuples(run_sql(data_dir, statement))
+    return _tuples(run_sql(data_dir, with_shared_definitions(statement)))
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str | Path, statement: str) -> None:

@@ -5,7 +5,7 @@ from datetime import UTC, datetime, timedelta
 import pytest
 
 from puzzleshelf.plans import build, headers, publish, sheet
-from puzzleshelf.plans.catalogue import Catalogue, read_stamp
+from puzzleshelf.plans.catalogue import Catalogue, build_time
 from puzzleshelf.plans.specs import CATEGORY_TABLES
 from puzzleshelf.sources.tables import BASE_TABLES, table_path
 from puzzleshelf.sources.versions import VersionedFolder
@@ -89,7 +89,7 @@ def test_extras_inherit_from_their_video(spark, built):
 
 def test_the_stamp_is_the_build_time_in_utc(spark, built, configure):
     configure({"spark.sql.session.timeZone": "Asia/Kathmandu"})
-    stamp = read_stamp(spark, VersionedFolder(spark, built[0]).current())
+    stamp = build_time(Catalogue.open(spark, built[0]).sql("SELECT * FROM db_metadata"))
     assert timedelta(0) <= datetime.now(UTC) - stamp < timedelta(minutes=30)
 
 

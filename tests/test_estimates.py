@@ -9,7 +9,7 @@ import pytest
 
 from puzzleshelf.plans import estimates
 from puzzleshelf.plans.specs import SUDOKU_PUZZLES
-from puzzleshelf.queries import reports, with_shared_definitions
+from puzzleshelf.queries import reports
 from puzzleshelf.sources.tables import read_base_tables
 from tests.helpers import (
     base_tables,
@@ -23,24 +23,15 @@ from tests.helpers import (
 )
 
 
-@pytest.fixture(params=["sf0.01", "sf0.1"])
-def folder(request, data_root) -> str:
-    return str(data_root / request.param)
-
-
-def exact(folder: str, statement: str) -> list[tuple]:
-    return sql_rows(folder, with_shared_definitions(statement))
-
-
-def test_distinct_counts_are_close(spark, folder):
-    truth = exact(
-        folder,
+def test_distinct_counts_are_close(spark, data_dir):
+    truth = sql_rows(
+        data_dir,
         """SELECT subtype, video_year, count(DISTINCT puzzle_id), count(DISTINCT setter),
                   count(DISTINCT video_id)
            FROM listed JOIN constrained USING (puzzle_id) LEFT JOIN puzzle_setter USING (puzzle_id)
            GROUP BY subtype, ROLLUP (video_year)""",
     )
-    found = rows_of(reports.approx_facet_sizes(spark, folder))
+    found = rows_of(reports.approx_facet_sizes(spark, data_dir))
     assert [row[:3] for row in found] == [row[:3] for row in truth]
     for column in (3, 4):
         errors = [(abs(a[column] - b[column]), b[column]) for a, b in zip(found, truth)]
@@ -63,15 +54,15 @@ def test_sketches_count_empty_text_but_not_a_missing_setter(spark):
     ]
 
 
-def test_quantiles_are_lengths_near_their_position(spark, folder):
-    truth = exact(
-        folder,
+def test_quantiles_are_lengths_near_their_position(spark, data_dir):
+    truth = sql_rows(
+        data_dir,
         """SELECT subtype, list(length_seconds ORDER BY length_seconds)
            FROM (SELECT DISTINCT subtype, video_id, length_seconds
                  FROM listed JOIN constrained USING (puzzle_id) WHERE length_seconds IS NOT NULL)
            GROUP BY subtype""",
     )
-    found = rows_of(reports.approx_length_quantiles(spark, folder))
+    found = rows_of(reports.approx_length_quantiles(spark, data_dir))
     for (subtype, lengths), (*summary, p50, p90, p99) in zip(truth, found, strict=True):
         n = len(lengths)
         assert summary == [subtype, n, lengths[0], lengths[-1]]
@@ -81,16 +72,16 @@ def test_quantiles_are_lengths_near_their_position(spark, folder):
             assert first - (0.01 * n + 1) <= share * n <= last + (0.01 * n + 1)
 
 
-def test_top_setters_are_all_found(spark, folder):
+def test_top_setters_are_all_found(spark, data_dir):
     truth = dict(
-        exact(
-            folder,
+        sql_rows(
+            data_dir,
             """SELECT setter, count(*) FROM (SELECT unnest(setters) AS setter FROM typed_sheet)
                GROUP BY setter""",
         )
     )
     total = sum(truth.values())
-    found = rows_of(reports.approx_top_setters(spark, folder))
+    found = rows_of(reports.approx_top_setters(spark, data_dir))
     assert {name for name, n in truth.items() if n >= 0.005 * total} <= {row[0] for row in found}
     for name, estimate, n_credits in found:
         assert n_credits == total
@@ -114,19 +105,19 @@ def test_no_credits_give_no_top_setters(spark):
     assert rows_of(estimates.most_credited(sheet)) == []
 
 
-def test_preview_is_close_and_independent_of_row_order(spark, folder):
-    counts = exact(
-        folder,
+def test_preview_is_close_and_independent_of_row_order(spark, data_dir):
+    counts = sql_rows(
+        data_dir,
         "SELECT facet, facet_value, count(*) FROM sudoku JOIN tags USING (puzzle_id) GROUP BY ALL",
     )
     truth = {(facet, value): n for facet, value, n in counts}
-    found = rows_of(reports.approx_facet_preview(spark, folder))
+    found = rows_of(reports.approx_facet_preview(spark, data_dir))
     assert {key for key, n in truth.items() if n >= 250} <= {row[:2] for row in found}
     for facet, value, n_sampled, approx_rows in found:
         n = truth[facet, value]
         assert 1 <= n_sampled <= n and approx_rows == 10 * n_sampled
         assert abs(approx_rows - n) <= 15 * math.sqrt(n) + 50
 
-    base = read_base_tables(spark, folder)
+    base = read_base_tables(spark, data_dir)
     shuffled = replace(base, puzzle=base.puzzle.repartition(5))
     assert rows_of(estimates.sampled_facets(shuffled, SUDOKU_PUZZLES)) == found

@@ -9,36 +9,29 @@ import pytest
 from pyspark.sql import functions as F
 
 from puzzleshelf.models.name_matching import merge_proposals
-from puzzleshelf.queries import discovery, with_shared_definitions
+from puzzleshelf.queries import discovery
 from puzzleshelf.sources.tables import read_base_tables
 from tests.helpers import rows_of, run_sql, sql_rows
 
 CUTOFF = f"DATE '{discovery.TRAINING_CUTOFF}'"
 
 
-@pytest.fixture(params=["sf0.01", "sf0.1"])
-def folder(request, data_root) -> str:
-    return str(data_root / request.param)
-
-
-def exact(folder: str, statement: str) -> list[tuple]:
-    return sql_rows(folder, with_shared_definitions(statement))
-
-
-def unit_styles(folder: str) -> pd.DataFrame:
+def unit_styles(data_dir: str) -> pd.DataFrame:
     uses = "SELECT DISTINCT * FROM puzzle_setter JOIN puzzle_subtype USING (puzzle_id)"
-    rows = run_sql(folder, uses).to_pandas()
+    rows = run_sql(data_dir, uses).to_pandas()
     counts = pd.crosstab(rows["setter"], rows["subtype"])
     counts = counts[counts.sum(axis=1) >= 5]
     return counts.div(np.linalg.norm(counts, axis=1), axis=0)
 
 
-def test_video_lengths_beat_the_median(spark, folder, record_property):
+def test_video_lengths_beat_the_median(spark, data_dir, record_property):
     is_training = f"video_date < {CUTOFF} AND length_seconds BETWEEN 1 AND 86399"
-    [(median,)] = exact(folder, f"SELECT median(length_seconds) FROM video WHERE {is_training}")
-    found = rows_of(discovery.predict_video_length(spark, folder))
-    assert [row[:2] for row in found] == exact(
-        folder, f"SELECT video_id, length_seconds FROM video WHERE ({is_training}) IS NOT TRUE"
+    [(median,)] = sql_rows(
+        data_dir, f"SELECT median(length_seconds) FROM video WHERE {is_training}"
+    )
+    found = rows_of(discovery.predict_video_length(spark, data_dir))
+    assert [row[:2] for row in found] == sql_rows(
+        data_dir, f"SELECT video_id, length_seconds FROM video WHERE ({is_training}) IS NOT TRUE"
     )
     assert all(0 < predicted < math.inf for _, _, predicted in found)
     sound = [(actual, predicted) for _, actual, predicted in found if 0 < (actual or 0) < 86400]
@@ -48,10 +41,10 @@ def test_video_lengths_beat_the_median(spark, folder, record_property):
     assert error <= 0.6 * baseline
 
 
-def test_gas_scores_rank_the_series_first(spark, folder, record_property):
-    scored = discovery.classify_gas_puzzles(spark, folder)
-    assert rows_of(scored, "puzzle_id", "is_gas") == exact(
-        folder, f"SELECT puzzle_id, gas_date IS NOT NULL FROM sudoku WHERE video_date >= {CUTOFF}"
+def test_gas_scores_rank_the_series_first(spark, data_dir, record_property):
+    scored = discovery.classify_gas_puzzles(spark, data_dir)
+    assert rows_of(scored, "puzzle_id", "is_gas") == sql_rows(
+        data_dir, f"SELECT puzzle_id, gas_date IS NOT NULL FROM sudoku WHERE video_date >= {CUTOFF}"
     )
     rows = scored.toPandas()
     assert rows["gas_score"].between(0, 1).all()
@@ -61,11 +54,11 @@ def test_gas_scores_rank_the_series_first(spark, folder, record_property):
     assert area >= 0.8
 
 
-def test_categories_are_right_for_small_and_large_ones(spark, folder, record_property):
+def test_categories_are_right_for_small_and_large_ones(spark, data_dir, record_property):
     listed = ("Sudoku", "Crossword", "Pencil Puzzles")
-    found = rows_of(discovery.suggest_category(spark, folder))
-    assert [row[:2] for row in found] == exact(
-        folder,
+    found = rows_of(discovery.suggest_category(spark, data_dir))
+    assert [row[:2] for row in found] == sql_rows(
+        data_dir,
         f"""SELECT puzzle_id, super_category FROM puzzle SEMI JOIN video USING (video_id)
             WHERE puzzle_id NOT IN (SELECT puzzle_id FROM listed WHERE video_date < {CUTOFF})""",
     )
@@ -75,12 +68,13 @@ def test_categories_are_right_for_small_and_large_ones(spark, folder, record_pro
     assert np.mean(recalls) >= 0.75
 
 
-def test_constraint_suggestions_beat_the_commonest(spark, folder, record_property):
+def test_constraint_suggestions_beat_the_commonest(spark, data_dir, record_property):
     uses = "SELECT puzzle_id, subtype FROM sudoku JOIN constrained USING (puzzle_id)"
-    seen = Counter(subtype for _, subtype in exact(folder, f"{uses} WHERE video_date < {CUTOFF}"))
-    truth = set(exact(folder, f"{uses} WHERE video_date >= {CUTOFF}"))
-    scored = exact(folder, f"SELECT puzzle_id FROM sudoku WHERE video_date >= {CUTOFF}")
-    found = rows_of(discovery.suggest_constraints(spark, folder))
+    training = sql_rows(data_dir, f"{uses} WHERE video_date < {CUTOFF}")
+    seen = Counter(subtype for _, subtype in training)
+    truth = set(sql_rows(data_dir, f"{uses} WHERE video_date >= {CUTOFF}"))
+    scored = sql_rows(data_dir, f"SELECT puzzle_id FROM sudoku WHERE video_date >= {CUTOFF}")
+    found = rows_of(discovery.suggest_constraints(spark, data_dir))
     suggested = {(puzzle_id, subtype) for puzzle_id, _, subtype in found}
     assert [row[:2] for row in found] == [(p, place) for (p,) in scored for place in range(1, 6)]
     assert len(suggested) == len(found) and {subtype for _, subtype in suggested} <= set(seen)
@@ -90,9 +84,9 @@ def test_constraint_suggestions_beat_the_commonest(spark, folder, record_propert
     assert gain >= 1.15
 
 
-def test_styles_are_tight_and_settled(spark, folder, record_property):
-    vectors = unit_styles(folder)
-    styles = discovery.cluster_setter_styles(spark, folder).toPandas().set_index("setter")
+def test_styles_are_tight_and_settled(spark, data_dir, record_property):
+    vectors = unit_styles(data_dir)
+    styles = discovery.cluster_setter_styles(spark, data_dir).toPandas().set_index("setter")
     assert sorted(styles.index) == sorted(vectors.index)
     own = styles["style_no"].loc[vectors.index].to_numpy()
     assert set(own) == set(range(8))
@@ -106,12 +100,12 @@ def test_styles_are_tight_and_settled(spark, folder, record_property):
     assert settled >= 0.95 and spread <= 0.85
 
 
-def test_similar_setters_are_near_the_true_five(spark, folder, record_property):
-    vectors = unit_styles(folder)
+def test_similar_setters_are_near_the_true_five(spark, data_dir, record_property):
+    vectors = unit_styles(data_dir)
     cosines = vectors.to_numpy() @ vectors.to_numpy().T
     np.fill_diagonal(cosines, -1)
     fifth = np.sort(cosines, axis=1)[:, -5]
-    found = discovery.similar_setters(spark, folder).toPandas().sort_values(["setter", "place"])
+    found = discovery.similar_setters(spark, data_dir).toPandas().sort_values(["setter", "place"])
     own, other = (vectors.index.get_indexer(found[name]) for name in ("setter", "neighbour"))
     assert found["place"].tolist() == [1, 2, 3, 4, 5] * len(vectors)
     assert not found.duplicated(["setter", "neighbour"]).any()
@@ -122,14 +116,14 @@ def test_similar_setters_are_near_the_true_five(spark, folder, record_property):
     assert near >= 0.9
 
 
-def test_circles_have_high_modularity(spark, folder, record_property):
-    edges = exact(
-        folder,
+def test_circles_have_high_modularity(spark, data_dir, record_property):
+    edges = sql_rows(
+        data_dir,
         """SELECT a.setter, b.setter AS partner, count(*)
            FROM puzzle_setter a JOIN puzzle_setter b USING (puzzle_id)
            WHERE a.setter <> b.setter GROUP BY ALL""",
     )
-    found = rows_of(discovery.setter_communities(spark, folder))
+    found = rows_of(discovery.setter_communities(spark, data_dir))
     circle = {setter: community for setter, community, *_ in found}
     assert len(circle) == len(found) and set(circle) == {a for a, _, _ in edges}
     sizes = Counter(circle.values())
@@ -144,15 +138,15 @@ def test_circles_have_high_modularity(spark, folder, record_property):
     assert modularity >= 0.8
 
 
-def test_merges_recover_aliases_that_were_held_out(spark, folder, root, record_property):
+def test_merges_recover_aliases_that_were_held_out(spark, data_dir, root, record_property):
     identity = dict(
-        rows_of(discovery.setter_identities(spark, folder), "setter_name", "identity_name")
+        rows_of(discovery.setter_identities(spark, data_dir), "setter_name", "identity_name")
     )
     members = defaultdict(list)
-    for (name,) in exact(folder, "SELECT DISTINCT setter FROM puzzle_setter WHERE aka <> ''"):
+    for (name,) in sql_rows(data_dir, "SELECT DISTINCT setter FROM puzzle_setter WHERE aka <> ''"):
         members[identity[name]].append(name)
     held_out = [name for names in sorted(members.values())[::3] for name in names]
-    base = read_base_tables(spark, folder)
+    base = read_base_tables(spark, data_dir)
     aka = F.when(~F.col("setter").isin(held_out), F.col("aka"))
     credits = base.puzzle_setter.withColumn("aka", aka)
     proposals = merge_proposals(credits, base.puzzle_subtype, root)

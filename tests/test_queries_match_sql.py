@@ -3,11 +3,25 @@
 import pytest
 
 from puzzleshelf.queries import all_queries, has_plain_sql, plain_sql
-from tests.helpers import assert_matches_sql
+from tests.awkward_tables import write_awkward_tables
+from tests.helpers import assert_matches_sql, executed_plan
 
 QUERIES = {name: query for name, query in all_queries().items() if has_plain_sql(name)}
+UNWANTED_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
+@pytest.fixture(scope="module")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(folder)
+    return str(folder)
+
+
+@pytest.mark.parametrize("tables", ["data_dir", "awkward_dir"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_sample_tables(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, plain_sql(name))
+def test_query(spark, request, name, tables):
+    folder = request.getfixturevalue(tables)
+    result = QUERIES[name](spark, folder)
+    assert_matches_sql(result, folder, plain_sql(name))
+    plan = executed_plan(result)
+    assert not [step for step in UNWANTED_STEPS if step in plan]
