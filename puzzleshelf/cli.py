@@ -3,22 +3,21 @@
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from puzzleshelf.operators.facets import Selection, shortlist
+from puzzleshelf.operators.facets import Selection, search_values, shortlist
 from puzzleshelf.operators.filters import Filter
-from puzzleshelf.operators.paging import DEFAULT_PAGE_SIZE, Cursor, Sort, sort_order
-from puzzleshelf.plans import audits, browse, build, headers, publish, view
+from puzzleshelf.operators.paging import DEFAULT_PAGE_SIZE, Cursor, Sort
+from puzzleshelf.plans import browse, build, headers, publish, view
 from puzzleshelf.plans.catalogue import Catalogue, build_time
+from puzzleshelf.plans.export import EXPORT_FORMATS, export_table
 from puzzleshelf.plans.refresh import LiveSheets
-from puzzleshelf.plans.specs import FOREIGN_KEYS, HEADINGS, TABLE_SPECS
+from puzzleshelf.plans.specs import TABLE_SPECS
 from puzzleshelf.queries import all_queries
 from puzzleshelf.session import create_session
-from puzzleshelf.sources import exports
 from puzzleshelf.sources.grids import DECODERS, read_sheet_files
-from puzzleshelf.sources.tables import BASE_TABLES, read_table
+from puzzleshelf.sources.tables import read_table
 
 SHOWN_ROWS = 100
 
@@ -45,6 +44,8 @@ def _request(args: Namespace) -> browse.BrowseRequest:
         added_facets=args.facet,
         exclude=args.exclude,
         sort=Sort(column, descending=args.sort is None) if column else None,
+        page_size=DEFAULT_PAGE_SIZE if args.page_size is None else args.page_size,
+        after=Cursor(args.after_value, args.after_key) if args.after_key else None,
     )
 
 
@@ -73,34 +74,27 @@ def _package(spark: SparkSession, args: Namespace) -> None:
 
 def _browse(spark: SparkSession, args: Namespace) -> None:
     """Show a table's row count, facets and one page."""
-    after = Cursor(args.after_value, args.after_key) if args.after_key else None
-    request = replace(_request(args), page_size=args.page_size, after=after)
     catalogue, spec = Catalogue.open(spark, args.catalogue), TABLE_SPECS[args.table]
-    count, facets, page = browse.browse(catalogue.table(args.table), spec, request)
-    shown = shortlist(facets).orderBy("facet", "place")
+    count, facets, page = browse.browse(catalogue.table(args.table), spec, _request(args))
+    entries = search_values(facets, dict(args.search)) if args.search else shortlist(facets)
+    shown = ("facet", "total_text", "label", "count_text", "is_selected")
     _show(count)
-    _show(shown.select("facet", "total_text", "label", "count_text", "is_selected"))
-    _show(view.flattened(page).drop("alt", "img_src"), args.page_size)
+    _show(entries.orderBy("facet", "place").select(*shown))
+    _show(view.flattened(page).drop("alt", "img_src"), args.page_size or DEFAULT_PAGE_SIZE)
     print(f"Last updated {build_time(catalogue.stamp):%Y-%m-%d %H:%M:%S} UTC")
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
-    """Write all matching rows of a table as CSV, as JSON lines, or as JSON pages in key order."""
-    catalogue, spec = Catalogue.open(spark, args.catalogue), TABLE_SPECS[args.table]
-    request = _request(args)
-    rows = browse.matching_rows(catalogue.table(args.table), spec, replace(request, exclude=()))
-    for link in FOREIGN_KEYS:
-        if args.labels and link.child == args.table:
-            rows = audits.join_parent(rows, catalogue.base, link)
-    headings = {} if args.table in BASE_TABLES else HEADINGS
-    if args.format in exports.JSON_SHAPES:
-        shown = rows.drop(*args.exclude).withColumnsRenamed(headings)
-        key = [headings.get(name, name) for name in spec.key]
-        exports.write_json_documents(exports.json_documents(shown, key, [args.format]), args.output)
-    else:
-        ordered = rows.orderBy(*sort_order(request.sort or spec.sort, spec.key))
-        write = exports.write_csv if args.format == "csv" else exports.write_ndjson
-        write(ordered.drop(*args.exclude).withColumnsRenamed(headings), args.output)
+    """Write a table's matching rows, or with --page-size one page of them, as CSV or JSON."""
+    export_table(
+        Catalogue.open(spark, args.catalogue),
+        args.table,
+        _request(args),
+        args.output,
+        args.format,
+        one_page=args.page_size is not None,
+        with_labels=args.labels,
+    )
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
@@ -126,6 +120,9 @@ def _add_table_request(command: ArgumentParser) -> None:
     direction = command.add_mutually_exclusive_group()
     direction.add_argument("--sort", metavar="COLUMN")
     direction.add_argument("--sort-desc", metavar="COLUMN")
+    command.add_argument("--page-size", type=int)
+    command.add_argument("--after-key", nargs="+", help="the key of the previous page's last row")
+    command.add_argument("--after-value", help="that row's sort value, unless it is null")
 
 
 def _parser() -> ArgumentParser:
@@ -147,14 +144,12 @@ def _parser() -> ArgumentParser:
 
     page = add("browse", _browse, "catalogue")
     _add_table_request(page)
-    page.add_argument("--page-size", type=int, default=DEFAULT_PAGE_SIZE)
-    page.add_argument("--after-key", nargs="+", help="the key of the previous page's last row")
-    page.add_argument("--after-value", help="that row's sort value, unless it is null")
+    page.add_argument("--search", nargs=2, action="append", metavar=("FACET", "TEXT"))
 
     export = add("export", _export, "catalogue")
     _add_table_request(export)
     export.add_argument("output")
-    export.add_argument("--format", choices=("csv", "ndjson", *exports.JSON_SHAPES), default="csv")
+    export.add_argument("--format", choices=EXPORT_FORMATS, default="csv")
     export.add_argument("--labels", action="store_true", help="add the title of each row's parent")
 
     sql = add("sql", _sql, "catalogue", "text")

@@ -2,7 +2,7 @@
 
 Candidate pairs come from spelling and aliases. Where both names of a pair have an alias, the
 aliases say whether they are one person, and these pairs train a model on everything but aliases:
-spelling, style, partners and output. The model then judges all pairs. So it finds the typos that
+spelling, style, partners and output. The model then scores every candidate. So it finds typos that
 carry no alias, and it keeps apart two people who share one, such as the name of their duo.
 """
 
@@ -18,7 +18,7 @@ from puzzleshelf.functions.text import spelling_key
 from puzzleshelf.functions.vectors import cosine
 from puzzleshelf.models.store import load_model, save_model
 from puzzleshelf.operators.edit_distance import one_edit_pairs
-from puzzleshelf.operators.graphs import connected_components, with_both_ends
+from puzzleshelf.operators.graphs import connected_components, roots, with_both_ends
 from puzzleshelf.operators.ordering import in_sequence, most_frequent
 from puzzleshelf.operators.reshape import first_per_key, named, stack
 from puzzleshelf.operators.skew import lookup
@@ -27,7 +27,7 @@ from puzzleshelf.plans.similarity import setter_styles
 from puzzleshelf.sources.scratch import materialize
 
 MIN_CONFIDENCE = 0.5
-FEATURES = ("spelling", "same_stem", "style", "shared_partners", "log_credits")
+FEATURES = ("spelling", "same_stem", "near_stem", "style", "shared_partners", "log_credits")
 
 
 def _stem(name: str) -> Column:
@@ -56,7 +56,7 @@ def _leaders(names: DataFrame, group: str) -> DataFrame:
 
 
 def _candidates(profiles: DataFrame) -> DataFrame:
-    """Pairs worth judging. A group yields one pair per member, with its leader, not all pairs."""
+    """Pairs worth scoring. A group yields one pair per member, with its leader, not all pairs."""
     stems = materialize(_leaders(profiles, "stem"))
     with_leader = [
         lookup(profiles, leaders, [group], spread_by=["setter"]).select("setter", "leader")
@@ -75,6 +75,7 @@ def _evidence(profiles: DataFrame, partners: DataFrame) -> DataFrame:
     pairs = _candidates(profiles).select(F.inline(both_ways)).distinct()
     nodes = profiles.select(F.col("setter").alias("node"), F.struct("*").alias("name"))
     rare, common = F.col("src_name"), F.col("dst_name")
+    edits = F.levenshtein(rare["stem"], common["stem"])
     longer = F.greatest(F.length(rare["stem"]), F.length(common["stem"]), F.lit(1))
     compared = materialize(
         with_both_ends(materialize(pairs), nodes, "name")
@@ -86,8 +87,9 @@ def _evidence(profiles: DataFrame, partners: DataFrame) -> DataFrame:
             "dst",
             *named(
                 label=(rare["identity"] == common["identity"]).cast("double"),
-                spelling=1 - F.levenshtein(rare["stem"], common["stem"]) / longer,
-                same_stem=(rare["stem"] == common["stem"]).cast("double"),
+                spelling=1 - edits / longer,
+                same_stem=(edits == 0).cast("double"),
+                near_stem=(edits <= 1).cast("double"),
                 style=F.zeroifnull(cosine(rare["style"], common["style"])),
                 log_credits=F.log(rare["n_credits"]),
             ),
@@ -131,17 +133,11 @@ def merge_proposals(credits: DataFrame, puzzle_subtypes: DataFrame, root: str) -
     evidence = materialize(_evidence(profiles, materialize(partnerships(credits))))
     likely = _confidences(evidence, root).where(F.col("confidence") >= MIN_CONFIDENCE)
     matches = materialize(first_per_key(likely, ["src"], ["confidence", "dst"], descending=True))
-    people = connected_components(matches).toDF("setter", "person")
-    members = materialize(profiles.select("setter", "n_credits").join(people, "setter"))
-    return (
-        lookup(members, _leaders(members, "person"), ["person"], spread_by=["setter"])
-        .join(matches.withColumnRenamed("src", "setter"), "setter")
-        .select(
-            "setter",
-            "n_credits",
-            *named(merge_into="leader", matched_with="dst"),
-            "confidence",
-            *named(spelling_similarity="spelling", style_similarity="style"),
-            "shared_partners",
-        )
+    return matches.join(roots(matches).toDF("src", "merge_into"), "src").select(
+        F.col("src").alias("setter"),
+        "merge_into",
+        F.col("dst").alias("matched_with"),
+        "confidence",
+        *named(spelling_similarity="spelling", style_similarity="style"),
+        "shared_partners",
     )

@@ -1,15 +1,17 @@
-"""Estimate how long a video runs from its hosts, puzzles, constraints and setters."""
+"""Estimate how long a video runs from its hosts, its puzzles and their constraints."""
 
 import math
 from datetime import date
 
 from pyspark.ml import Pipeline
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from puzzleshelf.functions.times import DAY
+from puzzleshelf.functions.times import DAY, MINUTE
 from puzzleshelf.models.features import (
+    N_FEATURES,
     hashed_vectors,
     published_before,
     puzzles_to_describe,
@@ -22,6 +24,8 @@ from puzzleshelf.sources.scratch import materialize
 from puzzleshelf.sources.tables import BaseTables
 
 SHORTEST_SECONDS, LONGEST_SECONDS = 1, DAY - 1
+# One video without traits and of this length is added, so there is always something to learn from.
+PRIOR_SECONDS = 30 * MINUTE
 
 
 def _video_features(base: BaseTables) -> DataFrame:
@@ -40,7 +44,6 @@ def _video_features(base: BaseTables) -> DataFrame:
         is_gas=F.array(F.isnotnull("gas_date")),
         subtype="subtypes",
         n_subtypes=F.array(F.zeroifnull(F.array_size("subtypes"))),
-        setter="setters",
     )
     own = (
         base.video.join(sizes, "video_id", "left")
@@ -66,10 +69,13 @@ def length_estimates(base: BaseTables, cutoff: date, root: str) -> DataFrame:
             "video_id", "length_seconds", (published_before(cutoff) & is_sound).alias("is_training")
         ).join(_video_features(base), "video_id")
     )
-    training = examples.where("is_training").withColumn("label", F.log("length_seconds"))
-    if training.isEmpty():
-        raise ValueError(f"No video before {cutoff} has a length to learn from.")
-    regression = LinearRegression(regParam=0.02, maxIter=30, tol=1e-4, solver="l-bfgs")
+    prior = spark.range(1, numPartitions=1).select(
+        array_to_vector(F.array_repeat(F.lit(0.0), N_FEATURES)).alias("features"),
+        F.lit(PRIOR_SECONDS).alias("length_seconds"),
+    )
+    known = examples.where("is_training").select(*prior.columns)
+    training = known.unionByName(prior).withColumn("label", F.log("length_seconds"))
+    regression = LinearRegression(regParam=0.05, maxIter=25, tol=1e-4, solver="l-bfgs")
     save_model(spark, Pipeline(stages=[regression]).fit(training), root)
     scored = load_model(spark, root).transform(examples.where("NOT is_training"))
     lowest, highest = F.lit(math.log(SHORTEST_SECONDS)), F.lit(math.log(LONGEST_SECONDS))

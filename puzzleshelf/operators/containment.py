@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from puzzleshelf.functions import ColumnLike
 from puzzleshelf.functions.json_text import digest
-from puzzleshelf.operators.reshape import named, with_computed
+from puzzleshelf.operators.reshape import named, stack, with_computed
 from puzzleshelf.operators.sizing import fits_broadcast
 from puzzleshelf.operators.skew import lookup
 from puzzleshelf.sources.scratch import materialize
@@ -87,10 +87,13 @@ def containing_rows(rows: DataFrame, wanted: DataFrame, items: str, key: str) ->
     walkers = with_computed(rows, "rest", _sorted_set(items)).select(
         *kept, "rest", *named(set_id=root, is_wanted=F.lit(top == 0))
     )
+    finished = []
     for depth in range(1, height + 1):
         walkers = _descend(walkers, tree, kept, key)
         if depth < height and depth % levels_per_table == 0:
-            walkers = materialize(walkers)
-            if walkers.where(F.size("rest") > 0).isEmpty():
+            # Matches that are written down need not travel through the remaining joins.
+            finished.append(materialize(walkers))
+            walkers = finished[-1].where(F.size("rest") > 0).withColumn("is_wanted", F.lit(False))
+            if walkers.isEmpty():
                 break
-    return walkers.where("is_wanted").select(*kept, "set_id")
+    return stack([*finished, walkers]).where("is_wanted").select(*kept, "set_id")

@@ -66,6 +66,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return final_labels(passes)
 
 
+def roots(edges: DataFrame) -> DataFrame:
+    """In a forest with an edge from each child to its parent, each child's root as its ``label``.
+
+    Every pass doubles the distance that a label has travelled.
+    """
+    labels = edges.select(*named(node="src", label="dst"))
+    while True:
+        children = labels.select(F.col("node").alias("label"))
+        if labels.select("label").distinct().join(children, "label").isEmpty():
+            return labels
+        labels = materialize(final_labels([labels, labels]))
+
+
 def pagerank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
     """The ``degree``, ``total_weight`` and weighted PageRank ``score`` of each ``node``.
 

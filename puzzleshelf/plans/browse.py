@@ -130,14 +130,17 @@ def default_pages(wide: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> DataFr
 
 def configured_facets(wide: DataFrame, size: int = FACET_SIZE) -> DataFrame:
     """The facets of all category tables from one pass, numbered by ``facet_no`` within a table."""
-    panel = [
-        record(table_name=F.lit(spec.name), facet=F.lit(facet.name), facet_no=F.lit(number))
-        for spec in CATEGORY_TABLES.values()
-        for number, facet in enumerate(spec.facets, 1)
-    ]
-    numbers = wide.sparkSession.tvf.inline(F.array(*panel))
-    values = facets.top_values(_in_each_table(wide), ALL_FACETS, size, by=["table_name"])
-    return values.join(F.broadcast(numbers), ["table_name", "facet"])
+    offered = F.coalesce(
+        *(
+            F.when(F.col("table_name") == name, F.lit([facet.name for facet in spec.facets]))
+            for name, spec in CATEGORY_TABLES.items()
+        )
+    )
+    return (
+        facets.top_values(_in_each_table(wide), ALL_FACETS, size, by=["table_name"])
+        .withColumn("facet_no", F.array_position(offered, F.col("facet")).cast("int"))
+        .where("facet_no > 0")
+    )
 
 
 def facets_after_each_click(table: DataFrame, spec: TableSpec) -> DataFrame:

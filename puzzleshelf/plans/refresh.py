@@ -6,17 +6,20 @@ from pyspark.sql import functions as F
 from puzzleshelf.functions.json_text import digest
 from puzzleshelf.operators.ordering import in_sequence
 from puzzleshelf.operators.reshape import named, record
-from puzzleshelf.operators.skew import lookup
 from puzzleshelf.plans.headers import bind, check_fetches, is_usable
 from puzzleshelf.sources.changelog import ChangeLog, LoggedTable
 from puzzleshelf.sources.layout import SHEET_SCHEMA
-from puzzleshelf.sources.scratch import materialize
+from puzzleshelf.sources.scratch import materialize, short_lived_steps
 
 FETCHES = LoggedTable(
     "fetches",
     "fetch_id bigint, sheet_id bigint, fetched_at timestamp, verdict string, n_records bigint",
 )
-RECORDS = LoggedTable("records", f"sheet_id bigint, fetch_id bigint, row_no int, {SHEET_SCHEMA}")
+RECORDS = LoggedTable(
+    "records",
+    f"sheet_id bigint, fetch_id bigint, row_no int, {SHEET_SCHEMA}",
+    ("sheet_id", "row_no"),
+)
 
 
 def _status(fetches: DataFrame) -> DataFrame:
@@ -34,11 +37,6 @@ def _status(fetches: DataFrame) -> DataFrame:
     )
 
 
-def _only_live(rows: DataFrame, fetches: DataFrame, spread_by: str) -> DataFrame:
-    live = _status(fetches).select(F.col("live_fetch_id").alias("fetch_id"))
-    return lookup(rows, live, ["fetch_id"], "semi", spread_by=[spread_by])
-
-
 class LiveSheets:
     """The live version of every sheet, stored under ``root``.
 
@@ -52,13 +50,21 @@ class LiveSheets:
     def refresh(self, fetches: DataFrame) -> None:
         """Take in fetches, in any order. Those seen before are not even parsed."""
         known = self._log.read(FETCHES)
-        arrived = materialize(check_fetches(fetches.join(known, "fetch_id", "anti")))
-        if arrived.isEmpty():
-            return
-        n_records = F.when(is_usable(), F.size("records").cast("bigint"))
-        verdicts = arrived.withColumn("n_records", n_records).select(*known.columns)
-        now_live = _only_live(arrived, known.unionByName(verdicts), spread_by="fetch_id")
-        self._log.commit({FETCHES: verdicts, RECORDS: bind(now_live, ["sheet_id", "fetch_id"])})
+        with short_lived_steps(fetches.sparkSession):
+            arrived = materialize(check_fetches(fetches.join(known, "fetch_id", "anti")))
+            if arrived.isEmpty():
+                return
+            n_records = F.when(is_usable(), F.size("records").cast("bigint"))
+            verdicts = arrived.withColumn("n_records", n_records).select(*known.columns)
+            live = _status(known.unionByName(verdicts)).select(*named(fetch_id="live_fetch_id"))
+            replacements = self._replacements(arrived.join(live, "fetch_id", "semi"))
+            self._log.commit({FETCHES: verdicts, RECORDS: replacements})
+
+    def _replacements(self, newly_live: DataFrame) -> DataFrame:
+        """The records of these fetches, and the removal of any further rows of their sheets."""
+        records = bind(newly_live, ["sheet_id", "fetch_id"])
+        former = self._log.read(RECORDS, matching=newly_live.select("sheet_id"))
+        return RECORDS.with_deletions(records, former.join(records, list(RECORDS.key), "anti"))
 
     def status(self) -> DataFrame:
         """Per sheet: its fetches, its live fetch, and whether a newer fetch has failed."""
@@ -70,9 +76,7 @@ class LiveSheets:
 
     def records(self) -> DataFrame:
         """The records of each sheet's live fetch."""
-        # The fetches are listed first, so that a run committing meanwhile cannot empty a sheet.
-        fetches = self._log.read(FETCHES)
-        return _only_live(self._log.read(RECORDS), fetches, spread_by="row_no")
+        return self._log.read(RECORDS)
 
 
 def compare_with_previous(fetches: DataFrame) -> DataFrame:

@@ -38,9 +38,9 @@ def upsert_puzzles(routed: DataFrame, stored: DataFrame, root: str) -> DataFrame
 
     Sheet rows that cannot become a puzzle go to the table ``quarantine``.
     """
-    judged = routed.withColumn("reason", _unusable_because())
-    unusable = judged.where(F.isnotnull("reason")).select("row_no", "reason", *SHEET_COLUMNS)
-    source = _last_per_puzzle(sheet.puzzles(judged.where(F.isnull("reason")), ["row_no"]))
+    checked = routed.withColumn("reason", _unusable_because())
+    unusable = checked.where(F.isnotnull("reason")).select("row_no", "reason", *SHEET_COLUMNS)
+    source = _last_per_puzzle(sheet.puzzles(checked.where(F.isnull("reason")), ["row_no"]))
     merged = merge.upsert(stored, source, ["puzzle_id"])
     with VersionedFolder(stored.sparkSession, root).new_version() as folder:
         write_table(unusable, folder, "quarantine")

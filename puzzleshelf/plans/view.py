@@ -1,6 +1,7 @@
 """The wide view over the base tables, and the category tables that are cut from it."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,20 +56,22 @@ def puzzle_details(base: BaseTables, wanted: Column, scope: Sequence[str] = ())
     return lookup(puzzles, videos, by_video, spread_by=["puzzle_id"])
 
 
+@cache
+def _display_columns() -> dict[str, Column]:
+    return {
+        "puzzle_title": display_title("puzzle_title", "puzzle_type", "puzzle_id", "source_name"),
+        "video": video_card("video_title", "video_id", "video_link", "video_offset"),
+        "video_length": clock("length_seconds"),
+        "video_minutes": ceil_minutes("length_seconds"),
+    }
+
+
 def listed_puzzles(
     base: BaseTables, spec: CategorySpec | None = None, scope: Sequence[str] = ()
 ) -> DataFrame:
     """The details and display columns of all listed puzzles, or of those in one category table."""
     wanted = belongs_to(spec) if spec else is_listed()
-    title = display_title("puzzle_title", "puzzle_type", "puzzle_id", "source_name")
-    return puzzle_details(base, wanted, scope).withColumns(
-        {
-            "puzzle_title": title,
-            "video": video_card("video_title", "video_id", "video_link", "video_offset"),
-            "video_length": clock("length_seconds"),
-            "video_minutes": ceil_minutes("length_seconds"),
-        }
-    )
+    return puzzle_details(base, wanted, scope).withColumns(_display_columns())
 
 
 def wide_view(base: BaseTables, scope: Sequence[str] = ()) -> DataFrame:

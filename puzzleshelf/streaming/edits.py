@@ -163,7 +163,9 @@ class EditSessions(LoggedStreamJob):
         changed = spans.groupBy(*session).agg(*_merged_span())
 
         slots = F.explode(F.sequence(_slot("first_edit_at"), _slot("last_edit_at"))).alias("slot")
-        all_visits = visits.unionByName(self.log.read(self.VISITS))
+        # Files with nothing but older visits are skipped by their statistics.
+        earliest = spans.select(F.min(_slot("session_start"))).scalar()
+        all_visits = visits.unionByName(self.log.read(self.VISITS).where(F.col("slot") >= earliest))
         puzzles = (
             lookup(all_visits, changed.select(*session, slots), _SLOT_KEY, spread_by=["puzzle_id"])
             .groupBy(*session)

@@ -1,5 +1,6 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -43,6 +44,26 @@ def data_dir(data_root: Path, pytestconfig) -> str:
     return str(data_root / pytestconfig.getoption("scale"))
 
 
+@pytest.fixture(scope="module")
+def run_cases(spark: SparkSession, request):
+    """Start a check for every selected case of this module, each in a session of its own.
+
+    A small query spends most of its time being planned on one core, so several can run at once.
+    The returned function gives each case's future by the name of its test.
+    """
+    with ThreadPoolExecutor(max_workers=4) as pool:
+
+        def start(check: Callable[..., None]) -> dict[str, Future]:
+            return {
+                case.name: pool.submit(check, spark.newSession(), **case.callspec.params)
+                for case in request.session.items
+                if case.module is request.module and hasattr(case, "callspec")
+            }
+
+        yield start
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def root(tmp_path: Path) -> str:
     """A folder that does not exist yet, for a job's output."""

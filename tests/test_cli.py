@@ -35,6 +35,18 @@ def test_browse_a_second_page(catalogue, capsys):
     assert "Heron" not in shown and "Badger" not in shown
 
 
+def test_search_a_facet(catalogue, capsys):
+    main(["browse", catalogue, "video_host", "--facet", "host", "--search", "host", "b"])
+    entries = [line for line in capsys.readouterr().out.splitlines() if line.startswith("|host")]
+    assert len(entries) == 1 and "Bo" in entries[0]
+
+
+def test_export_one_page(catalogue, root):
+    main(["export", catalogue, "sudoku_puzzles", root, "--format", "ndjson", "--page-size", "2"])
+    rows = [json.loads(line) for line in lines_in(root)]
+    assert [(row["Id"], len(row)) for row in rows] == [(3, 9), (2, 9)]
+
+
 def test_export_a_base_table_with_labels(catalogue, root):
     main(["export", catalogue, "video_host", root, "--labels", "--sort-desc", "host"])
     assert lines_in(root) == ["video_id,host,parent_label", "B,Bo,Evening", "A,Al,Morning"]

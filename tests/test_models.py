@@ -13,8 +13,9 @@ from tests.helpers import base_tables, frame, puzzle, rows_of, video
 CUTOFF = date(2025, 1, 1)
 
 
-def catalogue(spark, new_length=60, new_subtypes=()):
-    titles = {1: "Arrow Day", 2: "Arrow Night", 3: "Plain", 4: "Plain", 5: "Plain"}
+def catalogue(spark, new_length=60, new_subtypes=(), copies=1):
+    titles = dict(enumerate(["Arrow Day", "Arrow Night", "Plain", "Plain", "Plain"] * copies, 100))
+    subtypes = [(number, "Cage" if text == "Plain" else "Arrow") for number, text in titles.items()]
     return base_tables(
         spark,
         video=[
@@ -28,7 +29,7 @@ def catalogue(spark, new_length=60, new_subtypes=()):
             puzzle(8, "N", puzzle_title="ARROW!"),
             puzzle(9, "N", puzzle_title="", gas_date=CUTOFF),
         ],
-        puzzle_subtype=[(n, "Arrow" if n < 3 else "Cage") for n in titles] + list(new_subtypes),
+        puzzle_subtype=[*subtypes, *new_subtypes],
     )
 
 
@@ -50,11 +51,14 @@ def test_classifiers_cope_with_classes_that_training_lacks(spark, root):
     assert rows_of(suggested) == [(8, "Sudoku", "Sudoku"), (9, "Sudoku", "Sudoku")]
 
 
-def test_tags_come_from_training_and_never_from_the_puzzle_itself(spark, root):
-    base = catalogue(spark, new_subtypes=[(8, "Unseen"), (9, "Arrow")])
+# The word "arrow" lifts Arrow from 2/5 to 4/7 if seen twice and to 8/11 if seen six times. Only
+# the latter beats the base rate of Cage, 3/5.
+@pytest.mark.parametrize("copies, first, second", [(1, "Cage", "Arrow"), (3, "Arrow", "Cage")])
+def test_tags_follow_the_training_evidence_alone(spark, root, copies, first, second):
+    base = catalogue(spark, new_subtypes=[(8, "Unseen"), (9, "Arrow")], copies=copies)
     assert rows_of(tagging.constraint_suggestions(base, CUTOFF, root)) == [
-        (8, 1, "Arrow"),
-        (8, 2, "Cage"),
+        (8, 1, first),
+        (8, 2, second),
         (9, 1, "Cage"),
         (9, 2, "Arrow"),
     ]

@@ -2,6 +2,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
+from puzzleshelf.operators.graphs import roots
 from puzzleshelf.plans import network
 from tests.helpers import frame, rows_of
 
@@ -29,6 +30,11 @@ def test_identities_follow_long_chains_cycles_and_shared_aliases(spark):
     ]
 
 
+def test_every_node_of_a_forest_finds_its_root(spark):
+    edges = frame(spark, "src int, dst int", [*pairwise(range(12)), (20, 21), (22, 21)])
+    assert rows_of(roots(edges)) == [*((node, 11) for node in range(11)), (20, 21), (22, 21)]
+
+
 def test_influence_of_a_hub_with_salted_edges(spark, as_if_large):
     teams = [("hub", f"leaf{i}") for i in range(9)] + [("alone",)]
     hub = leaf = 0.1

@@ -11,17 +11,21 @@ UNWANTED_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
 @pytest.fixture(scope="module")
-def awkward_dir(spark, tmp_path_factory) -> str:
-    folder = tmp_path_factory.mktemp("awkward")
-    write_awkward_tables(folder)
-    return str(folder)
+def comparisons(run_cases, data_dir, tmp_path_factory):
+    awkward_dir = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(awkward_dir)
+    folders = {"sample": data_dir, "awkward": str(awkward_dir)}
 
+    def compare(spark, name: str, tables: str) -> None:
+        result = QUERIES[name](spark, folders[tables])
+        assert_matches_sql(result, folders[tables], plain_sql(name))
+        plan = executed_plan(result)
+        assert not [step for step in UNWANTED_STEPS if step in plan]
 
-@pytest.mark.parametrize("tables", ["data_dir", "awkward_dir"])
+    return run_cases(compare)
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_query(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    result = QUERIES[name](spark, folder)
-    assert_matches_sql(result, folder, plain_sql(name))
-    plan = executed_plan(result)
-    assert not [step for step in UNWANTED_STEPS if step in plan]
+def test_query(comparisons, request, name, tables):
+    comparisons[request.node.name].result()
