@@ -2,8 +2,9 @@
 
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
-from pyspark.ml import Estimator, Pipeline
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -12,37 +13,32 @@ from pyspark.sql import functions as F
 
 from puzzleshelf.functions.text import words
 from puzzleshelf.models.features import N_FEATURES, published_before, puzzles_to_describe, tokens
-from puzzleshelf.models.store import load_model, save_model
+from puzzleshelf.models.store import score_with_stored_model
 from puzzleshelf.operators.reshape import named
 from puzzleshelf.plans.specs import LISTED_CATEGORIES, SUDOKU_PUZZLES
 from puzzleshelf.plans.view import belongs_to, is_listed
-from puzzleshelf.sources.scratch import materialize
 from puzzleshelf.sources.tables import BaseTables
 
 # The ridge penalty on the summed loss, so that it matters less as the catalogue grows.
 RIDGE_PENALTY = 6.0
 
 
-def _train_and_score(
-    examples: DataFrame, n_classes: int, classifier: Callable[[int], Estimator], root: str
-) -> DataFrame:
-    """Fit on the ``tokens`` and ``label`` of the rows marked ``is_training``; score the others.
+def _fit(known: DataFrame, n_classes: int, classifier: Callable[[int], Estimator]) -> PipelineModel:
+    """Learn the ``label`` of the rows from their ``tokens``.
 
-    ``classifier`` is given the number of training rows, and may weight them by ``balance``, under
-    which all classes count the same. One blank example per class acts as a weak prior, and keeps a
-    class in the model even if no training row has it.
+    ``classifier`` is given the number of rows, and may weight them by ``balance``, under which all
+    classes count the same. One blank example per class acts as a weak prior, and keeps a class in
+    the model even if no row has it.
     """
-    spark = examples.sparkSession
-    examples = materialize(examples)
-    prior = spark.range(n_classes, numPartitions=1).select(*named(tokens=F.array(), label="id"))
-    training = examples.where("is_training").select("tokens", "label").unionByName(prior)
+    classes = known.sparkSession.range(n_classes, numPartitions=1)
+    prior = classes.select(*named(tokens=F.array(), label="id"))
+    training = known.select("tokens", "label").unionByName(prior)
     label = F.col("label").cast("int")
     sizes = training.agg(*(F.count_if(label == number) for number in range(n_classes))).first()
     balance = F.get(F.lit([sum(sizes) / n_classes / size for size in sizes]), label)
     hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=N_FEATURES)
     stages = [hashing, classifier(sum(sizes))]
-    save_model(spark, Pipeline(stages=stages).fit(training.withColumn("balance", balance)), root)
-    return load_model(spark, root).transform(examples.where("NOT is_training"))
+    return Pipeline(stages=stages).fit(training.withColumn("balance", balance))
 
 
 def _ridge_logistic(n_rows: int) -> Estimator:
@@ -56,7 +52,7 @@ def _balanced_bayes(_: int) -> Estimator:
     return NaiveBayes(weightCol="balance")
 
 
-def gas_scores(base: BaseTables, cutoff: date, root: str) -> DataFrame:
+def gas_scores(base: BaseTables, cutoff: date, root: str, retrain: bool = True) -> DataFrame:
     """Score each sudoku from ``cutoff`` on, from 0 to 1, for how much it resembles the GAS series.
 
     The series' date, number and collection would give the answer away, and are not used.
@@ -77,12 +73,15 @@ def gas_scores(base: BaseTables, cutoff: date, root: str) -> DataFrame:
             is_training=published_before(cutoff),
         ),
     )
-    return _train_and_score(examples, 2, _ridge_logistic, root).select(
+    fit = partial(_fit, n_classes=2, classifier=_ridge_logistic)
+    return score_with_stored_model(examples, fit, root, retrain).select(
         "puzzle_id", *named(is_gas=F.col("label") == 1, gas_score=vector_to_array("probability")[1])
     )
 
 
-def category_suggestions(base: BaseTables, cutoff: date, root: str) -> DataFrame:
+def category_suggestions(
+    base: BaseTables, cutoff: date, root: str, retrain: bool = True
+) -> DataFrame:
     """Suggest a listed category for each puzzle from ``cutoff`` on, and for each unlisted one.
 
     Naive Bayes learns in one pass, and with balanced weights it does not favour Sudoku.
@@ -104,5 +103,6 @@ def category_suggestions(base: BaseTables, cutoff: date, root: str) -> DataFrame
         ),
     )
     suggested = F.get(categories, F.col("prediction").cast("int")).alias("suggested_category")
-    scored = _train_and_score(examples, len(LISTED_CATEGORIES), _balanced_bayes, root)
+    fit = partial(_fit, n_classes=len(LISTED_CATEGORIES), classifier=_balanced_bayes)
+    scored = score_with_stored_model(examples, fit, root, retrain)
     return scored.select("puzzle_id", "super_category", suggested)

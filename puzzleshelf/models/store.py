@@ -1,8 +1,11 @@
 """Publish fitted models as versions, and load the newest."""
 
+from collections.abc import Callable
+
 from pyspark.ml import PipelineModel
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from puzzleshelf.sources.scratch import materialize
 from puzzleshelf.sources.versions import VersionedFolder
 
 
@@ -13,3 +16,17 @@ def save_model(spark: SparkSession, model: PipelineModel, root: str) -> None:
 
 def load_model(spark: SparkSession, root: str) -> PipelineModel:
     return PipelineModel.load(f"{VersionedFolder(spark, root).current()}/model")
+
+
+def score_with_stored_model(
+    examples: DataFrame, fit: Callable[[DataFrame], PipelineModel], root: str, retrain: bool
+) -> DataFrame:
+    """Score the examples not marked ``is_training`` with the newest model under ``root``.
+
+    With ``retrain``, a new model is first fitted to the marked examples and published there.
+    """
+    spark = examples.sparkSession
+    if retrain:
+        examples = materialize(examples)
+        save_model(spark, fit(examples.where("is_training")), root)
+    return load_model(spark, root).transform(examples.where("NOT is_training"))

@@ -18,7 +18,7 @@ from puzzleshelf.operators.skew import lookup
 from puzzleshelf.plans.specs import SUDOKU_PUZZLES
 from puzzleshelf.plans.view import belongs_to
 from puzzleshelf.sources.scratch import materialize
-from puzzleshelf.sources.tables import BaseTables, write_tables
+from puzzleshelf.sources.tables import BaseTables, table_path, write_tables
 from puzzleshelf.sources.versions import VersionedFolder
 
 N_SUGGESTIONS = 5
@@ -73,7 +73,9 @@ def _suggest(puzzles: DataFrame, base_rates: DataFrame, links: DataFrame) -> Dat
     return best.select("puzzle_id", "place", "subtype")
 
 
-def constraint_suggestions(base: BaseTables, cutoff: date, root: str) -> DataFrame:
+def constraint_suggestions(
+    base: BaseTables, cutoff: date, root: str, retrain: bool = True
+) -> DataFrame:
     """The likeliest constraints of each sudoku from ``cutoff`` on, learned from earlier ones."""
     cues = tokens(word=words("puzzle_title"), video_word=words("video_title"), setter="setters")
     puzzles = materialize(
@@ -81,6 +83,12 @@ def constraint_suggestions(base: BaseTables, cutoff: date, root: str) -> DataFra
             "puzzle_id", "subtypes", *named(cues=cues, is_training=published_before(cutoff))
         )
     )
-    with VersionedFolder(puzzles.sparkSession, root).new_version() as folder:
-        model = write_tables(_learn(puzzles.where("is_training")), folder)
-    return _suggest(puzzles.where("NOT is_training").drop("subtypes"), **model)
+    spark = puzzles.sparkSession
+    models = VersionedFolder(spark, root)
+    if retrain:
+        with models.new_version() as folder:
+            write_tables(_learn(puzzles.where("is_training")), folder)
+    base_rates, links = (
+        spark.read.parquet(table_path(models.current(), name)) for name in ("base_rates", "links")
+    )
+    return _suggest(puzzles.where("NOT is_training").drop("subtypes"), base_rates, links)

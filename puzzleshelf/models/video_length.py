@@ -3,7 +3,7 @@
 import math
 from datetime import date
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -11,18 +11,18 @@ from pyspark.sql import functions as F
 
 from puzzleshelf.functions.times import DAY, MINUTE
 from puzzleshelf.models.features import (
-    N_FEATURES,
     hashed_vectors,
     published_before,
     puzzles_to_describe,
     tokens,
 )
-from puzzleshelf.models.store import load_model, save_model
+from puzzleshelf.models.store import score_with_stored_model
 from puzzleshelf.operators.reshape import collect_children, named
 from puzzleshelf.operators.skew import lookup
-from puzzleshelf.sources.scratch import materialize
 from puzzleshelf.sources.tables import BaseTables
 
+# Hosts, types and constraints are few, so a small space keeps each step of the fit cheap.
+N_FEATURES = 2**14
 SHORTEST_SECONDS, LONGEST_SECONDS = 1, DAY - 1
 # One video without traits and of this length is added, so there is always something to learn from.
 PRIOR_SECONDS = 30 * MINUTE
@@ -51,33 +51,31 @@ def _video_features(base: BaseTables) -> DataFrame:
         .select("video_id", *named(token=F.explode(video_traits), weight=F.lit(1.0)))
     )
     puzzles = puzzles_to_describe(base, F.lit(True))
-    shares = lookup(puzzles, sizes, ["video_id"], spread_by=["puzzle_id"]).select(
+    sized = lookup(puzzles, sizes, ["video_id"], spread_by=["puzzle_id"], sample_from=base.puzzle)
+    shares = sized.select(
         "video_id", *named(token=F.explode(puzzle_traits), weight=1 / F.col("n_puzzles"))
     )
-    return hashed_vectors(own.unionByName(shares), "video_id")
+    return hashed_vectors(own.unionByName(shares), "video_id", N_FEATURES)
 
 
-def length_estimates(base: BaseTables, cutoff: date, root: str) -> DataFrame:
-    """Estimate the length of each video from ``cutoff`` on, and of each without a sound length.
-
-    The model is a ridge regression on the logarithm, since traits stretch a video by a factor.
-    """
-    spark = base.video.sparkSession
-    is_sound = F.zeroifnull("length_seconds").between(SHORTEST_SECONDS, LONGEST_SECONDS)
-    examples = materialize(
-        base.video.select(
-            "video_id", "length_seconds", (published_before(cutoff) & is_sound).alias("is_training")
-        ).join(_video_features(base), "video_id")
-    )
-    prior = spark.range(1, numPartitions=1).select(
+def _fit(known: DataFrame) -> PipelineModel:
+    """A ridge regression on the logarithm, since traits stretch a video by a factor."""
+    prior = known.sparkSession.range(1, numPartitions=1).select(
         array_to_vector(F.array_repeat(F.lit(0.0), N_FEATURES)).alias("features"),
         F.lit(PRIOR_SECONDS).alias("length_seconds"),
     )
-    known = examples.where("is_training").select(*prior.columns)
-    training = known.unionByName(prior).withColumn("label", F.log("length_seconds"))
+    training = known.select(*prior.columns).unionByName(prior)
     regression = LinearRegression(regParam=0.05, maxIter=25, tol=1e-4, solver="l-bfgs")
-    save_model(spark, Pipeline(stages=[regression]).fit(training), root)
-    scored = load_model(spark, root).transform(examples.where("NOT is_training"))
+    return Pipeline(stages=[regression]).fit(training.withColumn("label", F.log("length_seconds")))
+
+
+def length_estimates(base: BaseTables, cutoff: date, root: str, retrain: bool = True) -> DataFrame:
+    """Estimate the length of each video from ``cutoff`` on, and of each without a sound length."""
+    is_sound = F.zeroifnull("length_seconds").between(SHORTEST_SECONDS, LONGEST_SECONDS)
+    is_training = (published_before(cutoff) & is_sound).alias("is_training")
+    videos = base.video.select("video_id", "length_seconds", is_training)
+    examples = videos.join(_video_features(base), "video_id")
+    scored = score_with_stored_model(examples, _fit, root, retrain)
     lowest, highest = F.lit(math.log(SHORTEST_SECONDS)), F.lit(math.log(LONGEST_SECONDS))
     predicted = F.exp(F.least(F.greatest("prediction", lowest), highest))
     return scored.select(

@@ -20,10 +20,11 @@ def _undirected(edges: DataFrame) -> DataFrame:
 
 def with_both_ends(edges: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
     """Add a column of each ``node`` to its edges, as ``src_<column>`` and ``dst_<column>``."""
+    joined = edges
     for end, other in (("src", "dst"), ("dst", "src")):
         values = nodes.select(F.col("node").alias(end), F.col(column).alias(f"{end}_{column}"))
-        edges = lookup(edges, values, [end], spread_by=[other])
-    return edges
+        joined = lookup(joined, values, [end], spread_by=[other], sample_from=edges)
+    return joined
 
 
 def relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ _BLOCK = 64
 
 
 def co_occurrences(rows: DataFrame, values: str) -> DataFrame:
-    """``n``, the number of rows whose sorted list holds both ``left`` and ``right``.
+    """``n``, the number of rows whose list of distinct values holds both ``left`` and ``right``.
 
     Pairs come in both orders, and a value paired with itself has its own frequency. The pairs are
     the result, so they are enumerated, but only once for all rows with an equal list, and they are

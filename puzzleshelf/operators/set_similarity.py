@@ -15,6 +15,7 @@ from puzzleshelf.functions.times import floor_div
 from puzzleshelf.operators.reshape import collect_children, named, record, stack
 from puzzleshelf.operators.sizing import spread
 from puzzleshelf.operators.skew import lookup
+from puzzleshelf.sources.scratch import materialize
 
 # A set is short if it can lose at most this many items and still be similar enough to another.
 _MAX_DROPPED = 3
@@ -86,7 +87,7 @@ def similar_sets(sets: DataFrame, key: str, items: str, threshold: Fraction) ->
     max_short_size = max(
         size for size in range(_MAX_SHORT_SIZE + 1) if int(size * (1 - threshold)) <= _MAX_DROPPED
     )
-    pairs = (
+    pairs = candidates = materialize(
         _short_pairs(plain.where(F.size("items") <= max_short_size), threshold)
         .union(_long_pairs(plain, threshold, max_short_size))
         .where("a <> b")
@@ -94,8 +95,9 @@ def similar_sets(sets: DataFrame, key: str, items: str, threshold: Fraction) ->
         .distinct()
     )
     for side, other in (("a", "b"), ("b", "a")):
-        details = sets.select(F.col(key).alias(f"{side}_key"), F.struct(*sets.columns).alias(side))
-        pairs = lookup(pairs, details, [f"{side}_key"], spread_by=[f"{other}_key"])
+        on = f"{side}_key"
+        details = sets.select(F.col(key).alias(on), F.struct(*sets.columns).alias(side))
+        pairs = lookup(pairs, details, [on], spread_by=[f"{other}_key"], sample_from=candidates)
     a, b = F.col("a")[items], F.col("b")[items]
     shared, either = F.size(F.array_intersect(a, b)), F.size(F.array_union(a, b))
     return pairs.where(shared * threshold.denominator >= either * threshold.numerator).select(

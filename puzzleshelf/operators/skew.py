@@ -94,14 +94,17 @@ def lookup(
     how: str = "inner",
     *,
     spread_by: Sequence[str],
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join many rows to their one parent row: ``inner``, ``left``, ``semi`` or ``anti``.
 
     A parent of checked size is broadcast. Beyond that size both sides are shuffled, and the rows
-    of hot keys are spread by the columns ``spread_by``, which should vary within a key.
+    of hot keys are spread by the columns ``spread_by``, which should vary within a key. Hot keys
+    are looked for in ``rows``, or in ``sample_from`` if that has the same keys at less cost.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"A lookup cannot be a {how!r} join.")
     if fits_broadcast(parent):
         return rows.join(F.broadcast(parent), list(on), how)
-    return salted_join(rows, parent, on, how, hot=find_hot_keys(rows, on), spread_by=spread_by)
+    hot = find_hot_keys(rows if sample_from is None else sample_from, on)
+    return salted_join(rows, parent, on, how, hot=hot, spread_by=spread_by)

@@ -13,7 +13,7 @@ from puzzleshelf.plans import headers
 from puzzleshelf.plans.catalogue import Catalogue, write_stamp
 from puzzleshelf.plans.sheet import describes_video, is_accepted, link_warnings, normalise, route
 from puzzleshelf.plans.specs import WIDE_VIEW
-from puzzleshelf.sources.layout import HOST_SLOTS, SETTER_SLOTS, SUBTYPE_SLOTS
+from puzzleshelf.sources.layout import HELPER_COLUMNS, HOST_SLOTS, SETTER_SLOTS, SUBTYPE_SLOTS
 from puzzleshelf.sources.scratch import materialize
 from puzzleshelf.sources.tables import write_table, write_tables
 from puzzleshelf.sources.versions import VersionedFolder
@@ -132,7 +132,7 @@ def build_each(checked: DataFrame, sheet_key: str, root: str) -> DataFrame:
     """
     spark = checked.sparkSession
     checked = materialize(checked)
-    routed = materialize(route(headers.bind(checked, [sheet_key])))
+    routed = materialize(route(headers.bind(checked, [sheet_key]).drop(*HELPER_COLUMNS)))
     reports = {
         "outcomes": _sheet_outcomes(checked, routed, sheet_key),
         "link_warnings": link_warnings(routed, [sheet_key, "row_no"]),

@@ -49,7 +49,7 @@ class Catalogue:
         """The newest build or release published under ``root``."""
         folder = VersionedFolder(spark, root).current()
         base = read_base_tables(spark, folder)
-        stored = {name: spark.read.parquet(table_path(folder, name)) for name in CATEGORY_TABLES}
+        stored = read_category_tables(spark, folder)
         return cls(base, wide_view(base), stored, read_stamp(spark, folder))
 
     def tables(self) -> dict[str, DataFrame]:
@@ -90,6 +90,10 @@ def write_category_tables(
         return write_tables(tables, folder)
 
 
+def read_category_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return {name: spark.read.parquet(table_path(folder, name)) for name in CATEGORY_TABLES}
+
+
 def write_stamp(spark: SparkSession, folder: str) -> None:
     """Record the build time. This is the last table that a build writes."""
     now = F.date_trunc("second", F.current_timestamp()).alias("last_updated_utc")

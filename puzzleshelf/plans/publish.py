@@ -5,7 +5,7 @@ from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from puzzleshelf.functions.display import count_text, thousands
@@ -14,6 +14,7 @@ from puzzleshelf.operators.reshape import each_entry, named, stack, stack_labell
 from puzzleshelf.plans.catalogue import (
     Catalogue,
     build_time,
+    read_category_tables,
     read_stamp,
     write_category_tables,
     write_stamp,
@@ -52,6 +53,12 @@ def publish_categories(base: BaseTables, root: str) -> Publication:
     return Publication(tables, build_time(read_stamp(spark, folder)))
 
 
+def open_categories(spark: SparkSession, root: str) -> Publication:
+    """The category tables that readers of ``root`` see, with their build time."""
+    folder = VersionedFolder(spark, root).current()
+    return Publication(read_category_tables(spark, folder), build_time(read_stamp(spark, folder)))
+
+
 def manifest(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each table's row count and fingerprint, and one ``release_token`` over all fingerprints."""
     per_table = {name: fingerprint(rows) for name, rows in tables.items()}

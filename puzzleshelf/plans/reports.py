@@ -241,14 +241,15 @@ def chapters(base: BaseTables) -> DataFrame:
     """Where each puzzle starts and ends in its video; unknown if its offset cannot be read."""
     starts = base.puzzle.select(
         "puzzle_id", "video_id", offset_seconds("video_offset").alias("start_seconds")
-    ).withColumn("is_placed", F.isnotnull("start_seconds"))
-    chained = in_sequence(starts, ["video_id", "is_placed"], ["start_seconds", "puzzle_id"])
+    ).withColumn("is_unknown", F.isnull("start_seconds"))
+    # Unknown starts come last, where they neither take a number nor end a chapter.
+    chained = in_sequence(starts, ["video_id"], ["is_unknown", "start_seconds", "puzzle_id"])
     lengths = base.video.select("video_id", "length_seconds")
-    end = F.coalesce("following.start_seconds", "length_seconds")
+    is_known, end = ~F.col("is_unknown"), F.coalesce("following.start_seconds", "length_seconds")
     return lookup(chained, lengths, ["video_id"], spread_by=["puzzle_id"]).select(
         "puzzle_id",
         "video_id",
         "start_seconds",
-        F.when(F.col("is_placed"), F.col("place")).alias("chapter_no"),
-        F.when(F.col("is_placed"), end).alias("end_seconds"),
+        F.when(is_known, F.col("place")).alias("chapter_no"),
+        F.when(is_known, end).alias("end_seconds"),
     )

@@ -12,7 +12,7 @@ from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
-type Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[[SparkSession, str], DataFrame]
 
 _SQL_FOLDER = files(__name__) / "sql"
 

@@ -55,7 +55,8 @@ class ChangeLog:
         reader = self._spark.read.schema(f"{table.schema}, _batch bigint, _deleted boolean")
         rows = reader.parquet(*(table_path(version.folder, table.name) for version in versions))
         if matching is not None:
-            rows = lookup(rows, matching, matching.columns, "semi", spread_by=table.key)
+            identity = table.key or rows.columns
+            rows = lookup(rows, matching, matching.columns, "semi", spread_by=identity)
         if table.key and len(versions) > 1:
             rows = _newest(rows, table)
         return rows.where(F.isnull("_deleted")).drop("_batch", "_deleted")

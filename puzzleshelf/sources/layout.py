@@ -61,5 +61,25 @@ HEADERS = {
     "serial_no": "Sr. No.",
 }
 
+# The sheet's own formulas fill these. They are unreliable, and no load uses them.
+HELPER_COLUMNS = (
+    "puzzle_count",
+    "link_label",
+    "year_num",
+    "month_name",
+    "month_num",
+    "date_num",
+    "length_clock",
+    "length_text",
+    "inc",
+    "length_minutes",
+    "host_list",
+    "subtype_list",
+    "subtype_count",
+    "setter_list",
+    "aka_list",
+)
+
 SHEET_COLUMNS = tuple(HEADERS)
+LOADED_COLUMNS = tuple(name for name in SHEET_COLUMNS if name not in HELPER_COLUMNS)
 SHEET_SCHEMA = ", ".join(f"{name} string" for name in SHEET_COLUMNS)

@@ -14,7 +14,7 @@ from puzzleshelf.plans import sheet
 from puzzleshelf.plans.specs import CONSTRAINTS, SETTER
 from puzzleshelf.plans.view import is_listed
 from puzzleshelf.sources.changelog import LoggedTable
-from puzzleshelf.sources.layout import SETTER_SLOTS, SHEET_COLUMNS, SUBTYPE_SLOTS
+from puzzleshelf.sources.layout import LOADED_COLUMNS, SETTER_SLOTS, SUBTYPE_SLOTS
 from puzzleshelf.sources.scratch import materialize
 from puzzleshelf.sources.tables import table_path
 from puzzleshelf.streaming.jobs import LoggedStreamJob, StreamJob
@@ -26,6 +26,7 @@ class SheetIngest(StreamJob):
     Each table has a file sink of its own, which reads only the columns that it needs.
     """
 
+    INPUT_COLUMNS = ("row_no", *LOADED_COLUMNS)
     OUTPUTS = ("puzzle", "puzzle_subtype", "puzzle_setter", "rejects")
 
     def writers(self, source: DataFrame) -> Mapping[str, DataStreamWriter]:
@@ -34,7 +35,7 @@ class SheetIngest(StreamJob):
             sheet.puzzles(routed, origin),
             sheet.subtypes(routed, origin),
             sheet.setters(routed, origin),
-            routed.where(F.col("route") != ACCEPTED).select(*origin, *SHEET_COLUMNS),
+            routed.where(F.col("route") != ACCEPTED).select(*origin, *LOADED_COLUMNS),
         )
         return {
             name: rows.writeStream.format("parquet").option("path", table_path(self.root, name))

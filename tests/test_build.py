@@ -9,7 +9,19 @@ from puzzleshelf.plans.catalogue import Catalogue, build_time
 from puzzleshelf.plans.specs import CATEGORY_TABLES
 from puzzleshelf.sources.tables import BASE_TABLES, table_path
 from puzzleshelf.sources.versions import VersionedFolder
-from tests.helpers import EXTRA, WATCH, frame, numbered, payload, rows_of, sheet_row, values_of
+from tests.helpers import (
+    EXTRA,
+    WATCH,
+    base_tables,
+    frame,
+    numbered,
+    payload,
+    puzzle,
+    rows_of,
+    sheet_row,
+    values_of,
+    video,
+)
 
 ROWS = [
     sheet_row(
@@ -93,10 +105,28 @@ def test_the_stamp_is_the_build_time_in_utc(spark, built, configure):
     assert timedelta(0) <= datetime.now(UTC) - stamp < timedelta(minutes=30)
 
 
-def test_a_build_that_stops_leaves_the_previous_one(spark, built, monkeypatch):
-    def stop(*_):
-        raise OSError("stopped by the test")
+def stop(*_):
+    raise OSError("stopped by the test")
+
+
+def test_a_stopped_publication_is_invisible_until_it_is_run_again(spark, root, monkeypatch):
+    def publish_one(puzzle_id: int) -> None:
+        base = base_tables(spark, video=[video("A")], puzzle=[puzzle(puzzle_id)])
+        publish.publish_categories(base, root)
+
+    def visible() -> list[int]:
+        return values_of(publish.open_categories(spark, root).tables["sudoku_puzzles"], "puzzle_id")
 
+    publish_one(1)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(publish, "write_stamp", stop)
+        publish_one(2)
+    assert visible() == [1]
+    publish_one(2)
+    assert visible() == [2]
+
+
+def test_a_build_that_stops_leaves_the_previous_one(spark, built, monkeypatch):
     monkeypatch.setattr(build, "write_stamp", stop)
     with pytest.raises(OSError):
         build.build(frame(spark, "sheet_rows", numbered(ROWS[:2])), built[0])

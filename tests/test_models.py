@@ -1,5 +1,6 @@
 """Models on tiny, lopsided catalogues, and what they must not depend on."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -43,6 +44,14 @@ def test_a_scored_length_does_not_inform_its_estimate(spark, root):
     assert set(estimates) == {"N", "Z"} and all(300 < s < 4800 for s in estimates.values())
 
 
+def test_scoring_later_needs_only_the_stored_model(spark, root):
+    base = catalogue(spark)
+    trained = rows_of(classifiers.gas_scores(base, CUTOFF, root))
+    only_new = replace(base, puzzle=base.puzzle.where("video_id = 'N'"))
+    assert rows_of(classifiers.gas_scores(only_new, CUTOFF, root, retrain=False)) == trained
+    assert len(VersionedFolder(spark, root).versions()) == 1
+
+
 def test_classifiers_cope_with_classes_that_training_lacks(spark, root):
     scores = rows_of(classifiers.gas_scores(catalogue(spark), CUTOFF, f"{root}/gas"))
     assert [row[:2] for row in scores] == [(8, False), (9, True)]
