@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from puzzleshelf.operators.reshape import named, record
+from puzzleshelf.operators.sizing import condensed
 from puzzleshelf.operators.skew import find_hot_keys, lookup, salted_join
 from puzzleshelf.sources.scratch import materialize
 
@@ -51,19 +52,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     renamed to the lowest-hashing of itself and its neighbours. The graph shrinks by a constant
     factor per pass, so even a long chain takes logarithmically many, each cheaper than the last.
     """
-    remaining = materialize(_undirected(edges))
+    remaining = materialize(condensed(_undirected(edges)))
     passes = []
     for seed in count():
         if passes and remaining.isEmpty():
             break
         ends = [record(rank=F.xxhash64(F.lit(seed), end), label=end) for end in ("src", "dst")]
-        labels = materialize(
+        lowest = (
             remaining.select(*named(node=F.explode(F.array("src", "dst")), lowest=F.least(*ends)))
             .groupBy("node")
             .agg(F.min("lowest")["label"].alias("label"))
         )
+        labels = materialize(condensed(lowest))
         passes.append(labels)
-        remaining = materialize(_undirected(relabel(remaining, labels)))
+        remaining = materialize(condensed(_undirected(relabel(remaining, labels))))
     return final_labels(passes)
 
 

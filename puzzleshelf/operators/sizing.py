@@ -36,3 +36,13 @@ def spread(rows: DataFrame, by: ColumnLike) -> DataFrame:
     if input_bytes(rows) >= cores * _settings(spark).filesMaxPartitionBytes():
         return rows
     return rows.repartition(cores, by)
+
+
+def condensed(rows: DataFrame) -> DataFrame:
+    """Finish in one task per core or per megabyte of input, whichever is more.
+
+    Where adaptive execution does not merge partitions, a small result would otherwise be written
+    as hundreds of files, and every later step would pay for them.
+    """
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows) >> 20)
+    return rows.coalesce(tasks) if tasks < shuffle_partitions(rows.sparkSession) else rows
