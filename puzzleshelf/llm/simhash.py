@@ -15,6 +15,7 @@ from xxhash import xxh64_intdigest
 from puzzleshelf.llm.documents import keyed_rows, row_key, texts_on_all_cores
 from puzzleshelf.operators.graphs import connected_components
 from puzzleshelf.operators.reshape import named, record
+from puzzleshelf.operators.sizing import condensed
 from puzzleshelf.operators.skew import lookup
 from puzzleshelf.sources.scratch import materialize
 
@@ -114,7 +115,7 @@ def close_links(fingerprints: DataFrame, max_distance: int, crowd: int = 32) ->
     if not 0 <= max_distance < BITS:
         raise ValueError(f"The distance must be from 0 to {BITS - 1} bits.")
     segments = _segments(fingerprints, max_distance)
-    matches = materialize(_matching_values(segments, crowd))
+    matches = materialize(condensed(_matching_values(segments, crowd)))
 
     def members(pairs: DataFrame) -> DataFrame:
         values = pairs.select("first", F.explode(F.array("low", "high")).alias("value")).distinct()
@@ -139,16 +140,12 @@ def _with_keepers(texts: DataFrame, shingle_words: int, max_distance: int) -> Da
     rows = materialize(
         texts.select(*named(key=row_key(), fingerprint=fingerprint(F.col("text"), shingle_words)))
     )
-    distinct = materialize(rows.groupBy("fingerprint").agg(F.min("key").alias("keeper")))
-    components = connected_components(close_links(distinct.select("fingerprint"), max_distance))
-    labelled = materialize(
-        distinct.join(
-            components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left"
-        ).withColumn("label", F.coalesce("label", "fingerprint"))
-    )
-    keepers = labelled.groupBy("label").agg(F.min("keeper").alias("keeper"))
-    grouped = lookup(labelled.drop("keeper"), keepers, ["label"], spread_by=["fingerprint"])
-    return lookup(rows, grouped.drop("label"), ["fingerprint"], spread_by=["key"])
+    distinct = materialize(condensed(rows.select("fingerprint").distinct()))
+    labels = connected_components(close_links(distinct, max_distance)).toDF("fingerprint", "label")
+    linked = lookup(rows, labels, ["fingerprint"], "left", spread_by=["key"])
+    members = materialize(condensed(linked.withColumn("label", F.coalesce("label", "fingerprint"))))
+    keepers = members.groupBy("label").agg(F.min("key").alias("keeper"))
+    return lookup(members, keepers, ["label"], spread_by=["key"])
 
 
 def near_copies(
