@@ -174,10 +174,10 @@ def contamination(
 ) -> DataFrame:
     """For every row: whether it is ``contaminated`` by the ``text`` of some ``item_id``.
 
-    Also ``doc_id``, the ``n_items`` that it overlaps, the smallest as ``item_id``, and the number of
-    ``overlap_words``. Words are compared by 64-bit hashes, without case or punctuation. Only seeds
-    that pass a bit filter of bounded size are joined with the benchmark's, so the texts are never
-    shuffled, and no overlap is missed.
+    Also ``doc_id``, the ``n_items`` that it overlaps, the smallest as ``item_id``, and how many
+    ``overlap_words`` the overlaps span. Words are compared by 64-bit hashes, without case or
+    punctuation. Only seeds that pass a bit filter of bounded size are joined with the benchmark's,
+    so little is shuffled, and no overlap is missed.
 
     Null and empty texts overlap nothing. Repeated rows are each returned, and repeated items count
     once. An item without an id contaminates but is not counted in ``n_items``. Other columns are

@@ -1,7 +1,6 @@
 """Find documents with identical text: group by a 128-bit hash, then compare the bytes."""
 
 from collections.abc import Callable
-from string import ascii_lowercase, ascii_uppercase
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -15,13 +14,6 @@ from puzzleshelf.sources.scratch import materialize
 KEEPERS = {"smallest": F.min, "largest": F.max}
 
 
-def lower_ascii(text: Column) -> Column:
-    """Lower-case A to Z only. On plain ASCII the much faster ``lower`` does the same."""
-    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(
-        F.translate(text, ascii_uppercase, ascii_lowercase)
-    )
-
-
 def exact_copies(
     docs: DataFrame,
     *,

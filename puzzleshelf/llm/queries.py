@@ -5,9 +5,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from puzzleshelf.functions.text import ascii_lower
 from puzzleshelf.llm.curriculum import Mix, plan_mix, schedules_in_turn
 from puzzleshelf.llm.decontamination import contamination
-from puzzleshelf.llm.exact_copies import exact_copies, lower_ascii
+from puzzleshelf.llm.exact_copies import exact_copies
 from puzzleshelf.llm.language import fit_language_model, identify_languages
 from puzzleshelf.llm.repeats import remove_repeats
 from puzzleshelf.llm.simhash import near_copies
@@ -113,7 +114,7 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def exact_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group of copies, ignoring the case of A to Z; the largest id stays."""
-    return exact_copies(read_corpus_table(spark, sf_dir), keep="largest", normalise=lower_ascii)
+    return exact_copies(read_corpus_table(spark, sf_dir), keep="largest", normalise=ascii_lower)
 
 
 def describe_tokens(store: TokenStore) -> DataFrame:
