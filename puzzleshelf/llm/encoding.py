@@ -4,12 +4,13 @@ import json
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from puzzleshelf.llm.arrays import cut_bytes, text_bytes
+from puzzleshelf.llm.arrays import cut_bytes, hash_spans, text_bytes
 
 _IDS = pa.list_(pa.int32())
-_REMEMBERED_BYTES = 24 << 20
+_REMEMBERED_BYTES = 12 << 20
 _PIECES_PER_STRING = 64
 _STRINGS_PER_CALL = 128
 
@@ -46,7 +47,9 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.by_pieces = _splits_at_words(settings)
-        self.pieces, self.piece_ids = pa.array([], pa.binary()), pa.array([], _IDS)
+        # The pieces remembered so far, their ids, and their numbers in the order of their hashes.
+        self.pieces, self.piece_ids = pa.array([b""]), pa.array([[]], _IDS)
+        self.hashes, self.numbers = np.zeros(1, np.uint64), np.zeros(1, np.int32)
 
         vocabulary = self.tokenizer.get_vocab()
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
@@ -86,6 +89,23 @@ class Encoder:
         token_bounds = np.append(0, np.cumsum(self.token_bytes[ids.to_numpy()]))
         return pa.ListArray.from_arrays(np.searchsorted(token_bounds, bounds), ids, _IDS)
 
+    def _ids_of_distinct(self, pieces: pa.Array) -> pa.ListArray:
+        data, bounds = text_bytes(pieces)
+        hashes = hash_spans(data, bounds[:-1], np.diff(bounds))
+        order, numbers = np.argsort(hashes), np.empty(len(pieces), np.int32)
+        slots = np.searchsorted(self.hashes, hashes[order])
+        numbers[order] = self.numbers.take(slots, mode="clip")
+        is_new = pc.not_equal(self.pieces.take(numbers), pieces).to_numpy(zero_copy_only=False)
+        new, slots = order[is_new[order]], slots[is_new[order]]
+
+        numbers[new] = len(self.pieces) + np.arange(len(new))
+        ids = pa.concat_arrays([self.piece_ids, self._encode_pieces(pieces.take(new))])
+        if self.pieces.nbytes < _REMEMBERED_BYTES:
+            self.pieces, self.piece_ids = pa.concat_arrays([self.pieces, pieces.take(new)]), ids
+            self.hashes = np.insert(self.hashes, slots, hashes[new])
+            self.numbers = np.insert(self.numbers, slots, numbers[new])
+        return ids.take(numbers)
+
     def encode(self, texts: pa.Array, end_id: int) -> pa.ListArray:
         """The ids of each text, followed by ``end_id``. Null is empty text."""
         data, bounds = text_bytes(texts)
@@ -95,12 +115,8 @@ class Encoder:
             opens[places] = self._may_cut(data, places)
             opens[bounds] = True
             cuts = np.flatnonzero(opens)
-            known = len(self.pieces)
-            numbered = pa.concat_arrays([self.pieces, cut_bytes(data, cuts)]).dictionary_encode()
-            ids = pa.concat_arrays([self.piece_ids, self._encode_pieces(numbered.dictionary[known:])])
-            if numbered.dictionary.nbytes <= _REMEMBERED_BYTES:
-                self.pieces, self.piece_ids = numbered.dictionary, ids
-            encoded = ids.take(numbered.indices)
+            numbered = cut_bytes(data, cuts).dictionary_encode()
+            encoded = self._ids_of_distinct(numbered.dictionary).take(numbered.indices)
             offsets = encoded.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
         else:
             encoded = self._encode_whole(cut_bytes(data, bounds))

@@ -13,7 +13,7 @@ from puzzleshelf.llm.language import fit_language_model, identify_languages
 from puzzleshelf.llm.repeats import remove_repeats
 from puzzleshelf.llm.simhash import near_copies
 from puzzleshelf.llm.style_tree import extract_main_text
-from puzzleshelf.llm.token_store import TokenStore, ids_crc32
+from puzzleshelf.llm.token_store import TokenStore, with_checksums
 from puzzleshelf.llm.toxicity import fit_toxicity_model, score_toxicity
 from puzzleshelf.llm.warc import read_warc, write_warc
 from puzzleshelf.sources.scratch import new_folder
@@ -117,18 +117,11 @@ def exact_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return exact_copies(read_corpus_table(spark, sf_dir), keep="largest", normalise=ascii_lower)
 
 
-def describe_tokens(store: TokenStore) -> DataFrame:
-    """Where each stored document starts, how many ids it has, and their checksum."""
-    return store.documents().select(
-        "doc_id", "start", "n_tokens", ids_crc32(F.col("ids")).alias("ids_crc32")
-    )
-
-
 def token_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store all documents as token ids in order of id, and describe each as it is read back."""
     store = TokenStore(spark, new_folder(spark, "tokens"))
     store.write(read_corpus_table(spark, sf_dir), default_tokenizer_file(), end_id=END_OF_DOCUMENT_ID)
-    return describe_tokens(store)
+    return with_checksums(store.documents())
 
 
 def benchmark_overlaps(spark: SparkSession, sf_dir: str) -> DataFrame:

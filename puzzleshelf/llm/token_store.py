@@ -16,7 +16,7 @@ from typing import Literal
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from puzzleshelf.functions import ColumnLike
@@ -27,7 +27,7 @@ from puzzleshelf.operators.sizing import input_bytes
 
 _TOKENS = "doc_id long, shard int, offset long, n_tokens long, ids array<int>"
 _SHARDS = "shard int, shard_start long, shard_end long"
-_TEXT_PER_BATCH = 12 * SLICE_BYTES
+_TEXT_PER_BATCH = 2 * SLICE_BYTES
 
 
 @dataclass(frozen=True)
@@ -142,6 +142,7 @@ class TokenStore:
                             "ids": ids,
                         }
                     )
+                pa.default_memory_pool().release_unused()
 
         doc_id, text = F.col(id_column).cast("long"), F.col(text_column).cast("string")
         texts = docs.select(*named(place=F.struct(*order, doc_id), doc_id=doc_id, text=text))
@@ -167,13 +168,14 @@ def _shard_count(texts: DataFrame, layout: Layout) -> int:
     return max(texts.sparkSession.sparkContext.defaultParallelism, -(-size // layout.shard_bytes))
 
 
-def ids_crc32(ids: Column) -> Column:
-    """The unsigned CRC-32 of a list of ids as little-endian 32-bit numbers."""
+def with_checksums(documents: DataFrame) -> DataFrame:
+    """Replace ``ids`` by ``ids_crc32``, their unsigned CRC-32 as little-endian 32-bit numbers."""
 
-    @F.arrow_udf("long")
-    def checksums(lists: pa.Array) -> pa.Array:
-        values = lists.values.to_numpy().astype("<i4", copy=False)
-        bounds = pairwise(lists.offsets.to_pylist())
-        return pa.array([zlib.crc32(values[first:end]) for first, end in bounds], pa.int64())
+    def replace_ids(batch: pa.RecordBatch) -> pa.RecordBatch:
+        values = batch["ids"].values.to_numpy().astype("<i4", copy=False)
+        bounds = pairwise(batch["ids"].offsets.to_pylist())
+        checksums = pa.array([zlib.crc32(values[first:end]) for first, end in bounds], pa.int64())
+        return batch.drop_columns("ids").append_column("ids_crc32", checksums)
 
-    return checksums(ids)
+    schema = f"{documents.drop('ids').schema.toNullable().toDDL()}, ids_crc32 long"
+    return documents.mapInArrow(lambda batches: map(replace_ids, batches), schema)
