@@ -55,6 +55,11 @@ _RECORDS = pa.schema(
 )
 
 
+def _open_store(hadoop_path: str) -> tuple[FileSystem, str]:
+    """Hadoop spells paths out, where PyArrow wants them escaped."""
+    return FileSystem.from_uri(quote(hadoop_path, safe="/:@"))
+
+
 def _target(url: str | None) -> str:
     return _NOT_IN_HEADERS.sub(lambda found: quote(found[0]), url) if url else NO_URL
 
@@ -113,14 +118,14 @@ def write_warc(
         raise FileExistsError(f"{folder} is not empty.")
     file_system, location = locate(spark, folder)
     file_system.mkdirs(location)
-    address = file_system.makeQualified(location).toUri().toASCIIString()
+    address = file_system.makeQualified(location).toString()
     date = (fetched_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = next(batches, None)
         if first is None:
             return
-        store, path = FileSystem.from_uri(address)
+        store, path = _open_store(address)
         name = f"part-{TaskContext.get().partitionId():06d}.warc.gz"
         unfinished, count = f"{path}/_{uuid.uuid4().hex}", 0
         with store.open_output_stream(unfinished, None, SLICE_BYTES) as output:
@@ -171,7 +176,7 @@ def _describe(file: str, found: Record) -> tuple:
 def _read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, held = [], 0
     for split in chain.from_iterable(batch.to_pylist() for batch in batches):
-        store, path = FileSystem.from_uri(quote(split["path"], safe="%/:@=?&"))
+        store, path = _open_store(split["path"])
         with store.open_input_file(path) as file:
             for found in ArchiveFile(file).records(split["start"], split["end"]):
                 rows.append(_describe(split["path"], found))

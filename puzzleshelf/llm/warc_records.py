@@ -93,7 +93,7 @@ class ArchiveFile:
 
     def _is_boundary(self, offset: int) -> bool:
         position = offset
-        while 0 < position < min(self.size, offset + _STORED_BLOCK_BYTES):
+        while position < min(self.size, offset + _STORED_BLOCK_BYTES):
             record = self._decode(position)
             if not record:
                 return False
@@ -109,7 +109,7 @@ class ArchiveFile:
         Just ahead of damage, a boundary cannot be confirmed. The records there fall to the range
         before, so ranges that cover a file still read each record once.
         """
-        position = self._first_boundary(start, end)
+        position = self._first_boundary(start, end) if start else 0
         stop = self._first_boundary(end, self.size) if position < end else position
         while position < stop:
             record = self._decode(position)
