@@ -19,7 +19,8 @@ def ascii_lower(text: ColumnLike) -> Column:
 def composed(text: ColumnLike) -> Column:
     """Unicode NFC, by the ICU library that ships with Spark."""
     normalizer, compatibility_form = F.lit("com.ibm.icu.text.Normalizer"), F.lit(False)
-    return F.try_reflect(normalizer, F.lit("compose"), text, compatibility_form)
+    normalised = F.reflect(normalizer, F.lit("compose"), text, compatibility_form)
+    return F.when(F.isnotnull(text), normalised)
 
 
 def spelling_key(text: ColumnLike) -> Column:

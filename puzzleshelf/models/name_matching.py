@@ -1,9 +1,9 @@
 """Learn which setter names belong to one person, and propose merges.
 
-Candidate pairs come from spelling and aliases. Where both names of a pair have an alias, the
-aliases say whether they are one person, and these pairs train a model on everything but aliases:
-spelling, style, partners and output. The model then scores every candidate. So it finds typos that
-carry no alias, and it keeps apart two people who share one, such as the name of their duo.
+Candidate pairs come from spelling, aliases, partners and style. Where both names of a pair have an
+alias, the aliases say whether they are one person, and these pairs train a model on everything but
+aliases. The model then scores every candidate. So it finds typos that carry no alias, and it keeps
+apart two people who share one, such as the name of their duo.
 """
 
 from pyspark.ml import Pipeline
@@ -14,14 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from puzzleshelf.functions.cells import blank_to_null
-from puzzleshelf.functions.text import spelling_key
+from puzzleshelf.functions.text import spelling_key, words
 from puzzleshelf.functions.vectors import cosine
 from puzzleshelf.models.store import load_model, save_model
-from puzzleshelf.operators.edit_distance import one_edit_pairs
+from puzzleshelf.operators.edit_distance import one_edit_pairs, two_edit_pairs
 from puzzleshelf.operators.graphs import connected_components, roots, with_both_ends
-from puzzleshelf.operators.ordering import in_sequence, most_frequent
-from puzzleshelf.operators.reshape import first_per_key, named, stack
-from puzzleshelf.operators.skew import lookup
+from puzzleshelf.operators.ordering import most_frequent
+from puzzleshelf.operators.reshape import first_per_key, named, record, stack
+from puzzleshelf.operators.skew import find_hot_keys, lookup, salted_join
 from puzzleshelf.plans.network import alias_links, partnerships
 from puzzleshelf.plans.similarity import setter_styles
 from puzzleshelf.sources.scratch import materialize
@@ -29,6 +29,9 @@ from puzzleshelf.sources.scratch import materialize
 MIN_CONFIDENCE = 0.5
 FEATURES = ("spelling", "same_stem", "near_stem", "style", "shared_partners", "log_credits")
 
+# Two edits to a shorter stem make another name rather than a typo.
+_MIN_TWO_EDIT_CHARS = 5
+
 
 def _stem(name: str) -> Column:
     """The letters and digits of a name, without the last part of a handle like ``ann_sets``."""
@@ -55,24 +58,46 @@ def _leaders(names: DataFrame, group: str) -> DataFrame:
     return names.where(F.isnotnull(group)).groupBy(group).agg(leader)
 
 
-def _candidates(profiles: DataFrame) -> DataFrame:
-    """Pairs worth scoring. A group yields one pair per member, with its leader, not all pairs."""
+def _with_leaders(names: DataFrame, group: str) -> DataFrame:
+    joined = lookup(names, _leaders(names, group), [group], spread_by=["setter"])
+    return joined.select("setter", "leader")
+
+
+def _traits(profiles: DataFrame, partners: DataFrame) -> DataFrame:
+    """A ``trait`` for each word of a name together with a partner or its favourite constraint."""
+    uses = F.transform(F.map_entries("style"), lambda use: record(n=use["value"], name=use["key"]))
+    habits = profiles.select("setter", F.array_max(uses)["name"].alias("habit")).dropna()
+    habits = habits.union(partners.select("src", "dst"))
+    names = profiles.select("setter", "n_credits", words(spelling_key("setter")).alias("words"))
+    return (
+        lookup(habits, names, ["setter"], spread_by=["habit"])
+        .withColumn("word", F.explode("words"))
+        .select("setter", "n_credits", F.struct("habit", "word").alias("trait"))
+    )
+
+
+def _candidates(profiles: DataFrame, partners: DataFrame) -> DataFrame:
+    """Pairs worth scoring: alike in spelling, tied by aliases, or sharing a word and a habit.
+
+    All stems within two edits are paired. A name can only be merged into a commoner one, so a group
+    with the same stem, identity or trait pairs each member with its most credited name.
+    """
     stems = materialize(_leaders(profiles, "stem"))
-    with_leader = [
-        lookup(profiles, leaders, [group], spread_by=["setter"]).select("setter", "leader")
-        for group, leaders in (("stem", stems), ("identity", _leaders(profiles, "identity")))
+    long_stems = stems.where(F.length("stem") >= _MIN_TWO_EDIT_CHARS)
+    pairs = [
+        _with_leaders(profiles, "stem"),
+        _with_leaders(profiles, "identity"),
+        _with_leaders(materialize(_traits(profiles, partners)), "trait"),
+        one_edit_pairs(stems, "stem").select("a.leader", "b.leader"),
+        two_edit_pairs(long_stems, "stem").select("a.leader", "b.leader"),
     ]
-    mistyped = one_edit_pairs(stems, "stem").select("a.leader", "b.leader")
-    by_initial = stems.withColumn("initial", F.substring("stem", 1, 1))
-    adjacent = in_sequence(by_initial, ["initial"], ["stem"], carry=["leader"])
-    pairs = [*with_leader, mistyped, adjacent.select("leader", "following.leader")]
     return stack(part.toDF("src", "dst") for part in pairs).where("src <> dst")
 
 
 def _evidence(profiles: DataFrame, partners: DataFrame) -> DataFrame:
     """The features of each candidate pair, from the rarer name ``src`` to the commoner ``dst``."""
     both_ways = F.array(F.struct("src", "dst"), F.struct(*named(src="dst", dst="src")))
-    pairs = _candidates(profiles).select(F.inline(both_ways)).distinct()
+    pairs = _candidates(profiles, partners).select(F.inline(both_ways)).distinct()
     nodes = profiles.select(F.col("setter").alias("node"), F.struct("*").alias("name"))
     rare, common = F.col("src_name"), F.col("dst_name")
     edits = F.levenshtein(rare["stem"], common["stem"])
@@ -97,8 +122,9 @@ def _evidence(profiles: DataFrame, partners: DataFrame) -> DataFrame:
     )
     of_rare = partners.select("src", F.col("dst").alias("partner"))
     of_common = partners.select(*named(dst="src", partner="dst", is_shared=F.lit(1.0)))
+    hubs, ends = find_hot_keys(of_rare, ["src"]), compared.select("src", "dst")
     overlaps = (
-        compared.join(of_rare, "src")
+        salted_join(of_rare, ends, ["src"], hot=hubs, spread_by=["partner"])
         .join(of_common, ["dst", "partner"], "left")
         .groupBy("src", "dst")
         .agg(F.avg(F.zeroifnull("is_shared")).alias("shared_partners"))

@@ -24,8 +24,6 @@ from puzzleshelf.sources.versions import VersionedFolder
 N_SUGGESTIONS = 5
 # A cue's rates are pulled towards the base rates as if by this many average puzzles.
 SMOOTHING_PUZZLES = 5
-# Weaker links are noise. Leaving them out also bounds the number of links per cue.
-MIN_STRENGTH = 0.02
 
 
 def _learn(puzzles: DataFrame) -> dict[str, DataFrame]:
@@ -45,7 +43,7 @@ def _learn(puzzles: DataFrame) -> dict[str, DataFrame]:
     base_rate = F.col("base_rate")
     rate = (F.col("n") + SMOOTHING_PUZZLES * base_rate) / (F.col("n_cue") + SMOOTHING_PUZZLES)
     strength = F.try_divide(rate - base_rate, 1 - base_rate)
-    links = pairs.where(strength >= MIN_STRENGTH).select(
+    links = pairs.where(strength > 0).select(
         "cue", record(subtype="subtype", base_rate=base_rate, strength=strength).alias("link")
     )
     return {"base_rates": base_rates, "links": collect_children(links, ["cue"], "link", "links")}

@@ -1,6 +1,8 @@
 """Split a weighted network into communities of high modularity."""
 
-from pyspark.sql import DataFrame
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from puzzleshelf.operators.graphs import final_labels, relabel, with_both_ends
@@ -8,46 +10,71 @@ from puzzleshelf.operators.reshape import named, record
 from puzzleshelf.operators.skew import lookup
 from puzzleshelf.sources.scratch import materialize
 
-MIN_GAIN = 0.001
 
+def _best_offers(edges: DataFrame, total_weight: float, seed: int) -> DataFrame:
+    """Each ``node`` with the ``label`` of the neighbour that it would like to join, if any.
 
-def _moves(edges: DataFrame, total_weight: float) -> DataFrame:
-    """Each node's new ``label`` after one pass, and the modularity that its move gains."""
-    strengths = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength"))
-    by_chance = F.col("src_strength") / total_weight * F.col("dst_strength")
-    offer = record(
-        gain=2 * (F.col("weight") - by_chance) / total_weight, strength="dst_strength", node="dst"
+    That is the neighbour with which it gains most modularity, if that one is the heavier of the
+    two. Ties are broken by lot, so that the names of the nodes play no part.
+    """
+    strengths = edges.groupBy(F.col("src").alias("node")).agg(
+        F.sum("weight").cast("double").alias("strength")
     )
-    best = materialize(
+    gain = F.col("weight") - F.col("src_strength") * F.col("dst_strength") / total_weight
+
+    def rank(end: str) -> Column:
+        return record(strength=f"{end}_strength", lot=F.xxhash64(F.lit(seed), end), node=end)
+
+    offer = F.when(F.col("src") != F.col("dst"), record(gain=gain, rank=rank("dst")))
+    is_eager = (F.col("best.gain") > 0) & (rank("src") < F.col("best.rank"))
+    return (
         with_both_ends(edges, strengths, "strength")
-        .groupBy(*named(node="src", strength="src_strength"))
-        .agg(F.max(F.when(F.col("src") != F.col("dst"), offer)).alias("best"))
-    )
-    eager = best.where("best.gain > 0 AND (strength, node) < (best.strength, best.node)").select(
-        "node", *named(label="best.node", gain="best.gain")
+        .groupBy("src", "src_strength")
+        .agg(F.max(offer).alias("best"))
+        .select(*named(node="src", label=F.when(is_eager, F.col("best.rank.node"))))
     )
-    leaving = eager.select(F.col("node").alias("label"))
-    moving = lookup(eager, leaving, ["label"], "anti", spread_by=["node"])
-    return best.join(moving, "node", "left").select(
-        "node", F.coalesce("label", "node").alias("label"), "gain"
+
+
+def _moves(offers: DataFrame, seed: int) -> DataFrame:
+    """Each node's new ``label``. A node may only join a neighbour that stays put.
+
+    Nodes that want to join one without a wish of its own go first. Of those that still wait, a coin
+    makes half stay, so that a long chain of wishes shrinks everywhere at once.
+    """
+
+    def tosses_heads(node: str) -> Column:
+        return F.xxhash64(node, F.lit(seed)) >= 0
+
+    def with_target_among(wishes: DataFrame, how: str) -> DataFrame:
+        nodes = wishes.select(F.col("node").alias("label"))
+        return lookup(wishes, nodes, ["label"], how, spread_by=["node"], sample_from=offers)
+
+    eager = offers.dropna()
+    waiting = with_target_among(eager, "semi")
+    is_lucky = tosses_heads("node") & ~tosses_heads("label")
+    in_chains = with_target_among(waiting, "semi").where(is_lucky)
+    moving = with_target_among(eager, "anti").unionByName(in_chains)
+    return (
+        offers.select("node")
+        .join(moving, "node", "left")
+        .select("node", F.coalesce("label", "node").alias("label"))
     )
 
 
-def communities(edges: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
+def communities(edges: DataFrame) -> DataFrame:
     """A community ``label`` for each ``node``. Edges are listed both ways, with their ``weight``.
 
-    In each pass every community picks the neighbour with which it would gain most modularity. It
-    joins that neighbour if the neighbour is heavier and stays put, which rules out swaps and
-    chains. The graph is then contracted, so passes get cheaper, until one gains too little.
-    Unlike label propagation, this does not let a hub swallow the network. The input is read
-    several times.
+    In each pass communities join the neighbour with which they gain most modularity, and the graph
+    is contracted, until no two would gain by joining. A fixed share of all wishes comes true in a
+    pass, so even a long chain takes logarithmically many. Unlike label propagation, this does not
+    let a hub swallow the network. The input is read several times.
     """
     total_weight = edges.agg(F.sum("weight")).first()[0] or 1
     passes = []
-    while True:
-        moves = materialize(_moves(edges, total_weight))
-        passes.append(moves.drop("gain"))
-        if (moves.agg(F.sum("gain")).first()[0] or 0) <= min_gain:
-            return final_labels(passes)
-        contracted = relabel(edges, moves).groupBy("src", "dst")
+    for seed in count():
+        offers = materialize(_best_offers(edges, total_weight, seed))
+        if offers.dropna().isEmpty():
+            return final_labels(passes or [offers.withColumn("label", F.col("node"))])
+        passes.append(materialize(_moves(offers, seed)))
+        contracted = relabel(edges, passes[-1]).groupBy("src", "dst")
         edges = materialize(contracted.agg(F.sum("weight").alias("weight")))

@@ -81,7 +81,10 @@ def containing_rows(rows: DataFrame, wanted: DataFrame, items: str, key: str) ->
     """
     tree = materialize(_prefix_tree(wanted, items))
     top, height = tree.agg(F.min("depth"), F.zeroifnull(F.max("depth"))).first()
-    levels_per_table = _PIPELINED_LEVELS if fits_broadcast(tree) else 1
+    levels_per_table = _PIPELINED_LEVELS
+    if not fits_broadcast(tree):
+        # Each join samples its input for hot keys first, which must not compute it again.
+        rows, levels_per_table = materialize(rows), 1
     kept = [name for name in rows.columns if name != items]
     root = set_id(F.array().cast(rows.schema[items].dataType))
     walkers = with_computed(rows, "rest", _sorted_set(items)).select(

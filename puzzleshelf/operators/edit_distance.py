@@ -1,10 +1,13 @@
-"""Find all pairs of texts that are one keystroke apart, without comparing any others."""
+"""Find all pairs of texts that are a keystroke or two apart, without comparing all with all."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from puzzleshelf.operators.sizing import spread
 
+# Texts within two edits of each other have openings of this length that are so too.
+_OPENING_CHARS = 32
+
 
 def one_edit_pairs(rows: DataFrame, text: str) -> DataFrame:
     """Each pair of rows whose distinct texts are at edit distance 1, as structs ``a`` and ``b``.
@@ -36,3 +39,32 @@ def one_edit_pairs(rows: DataFrame, text: str) -> DataFrame:
         .select("a", "b")
         .distinct()
     )
+
+
+def two_edit_pairs(rows: DataFrame, text: str) -> DataFrame:
+    """Each pair of rows whose distinct texts are within edit distance 2, as ``a`` and ``b``.
+
+    Such texts open alike once at most two characters are deleted from each opening. They are joined
+    on those variants, of which even the longest text has a few hundred, and compared in full.
+    """
+
+    def deleting_one(variants: DataFrame) -> DataFrame:
+        at, variant = F.col("at"), F.col("variant")
+        return variants.withColumn("at", F.explode(F.sequence(at, F.length(variant)))).withColumn(
+            "variant", F.concat(F.left(variant, at), F.substr(variant, at + 2))
+        )
+
+    openings = spread(rows, text).select(
+        F.struct(*rows.columns).alias("row"),
+        F.substring(text, 1, _OPENING_CHARS).alias("variant"),
+        F.lit(0).alias("at"),
+    )
+    variants = deleting_one(deleting_one(openings)).select("row", F.xxhash64("variant"))
+    a, b = F.col("a")[text], F.col("b")[text]
+    return (
+        variants.toDF("a", "variant")
+        .join(variants.toDF("b", "variant").hint("merge"), "variant")
+        .where((a < b) & (F.levenshtein(a, b, 2) > 0))
+        .select("a", "b")
+        .distinct()
+    )

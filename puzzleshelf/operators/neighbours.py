@@ -3,9 +3,10 @@
 The rows are sorted in several random orders that keep similar vectors close together, as in an
 LSH forest (Bawa, Condie and Ganesan, 2005). Each order is cut into blocks of equal size, and a
 task searches one block with a matrix product. Blocks are cut by position and not by hash value,
-so the work per row is constant even if most vectors are alike.
+so the work per row and order is constant even if most vectors are alike.
 """
 
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -18,8 +19,8 @@ from puzzleshelf.operators.ordering import top_k, with_position
 from puzzleshelf.operators.reshape import named, record
 from puzzleshelf.sources.scratch import materialize
 
-ORDERINGS = 8
-BLOCK_ROWS = 1024
+ORDERINGS_PER_DOUBLING = 1.5
+BLOCK_ROWS = 128
 
 
 def _signature(seed: Column) -> Column:
@@ -63,13 +64,13 @@ def nearest_neighbours(
     key: str,
     vector: str,
     k: int,
-    orderings: int = ORDERINGS,
+    orderings_per_doubling: float = ORDERINGS_PER_DOUBLING,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """For each row, ``k`` similar others: ``place``, ``neighbour`` and their true ``similarity``.
 
-    ``vector`` is a non-empty map from features to positive weights. More ``orderings`` and larger
-    blocks miss fewer of the true nearest neighbours.
+    ``vector`` is a non-empty map from features to positive weights. The number of orderings grows
+    with the logarithm of the rows; more of them and larger blocks miss fewer true neighbours.
     """
     if block_rows <= k:
         raise ValueError("A block must hold more than k rows.")
@@ -78,7 +79,8 @@ def nearest_neighbours(
     vectors = materialize(rows.select(*named(id=key, features=features, weights=weights)))
     total = max(vectors.count(), 1)
     last_block = max(total // block_rows - 1, 0)
-    seed, seeds = F.col("seed"), list(range(orderings if last_block else 1))
+    orderings = math.ceil(orderings_per_doubling * total.bit_length())
+    seed, seeds = F.col("seed"), list(range(orderings))
     copies = vectors.withColumn("seed", F.explode(F.lit(seeds)))
     keyed = copies.withColumns({"signature": _signature(seed), "tie": F.xxhash64(seed, "id")})
     ordered = with_position(keyed, ["seed", "signature", "tie"], "position")

@@ -2,10 +2,11 @@
 
 Sets drawn from a small vocabulary defeat the usual filters, because even a set's rarest item is
 shared with a fixed fraction of all sets. Short sets are therefore joined on whole subsets, which
-brings together only pairs that qualify. Long sets have too many subsets and are joined on their
-rarest items instead.
+brings together only pairs that qualify. Long sets have too many of those, and are joined on
+subsets of several of their rarest items instead.
 """
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -14,12 +15,14 @@ from pyspark.sql import functions as F
 from puzzleshelf.functions.times import floor_div
 from puzzleshelf.operators.reshape import collect_children, named, record, stack
 from puzzleshelf.operators.sizing import spread
-from puzzleshelf.operators.skew import lookup
+from puzzleshelf.operators.skew import find_hot_keys, lookup, salted_join
 from puzzleshelf.sources.scratch import materialize
 
 # A set is short if it can lose at most this many items and still be similar enough to another.
 _MAX_DROPPED = 3
 _MAX_SHORT_SIZE = 20
+# A long set's signatures hold as many items as this number of them allows, and at least two.
+_SIGNATURES_PER_SET = 500
 
 
 def _times(size: Column, factor: Fraction) -> Column:
@@ -60,21 +63,77 @@ def _short_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return larger.join(smaller.hint("merge"), ["common", "only_a", "only_b"]).select("a", "b")
 
 
-def _long_pairs(sets: DataFrame, threshold: Fraction, max_short_size: int) -> DataFrame:
-    """Join long sets to any others on their rarest items; similar sets must share one of those."""
-    partners = sets.where(F.size("items") > int(max_short_size * threshold))
-    members = partners.select("id", F.explode("items").alias("item"))
+def _are_similar(a: Column, b: Column, threshold: Fraction) -> Column:
+    shared, either = F.size(F.array_intersect(a, b)), F.size(F.array_union(a, b))
+    return shared * threshold.denominator >= either * threshold.numerator
+
+
+def _rarest_first(sets: DataFrame) -> DataFrame:
+    members = sets.select("id", F.explode("items").alias("item"))
     frequencies = members.groupBy("item").agg(F.count("*").alias("frequency"))
     ranked = lookup(members, frequencies, ["item"], spread_by=["id"]).select(
         "id", record(frequency="frequency", item="item").alias("entry")
     )
-    rarest = collect_children(ranked, ["id"], "entry", "items").select(
-        "id",
-        (F.size("items") > max_short_size).alias("is_long"),
-        F.explode(F.slice("items.item", 1, _spare_items(threshold) + 1)).alias("item"),
+    ordered = collect_children(ranked, ["id"], "entry", "items")
+    return ordered.select("id", F.col("items.item").alias("items"))
+
+
+def _signatures(sets: DataFrame, side: str, widths: Column, spare: Column) -> DataFrame:
+    """A hash of every choice of ``width`` among the first ``width + spare`` items of each set."""
+
+    def take_or_skip(choices: Column, place: Column) -> Column:
+        item = F.element_at("items", place)
+        taken = F.transform(choices, lambda c: record(hash=F.xxhash64(c.hash, item), n=c.n + 1))
+        return F.filter(
+            F.concat(choices, taken), lambda c: (c.n <= F.col("width")) & (place - c.n <= spare)
+        )
+
+    places = F.sequence(F.lit(1), F.least(F.col("width") + spare, F.size("items")))
+    nothing = F.array(record(hash=F.lit(0), n=F.lit(0))).cast("array<struct<hash: long, n: int>>")
+    return (
+        sets.withColumn("width", F.explode(widths))
+        .select("*", F.inline(F.aggregate(places, nothing, take_or_skip)))
+        .where("n = width")
+        .select(F.col("id").alias(side), F.col("items").alias(f"{side}_items"), "hash")
+    )
+
+
+def long_candidates(sets: DataFrame, threshold: Fraction, max_short_size: int) -> DataFrame:
+    """Pairs of a long set ``a`` and a set ``b`` of a fitting size that share a signature.
+
+    In order of rarity, the first few items that similar sets share come so early in both that only
+    their spare items can precede them. Signatures that many sets have are salted.
+    """
+    least_overlap = math.ceil((max_short_size + 1) * threshold)
+    widths = [least_overlap]
+    while widths[-1] > 2:
+        spare = len(widths)
+        options = range(widths[-1] + 1)
+        affordable = (n for n in options if math.comb(n + spare, n) <= _SIGNATURES_PER_SET)
+        widths.append(max(2, *affordable))
+
+    def width(size: Column) -> Column:
+        return F.get(F.lit(widths), F.least(_times(size, 1 - threshold), F.lit(len(widths) - 1)))
+
+    size = F.size("items")
+    ordered = spread(materialize(_rarest_first(sets.where(size >= least_overlap))), "id")
+    larger = _signatures(
+        ordered.where(size > max_short_size), "a", F.array(width(size)), _spare_items(threshold)
+    )
+    least_partner = F.greatest(size, F.lit(max_short_size + 1))
+    partner_sizes = F.sequence(least_partner, _times(size, 1 / threshold))
+    smaller = _signatures(
+        ordered,
+        "b",
+        F.array_distinct(F.transform(partner_sizes, width)),
+        _times(size, (1 - threshold) / (1 + threshold)),
+    )
+    hot = find_hot_keys(larger, ["hash"])
+    size_a, size_b = F.size("a_items"), F.size("b_items")
+    return salted_join(larger, smaller.hint("merge"), ["hash"], hot=hot, spread_by=["a"]).where(
+        (record(size=size_b, id="b") < record(size=size_a, id="a"))
+        & (size_b * threshold.denominator >= size_a * threshold.numerator)
     )
-    long_sets = rarest.where("is_long").select("item", F.col("id").alias("a"))
-    return long_sets.join(rarest.select("item", F.col("id").alias("b")), "item").select("a", "b")
 
 
 def similar_sets(sets: DataFrame, key: str, items: str, threshold: Fraction) -> DataFrame:
@@ -87,9 +146,12 @@ def similar_sets(sets: DataFrame, key: str, items: str, threshold: Fraction) ->
     max_short_size = max(
         size for size in range(_MAX_SHORT_SIZE + 1) if int(size * (1 - threshold)) <= _MAX_DROPPED
     )
+    long_pairs = long_candidates(plain, threshold, max_short_size).where(
+        _are_similar(F.col("a_items"), F.col("b_items"), threshold)
+    )
     pairs = candidates = materialize(
         _short_pairs(plain.where(F.size("items") <= max_short_size), threshold)
-        .union(_long_pairs(plain, threshold, max_short_size))
+        .union(long_pairs.select("a", "b"))
         .where("a <> b")
         .select(*named(a_key=F.least("a", "b"), b_key=F.greatest("a", "b")))
         .distinct()
@@ -99,7 +161,5 @@ def similar_sets(sets: DataFrame, key: str, items: str, threshold: Fraction) ->
         details = sets.select(F.col(key).alias(on), F.struct(*sets.columns).alias(side))
         pairs = lookup(pairs, details, [on], spread_by=[f"{other}_key"], sample_from=candidates)
     a, b = F.col("a")[items], F.col("b")[items]
-    shared, either = F.size(F.array_intersect(a, b)), F.size(F.array_union(a, b))
-    return pairs.where(shared * threshold.denominator >= either * threshold.numerator).select(
-        "a", "b", (shared / either).alias("jaccard")
-    )
+    jaccard = F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
+    return pairs.where(_are_similar(a, b, threshold)).select("a", "b", jaccard.alias("jaccard"))

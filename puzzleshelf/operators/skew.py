@@ -19,8 +19,6 @@ DEFAULT_HOT_ROWS = 10_000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _PIECES_PER_PARTITION = 4
-# Any key beyond this many holds less than a thousandth of the rows, and is not split.
-_MAX_HOT_KEYS = 1000
 
 
 @dataclass(frozen=True)
@@ -46,8 +44,12 @@ class HotKeys:
 
 
 def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
-    """Estimate from a sample which keys would fill over a quarter of a shuffle partition."""
+    """Estimate from a sample which keys would fill over a quarter of a shuffle partition.
+
+    There can be at most four such keys per partition, and all of them are found.
+    """
     spark = rows.sparkSession
+    pieces = _PIECES_PER_PARTITION * shuffle_partitions(spark)
     min_rows = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
     largest = (
@@ -57,12 +59,12 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
         .agg(F.count("*").alias("n"))
         .where(F.col("n") >= min_rows * fraction)
         .orderBy(F.desc("n"), F.asc_nulls_first("hashed"))
-        .take(1 + _MAX_HOT_KEYS)
+        .take(1 + pieces)
     )
     if not largest:
         return HotKeys({})
     total, *keys = largest
-    piece_rows = total.n / (_PIECES_PER_PARTITION * shuffle_partitions(spark))
+    piece_rows = total.n / pieces
     return HotKeys({hashed: math.ceil(n / piece_rows) for hashed, n in keys if n > piece_rows})
 
 
@@ -95,16 +97,19 @@ def lookup(
     *,
     spread_by: Sequence[str],
     sample_from: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join many rows to their one parent row: ``inner``, ``left``, ``semi`` or ``anti``.
 
     A parent of checked size is broadcast. Beyond that size both sides are shuffled, and the rows
-    of hot keys are spread by the columns ``spread_by``, which should vary within a key. Hot keys
-    are looked for in ``rows``, or in ``sample_from`` if that has the same keys at less cost.
+    of hot keys are spread by the columns ``spread_by``, which should vary within a key. Unless the
+    ``hot`` keys are known, they are looked for in ``rows``, or in ``sample_from`` if that has the
+    same keys at less cost.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"A lookup cannot be a {how!r} join.")
     if fits_broadcast(parent):
         return rows.join(F.broadcast(parent), list(on), how)
-    hot = find_hot_keys(rows if sample_from is None else sample_from, on)
+    if hot is None:
+        hot = find_hot_keys(rows if sample_from is None else sample_from, on)
     return salted_join(rows, parent, on, how, hot=hot, spread_by=spread_by)

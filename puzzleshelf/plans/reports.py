@@ -163,12 +163,10 @@ def profile_setters(base: BaseTables) -> DataFrame:
 def solver_months(base: BaseTables) -> DataFrame:
     """Each host's videos, puzzles and running time per month. A video's length counts once."""
     puzzle_counts = base.puzzle.groupBy("video_id").agg(F.count("*").alias("n_puzzles"))
-    hosts = collect_sets(base.video_host, ["video_id"], "host", "hosts")
     so_far = Window.partitionBy("host").orderBy("month_start")
     return (
-        base.video.join(hosts, "video_id")
+        base.video.join(base.video_host.distinct(), "video_id")
         .join(puzzle_counts, "video_id", "left")
-        .withColumn("host", F.explode("hosts"))
         .groupBy("host", F.trunc("video_date", "month").alias("month_start"))
         .agg(
             *named(

@@ -5,15 +5,16 @@ from collections import Counter
 from fractions import Fraction
 from itertools import combinations, product
 
+import duckdb
 import numpy as np
 import pytest
 
 from puzzleshelf.operators.containment import containing_rows, set_id
-from puzzleshelf.operators.edit_distance import one_edit_pairs
+from puzzleshelf.operators.edit_distance import one_edit_pairs, two_edit_pairs
 from puzzleshelf.operators.itemsets import frequent_sets
 from puzzleshelf.operators.neighbours import nearest_neighbours
 from puzzleshelf.operators.pairs import co_occurrences
-from puzzleshelf.operators.set_similarity import similar_sets
+from puzzleshelf.operators.set_similarity import long_candidates, similar_sets
 from tests.helpers import frame, rows_of
 
 LISTS = "id bigint, items array<string>"
@@ -58,6 +59,21 @@ def test_one_edit_pairs_are_complete(spark):
     assert rows_of(found.selectExpr("a.name AS a", "b.name AS b")) == expected
 
 
+def test_two_edit_pairs_are_complete(spark):
+    names = ["".join(letters) for n in range(5) for letters in product("abc", repeat=n)]
+    names += [f"{head}{'xyz' * 200}{tail}" for head, tail in product(["", "a", "ab"], repeat=2)]
+    found = two_edit_pairs(frame(spark, "name string", zip(names)), "name")
+    expected = "FROM unnest($1) x(a), unnest($1) y(b) WHERE a < b AND levenshtein(a, b) <= 2"
+    assert rows_of(found.selectExpr("a.name AS a", "b.name AS b")) == sorted(
+        duckdb.execute(expected, [names]).fetchall()
+    )
+
+
+def test_unrelated_long_sets_are_hardly_ever_compared(spark):
+    rows = frame(spark, LISTS, enumerate(random_sets(2000, 240, range(16, 17))))
+    assert long_candidates(rows, Fraction(3, 4), max_short_size=15).count() < 20
+
+
 @pytest.mark.parametrize("threshold", [Fraction(3, 4), Fraction(3, 5)])
 def test_similar_sets_are_exact_for_short_and_long_sets(spark, threshold):
     drawn = [*random_sets(120, 8, range(1, 9)), *random_sets(60, 22, range(10, 23))]

@@ -93,3 +93,11 @@ def test_respellings_merge_but_the_members_of_a_duo_do_not(spark, root):
         ("ann  alder", "Ann Alder"),
         ("annalder_sets", "Ann Alder"),
     ]
+
+
+def test_two_typos_are_seen_through_even_in_the_first_letter(spark, root):
+    names = ["Marigold Thistlewood"] * 3 + ["Narigold Thistlewod", "Mona Lark", "Nash Reed"]
+    credits = frame(spark, "puzzle_setter", [*enumerate(names), (0, "Kit"), (3, "Kit")])
+    subtypes = frame(spark, "puzzle_subtype", [(i, "Arrow") for i in range(6)])
+    proposals = merge_proposals(credits, subtypes, root)
+    assert rows_of(proposals, "setter", "merge_into") == [(names[3], names[0])]

@@ -1,8 +1,11 @@
+from collections import Counter
+from hashlib import md5
 from itertools import combinations, pairwise
 
 import pytest
 
-from puzzleshelf.operators.graphs import roots
+from puzzleshelf.operators import communities
+from puzzleshelf.operators.graphs import final_labels, roots
 from puzzleshelf.plans import network
 from tests.helpers import frame, rows_of
 
@@ -56,6 +59,27 @@ def test_circles_stay_apart_although_a_hub_links_them(spark):
     assert sorted(found.values()) == circles
 
 
+@pytest.mark.parametrize("kind", ["ordered names", "hashed names", "rising weights"])
+def test_a_long_chain_is_split_well_in_few_passes(spark, monkeypatch, kind):
+    def name(place: int) -> str:
+        return md5(bytes(place)).hexdigest() if kind == "hashed names" else f"{place:05}"
+
+    def few_passes(passes):
+        assert len(passes) <= 25
+        return final_labels(passes)
+
+    links = [(name(i), name(i + 1), 3000 + i * (kind == "rising weights")) for i in range(3000)]
+    edges = links + [(b, a, weight) for a, b, weight in links]
+    monkeypatch.setattr(communities, "final_labels", few_passes)
+    table = frame(spark, "src string, dst string, weight int", edges)
+    circle = dict(rows_of(communities.communities(table)))
+    volumes, inside = Counter(), sum(weight for a, b, weight in edges if circle[a] == circle[b])
+    for a, _, weight in edges:
+        volumes[circle[a]] += weight
+    total = volumes.total()
+    assert inside / total - sum((volume / total) ** 2 for volume in volumes.values()) > 0.95
+
+
 def test_a_network_without_partners_or_aliases(spark):
     credits = credits_of(spark, [("Ann",), ("Ann",)])
     assert rows_of(network.identities(credits)) == [("Ann", "Ann", 1, 2)]
