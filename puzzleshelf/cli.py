@@ -1,5 +1,6 @@
 """Build, browse, query and export a catalogue from the command line."""
 
+import shlex
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -8,14 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from puzzleshelf.operators.facets import Selection, search_values, shortlist
 from puzzleshelf.operators.filters import Filter
-from puzzleshelf.operators.paging import DEFAULT_PAGE_SIZE, Cursor, Sort
+from puzzleshelf.operators.paging import DEFAULT_PAGE_SIZE, Sort
 from puzzleshelf.plans import browse, build, headers, publish, view
-from puzzleshelf.plans.catalogue import Catalogue, build_time
+from puzzleshelf.plans.catalogue import Catalogue
+from puzzleshelf.plans.corrections import apply_corrections
+from puzzleshelf.plans.deployment import Deployment
 from puzzleshelf.plans.export import EXPORT_FORMATS, export_table
 from puzzleshelf.plans.refresh import LiveSheets
+from puzzleshelf.plans.request_sql import request_sql
 from puzzleshelf.plans.specs import TABLE_SPECS
+from puzzleshelf.plans.storage import build_time
 from puzzleshelf.queries import all_queries
-from puzzleshelf.session import create_session
+from puzzleshelf.session import create_session, persisted
 from puzzleshelf.sources.grids import DECODERS, read_sheet_files
 from puzzleshelf.sources.tables import read_table
 
@@ -45,10 +50,19 @@ def _request(args: Namespace) -> browse.BrowseRequest:
         exclude=args.exclude,
         sort=Sort(column, descending=args.sort is None) if column else None,
         page_size=DEFAULT_PAGE_SIZE if args.page_size is None else args.page_size,
-        after=Cursor(args.after_value, args.after_key) if args.after_key else None,
+        after=args.after,
     )
 
 
+def _open(spark: SparkSession, args: Namespace) -> Catalogue:
+    deployment = Deployment(spark, args.catalogue)
+    if not deployment.exists():
+        return Catalogue.open(spark, args.catalogue, args.sheet)
+    if args.sheet is None:
+        raise ValueError("This deployment holds several sheets; choose one by its sheet_id.")
+    return deployment.open(int(args.sheet))
+
+
 def _build(spark: SparkSession, args: Namespace) -> None:
     """Build the catalogue from the table sheet_rows, setting bad rows aside."""
     _show(build.build(read_table(spark, args.data, "sheet_rows"), args.catalogue))
@@ -67,27 +81,54 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     _show(live.status().where("is_stale"))
 
 
+def _deploy(spark: SparkSession, args: Namespace) -> None:
+    """Publish each sheet's newest sound fetch in the table sheet_fetches, and list the failures."""
+    deployment = Deployment(spark, args.output)
+    deployment.deploy(read_table(spark, args.data, "sheet_fetches"))
+    _show(deployment.failures())
+
+
+def _correct(spark: SparkSession, args: Namespace) -> None:
+    """Apply the table cell_edits to a published catalogue."""
+    apply_corrections(args.catalogue, read_table(spark, args.data, "cell_edits"))
+    _show(Catalogue.open(spark, args.catalogue).manifest.drop("fingerprint"))
+
+
+def _tables(spark: SparkSession, args: Namespace) -> None:
+    """List the catalogue's tables with their stored row counts and the release token."""
+    _show(_open(spark, args).manifest.drop("fingerprint").orderBy("is_hidden", "table_name"))
+
+
 def _package(spark: SparkSession, args: Namespace) -> None:
     """Copy the newest build into a release, with its row counts and content tokens."""
-    _show(publish.package(Catalogue.open(spark, args.catalogue).base, args.output))
+    _show(publish.package(_open(spark, args).base, args.output))
 
 
 def _browse(spark: SparkSession, args: Namespace) -> None:
-    """Show a table's row count, facets and one page."""
-    catalogue, spec = Catalogue.open(spark, args.catalogue), TABLE_SPECS[args.table]
-    count, facets, page = browse.browse(catalogue.table(args.table), spec, _request(args))
-    entries = search_values(facets, dict(args.search)) if args.search else shortlist(facets)
+    """Show a table's heading, facets and one page, and the cursor of the next."""
+    catalogue, request = _open(spark, args), _request(args)
+    found = catalogue.browse(args.table, request)
+    values = found.facets
+    entries = search_values(values, dict(args.search)) if args.search else shortlist(values)
     shown = ("facet", "total_text", "label", "count_text", "is_selected")
-    _show(count)
+    print(found.heading())
     _show(entries.orderBy("facet", "place").select(*shown))
-    _show(view.flattened(page).drop("alt", "img_src"), args.page_size or DEFAULT_PAGE_SIZE)
+    with persisted(found.page) as page:
+        _show(view.flattened(page).drop("alt", "img_src", "next_cursor"), request.page_size)
+        if cursor := found.next_cursor():
+            print("Next page:", shlex.join(["--after", cursor]))
+    if args.show_sql:
+        table = catalogue.table(args.table)
+        text, parameters = request_sql(table, TABLE_SPECS[args.table], request)
+        print(text)
+        print(*(shlex.join(["--param", name, str(value)]) for name, value in parameters.items()))
     print(f"Last updated {build_time(catalogue.stamp):%Y-%m-%d %H:%M:%S} UTC")
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Write a table's matching rows, or with --page-size one page of them, as CSV or JSON."""
     export_table(
-        Catalogue.open(spark, args.catalogue),
+        _open(spark, args),
         args.table,
         _request(args),
         args.output,
@@ -99,7 +140,7 @@ def _export(spark: SparkSession, args: Namespace) -> None:
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run one read-only SQL query over the catalogue's tables and view."""
-    _deliver(Catalogue.open(spark, args.catalogue).sql(args.text, dict(args.param)), args.output)
+    _deliver(_open(spark, args).sql(args.text, dict(args.param)), args.output)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -121,8 +162,7 @@ def _add_table_request(command: ArgumentParser) -> None:
     direction.add_argument("--sort", metavar="COLUMN")
     direction.add_argument("--sort-desc", metavar="COLUMN")
     command.add_argument("--page-size", type=int)
-    command.add_argument("--after-key", nargs="+", help="the key of the previous page's last row")
-    command.add_argument("--after-value", help="that row's sort value, unless it is null")
+    command.add_argument("--after", metavar="CURSOR", help="as shown below the previous page")
 
 
 def _parser() -> ArgumentParser:
@@ -140,11 +180,15 @@ def _parser() -> ArgumentParser:
     files = add("build-files", _build_files, "files", "output")
     files.add_argument("--format", choices=DECODERS, required=True)
     add("refresh", _refresh, "data", "output")
-    add("package", _package, "catalogue", "output")
+    add("deploy", _deploy, "data", "output")
+    add("correct", _correct, "data", "catalogue")
+    package = add("package", _package, "catalogue", "output")
+    tables = add("tables", _tables, "catalogue")
 
     page = add("browse", _browse, "catalogue")
     _add_table_request(page)
     page.add_argument("--search", nargs=2, action="append", metavar=("FACET", "TEXT"))
+    page.add_argument("--show-sql", action="store_true", help="also print the request as SQL")
 
     export = add("export", _export, "catalogue")
     _add_table_request(export)
@@ -158,6 +202,8 @@ def _parser() -> ArgumentParser:
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
     for command in (sql, query):
         command.add_argument("--output", help="write the whole result here instead of showing it")
+    for command in (package, tables, page, export, sql):
+        command.add_argument("--sheet", help="the sheet to open, where several were built")
     return parser
 
 

@@ -9,3 +9,8 @@ ColumnLike = Column | str
 def as_column(value: ColumnLike) -> Column:
     """Accept a column or its name, as Spark's own functions do."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def quoted(name: str) -> str:
+    """A column's name as SQL takes it, whatever spaces or punctuation it has."""
+    return "`" + name.replace("`", "``") + "`"

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from puzzleshelf.functions import ColumnLike
@@ -77,14 +77,24 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack_labelled(counts, "table_name")
 
 
-def fingerprint(rows: DataFrame) -> DataFrame:
-    """One row with ``n_rows`` and a ``fingerprint`` of all cells that ignores the order of rows.
+def row_hashes(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The columns ``by``, and a ``row_hash`` of all other cells.
 
-    Rows are hashed as JSON, which tells null from empty text and one column from the next, and
-    the hashes are summed. This detects change; it is no defence against tampering.
+    Rows are hashed as JSON, which tells null from empty text and one column from the next.
     """
-    row_hash = F.xxhash64(to_json(F.struct("*"))).cast("decimal(20, 0)")
-    summary = F.concat_ws(":", F.count("*"), F.sum("row_hash"))
-    return rows.select(row_hash.alias("row_hash")).agg(
-        *named(n_rows=F.count("*"), fingerprint=F.sha2(summary, 256))
-    )
+    cells = F.struct(*(name for name in rows.columns if name not in by))
+    return rows.select(*by, F.xxhash64(to_json(cells)).cast("decimal(20, 0)").alias("row_hash"))
+
+
+def fingerprint_columns() -> list[Column]:
+    """Aggregates of ``row_hashes``: ``n_rows``, and a ``fingerprint`` that ignores their order.
+
+    The hashes are summed. This detects change; it is no defence against tampering.
+    """
+    summary = F.concat_ws(":", F.count("row_hash"), F.sum("row_hash"))
+    return named(n_rows=F.count("row_hash"), fingerprint=F.sha2(summary, 256))
+
+
+def fingerprint(rows: DataFrame) -> DataFrame:
+    """One row with the table's ``n_rows`` and ``fingerprint``."""
+    return row_hashes(rows).agg(*fingerprint_columns())

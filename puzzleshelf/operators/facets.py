@@ -41,14 +41,14 @@ def toggle(clicks: Iterable[Selection]) -> tuple[Selection, ...]:
     return tuple(selected)
 
 
-def _is_list(rows: DataFrame, column: str) -> bool:
+def is_list(rows: DataFrame, column: str) -> bool:
     return isinstance(rows.schema[column].dataType, ArrayType)
 
 
 def facet_values(rows: DataFrame, facet: Facet) -> Column:
     """A row's distinct values in a facet, as a list of text."""
     column = facet.column
-    values = F.array_distinct(column) if _is_list(rows, column) else F.array(column)
+    values = F.array_distinct(column) if is_list(rows, column) else F.array(column)
     return values.cast("array<string>")
 
 
@@ -62,7 +62,7 @@ def drill_down(
         if selection.facet not in columns:
             raise ValueError(f"Unknown facet {selection.facet!r}; choose from {list(columns)}.")
         column = columns[selection.facet]
-        if _is_list(rows, column):
+        if is_list(rows, column):
             return F.array_contains(column, selection.value)
         return F.col(column) == F.lit(selection.value).try_cast(rows.schema[column].dataType)
 

@@ -5,6 +5,7 @@ import re
 from collections.abc import Callable, Iterable, Mapping
 from datetime import date
 from functools import reduce
+from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
 from pyspark.errors import PySparkException
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DateType, IntegralType, StringType
 
+from puzzleshelf.functions import quoted
 from puzzleshelf.functions.cells import is_filled
 from puzzleshelf.functions.text import ascii_lower
 
@@ -78,6 +80,32 @@ TEXT_TESTS = {
 }
 LIST_TESTS = {"array_has": _has, "array_lacks": _negated(_has)}
 
+# How each operator is put into words, and into SQL.
+_WORDINGS = {
+    "is_null": ("is null", "{cell} IS NULL"),
+    "not_null": ("is not null", "{cell} IS NOT NULL"),
+    "is_blank": ("is blank", "coalesce(string({cell}), '') = ''"),
+    "not_blank": ("is not blank", "string({cell}) <> ''"),
+    "eq": ("=", "{cell} = {value}"),
+    "ne": ("!=", "{cell} <> {value}"),
+    "gt": (">", "{cell} > {value}"),
+    "gte": (">=", "{cell} >= {value}"),
+    "lt": ("<", "{cell} < {value}"),
+    "lte": ("<=", "{cell} <= {value}"),
+    "in": ("is one of", "{cell} IN ({value})"),
+    "not_in": ("is none of", "{cell} NOT IN ({value})"),
+    "on_date": ("is on", "{cell} = {value}"),
+    "contains": ("contains", "contains({cell}, {value})"),
+    "not_contains": ("does not contain", "NOT contains({cell}, {value})"),
+    "starts_with": ("starts with", "startswith({cell}, {value})"),
+    "ends_with": ("ends with", "endswith({cell}, {value})"),
+    "like": ("is like", r"{cell} LIKE replace({value}, r'\', r'\\')"),
+    "not_like": ("is not like", r"{cell} NOT LIKE replace({value}, r'\', r'\\')"),
+    "matches": ("matches", "{cell} RLIKE {value}"),
+    "array_has": ("contains", "array_contains({cell}, {value})"),
+    "array_lacks": ("does not contain", "array_contains({cell}, {value}) IS NOT TRUE"),
+}
+
 
 def _read_operand(text: str, kind: DataType) -> str | int | date:
     if isinstance(kind, StringType):
@@ -94,9 +122,9 @@ def _read_operand(text: str, kind: DataType) -> str | int | date:
 
 
 def _checked_pattern(spark: SparkSession, pattern: str) -> str:
-    """Have Spark try a regular expression now, so that a bad one cannot fail the scan."""
+    """Have the JVM compile a regular expression now, so that a bad one cannot fail the scan."""
     try:
-        spark.sql("VALUES ('')").select(F.col("col1").rlike(pattern)).first()
+        spark._jvm.java.util.regex.Pattern.compile(pattern)
     except PySparkException as error:
         raise FilterError(f"{pattern!r} is not a regular expression.") from error
     return pattern
@@ -131,6 +159,27 @@ def predicate(rows: DataFrame, line: Filter) -> Column:
     raise FilterError(f"{op!r} does not apply to the {kind.simpleString()} column {column!r}.")
 
 
+def filter_words(line: Filter, heading: str) -> str:
+    """A filter in words, such as ``Date >= "2020-01-01"``."""
+    verb, _ = _WORDINGS[line.op]
+    return f"{heading} {verb}" + ("" if line.op in PRESENCE_TESTS else f' "{line.operand}"')
+
+
+def filter_sql(rows: DataFrame, line: Filter, bind: Callable[[str, str | int | date], str]) -> str:
+    """A filter that ``predicate`` accepts, as SQL. ``bind`` names a value's parameter."""
+    column, op, operand = line
+    kind = StringType() if op in LIST_TESTS else rows.schema[column].dataType
+    parts = [] if op in PRESENCE_TESTS else [operand]
+    if op in ("in", "not_in"):
+        parts = operand.split(",")
+    cell, value = quoted(column), ", ".join(bind(column, _read_operand(p, kind)) for p in parts)
+    if op in TEXT_TESTS:
+        letters = f"'{ascii_uppercase}', '{ascii_lowercase}'"
+        cell, value = f"translate({cell}, {letters})", f"translate({value}, {letters})"
+    _, template = _WORDINGS[op]
+    return template.format(cell=cell, value=value)
+
+
 def apply_filters(rows: DataFrame, filters: Iterable[Filter]) -> DataFrame:
     return rows.where(all_of(predicate(rows, line) for line in filters))
 

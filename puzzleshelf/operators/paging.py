@@ -4,14 +4,18 @@ Null sorts lowest, and ties go to the lower key in both directions. A page is a
 behind its cursor, so a late page costs no more than the first and nothing is sorted in full.
 """
 
+import json
 from collections.abc import Sequence
-from typing import Any, NamedTuple
+from typing import Any, NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from puzzleshelf.functions import ColumnLike, as_column
+from puzzleshelf.functions import ColumnLike, as_column, quoted
+from puzzleshelf.functions.json_text import to_json
 from puzzleshelf.functions.times import floor_div
+from puzzleshelf.operators.ordering import with_position
 
 DEFAULT_PAGE_SIZE = 100
 
@@ -27,10 +31,31 @@ class Cursor(NamedTuple):
     value: Any
     key: Sequence[Any]
 
+    @classmethod
+    def parse(cls, text: str, sort: Sort, key: Sequence[str]) -> Self:
+        """Read the ``next_cursor`` of a page that had the same sort and key."""
+        try:
+            cells = json.loads(text)
+            return cls(cells[sort.column], [cells[name] for name in key])
+        except (ValueError, TypeError, KeyError) as error:
+            raise ValueError(f"{text!r} is no cursor of a page sorted by {sort.column}.") from error
+
+
+def _cursor_text(row: Column, sort: Sort, key: Sequence[str]) -> Column:
+    names = dict.fromkeys([sort.column, *key])
+    return to_json(F.struct(*(row[name].alias(name) for name in names)))
+
+
+def _literal(value: Any, kind: DataType) -> Column:
+    if isinstance(value, dict):
+        return F.from_json(F.lit(json.dumps(value)), kind)
+    return F.lit(value).cast(kind)
+
 
 def sort_order(sort: Sort, key: Sequence[str]) -> list[Column]:
     direction = F.desc_nulls_last if sort.descending else F.asc_nulls_first
-    return [direction(sort.column), *(F.asc(name) for name in key if name != sort.column)]
+    ties = [F.asc(quoted(name)) for name in key if name != sort.column]
+    return [direction(quoted(sort.column)), *ties]
 
 
 def page_of(position: ColumnLike, size: int = DEFAULT_PAGE_SIZE) -> Column:
@@ -53,9 +78,9 @@ def page(
     sort: Sort,
     key: Sequence[str],
     size: int = DEFAULT_PAGE_SIZE,
-    after: Cursor | None = None,
+    after: Cursor | str | None = None,
 ) -> DataFrame:
-    """The first ``size`` rows after the cursor, with their ``place`` and ``has_next``."""
+    """The ``size`` rows after the cursor, with ``place``, ``has_next`` and ``next_cursor``."""
     if size < 1:
         raise ValueError("A page holds at least one row.")
 
@@ -65,20 +90,44 @@ def page(
     def compare(left: Column, right: Column) -> Column:
         return F.when(_follows(cursor(left), cursor(right), sort.descending), 1).otherwise(-1)
 
+    if isinstance(after, str):
+        after = Cursor.parse(after, sort, key)
     if after is not None:
         values = {sort.column: after.value, **dict(zip(key, after.key, strict=True))}
-        last = {n: F.lit(value).cast(rows.schema[n].dataType) for n, value in values.items()}
+        last = {n: _literal(value, rows.schema[n].dataType) for n, value in values.items()}
         rows = rows.where(_follows(cursor(rows), cursor(last), sort.descending))
     # One row beyond the page tells whether another page follows.
     head = rows.orderBy(*sort_order(sort, key)).limit(size + 1)
+    has_next = F.size("head") > size
+    onward = F.when(has_next, _cursor_text(F.get("head", size - 1), sort, key))
     return (
         head.agg(F.array_sort(F.collect_list(F.struct(*rows.columns)), compare).alias("head"))
-        .select(F.posexplode(F.slice("head", 1, size)), (F.size("head") > size).alias("has_next"))
-        .select((F.col("pos") + 1).alias("place"), "col.*", "has_next")
+        .withColumns({"has_next": has_next, "next_cursor": onward})
+        .select(F.posexplode(F.slice("head", 1, size)), "has_next", "next_cursor")
+        .select((F.col("pos") + 1).alias("place"), "col.*", "has_next", "next_cursor")
+    )
+
+
+def all_pages(
+    rows: DataFrame, sort: Sort, key: Sequence[str], size: int = DEFAULT_PAGE_SIZE
+) -> DataFrame:
+    """What ``page`` would give cursor by cursor, with each ``page_no``, from one parallel sort."""
+    numbered = with_position(rows, sort_order(sort, key), "_position")
+    position, last_position = F.col("_position"), numbered.agg(F.max("_position")).scalar()
+    closes_page = (position % size == 0) & (position < last_position)
+    own_cursor = F.when(closes_page, _cursor_text(F.struct(*rows.columns), sort, key))
+    onward = F.max("next_cursor").over(Window.partitionBy("page_no"))
+    paged = numbered.withColumns({"page_no": page_of(position, size), "next_cursor": own_cursor})
+    return paged.select(
+        "page_no",
+        ((position - 1) % size + 1).cast("int").alias("place"),
+        *rows.columns,
+        onward.isNotNull().alias("has_next"),
+        onward.alias("next_cursor"),
     )
 
 
-def next_cursor(page_rows: DataFrame, sort: Sort, key: Sequence[str]) -> Cursor | None:
+def next_cursor(page_rows: DataFrame) -> str | None:
     """The cursor that leads on from a page, or None after the last page."""
-    last = page_rows.where("has_next").orderBy(F.desc("place")).select(sort.column, *key).first()
-    return None if last is None else Cursor(last[0], last[1:])
+    first = page_rows.select("next_cursor").first()
+    return first and first.next_cursor

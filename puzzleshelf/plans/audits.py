@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from puzzleshelf.functions.cells import is_filled, sheet_date, whole_number
+from puzzleshelf.functions.cells import filled_slots, is_filled, sheet_date, whole_number
 from puzzleshelf.operators.checks import duplicate_keys, null_violations
-from puzzleshelf.operators.reshape import each_entry, first_per_key, named, stack_labelled
+from puzzleshelf.operators.reshape import each_entry, first_per_key, named, record, stack_labelled
 from puzzleshelf.operators.skew import lookup
-from puzzleshelf.plans.sheet import describes_video, is_accepted, normalise, puzzles
-from puzzleshelf.plans.specs import FOREIGN_KEYS, PRIMARY_KEYS, ForeignKey
-from puzzleshelf.sources.layout import HOST_SLOTS
+from puzzleshelf.plans.sheet import describes_video, is_accepted, puzzles
+from puzzleshelf.plans.specs import FOREIGN_KEYS, ForeignKey
+from puzzleshelf.sources.layout import HOST_SLOTS, SETTER_SLOTS, SUBTYPE_SLOTS
 from puzzleshelf.sources.tables import BaseTables
 
 # The cells that the load reads from primary rows only.
@@ -24,18 +24,27 @@ TYPED_CELLS = {
 
 
 def repeated_keys(routed: DataFrame) -> DataFrame:
-    """Every primary key that loading the rows would repeat, within a row or across rows."""
+    """Every primary key that loading the rows would repeat, within a row or across rows.
 
-    def repeats(rows: DataFrame, parent: str, slot: str | None = None) -> DataFrame:
-        keys = rows.where(F.isnotnull(parent)).select(
-            "row_no", *named(parent_key=parent, slot_value=slot or F.lit(""))
-        )
-        found = duplicate_keys(keys, ["parent_key", "slot_value"], "row_no")
-        return found.withColumn("parent_key", F.col("parent_key").cast("string"))
-
-    tables = normalise(routed, ["row_no"]).by_name()
-    found = {name: repeats(rows, *PRIMARY_KEYS[name]) for name, rows in tables.items()}
-    return stack_labelled(found, "table_name")
+    The keys of all five tables are listed in one scan and counted in one shuffle.
+    """
+    video, puzzle = F.when(~F.col("is_extra"), F.col("video_id")), F.col("puzzle_id").cast("string")
+    no_slot = F.lit([""])
+    keys = {
+        "video": record(parent_key=video, slots=no_slot),
+        "video_host": record(parent_key=video, slots=filled_slots(HOST_SLOTS)),
+        "puzzle": record(parent_key=puzzle, slots=no_slot),
+        "puzzle_subtype": record(parent_key=puzzle, slots=filled_slots(SUBTYPE_SLOTS)),
+        "puzzle_setter": record(parent_key=puzzle, slots=filled_slots(SETTER_SLOTS)),
+    }
+    listed = (
+        routed.where(is_accepted())
+        .select("row_no", each_entry(keys).alias("table_name", "key"))
+        .where(F.isnotnull("key.parent_key"))
+        .select("row_no", "table_name", "key.*")
+        .withColumn("slot_value", F.explode("slots"))
+    )
+    return duplicate_keys(listed, ["table_name", "parent_key", "slot_value"], "row_no")
 
 
 def missing_values(routed: DataFrame) -> DataFrame:

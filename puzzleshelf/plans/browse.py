@@ -2,26 +2,44 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from puzzleshelf.functions.display import count_text
 from puzzleshelf.operators import facets, paging
 from puzzleshelf.operators.facets import Facet, Selection
-from puzzleshelf.operators.filters import Filter, apply_filters, count_matches, sql_predicate
+from puzzleshelf.operators.filters import (
+    Filter,
+    apply_filters,
+    count_matches,
+    filter_words,
+    sql_predicate,
+)
 from puzzleshelf.operators.ordering import top_k, with_position
 from puzzleshelf.operators.paging import DEFAULT_PAGE_SIZE, Cursor, Sort
 from puzzleshelf.operators.pairs import co_occurrences
-from puzzleshelf.operators.reshape import named, record, stack
-from puzzleshelf.plans.specs import ALL_FACETS, CATEGORY_TABLES, FACET_SIZE, KEY, UNITS, TableSpec
+from puzzleshelf.operators.reshape import named, record
+from puzzleshelf.plans.specs import (
+    ALL_FACETS,
+    CATEGORY_TABLES,
+    FACET_SIZE,
+    HEADINGS,
+    KEY,
+    UNITS,
+    TableSpec,
+)
 from puzzleshelf.plans.view import table_names
 from puzzleshelf.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
 class BrowseRequest:
-    """What a user asks of a table. Filters, selections and SQL clauses all apply together."""
+    """What a user asks of a table. Filters, selections and SQL clauses all apply together.
+
+    ``after`` takes the cursor that came with the previous page.
+    """
 
     filters: Sequence[Filter] = ()
     selections: Sequence[Selection] = ()
@@ -30,13 +48,30 @@ class BrowseRequest:
     exclude: Sequence[str] = ()
     sort: Sort | None = None
     page_size: int = DEFAULT_PAGE_SIZE
-    after: Cursor | None = None
+    after: Cursor | str | None = None
+
+    @property
+    def narrows(self) -> bool:
+        return bool(self.filters or self.selections or self.where)
 
 
-class BrowseResult(NamedTuple):
+@dataclass(frozen=True)
+class BrowseResult:
+    """Three results that are computed when they are read, and the request in words."""
+
     count: DataFrame
     facets: DataFrame
     page: DataFrame
+    description: str
+
+    def heading(self) -> str:
+        """Such as ``1,200 rows where Solver contains "Brannoc"``."""
+        rows_text = self.count.select(count_text("n_rows", "row")).first()[0]
+        return " ".join(filter(None, [rows_text, self.description]))
+
+    def next_cursor(self) -> str | None:
+        """What to give as ``after`` for the following page; it is also a column of the page."""
+        return paging.next_cursor(self.page)
 
 
 def column_facets(columns: Sequence[str]) -> list[Facet]:
@@ -44,13 +79,13 @@ def column_facets(columns: Sequence[str]) -> list[Facet]:
     return [Facet(column, column, UNITS.get(column)) for column in columns]
 
 
-def _offered_facets(spec: TableSpec, request: BrowseRequest) -> list[Facet]:
+def offered_facets(spec: TableSpec, request: BrowseRequest) -> list[Facet]:
     return [*spec.facets, *column_facets(request.added_facets)]
 
 
 def _narrow(table: DataFrame, spec: TableSpec, request: BrowseRequest) -> DataFrame:
     filtered = apply_filters(table, request.filters).where(sql_predicate(request.where))
-    return facets.drill_down(filtered, _offered_facets(spec, request), request.selections)
+    return facets.drill_down(filtered, offered_facets(spec, request), request.selections)
 
 
 def matching_rows(table: DataFrame, spec: TableSpec, request: BrowseRequest) -> DataFrame:
@@ -58,6 +93,17 @@ def matching_rows(table: DataFrame, spec: TableSpec, request: BrowseRequest) ->
     return _narrow(table, spec, request).drop(*request.exclude)
 
 
+def describe(table: DataFrame, spec: TableSpec, request: BrowseRequest) -> str:
+    """The words that follow the row count in a page's heading; none if every row matches."""
+    columns = {facet.name: facet.column for facet in offered_facets(spec, request)}
+    clauses = [filter_words(f, HEADINGS.get(f.column, f.column)) for f in request.filters]
+    for facet, value in request.selections:
+        op = "array_has" if facets.is_list(table, columns[facet]) else "eq"
+        clauses.append(filter_words(Filter(columns[facet], op, value), HEADINGS.get(facet, facet)))
+    *earlier, last = dict.fromkeys([*clauses, *request.where]) or [""]
+    return last and "where " + " and ".join(filter(None, [", ".join(earlier), last]))
+
+
 def browse(
     table: DataFrame, spec: TableSpec, request: BrowseRequest, *, is_stored: bool = True
 ) -> BrowseResult:
@@ -69,16 +115,23 @@ def browse(
     rows = _narrow(table, spec, request)
     if not is_stored:
         rows = materialize(rows)
-    offered = _offered_facets(spec, request)
+    offered = offered_facets(spec, request)
     values = facets.top_values(rows, offered, spec.facet_size)
     page = paging.page(rows, request.sort or spec.sort, spec.key, request.page_size, request.after)
     return BrowseResult(
         count=rows.agg(F.count("*").alias("n_rows")),
         facets=facets.with_labels(facets.mark_selected(values, request.selections), offered),
         page=page.drop(*request.exclude),
+        description=describe(table, spec, request),
     )
 
 
+def all_pages(table: DataFrame, spec: TableSpec, request: BrowseRequest) -> DataFrame:
+    """Every page of the request at once, each with its ``page_no`` and its cursor."""
+    rows, sort = _narrow(table, spec, request), request.sort or spec.sort
+    return paging.all_pages(rows, sort, spec.key, request.page_size).drop(*request.exclude)
+
+
 def follow_pages(
     table: DataFrame, sort: Sort, n_pages: int, page_size: int = DEFAULT_PAGE_SIZE
 ) -> DataFrame:
@@ -86,10 +139,11 @@ def follow_pages(
     pages, cursor = [], None
     for page_no in range(1, n_pages + 1):
         page = paging.page(table, sort, [KEY], page_size, cursor)
-        pages.append(page.select(F.lit(page_no).alias("page_no"), "*"))
-        if page_no == n_pages or (cursor := paging.next_cursor(page, sort, [KEY])) is None:
+        pages.append(page.select(F.lit(page_no).alias("page_no"), "*").toArrow())
+        cursor = next(iter(pages[-1]["next_cursor"].to_pylist()), None)
+        if cursor is None:
             break
-    return stack(pages)
+    return table.sparkSession.createDataFrame(pa.concat_tables(pages)).drop("next_cursor")
 
 
 def without_each_clause(table: DataFrame, clauses: Sequence[str]) -> DataFrame:

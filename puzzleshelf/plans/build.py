@@ -1,20 +1,23 @@
 """Build a catalogue from one big sheet leniently, or from many small sheets strictly."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from puzzleshelf.functions.cells import repeats_a_value, sheet_date
 from puzzleshelf.functions.links import ACCEPTED
-from puzzleshelf.operators.checks import duplicate_keys, row_counts
+from puzzleshelf.operators.checks import duplicate_keys
 from puzzleshelf.operators.filters import any_of
-from puzzleshelf.operators.reshape import each_entry, named
+from puzzleshelf.operators.reshape import each_entry, named, stack_labelled
 from puzzleshelf.operators.skew import lookup
 from puzzleshelf.plans import headers
-from puzzleshelf.plans.catalogue import Catalogue, write_stamp
+from puzzleshelf.plans.catalogue import Catalogue
 from puzzleshelf.plans.sheet import describes_video, is_accepted, link_warnings, normalise, route
 from puzzleshelf.plans.specs import WIDE_VIEW
+from puzzleshelf.plans.storage import write_catalogue
 from puzzleshelf.sources.layout import HELPER_COLUMNS, HOST_SLOTS, SETTER_SLOTS, SUBTYPE_SLOTS
-from puzzleshelf.sources.scratch import materialize
+from puzzleshelf.sources.scratch import materialize, short_lived_steps
 from puzzleshelf.sources.tables import write_table, write_tables
 from puzzleshelf.sources.versions import VersionedFolder
 
@@ -50,18 +53,15 @@ def _key_claims(accepted: DataFrame) -> DataFrame:
     return accepted.select("*", each_entry(claims).alias("clash", "key")).where(F.isnotnull("key"))
 
 
-def find_rejects(routed: DataFrame) -> DataFrame:
-    """The rows that cannot be loaded, each with its ``reason``.
+def with_reasons(routed: DataFrame) -> DataFrame:
+    """Add the ``reason`` why a row cannot be loaded, which is null for a row that can.
 
-    Among sound rows that share a key, the first primary row keeps it, or else the first row. Only
-    the few contested keys are joined back, so the sheet is never sorted or shuffled whole.
+    Among sound rows that share a key, the first primary row keeps it, or else the first row. Keys
+    are compared in a narrow copy, and only the rows that lose one are joined back, once.
     """
     fault = F.coalesce(F.nullif("route", F.lit(ACCEPTED)), _cell_fault(), _slot_fault())
-    shown = ["row_no", "serial_no", "video_link"]
-    checked = materialize(
-        routed.select(*shown, "is_extra", "puzzle_id", "video_id", fault.alias("reason"))
-    )
-    claims = _key_claims(checked.where(F.isnull("reason")))
+    keys = routed.select("row_no", "is_extra", "puzzle_id", "video_id", fault.alias("fault"))
+    claims = _key_claims(materialize(keys).where(F.isnull("fault")))
     first_primary = F.min(F.when(~F.col("is_extra"), F.col("row_no")))
     contested = (
         claims.groupBy("clash", "key")
@@ -71,24 +71,36 @@ def find_rejects(routed: DataFrame) -> DataFrame:
     outbid = (
         lookup(claims, materialize(contested), ["clash", "key"], spread_by=["row_no"])
         .where("row_no <> holder")
-        .groupBy(*shown)
+        .groupBy("row_no")
         .agg(F.min("clash").alias("reason"))
     )
-    return checked.where(F.isnotnull("reason")).select(*shown, "reason").unionByName(outbid)
+    judged = routed.join(materialize(outbid), "row_no", "left")
+    return judged.withColumn("reason", F.coalesce(fault, "reason"))
+
+
+def find_rejects(routed: DataFrame) -> DataFrame:
+    """The position, serial and link of each row that cannot be loaded, with its ``reason``."""
+    rejects = with_reasons(routed).where(F.isnotnull("reason"))
+    return rejects.select("row_no", "serial_no", "video_link", "reason")
 
 
 def build(sheet: DataFrame, root: str) -> DataFrame:
     """Publish the sheet as the next version under ``root`` and return its tables' row counts.
 
-    Rows that would break a key or leave a required column null go to the table ``rejects``.
+    Rows that would break a key or leave a required column null go to the table ``rejects`` with all
+    their cells, so that they can be mended and loaded later.
     """
     spark = sheet.sparkSession
-    routed = route(sheet)
-    with VersionedFolder(spark, root).new_version() as folder:
-        rejects = write_table(find_rejects(routed), folder, "rejects")
-        catalogue = Catalogue.write(normalise(routed.join(rejects, "row_no", "anti")), folder)
-        write_stamp(spark, folder)
-    return row_counts({"rejects": rejects, **catalogue.tables(), WIDE_VIEW: catalogue.wide})
+    with short_lived_steps(spark), VersionedFolder(spark, root).new_version() as folder:
+        judged = materialize(with_reasons(route(sheet)))
+        set_aside = judged.where(F.isnotnull("reason")).select(*sheet.columns, "reason")
+        rejects = write_table(set_aside, folder, "rejects")
+        manifest = write_catalogue(normalise(judged.where(F.isnull("reason"))), folder)
+    others = {
+        "rejects": rejects.agg(F.count("*").alias("n_rows")),
+        WIDE_VIEW: Catalogue.at(spark, folder).row_count(WIDE_VIEW),
+    }
+    return manifest.select("table_name", "n_rows").union(stack_labelled(others, "table_name"))
 
 
 def _sheet_outcomes(checked: DataFrame, routed: DataFrame, sheet_key: str) -> DataFrame:
@@ -124,23 +136,33 @@ def _sheet_outcomes(checked: DataFrame, routed: DataFrame, sheet_key: str) -> Da
     )
 
 
+def judge_sheets(
+    checked: DataFrame, sheet_key: str, keep: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """The checked sheets' routed rows, with the columns ``keep``, and each sheet's outcome."""
+    routed = materialize(route(headers.bind(checked, [sheet_key, *keep]).drop(*HELPER_COLUMNS)))
+    return routed, _sheet_outcomes(checked, routed, sheet_key)
+
+
+def write_sheets(routed: DataFrame, sheets: DataFrame, folder: str) -> None:
+    """Fill a version with the catalogues of the ``sheets``, computing their rows only once."""
+    write_catalogue(normalise(materialize(routed), sheets.columns), folder, sheets)
+
+
 def build_each(checked: DataFrame, sheet_key: str, root: str) -> DataFrame:
     """Build every checked sheet in full or not at all, and return each sheet's outcome.
 
-    All sheets are built by the same few jobs into the same tables, where the column ``sheet_key``
-    keeps them apart. The outcomes and the warnings about links are stored beside the tables.
+    All sheets are built by the same few jobs into the same tables, sorted by ``sheet_key``. A
+    reader opens the catalogue of one sheet. The outcomes and the link warnings are stored beside
+    them.
     """
     spark = checked.sparkSession
-    checked = materialize(checked)
-    routed = materialize(route(headers.bind(checked, [sheet_key]).drop(*HELPER_COLUMNS)))
-    reports = {
-        "outcomes": _sheet_outcomes(checked, routed, sheet_key),
-        "link_warnings": link_warnings(routed, [sheet_key, "row_no"]),
-    }
-    with VersionedFolder(spark, root).new_version() as folder:
+    with short_lived_steps(spark), VersionedFolder(spark, root).new_version() as folder:
+        routed, judged = judge_sheets(materialize(checked), sheet_key)
+        warnings = link_warnings(routed, [sheet_key, "row_no"])
+        reports = {"outcomes": judged, "link_warnings": warnings}
         outcomes = write_tables(reports, folder)["outcomes"]
         built = outcomes.where(F.col("outcome") == BUILT).select(sheet_key)
         sound = lookup(routed, built, [sheet_key], "semi", spread_by=["row_no"])
-        Catalogue.write(normalise(sound, [sheet_key]), folder, [sheet_key])
-        write_stamp(spark, folder)
+        write_sheets(sound, built, folder)
     return outcomes

@@ -1,68 +1,115 @@
-"""A whole catalogue: derive it, write it, open it and run SQL over it."""
+"""A whole catalogue as its readers use it: open it, list it, browse it and run SQL over it."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from datetime import UTC, datetime
+from collections.abc import Callable, Mapping
+from dataclasses import replace
+from functools import cache, cached_property
 from typing import Any, Self
 
 from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from puzzleshelf.plans.specs import BUILD_STAMP, CATEGORY_TABLES, WIDE_VIEW
+from puzzleshelf.plans.browse import BrowseRequest, BrowseResult, browse
+from puzzleshelf.plans.specs import BUILD_STAMP, CATEGORY_TABLES, MANIFEST, TABLE_SPECS, WIDE_VIEW
+from puzzleshelf.plans.storage import Contents
 from puzzleshelf.plans.view import category_tables, wide_view
-from puzzleshelf.session import persisted
-from puzzleshelf.sources.tables import (
-    BaseTables,
-    read_base_tables,
-    table_path,
-    write_table,
-    write_tables,
-)
+from puzzleshelf.sources.tables import BASE_TABLES, BaseTables
 from puzzleshelf.sources.versions import VersionedFolder
 
 
-@dataclass(frozen=True)
 class Catalogue:
-    """The base tables, the wide view, the category tables and, once published, the build stamp."""
+    """The base tables, the wide view, the category tables and, once published, manifest and stamp.
 
-    base: BaseTables
-    wide: DataFrame
-    categories: Mapping[str, DataFrame]
-    stamp: DataFrame | None = None
+    A table is not even listed before it is first used.
+    """
+
+    def __init__(self, read: Callable[[str], DataFrame], is_published: bool):
+        self.table = cache(read)
+        self.is_published = is_published
 
     @classmethod
     def derive(cls, base: BaseTables) -> Self:
         """The catalogue of these base tables, computed as it is read."""
         wide = wide_view(base)
-        return cls(base, wide, category_tables(wide))
+        tables = {**base.by_name(), WIDE_VIEW: wide, **category_tables(wide)}
+        return cls(tables.__getitem__, is_published=False)
 
     @classmethod
-    def write(cls, base: BaseTables, folder: str, scope: Sequence[str] = ()) -> Self:
-        """Write the base tables and then, from those copies, the category tables."""
-        stored = BaseTables(**write_tables(base.by_name(), folder))
-        wide = wide_view(stored, scope)
-        return cls(stored, wide, write_category_tables(wide, folder, scope))
+    def stored(
+        cls, spark: SparkSession, contents: Contents, narrow: Callable[[DataFrame], DataFrame]
+    ) -> Self:
+        """A published version. ``narrow`` picks from each table the rows of the wanted sheets."""
 
-    @classmethod
-    def open(cls, spark: SparkSession, root: str) -> Self:
-        """The newest build or release published under ``root``."""
-        folder = VersionedFolder(spark, root).current()
-        base = read_base_tables(spark, folder)
-        stored = read_category_tables(spark, folder)
-        return cls(base, wide_view(base), stored, read_stamp(spark, folder))
+        def read(name: str) -> DataFrame:
+            if name == WIDE_VIEW:
+                base = BaseTables(*map(scoped, BASE_TABLES))
+                return wide_view(base, contents.scope, contents.hot_videos)
+            return contents.read(spark, name) if name == BUILD_STAMP else scoped(name)
+
+        @cache
+        def scoped(name: str) -> DataFrame:
+            return narrow(contents.read(spark, name))
+
+        return cls(read, is_published=True)
 
-    def tables(self) -> dict[str, DataFrame]:
-        return {**self.base.by_name(), **self.categories}
+    @classmethod
+    def at(cls, spark: SparkSession, folder: str, sheet: object = None) -> Self:
+        """The version in ``folder``. If it holds several sheets, one ``sheet`` must be chosen."""
+        contents = Contents.load(spark, folder)
+        if not contents.scope:
+            if sheet is not None:
+                raise ValueError("This catalogue has no sheets to choose from.")
+            return cls.stored(spark, contents, lambda rows: rows)
+        [key] = contents.scope
+        if sheet is None:
+            raise ValueError(f"This build holds several sheets; choose one by its {key}.")
+        manifest = contents.read(spark, MANIFEST)
+        is_chosen = F.col(key) == F.lit(sheet).try_cast(manifest.schema[key].dataType)
+        if manifest.where(is_chosen).isEmpty():
+            raise ValueError(f"No catalogue was built for the {key} {sheet!r}.")
+        chosen = cls.stored(spark, contents, lambda rows: rows.where(is_chosen))
+        return cls(lambda name: chosen.table(name).drop(key), is_published=True)
 
-    def table(self, name: str) -> DataFrame:
-        return self.wide if name == WIDE_VIEW else self.tables()[name]
+    @classmethod
+    def open(cls, spark: SparkSession, root: str, sheet: object = None) -> Self:
+        """The newest build or release published under ``root``. None of its tables is read."""
+        return cls.at(spark, VersionedFolder(spark, root).current(), sheet)
+
+    @cached_property
+    def base(self) -> BaseTables:
+        return BaseTables(*map(self.table, BASE_TABLES))
+
+    @property
+    def wide(self) -> DataFrame:
+        return self.table(WIDE_VIEW)
+
+    @property
+    def stamp(self) -> DataFrame:
+        return self.table(BUILD_STAMP)
+
+    @property
+    def manifest(self) -> DataFrame:
+        """Each table's stored row count and fingerprint, and the release token."""
+        return self.table(MANIFEST)
+
+    def row_count(self, name: str) -> DataFrame:
+        """One row with the ``n_rows`` of a table or the view; from the manifest if there is one."""
+        if not self.is_published:
+            return self.table(name).agg(F.count("*").alias("n_rows"))
+        whole_categories = [n for n, spec in CATEGORY_TABLES.items() if spec.has_gas_date is None]
+        parts = whole_categories if name == WIDE_VIEW else [name]
+        counts = self.manifest.where(F.col("table_name").isin(parts))
+        return counts.agg(F.sum("n_rows").alias("n_rows"))
+
+    def browse(self, name: str, request: BrowseRequest) -> BrowseResult:
+        """Answer a request on one table. If it matches every row, those are not counted again."""
+        result = browse(self.table(name), TABLE_SPECS[name], request)
+        return result if request.narrows else replace(result, count=self.row_count(name))
 
     def register_views(self) -> None:
         """Offer all tables and the wide view by name in this session."""
-        for name, rows in {**self.tables(), WIDE_VIEW: self.wide, BUILD_STAMP: self.stamp}.items():
-            if rows is not None:
-                rows.createOrReplaceTempView(name)
+        for name in (*TABLE_SPECS, *((BUILD_STAMP,) if self.is_published else ())):
+            self.table(name).createOrReplaceTempView(name)
 
     def sql(self, text: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
         """Run one query with ``:name`` parameters; a statement that would change data is refused.
@@ -76,33 +123,3 @@ class Catalogue:
             return self.wide.sparkSession.sql(query, args=dict(parameters or {}))
         except ParseException as error:
             raise ValueError(f"Only a single, well-formed query can be run: {text}") from error
-
-
-def write_category_tables(
-    wide: DataFrame, folder: str, scope: Sequence[str] = ()
-) -> dict[str, DataFrame]:
-    """Write all five category tables from one evaluation of the wide view."""
-    with persisted(wide):
-        tables = category_tables(wide, scope)
-        for name, spec in CATEGORY_TABLES.items():
-            if order := [*scope, *spec.stored_by]:
-                tables[name] = tables[name].sortWithinPartitions(*order)
-        return write_tables(tables, folder)
-
-
-def read_category_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return {name: spark.read.parquet(table_path(folder, name)) for name in CATEGORY_TABLES}
-
-
-def write_stamp(spark: SparkSession, folder: str) -> None:
-    """Record the build time. This is the last table that a build writes."""
-    now = F.date_trunc("second", F.current_timestamp()).alias("last_updated_utc")
-    write_table(spark.range(1, numPartitions=1).select(now), folder, BUILD_STAMP)
-
-
-def read_stamp(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema("last_updated_utc timestamp").parquet(table_path(folder, BUILD_STAMP))
-
-
-def build_time(stamp: DataFrame) -> datetime:
-    return datetime.fromtimestamp(stamp.select(F.unix_seconds("last_updated_utc")).first()[0], UTC)

@@ -7,7 +7,7 @@ from puzzleshelf.functions import ColumnLike, as_column
 from puzzleshelf.functions.cells import blank_to_null, null_to_blank
 from puzzleshelf.operators.merge import side_by_side
 from puzzleshelf.operators.ordering import in_sequence
-from puzzleshelf.operators.reshape import named
+from puzzleshelf.operators.reshape import named, stack
 from puzzleshelf.operators.skew import find_hot_keys, lookup
 from puzzleshelf.sources.tables import write_tables
 from puzzleshelf.sources.versions import VersionedFolder
@@ -43,24 +43,35 @@ def dated_value(column: str) -> Column:
     return F.when(sets_column, _dated(EDITABLE_COLUMNS[column]("new_text")))
 
 
-def patched(puzzles: DataFrame, edits: DataFrame) -> DataFrame:
-    """The puzzles that are not deleted, with the latest edit of each cell applied."""
-    latest = edits.groupBy("puzzle_id").agg(
-        F.max(dated_deletion())["value"].alias("is_deleted"),
-        *(F.max(dated_value(name)).alias(f"new_{name}") for name in EDITABLE_COLUMNS),
+def latest_edits(edits: DataFrame, *earlier: DataFrame) -> DataFrame:
+    """Each puzzle's latest ``deletion`` and cell values, among ``earlier`` results as well."""
+    dated = {"deletion": dated_deletion(), **{f"new_{n}": dated_value(n) for n in EDITABLE_COLUMNS}}
+    return (
+        stack([edits.select("puzzle_id", *named(**dated)), *earlier])
+        .groupBy("puzzle_id")
+        .agg(*(F.max(name).alias(name) for name in dated))
     )
+
+
+def with_edits_applied(puzzles: DataFrame, latest: DataFrame) -> DataFrame:
+    """All puzzles with the ``latest_edits`` of their cells, and whether each ``is_deleted``."""
     values = {
         name: F.when(F.isnull(f"new_{name}"), F.col(name)).otherwise(F.col(f"new_{name}.value"))
         for name in EDITABLE_COLUMNS
     }
     return (
         puzzles.join(latest, "puzzle_id", "left")
-        .where("is_deleted IS NOT TRUE")
         .withColumns(values)
-        .select(*puzzles.columns)
+        .select(*puzzles.columns, F.expr("deletion.value IS TRUE AS is_deleted"))
     )
 
 
+def patched(puzzles: DataFrame, edits: DataFrame) -> DataFrame:
+    """The puzzles that are not deleted, with the latest edit of each cell applied."""
+    edited = with_edits_applied(puzzles, latest_edits(edits))
+    return edited.where("NOT is_deleted").drop("is_deleted")
+
+
 def publish_patched(puzzles: DataFrame, edits: DataFrame, root: str) -> DataFrame:
     """Publish the patched puzzles, and return them as read back with their ``n_changed`` columns.
 

@@ -26,8 +26,8 @@ def export_table(
 ) -> None:
     """Write all matching rows, or only the request's page, to the new folder ``path``.
 
-    CSV and JSON lines follow the request's sort across their files. The JSON shapes are cut into
-    documents in key order. ``with_labels`` adds the title of each row's parent.
+    Every format follows the request's sort across its files; the JSON shapes have a document for
+    each page. ``with_labels`` adds the title of each row's parent.
     """
     spec = TABLE_SPECS[table]
     sort = request.sort or spec.sort
@@ -44,7 +44,12 @@ def export_table(
         ordered = rows.orderBy(*paging.sort_order(sort, spec.key)).drop(*request.exclude)
         _LINE_WRITERS[export_format](ordered.withColumnsRenamed(headings), path)
     else:
-        shown = rows.drop(*request.exclude).withColumnsRenamed(headings)
-        key = [headings.get(name, name) for name in spec.key]
-        documents = exports.json_documents(shown, key, [export_format], request.page_size)
-        exports.write_json_documents(documents, path)
+        documents = exports.json_documents(
+            rows.withColumnsRenamed(headings),
+            [headings.get(name, name) for name in spec.key],
+            [export_format],
+            request.page_size,
+            sort._replace(column=headings.get(sort.column, sort.column)),
+            [headings.get(name, name) for name in request.exclude],
+        )
+        exports.write_json_documents(documents.orderBy("page_no"), path)

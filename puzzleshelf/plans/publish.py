@@ -2,42 +2,26 @@
 
 from collections.abc import Mapping
 from datetime import datetime
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from puzzleshelf.functions.display import count_text, thousands
-from puzzleshelf.operators.checks import fingerprint, row_counts
+from puzzleshelf.operators.checks import row_counts
 from puzzleshelf.operators.reshape import each_entry, named, stack, stack_labelled
-from puzzleshelf.plans.catalogue import (
-    Catalogue,
+from puzzleshelf.plans.specs import BUILD_STAMP, CATEGORY_TABLES
+from puzzleshelf.plans.storage import (
     build_time,
-    read_category_tables,
-    read_stamp,
+    write_catalogue,
     write_category_tables,
+    write_laid_out,
     write_stamp,
 )
-from puzzleshelf.plans.specs import CATEGORY_TABLES
 from puzzleshelf.plans.view import listed_puzzles, table_names, wide_view
-from puzzleshelf.session import run_together
-from puzzleshelf.sources.clustering import Clustering, write_clustered
-from puzzleshelf.sources.tables import BASE_TABLES, BaseTables, write_table
+from puzzleshelf.sources.tables import BASE_TABLES, BaseTables, table_path
 from puzzleshelf.sources.versions import VersionedFolder
 
-# Columns with few values lead, so that later ones still form long sorted runs.
-CLUSTERINGS = {
-    "video": Clustering(("super_category", "video_type", "video_date", "video_id")),
-    "video_host": Clustering(("host", "video_id")),
-    "puzzle": Clustering(
-        ("super_category", "puzzle_type", "source_name", "collection_name", "puzzle_id"),
-        bloom_filters=("source_name", "collection_name"),
-    ),
-    "puzzle_subtype": Clustering(("subtype", "puzzle_id")),
-    "puzzle_setter": Clustering(("setter", "puzzle_id")),
-}
-
 
 class Publication(NamedTuple):
     tables: dict[str, DataFrame]
@@ -49,27 +33,15 @@ def publish_categories(base: BaseTables, root: str) -> Publication:
     spark = base.puzzle.sparkSession
     with VersionedFolder(spark, root).new_version() as folder:
         tables = write_category_tables(wide_view(base), folder)
-        write_stamp(spark, folder)
-    return Publication(tables, build_time(read_stamp(spark, folder)))
+        stamp = write_stamp(spark, folder)
+    return Publication(tables, build_time(stamp))
 
 
 def open_categories(spark: SparkSession, root: str) -> Publication:
     """The category tables that readers of ``root`` see, with their build time."""
     folder = VersionedFolder(spark, root).current()
-    return Publication(read_category_tables(spark, folder), build_time(read_stamp(spark, folder)))
-
-
-def manifest(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Each table's row count and fingerprint, and one ``release_token`` over all fingerprints."""
-    per_table = {name: fingerprint(rows) for name, rows in tables.items()}
-    prints = stack_labelled(per_table, "table_name")
-    token = F.sha2(F.to_json("tables"), 256).alias("release_token")
-    return (
-        prints.agg(F.sort_array(F.collect_list(F.struct(*prints.columns))).alias("tables"))
-        .select(F.inline("tables"), token)
-        .withColumn("is_hidden", F.col("table_name").isin(*BASE_TABLES))
-        .select("table_name", "n_rows", "is_hidden", "fingerprint", "release_token")
-    )
+    tables = {name: spark.read.parquet(table_path(folder, name)) for name in CATEGORY_TABLES}
+    return Publication(tables, build_time(spark.read.parquet(table_path(folder, BUILD_STAMP))))
 
 
 def package(base: BaseTables, root: str) -> DataFrame:
@@ -77,11 +49,8 @@ def package(base: BaseTables, root: str) -> DataFrame:
 
     The build time is not part of the token, so caches outlive a rebuild that changed nothing.
     """
-    spark = base.puzzle.sparkSession
-    with VersionedFolder(spark, root).new_version() as folder:
-        stored = write_table(manifest(Catalogue.write(base, folder).tables()), folder, "manifest")
-        write_stamp(spark, folder)
-    return stored
+    with VersionedFolder(base.puzzle.sparkSession, root).new_version() as folder:
+        return write_catalogue(base, folder)
 
 
 def summarise(base: BaseTables) -> DataFrame:
@@ -106,13 +75,8 @@ def summarise(base: BaseTables) -> DataFrame:
 
 def cluster(base: BaseTables, root: str) -> BaseTables:
     """Publish copies of the base tables that are laid out for lookups, as the next version."""
-    spark = base.puzzle.sparkSession
-    with VersionedFolder(spark, root).new_version() as folder:
-        writes = [
-            partial(write_clustered, rows, folder, name, CLUSTERINGS[name])
-            for name, rows in base.by_name().items()
-        ]
-        return BaseTables(*run_together(spark, writes))
+    with VersionedFolder(base.puzzle.sparkSession, root).new_version() as folder:
+        return BaseTables(**write_laid_out(base.by_name(), folder))
 
 
 def lookup_selectivity(base: BaseTables, lookups: Mapping[tuple[str, str], Column]) -> DataFrame:

@@ -14,11 +14,13 @@ from puzzleshelf.sources.scratch import materialize, short_lived_steps
 FETCHES = LoggedTable(
     "fetches",
     "fetch_id bigint, sheet_id bigint, fetched_at timestamp, verdict string, n_records bigint",
+    filed_by="sheet_id",
 )
 RECORDS = LoggedTable(
     "records",
     f"sheet_id bigint, fetch_id bigint, row_no int, {SHEET_SCHEMA}",
     ("sheet_id", "row_no"),
+    filed_by="sheet_id",
 )
 
 
@@ -49,7 +51,7 @@ class LiveSheets:
 
     def refresh(self, fetches: DataFrame) -> None:
         """Take in fetches, in any order. Those seen before are not even parsed."""
-        known = self._log.read(FETCHES)
+        known = self._log.read(FETCHES, matching=fetches.select("sheet_id").distinct())
         with short_lived_steps(fetches.sparkSession):
             arrived = materialize(check_fetches(fetches.join(known, "fetch_id", "anti")))
             if arrived.isEmpty():

@@ -11,7 +11,7 @@ from puzzleshelf.operators.ordering import top_k
 from puzzleshelf.operators.paging import DEFAULT_PAGE_SIZE
 from puzzleshelf.operators.sizing import spread
 from puzzleshelf.operators.skew import lookup
-from puzzleshelf.plans.specs import ALL_FACETS, CATEGORY_TABLES, KEY, TableSpec
+from puzzleshelf.plans.specs import ALL_FACETS, CATEGORY_TABLES, KEY, LIST_COLUMNS, TableSpec
 from puzzleshelf.plans.view import table_names
 
 _QUESTION = ["set_id", "table_name"]
@@ -21,19 +21,24 @@ def _item(facet: Column, value: Column) -> Column:
     return F.concat(facet, F.lit("="), value)
 
 
-def _questions(requests: DataFrame) -> DataFrame:
-    """Each request's selections as ``items``; null if its table does not offer them all."""
-    selections = F.coalesce("selections", F.array())
+def _clicks() -> Column:
+    return F.coalesce("selections", F.array())
+
+
+def _is_valid() -> Column:
+    """Whether a logged request names a category table that offers all its selections."""
 
     def fits(spec: TableSpec) -> Column:
         names = [facet.name for facet in spec.facets]
-        offered = F.forall(selections, lambda s: s["facet"].isin(names) & s["choice"].isNotNull())
+        offered = F.forall(_clicks(), lambda s: s["facet"].isin(names) & s["choice"].isNotNull())
         return (F.col("table_name") == spec.name) & offered
 
-    items = F.when(
-        any_of(map(fits, CATEGORY_TABLES.values())),
-        F.transform(selections, lambda s: _item(s["facet"], s["choice"])),
-    )
+    return F.coalesce(any_of(map(fits, CATEGORY_TABLES.values())), F.lit(False))
+
+
+def _questions(requests: DataFrame) -> DataFrame:
+    """Each request's selections as ``items``; null if its table does not offer them all."""
+    items = F.when(_is_valid(), F.transform(_clicks(), lambda s: _item(s["facet"], s["choice"])))
     return requests.select("request_id", "table_name", items.alias("items")).withColumn(
         "set_id", set_id("items")
     )
@@ -86,3 +91,23 @@ def first_page_per_request(
         )
         .withColumn("place", F.col("place") + 1)
     )
+
+
+def describe_each(requests: DataFrame) -> DataFrame:
+    """Whether each request ``is_valid`` and, if so, the ``description`` that browsing gives it."""
+    list_facets = [facet.name for facet in ALL_FACETS if facet.column in LIST_COLUMNS]
+
+    def clause(selection: Column) -> Column:
+        verb = F.when(selection["facet"].isin(list_facets), "contains").otherwise("=")
+        return F.format_string('%s %s "%s"', selection["facet"], verb, selection["choice"])
+
+    n_clauses, last = F.size("clauses"), F.try_element_at("clauses", F.lit(-1))
+    earlier = F.when(n_clauses > 1, F.array_join(F.slice("clauses", 1, n_clauses - 1), ", "))
+    words = F.when(n_clauses > 0, F.concat(F.lit("where "), F.concat_ws(" and ", earlier, last)))
+    return (
+        requests.withColumn("is_valid", _is_valid())
+        .withColumn("clauses", F.transform(F.array_distinct(_clicks()), clause))
+        .withColumn("description", F.when(F.col("is_valid"), words.otherwise("")))
+        .select("request_id", "is_valid", "description")
+        .distinct()
+    )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from puzzleshelf.functions import links
+from puzzleshelf.functions import ColumnLike, links
 from puzzleshelf.functions.cells import blank_to_null, null_to_blank, sheet_date, whole_number
 from puzzleshelf.operators.ordering import with_position
 from puzzleshelf.operators.reshape import unpivot_slots
@@ -71,9 +71,9 @@ def videos(routed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def puzzles(routed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    return routed.where(is_accepted()).select(
-        *keep,
+def puzzle_columns() -> list[ColumnLike]:
+    """The typed columns of the puzzle that a routed row describes."""
+    return [
         "puzzle_id",
         "puzzle_title",
         F.col("video_type").alias("puzzle_type"),
@@ -84,7 +84,11 @@ def puzzles(routed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         "collection_name",
         sheet_date("gas_date").alias("gas_date"),
         blank_to_null("gas_num").alias("gas_num"),
-    )
+    ]
+
+
+def puzzles(routed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    return routed.where(is_accepted()).select(*keep, *puzzle_columns())
 
 
 def hosts(routed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -5,12 +5,14 @@ from typing import NamedTuple
 
 from puzzleshelf.operators.facets import DEFAULT_FACET_SIZE, Facet
 from puzzleshelf.operators.paging import Sort
+from puzzleshelf.sources.clustering import Clustering
 
 SUDOKU, CROSSWORD, PENCIL = "Sudoku", "Crossword", "Pencil Puzzles"
 LISTED_CATEGORIES = (SUDOKU, CROSSWORD, PENCIL)
 
 WIDE_VIEW = "all_puzzles"
 BUILD_STAMP = "db_metadata"
+MANIFEST = "manifest"
 
 KEY = "puzzle_id"
 
@@ -33,12 +35,23 @@ class ForeignKey(NamedTuple):
     label: str
 
 
-FOREIGN_KEYS = (
-    ForeignKey("video_host", "host", "video_id", "video", "video_title"),
-    ForeignKey("puzzle", "puzzle_id", "video_id", "video", "video_title"),
-    ForeignKey("puzzle_subtype", "subtype", "puzzle_id", "puzzle", "puzzle_title"),
-    ForeignKey("puzzle_setter", "setter", "puzzle_id", "puzzle", "puzzle_title"),
-)
+_HOSTS = ForeignKey("video_host", "host", "video_id", "video", "video_title")
+_PUZZLES = ForeignKey("puzzle", "puzzle_id", "video_id", "video", "video_title")
+_SUBTYPES = ForeignKey("puzzle_subtype", "subtype", "puzzle_id", "puzzle", "puzzle_title")
+_SETTERS = ForeignKey("puzzle_setter", "setter", "puzzle_id", "puzzle", "puzzle_title")
+FOREIGN_KEYS = (_HOSTS, _PUZZLES, _SUBTYPES, _SETTERS)
+
+# Columns with few values lead, so that later ones still form long sorted runs.
+CLUSTERINGS = {
+    "video": Clustering(("super_category", "video_type", "video_date", "video_id")),
+    "video_host": Clustering(("host", "video_id")),
+    "puzzle": Clustering(
+        ("super_category", "puzzle_type", "source_name", "collection_name", "puzzle_id"),
+        bloom_filters=("source_name", "collection_name"),
+    ),
+    "puzzle_subtype": Clustering(("subtype", "puzzle_id")),
+    "puzzle_setter": Clustering(("setter", "puzzle_id")),
+}
 
 # The columns of the wide view, in order, with the headings that exports give them.
 HEADINGS = {
@@ -68,6 +81,7 @@ SETTER = Facet("Setter", "setters")
 CONSTRAINTS = Facet("Constraints", "subtypes")
 LIST_FACETS = (SOLVER, SETTER, CONSTRAINTS)
 ALL_FACETS = (TYPE, *LIST_FACETS)
+FACET_SOURCES = {SOLVER.name: _HOSTS, SETTER.name: _SETTERS, CONSTRAINTS.name: _SUBTYPES}
 FACET_SIZE = 1200
 
 
@@ -87,7 +101,7 @@ class TableSpec:
 class CategorySpec(TableSpec):
     """A category table: the puzzles of one category, if need be only those in or outside GAS.
 
-    Its files are sorted by the columns ``stored_by``, so that a filter on them skips most rows.
+    Its files are sorted by ``stored_by`` and then by id, so that a filter on those skips most rows.
     """
 
     category: str

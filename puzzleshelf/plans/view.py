@@ -1,6 +1,6 @@
 """The wide view over the base tables, and the category tables that are cut from it."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 
 from puzzleshelf.functions.display import display_title, list_text, video_card
 from puzzleshelf.functions.times import ceil_minutes, clock
+from puzzleshelf.operators.facets import Selection
 from puzzleshelf.operators.reshape import collect_children
-from puzzleshelf.operators.skew import lookup
+from puzzleshelf.operators.skew import HotKeys, lookup
 from puzzleshelf.plans.specs import (
     CATEGORY_TABLES,
+    FACET_SOURCES,
     HEADINGS,
     LIST_COLUMNS,
     LISTED_CATEGORIES,
+    PRIMARY_KEYS,
     CategorySpec,
 )
 from puzzleshelf.sources.tables import BaseTables
@@ -38,7 +41,27 @@ def table_names() -> Column:
     return F.array_remove(F.array(*names), "")
 
 
-def puzzle_details(base: BaseTables, wanted: Column, scope: Sequence[str] = ()) -> DataFrame:
+def narrowed(base: BaseTables, selections: Iterable[Selection]) -> BaseTables:
+    """The base tables without the rows of videos and puzzles that lack a selected list value.
+
+    Each value is looked up in its child table, where the filter reaches the files, so that lists
+    are collected only for the parents that remain.
+    """
+    tables = base.by_name()
+    for facet, value in selections:
+        if link := FACET_SOURCES.get(facet):
+            holders = getattr(base, link.child).where(F.col(link.child_value) == value)
+            tables |= {
+                name: rows.join(holders.select(link.column), link.column, "semi")
+                for name, rows in tables.items()
+                if PRIMARY_KEYS[name][0] == link.column
+            }
+    return BaseTables(**tables)
+
+
+def puzzle_details(
+    base: BaseTables, wanted: Column, scope: Sequence[str] = (), hot_videos: HotKeys | None = None
+) -> DataFrame:
     """The ``wanted`` puzzles that have a video, with that video's columns and the three lists.
 
     Each child table is folded into lists before it is joined, so no join multiplies rows, and
@@ -53,7 +76,7 @@ def puzzle_details(base: BaseTables, wanted: Column, scope: Sequence[str] = ())
     puzzles = (
         base.puzzle.where(wanted).join(setters, by_puzzle, "left").join(subtypes, by_puzzle, "left")
     )
-    return lookup(puzzles, videos, by_video, spread_by=["puzzle_id"])
+    return lookup(puzzles, videos, by_video, spread_by=["puzzle_id"], hot=hot_videos)
 
 
 @cache
@@ -66,21 +89,28 @@ def _display_columns() -> dict[str, Column]:
     }
 
 
-def listed_puzzles(
-    base: BaseTables, spec: CategorySpec | None = None, scope: Sequence[str] = ()
-) -> DataFrame:
+def listed_puzzles(base: BaseTables, spec: CategorySpec | None = None) -> DataFrame:
     """The details and display columns of all listed puzzles, or of those in one category table."""
     wanted = belongs_to(spec) if spec else is_listed()
-    return puzzle_details(base, wanted, scope).withColumns(_display_columns())
+    return puzzle_details(base, wanted).withColumns(_display_columns())
 
 
-def wide_view(base: BaseTables, scope: Sequence[str] = ()) -> DataFrame:
-    """Every listed puzzle, with the thirteen columns that users see."""
-    return listed_puzzles(base, scope=scope).select(*scope, *HEADINGS)
+def wide_view(
+    base: BaseTables, scope: Sequence[str] = (), hot_videos: HotKeys | None = None
+) -> DataFrame:
+    """Every listed puzzle, with the thirteen columns that users see.
+
+    Given the videos with very many puzzles, defining the view reads nothing.
+    """
+    details = puzzle_details(base, is_listed(), scope, hot_videos)
+    return details.withColumns(_display_columns()).select(*scope, *HEADINGS)
 
 
-def category_table(base: BaseTables, spec: CategorySpec) -> DataFrame:
-    return listed_puzzles(base, spec).select(*spec.columns)
+def category_table(
+    base: BaseTables, spec: CategorySpec, selections: Iterable[Selection] = ()
+) -> DataFrame:
+    """A category table, computed only as far as a request with these selections can match it."""
+    return listed_puzzles(narrowed(base, selections), spec).select(*spec.columns)
 
 
 def category_tables(wide: DataFrame, scope: Sequence[str] = ()) -> dict[str, DataFrame]:

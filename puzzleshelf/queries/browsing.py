@@ -1,5 +1,6 @@
 """Filter, sort and page the stored catalogue, one request at a time or a whole log at once."""
 
+import json
 from datetime import date
 from functools import partial
 
@@ -14,6 +15,7 @@ from puzzleshelf.operators.reshape import stack, stack_labelled
 from puzzleshelf.plans import browse, requests, saved_filters, view
 from puzzleshelf.plans.browse import BrowseRequest
 from puzzleshelf.plans.catalogue import Catalogue
+from puzzleshelf.plans.request_sql import request_sql
 from puzzleshelf.plans.specs import HIDDEN_COLUMNS, KEY, SUDOKU_PUZZLES
 from puzzleshelf.session import run_together
 from puzzleshelf.sources.scratch import materialize
@@ -46,14 +48,15 @@ def browse_table(spark: SparkSession, data_dir: str) -> DataFrame:
         selections=[Selection("Solver", "Brannoc")],
         sort=Sort("video_date", descending=True),
     )
-    table = view.category_table(read_base_tables(spark, data_dir), SUDOKU_PUZZLES)
-    count, facets, page = browse.browse(
+    base = read_base_tables(spark, data_dir)
+    table = view.category_table(base, SUDOKU_PUZZLES, request.selections)
+    found = browse.browse(
         table.drop(*_PRESENTATION_COLUMNS), SUDOKU_PUZZLES, request, is_stored=False
     )
     sections = [
-        count.withColumns({"section": F.lit("count"), "place": F.lit(1)}),
-        facets.withColumns({"section": F.col("facet"), "label": F.col("facet_value")}),
-        page.withColumns({"section": F.lit("page"), "label": F.col("puzzle_title")}),
+        found.count.withColumns({"section": F.lit("count"), "place": F.lit(1)}),
+        found.facets.withColumns({"section": F.col("facet"), "label": F.col("facet_value")}),
+        found.page.withColumns({"section": F.lit("page"), "label": F.col("puzzle_title")}),
     ]
     return stack(sections).select("section", "place", "label", "n_rows", "is_selected", KEY)
 
@@ -70,7 +73,8 @@ def facet_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     request = BrowseRequest(
         selections=toggle(clicks), exclude=(*HIDDEN_COLUMNS, *_PRESENTATION_COLUMNS)
     )
-    table = view.category_table(read_base_tables(spark, data_dir), SUDOKU_PUZZLES)
+    base = read_base_tables(spark, data_dir)
+    table = view.category_table(base, SUDOKU_PUZZLES, request.selections)
     return view.flattened(browse.matching_rows(table, SUDOKU_PUZZLES, request))
 
 
@@ -102,6 +106,24 @@ def sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return Catalogue.derive(read_base_tables(spark, data_dir)).sql(PUZZLES_OF_A_SOLVER, parameters)
 
 
+def rerun_request_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run a browse request as SQL, and run it again with another constraint as its parameter."""
+    request = BrowseRequest(
+        filters=[Filter("video_date", "gte", "2020-01-01"), Filter("video_minutes", "lte", "90")],
+        selections=[Selection("Solver", "Velmira"), Selection("Constraints", "Lantern Lines")],
+    )
+    catalogue = Catalogue.derive(read_base_tables(spark, data_dir))
+    text, original = request_sql(catalogue.table(SUDOKU_PUZZLES.name), SUDOKU_PUZZLES, request)
+    runs = {"original": original, "edited": {**original, "subtypes_1": '"Quiet" Cages'}}
+    results = {
+        name: catalogue.sql(text, parameters)
+        .select(KEY, "video_date", "video_minutes")
+        .withColumns({"sql_text": F.lit(text), "sql_params": F.lit(json.dumps(parameters))})
+        for name, parameters in runs.items()
+    }
+    return stack_labelled(results, "run_name")
+
+
 def sort_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listed puzzle's position by title, and by length from the longest down."""
     sorts = {
@@ -139,3 +161,8 @@ def request_first_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first page of every logged browse request, for refilling a cache after a rebuild."""
     wide = view.wide_view(read_base_tables(spark, data_dir))
     return requests.first_page_per_request(wide, read_table(spark, data_dir, "browse_requests"))
+
+
+def describe_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged browse request in the words that follow the row count in its page's heading."""
+    return requests.describe_each(read_table(spark, data_dir, "browse_requests"))

@@ -28,7 +28,7 @@ _VALUE = ("facet", "facet_value")
 def _facets_after(
     spark: SparkSession, data_dir: str, spec: CategorySpec, *selections: Selection
 ) -> DataFrame:
-    table = view.category_table(read_base_tables(spark, data_dir), spec)
+    table = view.category_table(read_base_tables(spark, data_dir), spec, selections)
     return browse.browse(table, spec, BrowseRequest(selections=selections)).facets
 
 

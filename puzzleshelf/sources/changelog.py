@@ -1,37 +1,65 @@
-"""Tables that are updated batch by batch, writing only the rows that changed."""
+"""Tables that are updated batch by batch, at a cost that follows the rows a batch touches."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from puzzleshelf.operators.reshape import stack
 from puzzleshelf.operators.skew import lookup
 from puzzleshelf.sources.tables import empty_table, table_path, write_tables
 from puzzleshelf.sources.versions import VersionedFolder
 
-FULL_COPY_EVERY = 16
+BUCKETS = 1024
+MERGE_WIDTH = 4
 
 
 @dataclass(frozen=True)
 class LoggedTable:
-    """Without a ``key``, rows are appended. With one, a row replaces the row of that key."""
+    """Without a ``key``, rows are appended. With one, a row replaces the row of that key.
+
+    Rows are stored in order of a hash bucket of the column ``filed_by``, which must never change
+    for a key. A read for some of its values skips the files and pages of all other buckets.
+    """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
+    filed_by: str | None = None
 
     def with_deletions(self, changed: DataFrame, deleted: DataFrame) -> DataFrame:
         """One batch of changes that also removes the keys of the rows in ``deleted``."""
-        return stack([changed, deleted.select(*self.key, F.lit(True).alias("_deleted"))])
+        identity = dict.fromkeys([*self.key, *filter(None, [self.filed_by])])
+        return stack([changed, deleted.select(*identity, F.lit(True).alias("_deleted"))])
+
+    def bucket(self) -> Column:
+        kind = StructType.fromDDL(self.schema)[self.filed_by].dataType
+        return F.pmod(F.hash(F.col(self.filed_by).cast(kind)), BUCKETS)
+
+
+def _runs(n_batches: int) -> list[int]:
+    """The batches whose folders together hold the first ``n_batches``.
+
+    Like the digits of a counter, every ``MERGE_WIDTH`` runs of one length are merged into one.
+    """
+    last_batches, length = [], 1
+    while n_batches:
+        if n_batches % (length * MERGE_WIDTH):
+            last_batches.append(n_batches - 1)
+            n_batches -= length
+        else:
+            length *= MERGE_WIDTH
+    return last_batches
 
 
 class ChangeLog:
     """A set of tables to which each batch adds its changes at once or not at all.
 
-    Batches are numbered from 0 without gaps, and each writes every table of the set. Keyed tables
-    are written in full every ``FULL_COPY_EVERY`` batches, which bounds what a read has to merge.
+    Batches are numbered from 0 without gaps, and each writes every table of the set. Earlier
+    batches are merged into later ones as the log grows, so a read opens logarithmically many
+    folders and a row is rewritten logarithmically often.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -41,43 +69,56 @@ class ChangeLog:
     def next_batch(self) -> int:
         return self._folder.next_number()
 
+    def _stored(self, table: LoggedTable, runs: Sequence[int]) -> DataFrame:
+        schema = f"{table.schema}, _batch bigint, _deleted boolean, _bucket int"
+        paths = [table_path(run.folder, table.name) for run in self._folder.versions(runs)]
+        return self._spark.read.schema(schema).parquet(*paths)
+
     def read(self, table: LoggedTable, matching: DataFrame | None = None) -> DataFrame:
         """The table as of the last committed batch; empty before the first.
 
         ``matching`` holds distinct values of columns that never change for a key. Rows with other
-        values are left out before the batches are merged, so they are not shuffled for that.
+        values are left out before the batches are merged, and unread if they are filed elsewhere.
         """
-        versions = self._folder.versions()
-        if not versions:
+        runs = _runs(self.next_batch())
+        if not runs:
             return empty_table(self._spark, table.schema)
-        if table.key:
-            versions = versions[-1 - versions[-1].number % FULL_COPY_EVERY :]
-        reader = self._spark.read.schema(f"{table.schema}, _batch bigint, _deleted boolean")
-        rows = reader.parquet(*(table_path(version.folder, table.name) for version in versions))
+        rows = self._stored(table, runs)
+        columns = StructType.fromDDL(table.schema).names
         if matching is not None:
-            identity = table.key or rows.columns
+            if table.filed_by in matching.columns:
+                buckets = matching.agg(F.collect_set(table.bucket())).first()[0]
+                rows = rows.where(f"_bucket IN ({', '.join(map(str, buckets)) or 'NULL'})")
+            identity = table.key or columns
             rows = lookup(rows, matching, matching.columns, "semi", spread_by=identity)
-        if table.key and len(versions) > 1:
+        if table.key and len(runs) > 1:
             rows = _newest(rows, table)
-        return rows.where(F.isnull("_deleted")).drop("_batch", "_deleted")
+        return rows.where(F.isnull("_deleted")).select(*columns)
 
     def commit(self, changes: Mapping[LoggedTable, DataFrame]) -> None:
         """Add the next batch."""
         batch = self.next_batch()
+        remaining = _runs(batch + 1)
+        absorbed = [run for run in _runs(batch) if run not in remaining]
         tables = {}
         for table, changed in changes.items():
-            rows = _in_batch(changed, batch)
-            if table.key and batch and batch % FULL_COPY_EVERY == 0:
-                rows = _newest(stack([rows, _in_batch(self.read(table), batch - 1)]), table)
+            rows = changed.withColumn("_batch", F.lit(batch).cast("bigint"))
+            if absorbed:
+                rows = stack([rows, self._stored(table, absorbed)])
+                rows = _newest(rows, table) if table.key else rows
+                if remaining == [batch]:
+                    # No older run is left for a deletion to apply to.
+                    rows = rows.where(F.isnull("_deleted"))
+            if table.filed_by:
+                rows = rows.withColumn("_bucket", table.bucket())
+                if absorbed:
+                    rows = rows.repartitionByRange("_bucket", F.xxhash64(*rows.columns))
+                rows = rows.sortWithinPartitions("_bucket")
             tables[table.name] = rows
         with self._folder.new_version(batch) as folder:
             write_tables(tables, folder)
 
 
-def _in_batch(rows: DataFrame, batch: int) -> DataFrame:
-    return rows.withColumn("_batch", F.lit(batch).cast("bigint"))
-
-
 def _newest(rows: DataFrame, table: LoggedTable) -> DataFrame:
     age = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc("_batch")))
     return rows.withColumn("_age", age).where("_age = 1").drop("_age")

@@ -1,6 +1,8 @@
 """Lay tables out so that selective reads skip most of the data, in place of indexes."""
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame
 
@@ -20,6 +22,10 @@ class Clustering:
     sort_by: tuple[str, ...]
     bloom_filters: tuple[str, ...] = ()
 
+    def within(self, scope: Sequence[str]) -> Self:
+        """The same layout for each value of the columns ``scope``."""
+        return replace(self, sort_by=(*scope, *self.sort_by))
+
 
 def write_clustered(rows: DataFrame, folder: str, name: str, clustering: Clustering) -> DataFrame:
     """Write a new table in this layout and return it as read back.

@@ -7,11 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from puzzleshelf.functions import quoted
 from puzzleshelf.functions.csv_text import LINE_END, csv_line
 from puzzleshelf.functions.json_text import json_value, to_json
 from puzzleshelf.operators.ordering import with_position
-from puzzleshelf.operators.paging import DEFAULT_PAGE_SIZE, page_of
+from puzzleshelf.operators.paging import DEFAULT_PAGE_SIZE, Sort, page_of, sort_order
 from puzzleshelf.operators.reshape import each_entry, record
+from puzzleshelf.sources.files import list_names, total_bytes, write_text_file
 
 JSON_SHAPES = ("default", "array", "object")
 
@@ -21,7 +23,7 @@ _ROWS_PER_PARTITION = 2**33
 
 def _column(name: str) -> Column:
     """Refer to a column whose name is a heading, with spaces or punctuation in it."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
 
 
 def _is_nested(field: StructField) -> bool:
@@ -32,16 +34,22 @@ def write_csv(rows: DataFrame, path: str) -> None:
     """Write RFC 4180 files, each with a header. Lists and records travel as JSON.
 
     The lines are encoded here, because Spark's CSV writer, when told to end rows with CRLF, also
-    rewrites the line breaks inside cells.
+    rewrites the line breaks inside cells. No rows give one file with just the header.
     """
     cells = [
         to_json(_column(field.name)) if _is_nested(field) else _column(field.name).cast("string")
         for field in rows.schema
     ]
     opens_file = F.monotonically_increasing_id() % _ROWS_PER_PARTITION == 0
-    header = F.when(opens_file, csv_line([F.lit(name) for name in rows.columns]))
-    lines = rows.select(F.concat_ws(LINE_END, header, csv_line(cells)))
+    header = csv_line([F.lit(name) for name in rows.columns])
+    lines = rows.select(F.concat_ws(LINE_END, F.when(opens_file, header), csv_line(cells)))
     lines.write.option("maxRecordsPerFile", 0).text(path, lineSep=LINE_END)
+    spark = rows.sparkSession
+    if total_bytes(spark, path) == 0:
+        parts = [name for name in list_names(spark, path) if name.startswith("part-")]
+        header_text = spark.sql("VALUES (1)").select(header).first()[0]
+        empty_file = min(parts, default="part-00000.txt")
+        write_text_file(spark, f"{path}/{empty_file}", header_text + LINE_END)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -79,13 +87,16 @@ def json_documents(
     key: Sequence[str],
     shapes: Sequence[str] = JSON_SHAPES,
     page_size: int = DEFAULT_PAGE_SIZE,
+    sort: Sort | None = None,
+    exclude: Sequence[str] = (),
 ) -> DataFrame:
-    """Cut the table, in the order of its ``key``, into one JSON document per page and shape.
+    """Cut the table, in the order of ``sort`` or its key, into a JSON document per page and shape.
 
     ``default`` has the column names and one array per row, ``array`` is a list of row objects,
     and ``object`` maps each row's id to its row object. The id is the key as text, or as JSON if
-    the key has several columns.
+    the key has several columns. The columns in ``exclude`` may be sorted by but are not shown.
     """
+    shown = [name for name in rows.columns if name not in exclude]
 
     def enclose(opening: str, parts: Column, closing: str) -> Column:
         return F.concat(F.lit(opening), F.array_join(parts, ","), F.lit(closing))
@@ -96,16 +107,19 @@ def json_documents(
         return to_json(record(**{name: row[name] for name in key}))
 
     def row_array(row: Column) -> Column:
-        return enclose("[", F.array(*(json_value(row[name]) for name in rows.columns)), "]")
+        return enclose("[", F.array(*(json_value(row[name]) for name in shown)), "]")
+
+    def row_object(row: Column) -> Column:
+        return to_json(record(**{name: row[name] for name in shown}))
 
     def keyed_object(row: Column) -> Column:
-        return F.concat(json_value(row_id(row)), F.lit(":"), to_json(row))
+        return F.concat(json_value(row_id(row)), F.lit(":"), row_object(row))
 
     page = F.col("page")
-    preamble = f'{{"columns":{json.dumps(rows.columns)},"rows":['
+    preamble = f'{{"columns":{json.dumps(shown)},"rows":['
     texts = {
         "default": enclose(preamble, F.transform(page, row_array), "]}"),
-        "array": to_json(page),
+        "array": enclose("[", F.transform(page, row_object), "]"),
         "object": enclose("{", F.transform(page, keyed_object), "}"),
     }
     bounds = {
@@ -116,7 +130,7 @@ def json_documents(
     entry = record(position="_position", row=F.struct(*map(_column, rows.columns)))
     documents = each_entry({shape: texts[shape] for shape in shapes}).alias("shape", "json_text")
     return (
-        with_position(rows, [_column(name) for name in key], "_position")
+        with_position(rows, sort_order(sort or Sort(key[0]), key), "_position")
         .groupBy(page_of("_position", page_size).alias("page_no"))
         .agg(F.sort_array(F.collect_list(entry))["row"].alias("page"))
         .withColumns(bounds)
@@ -127,4 +141,6 @@ def json_documents(
 
 def write_json_documents(documents: DataFrame, path: str) -> None:
     """Write each shape to a folder of its own, one document per line."""
-    documents.select("shape", "json_text").write.partitionBy("shape").text(path)
+    # Without a sort that starts with the shape, the writer would add one that mixes the pages.
+    ordered = documents.sortWithinPartitions("shape", "page_no")
+    ordered.select("shape", "json_text").write.partitionBy("shape").text(path)

@@ -1,5 +1,7 @@
 """The few file operations that the library needs, on any file system that Spark can reach."""
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -24,3 +26,23 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 def create_empty_file(spark: SparkSession, path: str) -> None:
     file_system, location = locate(spark, path)
     file_system.create(location, False).close()
+
+
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    file_system, location = locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+def write_text_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a few lines without starting a job."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location, True)) as output:
+        output.write(text.encode())
+
+
+def read_text_file(spark: SparkSession, path: str) -> str:
+    file_system, location = locate(spark, path)
+    if not file_system.exists(location):
+        raise FileNotFoundError(f"{path} does not exist.")
+    with closing(file_system.open(location)) as source:
+        return bytes(source.readAllBytes()).decode()

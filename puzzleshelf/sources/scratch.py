@@ -1,6 +1,5 @@
 """Working space in the cluster's shared checkpoint folder."""
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -17,15 +16,17 @@ _block_steps: ContextVar[str | None] = ContextVar("block_steps", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that ``spark.checkpoint.dir`` names. Only a local session may leave it unset."""
+    """The folder that ``spark.checkpoint.dir`` names.
+
+    Only a local session may leave it unset. It then gets a folder of its own in its warehouse.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="puzzleshelf-"))
-    return context.getCheckpointDir()
+    return _session_folder(spark, spark.conf.get("spark.sql.warehouse.dir"))
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -34,9 +35,9 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 @cache
-def _session_steps(spark: SparkSession) -> str:
-    """A new folder for the session's intermediate tables, removed when the application ends."""
-    folder = new_folder(spark, "steps")
+def _session_folder(spark: SparkSession, parent: str) -> str:
+    """A new folder for this session, which is removed when the application ends."""
+    folder = f"{parent}/puzzleshelf-session-{uuid.uuid4().hex}"
     file_system, location = locate(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
@@ -67,6 +68,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def write_step(rows: DataFrame) -> str:
     """Write an intermediate table and return its path."""
-    path = f"{_block_steps.get() or _session_steps(rows.sparkSession)}/{uuid.uuid4().hex}"
+    spark = rows.sparkSession
+    steps = _block_steps.get() or _session_folder(spark, shared_folder(spark))
+    path = f"{steps}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return path

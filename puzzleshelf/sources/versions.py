@@ -1,7 +1,7 @@
 """Replace several tables at once, by writing each version to a folder of its own."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 
 from puzzleshelf.sources.files import create_empty_file, list_names
 
+_MARKERS_PER_GROUP = 256
+
 
 class Version(NamedTuple):
     number: int
@@ -22,30 +24,47 @@ class VersionedFolder:
 
     A version is published by creating one empty marker file after all its tables are written.
     Nothing is renamed, overwritten or deleted, so this is safe on object stores, and a run that
-    stops midway leaves the previous version in force.
+    stops midway leaves the previous version in force. Markers are filed in numbered groups, so
+    that finding one version does not list all that were ever published.
     """
 
     spark: SparkSession
     root: str
 
-    def versions(self) -> list[Version]:
-        """The published versions, oldest first."""
-        names = list_names(self.spark, f"{self.root}/published")
+    def _groups(self) -> list[int]:
+        return sorted(map(int, list_names(self.spark, f"{self.root}/published")))
+
+    def _in_group(self, group: int) -> list[Version]:
+        names = list_names(self.spark, f"{self.root}/published/{group}")
         return sorted(Version(int(name.partition("-")[0]), f"{self.root}/{name}") for name in names)
 
+    def versions(self, numbers: Collection[int] | None = None) -> list[Version]:
+        """The published versions, or those with the given numbers, oldest first."""
+        if numbers is None:
+            return [version for group in self._groups() for version in self._in_group(group)]
+        groups = sorted({number // _MARKERS_PER_GROUP for number in numbers})
+        return [v for group in groups for v in self._in_group(group) if v.number in numbers]
+
+    def newest(self) -> Version | None:
+        filled = filter(None, map(self._in_group, reversed(self._groups())))
+        return next(filled, [None])[-1]
+
     def next_number(self) -> int:
-        return max((version.number + 1 for version in self.versions()), default=0)
+        newest = self.newest()
+        return newest.number + 1 if newest else 0
 
     def current(self) -> str:
         """The folder of the newest published version."""
-        versions = self.versions()
-        if not versions:
+        newest = self.newest()
+        if not newest:
             raise FileNotFoundError(f"Nothing has been published under {self.root}.")
-        return versions[-1].folder
+        return newest.folder
 
     @contextmanager
     def new_version(self, number: int | None = None) -> Iterator[str]:
         """Give the block an empty folder to fill, and publish it if the block succeeds."""
-        name = f"{self.next_number() if number is None else number:08d}-{uuid.uuid4().hex}"
+        number = self.next_number() if number is None else number
+        name = f"{number:08d}-{uuid.uuid4().hex}"
         yield f"{self.root}/{name}"
-        create_empty_file(self.spark, f"{self.root}/published/{name}")
+        group = number // _MARKERS_PER_GROUP
+        create_empty_file(self.spark, f"{self.root}/published/{group}/{name}")

@@ -71,15 +71,18 @@ class LiveCategoryCounts(LoggedStreamJob):
     """Keep each category's row count current while edits move or delete stored puzzles.
 
     The latest deletion and category are kept per edited puzzle. A batch takes each puzzle that it
-    touches out of its former category and into its present one, so nothing is counted again.
+    touches out of its former category and into its present one, so nothing is counted again. The
+    stored puzzles are read by the first batch only, which files their categories for later lookups.
     """
 
     _DATED = "edited_at: timestamp, edit_id: bigint"
+    STORED = LoggedTable("stored", "puzzle_id bigint, super_category string", filed_by="puzzle_id")
     STATES = LoggedTable(
         "puzzle_states",
         f"puzzle_id bigint, deletion struct<{_DATED}, value: boolean>, "
         f"category struct<{_DATED}, value: string>",
         ("puzzle_id",),
+        filed_by="puzzle_id",
     )
     COUNTS = LoggedTable(
         "category_counts",
@@ -97,9 +100,11 @@ class LiveCategoryCounts(LoggedStreamJob):
 
     def changes(self, batch: DataFrame) -> Mapping[LoggedTable, DataFrame]:
         state = ("deletion", "category")
-        latest = batch.groupBy("puzzle_id").agg(*(F.max(name).alias(name) for name in state))
-        touched = self.settled(latest.join(self._stored, "puzzle_id"))
-        before = self.log.read(self.STATES, matching=touched.select("puzzle_id"))
+        latest = self.settled(batch.groupBy("puzzle_id").agg(*(F.max(n).alias(n) for n in state)))
+        edited = latest.select("puzzle_id")
+        unfiled = self._stored.limit(0) if self.log.next_batch() else self._stored
+        touched = latest.join(self.log.read(self.STORED, edited).unionByName(unfiled), "puzzle_id")
+        before = self.log.read(self.STATES, edited)
         moves = touched.join(
             before.select("puzzle_id", F.struct(*state).alias("before")), "puzzle_id", "left"
         ).withColumn("after", record(**{n: F.greatest(n, f"before.{n}") for n in state}))
@@ -118,7 +123,8 @@ class LiveCategoryCounts(LoggedStreamJob):
             .groupBy("super_category")
             .agg(*(F.sum(name).alias(name) for name in ("n_stored", "n_live", "n_moved_in")))
         )
-        return {self.STATES: moves.select("puzzle_id", "after.*"), self.COUNTS: counts}
+        states = moves.select("puzzle_id", "after.*")
+        return {self.STORED: unfiled, self.STATES: states, self.COUNTS: counts}
 
     def _counts(self) -> DataFrame:
         if self.log.next_batch() > 0:
@@ -140,8 +146,13 @@ class EditSessions(LoggedStreamJob):
     """
 
     _SPAN = "editor_id bigint, first_edit_at timestamp, last_edit_at timestamp, n_edits bigint"
-    VISITS = LoggedTable("visits", f"{_SPAN}, slot bigint, puzzle_id bigint")
-    SESSIONS = LoggedTable("sessions", f"{_SPAN}, n_puzzles bigint", ("editor_id", "first_edit_at"))
+    VISITS = LoggedTable("visits", f"{_SPAN}, slot bigint, puzzle_id bigint", filed_by="slot")
+    SESSIONS = LoggedTable(
+        "sessions",
+        f"{_SPAN}, n_puzzles bigint",
+        ("editor_id", "first_edit_at"),
+        filed_by="editor_id",
+    )
 
     def prepare(self, source: DataFrame) -> DataFrame:
         signed = source.where(F.isnotnull("editor_id"))
@@ -158,16 +169,14 @@ class EditSessions(LoggedStreamJob):
             )
         )
         stored = self.log.read(self.SESSIONS, matching=visits.select("editor_id").distinct())
-        spans = materialize(_spans_of_changed_sessions(stored, visits))
+        spans = materialize(_spans_of_changed_sessions(_sessions_near(stored, visits), visits))
         session = ["editor_id", "session_start"]
         changed = spans.groupBy(*session).agg(*_merged_span())
 
-        slots = F.explode(F.sequence(_slot("first_edit_at"), _slot("last_edit_at"))).alias("slot")
-        # Files with nothing but older visits are skipped by their statistics.
-        earliest = spans.select(F.min(_slot("session_start"))).scalar()
-        all_visits = visits.unionByName(self.log.read(self.VISITS).where(F.col("slot") >= earliest))
+        slots = changed.select(*session, _slots_of_span())
+        earlier_visits = self.log.read(self.VISITS, matching=slots.select("slot").distinct())
         puzzles = (
-            lookup(all_visits, changed.select(*session, slots), _SLOT_KEY, spread_by=["puzzle_id"])
+            lookup(visits.unionByName(earlier_visits), slots, _SLOT_KEY, spread_by=["puzzle_id"])
             .groupBy(*session)
             .agg(F.count_distinct("puzzle_id").alias("n_puzzles"))
         )
@@ -184,6 +193,18 @@ def _slot(timestamp: str) -> Column:
     return period_no(timestamp, SESSION_GAP_SECONDS)
 
 
+def _slots_of_span(margin: int = 0) -> Column:
+    first, last = _slot("first_edit_at") - margin, _slot("last_edit_at") + margin
+    return F.explode(F.sequence(first, last)).alias("slot")
+
+
+def _sessions_near(stored: DataFrame, visits: DataFrame) -> DataFrame:
+    """The stored sessions in or next to a visited slot; no other can be reached by a new edit."""
+    reach = stored.select("*", _slots_of_span(margin=1))
+    visited = visits.select(*_SLOT_KEY).distinct()
+    return reach.join(visited, list(_SLOT_KEY), "semi").drop("slot").distinct()
+
+
 def _merged_span() -> list[Column]:
     return named(
         first_edit_at=F.min("first_edit_at"),

@@ -18,30 +18,26 @@ class StreamJob(ABC):
         self.root = root
 
     @abstractmethod
-    def writers(self, source: DataFrame) -> Mapping[str, DataStreamWriter]:
-        """The job's streaming queries by name, not yet started."""
+    def writer(self, source: DataFrame) -> DataStreamWriter:
+        """The job's streaming query, not yet started."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The answer over all input so far, read from the stored outputs."""
 
-    def start(self, source: DataFrame, every: str | None = None) -> list[StreamingQuery]:
+    def start(self, source: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at an interval such as ``"1 minute"``, or else until the input is used up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return [
-            writer.trigger(**trigger).start(checkpointLocation=f"{self.root}/progress/{name}")
-            for name, writer in self.writers(source).items()
-        ]
+        writer = self.writer(source).trigger(**trigger)
+        return writer.start(checkpointLocation=f"{self.root}/progress")
 
     def catch_up(self, source: DataFrame) -> DataFrame:
         """Process all that has arrived, stop, and return the result."""
-        queries = self.start(source)
+        query = self.start(source)
         try:
-            for query in queries:
-                query.awaitTermination()
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
+            query.stop()
         return self.result()
 
 
@@ -60,9 +56,8 @@ class LoggedStreamJob(StreamJob):
     def changes(self, batch: DataFrame) -> Mapping[LoggedTable, DataFrame]:
         """What one batch of prepared rows changes in each stored table."""
 
-    def writers(self, source: DataFrame) -> Mapping[str, DataStreamWriter]:
-        writer = self.prepare(source).writeStream.outputMode("update")
-        return {"tables": writer.foreachBatch(self._commit)}
+    def writer(self, source: DataFrame) -> DataStreamWriter:
+        return self.prepare(source).writeStream.outputMode("update").foreachBatch(self._commit)
 
     def settled(self, rows: DataFrame) -> DataFrame:
         """Compute rows of a batch once, and go on with them in the job's own session.

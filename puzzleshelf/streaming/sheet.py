@@ -2,53 +2,91 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from puzzleshelf.functions.cells import filled_slots
+from puzzleshelf.functions.cells import filled_slots, is_filled
 from puzzleshelf.functions.links import ACCEPTED
-from puzzleshelf.operators.reshape import each_entry, first_per_key, named, stack_labelled
+from puzzleshelf.operators.reshape import each_entry, first_per_key, named, record, stack_labelled
 from puzzleshelf.operators.skew import lookup
 from puzzleshelf.plans import sheet
 from puzzleshelf.plans.specs import CONSTRAINTS, SETTER
 from puzzleshelf.plans.view import is_listed
 from puzzleshelf.sources.changelog import LoggedTable
-from puzzleshelf.sources.layout import LOADED_COLUMNS, SETTER_SLOTS, SUBTYPE_SLOTS
+from puzzleshelf.sources.layout import AKA_SLOTS, LOADED_COLUMNS, SETTER_SLOTS, SUBTYPE_SLOTS
 from puzzleshelf.sources.scratch import materialize
-from puzzleshelf.sources.tables import table_path
+from puzzleshelf.sources.tables import SCHEMAS
 from puzzleshelf.streaming.jobs import LoggedStreamJob, StreamJob
 
 
 class SheetIngest(StreamJob):
-    """Append puzzles, their constraints and setters, and rejects to four tables exactly once.
+    """Append puzzles, their constraints and setters, and rejects to four outputs exactly once.
 
-    Each table has a file sink of its own, which reads only the columns that it needs.
+    One stream reads each row once and writes all four, each to a folder of its own, in one commit.
+    So a reader never sees the setters of a puzzle that is not there yet.
     """
 
     INPUT_COLUMNS = ("row_no", *LOADED_COLUMNS)
-    OUTPUTS = ("puzzle", "puzzle_subtype", "puzzle_setter", "rejects")
-
-    def writers(self, source: DataFrame) -> Mapping[str, DataStreamWriter]:
-        routed, origin = sheet.route(source), ["row_no", "route", "is_extra"]
-        outputs = (
-            sheet.puzzles(routed, origin),
-            sheet.subtypes(routed, origin),
-            sheet.setters(routed, origin),
-            routed.where(F.col("route") != ACCEPTED).select(*origin, *LOADED_COLUMNS),
+
+    _ORIGIN = ("row_no", "route", "is_extra")
+    OUTPUTS = {
+        "puzzle": ("puzzle.*",),
+        "puzzle_subtype": ("puzzle_id", "subtype"),
+        "puzzle_setter": ("puzzle_id", "setter", "aka"),
+        "rejects": ("cells.*",),
+    }
+
+    def writer(self, source: DataFrame) -> DataStreamWriter:
+        def entry(output: Column, subtype: str = "", setter: str = "", aka: str = "") -> Column:
+            slots = {"subtype": subtype, "setter": setter, "aka": aka}
+            cells = {name: slot or F.lit(None).cast("string") for name, slot in slots.items()}
+            return record(output=output, **cells)
+
+        def if_filled(slot: str, output: str) -> Column:
+            return F.when(accepted & is_filled(slot), output)
+
+        accepted, output = F.col("route") == ACCEPTED, F.col("output")
+        entries = F.array(
+            entry(F.when(accepted, "puzzle").otherwise("rejects")),
+            *(entry(if_filled(slot, "puzzle_subtype"), subtype=slot) for slot in SUBTYPE_SLOTS),
+            *(
+                entry(if_filled(slot, "puzzle_setter"), setter=slot, aka=aka)
+                for slot, aka in zip(SETTER_SLOTS, AKA_SLOTS, strict=True)
+            ),
         )
-        return {
-            name: rows.writeStream.format("parquet").option("path", table_path(self.root, name))
-            for name, rows in zip(self.OUTPUTS, outputs, strict=True)
-        }
+        rows = (
+            sheet.route(source)
+            .select("*", F.inline(entries))
+            .where(output.isNotNull())
+            .select(
+                *(*self._ORIGIN, "output", "puzzle_id", "subtype", "setter", "aka"),
+                F.when(output == "puzzle", F.struct(*sheet.puzzle_columns())).alias("puzzle"),
+                F.when(output == "rejects", F.struct(*LOADED_COLUMNS)).alias("cells"),
+            )
+        )
+        files = rows.writeStream.format("parquet").partitionBy("output")
+        return files.option("path", f"{self.root}/outputs")
+
+    def _outputs(self) -> DataFrame:
+        cells = ", ".join(f"{name} string" for name in LOADED_COLUMNS)
+        schema = (
+            "row_no bigint, route string, is_extra boolean, puzzle_id bigint, "
+            "subtype string, setter string, aka string, "
+            f"puzzle struct<{SCHEMAS['puzzle']}>, cells struct<{cells}>, output string"
+        )
+        return self.spark.read.schema(schema).parquet(f"{self.root}/outputs")
+
+    def table(self, name: str) -> DataFrame:
+        """One of the ``OUTPUTS``, with the sheet row that each of its rows came from."""
+        rows = self._outputs().where(F.col("output") == name)
+        return rows.select(*self._ORIGIN, *self.OUTPUTS[name])
 
     def result(self) -> DataFrame:
-        """What the four tables hold, by route and kind of row."""
-        reader = self.spark.read.schema("row_no bigint, route string, is_extra boolean")
-        outputs = {name: reader.parquet(table_path(self.root, name)) for name in self.OUTPUTS}
+        """What the four outputs hold, by route and kind of row."""
         output = F.col("output")
         return (
-            stack_labelled(outputs, "output")
+            self._outputs()
             .groupBy("route", "is_extra")
             .agg(
                 *named(
@@ -72,10 +110,11 @@ class AttachedExtras(LoggedStreamJob):
     INPUT_COLUMNS = ("row_no", *sheet.ROUTING_CELLS, "video_date")
 
     _PRIMARY = "primary_row_no bigint, video_title string, video_date string"
-    PRIMARIES = LoggedTable("primaries", f"video_id string, {_PRIMARY}", ("video_id",))
-    EXTRAS = LoggedTable(
-        "extras", f"row_no bigint, video_id string, serial_no string, {_PRIMARY}", ("row_no",)
+    _EXTRA = "row_no bigint, video_id string, serial_no string"
+    PRIMARIES = LoggedTable(
+        "primaries", f"video_id string, {_PRIMARY}", ("video_id",), filed_by="video_id"
     )
+    EXTRAS = LoggedTable("extras", f"{_EXTRA}, {_PRIMARY}", ("row_no",), filed_by="video_id")
 
     def prepare(self, source: DataFrame) -> DataFrame:
         accepted = sheet.route(source).where(sheet.is_accepted())

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from puzzleshelf.operators.skew import HOT_ROWS_SETTING
 from puzzleshelf.session import create_session
+from puzzleshelf.sources.scratch import CHECKPOINT_SETTING
 
 pytest.register_assert_rewrite("tests.helpers")
 
@@ -25,10 +26,13 @@ def pytest_addoption(parser) -> None:
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
-    session = create_session(
-        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
-    )
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
+    }
+    session = create_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -36,6 +40,8 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from puzzleshelf.queries import with_shared_definitions
 from puzzleshelf.sources import layout
-from puzzleshelf.sources.tables import BASE_TABLES, SCHEMAS, BaseTables, table_path
+from puzzleshelf.sources.tables import BASE_TABLES, SCHEMAS, BaseTables
 
 WATCH = "https://video.example/watch?"
 EXTRA = f"More {layout.EXTRA_MARKER}"
@@ -128,11 +128,9 @@ def values_of(result: DataFrame, column: str) -> list:
 
 def run_sql(data_dir: str | Path, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(table_path(str(data_dir), name))
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 

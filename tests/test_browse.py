@@ -10,6 +10,7 @@ from puzzleshelf.operators.filters import Filter, FilterError, apply_filters
 from puzzleshelf.operators.paging import Sort
 from puzzleshelf.plans import requests, saved_filters
 from puzzleshelf.plans.browse import BrowseRequest, browse
+from puzzleshelf.plans.request_sql import request_sql
 from puzzleshelf.plans.specs import TableSpec
 from puzzleshelf.plans.view import wide_view
 from tests.helpers import at, base_tables, executed_plan, frame, puzzle, rows_of, values_of, video
@@ -32,6 +33,11 @@ def table(spark):
     return frame(spark, SCHEMA, ROWS)
 
 
+def run_as_sql(table, request: BrowseRequest) -> list:
+    table.createOrReplaceTempView(SPEC.name)
+    return table.sparkSession.sql(*request_sql(table, SPEC, request)).collect()
+
+
 @pytest.mark.parametrize(
     "line, expected",
     [
@@ -62,6 +68,22 @@ def table(spark):
 )
 def test_filters(table, line, expected):
     assert values_of(apply_filters(table, [Filter(*line)]), "puzzle_id") == expected
+    as_sql = run_as_sql(table, BrowseRequest(filters=[Filter(*line)]))
+    assert [row.puzzle_id for row in as_sql] == expected[::-1]
+
+
+def test_a_whole_request_as_sql_gives_the_rows_and_order_of_browsing(table):
+    request = BrowseRequest(
+        filters=[Filter("title", "ne", "' OR 1 = 1 --"), Filter("title", "ne", ":n_1")],
+        selections=[Selection("Tags", "a")],
+        where=["n = 9 OR n IS DISTINCT FROM 9 -- always"],
+        exclude=["n", "day"],
+        sort=Sort("n"),
+    )
+    page = browse(table, SPEC, request).page.select("puzzle_id", "title", "tags").collect()
+    assert run_as_sql(table, request) == page and [row.puzzle_id for row in page] == [5, 2, 1]
+    by_day = BrowseRequest(added_facets=["day"], selections=[Selection("day", "2023-01-01")])
+    assert [row.puzzle_id for row in run_as_sql(table, by_day)] == [4, 1]
 
 
 @pytest.mark.parametrize(
@@ -125,7 +147,7 @@ def test_shortlist_and_search(table):
 def test_pages_in_sequence_equal_the_full_order(table, sort, key, size, expected):
     table = table.withColumn("is_odd", table.puzzle_id % 2)
     pages = [paging.page(table, sort, key, size)]
-    while cursor := paging.next_cursor(pages[-1], sort, key):
+    while cursor := paging.next_cursor(pages[-1]):
         pages.append(paging.page(table, sort, key, size, cursor))
     found = [[row[1] for row in rows_of(page, "place", "puzzle_id")] for page in pages]
     assert found == [expected[start : start + size] for start in range(0, len(ROWS), size)]
@@ -140,8 +162,10 @@ def test_count_facets_and_page_share_their_rows(table):
         sort=Sort("n"),
         page_size=1,
     )
-    count, values, page = browse(table, SPEC, request)
-    assert rows_of(count) == [(2,)]
+    found = browse(table, SPEC, request)
+    values, page = found.facets, found.page
+    assert rows_of(found.count) == [(2,)]
+    assert found.heading() == '2 rows where day is not null, Tags contains "a" and n > 0 OR false'
     assert rows_of(values.where("is_selected"), "facet_value", "n_rows") == [("a", 2)]
     assert rows_of(page, "puzzle_id", "has_next") == [(2, True)] and "n" not in page.columns
     unfaceted = browse(table, TableSpec("plain"), BrowseRequest(page_size=2))

@@ -2,17 +2,21 @@
 
 from datetime import UTC, datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
-from puzzleshelf.plans import build, headers, publish, sheet
-from puzzleshelf.plans.catalogue import Catalogue, build_time
-from puzzleshelf.plans.specs import CATEGORY_TABLES
+from puzzleshelf.plans import build, headers, publish, sheet, storage
+from puzzleshelf.plans.browse import BrowseRequest
+from puzzleshelf.plans.catalogue import Catalogue
+from puzzleshelf.plans.specs import CATEGORY_TABLES, CLUSTERINGS
+from puzzleshelf.plans.storage import build_time
 from puzzleshelf.sources.tables import BASE_TABLES, table_path
 from puzzleshelf.sources.versions import VersionedFolder
 from tests.helpers import (
     EXTRA,
     WATCH,
     base_tables,
+    executed_plan,
     frame,
     numbered,
     payload,
@@ -99,6 +103,44 @@ def test_extras_inherit_from_their_video(spark, built):
     ]
 
 
+def test_rejects_keep_all_their_cells(spark, built):
+    stored = pq.read_table(table_path(VersionedFolder(spark, built[0]).current(), "rejects"))
+    assert stored.sort_by("row_no").to_pylist() == [
+        {**row, "reason": reason} for row, reason in zip(numbered(ROWS)[6:], ["short", "bad_link"])
+    ]
+
+
+def test_tables_are_stored_sorted_for_their_lookups(spark, built):
+    orders = {name: layout.sort_by for name, layout in CLUSTERINGS.items()}
+    for name, order in {**orders, "sudoku_puzzles": ["puzzle_id"]}.items():
+        stored = pq.read_table(table_path(VersionedFolder(spark, built[0]).current(), name))
+        assert stored == stored.sort_by([(column, "ascending") for column in order])
+
+
+def test_opening_runs_no_job_and_counts_come_from_the_manifest(spark, built, as_if_large):
+    jobs = spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs
+    before = jobs()
+    catalogue = Catalogue.open(spark, built[0])
+    catalogue.register_views()
+    found = catalogue.browse("all_puzzles", BrowseRequest())
+    assert jobs() == before
+    assert all("manifest" in file for file in found.count.inputFiles())
+    assert found.heading() == "6 rows"
+
+
+def test_a_large_build_joins_the_sheet_only_once(spark, root, as_if_large, monkeypatch):
+    plans, writer = [], type(spark.range(1).write)
+    write = writer.parquet
+
+    def record_plan(self, *arguments) -> None:
+        plans.append(executed_plan(self._df))
+        write(self, *arguments)
+
+    monkeypatch.setattr(writer, "parquet", record_plan)
+    build.build(frame(spark, "sheet_rows", numbered(ROWS * 2)), root)
+    assert "".join(plans).count("Join [row_no") == 1
+
+
 def test_the_stamp_is_the_build_time_in_utc(spark, built, configure):
     configure({"spark.sql.session.timeZone": "Asia/Kathmandu"})
     stamp = build_time(Catalogue.open(spark, built[0]).sql("SELECT * FROM db_metadata"))
@@ -127,7 +169,7 @@ def test_a_stopped_publication_is_invisible_until_it_is_run_again(spark, root, m
 
 
 def test_a_build_that_stops_leaves_the_previous_one(spark, built, monkeypatch):
-    monkeypatch.setattr(build, "write_stamp", stop)
+    monkeypatch.setattr(storage, "write_stamp", stop)
     with pytest.raises(OSError):
         build.build(frame(spark, "sheet_rows", numbered(ROWS[:2])), built[0])
     assert Catalogue.open(spark, built[0]).table("sudoku_puzzles").count() == 4
@@ -225,5 +267,15 @@ def test_each_sheet_is_built_in_full_or_not_at_all(spark, root):
     assert values_of(stored("puzzle"), "id") == [0] * 8 + [1]
     same_serial = stored("sudoku_puzzles").where("puzzle_id = 1")
     assert rows_of(same_serial, "id", "solvers") == [(0, ["Al", "Bo"]), (1, ["Cy"])]
+    for sheet_id, solvers in ((0, ["Al", "Bo"]), ("1", ["Cy"])):
+        catalogue = Catalogue.open(spark, root, sheet_id)
+        assert values_of(catalogue.wide.where("puzzle_id = 1"), "solvers") == [solvers]
+        parts = [catalogue.table(f"{kind}_puzzles") for kind in ("sudoku", "pencil", "crossword")]
+        assert catalogue.wide.count() == sum(part.count() for part in parts)
+        assert "id" not in catalogue.wide.columns
+    assert values_of(Catalogue.open(spark, root, 2).manifest, "n_rows") == [0] * 10
+    for unbuilt in (None, 3, "x"):
+        with pytest.raises(ValueError):
+            Catalogue.open(spark, root, unbuilt)
     warnings = stored("link_warnings").where("id = 0")
     assert values_of(warnings, "video_link") == ["https://video.example/E"]

@@ -1,5 +1,7 @@
 import csv
 import json
+import re
+import shlex
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -29,10 +31,19 @@ def lines_in(folder: str) -> list[str]:
 
 
 def test_browse_a_second_page(catalogue, capsys):
-    main(["browse", catalogue, "sudoku_puzzles", "--select", "Solver", "Al", "--after-key", "2"])
+    request = ["browse", catalogue, "sudoku_puzzles", "--select", "Solver", "Al", "--page-size=1"]
+    main(request)
+    first = capsys.readouterr().out
+    assert first.startswith('2 rows where Solver contains "Al"\n')
+    main([*request, *shlex.split(re.search("Next page: (.*)", first)[1]), "--show-sql"])
     shown = capsys.readouterr().out
-    assert "Arrow" in shown and "Otter" in shown
-    assert "Heron" not in shown and "Badger" not in shown
+    assert "Arrow" in shown and "Otter" in shown and "--param solvers_1 Al" in shown
+    assert "Heron" not in shown and "Badger" not in shown and "Next page" not in shown
+
+
+def test_list_the_tables(catalogue, capsys):
+    main(["tables", catalogue])
+    assert re.search(r"\|sudoku_puzzles *\|3 *\|false *\|[0-9a-f]{64}", capsys.readouterr().out)
 
 
 def test_search_a_facet(catalogue, capsys):
@@ -69,8 +80,9 @@ def test_sql_with_a_parameter(spark, catalogue, root):
 def test_build_a_folder_of_files(spark, tmp_path, root, capsys):
     files = tmp_path / "files"
     files.mkdir()
-    with (files / "good.csv").open("w", newline="") as file:
-        csv.writer(file).writerows([[], HEADER, *(row.values() for row in ROWS)])
+    for name, rows in (("good", ROWS), ("other", [sheet_row(1, "v=A", puzzle_title="Stoat")])):
+        with (files / f"{name}.csv").open("w", newline="") as file:
+            csv.writer(file).writerows([[], HEADER, *(row.values() for row in rows)])
     # Not UTF-8; made up for the test.
     (files / "bad.csv").write_bytes(b"\xff\xfe")
     main(["build-files", str(files), root, "--format", "csv"])
@@ -78,6 +90,13 @@ def test_build_a_folder_of_files(spark, tmp_path, root, capsys):
     assert any("good.csv" in line and "|built" in line for line in lines)
     assert any("bad.csv" in line and "|unreadable" in line for line in lines)
 
+    [other] = (line.split("|")[1].strip() for line in lines if "other.csv" in line)
+    main(["browse", root, "all_puzzles", "--sheet", other])
+    shown = capsys.readouterr().out
+    assert shown.startswith("1 row\n") and "Stoat" in shown and "Otter" not in shown
+    with pytest.raises(SystemExit, match="choose one by its file"):
+        main(["browse", root, "all_puzzles"])
+
 
 def test_mistakes_end_with_a_message(catalogue, root):
     with pytest.raises(SystemExit, match="Unknown column 'rating'"):

@@ -3,7 +3,7 @@
 import pytest
 
 from puzzleshelf.operators.paging import Cursor, Sort, page
-from puzzleshelf.queries import publishing, reports, sheet
+from puzzleshelf.queries import browsing, publishing, quality, reports, sheet
 from puzzleshelf.sources.tables import read_table
 from tests.helpers import executed_plan
 
@@ -37,3 +37,14 @@ def test_a_cursor_reaches_the_scan(spark, data_dir):
     after = Cursor("Sudoku", [50])
     plan = executed_plan(page(puzzles, Sort("puzzle_type"), ["puzzle_id"], after=after))
     assert "GreaterThan(puzzle_type,Sudoku)" in plan and "TakeOrderedAndProject" in plan
+
+
+def test_selections_reach_the_scans_of_the_child_tables(spark, data_dir, as_if_large):
+    plan = executed_plan(browsing.facet_drilldown(spark, data_dir))
+    for selection in ("host,Brannoc", "subtype,Lantern Lines", "subtype,Pebble Loops"):
+        assert f"EqualTo({selection})" in plan
+
+
+def test_all_keys_are_checked_in_one_scan_and_one_shuffle(spark, data_dir):
+    plan = executed_plan(quality.key_check(spark, data_dir))
+    assert plan.count("FileScan") == plan.count("Exchange") == 1

@@ -2,6 +2,7 @@
 
 import csv
 import json
+import re
 from datetime import date
 from itertools import product
 from pathlib import Path
@@ -11,12 +12,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from puzzleshelf.sources import changelog, exports, scratch
+from puzzleshelf.sources import changelog, exports, scratch, versions
 from puzzleshelf.sources.changelog import ChangeLog, LoggedTable
 from puzzleshelf.sources.clustering import Clustering, write_clustered
 from puzzleshelf.sources.tables import table_path, write_table
 from puzzleshelf.sources.versions import VersionedFolder
-from tests.helpers import frame, rows_of
+from tests.helpers import executed_plan, frame, rows_of
 
 # Awkward titles, made up for the tests.
 TITLES = ["a\nb", "a\r\nb", "x\r", " pad ", '"q", r', "back\\", '\\"', "#1", "é😀\u2028", None]
@@ -37,6 +38,12 @@ def test_csv_is_standard_and_reads_back_unharmed(spark, root):
     assert titles == {row[0]: row[1] or "" for row in ROWS}
 
 
+def test_a_csv_export_of_no_rows_has_its_header(spark, root):
+    exports.write_csv(frame(spark, SCHEMA, ROWS).where("Id < 0"), root)
+    written = [path.read_bytes() for path in Path(root).glob("part-*")]
+    assert written == [b"Id,A. Title,Date,Tags,Card\r\n"]
+
+
 def test_ndjson_keeps_nulls_and_one_line_per_row(spark, root):
     table = frame(spark, SCHEMA, ROWS)
     exports.write_ndjson(table, root)
@@ -80,23 +87,23 @@ def test_tables_are_never_overwritten(spark, root):
 
 
 def test_only_finished_versions_are_visible(spark, root):
-    versions = VersionedFolder(spark, root)
-    with versions.new_version() as first, pytest.raises(FileNotFoundError):
-        versions.current()
-    with pytest.raises(OSError), versions.new_version():
+    folder = VersionedFolder(spark, root)
+    with folder.new_version() as first, pytest.raises(FileNotFoundError):
+        folder.current()
+    with pytest.raises(OSError), folder.new_version():
         raise OSError("stopped by the test")
-    assert versions.current() == first
-    with versions.new_version() as second:
-        assert versions.current() == first
-    assert versions.versions() == [(0, first), (1, second)]
+    assert folder.current() == first
+    with folder.new_version() as second:
+        assert folder.current() == first
+    assert folder.versions() == [(0, first), (1, second)]
 
 
-def test_a_change_log_merges_across_full_copies(spark, root, monkeypatch):
-    monkeypatch.setattr(changelog, "FULL_COPY_EVERY", 3)
+def test_a_change_log_keeps_updates_and_deletions_across_merges(spark, root, monkeypatch):
+    monkeypatch.setattr(changelog, "MERGE_WIDTH", 2)
     keyed = LoggedTable("keyed", "id int, batch int", ("id",))
     appended = LoggedTable("appended", "id int, batch int")
     log, expected = ChangeLog(spark, root), {}
-    for batch in range(5):
+    for batch in range(7):
         assert rows_of(log.read(keyed)) == sorted(expected.items())
         rows = [(batch, batch), (10 + batch, batch), (99, batch)]
         changed, deleted = frame(spark, keyed.schema, rows), frame(spark, "id int", [(batch - 2,)])
@@ -105,7 +112,26 @@ def test_a_change_log_merges_across_full_copies(spark, root, monkeypatch):
         expected.pop(batch - 2, None)
     assert rows_of(log.read(keyed)) == sorted(expected.items())
     assert rows_of(log.read(keyed, frame(spark, "id int", [(1,), (10,)]))) == [(10, 0)]
-    assert log.read(appended).count() == 15
+    assert log.read(appended).count() == 21
+
+
+def test_a_long_change_log_reads_few_folders_and_buckets(spark, root, configure, monkeypatch):
+    configure({"spark.sql.maxMetadataStringLength": "10000"})
+    monkeypatch.setattr(versions, "_MARKERS_PER_GROUP", 7)
+    table, log = LoggedTable("appended", "id bigint", filed_by="id"), ChangeLog(spark, root)
+    for batch in range(40):
+        log.commit({table: spark.range(batch, batch + 1, numPartitions=1)})
+    assert rows_of(log.read(table)) == list(zip(range(40)))
+    assert len({file.rpartition("/")[0] for file in log.read(table).inputFiles()}) == 4
+    touched = log.read(table, matching=frame(spark, "id int", [(3,), (38,)]))
+    assert rows_of(touched) == [(3,), (38,)]
+    assert re.search(r"PushedFilters: \[.*In\(_bucket, \[\d+,\d+\]", executed_plan(touched))
+
+
+def test_a_local_session_without_a_shared_folder_works_in_its_warehouse(spark, root, monkeypatch):
+    monkeypatch.setattr(type(spark), "conf", property(lambda _: {"spark.sql.warehouse.dir": root}))
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    assert scratch.shared_folder(spark).startswith(f"{root}/")
 
 
 def test_short_lived_steps_remove_only_their_own_tables(spark):

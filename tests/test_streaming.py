@@ -12,7 +12,7 @@ from puzzleshelf.sources import versions
 from puzzleshelf.streaming.edits import EditSessions, HourlyEdits, LiveCategoryCounts
 from puzzleshelf.streaming.requests import TrendingSelections
 from puzzleshelf.streaming.sheet import AttachedExtras, LiveFacetCounts, SheetIngest
-from puzzleshelf.streaming.sources import read_inbox
+from puzzleshelf.streaming.sources import read_inbox, replay
 from tests.helpers import EXTRA, arrow_table, at, edit, frame, puzzle, rows_of, sheet_row
 
 
@@ -32,13 +32,33 @@ def deliver(spark, configure, tmp_path: Path):
     return run
 
 
-def test_ingest_appends_each_row_once(deliver):
+def test_ingest_appends_each_row_once(spark, tmp_path, deliver):
     send = partial(deliver, SheetIngest, "sheet_rows")
     row = sheet_row(1, "v=A", subtype_1="a", subtype_2="a", setter_3="Sam")
     assert send() == []
     send({**row, "row_no": 5}, {**row, "row_no": 6, "video_link": None})
     send({**row, "row_no": 2})
     assert send() == [("accepted", False, 2, 4, 2, 2, 5), ("bad_link", False, 1, 0, 0, 6, 6)]
+    table = SheetIngest(spark, str(tmp_path / "job")).table
+    assert rows_of(table("puzzle"), "row_no", "puzzle_id", "video_id") == [(2, 1, "A"), (5, 1, "A")]
+    assert rows_of(table("puzzle_subtype"), "puzzle_id", "subtype") == [(1, "a")] * 4
+    assert rows_of(table("puzzle_setter"), "puzzle_id", "setter", "aka") == [(1, "Sam", "")] * 2
+    assert rows_of(table("rejects"), "row_no", "setter_3") == [(6, "Sam")]
+    assert len([*(tmp_path / "job").rglob("commits")]) == 1
+
+
+def test_a_table_of_many_files_is_replayed_in_place(spark, tmp_path, root):
+    table = tmp_path / "sheet_rows.parquet"
+    table.mkdir()
+    for number in range(7):
+        rows = arrow_table("sheet_rows", [sheet_row(number, "v=A", row_no=number)])
+        pq.write_table(rows, table / f"{number}.parquet")
+    job = SheetIngest(spark, root)
+    query = job.start(replay(spark, str(tmp_path), "sheet_rows", job.INPUT_COLUMNS))
+    query.awaitTermination()
+    assert [batch.numInputRows for batch in query.recentProgress] == [2, 2, 2, 1]
+    assert str(table) in query.lastProgress.sources[0].description
+    assert rows_of(job.result()) == [("accepted", False, 7, 0, 0, 0, 6)]
 
 
 def test_extras_wait_for_their_primary_and_follow_a_better_one(deliver):
