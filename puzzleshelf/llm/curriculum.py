@@ -2,7 +2,8 @@
 
 A source's schedule lists its weight at evenly spaced moments from the start of training to its end,
 and is linear in between. The area under it sets the source's share of all words. The area up to a
-moment sets how much of that share is due by then, and inverting this gives each document its moment.
+moment sets how much of that share is due by then, and inverting this gives each document its
+moment.
 """
 
 import math
@@ -25,8 +26,9 @@ _SLICES_PER_PARTITION = 4
 class Mix(NamedTuple):
     """A planned mix, without the texts.
 
-    ``documents`` has every input row with its ``size``, ``source_size`` and its source's ``target``.
-    ``draws`` has a row each time one is taken, with the ``epoch`` and its ``position`` from 0 to 1.
+    ``documents`` has every input row with its ``size``, ``source_size`` and its source's
+    ``target``. ``draws`` has a row each time one is taken, with the ``epoch`` and its ``position``
+    from 0 to 1.
     """
 
     documents: DataFrame
@@ -166,9 +168,10 @@ def plan_mix(
     """Decide how often and when each document is trained on.
 
     ``schedules`` has a ``source`` and its ``weights``. The sources share ``budget`` times the words
-    of the corpus by their mean weight. None gives more than ``max_epochs`` times its own words; what
-    it cannot give is shared among the others. Each epoch goes through a source in another order,
-    fixed by ``seed``. Documents stay whole, so a target is missed by half a document at most.
+    of the corpus by their mean weight. None gives more than ``max_epochs`` times its own words;
+    what it cannot give is shared among the others. Each epoch goes through a source in another
+    order, fixed by ``seed``. Documents stay whole, so a target is missed by half a document at
+    most.
 
     Null is a source like any other, and a source without a schedule gives nothing. A document
     without words, or with null text, is never drawn. Repeated rows and rows without an id are

@@ -4,6 +4,7 @@ A spaced seed is a mask that ignores some positions of a run of words. The masks
 that wherever the replaced words fall in a window, one mask fits around them.
 """
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
@@ -40,8 +41,8 @@ class OverlapRule:
     masks: tuple[str, ...] = ("1111111", "1110010111", "10101110011")
 
     def __post_init__(self) -> None:
-        if any(set(mask) - set("01") or "1" not in mask or len(mask) > self.window for mask in self.masks):
-            raise ValueError("A mask consists of ones and zeros, and must fit into the window.")
+        if not all(re.fullmatch("1([01]*1)?", m) and len(m) <= self.window for m in self.masks):
+            raise ValueError("A mask has ones and zeros, a one at each end, and fits the window.")
         placements = [
             {shift + place for place in self.compared_places(mask)}
             for mask in self.masks
@@ -153,10 +154,8 @@ def _verify(hits: pa.RecordBatch, rule: OverlapRule) -> pa.RecordBatch:
 def _overlaps(texts: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
     """Verified stretches, from ``first_word`` to ``last_word``, of a ``key`` and an ``item_id``."""
     items = materialize(_seeds(ids_and_texts(benchmark, "item_id", "text"), rule))
-    hits = _seeds(texts, rule, _filter_of(items)).join(
-        items.select("seed", *named(item_id="key.doc_id", item_words="n_words", item_context="context")),
-        "seed",
-    )
+    of_item = named(item_id="key.doc_id", item_words="n_words", item_context="context")
+    hits = _seeds(texts, rule, _filter_of(items)).join(items.select("seed", *of_item), "seed")
     key_type = hits.schema["key"].dataType.simpleString()
     return hits.drop("seed", "n_words").mapInArrow(
         lambda batches: (_verify(batch, rule) for batch in batches),
@@ -184,7 +183,8 @@ def contamination(
     ignored. An empty benchmark leaves all rows clean, and an empty table gives no rows.
     """
     overlaps = _overlaps(texts_on_all_cores(docs, id_column, text_column), benchmark, rule)
-    earlier = Window.partitionBy("key").orderBy("first_word").rowsBetween(Window.unboundedPreceding, -1)
+    in_text = Window.partitionBy("key").orderBy("first_word")
+    earlier = in_text.rowsBetween(Window.unboundedPreceding, -1)
     first_new = F.greatest("first_word", F.max("last_word").over(earlier) + 1)
     found = (
         overlaps.distinct()

@@ -37,8 +37,8 @@ def _splits_at_words(settings: dict) -> bool:
 class Encoder:
     """Gives exactly the tokenizer's ids, without added special tokens, padding or truncation.
 
-    For byte-level BPE, texts are cut where no token can span, and the ids of each distinct piece are
-    remembered, up to a bounded size. Any other tokenizer is given the whole texts.
+    For byte-level BPE, texts are cut where no token can span, and the ids of each distinct piece
+    are remembered, up to a bounded size. Any other tokenizer is given the whole texts.
     """
 
     def __init__(self, definition: str) -> None:

@@ -26,7 +26,7 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _CONTAINERS = {"center", "div", "dl", "ol", "section", "table", "td", "ul"}
 _FURNITURE = {"aside", "button", "dialog", "footer", "menu", "nav", "select"}
-_FURNITURE_ROLES = {"alert", "banner", "complementary", "contentinfo", "dialog", "navigation", "search"}
+_FURNITURE_ROLES = set("alert banner complementary contentinfo dialog navigation search".split())
 _BLOCKS = {
     *_HEADINGS,
     *_CONTAINERS,
@@ -137,7 +137,8 @@ class Page:
     def _open(self, tag: str, attributes: str) -> None:
         parent, words, role, hidden = self._current, set(), None, False
         if attributes:
-            values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+            found = _ATTRIBUTE.findall(attributes)
+            values = {name.lower(): "".join(value) for name, *value in found}
             names = f"{values.get('class', '')} {values.get('id', '')}"
             words, role = {word.lower() for word in _NAME_WORD.findall(names)}, values.get("role")
             hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
@@ -162,7 +163,7 @@ class Page:
         self.elements.append(self._current)
 
     def _settle_furniture(self) -> None:
-        """A name such as "with-sidebar" does not count against a wrapper of the page's substance."""
+        """A name such as "with-sidebar" does not count against a wrapper of the whole story."""
         root, *others = self.elements
         for element in reversed(others):
             if not element.furniture:

@@ -58,11 +58,13 @@ def _training_windows(
     text = F.col("text").cast("binary")
     room = F.greatest(F.length(text) - size + 1, F.lit(1))
     wanted = F.least(F.ceil(F.length(text) / size), F.lit(windows_per_row))
-    # The bytes are a column of their own, as a cast inside the lambda would run for each window.
-    windows = F.transform(
-        F.sequence(F.lit(1), "wanted"),
-        lambda i: F.substring("bytes", (F.pmod(F.xxhash64("lot", i), "room") + 1).cast("int"), size),
-    )
+
+    def window(number: Column) -> Column:
+        # The bytes are a column of their own, since a cast here would run for each window.
+        start = F.pmod(F.xxhash64("lot", number), "room") + 1
+        return F.substring("bytes", start.cast("int"), size)
+
+    windows = F.transform(F.sequence(F.lit(1), "wanted"), window)
     candidates = (
         labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
         .select("lang", *named(bytes=text, lot=F.xxhash64("text"), room=room, wanted=wanted))

@@ -18,7 +18,8 @@ class Adam:
         rate = self.rate * (1 - self.taken / self.steps)
         self.taken += 1
         rate *= (1 - _SQUARE_DECAY**self.taken) ** 0.5 / (1 - _MEAN_DECAY**self.taken)
-        for values, mean, square, slope in zip(self.parameters, self.means, self.squares, gradients):
+        states = zip(self.parameters, self.means, self.squares, gradients, strict=True)
+        for values, mean, square, slope in states:
             mean += (1 - _MEAN_DECAY) * (slope - mean)
             square += (1 - _SQUARE_DECAY) * (slope * slope - square)
             values -= rate * mean / (np.sqrt(square) + 1e-8)

@@ -22,7 +22,7 @@ from puzzleshelf.sources.tables import table_path
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2
 END_OF_DOCUMENT_ID = 2
-# On average the sources weigh 3, 1 and 2: the first fades, the second grows, the third peaks midway.
+# On average the sources weigh 3, 1 and 2: the first fades, the second grows, the third has a peak.
 WEIGHT_SCHEDULES = ((4, 2), (0.5, 1.5), (1.5, 2.5, 1.5))
 
 EXACT_COPY_GROUPS_SQL = """
@@ -45,7 +45,7 @@ def read_corpus_table(spark: SparkSession, sf_dir: str, name: str = "documents")
     return spark.read.parquet(table_path(sf_dir, name))
 
 
-def default_tokenizer_file() -> str:
+def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
@@ -120,11 +120,11 @@ def exact_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store all documents as token ids in order of id, and describe each as it is read back."""
     store = TokenStore(spark, new_folder(spark, "tokens"))
-    store.write(read_corpus_table(spark, sf_dir), default_tokenizer_file(), end_id=END_OF_DOCUMENT_ID)
+    store.write(read_corpus_table(spark, sf_dir), tokenizer_file(), end_id=END_OF_DOCUMENT_ID)
     return with_checksums(store.documents())
 
 
 def benchmark_overlaps(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Whether each document holds a benchmark passage: 11 of 13 words in a row agree with an item."""
+    """Whether each document holds a benchmark passage, with 11 of 13 words in a row agreeing."""
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
     return contamination(read_corpus_table(spark, sf_dir), benchmark)

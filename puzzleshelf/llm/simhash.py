@@ -123,9 +123,11 @@ def close_links(fingerprints: DataFrame, max_distance: int, crowd: int = 32) ->
 
     sparse = matches.where("NOT crowded")
     candidates = members(sparse)
+    lows = candidates.select("first", *named(low="value", src="fingerprint"))
+    highs = candidates.select("first", *named(high="value", dst="fingerprint"))
     verified = (
-        sparse.join(candidates.selectExpr("first", "value low", "fingerprint src"), ["first", "low"])
-        .join(candidates.selectExpr("first", "value high", "fingerprint dst"), ["first", "high"])
+        sparse.join(lows, ["first", "low"])
+        .join(highs, ["first", "high"])
         .where(f"(low <> high OR src < dst) AND bit_count(src ^ dst) <= {max_distance}")
         .select("src", "dst")
     )

@@ -150,7 +150,7 @@ def _style_nodes(pages: DataFrame, rule: NoiseRule) -> DataFrame:
             *_NODE,
             *("of_article", "styles", "pages", "weight", "chars"),
             "wording_spread IS NOT NULL AS is_text",
-            "1 - try_divide(coalesce(wording_spread, style_order / pages), ln(pages)) AS importance",
+            "1 - try_divide(nvl(wording_spread, style_order / pages), ln(pages)) AS importance",
             "coalesce(try_divide(spread_chars, ln(pages)), 0) AS template_chars",
         )
     )
@@ -226,9 +226,10 @@ def _main_text(page: Page, noisy: Collection[int]) -> str:
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
     """For every ``page_id``, ``url`` and ``html``: the main ``text`` and its ``n_chars``.
 
-    The noisy branches of ``templates``, by default learned from these pages, are removed. So is what
-    a page's own markup sets apart from its article, since adverts and comments vary too much to be
-    told by entropy. Blocks are joined by an empty line, and white space within one becomes a space.
+    The noisy branches of ``templates``, by default learned from these pages, are removed. So is
+    what a page's own markup sets apart from its article, since adverts and comments vary too much
+    to be told by entropy. Blocks are joined by an empty line, and white space within one becomes a
+    space.
 
     Null html gives empty text. A page without a host, or alone on its host, is judged by its markup
     only, as are the pages of a host that are all alike. Repeated rows and rows without an id are

@@ -1,8 +1,8 @@
 """Store a corpus as token ids in Parquet list columns, laid out for selective reads.
 
-``tokens`` has one file per shard, a row per document and the shards in stream order. A row knows its
-``offset`` within its shard, and ``shards`` knows where each shard starts. So the ids are written in
-one pass, and a range of the stream still becomes a filter on two sorted columns.
+``tokens`` has one file per shard, a row per document and the shards in stream order. A row knows
+its ``offset`` within its shard, and ``shards`` knows where each shard starts. So the ids are
+written in one pass, and a range of the stream still becomes a filter on two sorted columns.
 """
 
 import math
@@ -103,7 +103,8 @@ class TokenStore:
         begin = F.greatest("start", F.lit(start))
         length = F.least(F.col("start") + F.col("n_tokens"), F.lit(end)) - begin
         ids = F.slice("ids", (begin - F.col("start") + 1).cast("int"), length.cast("int"))
-        return self._placed(overlapping).select("doc_id", *named(start=begin, n_tokens=length, ids=ids))
+        cut = named(start=begin, n_tokens=length, ids=ids)
+        return self._placed(overlapping).select("doc_id", *cut)
 
     def write(
         self,
@@ -116,11 +117,11 @@ class TokenStore:
         id_column: str = "doc_id",
         text_column: str = "text",
     ) -> None:
-        """Encode every whole text, append ``end_id``, and store the stream in ``order``, then by id.
+        """Encode every whole text, append ``end_id``, and store them in ``order``, then by id.
 
-        The folder must be new, and can be read once ``shards`` is written. Null text is just the end
-        id. Missing ids come first, equal ids are ordered by text, and a repeated row is stored each
-        time. Other columns are ignored, and an empty table gives an empty store.
+        The folder must be new, and can be read once ``shards`` is written. Null text is just the
+        end id. Missing ids come first, equal ids are ordered by text, and a repeated row is stored
+        each time. Other columns are ignored, and an empty table gives an empty store.
         """
         context = self.spark.sparkContext
         definition = context.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))

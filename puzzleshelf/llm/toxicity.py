@@ -104,7 +104,7 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ``weights`` of the ``features``, which are sorted hashes of words, stems and word pairs."""
+    """The ``weights`` of the ``features``: sorted hashes of words, stems and word pairs."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -129,10 +129,9 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             hashes, texts = _tokens(batch["text"][rows]).features()
             _, once = np.unique(hashes + texts * 0x2545F4914F6CDD1D, return_index=True)
             features, numbers = np.unique(hashes[once], return_inverse=True)
-            toxic = np.bincount(numbers, batch["label"][rows].to_numpy()[texts[once]], len(features))
-            yield pa.record_batch(
-                {"feature": features, "texts": np.bincount(numbers), "toxic": toxic.astype(np.int64)}
-            )
+            labels = batch["label"][rows].to_numpy()[texts[once]]
+            counts, toxic = np.bincount(numbers), np.bincount(numbers, labels).astype(np.int64)
+            yield pa.record_batch({"feature": features, "texts": counts, "toxic": toxic})
 
 
 def _telling_features(sample: DataFrame, max_features: int) -> np.ndarray:
@@ -147,7 +146,8 @@ def _telling_features(sample: DataFrame, max_features: int) -> np.ndarray:
     toxic, clean = F.col("toxic"), F.col("clean")
 
     def log_likelihood(hits: Column, misses: Column) -> Column:
-        return sum(F.when(n > 0, n * F.log(n / (hits + misses))).otherwise(0) for n in (hits, misses))
+        trials = hits + misses
+        return sum(F.when(n > 0, n * F.log(n / trials)).otherwise(0) for n in (hits, misses))
 
     evidence = 2 * (
         log_likelihood(toxic, clean)
@@ -225,9 +225,9 @@ def fit_toxicity_model(
     """Fit a logistic model on the whole texts of up to ``max_rows`` of the ids in ``labels``.
 
     The loss is the log loss plus ``pairing_penalty`` times the squared change of a text's logit, on
-    average over ``swaps`` copies with other identity terms. Only evidence of toxicity is weighed, so
-    no word can make up for an insult. Features are counted and texts are paired in Spark; only their
-    sparse vectors of at most ``max_features`` are gathered.
+    average over ``swaps`` copies with other identity terms. Only evidence of toxicity is weighed,
+    so no word can make up for an insult. Features are counted and texts are paired in Spark; only
+    their sparse vectors of at most ``max_features`` are gathered.
 
     Null labels and ids are ignored, an id is toxic if any of its labels is above 0, and an id with
     several texts gives one. Without any label, the model scores every text just under one half.

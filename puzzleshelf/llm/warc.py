@@ -196,20 +196,21 @@ def read_warc(spark: SparkSession, path: str, *, split_bytes: int | None = None)
     records that start inside the range.
 
     The columns are ``file``, ``offset``, ``length``, ``record_type``, ``record_id``, ``url``,
-    ``date``, ``page_id``, the page that a revisit ``refers_to``, ``payload_bytes``, the base32 SHA-1
-    ``payload_digest`` and ``payload``. A revisit has the size and digest but no payload of its own.
-    Bytes that are no record give a row of the type ``damaged``, and an empty folder gives no rows.
+    ``date``, ``page_id``, the page that a revisit ``refers_to``, ``payload_bytes``, the base32
+    SHA-1 ``payload_digest`` and ``payload``. A revisit has the size and digest but no payload of
+    its own. Bytes that are no record give a row of the type ``damaged``, and an empty folder gives
+    no rows.
     """
     listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(path)
     files = listing.select("path", "length").where("length > 0")
     total = files.agg(F.sum("length")).first()[0] or 0
     even_share = total // spark.sparkContext.defaultParallelism
     size = split_bytes or min(max(even_share, SLICE_BYTES), 128 << 20)
-    ranges = files.select(
-        "path", "length", F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(size))).alias("start")
-    ).select("path", "start", F.least(F.col("start") + size, "length").alias("end"))
+    starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(size)))
+    end = F.least(F.col("start") + size, "length")
+    ranges = files.withColumn("start", starts).select("path", "start", end.alias("end"))
     records = ranges.repartitionByRange(2 * (total // size + 1), "path", "start").mapInArrow(
         _read_ranges, from_arrow_schema(_RECORDS)
     )
-    numbers = {name: F.col(name).try_cast("long") for name in ("page_id", "refers_to", "payload_bytes")}
+    numbers = {n: F.col(n).try_cast("long") for n in ("page_id", "refers_to", "payload_bytes")}
     return records.withColumns({**numbers, "date": F.col("date").try_cast("timestamp")})

@@ -38,7 +38,8 @@ def split_words(texts: pa.Array) -> Words:
     signs = leads[first == 0xC2]
     punctuation = leads[(first == 0xE2) & (second <= 0x81) | (first == 0xE3) & (second == 0x80)]
     ideographs = leads[(first >= 0xE3) & (first <= 0xE9)]
-    in_word[np.concatenate([signs, signs + 1, punctuation, punctuation + 1, punctuation + 2])] = False
+    in_word[signs[:, None] + np.arange(2)] = False
+    in_word[punctuation[:, None] + np.arange(3)] = False
 
     joined = np.zeros(len(data) + 1, bool)
     joined[1:-1] = in_word[1:] & in_word[:-1]
