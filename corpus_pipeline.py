@@ -55,12 +55,10 @@ def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     The stream keeps the order in which the rows are stored, which is the training order, so a
     document that was drawn twice has two places. Null text is just the end id.
     """
-    file = F.input_file_name()
-    stored_order = (F.length(file), file, F.input_file_block_start(), F.monotonically_increasing_id())
-    store = TokenStore(spark, new_folder(spark, "tokens"))
-    store.write(
-        docs, queries.default_tokenizer_file(), end_id=queries.END_OF_DOCUMENT_ID, order=stored_order
-    )
+    file, split = F.input_file_name(), F.input_file_block_start()
+    stored_order = (F.length(file), file, split, F.monotonically_increasing_id())
+    store, tokenizer = TokenStore(spark, new_folder(spark, "tokens")), queries.tokenizer_file()
+    store.write(docs, tokenizer, end_id=queries.END_OF_DOCUMENT_ID, order=stored_order)
     return with_checksums(store.documents())
 
 
