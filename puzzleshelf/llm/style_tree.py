@@ -44,6 +44,8 @@ _SIGHTINGS = pa.schema(
         "chars": pa.int64(),
     }
 )
+_NODE_LIST = pa.list_(pa.int64())
+_TEMPLATES = pa.schema({"site": pa.int64(), "noisy": _NODE_LIST, "stories": _NODE_LIST})
 
 
 @dataclass(frozen=True)
@@ -161,7 +163,10 @@ def _style_nodes(pages: DataFrame, rule: NoiseRule) -> DataFrame:
 
 
 def _noisy_branches(tree: pa.Table, rule: NoiseRule) -> pa.Table:
-    """Combine the importance of one site's nodes from the leaves up, and list those too low."""
+    """Combine the importance of one site's nodes from the leaves up, and list those too low.
+
+    Also listed, as ``stories``, are the branches with the title and most of a page's varying text.
+    """
     nodes = tree.sort_by([("depth", "descending"), ("node", "ascending")]).to_pylist()
     shortfall, peak, template_chars = defaultdict(float), defaultdict(float), defaultdict(float)
     for row in nodes:
@@ -184,11 +189,16 @@ def _noisy_branches(tree: pa.Table, rule: NoiseRule) -> pa.Table:
         and row["varying_chars"] < rule.max_text_share * nodes[-1]["varying_chars"]
         and row["pages"] >= (rule.min_article_pages if row["of_article"] else rule.min_pages)
     ]
-    return pa.table({"site": tree["site"][:1], "noisy": pa.array([noisy], pa.list_(pa.int64()))})
+    stories = [
+        row["node"]
+        for row in nodes
+        if row["of_article"] and 2 * row["varying_chars"] > nodes[-1]["varying_chars"]
+    ]
+    return pa.table([tree["site"][:1], [noisy], [stories]], schema=_TEMPLATES)
 
 
 def site_templates(pages: DataFrame, rule: NoiseRule = NoiseRule()) -> DataFrame:
-    """For each ``site`` with several pages, the ``noisy`` branches of its style tree.
+    """For each ``site`` with several pages, the ``noisy`` branches and ``stories`` of its tree.
 
     Pages are merged by aggregation, so a large host is spread over all tasks. Only the nodes on a
     share of a host's pages meet in one task: at most an average page's nodes over that share.
@@ -196,12 +206,30 @@ def site_templates(pages: DataFrame, rule: NoiseRule = NoiseRule()) -> DataFrame
     nodes = _style_nodes(_with_sites(pages), rule)
     return materialize(
         nodes.groupBy("site").applyInArrow(
-            lambda tree: _noisy_branches(tree, rule), "site long, noisy array<long>"
+            lambda tree: _noisy_branches(tree, rule), from_arrow_schema(_TEMPLATES)
         )
     )
 
 
-def _main_text(page: Page, noisy: Collection[int]) -> str:
+def _article(page: Page, blocks: list[Block], stories: Collection[int]) -> list[Block]:
+    """The blocks that the markup calls the article, or else those of the title's own branch."""
+    total = sum(len(block.text) for block in blocks)
+    for region in ("in_article", "in_main"):
+        inside = [block for block in blocks if getattr(block.element, region)]
+        has_title = any(block.element.tag == "h1" for block in inside)
+        if has_title or 2 * sum(len(block.text) for block in inside) > total:
+            return inside
+    branch = next((block.element for block in blocks if block.element.tag == "h1"), None)
+    while branch and (branch.node not in stories or branch.tag == "h1"):
+        branch = branch.parent
+    members = {branch}
+    for element in page.elements:
+        if element.parent in members:
+            members.add(element)
+    return [block for block in blocks if block.element in members]
+
+
+def _main_text(page: Page, noisy: Collection[int], stories: Collection[int]) -> str:
     removed = set()
     for element in page.elements:
         if element.furniture or element.node in noisy or element.parent in removed:
@@ -213,14 +241,7 @@ def _main_text(page: Page, noisy: Collection[int]) -> str:
         and node_id(_TEXT, block.element.node) not in noisy
         and (not block.only_links or block.element.in_article or block.element.tag == "h1")
     ]
-    chars = sum(len(block.text) for block in blocks)
-    for region in ("in_article", "in_main"):
-        inside = [block for block in blocks if getattr(block.element, region)]
-        has_title = any(block.element.tag == "h1" for block in inside)
-        if has_title or 2 * sum(len(block.text) for block in inside) > chars:
-            blocks = inside
-            break
-    return "\n\n".join(block.text for block in blocks)
+    return "\n\n".join(block.text for block in _article(page, blocks, stories))
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -237,16 +258,15 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     """
 
     @F.arrow_udf("string")
-    def main_text(htmls: pa.Array, sites: pa.Array, noisy: pa.Array) -> pa.Array:
-        texts = (
-            _main_text(Page(html.as_py(), site.as_py() or 0), set(nodes.as_py() or ()))
-            for html, site, nodes in zip(htmls, sites, noisy)
-        )
+    def main_text(htmls: pa.Array, sites: pa.Array, noisy: pa.Array, stories: pa.Array) -> pa.Array:
+        parsed = (Page(html.as_py(), site.as_py() or 0) for html, site in zip(htmls, sites))
+        node_sets = ((set(nodes.as_py() or ()) for nodes in lists) for lists in (noisy, stories))
+        texts = map(_main_text, parsed, *node_sets)
         return pa.array(texts, pa.string(), size=len(htmls))
 
     templates = site_templates(pages) if templates is None else templates
     return (
         lookup(_with_sites(pages), templates, ["site"], "left", spread_by=["page_id"])
-        .select("page_id", "url", main_text("html", "site", "noisy").alias("text"))
+        .select("page_id", "url", main_text("html", "site", "noisy", "stories").alias("text"))
         .withColumn("n_chars", F.length("text").cast("long"))
     )

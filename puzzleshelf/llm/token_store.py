@@ -81,7 +81,8 @@ class TokenStore:
     def documents(self) -> DataFrame:
         """Each ``doc_id`` with its ``start`` in the stream, ``n_tokens`` and ``ids``.
 
-        Leaving out ``ids`` reads no token, and a filter on ``doc_id`` skips row groups and pages.
+        Leaving out ``ids`` reads no token. In a stream that is ordered by id, a filter on
+        ``doc_id`` also skips row groups and pages.
         """
         return self._placed(self._tokens())
 

@@ -68,6 +68,19 @@ def test_the_style_tree_finds_a_template_that_markup_does_not_show(spark, as_if_
     assert rows_of(found, "page_id", "text") == [(row[0], story) for row, story in built]
 
 
+def test_nameless_adverts_and_comments_outside_the_titles_branch_go(spark):
+    def story(number: int) -> list[str]:
+        return [prose(number, 4), prose(-number, 200 if number else 1)]
+
+    def html(number: int) -> str:
+        advert, comment = prose((number, "advert"), 9), prose((number, "comment"), 40)
+        title, body = story(number)
+        return f"<div><div>{advert}</div><div><h1>{title}</h1><p>{body}</div><div><p>{comment}"
+
+    found = extract_main_text(pages(spark, [(i, "//a.example", html(i)) for i in range(6)]))
+    assert rows_of(found, "page_id", "text") == [(i, "\n\n".join(story(i))) for i in range(6)]
+
+
 def test_templates_apply_to_new_pages_of_their_own_host_only(spark):
     templates = site_templates(pages(spark, [nameless_page(i, "a.example")[0] for i in range(9)]))
     (known, story), (foreign, _) = nameless_page(20, "a.example"), nameless_page(21, "b.example")
