@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from puzzleshelf.models import classifiers, name_matching, styles, tagging, video_length
-from puzzleshelf.plans import network, similarity
+from puzzleshelf.plans import network, reviews, similarity
 from puzzleshelf.sources.scratch import new_folder
 from puzzleshelf.sources.tables import read_base_tables, read_table
 
@@ -56,6 +56,11 @@ def resolve_setter_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return name_matching.merge_proposals(base.puzzle_setter, base.puzzle_subtype, root)
 
 
+def setter_review_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What volunteers agree on for each pair of names, and which verdicts contradict others."""
+    return reviews.consensus(read_table(spark, data_dir, "setter_reviews"))
+
+
 def predict_video_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the lengths of new videos and of those without a sound length."""
     base, root = read_base_tables(spark, data_dir), new_folder(spark, "length-model")

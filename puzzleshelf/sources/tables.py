@@ -36,6 +36,9 @@ SCHEMAS = {
         "selections array<struct<facet: string, choice: string>>"
     ),
     "saved_filters": "set_id bigint, column_name string, op string, operand string",
+    "setter_reviews": (
+        "review_id bigint, reviewed_at timestamp, name_a string, name_b string, verdict string"
+    ),
 }
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from puzzleshelf.operators import communities
 from puzzleshelf.operators.graphs import final_labels, roots
-from puzzleshelf.plans import network
+from puzzleshelf.plans import network, reviews
 from tests.helpers import frame, rows_of
 
 
@@ -84,3 +84,17 @@ def test_a_network_without_partners_or_aliases(spark):
     credits = credits_of(spark, [("Ann",), ("Ann",)])
     assert rows_of(network.identities(credits)) == [("Ann", "Ann", 1, 2)]
     assert rows_of(network.influence(credits)) == rows_of(network.circles(credits)) == []
+
+
+def test_reviews_are_counted_per_pair_and_checked_against_each_other(spark):
+    opinions = [("a", "b", "same"), ("b", "a", "same"), ("a", "b", "different"), ("c", "b", "same")]
+    opinions += [("a", "c", "different"), ("a", "d", "different"), ("d", "e", None)]
+    opinions += [("a", "a", "different"), (None, "a", "same")]
+    rows = frame(spark, "setter_reviews", [(i, None, *row) for i, row in enumerate(opinions)])
+    assert rows_of(reviews.consensus(rows)) == [
+        ("a", "b", 2, 1, "same", False),
+        ("a", "c", 0, 1, "different", True),
+        ("a", "d", 0, 1, "different", False),
+        ("b", "c", 1, 0, "same", False),
+        ("d", "e", 0, 0, "unsure", False),
+    ]
