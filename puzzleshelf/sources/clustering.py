@@ -6,6 +6,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 
+from puzzleshelf.operators.sizing import fits_broadcast
 from puzzleshelf.sources.tables import table_path
 
 
@@ -33,11 +34,12 @@ def write_clustered(rows: DataFrame, folder: str, name: str, clustering: Cluster
     There is no folder per value: folder names cannot tell empty text from null, and every typo
     would become a folder of its own.
     """
-    path = table_path(folder, name)
+    path, order = table_path(folder, name), clustering.sort_by
     options = {f"parquet.bloom.filter.enabled#{name}": True for name in clustering.bloom_filters}
+    # A table small enough to broadcast fills one file, and needs no sample and no shuffle.
+    files = rows.coalesce(1) if fits_broadcast(rows) else rows.repartitionByRange(*order)
     (
-        rows.repartitionByRange(*clustering.sort_by)
-        .sortWithinPartitions(*clustering.sort_by)
+        files.sortWithinPartitions(*order)
         .write.options(**options)
         .option("parquet.bloom.filter.adaptive.enabled", True)
         .parquet(path)
