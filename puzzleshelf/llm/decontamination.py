@@ -12,20 +12,17 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from puzzleshelf.llm.arrays import cut_bytes, scramble, slices, text_bytes
+from puzzleshelf.llm.bit_filter import BitFilter
 from puzzleshelf.llm.documents import ids_and_texts, keyed_rows, row_key, texts_on_all_cores
 from puzzleshelf.llm.words import split_words
 from puzzleshelf.operators.reshape import named
 from puzzleshelf.sources.scratch import materialize
 
 _NO_WORD = 0
-_FILTER_BITS_PER_SEED = 1 << 12
-_MAX_FILTER_BITS = 1 << 29
-_BITMAP_BYTES = 4096
 
 
 @dataclass(frozen=True)
@@ -63,7 +60,7 @@ class OverlapRule:
 
 
 def _seeds_of_batch(
-    batch: pa.RecordBatch, rule: OverlapRule, seed_filter: np.ndarray | None
+    batch: pa.RecordBatch, rule: OverlapRule, seed_filter: BitFilter | None
 ) -> Iterator[pa.RecordBatch]:
     words = split_words(batch["text"])
     sizes = np.bincount(words.rows, minlength=len(batch))
@@ -81,9 +78,8 @@ def _seeds_of_batch(
             seeds += line[place : place + len(seeds)]
         seeds = scramble(seeds[slots]).view(np.int64)
         wanted = line[slots + compared[-1]] != _NO_WORD
-        if seed_filter is not None:
-            bits = seeds & (8 * len(seed_filter) - 1)
-            wanted &= (seed_filter[bits >> 3] >> (bits & 7).astype(np.uint8) & 1).view(bool)
+        if seed_filter:
+            wanted &= seed_filter.holds(seeds)
         hits = np.flatnonzero(wanted)
         rows = words.rows[hits]
         around = contexts[slots[hits] - rule.lead].view(np.uint8)
@@ -98,14 +94,13 @@ def _seeds_of_batch(
         )
 
 
-def _seeds(texts: DataFrame, rule: OverlapRule, seed_filter: Broadcast | None = None) -> DataFrame:
+def _seeds(texts: DataFrame, rule: OverlapRule, seed_filter: BitFilter | None = None) -> DataFrame:
     """The ``seed`` of every mask at every ``word``, with the hashes of the words around it."""
 
     def hash_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = seed_filter.value if seed_filter else None
         for batch in batches:
             for rows in slices(batch["text"]):
-                yield from _seeds_of_batch(batch[rows], rule, bits)
+                yield from _seeds_of_batch(batch[rows], rule, seed_filter)
 
     keyed = texts.select(row_key().alias("key"), "text")
     key_type = keyed.schema["key"].dataType.simpleString()
@@ -114,20 +109,6 @@ def _seeds(texts: DataFrame, rule: OverlapRule, seed_filter: Broadcast | None =
     )
 
 
-def _filter_of(seeds: DataFrame) -> Broadcast:
-    """A bit set of at most 64 MB that holds all the seeds, and few others unless there are many."""
-    wanted_bits = 1 << (seeds.count() * _FILTER_BITS_PER_SEED).bit_length()
-    n_bits = min(max(wanted_bits, 8 * _BITMAP_BYTES), _MAX_FILTER_BITS)
-    bit = F.col("seed").bitwiseAND(n_bits - 1) + 1
-    bitmaps = seeds.groupBy(F.bitmap_bucket_number(bit) - 1).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(bit))
-    )
-    bits = np.zeros((n_bits // 8 // _BITMAP_BYTES, _BITMAP_BYTES), np.uint8)
-    for number, bitmap in bitmaps.collect():
-        bits[number] = np.frombuffer(bitmap, np.uint8)
-    return seeds.sparkSession.sparkContext.broadcast(bits.ravel())
-
-
 def _verify(hits: pa.RecordBatch, rule: OverlapRule) -> pa.RecordBatch:
     """The hits around which a window agrees, with the first and last word that agrees there."""
     ours, theirs = (
@@ -155,7 +136,8 @@ def _overlaps(texts: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> Data
     """Verified stretches, from ``first_word`` to ``last_word``, of a ``key`` and an ``item_id``."""
     items = materialize(_seeds(ids_and_texts(benchmark, "item_id", "text"), rule))
     of_item = named(item_id="key.doc_id", item_words="n_words", item_context="context")
-    hits = _seeds(texts, rule, _filter_of(items)).join(items.select("seed", *of_item), "seed")
+    likely = _seeds(texts, rule, BitFilter(items, "seed"))
+    hits = likely.join(items.select("seed", *of_item), "seed")
     key_type = hits.schema["key"].dataType.simpleString()
     return hits.drop("seed", "n_words").mapInArrow(
         lambda batches: (_verify(batch, rule) for batch in batches),

@@ -5,7 +5,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
-from puzzleshelf.llm import decontamination, queries
+from puzzleshelf.llm import bit_filter, queries
 from puzzleshelf.llm.decontamination import OverlapRule, contamination, drop_contaminated
 from puzzleshelf.llm.words import split_words
 from tests.helpers import frame, rows_of, values_of
@@ -46,7 +46,7 @@ def test_masks_that_could_miss_an_overlap_are_refused():
 
 
 def test_matches_trying_every_alignment_even_with_a_full_filter(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr(decontamination, "_FILTER_BITS_PER_SEED", 1)
+    monkeypatch.setattr(bit_filter, "BITS_PER_HASH", 1)
     draw = random.Random(0)
     items = [draw.choices("aaabbc", k=draw.randrange(5, 30)) for _ in range(12)]
     texts = [draw.choices("aaabbc", k=draw.randrange(40)) for _ in range(80)]
