@@ -6,8 +6,10 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from puzzleshelf.llm.bit_filter import BitFilter
 from puzzleshelf.llm.documents import texts_on_all_cores
 from puzzleshelf.operators.reshape import named
+from puzzleshelf.operators.sizing import condensed
 from puzzleshelf.operators.skew import lookup
 from puzzleshelf.sources.scratch import materialize
 
@@ -26,9 +28,10 @@ def exact_copies(
     """For every row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     Rows form a group if their texts are identical after ``normalise``, and the one with the
-    smallest or largest id is kept. Hashes alone settle the rows that have no twin. Rows that share
-    a ``content_hash`` are grouped by their bytes as well, so a collision never merges two texts.
-    Groups are aggregated ahead of each shuffle, and large ones are salted when joined back.
+    smallest or largest id is kept. Hashes alone settle the rows that have no twin, so their texts
+    are not shuffled. Rows that may share a ``content_hash`` are grouped by it and by their bytes,
+    so a collision never merges two texts. Groups are aggregated ahead of each shuffle, and large
+    ones are salted when joined back.
 
     Null text equals empty text. A repeated row counts each time, and its repeats share one verdict.
     A row without an id is kept only if no row of its group has one. Other columns are ignored, and
@@ -40,20 +43,19 @@ def exact_copies(
         .withColumn("text", normalise(text) if normalise else text)
         .withColumn("hash", content_hash(text))
     )
-    digest = F.sha2("text", 256).alias("text_sha256")
-    hashes = materialize(contents.select("doc_id", "hash", digest))
-    shared = materialize(hashes.groupBy("hash").count().where("count > 1").select("hash"))
+    digest, short_hash = F.sha2("text", 256).alias("text_sha256"), F.xxhash64("hash")
+    hashes = materialize(contents.select("doc_id", short_hash.alias("short_hash"), digest))
+    counts = hashes.groupBy("short_hash").count()
+    shared = BitFilter(materialize(condensed(counts.where("count > 1"))), "short_hash")
 
-    singles = lookup(hashes, shared, ["hash"], "anti", spread_by=["doc_id"]).select(
+    singles = hashes.where(~shared.passes(F.col("short_hash"))).select(
         "doc_id", *named(keep_id="doc_id", group_size=F.lit(1).cast("long")), "text_sha256"
     )
-    twins = materialize(
-        lookup(contents, shared, ["hash"], spread_by=["doc_id"], sample_from=hashes)
-    )
+    twins = materialize(contents.where(shared.passes(short_hash)))
     groups = twins.groupBy("hash", "text").agg(
         *named(keep_id=KEEPERS[keep]("doc_id"), group_size=F.count("*")), digest
     )
-    grouped = lookup(twins, groups, ["hash", "text"], spread_by=["doc_id"])
+    grouped = lookup(twins, materialize(groups), ["hash", "text"], spread_by=["doc_id"])
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id"))
     return singles.unionByName(grouped.select(*singles.columns)).select(
         "doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256"

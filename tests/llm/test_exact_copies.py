@@ -3,7 +3,7 @@ from hashlib import sha256
 from pyspark.sql import functions as F
 
 from puzzleshelf.functions.text import ascii_lower
-from puzzleshelf.llm import queries
+from puzzleshelf.llm import bit_filter, queries
 from puzzleshelf.llm.exact_copies import exact_copies
 from tests.helpers import assert_matches_sql, executed_plan, rows_of
 from tests.llm.corpora import documents
@@ -46,7 +46,15 @@ def test_colliding_hashes_merge_nothing_even_in_a_hot_group(spark, as_if_large):
         (i, texts.index(text), texts.count(text), i == texts.index(text))
         for i, text in enumerate(texts)
     ]
-    assert "_piece" in executed_plan(found) and "Python" not in executed_plan(found)
+    assert "_piece" in executed_plan(found)
+
+
+def test_a_filter_that_lets_single_texts_through_changes_nothing(spark, monkeypatch):
+    monkeypatch.setattr(bit_filter, "BITS_PER_HASH", 1)
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "string(id % 20000) AS text")
+    assert rows_of(exact_copies(docs), *VERDICT) == [
+        (i, i % 20_000, 1 + (i % 20_000 < 10_000), i < 20_000) for i in range(30_000)
+    ]
 
 
 def test_an_empty_table(spark):
