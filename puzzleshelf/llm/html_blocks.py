@@ -20,6 +20,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# No character has such a number, and Python refuses to read very long ones.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # HTML elements and ARIA roles, by what they mean for a page's main text.
@@ -100,7 +102,9 @@ class Page:
         self._settle_furniture()
 
     def _add_text(self, text: str) -> None:
-        self._pieces.append(unescape(text))
+        if "&" in text:
+            text = unescape(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
+        self._pieces.append(text)
         self._only_links = self._only_links and (self._in_link or not any(map(str.isalnum, text)))
 
     def _add_tag(self, tag: str, is_end: bool, attributes: str) -> None:

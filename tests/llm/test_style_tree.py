@@ -10,6 +10,7 @@ from tests.llm.corpora import in_order, prose, with_clashing_columns
 LONE_PAGES = [
     (None, ""),
     ("", ""),
+    (f"a&#{'9' * 5000};b", "a\N{REPLACEMENT CHARACTER}b"),
     ("just text, 1 < 2", "just text, 1 < 2"),
     ("<P>a\n <b>bo</b>ld&nbsp;&amp;lt; &#x1F600;<br>b<p>c<hr>d", "a bold &lt; 😀 b\n\nc\n\nd"),
     ("<title>t</title><script>x='</p>'</script><style>p{}</style>a<!-- <p>b -->c", "ac"),
@@ -20,7 +21,7 @@ LONE_PAGES = [
     ),
     ("<header><h1>Site</h1></header><nav>menu</nav><p>the story</p><footer>foot", "the story"),
     ("<div class='cookieNotice'>ok?</div><form>Sign up</form><p hidden>x<p>story", "story"),
-    ("<div><a href=/>Home</a> | <a href=/a>About</a></div><p>see <a href=/>this</a>", "see this"),
+    ("<div><a href=/>Home</a>&middot;<a>About</a></div><p>see <a href=/>this</a>", "see this"),
     (
         "<form><div class='has-sidebar'><h1>Title</h1><p>story<aside>side</aside></div></form>",
         "Title\n\nstory",
