@@ -93,8 +93,3 @@ def fingerprint_columns() -> list[Column]:
     """
     summary = F.concat_ws(":", F.count("row_hash"), F.sum("row_hash"))
     return named(n_rows=F.count("row_hash"), fingerprint=F.sha2(summary, 256))
-
-
-def fingerprint(rows: DataFrame) -> DataFrame:
-    """One row with the table's ``n_rows`` and ``fingerprint``."""
-    return row_hashes(rows).agg(*fingerprint_columns())

@@ -128,7 +128,9 @@ def test_opening_runs_no_job_and_counts_come_from_the_manifest(spark, built, as_
     assert found.heading() == "6 rows"
 
 
-def test_a_large_build_joins_the_sheet_only_once(spark, root, as_if_large, monkeypatch):
+@pytest.fixture
+def written_plans(spark, as_if_large, monkeypatch) -> list[str]:
+    """The plans of all tables that the test goes on to write, without broadcasts."""
     plans, writer = [], type(spark.range(1).write)
     write = writer.parquet
 
@@ -137,8 +139,18 @@ def test_a_large_build_joins_the_sheet_only_once(spark, root, as_if_large, monke
         write(self, *arguments)
 
     monkeypatch.setattr(writer, "parquet", record_plan)
+    return plans
+
+
+def test_a_large_build_joins_the_sheet_only_once(spark, root, written_plans):
     build.build(frame(spark, "sheet_rows", numbered(ROWS * 2)), root)
-    assert "".join(plans).count("Join [row_no") == 1
+    assert "".join(written_plans).count("Join [row_no") == 1
+
+
+def test_the_rows_of_built_sheets_are_picked_only_once(spark, root, written_plans):
+    fetches = frame(spark, "id bigint, payload string", [(1, payload(*ROWS)), (2, None)])
+    build.build_each(headers.check_fetches(fetches), "id", root)
+    assert "".join(written_plans).count("LeftSemi") == 1
 
 
 def test_the_stamp_is_the_build_time_in_utc(spark, built, configure):

@@ -71,7 +71,7 @@ def test_top_k_thins_groups_out_before_they_meet(spark, k):
 def test_fingerprints_change_with_any_cell_but_not_with_order(spark):
     def of(*rows) -> tuple:
         table = frame(spark, "a string, b string, c array<string>", rows)
-        return rows_of(checks.fingerprint(table))[0]
+        return rows_of(checks.row_hashes(table).agg(*checks.fingerprint_columns()))[0]
 
     one, two = ("x", None, ["p", "q"]), ("y", "z", None)
     assert of(one, two) == of(two, one)
