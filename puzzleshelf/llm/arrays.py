@@ -58,7 +58,23 @@ def over_runs(reduce: np.ufunc, values: np.ndarray, opens: np.ndarray) -> np.nda
     return reduce.reduceat(values, np.flatnonzero(opens))[np.cumsum(opens) - 1]
 
 
-def eight_bytes(data: np.ndarray) -> np.ndarray:
+def strings_at(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """A matrix with a copy of the ``length`` bytes from each start."""
+    strings = np.ndarray(max(len(data) - length + 1, 0), f"V{length}", data, strides=(1,))
+    return strings[starts].view(np.uint8).reshape(-1, length)
+
+
+def distinct_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number the distinct rows of a matrix of bytes: each row's number, and each number's row."""
+    bounds = np.arange(len(matrix) + 1) * matrix.shape[1]
+    encoded = cut_bytes(matrix.reshape(-1), bounds).dictionary_encode()
+    numbers = encoded.indices.to_numpy().astype(np.int64)
+    examples = np.empty(len(encoded.dictionary), np.int64)
+    examples[numbers] = np.arange(len(matrix))
+    return numbers, examples
+
+
+def _eight_bytes(data: np.ndarray) -> np.ndarray:
     """The eight bytes from every position on as a little-endian number, with zeros past the end."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     return np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
@@ -75,7 +91,7 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the bytes of each span."""
-    chunks = eight_bytes(data)
+    chunks = _eight_bytes(data)
     hashes = scramble(chunks[starts] & _LOW_BYTES[np.minimum(lengths, 8)])
     long = np.flatnonzero(lengths > 8)
     spans, places = expand((lengths[long] - 1) // 8)

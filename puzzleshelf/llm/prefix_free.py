@@ -10,10 +10,12 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from puzzleshelf.llm.arrays import eight_bytes, expand, opens_run
+from puzzleshelf.llm.arrays import distinct_rows, expand, opens_run, strings_at
 
 _HASHED_BYTES = 4
 _HASH_FACTOR = np.uint32(0x9E3779B1)
+# The hashes of so many bytes stay in a core's cache.
+_CACHED_BYTES = 30_000
 
 
 @dataclass(frozen=True)
@@ -41,8 +43,11 @@ class Triggers:
 
     def find(self, data: np.ndarray) -> np.ndarray:
         """The positions at which a trigger starts."""
-        if len(data) < self.width:
-            return np.zeros(0, np.int64)
+        firsts = range(0, len(data) - self.width + 1, _CACHED_BYTES)
+        found = (i + self._find(data[i : i + _CACHED_BYTES + self.width - 1]) for i in firsts)
+        return np.concatenate([np.zeros(0, np.int64), *found])
+
+    def _find(self, data: np.ndarray) -> np.ndarray:
         windows = np.ndarray(len(data) - _HASHED_BYTES + 1, "<u4", data, strides=(1,))
         hashes = windows * _HASH_FACTOR
         per_window = self.width - _HASHED_BYTES + 1
@@ -55,35 +60,25 @@ class Triggers:
 
 
 def rank_strings(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """For each string, the number of strings that sort before it; equal ones share a rank.
+    """For each string, the number of distinct strings that sort before it.
 
-    Strings are sorted a few bytes at a time, and only those that still tie are looked at again.
+    Equal strings are sorted once. Those that their first eight bytes set apart need no more.
     """
-    ranks = np.zeros(len(starts), np.uint64)
-    tied = np.arange(len(starts))
-    chunks = eight_bytes(data)
-    step = (64 - max(len(starts).bit_length(), 8)) // 8
-    masks = np.array([(1 << 8 * step) - (1 << 8 * (step - n)) for n in range(step + 1)], np.uint64)
-    longest = int(lengths.max(initial=0))
-    for offset in range(0, longest + step, step):
-        if offset < longest:
-            digits = chunks[np.minimum(starts[tied] + offset, len(data))].byteswap()
-            digits >>= np.uint64(64 - 8 * step)
-            digits &= masks[np.clip(lengths[tied] - offset, 0, step)]
-        else:
-            digits = lengths[tied].astype(np.uint64)
-        keys = ranks[tied] << np.uint64(8 * step) | digits
-        order = np.argsort(keys)
-        tied, keys = tied[order], keys[order]
-        places, earlier = np.arange(len(tied), dtype=np.uint64), keys >> np.uint64(8 * step)
-        opens = opens_run(keys)
-        ranks[tied] = (
-            earlier
-            + np.maximum.accumulate(places * opens)
-            - np.maximum.accumulate(places * opens_run(earlier))
-        )
-        tied = tied[~(opens & np.roll(opens, -1))]
-    return ranks.astype(np.int64)
+    size = 8 * (int(lengths.max(initial=0)) // 8 + 2)
+    rows = strings_at(np.pad(data, (0, size)), starts, size)
+    rows *= np.tri(size, size, -1, np.uint8).take(lengths, axis=0)
+    # The length comes last, so that a string sorts before itself followed by zero bytes.
+    rows.view(">u8")[:, -1] = lengths
+    kinds, examples = distinct_rows(rows)
+    openings = rows.view(">u8")[examples, 0].astype(np.uint64)
+    order = np.argsort(openings)
+    opens = opens_run(openings[order])
+    tied = np.flatnonzero(~(opens & np.roll(opens, -1)))
+    whole = rows.take(examples[order[tied]], axis=0).view(f"S{size}").ravel()
+    order[tied] = order[tied][np.argsort(whole, kind="stable")]
+    ranks = np.empty(len(order), np.int64)
+    ranks[order] = np.arange(len(order))
+    return ranks[kinds]
 
 
 def rank_parse_suffixes(parse: np.ndarray, following: np.ndarray) -> np.ndarray:
@@ -141,7 +136,8 @@ def sort_suffixes(
 
     differs = opens_run(heads[order])
     same_head = np.flatnonzero(~differs)
-    onward = excerpts[:, margin + width :]
-    unequal = onward[rows[same_head]] != onward[rows[same_head - 1]]
-    differs[same_head] = (unequal & (np.arange(margin) < margin - before[same_head, None])).any(1)
+    onward = np.ascontiguousarray(excerpts[:, margin + width :])
+    unequal = np.ones((len(same_head), margin + 1), bool)
+    unequal[:, :-1] = onward.take(rows[same_head], 0) != onward.take(rows[same_head - 1], 0)
+    differs[same_head] = unequal.argmax(axis=1) < margin - before[same_head]
     return rows, before, differs

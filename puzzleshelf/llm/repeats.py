@@ -21,11 +21,19 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from puzzleshelf.llm.arrays import cut_bytes, expand, hash_spans, opens_run, over_runs, text_bytes
+from puzzleshelf.llm.arrays import (
+    cut_bytes,
+    distinct_rows,
+    expand,
+    opens_run,
+    over_runs,
+    scramble,
+    strings_at,
+    text_bytes,
+)
 from puzzleshelf.llm.documents import ids_and_texts
 from puzzleshelf.llm.prefix_free import Triggers, sort_suffixes
 from puzzleshelf.operators.sizing import shuffle_partitions
@@ -36,11 +44,14 @@ _COUNT = np.dtype([("trigger", "<u4"), ("count", "<u2")])
 _VERDICT = np.dtype([("trigger", "<u4"), ("hot", "?")])
 _STARTS = np.dtype([("first", "<u4"), ("count", "u1")])
 
+# The suffixes of so many excerpts can be sorted within a core's cache.
+_EXCERPTS_PER_SORT = 1000
+
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
 def _pack(records: np.ndarray, parts: np.ndarray, sender: int, settled: bool = False) -> pa.Table:
-    order = np.argsort(parts, kind="stable")
+    order = np.argsort(parts.astype(np.min_scalar_type(parts.max(initial=0))), kind="stable")
     firsts = np.flatnonzero(opens_run(parts[order]))
     bounds = np.append(firsts, len(order)) * records.itemsize
     return pa.table(
@@ -67,6 +78,14 @@ def _records(layout: np.dtype, *fields: np.ndarray) -> np.ndarray:
     return records
 
 
+def _hash_strings(strings: np.ndarray) -> np.ndarray:
+    words = np.zeros((len(strings), -(-strings.shape[1] // 8)), np.uint64)
+    words.view(np.uint8)[:, : strings.shape[1]] = strings
+    words ^= words >> np.uint64(32)
+    factors = scramble(np.arange(1, words.shape[1] + 1, dtype=np.uint64)) | np.uint64(1)
+    return scramble(words @ factors)
+
+
 class _Block(NamedTuple):
     """Documents end to end, in an order that is the same whenever the block is read."""
 
@@ -96,7 +115,7 @@ class _Search:
 
     def _keys(self, data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
         """For each string, its shard in the upper half of a number and a hash in the lower."""
-        hashes = hash_spans(data, starts, np.full(len(starts), length))
+        hashes = _hash_strings(strings_at(data, starts, length))
         return (hashes % np.uint64(self.parts << 32)).astype(np.int64)
 
     def _find_triggers(self, block: _Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -111,8 +130,7 @@ class _Search:
     def _later_copies(self, excerpts: np.ndarray) -> np.ndarray:
         """Whether each excerpt equals, byte for byte, one of a document with a smaller id."""
         content = np.column_stack([excerpts["lead"], excerpts["tail"], excerpts["text"]])
-        bounds = np.arange(len(content) + 1) * content.shape[1]
-        kinds = cut_bytes(content.reshape(-1), bounds).dictionary_encode().indices.to_numpy()
+        kinds, _ = distinct_rows(content)
         earliest = np.full(len(kinds), np.iinfo(np.int64).max)
         np.minimum.at(earliest, kinds, np.ascontiguousarray(excerpts["doc_id"]))
         return excerpts["doc_id"] > earliest[kinds]
@@ -161,31 +179,42 @@ class _Search:
         tails = np.where(hot, margin - leads, tails[chosen])
         keys[hot] = self._keys(block.data, (places - leads)[hot], depth)
 
-        texts = sliding_window_view(np.pad(block.data, (margin, depth)), depth + margin)[places]
-        columns = np.arange(depth + margin) - margin
-        texts *= (columns >= -leads[:, None]) & (columns < width + tails[:, None])
+        texts = strings_at(np.pad(block.data, (margin, depth)), places, depth + margin)
+        up_to = np.tri(depth + margin + 1, depth + margin, -1, np.uint8)
+        texts *= up_to.take(depth + tails, axis=0) - up_to.take(margin - leads, axis=0)
         ids = block.ids.fill_null(0).to_numpy()[rows]
         excerpts = _records(self.excerpt_layout, ids, places, leads, tails, texts)
         later = self._later_copies(excerpts)
-        settled = self._all_starts(excerpts[later])
+        settled = self._all_starts(excerpts.compress(later))
         return pa.concat_tables(
             [
-                _pack(excerpts[~later], keys[~later] >> 32, part),
+                _pack(excerpts.compress(~later), keys[~later] >> 32, part),
                 _pack(settled, np.full(len(settled), part), part, settled=True),
             ]
         )
 
+    def _repeated_suffixes(self, excerpts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The suffixes that an earlier document shares: their excerpts, and their bytes of lead."""
+        width, margin = self.triggers.width, self.triggers.margin
+        n_sorts = len(excerpts) // _EXCERPTS_PER_SORT + 1
+        sorts = _hash_strings(excerpts["text"][:, margin : margin + width]) % np.uint64(n_sorts)
+        order = np.argsort(sorts)
+        found = []
+        for chosen in np.split(order, np.flatnonzero(np.diff(sorts[order])) + 1):
+            some = excerpts.take(chosen)
+            leads, tails = (some[side].astype(np.int64) for side in ("lead", "tail"))
+            rows, before, differs = sort_suffixes(self.triggers, some["text"], leads, tails)
+            ids = np.ascontiguousarray(some["doc_id"])[rows]
+            repeated = ids > over_runs(np.minimum, ids, differs)
+            found.append(np.stack([chosen[rows[repeated]], before[repeated]]))
+        return tuple(np.hstack(found))
+
     def sort_shard(self, part: int, packets: pa.Table) -> pa.Table:
         excerpts, blocks = _unpack(packets.filter(~pc.field("settled")), self.excerpt_layout)
         later = self._later_copies(excerpts)
-        copies = _pack(self._all_starts(excerpts[later]), blocks[later], part)
-        excerpts, blocks = excerpts[~later], blocks[~later]
-
-        leads, tails = (excerpts[side].astype(np.int64) for side in ("lead", "tail"))
-        rows, before, differs = sort_suffixes(self.triggers, excerpts["text"], leads, tails)
-        ids = excerpts["doc_id"][rows]
-        repeated = ids > over_runs(np.minimum, ids, differs)
-        rows, before = rows[repeated], before[repeated]
+        copies = _pack(self._all_starts(excerpts.compress(later)), blocks[later], part)
+        excerpts, blocks = excerpts.compress(~later), blocks[~later]
+        rows, before = self._repeated_suffixes(excerpts)
         starts = _records(_STARTS, excerpts["place"][rows] - before, np.ones(len(rows)))
         settled = packets.filter(pc.field("settled")).cast(copies.schema)
         return pa.concat_tables([settled, copies, _pack(starts, blocks[rows], part)])
