@@ -3,10 +3,10 @@
 The corpus is cut into phrases by prefix-free parsing, and its suffixes are put in order from the
 suffix arrays of the dictionary and of the parse. Neighbours in that order reveal the repeats.
 
-Equal strings have the same first trigger. So the dictionary is split into shards by the trigger that
-closes each phrase, and every shard sorts its suffixes alone, as deep as a repeat is long:
+Equal strings have the same first trigger. So the dictionary is split into shards by the trigger
+that closes each phrase, and every shard sorts its suffixes alone, as deep as a repeat is long:
 
-1. Blocks of documents count their triggers, and learn which of them occur twice in the corpus. No
+1. Blocks of documents count their triggers, and learn which of them several documents have. No
    repeat holds any other, so only the repetitive part of the corpus goes on.
 2. Blocks send each phrase that such a trigger closes to its shard, with the start of the parse
    that follows.
@@ -141,8 +141,13 @@ class _Search:
         return _records(_STARTS, excerpts["place"] - lead, count)
 
     def count_triggers(self, part: int, docs: pa.Table) -> pa.Table:
-        _, _, keys = self._find_triggers(_read_block(docs))
-        keys, counts = np.unique(keys, return_counts=True)
+        _, rows, keys = self._find_triggers(_read_block(docs))
+        order = np.argsort(keys)
+        firsts = np.flatnonzero(opens_run(keys[order]))
+        keys, rows = keys[order[firsts]], rows[order]
+        # A document that repeats only itself counts once.
+        in_several = np.minimum.reduceat(rows, firsts) < np.maximum.reduceat(rows, firsts)
+        counts = np.where(in_several, np.diff(firsts, append=len(order)), 1)
         counts = np.minimum(counts, np.iinfo(_COUNT["count"]).max)
         return _pack(_records(_COUNT, keys & 0xFFFFFFFF, counts), keys >> 32, part)
 
@@ -164,7 +169,7 @@ class _Search:
         shared = pc.is_in(keys, pa.array(judged)).to_numpy(zero_copy_only=False)
 
         # A trigger answers for the strings that start after the trigger before it. Those that
-        # reach the end of a trigger which occurs only once cannot be repeats.
+        # reach the end of a trigger which no other document has cannot be repeats.
         leads = places - np.maximum(np.append(0, places + 1)[:-1], block.bounds[rows])
         next_unique = np.minimum.accumulate(np.where(shared, len(block.data), places)[::-1])[::-1]
         last_window = np.minimum(block.bounds[rows + 1] - width, next_unique - 1)
