@@ -23,6 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from puzzleshelf.llm.arrays import (
     cut_bytes,
@@ -39,7 +40,8 @@ from puzzleshelf.llm.prefix_free import Triggers, sort_suffixes
 from puzzleshelf.operators.sizing import shuffle_partitions
 
 # All records from one block or shard to another travel as one row, instead of one row each.
-_PACKETS = "part int, sender int, settled boolean, records binary"
+_PACKETS = "part int, sender int, settled boolean, compressed boolean, records binary"
+_MIN_COMPRESSED_BYTES = 2048
 _COUNT = np.dtype([("trigger", "<u4"), ("count", "<u2")])
 _VERDICT = np.dtype([("trigger", "<u4"), ("hot", "?")])
 _STARTS = np.dtype([("first", "<u4"), ("count", "u1")])
@@ -50,25 +52,39 @@ _EXCERPTS_PER_SORT = 1000
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
+def _compress(values: pa.Array) -> pa.Array:
+    """Spark's usual shuffle codec only finds repeats; text gains much more from entropy coding."""
+    return pa.array(map(ZstdCompressor(level=1).compress, values.to_pylist()), pa.binary())
+
+
+def _decompress(values: pa.Array | pa.ChunkedArray) -> pa.Array:
+    return pa.array(map(ZstdDecompressor().decompress, values.to_pylist()), pa.binary())
+
+
 def _pack(records: np.ndarray, parts: np.ndarray, sender: int, settled: bool = False) -> pa.Table:
     order = np.argsort(parts.astype(np.min_scalar_type(parts.max(initial=0))), kind="stable")
     firsts = np.flatnonzero(opens_run(parts[order]))
     bounds = np.append(firsts, len(order)) * records.itemsize
+    payloads = cut_bytes(records.take(order).view(np.uint8), bounds)
+    compressed = records.nbytes > _MIN_COMPRESSED_BYTES * len(firsts)
     return pa.table(
         {
             "part": parts[order[firsts]].astype(np.int32),
             "sender": np.full(len(firsts), sender, np.int32),
             "settled": np.full(len(firsts), settled),
-            "records": cut_bytes(records.take(order).view(np.uint8), bounds),
+            "compressed": np.full(len(firsts), compressed),
+            "records": _compress(payloads) if compressed else payloads,
         }
     )
 
 
 def _unpack(packets: pa.Table, layout: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The records, and the sender of each."""
-    data, bounds = text_bytes(packets["records"])
-    senders = np.repeat(packets["sender"].to_numpy(), np.diff(bounds) // layout.itemsize)
-    return data.view(layout), senders.astype(np.int64)
+    large, small = packets.filter(pc.field("compressed")), packets.filter(~pc.field("compressed"))
+    payloads = pa.chunked_array([_decompress(large["records"]), *small["records"].chunks])
+    senders = np.concatenate([large["sender"], small["sender"]], dtype=np.int64)
+    data, bounds = text_bytes(payloads)
+    return data.view(layout), np.repeat(senders, np.diff(bounds) // layout.itemsize)
 
 
 def _records(layout: np.dtype, *fields: np.ndarray) -> np.ndarray:
@@ -96,7 +112,7 @@ class _Block(NamedTuple):
 
 def _read_block(docs: pa.Table) -> _Block:
     ordered = docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    return _Block(ordered["doc_id"].combine_chunks(), *text_bytes(ordered["text"]))
+    return _Block(ordered["doc_id"].combine_chunks(), *text_bytes(_decompress(ordered["text"])))
 
 
 @dataclass(frozen=True)
@@ -293,9 +309,10 @@ def remove_repeats(
     hot_count = max(1, total_bytes // (2 * parts * (min_bytes + triggers.margin)))
     search = _Search(triggers, parts, hot_count)
 
+    text = F.arrow_udf(_compress, "binary")(F.col("text").cast("binary"))
+    part = F.pmod(F.xxhash64("doc_id"), parts).cast("int")
     # Partitioned by hand, so that all three passes over the blocks share one shuffle.
-    blocks = texts.withColumn("part", F.pmod(F.xxhash64("doc_id"), parts).cast("int"))
-    blocks = blocks.repartition(partitions, "part")
+    blocks = texts.withColumns({"text": text, "part": part}).repartition(partitions, "part")
     verdicts = _by_part(_by_part(blocks, search.count_triggers), search.judge_triggers)
     phrases = _deliver(blocks, verdicts, search.send_phrases, _PACKETS)
     return _deliver(blocks, _by_part(phrases, search.sort_shard), search.cut_repeats, _RESULT)
