@@ -14,6 +14,9 @@ from puzzleshelf.llm.byte_network import PADDING, ByteNetwork, cut_windows
 from puzzleshelf.llm.documents import texts_on_all_cores
 from puzzleshelf.operators.ordering import top_k
 from puzzleshelf.operators.reshape import named
+from puzzleshelf.operators.sizing import condensed
+from puzzleshelf.operators.skew import lookup
+from puzzleshelf.sources.scratch import materialize
 
 UNDETERMINED = "und"
 _LETTER = r"\p{L}"
@@ -65,9 +68,14 @@ def _training_windows(
         return F.substring("bytes", start.cast("int"), size)
 
     windows = F.transform(F.sequence(F.lit(1), "wanted"), window)
+    # Each language is thinned out by lot where it is read, so that few of its rows ever meet.
+    sizes = materialize(condensed(labelled.dropna(subset="lang").groupBy("lang").count()))
+    lots = labelled.withColumn("lot", F.shiftrightunsigned(F.xxhash64("text"), 1))
+    is_drawn = F.col("lot") / 2.0**63 * F.col("count") < 2 * rows_per_language
     candidates = (
-        labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-        .select("lang", *named(bytes=text, lot=F.xxhash64("text"), room=room, wanted=wanted))
+        lookup(lots, sizes, ["lang"], spread_by=["lot"])
+        .where(is_drawn & F.col("text").rlike(_LETTER))
+        .select("lang", "lot", *named(bytes=text, room=room, wanted=wanted))
         .select("lang", "lot", windows.alias("windows"))
         .distinct()
     )
