@@ -6,6 +6,7 @@ written in one pass, and a range of the stream still becomes a filter on two sor
 """
 
 import math
+import os
 import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -128,23 +129,10 @@ class TokenStore:
         definition = context.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
         def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            encoder, shard, offset = None, TaskContext.get().partitionId(), 0
-            for batch in batches:
-                encoder = encoder or Encoder(definition.value)
-                for rows in slices(batch["text"], _TEXT_PER_BATCH):
-                    ids = encoder.encode(batch["text"][rows], end_id)
-                    bounds = offset + ids.offsets.to_numpy().astype(np.int64)
-                    offset = bounds[-1]
-                    yield pa.record_batch(
-                        {
-                            "doc_id": batch["doc_id"][rows],
-                            "shard": np.full(len(ids), shard, np.int32),
-                            "offset": bounds[:-1],
-                            "n_tokens": np.diff(bounds),
-                            "ids": ids,
-                        }
-                    )
-                pa.default_memory_pool().release_unused()
+            # A task has one core, and every further thread would hold on to memory of its own.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            yield from _encoded(batches, definition.value, end_id)
+            pa.default_memory_pool().release_unused()
 
         doc_id, text = F.col(id_column).cast("long"), F.col(text_column).cast("string")
         texts = docs.select(*named(place=F.struct(*order, doc_id), doc_id=doc_id, text=text))
@@ -162,6 +150,29 @@ class TokenStore:
         shards.write.parquet(f"{self.folder}/shards")
 
 
+def _encoded(
+    batches: Iterator[pa.RecordBatch], definition: str, end_id: int
+) -> Iterator[pa.RecordBatch]:
+    """The rows of the shard that this task writes."""
+    encoder, shard, offset = None, TaskContext.get().partitionId(), 0
+    for batch in batches:
+        encoder = encoder or Encoder(definition)
+        for rows in slices(batch["text"], _TEXT_PER_BATCH):
+            ids = encoder.encode(batch["text"][rows], end_id)
+            bounds = offset + ids.offsets.to_numpy().astype(np.int64)
+            offset = bounds[-1]
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"][rows],
+                    "shard": np.full(len(ids), shard, np.int32),
+                    "offset": bounds[:-1],
+                    "n_tokens": np.diff(bounds),
+                    "ids": ids,
+                }
+            )
+        pa.default_memory_pool().release_unused()
+
+
 def _shard_count(texts: DataFrame, layout: Layout) -> int:
     """By the size of the input files, or of the texts if they are not read from files."""
     size = input_bytes(texts) if texts.inputFiles() else math.inf
