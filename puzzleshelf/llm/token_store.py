@@ -21,14 +21,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from puzzleshelf.functions import ColumnLike
-from puzzleshelf.llm.arrays import SLICE_BYTES, slices
+from puzzleshelf.llm.batches import small_batches
 from puzzleshelf.llm.encoding import Encoder
 from puzzleshelf.operators.reshape import named
 from puzzleshelf.operators.sizing import input_bytes
+from puzzleshelf.sources.scratch import materialize
 
 _TOKENS = "doc_id long, shard int, offset long, n_tokens long, ids array<int>"
 _SHARDS = "shard int, shard_start long, shard_end long"
-_TEXT_PER_BATCH = 2 * SLICE_BYTES
 
 
 @dataclass(frozen=True)
@@ -136,14 +136,14 @@ class TokenStore:
 
         doc_id, text = F.col(id_column).cast("long"), F.col(text_column).cast("string")
         texts = docs.select(*named(place=F.struct(*order, doc_id), doc_id=doc_id, text=text))
-        (
+        tokens = (
             texts.repartitionByRange(_shard_count(texts, layout), "place")
             .sortWithinPartitions("place", "text")
             .drop("place")
             .mapInArrow(encode_shard, _TOKENS)
-            .write.options(**layout.options())
-            .parquet(f"{self.folder}/tokens")
         )
+        with small_batches(self.spark):
+            tokens.write.options(**layout.options()).parquet(f"{self.folder}/tokens")
         end = F.sum("size").over(Window.orderBy("shard"))
         sizes = self._tokens().groupBy("shard").agg(F.sum("n_tokens").alias("size"))
         shards = sizes.select("shard", *named(shard_start=end - F.col("size"), shard_end=end))
@@ -157,20 +157,18 @@ def _encoded(
     encoder, shard, offset = None, TaskContext.get().partitionId(), 0
     for batch in batches:
         encoder = encoder or Encoder(definition)
-        for rows in slices(batch["text"], _TEXT_PER_BATCH):
-            ids = encoder.encode(batch["text"][rows], end_id)
-            bounds = offset + ids.offsets.to_numpy().astype(np.int64)
-            offset = bounds[-1]
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"][rows],
-                    "shard": np.full(len(ids), shard, np.int32),
-                    "offset": bounds[:-1],
-                    "n_tokens": np.diff(bounds),
-                    "ids": ids,
-                }
-            )
-        pa.default_memory_pool().release_unused()
+        ids = encoder.encode(batch["text"], end_id)
+        bounds = offset + ids.offsets.to_numpy().astype(np.int64)
+        offset = bounds[-1]
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"],
+                "shard": np.full(len(ids), shard, np.int32),
+                "offset": bounds[:-1],
+                "n_tokens": np.diff(bounds),
+                "ids": ids,
+            }
+        )
 
 
 def _shard_count(texts: DataFrame, layout: Layout) -> int:
@@ -191,4 +189,6 @@ def with_checksums(documents: DataFrame) -> DataFrame:
         return batch.drop_columns("ids").append_column("ids_crc32", checksums)
 
     schema = f"{documents.drop('ids').schema.toNullable().toDDL()}, ids_crc32 long"
-    return documents.mapInArrow(lambda batches: map(replace_ids, batches), schema)
+    summed = documents.mapInArrow(lambda batches: map(replace_ids, batches), schema)
+    with small_batches(documents.sparkSession):
+        return materialize(summed)
