@@ -1,25 +1,41 @@
-"""Bound the Arrow batches that a task holds outside the JVM's heap."""
+"""Bound the batches that a task holds, which Spark can neither account for nor spill.
+
+Spark's own batches have thousands of rows, which is tens of megabytes of documents or token ids.
+The JVM and the Python worker each hold several copies of one. No result depends on their size.
+"""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 from puzzleshelf.llm.arrays import SLICE_BYTES
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+READER_ROWS_SETTING = "spark.sql.parquet.columnarReaderBatchSize"
+_READER_ROWS = 256
+
+
+def limit_python_batches(spark: SparkSession) -> None:
+    """From now on, send rows to Python about a megabyte at a time; a longer row stays whole."""
+    spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
 
 
 @contextmanager
 def small_batches(spark: SparkSession) -> Iterator[None]:
-    """The block's jobs send rows to Python about a megabyte at a time; a longer row stays whole.
-
-    Spark's own batches have 10,000 rows, which is tens of megabytes of documents. The JVM and the
-    worker each hold several copies of a batch, and none of them can spill.
-    """
-    earlier = spark.conf.get(BATCH_BYTES_SETTING)
-    spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
+    """For the block's jobs only, limit the batches read from Parquet and those sent to Python."""
+    earlier = {key: spark.conf.get(key) for key in (BATCH_BYTES_SETTING, READER_ROWS_SETTING)}
+    limit_python_batches(spark)
+    spark.conf.set(READER_ROWS_SETTING, _READER_ROWS)
     try:
         yield
     finally:
-        spark.conf.set(BATCH_BYTES_SETTING, earlier)
+        for key, value in earlier.items():
+            spark.conf.set(key, value)
+
+
+def release_memory() -> None:
+    """Give back what Arrow's allocator and the C library's have kept of freed memory."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from puzzleshelf.functions import ColumnLike
-from puzzleshelf.llm.batches import small_batches
+from puzzleshelf.llm.batches import release_memory, small_batches
 from puzzleshelf.llm.encoding import Encoder
 from puzzleshelf.operators.reshape import named
 from puzzleshelf.operators.sizing import input_bytes
@@ -29,6 +29,7 @@ from puzzleshelf.sources.scratch import materialize
 
 _TOKENS = "doc_id long, shard int, offset long, n_tokens long, ids array<int>"
 _SHARDS = "shard int, shard_start long, shard_end long"
+_BATCHES_PER_RELEASE = 16
 
 
 @dataclass(frozen=True)
@@ -132,7 +133,7 @@ class TokenStore:
             # A task has one core, and every further thread would hold on to memory of its own.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             yield from _encoded(batches, definition.value, end_id)
-            pa.default_memory_pool().release_unused()
+            release_memory()
 
         doc_id, text = F.col(id_column).cast("long"), F.col(text_column).cast("string")
         texts = docs.select(*named(place=F.struct(*order, doc_id), doc_id=doc_id, text=text))
@@ -155,8 +156,10 @@ def _encoded(
 ) -> Iterator[pa.RecordBatch]:
     """The rows of the shard that this task writes."""
     encoder, shard, offset = None, TaskContext.get().partitionId(), 0
-    for batch in batches:
+    for number, batch in enumerate(batches):
         encoder = encoder or Encoder(definition)
+        if number % _BATCHES_PER_RELEASE == 0:
+            release_memory()
         ids = encoder.encode(batch["text"], end_id)
         bounds = offset + ids.offsets.to_numpy().astype(np.int64)
         offset = bounds[-1]
