@@ -2,13 +2,14 @@
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of tables.
 All but the last return rows with their columns unchanged, extra ones included, and every stage
-returns no rows for none.
+returns no rows for none. The first lowers the session's size of Arrow batches and leaves it so.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from puzzleshelf.llm import queries
+from puzzleshelf.llm.batches import limit_python_batches, small_batches
 from puzzleshelf.llm.curriculum import in_training_order
 from puzzleshelf.llm.decontamination import drop_contaminated
 from puzzleshelf.llm.language import fit_language_model, keep_languages
@@ -23,6 +24,8 @@ def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     A row is judged by its text alone, so a null ``lang`` does no harm and repeated rows fare alike.
     Texts that are null or have no letter go, and so do all if no row names a language.
     """
+    # The texts are classified only when the caller writes the result.
+    limit_python_batches(spark)
     return keep_languages(docs, fit_language_model(docs), min_score=0.5)
 
 
@@ -31,14 +34,16 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     A repeated row stays once, and null and empty texts form one group.
     """
-    return drop_near_copies(
-        docs, shingle_words=queries.SHINGLE_WORDS, max_distance=queries.MAX_BIT_DISTANCE
-    )
+    with small_batches(spark):
+        return drop_near_copies(
+            docs, shingle_words=queries.SHINGLE_WORDS, max_distance=queries.MAX_BIT_DISTANCE
+        )
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop each row whose text holds a benchmark passage, whatever its id. Null texts stay."""
-    return drop_contaminated(docs, queries.read_corpus_table(spark, sf_dir, "benchmark"))
+    with small_batches(spark):
+        return drop_contaminated(docs, queries.read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
