@@ -9,8 +9,8 @@ from puzzleshelf.operators import merge
 from puzzleshelf.operators.filters import any_of
 from puzzleshelf.operators.reshape import first_per_key
 from puzzleshelf.plans import sheet
-from puzzleshelf.session import persisted
 from puzzleshelf.sources.layout import SHEET_COLUMNS, SUBTYPE_SLOTS
+from puzzleshelf.sources.scratch import materialize, short_lived_steps
 from puzzleshelf.sources.tables import write_table
 from puzzleshelf.sources.versions import VersionedFolder
 
@@ -57,9 +57,10 @@ def replace_subtypes(routed: DataFrame, stored: DataFrame, root: str) -> DataFra
             "puzzle_id", "row_no", filled_slots(SUBTYPE_SLOTS).alias("subtypes")
         )
     )
-    is_deleted = F.col("merge_action") == merge.DELETED
-    rows = merge.replace_children(stored, source, "puzzle_id", "subtype", "subtypes")
-    with VersionedFolder(stored.sparkSession, root).new_version() as folder, persisted(rows):
+    spark, is_deleted = stored.sparkSession, F.col("merge_action") == merge.DELETED
+    merged = merge.replace_children(stored, source, "puzzle_id", "subtype", "subtypes")
+    with short_lived_steps(spark), VersionedFolder(spark, root).new_version() as folder:
+        rows = materialize(merged)
         remaining = write_table(rows.where(~is_deleted), folder, "puzzle_subtype", _BY_ACTION)
         return remaining.unionByName(write_table(rows.where(is_deleted), folder, "deleted"))
 
