@@ -1,6 +1,7 @@
 """Build a catalogue from one big sheet leniently, or from many small sheets strictly."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from puzzleshelf.plans.catalogue import Catalogue
 from puzzleshelf.plans.sheet import describes_video, is_accepted, link_warnings, normalise, route
 from puzzleshelf.plans.specs import WIDE_VIEW
 from puzzleshelf.plans.storage import write_catalogue
+from puzzleshelf.session import run_together
 from puzzleshelf.sources.layout import HELPER_COLUMNS, HOST_SLOTS, SETTER_SLOTS, SUBTYPE_SLOTS
 from puzzleshelf.sources.scratch import materialize, short_lived_steps
 from puzzleshelf.sources.tables import write_table, write_tables
@@ -90,12 +92,19 @@ def build(sheet: DataFrame, root: str) -> DataFrame:
     Rows that would break a key or leave a required column null go to the table ``rejects`` with all
     their cells, so that they can be mended and loaded later.
     """
-    spark = sheet.sparkSession
+    spark, is_rejected = sheet.sparkSession, F.isnotnull("reason")
+    # No table loads a helper cell, so the intermediate copy holds those of rejected rows only.
+    helpers = {name: F.when(is_rejected, F.col(name)) for name in HELPER_COLUMNS}
     with short_lived_steps(spark), VersionedFolder(spark, root).new_version() as folder:
-        judged = materialize(with_reasons(route(sheet)))
-        set_aside = judged.where(F.isnotnull("reason")).select(*sheet.columns, "reason")
-        rejects = write_table(set_aside, folder, "rejects")
-        manifest = write_catalogue(normalise(judged.where(F.isnull("reason"))), folder)
+        judged = materialize(with_reasons(route(sheet)).withColumns(helpers))
+        set_aside = judged.where(is_rejected).select(*sheet.columns, "reason")
+        manifest, rejects = run_together(
+            spark,
+            [
+                partial(write_catalogue, normalise(judged.where(~is_rejected)), folder),
+                partial(write_table, set_aside, folder, "rejects"),
+            ],
+        )
     others = {
         "rejects": rejects.agg(F.count("*").alias("n_rows")),
         WIDE_VIEW: Catalogue.at(spark, folder).row_count(WIDE_VIEW),

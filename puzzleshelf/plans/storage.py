@@ -124,18 +124,23 @@ def write_catalogue(base: BaseTables, folder: str, sheets: DataFrame | None = No
     To hold the catalogues of several ``sheets``, the base tables must have that table's one column.
     """
     spark, scope = base.puzzle.sparkSession, [] if sheets is None else sheets.columns
-    hot_videos = find_hot_keys(base.puzzle, [*scope, "video_id"])
-    stored_base, categories = run_together(
-        spark,
-        [
-            partial(write_laid_out, base.by_name(), folder, scope),
-            partial(write_category_tables, wide_view(base, scope, hot_videos), folder, scope),
-        ],
-    )
-    tables = stored_base | categories
-    tables[MANIFEST] = write_table(manifest(fingerprints(tables, sheets), scope), folder, MANIFEST)
-    seal(folder, tables, hot_videos, scope)
-    return tables[MANIFEST]
+
+    def cut_categories() -> tuple[dict[str, DataFrame], HotKeys]:
+        hot = find_hot_keys(base.puzzle, [*scope, "video_id"])
+        return category_tables(materialize(wide_view(base, scope, hot)), scope), hot
+
+    write_base = partial(write_laid_out, base.by_name(), folder, scope)
+    (categories, hot_videos), stored_base = run_together(spark, [cut_categories, write_base])
+
+    def write_manifest() -> DataFrame:
+        # Fingerprints ignore the order of rows, so they need not wait for the sorted copies.
+        prints = fingerprints(stored_base | categories, sheets)
+        return write_table(manifest(prints, scope), folder, MANIFEST)
+
+    write_categories = partial(write_laid_out, categories, folder, scope)
+    stored_manifest, stored_categories = run_together(spark, [write_manifest, write_categories])
+    seal(folder, stored_base | stored_categories | {MANIFEST: stored_manifest}, hot_videos, scope)
+    return stored_manifest
 
 
 def write_stamp(spark: SparkSession, folder: str) -> DataFrame:
