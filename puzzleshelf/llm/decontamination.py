@@ -2,12 +2,17 @@
 
 A spaced seed is a mask that ignores some positions of a run of words. The masks here are chosen so
 that wherever the replaced words fall in a window, one mask fits around them.
+
+A stock phrase of the benchmark gives seeds that many items share. Such a crowded seed is extended
+by the words around it until a hit is an overlap, so that no text is compared with all those items.
 """
 
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +25,15 @@ from puzzleshelf.llm.bit_filter import BitFilter
 from puzzleshelf.llm.documents import ids_and_texts, keyed_rows, row_key, texts_on_all_cores
 from puzzleshelf.llm.words import split_words
 from puzzleshelf.operators.reshape import named
+from puzzleshelf.operators.sizing import condensed, fits_broadcast
+from puzzleshelf.operators.skew import lookup
 from puzzleshelf.sources.scratch import materialize
 
+# A seed in more distinct passages than this is crowded. No result depends on the number.
+CROWD = 32
+
 _NO_WORD = 0
+_PRIME = np.uint64(0x100000001B3)
 
 
 @dataclass(frozen=True)
@@ -58,9 +69,35 @@ class OverlapRule:
         """How many words a window that holds a seed can start before it."""
         return self.window - min(map(len, self.masks))
 
+    @property
+    def agreeing(self) -> int:
+        return self.window - self.substitutions
+
+
+class _Index(NamedTuple):
+    """The benchmark's distinct ``passages`` by seed, and the ``members`` of each ``item_set``."""
+
+    passages: DataFrame
+    members: DataFrame
+    crowded: BitFilter
+    known: BitFilter
+
+
+@cache
+def _extensions(rule: OverlapRule, mask: str) -> list[list[int]]:
+    """Each set of places in a seed's context that holds the seed and can make an overlap."""
+    seed = {rule.lead + place for place in rule.compared_places(mask)}
+    found = set()
+    for length in range(len(mask), rule.window + 1):
+        missing = max(min(length, rule.agreeing) - len(seed), 0)
+        for start in range(rule.lead + len(mask) - length, rule.lead + 1):
+            others = set(range(start, start + length)) - seed
+            found.update(frozenset((*seed, *more)) for more in combinations(others, missing))
+    return sorted(map(sorted, found))
+
 
 def _seeds_of_batch(
-    batch: pa.RecordBatch, rule: OverlapRule, seed_filter: BitFilter | None
+    batch: pa.RecordBatch, rule: OverlapRule, crowded: BitFilter | None, known: BitFilter | None
 ) -> Iterator[pa.RecordBatch]:
     words = split_words(batch["text"])
     sizes = np.bincount(words.rows, minlength=len(batch))
@@ -70,37 +107,66 @@ def _seeds_of_batch(
     line[slots] = words.hashes()
     contexts = sliding_window_view(line, rule.lead + rule.window)
 
+    def describe(hits: np.ndarray, seeds: np.ndarray, around: np.ndarray) -> pa.RecordBatch:
+        rows, data = words.rows[hits], around.view(np.uint8)
+        return pa.record_batch(
+            {
+                "key": batch["key"].take(rows),
+                "n_words": sizes[rows],
+                "word": hits - (np.cumsum(sizes) - sizes)[rows],
+                "seed": seeds,
+                "context": cut_bytes(data.ravel(), np.arange(len(hits) + 1) * data.shape[1]),
+            }
+        )
+
+    def extend(hits: np.ndarray, mask: str) -> Iterator[pa.RecordBatch]:
+        around = contexts[slots[hits] - rule.lead]
+        powers = np.cumprod(np.full(around.shape[1], _PRIME))
+        needed = np.minimum(sizes[words.rows[hits]], rule.agreeing)
+        for places in _extensions(rule, mask):
+            compared = around[:, places]
+            seeds = scramble(compared @ powers[places]).view(np.int64)
+            wanted = known.holds(seeds) if known else len(places) >= needed
+            wanted &= (compared != _NO_WORD).all(1)
+            if wanted.any():
+                # Without the ignored words, all items with this seed have the same passage.
+                bare = np.zeros_like(around[wanted])
+                bare[:, places] = compared[wanted]
+                yield describe(hits[wanted], seeds[wanted], bare)
+
     for number, mask in enumerate(rule.masks):
         compared = rule.compared_places(mask)
         seeds = np.full(len(line) - rule.window, number, np.uint64)
         for place in compared:
-            seeds *= np.uint64(0x100000001B3)
+            seeds *= _PRIME
             seeds += line[place : place + len(seeds)]
         seeds = scramble(seeds[slots]).view(np.int64)
         wanted = line[slots + compared[-1]] != _NO_WORD
-        if seed_filter:
-            wanted &= seed_filter.holds(seeds)
+        if known:
+            wanted &= known.holds(seeds)
         hits = np.flatnonzero(wanted)
-        rows = words.rows[hits]
-        around = contexts[slots[hits] - rule.lead].view(np.uint8)
-        yield pa.record_batch(
-            {
-                "key": batch["key"].take(rows),
-                "n_words": sizes[rows],
-                "word": hits - (np.cumsum(sizes) - sizes)[rows],
-                "seed": seeds[hits],
-                "context": cut_bytes(around.ravel(), np.arange(len(hits) + 1) * around.shape[1]),
-            }
-        )
+        if crowded and (in_crowd := crowded.holds(seeds[hits])).any():
+            yield from extend(hits[in_crowd], mask)
+            hits = hits[~in_crowd]
+        yield describe(hits, seeds[hits], contexts[slots[hits] - rule.lead])
 
 
-def _seeds(texts: DataFrame, rule: OverlapRule, seed_filter: BitFilter | None = None) -> DataFrame:
-    """The ``seed`` of every mask at every ``word``, with the hashes of the words around it."""
+def _seeds(
+    texts: DataFrame,
+    rule: OverlapRule,
+    crowded: BitFilter | None = None,
+    known: BitFilter | None = None,
+) -> DataFrame:
+    """The ``seed`` of every mask at every ``word``, with the hashes of the words around it.
+
+    The ``crowded`` seeds are replaced by their extensions. Of a corpus only the ``known`` seeds are
+    returned; without those, the texts are taken for benchmark items.
+    """
 
     def hash_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch["text"]):
-                yield from _seeds_of_batch(batch[rows], rule, seed_filter)
+                yield from _seeds_of_batch(batch[rows], rule, crowded, known)
 
     keyed = texts.select(row_key().alias("key"), "text")
     key_type = keyed.schema["key"].dataType.simpleString()
@@ -116,7 +182,7 @@ def _verify(hits: pa.RecordBatch, rule: OverlapRule) -> pa.RecordBatch:
         for side in ("context", "item_context")
     )
     agree = (ours == theirs) & (ours != _NO_WORD)
-    needed = np.minimum(rule.window - rule.substitutions, hits["item_words"].to_numpy())
+    needed = hits["needed"].to_numpy()
     matched = np.zeros_like(agree)
     for start in range(rule.lead + 1):
         window = slice(start, start + rule.window)
@@ -125,24 +191,63 @@ def _verify(hits: pa.RecordBatch, rule: OverlapRule) -> pa.RecordBatch:
     return pa.record_batch(
         {
             "key": hits["key"],
-            "item_id": hits["item_id"],
+            "item_set": hits["item_set"],
             "first_word": origin + matched.argmax(1),
             "last_word": origin + matched.shape[1] - 1 - matched[:, ::-1].argmax(1),
         }
     ).filter(matched.any(1))
 
 
-def _overlaps(texts: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
-    """Verified stretches, from ``first_word`` to ``last_word``, of a ``key`` and an ``item_id``."""
-    items = materialize(_seeds(ids_and_texts(benchmark, "item_id", "text"), rule))
-    of_item = named(item_id="key.doc_id", item_words="n_words", item_context="context")
-    likely = _seeds(texts, rule, BitFilter(items, "seed"))
-    hits = likely.join(items.select("seed", *of_item), "seed")
+def _index(benchmark: DataFrame, rule: OverlapRule) -> _Index:
+    """List each passage once, however many items hold it."""
+    items = ids_and_texts(benchmark, "item_id", "text")
+    plain = materialize(condensed(_seeds(items, rule).select("seed", "context")))
+    sizes = plain.groupBy("seed").agg(F.count_distinct(F.xxhash64("context")).alias("passages"))
+    crowded = BitFilter(materialize(condensed(sizes.where(F.col("passages") > CROWD))), "seed")
+
+    passage = ["seed", "item_context", "needed"]
+    needed = F.least("n_words", F.lit(rule.agreeing))
+    seeds = _seeds(items, rule, crowded).select(
+        "seed", *named(item_context="context", needed=needed, item_id="key.doc_id")
+    )
+    holders = materialize(condensed(seeds.distinct()))
+    item_set = F.bit_xor(F.xxhash64("item_id")).alias("item_set")
+    passages = materialize(condensed(holders.groupBy(*passage).agg(item_set)))
+    members = lookup(holders, passages, passage, spread_by=["item_id"])
+    known = BitFilter(plain.select("seed").union(passages.select("seed")).distinct(), "seed")
+    return _Index(passages, members.select("item_set", "item_id").distinct(), crowded, known)
+
+
+def _candidates(texts: DataFrame, index: _Index, rule: OverlapRule) -> DataFrame:
+    """Each seed of the texts beside the few passages that have it. Hot seeds are salted."""
+    likely = _seeds(texts, rule, index.crowded, index.known).drop("n_words")
+    if not fits_broadcast(index.passages):
+        # The search for hot seeds must not hash the corpus a second time.
+        likely = materialize(likely)
+    return lookup(likely, index.passages, ["seed"], spread_by=["key", "word"]).drop("seed")
+
+
+def _overlaps(texts: DataFrame, index: _Index, rule: OverlapRule) -> DataFrame:
+    """Verified stretches, ``first_word`` to ``last_word``, of a ``key`` and an ``item_set``."""
+    hits = _candidates(texts, index, rule)
     key_type = hits.schema["key"].dataType.simpleString()
-    return hits.drop("seed", "n_words").mapInArrow(
+    return hits.mapInArrow(
         lambda batches: (_verify(batch, rule) for batch in batches),
-        f"key {key_type}, item_id long, first_word long, last_word long",
+        f"key {key_type}, item_set long, first_word long, last_word long",
+    )
+
+
+def _with_items(found: DataFrame, members: DataFrame) -> DataFrame:
+    """Add ``n_items`` and the smallest ``item_id``, counted once for equal ``item_sets``."""
+    found = materialize(condensed(found)).withColumn("mixture", F.xxhash64("item_sets"))
+    counts = (
+        found.select("mixture", F.explode("item_sets").alias("item_set"))
+        .distinct()
+        .join(members, "item_set")
+        .groupBy("mixture")
+        .agg(*named(n_items=F.count_distinct("item_id"), item_id=F.min("item_id")))
     )
+    return lookup(found, counts, ["mixture"], spread_by=["key"])
 
 
 def contamination(
@@ -158,13 +263,14 @@ def contamination(
     Also ``doc_id``, the ``n_items`` that it overlaps, the smallest as ``item_id``, and how many
     ``overlap_words`` the overlaps span. Words are compared by 64-bit hashes, without case or
     punctuation. Only seeds that pass a bit filter of bounded size are joined with the benchmark's,
-    so little is shuffled, and no overlap is missed.
+    so little is shuffled, and no overlap is missed. A passage of many items is verified once.
 
     Null and empty texts overlap nothing. Repeated rows are each returned, and repeated items count
     once. An item without an id contaminates but is not counted in ``n_items``. Other columns are
     ignored. An empty benchmark leaves all rows clean, and an empty table gives no rows.
     """
-    overlaps = _overlaps(texts_on_all_cores(docs, id_column, text_column), benchmark, rule)
+    index = _index(benchmark, rule)
+    overlaps = _overlaps(texts_on_all_cores(docs, id_column, text_column), index, rule)
     in_text = Window.partitionBy("key").orderBy("first_word")
     earlier = in_text.rowsBetween(Window.unboundedPreceding, -1)
     first_new = F.greatest("first_word", F.max("last_word").over(earlier) + 1)
@@ -173,16 +279,13 @@ def contamination(
         .withColumn("new_words", F.greatest(F.col("last_word") - first_new + 1, F.lit(0)))
         .groupBy("key")
         .agg(
-            *named(
-                n_items=F.count_distinct("item_id"),
-                item_id=F.min("item_id"),
-                overlap_words=F.sum("new_words"),
-            )
+            F.sort_array(F.collect_set("item_set")).alias("item_sets"),
+            F.sum("new_words").alias("overlap_words"),
         )
     )
     return (
         docs.select(row_key(id_column, text_column).alias("key"))
-        .join(found, "key", "left")
+        .join(_with_items(found, index.members), "key", "left")
         .withColumn("contaminated", F.col("overlap_words").isNotNull())
         .fillna(0, ["n_items", "overlap_words"])
         .select("key.doc_id", "contaminated", "n_items", "item_id", "overlap_words")
@@ -198,7 +301,8 @@ def drop_contaminated(
     text_column: str = "text",
 ) -> DataFrame:
     """The rows that ``contamination`` finds clean, with all their columns."""
-    overlaps = _overlaps(texts_on_all_cores(docs, id_column, text_column), benchmark, rule)
+    texts = texts_on_all_cores(docs, id_column, text_column)
+    overlaps = _overlaps(texts, _index(benchmark, rule), rule)
     contaminated = materialize(overlaps.select("key").distinct())
     rows = keyed_rows(docs, row_key(id_column, text_column))
     return rows.join(contaminated, "key", "anti").select("row.*")

@@ -5,7 +5,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
-from puzzleshelf.llm import bit_filter, queries
+from puzzleshelf.llm import bit_filter, decontamination, queries
 from puzzleshelf.llm.decontamination import OverlapRule, contamination, drop_contaminated
 from puzzleshelf.llm.words import split_words
 from tests.helpers import frame, rows_of, values_of
@@ -45,8 +45,12 @@ def test_masks_that_could_miss_an_overlap_are_refused():
         OverlapRule(masks=("1111111",))
 
 
-def test_matches_trying_every_alignment_even_with_a_full_filter(spark, as_if_large, monkeypatch):
+@pytest.mark.parametrize("crowd", [0, 1, decontamination.CROWD])
+def test_matches_trying_every_alignment_even_with_a_full_filter(
+    spark, as_if_large, monkeypatch, crowd
+):
     monkeypatch.setattr(bit_filter, "BITS_PER_HASH", 1)
+    monkeypatch.setattr(decontamination, "CROWD", crowd)
     draw = random.Random(0)
     items = [draw.choices("aaabbc", k=draw.randrange(5, 30)) for _ in range(12)]
     texts = [draw.choices("aaabbc", k=draw.randrange(40)) for _ in range(80)]
@@ -72,6 +76,25 @@ def test_matches_trying_every_alignment_even_with_a_full_filter(spark, as_if_lar
     assert 10 < sum(row[1] for row in expected) < 70
 
 
+def test_a_prompt_of_all_items_is_not_verified_against_each_of_them(spark):
+    prompt, rule = " ".join(ITEM), OverlapRule()
+    phrases = [(i, f"{' '.join(ITEM[:9])} {prose(i, 20)}") for i in range(50)]
+    docs = documents(spark, [*phrases, (50, prompt), (51, f"{prompt} own7 end")])
+
+    def items(count: int):
+        return benchmark(spark, [(i, f"{prompt} own{i} last{i}") for i in range(count)])
+
+    def comparisons(count: int) -> int:
+        index = decontamination._index(items(count), rule)
+        return decontamination._candidates(docs.select("doc_id", "text"), index, rule).count()
+
+    assert comparisons(400) == comparisons(40)
+    assert rows_of(contamination(docs, items(400)).where("contaminated")) == [
+        (50, True, 400, 0, 13),
+        (51, True, 400, 0, 14),
+    ]
+
+
 def test_odd_rows(spark):
     item, unnumbered = " ".join(ITEM), prose(1, 20)
     items = [(1, item), (1, item), (2, item), (None, unnumbered), (3, None), (4, "too short")]
