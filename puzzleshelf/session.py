@@ -17,6 +17,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One build generates more classes than the default cache holds, so none would be used again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, compiling generated code asks the driver about each name.
+    "spark.sql.artifact.isolation.enabled": "false",
     # The streaming jobs remember every id that they have seen, which must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
