@@ -1,13 +1,13 @@
 """Integrity checks that report every violation instead of stopping at the first."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
-from puzzleshelf.functions import ColumnLike
+from puzzleshelf.functions import ColumnLike, quoted
 from puzzleshelf.functions.cells import blank_to_null
-from puzzleshelf.functions.json_text import to_json
 from puzzleshelf.operators.ordering import most_frequent
 from puzzleshelf.operators.reshape import named, record, stack_labelled
 
@@ -77,13 +77,27 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack_labelled(counts, "table_name")
 
 
+def _hashed_parts(path: str, kind: DataType) -> Iterator[str]:
+    """A hash skips nulls and runs lists together, so each value is led by whether it is null."""
+    yield f"{path} IS NULL"
+    if isinstance(kind, StructType):
+        for field in kind:
+            yield from _hashed_parts(f"{path}.{quoted(field.name)}", field.dataType)
+    else:
+        yield path
+        if isinstance(kind, ArrayType):
+            yield f"array_size({path})"
+
+
 def row_hashes(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The columns ``by``, and a ``row_hash`` of all other cells.
 
-    Rows are hashed as JSON, which tells null from empty text and one column from the next.
+    The hash tells null from empty text and one column from the next, also within records.
     """
-    cells = F.struct(*(name for name in rows.columns if name not in by))
-    return rows.select(*by, F.xxhash64(to_json(cells)).cast("decimal(20, 0)").alias("row_hash"))
+    cells = (field for field in rows.schema if field.name not in by)
+    parts = (part for cell in cells for part in _hashed_parts(quoted(cell.name), cell.dataType))
+    row_hash = f"CAST(xxhash64({', '.join(parts)}) AS decimal(20, 0)) AS row_hash"
+    return rows.selectExpr(*map(quoted, by), row_hash)
 
 
 def fingerprint_columns() -> list[Column]:

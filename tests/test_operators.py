@@ -82,6 +82,19 @@ def test_fingerprints_change_with_any_cell_but_not_with_order(spark):
     assert len(set(variants)) == len(variants)
 
 
+def test_fingerprints_see_values_move_between_lists_and_within_records(spark):
+    rows = [
+        (["p", "q"], ["r"], ("x", None)),
+        (["p"], ["q", "r"], ("x", None)),
+        (["p"], ["q", "r"], (None, "x")),
+        ([], None, (None, None)),
+        (None, [], (None, None)),
+        (None, [], None),
+    ]
+    table = frame(spark, "a array<string>, b array<string>, c struct<d: string, e: string>", rows)
+    assert checks.row_hashes(table).distinct().count() == len(rows)
+
+
 def test_profiles(spark):
     rows = [("b ", None), ("b ", ""), ("a", None), ("a", None), ("😀😀😀", None), ("", None)]
     table = frame(spark, "x string, y string", rows)
