@@ -1,10 +1,10 @@
 """Working space in the cluster's shared checkpoint folder."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
-from functools import cache
+from contextvars import ContextVar, copy_context
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,12 +45,15 @@ def _session_folder(spark: SparkSession, parent: str) -> str:
 
 
 @contextmanager
-def short_lived_steps(spark: SparkSession) -> Iterator[None]:
-    """Keep the block's intermediate tables in a new folder, and remove that folder afterwards."""
-    folder = new_folder(spark, "steps")
+def short_lived_steps(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Keep the block's intermediate tables in a new folder, and remove that folder afterwards.
+
+    The block is given a form of ``materialize`` for the tables that must outlive it.
+    """
+    folder, keep = new_folder(spark, "steps"), partial(copy_context().run, materialize)
     token = _block_steps.set(folder)
     try:
-        yield
+        yield keep
     finally:
         _block_steps.reset(token)
         file_system, location = locate(spark, folder)
