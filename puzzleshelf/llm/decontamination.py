@@ -27,7 +27,7 @@ from puzzleshelf.llm.words import split_words
 from puzzleshelf.operators.reshape import named
 from puzzleshelf.operators.sizing import condensed, fits_broadcast
 from puzzleshelf.operators.skew import lookup
-from puzzleshelf.sources.scratch import materialize
+from puzzleshelf.sources.scratch import materialize, short_lived_steps
 
 # A seed in more distinct passages than this is crowded. No result depends on the number.
 CROWD = 32
@@ -302,7 +302,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows that ``contamination`` finds clean, with all their columns."""
     texts = texts_on_all_cores(docs, id_column, text_column)
-    overlaps = _overlaps(texts, _index(benchmark, rule), rule)
-    contaminated = materialize(overlaps.select("key").distinct())
+    with short_lived_steps(docs.sparkSession) as keep:
+        overlaps = _overlaps(texts, _index(benchmark, rule), rule)
+        contaminated = keep(overlaps.select("key").distinct())
     rows = keyed_rows(docs, row_key(id_column, text_column))
     return rows.join(contaminated, "key", "anti").select("row.*")
