@@ -4,23 +4,22 @@ The pages of a host are merged into one tree. A node matters as much as it varie
 in how its children are laid out and in what it says. Branches that hardly vary are the template.
 """
 
-import math
 import re
 from collections import defaultdict
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from puzzleshelf.llm.arrays import SLICE_BYTES, slices
 from puzzleshelf.llm.html_blocks import Block, Page, node_id
 from puzzleshelf.operators.reshape import named
-from puzzleshelf.operators.sizing import spread
+from puzzleshelf.operators.sizing import condensed, fits_broadcast, spread
 from puzzleshelf.operators.skew import lookup
-from puzzleshelf.sources.scratch import materialize
+from puzzleshelf.sources.scratch import materialize, short_lived_steps
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]+)"
 _NUMBER = re.compile(r"[0-9]+")
@@ -44,8 +43,7 @@ _SIGHTINGS = pa.schema(
         "chars": pa.int64(),
     }
 )
-_NODE_LIST = pa.list_(pa.int64())
-_TEMPLATES = pa.schema({"site": pa.int64(), "noisy": _NODE_LIST, "stories": _NODE_LIST})
+_NODE_KEY = ["site", "node"]
 
 
 @dataclass(frozen=True)
@@ -53,7 +51,7 @@ class NoiseRule:
     """When a branch of a style tree is part of the template.
 
     Its importance must be under ``min_importance``, and it may hold at most ``max_text_share`` of a
-    page's varying text. It must be seen on ``min_pages``, and on ``min_page_share`` of the site's.
+    page's varying text. It must be seen on ``min_pages``, however many pages the site has.
     In and around what the markup calls the article, it takes ``min_article_pages``, and every node
     of the branch must be unimportant. The more layouts a node has, the less its children count, by
     the factor ``attenuation`` each.
@@ -62,7 +60,6 @@ class NoiseRule:
     min_importance: float = 0.4
     max_text_share: float = 0.2
     min_pages: int = 2
-    min_page_share: float = 0.001
     min_article_pages: int = 8
     attenuation: float = 0.9
 
@@ -121,7 +118,7 @@ def _with_sites(pages: DataFrame) -> DataFrame:
     return spread(pages.select("page_id", *named(url=url, html=html, site=site)), "page_id")
 
 
-def _style_nodes(pages: DataFrame, rule: NoiseRule) -> DataFrame:
+def _style_nodes(pages: DataFrame) -> DataFrame:
     """The nodes that recur on a site, each with its own entropy-based ``importance``.
 
     For an element that is the entropy of its layouts. For text it is one less the mean entropy of a
@@ -147,7 +144,7 @@ def _style_nodes(pages: DataFrame, rule: NoiseRule) -> DataFrame:
         F.expr("avg(ln(pages)) FILTER (WHERE NOT is_style) AS wording_spread"),
         F.expr("sum(chars * ln(pages)) FILTER (WHERE NOT is_style) AS spread_chars"),
     )
-    recurring = materialize(
+    return materialize(
         nodes.where("pages > 1").selectExpr(
             *_NODE,
             *("of_article", "styles", "pages", "weight", "chars"),
@@ -156,59 +153,80 @@ def _style_nodes(pages: DataFrame, rule: NoiseRule) -> DataFrame:
             "coalesce(try_divide(spread_chars, ln(pages)), 0) AS template_chars",
         )
     )
-    sites = recurring.where("depth = 0").select("site", F.col("pages").alias("site_pages"))
-    return lookup(recurring, sites, ["site"], spread_by=["node"]).where(
-        F.col("pages") >= rule.min_page_share * F.col("site_pages")
-    )
 
 
-def _noisy_branches(tree: pa.Table, rule: NoiseRule) -> pa.Table:
-    """Combine the importance of one site's nodes from the leaves up, and list those too low.
+def _from_below(nodes: DataFrame, ancestor: str, **totals: Column) -> DataFrame:
+    """Give each node the ``totals`` of the nodes that name it in the column ``ancestor``."""
+    below = nodes.dropna(subset=ancestor).groupBy("site", F.col(ancestor).alias("node"))
+    return nodes.join(below.agg(*named(**totals)), _NODE_KEY, "left")
+
 
-    Also listed, as ``stories``, are the branches with the title and most of a page's varying text.
+def _branches(nodes: DataFrame, attenuation: float) -> DataFrame:
+    """Each node with its branch's ``composite`` importance, its ``peak`` and ``template_chars``.
+
+    What a node falls short of full importance is linear in its children's shortfalls; children on
+    a single page have none. So totals can go up 1, 2, 4 and more levels at once, and a tree that
+    is thousands of levels deep takes a dozen steps. ``up_k`` is the ancestor ``2**k`` levels up.
     """
-    nodes = tree.sort_by([("depth", "descending"), ("node", "ascending")]).to_pylist()
-    shortfall, peak, template_chars = defaultdict(float), defaultdict(float), defaultdict(float)
-    for row in nodes:
-        node, parent, composite = row["node"], row["parent"], row["importance"]
-        if not row["is_text"]:
-            # Children too rare to be in the tree count as fully important.
-            children = 1 - shortfall[node] / row["pages"]
-            composite += rule.attenuation ** row["styles"] * (children - composite)
-        peak[node] = max(peak[node], composite)
-        peak[parent] = max(peak[parent], peak[node])
-        shortfall[parent] += row["weight"] * (1 - composite)
-        template_chars[node] += row["template_chars"]
-        template_chars[parent] += template_chars[node]
-        row["score"] = peak[node] if row["of_article"] else composite
-        row["varying_chars"] = math.floor(row["chars"] - template_chars[node] + 0.5) / row["pages"]
-    noisy = [
-        row["node"]
-        for row in nodes
-        if row["score"] < rule.min_importance
-        and row["varying_chars"] < rule.max_text_share * nodes[-1]["varying_chars"]
-        and row["pages"] >= (rule.min_article_pages if row["of_article"] else rule.min_pages)
-    ]
-    stories = [
-        row["node"]
-        for row in nodes
-        if row["of_article"] and 2 * row["varying_chars"] > nodes[-1]["varying_chars"]
-    ]
-    return pa.table([tree["site"][:1], [noisy], [stories]], schema=_TEMPLATES)
+    steps = range((nodes.agg(F.max("depth")).first()[0] or 0).bit_length())
+    of_children = F.when(F.col("is_text"), 0.0).otherwise(F.pow(attenuation, "styles"))
+    nodes = nodes.select(
+        *_NODE_KEY,
+        *("of_article", "pages", "chars", "template_chars", "weight"),
+        *named(
+            up_0=F.col("parent"),
+            intake=of_children / F.col("pages"),
+            shortfall=(1 - of_children) * (1 - F.col("importance")),
+        ),
+    )
+    for step in steps:
+        up, further = f"up_{step}", f"up_{step + 1}"
+        summed = _from_below(
+            nodes, up, lack=F.expr("sum(weight * shortfall)"), repeated=F.sum("template_chars")
+        )
+        above = nodes.selectExpr(
+            "site", f"node AS {up}", f"{up} AS {further}", "intake * weight AS passed_on"
+        )
+        # Nodes with no ancestor that far up share a null key, which is spread like any hot one.
+        linked = lookup(summed, above, ["site", up], "left", spread_by=["node"], sample_from=nodes)
+        totals = {
+            "shortfall": F.expr("shortfall + intake * nvl(lack, 0)"),
+            "template_chars": F.expr("template_chars + nvl(repeated, 0)"),
+            "weight": F.expr("weight * passed_on"),
+        }
+        nodes = materialize(condensed(linked.withColumns(totals).select(*nodes.columns, further)))
+
+    composite = 1 - F.col("shortfall")
+    nodes = nodes.withColumns({"composite": composite, "peak": composite})
+    for step in steps:
+        raised = _from_below(nodes, f"up_{step}", peak_below=F.max("peak"))
+        raised = raised.withColumn("peak", F.greatest("peak", "peak_below")).drop("peak_below")
+        nodes = materialize(condensed(raised))
+    return nodes
 
 
 def site_templates(pages: DataFrame, rule: NoiseRule = NoiseRule()) -> DataFrame:
-    """For each ``site`` with several pages, the ``noisy`` branches and ``stories`` of its tree.
+    """A row for each ``site`` and ``node`` whose branch ``is_noisy`` or ``is_story``.
 
-    Pages are merged by aggregation, so a large host is spread over all tasks. Only the nodes on a
-    share of a host's pages meet in one task: at most an average page's nodes over that share.
+    A story is a branch with the title and most of a page's varying text. Every node on several
+    pages is judged. All steps aggregate or join by node, so a large host is spread over all tasks.
     """
-    nodes = _style_nodes(_with_sites(pages), rule)
-    return materialize(
-        nodes.groupBy("site").applyInArrow(
-            lambda tree: _noisy_branches(tree, rule), from_arrow_schema(_TEMPLATES)
+    with short_lived_steps(pages.sparkSession) as keep:
+        branches = _branches(_style_nodes(_with_sites(pages)), rule.attenuation).withColumn(
+            "varying", F.floor(F.col("chars") - F.col("template_chars") + 0.5) / F.col("pages")
         )
-    )
+        of_article, varying, of_page = F.col("of_article"), F.col("varying"), F.col("of_page")
+        roots = branches.where("up_0 IS NULL").select("site", varying.alias("of_page"))
+        score = F.when(of_article, F.col("peak")).otherwise(F.col("composite"))
+        min_pages = F.when(of_article, rule.min_article_pages).otherwise(rule.min_pages)
+        verdicts = named(
+            is_noisy=(score < rule.min_importance)
+            & (varying < rule.max_text_share * of_page)
+            & (F.col("pages") >= min_pages),
+            is_story=of_article & (2 * varying > of_page),
+        )
+        judged = lookup(branches, roots, ["site"], spread_by=["node"]).select(*_NODE_KEY, *verdicts)
+        return keep(condensed(judged.where("is_noisy OR is_story")))
 
 
 def _article(page: Page, blocks: list[Block], stories: Collection[int]) -> list[Block]:
@@ -244,6 +262,60 @@ def _main_text(page: Page, noisy: Collection[int], stories: Collection[int]) ->
     return "\n\n".join(block.text for block in _article(page, blocks, stories))
 
 
+def _parse(htmls: pa.Array, sites: pa.Array) -> Iterator[Page]:
+    return (Page(html.as_py(), site.as_py() or 0) for html, site in zip(htmls, sites))
+
+
+def _texts_by_broadcast(pages: DataFrame, templates: DataFrame) -> DataFrame:
+    """Send the verdicts to the pages. A node's number depends on its site, so one set will do."""
+    verdicts = templates.toArrow()
+    node_sets = pages.sparkSession.sparkContext.broadcast(
+        [set(verdicts["node"].filter(verdicts[by]).to_pylist()) for by in ("is_noisy", "is_story")]
+    )
+
+    @F.arrow_udf("string")
+    def main_text(htmls: pa.Array, sites: pa.Array) -> pa.Array:
+        texts = (_main_text(page, *node_sets.value) for page in _parse(htmls, sites))
+        return pa.array(texts, pa.string(), size=len(htmls))
+
+    return pages.withColumn("text", main_text("html", "site"))
+
+
+def _texts_by_join(pages: DataFrame, templates: DataFrame) -> DataFrame:
+    """Join the verdicts by site and node, so that a page meets only those on its own nodes."""
+
+    @F.arrow_udf("array<long>")
+    def nodes_of(htmls: pa.Array, sites: pa.Array) -> pa.Array:
+        nodes = (
+            {element.node for element in page.elements}
+            | {node_id(_TEXT, block.element.node) for block in page.blocks}
+            for page in _parse(htmls, sites)
+        )
+        return pa.array(map(list, nodes), pa.list_(pa.int64()), size=len(htmls))
+
+    @F.arrow_udf("string")
+    def main_text(htmls: pa.Array, sites: pa.Array, noisy: pa.Array, stories: pa.Array) -> pa.Array:
+        node_sets = ((set(nodes.as_py() or ()) for nodes in lists) for lists in (noisy, stories))
+        texts = map(_main_text, _parse(htmls, sites), *node_sets)
+        return pa.array(texts, pa.string(), size=len(htmls))
+
+    # Pages whose keys collide only get verdicts on further nodes, which they never look up.
+    keyed = pages.withColumn("key", F.xxhash64("page_id", "site", "html"))
+    hosted = keyed.dropna(subset="site")
+    listed = materialize(hosted.select("key", "site", nodes_of("html", "site").alias("nodes")))
+    nodes = listed.select("key", "site", F.explode("nodes").alias("node"))
+    verdicts = (
+        lookup(nodes, templates, _NODE_KEY, spread_by=["key"])
+        .groupBy("key")
+        .agg(
+            F.expr("collect_set(node) FILTER (WHERE is_noisy) AS noisy"),
+            F.expr("collect_set(node) FILTER (WHERE is_story) AS stories"),
+        )
+    )
+    judged = keyed.join(verdicts.hint("merge"), "key", "left")
+    return judged.withColumn("text", main_text("html", "site", "noisy", "stories"))
+
+
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
     """For every ``page_id``, ``url`` and ``html``: the main ``text`` and its ``n_chars``.
 
@@ -256,17 +328,8 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     only, as are the pages of a host that are all alike. Repeated rows and rows without an id are
     each returned. Other columns are ignored, and an empty table gives no rows.
     """
-
-    @F.arrow_udf("string")
-    def main_text(htmls: pa.Array, sites: pa.Array, noisy: pa.Array, stories: pa.Array) -> pa.Array:
-        parsed = (Page(html.as_py(), site.as_py() or 0) for html, site in zip(htmls, sites))
-        node_sets = ((set(nodes.as_py() or ()) for nodes in lists) for lists in (noisy, stories))
-        texts = map(_main_text, parsed, *node_sets)
-        return pa.array(texts, pa.string(), size=len(htmls))
-
     templates = site_templates(pages) if templates is None else templates
-    return (
-        lookup(_with_sites(pages), templates, ["site"], "left", spread_by=["page_id"])
-        .select("page_id", "url", main_text("html", "site", "noisy", "stories").alias("text"))
-        .withColumn("n_chars", F.length("text").cast("long"))
+    with_texts = _texts_by_broadcast if fits_broadcast(templates) else _texts_by_join
+    return with_texts(_with_sites(pages), templates).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
     )

@@ -1,6 +1,8 @@
 import re
 from html import unescape
 
+import pytest
+
 from puzzleshelf.llm import queries
 from puzzleshelf.llm.style_tree import extract_main_text, site_templates
 from tests.helpers import frame, rows_of
@@ -69,6 +71,26 @@ def test_the_style_tree_finds_a_template_that_markup_does_not_show(spark, as_if_
     assert rows_of(found, "page_id", "text") == [(row[0], story) for row, story in built]
 
 
+@pytest.mark.parametrize("is_large", [False, True])
+def test_a_small_section_of_a_large_host_loses_its_template(spark, request, is_large):
+    if is_large:
+        request.getfixturevalue("as_if_large")
+    built = [nameless_page(number, "hot.example") for number in range(5000)]
+    # The section's pages share their ids or have none, and only they have its layout.
+    for number, page_id in enumerate([None, None, 0, 0]):
+        (_, url, html), story = built[number]
+        built[number] = (page_id, url, f"<section>{html}</section>"), story
+    found = extract_main_text(pages(spark, [row for row, _ in built]))
+    assert rows_of(found, "page_id", "text") == in_order((row[0], story) for row, story in built)
+
+
+def test_a_template_is_found_at_any_depth(spark):
+    built = [nameless_page(number, "deep.example") for number in range(4)]
+    rows = [(number, url, "<div>" * 300 + html) for (number, url, html), _ in built]
+    found = extract_main_text(pages(spark, rows))
+    assert rows_of(found, "page_id", "text") == [(row[0], story) for row, story in built]
+
+
 def test_nameless_adverts_and_comments_outside_the_titles_branch_go(spark):
     def story(number: int) -> list[str]:
         return [prose(number, 4), prose(-number, 200 if number else 1)]
