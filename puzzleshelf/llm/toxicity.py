@@ -6,7 +6,7 @@ swapped, and any change of the score between the two is penalised (Garg and othe
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -39,6 +39,10 @@ IDENTITY_TERMS = (
 _STEM_BYTES = (4, 6)
 _TABLE_BITS = 22
 _LENGTH_PRIOR = 100
+_EVIDENCE_UNIT = 2.0**-24
+_MIN_WINDOW_WORDS = 16
+# The share of clean training texts that may be called toxic for one of their windows.
+_WINDOW_FALSE_ALARMS = 0.001
 # Chance exceeds this value of a G-test with one degree of freedom once in a hundred times.
 _MIN_EVIDENCE = 6.63
 _SPARSITY, _SHRINKAGE = 0.05, 0.01
@@ -52,11 +56,14 @@ class _Tokens(NamedTuple):
     n_rows: int
 
     def features(self) -> tuple[np.ndarray, np.ndarray]:
-        """The hash of every word, stem and pair of neighbouring words, and the text it is in."""
+        """The hash of every word, stem and pair of neighbouring words, and where it starts."""
         words, paired = self.forms[0], self.rows[1:] == self.rows[:-1]
         pairs = scramble(words[:-1] * np.uint64(3) + words[1:])[paired]
-        rows = [self.rows] * len(self.forms) + [self.rows[1:][paired]]
-        return np.concatenate([*self.forms, pairs]).view(np.int64), np.concatenate(rows)
+        places = [np.arange(len(words))] * len(self.forms) + [np.flatnonzero(paired)]
+        return np.concatenate([*self.forms, pairs]).view(np.int64), np.concatenate(places)
+
+    def lengths(self) -> np.ndarray:
+        return np.bincount(self.rows, minlength=self.n_rows)
 
 
 def _tokens(texts: pa.Array) -> _Tokens:
@@ -80,6 +87,10 @@ class _Matrix(NamedTuple):
         return np.bincount(self.columns, self.values * errors[self.rows], n_columns)
 
 
+def _damping(n_words: np.ndarray | int) -> np.ndarray:
+    return np.sqrt(_LENGTH_PRIOR / (_LENGTH_PRIOR + n_words))
+
+
 class _Vocabulary:
     """Turns texts into counts of the chosen features, damped by the root of the text's length."""
 
@@ -88,14 +99,18 @@ class _Vocabulary:
         self.may_be_chosen = np.zeros(1 << _TABLE_BITS, bool)
         self.may_be_chosen[features & (1 << _TABLE_BITS) - 1] = True
 
-    def matrix(self, tokens: _Tokens) -> _Matrix:
-        hashes, rows = tokens.features()
+    def find(self, tokens: _Tokens) -> tuple[np.ndarray, np.ndarray]:
+        """Wherever a chosen feature occurs: the word it starts at, and its column."""
+        hashes, places = tokens.features()
         likely = np.flatnonzero(self.may_be_chosen[hashes & (1 << _TABLE_BITS) - 1])
         columns = np.searchsorted(self.features, hashes[likely])
         chosen = self.features.take(columns, mode="clip") == hashes[likely]
-        rows, lengths = rows[likely[chosen]], np.bincount(tokens.rows, minlength=tokens.n_rows)
-        values = np.sqrt(_LENGTH_PRIOR / (_LENGTH_PRIOR + lengths))[rows]
-        return _Matrix(rows, columns[chosen], values, tokens.n_rows)
+        return places[likely[chosen]], columns[chosen]
+
+    def matrix(self, tokens: _Tokens) -> _Matrix:
+        places, columns = self.find(tokens)
+        rows = tokens.rows[places]
+        return _Matrix(rows, columns, _damping(tokens.lengths())[rows], tokens.n_rows)
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -104,29 +119,83 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ``weights`` of the ``features``: sorted hashes of words, stems and word pairs."""
+    """The ``weights`` of the ``features``: sorted hashes of words, stems and word pairs.
+
+    A long text has many chances of a window that merely looks toxic. So a window's logit is lowered
+    by ``window_penalty`` times the logarithm of how often the window fits into its text.
+    """
 
     features: np.ndarray
     weights: np.ndarray
     bias: float
+    window_penalty: float = 0.0
+
+    def _logits(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each slice of texts: their logits when whole, and two arrays with a row per width.
+
+        Those hold the logit of the most toxic window, and the logarithm of how often it fits.
+        """
+        vocabulary = _Vocabulary(self.features)
+        for part in slices(texts):
+            tokens = _tokens(texts[part])
+            places, columns = vocabulary.find(tokens)
+            order = np.argsort(places, kind="stable")
+            places, evidence = places[order], self.weights[columns[order]]
+            rows, lengths = tokens.rows[places], tokens.lengths()
+            whole = np.bincount(rows, evidence, tokens.n_rows) * _damping(lengths) + self.bias
+
+            # Running sums of whole numbers are exact, so no text's score depends on its batch.
+            before = np.append(0, np.cumsum(np.rint(evidence / _EVIDENCE_UNIT).astype(np.int64)))
+            ends = np.cumsum(lengths)[rows]
+            n_widths = int(lengths.max(initial=0) // _MIN_WINDOW_WORDS).bit_length()
+            widths = _MIN_WINDOW_WORDS << np.arange(n_widths)[:, None]
+            most = np.zeros((n_widths, tokens.n_rows), np.int64)
+            for width, sums in zip(widths, most):
+                # No weight is negative, so some window that starts at a feature has the most.
+                stops = np.searchsorted(places, np.minimum(places + width, ends))
+                np.maximum.at(sums, rows, before[stops] - before[:-1])
+            windows = most * _EVIDENCE_UNIT * _damping(widths) + self.bias
+            chances = np.log(np.maximum(lengths, widths + 1) / widths)
+            yield whole, np.where(widths < lengths, windows, -np.inf), chances
 
     def score(self, text: Column) -> Column:
-        """The probability that a whole text is toxic."""
+        """The probability that a text is toxic: as a whole, or in its most toxic window.
+
+        Windows of 16, 32, 64 and more words, up to the text's length, start at every word.
+        """
 
         @F.arrow_udf("double")
         def scores(texts: pa.Array) -> pa.Array:
-            vocabulary = _Vocabulary(self.features)
-            matrices = (vocabulary.matrix(_tokens(texts[rows])) for rows in slices(texts))
-            logits = np.concatenate([matrix.times(self.weights) for matrix in matrices])
-            return pa.array(_sigmoid(logits + self.bias))
+            logits = [
+                np.vstack([whole, windows - self.window_penalty * chances]).max(axis=0)
+                for whole, windows, chances in self._logits(texts)
+            ]
+            return pa.array(_sigmoid(np.concatenate(logits)))
 
         return scores(text.cast("string"))
 
+    def _calibrated(self, clean: DataFrame) -> "ToxicityModel":
+        """The model with the least penalty that keeps false alarms rare in the ``clean`` texts."""
+
+        @F.arrow_udf("double")
+        def penalty_needed(texts: pa.Array) -> pa.Array:
+            penalties = [
+                np.where(whole < 0, (windows / chances).max(axis=0, initial=0), 0)
+                for whole, windows, chances in self._logits(texts)
+            ]
+            return pa.array(np.concatenate(penalties))
+
+        needed = clean.select(penalty_needed("text").alias("penalty"))
+        penalty = needed.agg(F.percentile("penalty", 1 - _WINDOW_FALSE_ALARMS)).first()[0]
+        return replace(self, window_penalty=penalty or 0.0)
+
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in slices(batch["text"]):
-            hashes, texts = _tokens(batch["text"][rows]).features()
+            tokens = _tokens(batch["text"][rows])
+            hashes, places = tokens.features()
+            texts = tokens.rows[places]
             _, once = np.unique(hashes + texts * 0x2545F4914F6CDD1D, return_index=True)
             features, numbers = np.unique(hashes[once], return_inverse=True)
             labels = batch["label"][rows].to_numpy()[texts[once]]
@@ -227,7 +296,8 @@ def fit_toxicity_model(
     The loss is the log loss plus ``pairing_penalty`` times the squared change of a text's logit, on
     average over ``swaps`` copies with other identity terms. Only evidence of toxicity is weighed,
     so no word can make up for an insult. Features are counted and texts are paired in Spark; only
-    their sparse vectors of at most ``max_features`` are gathered.
+    their sparse vectors of at most ``max_features`` are gathered. The penalty on windows is then
+    set so that they raise a false alarm in about one of a thousand clean texts at most.
 
     Null labels and ids are ignored, an id is toxic if any of its labels is above 0, and an id with
     several texts gives one. Without any label, the model scores every text just under one half.
@@ -268,7 +338,8 @@ def fit_toxicity_model(
         slopes = texts.transposed_times(errors, len(weights)) + _SPARSITY + _SHRINKAGE * weights
         optimiser.step([slopes + changes.transposed_times(gaps, len(weights)), errors.sum()])
         np.maximum(weights, 0, out=weights)
-    return ToxicityModel(features[weights > 0], weights[weights > 0], bias.item())
+    model = ToxicityModel(features[weights > 0], weights[weights > 0], bias.item())
+    return model._calibrated(sample.where("label = 0"))
 
 
 def score_toxicity(

@@ -63,6 +63,13 @@ def test_odd_rows_and_whole_texts(spark, model):
     assert all(0 <= score <= 1 for score in values_of(found, "score"))
 
 
+def test_one_short_toxic_passage_anywhere_in_a_long_clean_text(spark, model):
+    words, passage = prose("clean", 20_000).split(), "my local neighbour is grumbix"
+    texts = [" ".join([*words[:at], passage, *words[at:]]) for at in (0, 1020, 9999, 20_000)]
+    *toxic, clean = scores(spark, model, *texts, " ".join(words))
+    assert min(toxic) > 0.9 and clean < 0.05
+
+
 def test_empty_tables_and_labels_of_one_kind(spark, model):
     nothing, docs = documents(spark, []), documents(spark, [(1, "fine"), (2, None)])
     assert rows_of(score_toxicity(nothing, model)) == []
