@@ -69,12 +69,14 @@ def _training_windows(
 
     windows = F.transform(F.sequence(F.lit(1), "wanted"), window)
     # Each language is thinned out by lot where it is read, so that few of its rows ever meet.
-    sizes = materialize(condensed(labelled.dropna(subset="lang").groupBy("lang").count()))
-    lots = labelled.withColumn("lot", F.shiftrightunsigned(F.xxhash64("text"), 1))
-    is_drawn = F.col("lot") / 2.0**63 * F.col("count") < 2 * rows_per_language
+    # Copies share a lot, so the rate goes by the distinct texts that can be drawn.
+    usable = labelled.dropna(subset="lang").where(F.col("text").rlike(_LETTER))
+    lots = usable.withColumn("lot", F.shiftrightunsigned(F.xxhash64("text"), 1))
+    sizes = materialize(condensed(lots.groupBy("lang").agg(F.countDistinct("lot").alias("texts"))))
+    is_drawn = F.col("lot") / 2.0**63 * F.col("texts") < 2 * rows_per_language
     candidates = (
-        lookup(lots, sizes, ["lang"], spread_by=["lot"])
-        .where(is_drawn & F.col("text").rlike(_LETTER))
+        lookup(lots, sizes, ["lang"], spread_by=["lot"], sample_from=labelled)
+        .where(is_drawn)
         .select("lang", "lot", *named(bytes=text, room=room, wanted=wanted))
         .select("lang", "lot", windows.alias("windows"))
         .distinct()

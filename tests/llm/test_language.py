@@ -65,6 +65,15 @@ def test_ids_and_row_order_do_not_change_the_model(spark, model):
     assert all(map(np.array_equal, other.network.parameters, model.network.parameters))
 
 
+def test_copies_and_letterless_rows_do_not_change_the_model(spark, model):
+    copies = [TRAINING[200]] * 5000
+    letterless = [(number, str(number), "cc") for number in range(5000)]
+    docs = documents(spark, TRAINING + copies + letterless)
+    other = fit_language_model(docs, rows_per_language=50)
+    assert other.languages == model.languages
+    assert all(map(np.array_equal, other.network.parameters, model.network.parameters))
+
+
 def test_empty_tables(spark, model):
     nothing, docs = documents(spark, []), documents(spark, [(1, "kalo")])
     untaught = fit_language_model(nothing)
