@@ -25,17 +25,18 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return input_bytes(rows) <= _settings(rows.sparkSession).autoBroadcastJoinThreshold()
 
 
-def spread(rows: DataFrame, by: ColumnLike) -> DataFrame:
+def spread(rows: DataFrame, *by: ColumnLike) -> DataFrame:
     """Deal the rows of a small input out to all cores ahead of heavy work per row.
 
     Parquet splits only at row groups, so a few compressed files would keep few cores busy. An
-    input with a full split for every core is left alone. ``by`` should differ from row to row.
+    input with a full split for every core is left alone. ``by`` should differ from row to row;
+    without it, the rows are dealt in turn.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if input_bytes(rows) >= cores * _settings(spark).filesMaxPartitionBytes():
         return rows
-    return rows.repartition(cores, by)
+    return rows.repartition(cores, *by)
 
 
 def condensed(rows: DataFrame) -> DataFrame:
