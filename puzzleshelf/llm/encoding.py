@@ -15,7 +15,7 @@ _PIECES_PER_STRING = 64
 _STRINGS_PER_CALL = 128
 
 
-def _splits_at_words(settings: dict) -> bool:
+def splits_at_words(settings: dict) -> bool:
     """Whether a tokenizer is plain byte-level BPE, whose tokens never span the end of a word."""
     splitter = settings["pre_tokenizer"] or {}
     return (
@@ -46,7 +46,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.by_pieces = _splits_at_words(settings)
+        self.by_pieces = splits_at_words(settings)
         # The pieces remembered so far, their ids, and their numbers in the order of their hashes.
         self.pieces, self.piece_ids = pa.array([b""]), pa.array([[]], _IDS)
         self.hashes, self.numbers = np.zeros(1, np.uint64), np.zeros(1, np.int32)
