@@ -35,6 +35,19 @@ def small_batches(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+def regrouped(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Join small batches into ones of about ``size`` bytes, for work that gains from bulk."""
+    held, n_bytes = [], 0
+    for batch in filter(len, batches):
+        held.append(batch)
+        n_bytes += batch.nbytes
+        if n_bytes >= size:
+            joined, held, n_bytes = pa.concat_batches(held), [], 0
+            yield joined
+    if held:
+        yield pa.concat_batches(held)
+
+
 def release_memory() -> None:
     """Give back what Arrow's allocator and the C library's have kept of freed memory."""
     pa.default_memory_pool().release_unused()

@@ -16,8 +16,8 @@ class BitFilter:
     It is broadcast, and takes at most 64 MB. Beyond that, more hashes only make it less selective.
     """
 
-    def __init__(self, rows: DataFrame, column: str) -> None:
-        wanted_bits = 1 << (rows.count() * BITS_PER_HASH).bit_length()
+    def __init__(self, rows: DataFrame, column: str, bits_per_hash: int | None = None) -> None:
+        wanted_bits = 1 << (rows.count() * (bits_per_hash or BITS_PER_HASH)).bit_length()
         n_bits = min(max(wanted_bits, 8 * _BITMAP_BYTES), MAX_BITS)
         bit = F.col(column).bitwiseAND(n_bits - 1) + 1
         bitmaps = rows.groupBy(F.bitmap_bucket_number(bit) - 1).agg(

@@ -1,11 +1,17 @@
 """Each corpus operator with its production settings, over a folder of tables."""
 
 import os
+from hashlib import sha256
+from itertools import pairwise
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from puzzleshelf.functions.text import ascii_lower
+from puzzleshelf.llm.batches import small_batches
+from puzzleshelf.llm.byte_pairs import BytePairCodec, decode_documents, encode_documents
+from puzzleshelf.llm.collocations import best_collocations, mine_collocations
 from puzzleshelf.llm.curriculum import Mix, plan_mix, schedules_in_turn
 from puzzleshelf.llm.decontamination import contamination
 from puzzleshelf.llm.exact_copies import exact_copies
@@ -16,7 +22,8 @@ from puzzleshelf.llm.style_tree import extract_main_text
 from puzzleshelf.llm.token_store import TokenStore, with_checksums
 from puzzleshelf.llm.toxicity import fit_toxicity_model, score_toxicity
 from puzzleshelf.llm.warc import read_warc, write_warc
-from puzzleshelf.sources.scratch import new_folder
+from puzzleshelf.operators.reshape import named
+from puzzleshelf.sources.scratch import materialize, new_folder
 from puzzleshelf.sources.tables import table_path
 
 SHINGLE_WORDS = 3
@@ -40,6 +47,41 @@ FROM (
 WINDOW copies AS (PARTITION BY content)
 """
 
+PHRASE_COLLOCATIONS_SQL = r"""
+WITH lowered AS (
+    SELECT coalesce(lang, 'und') AS lang,
+           translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^ \t]+') AS words
+    FROM (SELECT lang, unnest(regexp_split_to_array(text, '[.,;:!?\n-\r]')) AS piece FROM lowered)
+), counts AS (
+    SELECT lang, array_to_string(words[first:first + size - 1], ' ') AS phrase, size, count(*) AS f
+    FROM (SELECT *, generate_subscripts(words, 1) AS first FROM pieces), range(1, 5) sizes(size)
+    WHERE first + size - 1 <= len(words) GROUP BY ALL
+), candidates AS (
+    SELECT *, string_split(phrase, ' ') AS words FROM counts WHERE size > 1 AND f >= 30
+), inner_phrases AS (
+    SELECT lang, array_to_string(words[first:last], ' ') AS phrase, max(f) AS longer
+    FROM candidates, range(1, 5) firsts(first), range(1, 5) lasts(last)
+    WHERE first < last AND last <= size AND last - first + 1 < size GROUP BY ALL
+), scored AS (
+    SELECT c.lang, c.phrase, c.f AS a, head.f AS l, tail.f AS r,
+           (2000000 * c.f::HUGEINT // (head.f + tail.f))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, size)) AS k
+          FROM candidates LEFT JOIN inner_phrases USING (lang, phrase)
+          WHERE 100 * coalesce(longer, 0) < 80 * f) c
+    JOIN counts head ON head.lang = c.lang AND head.phrase = array_to_string(words[:k], ' ')
+    JOIN counts tail ON tail.lang = c.lang AND tail.phrase = array_to_string(words[k + 1:], ' ')
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored JOIN (SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE size = 1 GROUP BY ALL)
+    USING (lang)
+QUALIFY rank <= 2000
+"""
+
 
 def read_corpus_table(spark: SparkSession, sf_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(table_path(sf_dir, name))
@@ -128,3 +170,32 @@ def benchmark_overlaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each document holds a benchmark passage, with 11 of 13 words in a row agreeing."""
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
     return contamination(read_corpus_table(spark, sf_dir), benchmark)
+
+
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases.
+
+    ``a`` counts the phrase, ``l`` and ``r`` the parts of its weakest cut, and ``n`` all words.
+    """
+    phrases = mine_collocations(read_corpus_table(spark, sf_dir), min_count=30, max_words=4)
+    counts = named(a="count", l="head_count", r="tail_count", n="lang_words")
+    return best_collocations(phrases, 2000).select("lang", "rank", "phrase", *counts, "score")
+
+
+def byte_pair_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Encode and decode each document, and give digests of its ids and of the decoded text."""
+
+    @F.arrow_udf("string")
+    def digest(lists: pa.Array) -> pa.Array:
+        ids, bounds = lists.values.to_numpy().astype("<u4"), pairwise(lists.offsets.to_pylist())
+        return pa.array([sha256(ids[first:end]).hexdigest() for first, end in bounds], pa.string())
+
+    codec = BytePairCodec.load(tokenizer_file())
+    decoded = decode_documents(encode_documents(read_corpus_table(spark, sf_dir), codec), codec)
+    digests = named(
+        n_tokens=F.size("ids").cast("long"),
+        ids_sha256=digest("ids"),
+        decoded_sha256=F.sha2("text", 256),
+    )
+    with small_batches(spark):
+        return materialize(decoded.select("doc_id", *digests))
