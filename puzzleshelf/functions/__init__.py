@@ -14,3 +14,8 @@ def as_column(value: ColumnLike) -> Column:
 def quoted(name: str) -> str:
     """A column's name as SQL takes it, whatever spaces or punctuation it has."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def text_literal(text: str) -> str:
+    """Text as SQL takes it, where a statement allows no parameter."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

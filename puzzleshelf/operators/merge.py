@@ -61,3 +61,12 @@ def replace_children(
         .select(key, each_entry(children).alias("merge_action", "children"))
         .select(key, F.explode("children").alias(value), "merge_action")
     )
+
+
+def toggled(rows: DataFrame, bits: str) -> DataFrame:
+    """Combine by exclusive or the ``bits`` of rows that are otherwise equal, and drop the zeros.
+
+    Adding the old and the new state of what changed to such a table brings it up to date.
+    """
+    others = [name for name in rows.columns if name != bits]
+    return rows.groupBy(*others).agg(F.bit_xor(bits).alias(bits)).where(F.col(bits) != 0)

@@ -20,6 +20,11 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
 
 
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Whether ``rows`` are those of a table's files, just as they are stored."""
+    return rows._jdf.queryExecution().optimizedPlan().nodeName() == "LogicalRelation"
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether all inputs of ``rows`` together are within the session's broadcast threshold."""
     return input_bytes(rows) <= _settings(rows.sparkSession).autoBroadcastJoinThreshold()
@@ -39,6 +44,12 @@ def spread(rows: DataFrame, *by: ColumnLike) -> DataFrame:
     return rows.repartition(cores, *by)
 
 
+def sorted_across_tasks(rows: DataFrame, *order: ColumnLike) -> DataFrame:
+    """Give each task one sorted range. A table small enough to broadcast needs no shuffle."""
+    ranges = rows.coalesce(1) if fits_broadcast(rows) else rows.repartitionByRange(*order)
+    return ranges.sortWithinPartitions(*order)
+
+
 def condensed(rows: DataFrame) -> DataFrame:
     """Finish in one task per core or per megabyte of input, whichever is more.
 

@@ -47,6 +47,11 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
         return [future.result() for future in futures]
 
 
+def run_named(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
+    """``run_together``, with each result under the name of its action."""
+    return dict(zip(actions, run_together(spark, actions.values())))
+
+
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the block, up front, so that parallel actions do not race to do it."""

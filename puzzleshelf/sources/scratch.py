@@ -44,20 +44,30 @@ def _session_folder(spark: SparkSession, parent: str) -> str:
     return folder
 
 
+@contextmanager
+def short_lived_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new folder under the shared one, which is removed after the block."""
+    folder = new_folder(spark, label)
+    try:
+        yield folder
+    finally:
+        file_system, location = locate(spark, folder)
+        file_system.delete(location, True)
+
+
 @contextmanager
 def short_lived_steps(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Keep the block's intermediate tables in a new folder, and remove that folder afterwards.
 
     The block is given a form of ``materialize`` for the tables that must outlive it.
     """
-    folder, keep = new_folder(spark, "steps"), partial(copy_context().run, materialize)
-    token = _block_steps.set(folder)
-    try:
-        yield keep
-    finally:
-        _block_steps.reset(token)
-        file_system, location = locate(spark, folder)
-        file_system.delete(location, True)
+    keep = partial(copy_context().run, materialize)
+    with short_lived_folder(spark, "steps") as folder:
+        token = _block_steps.set(folder)
+        try:
+            yield keep
+        finally:
+            _block_steps.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
