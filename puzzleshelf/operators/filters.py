@@ -121,6 +121,12 @@ def _read_operand(text: str, kind: DataType) -> str | int | date:
     raise FilterError(f"Cannot read {text!r} as {kind.simpleString()}.")
 
 
+def _operand_literal(text: str, kind: DataType) -> Column:
+    value = _read_operand(text, kind)
+    # A day before the year 1000 cannot cross to the JVM as a date.
+    return F.lit(text).cast(kind) if isinstance(value, date) else F.lit(value)
+
+
 def _checked_pattern(spark: SparkSession, pattern: str) -> str:
     """Have the JVM compile a regular expression now, so that a bad one cannot fail the scan."""
     try:
@@ -144,12 +150,12 @@ def predicate(rows: DataFrame, line: Filter) -> Column:
     if operand is None:
         raise FilterError(f"{op!r} on {column!r} needs an operand.")
     if op in COMPARISONS:
-        return COMPARISONS[op](cell, _read_operand(operand, kind))
+        return COMPARISONS[op](cell, _operand_literal(operand, kind))
     if op in ("in", "not_in"):
-        listed = cell.isin([_read_operand(part, kind) for part in operand.split(",")])
+        listed = cell.isin([_operand_literal(part, kind) for part in operand.split(",")])
         return listed if op == "in" else ~listed
     if op == "on_date" and isinstance(kind, DateType):
-        return cell == _read_operand(operand, kind)
+        return cell == _operand_literal(operand, kind)
     if op in TEXT_TESTS and isinstance(kind, StringType):
         return TEXT_TESTS[op](ascii_lower(cell), ascii_lower(F.lit(operand)))
     if op == "matches" and isinstance(kind, StringType):

@@ -1,17 +1,12 @@
 """Evaluate the filter forms that users have saved."""
 
-from itertools import batched
+from pyspark.sql import DataFrame
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from puzzleshelf.operators.filters import Filter, FilterError, all_of, count_matches, predicate
-from puzzleshelf.operators.reshape import named, stack
+from puzzleshelf.operators.predicate_index import count_passing
+from puzzleshelf.operators.reshape import named
 from puzzleshelf.plans.specs import KEY
 from puzzleshelf.plans.view import is_listed, puzzle_details
-from puzzleshelf.sources.tables import BaseTables, empty_table
-
-FORMS_PER_PASS = 250
+from puzzleshelf.sources.tables import BaseTables
 
 
 def _filterable(base: BaseTables) -> DataFrame:
@@ -21,26 +16,7 @@ def _filterable(base: BaseTables) -> DataFrame:
     return details.select(*base.puzzle.columns, "video_date", "length_seconds", *lists)
 
 
-def _lenient_predicate(puzzles: DataFrame, line: Filter) -> Column:
-    """A line that makes no sense matches nothing, and does not stop the other forms."""
-    try:
-        return predicate(puzzles, line)
-    except FilterError:
-        return F.lit(False)
-
-
 def count_per_form(base: BaseTables, saved: DataFrame) -> DataFrame:
-    """For each ``set_id``, the listed puzzles that pass all its filters, and the newest of them.
-
-    A form is a query, not data: it is compiled into a predicate, and many forms share each pass
-    over the puzzles. Joining forms to puzzles would shuffle the product of the two instead.
-    """
-    puzzles = _filterable(base)
-    forms = saved.groupBy("set_id").agg(F.collect_set(F.struct("column_name", "op", "operand")))
-    passes = [empty_table(saved.sparkSession, "set_id bigint, n_rows bigint, newest_id bigint")]
-    for batch in batched(forms.toLocalIterator(), FORMS_PER_PASS):
-        distinct_lines = {line for _, lines in batch for line in lines}
-        tests = {line: _lenient_predicate(puzzles, Filter(*line)) for line in distinct_lines}
-        predicates = {set_id: all_of(tests[line] for line in lines) for set_id, lines in batch}
-        passes.append(count_matches(puzzles, predicates, KEY).toDF(*passes[0].columns))
-    return stack(passes)
+    """For each ``set_id``, the listed puzzles that pass all its filters, and the newest of them."""
+    counts = count_passing(_filterable(base), KEY, saved)
+    return counts.withColumnRenamed("highest_key", "newest_id")

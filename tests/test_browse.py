@@ -205,8 +205,7 @@ def test_odd_requests(spark, base):
     ]
 
 
-def test_saved_forms_beyond_one_pass(spark, base, monkeypatch):
-    monkeypatch.setattr(saved_filters, "FORMS_PER_PASS", 2)
+def test_saved_forms(spark, base):
     lines = [
         (1, "host", "array_has", "Al"),
         (2, "subtype", "array_lacks", "x=y"),
