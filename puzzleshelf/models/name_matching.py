@@ -79,8 +79,9 @@ def _traits(profiles: DataFrame, partners: DataFrame) -> DataFrame:
 def _candidates(profiles: DataFrame, partners: DataFrame) -> DataFrame:
     """Pairs worth scoring: alike in spelling, tied by aliases, or sharing a word and a habit.
 
-    All stems within two edits are paired. A name can only be merged into a commoner one, so a group
-    with the same stem, identity or trait pairs each member with its most credited name.
+    All stems one edit apart are paired, and so are those two edits apart of which most letters
+    then remain. A name can only be merged into a commoner one, so a group with the same stem,
+    identity or trait pairs each member with its most credited name.
     """
     stems = materialize(_leaders(profiles, "stem"))
     long_stems = stems.where(F.length("stem") >= _MIN_TWO_EDIT_CHARS)

@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from puzzleshelf.operators.reshape import named, stack
 from puzzleshelf.operators.sizing import spread
+from puzzleshelf.operators.skew import lookup
+from puzzleshelf.sources.scratch import materialize
 
-# Texts within two edits of each other have openings of this length that are so too.
-_OPENING_CHARS = 32
+# A signature grows by this many characters while more texts than a crowd share it.
+_STEP_CHARS = 16
+CROWD = 32
 
 
 def one_edit_pairs(rows: DataFrame, text: str) -> DataFrame:
@@ -41,30 +45,60 @@ def one_edit_pairs(rows: DataFrame, text: str) -> DataFrame:
     )
 
 
-def two_edit_pairs(rows: DataFrame, text: str) -> DataFrame:
-    """Each pair of rows whose distinct texts are within edit distance 2, as ``a`` and ``b``.
-
-    Such texts open alike once at most two characters are deleted from each opening. They are joined
-    on those variants, of which even the longest text has a few hundred, and compared in full.
-    """
+def _extended(signatures: DataFrame, text: str) -> DataFrame:
+    """Add the next characters to each signature, in all ways that delete at most two in total."""
+    at, piece, deleted = F.col("at"), F.col("piece"), F.col("deleted")
 
-    def deleting_one(variants: DataFrame) -> DataFrame:
-        at, variant = F.col("at"), F.col("variant")
-        return variants.withColumn("at", F.explode(F.sequence(at, F.length(variant)))).withColumn(
-            "variant", F.concat(F.left(variant, at), F.substr(variant, at + 2))
+    def deleting_one_or_none(pieces: DataFrame) -> DataFrame:
+        none = F.least(F.length(piece), F.lit(_STEP_CHARS))
+        first = F.when(deleted < 2, F.least(at, none)).otherwise(none)
+        shorter = F.concat(F.left(piece, at), F.substr(piece, at + 2))
+        return pieces.withColumn("at", F.explode(F.sequence(first, none))).withColumns(
+            {"piece": shorter, "deleted": deleted + (at < none).cast("int")}
         )
 
-    openings = spread(rows, text).select(
-        F.struct(*rows.columns).alias("row"),
-        F.substring(text, 1, _OPENING_CHARS).alias("variant"),
-        F.lit(0).alias("at"),
+    ahead = F.substr(F.col("row")[text], F.col("length") + deleted + 1, F.lit(_STEP_CHARS + 2))
+    pieces = spread(signatures).withColumns({"piece": ahead, "at": F.lit(0)})
+    taken = F.left(piece, F.lit(_STEP_CHARS))
+    length = F.col("length") + F.length(taken)
+    grown = named(signature=F.xxhash64("signature", taken), length=length)
+    return (
+        deleting_one_or_none(deleting_one_or_none(pieces))
+        .groupBy("row", *grown, (F.length(taken) < _STEP_CHARS).alias("is_whole"))
+        .agg(F.min(deleted).alias("deleted"))
     )
-    variants = deleting_one(deleting_one(openings)).select("row", F.xxhash64("variant"))
-    a, b = F.col("a")[text], F.col("b")[text]
+
+
+def two_edit_candidates(rows: DataFrame, text: str) -> DataFrame:
+    """Pairs ``a`` and ``b`` of rows, among them all whose texts are within edit distance 2.
+
+    Such texts are equal once at most two characters are deleted from each. A signature is the
+    opening of such a variant, and grows until few texts share it or the variant is whole. So texts
+    that merely open alike are never paired, however many they are and however long that opening is.
+    """
+    empty = named(signature=F.lit(0), length=F.lit(0), deleted=F.lit(0))
+    crowded, settled = rows.select(F.struct(*rows.columns).alias("row"), *empty), []
+    while True:
+        signatures = materialize(_extended(crowded, text))
+        sizes = signatures.groupBy("signature", "is_whole").count().where("count > 1")
+        grows = f"count > {CROWD} AND NOT is_whole AS grows"
+        shared = materialize(sizes.selectExpr("signature", grows))
+        members = lookup(signatures, shared, ["signature"], spread_by=["row"])
+        crowded = members.where("grows")
+        settled.append(members.where("NOT grows").select("row", "signature"))
+        if shared.where("grows").isEmpty():
+            break
+    signed = stack(settled)
     return (
-        variants.toDF("a", "variant")
-        .join(variants.toDF("b", "variant").hint("merge"), "variant")
-        .where((a < b) & (F.levenshtein(a, b, 2) > 0))
+        signed.toDF("a", "signature")
+        .join(signed.toDF("b", "signature"), "signature")
+        .where(F.col("a")[text] < F.col("b")[text])
         .select("a", "b")
         .distinct()
     )
+
+
+def two_edit_pairs(rows: DataFrame, text: str) -> DataFrame:
+    """Each pair of rows whose distinct texts are within edit distance 2, as ``a`` and ``b``."""
+    a, b = F.col("a")[text], F.col("b")[text]
+    return two_edit_candidates(rows, text).where(F.levenshtein(a, b, 2) > 0)

@@ -4,13 +4,14 @@ import random
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations, product
+from string import ascii_lowercase
 
 import duckdb
 import numpy as np
 import pytest
 
 from puzzleshelf.operators.containment import containing_rows, set_id
-from puzzleshelf.operators.edit_distance import one_edit_pairs, two_edit_pairs
+from puzzleshelf.operators.edit_distance import one_edit_pairs, two_edit_candidates, two_edit_pairs
 from puzzleshelf.operators.itemsets import frequent_sets
 from puzzleshelf.operators.neighbours import nearest_neighbours
 from puzzleshelf.operators.pairs import co_occurrences
@@ -69,6 +70,19 @@ def test_two_edit_pairs_are_complete(spark):
     )
 
 
+def test_names_with_one_long_opening_are_paired_only_if_they_are_close(spark):
+    draw, opening = random.Random(0), "The Worshipful Guild of Setters "
+    names = {opening + "".join(draw.choices(ascii_lowercase, k=8)) for _ in range(1000)}
+    for name, at in zip(sorted(names), range(40)):
+        names |= {f"{name[:at]}#{name[at:-1]}", f"{name[1:at]}{name[at + 1 :]}"}
+        names.add(f"#{name[1:at]}#{name[at + 1 :]}")
+    found = two_edit_candidates(frame(spark, "name string", zip(names)), "name")
+    candidates = set(rows_of(found.selectExpr("a.name AS a", "b.name AS b")))
+    close = "FROM unnest($1) x(a), unnest($1) y(b) WHERE a < b AND levenshtein(a, b) <= 2"
+    assert set(duckdb.execute(close, [list(names)]).fetchall()) <= candidates
+    assert 100 < len(candidates) < len(names)
+
+
 def test_unrelated_long_sets_are_hardly_ever_compared(spark):
     rows = frame(spark, LISTS, enumerate(random_sets(2000, 240, range(16, 17))))
     assert long_candidates(rows, Fraction(3, 4), max_short_size=15).count() < 20
