@@ -1,8 +1,9 @@
 """Integrity checks that report every violation instead of stopping at the first."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
@@ -89,21 +90,39 @@ def _hashed_parts(path: str, kind: DataType) -> Iterator[str]:
             yield f"array_size({path})"
 
 
-def row_hashes(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The columns ``by``, and a ``row_hash`` of all other cells.
+def row_hash(rows: DataFrame, besides: Sequence[str] = ()) -> Column:
+    """A hash of all of a row's cells ``besides`` some.
 
-    The hash tells null from empty text and one column from the next, also within records.
+    It tells null from empty text and one column from the next, also within records.
     """
-    cells = (field for field in rows.schema if field.name not in by)
+    cells = (field for field in rows.schema if field.name not in besides)
     parts = (part for cell in cells for part in _hashed_parts(quoted(cell.name), cell.dataType))
-    row_hash = f"CAST(xxhash64({', '.join(parts)}) AS decimal(20, 0)) AS row_hash"
-    return rows.selectExpr(*map(quoted, by), row_hash)
+    return F.expr(f"xxhash64({', '.join(parts)}) AS row_hash")
 
 
-def fingerprint_columns() -> list[Column]:
-    """Aggregates of ``row_hashes``: ``n_rows``, and a ``fingerprint`` that ignores their order.
+class Totals(NamedTuple):
+    """A table's size and the sum of its rows' hashes. Those of its parts add up to them."""
 
-    The hashes are summed. This detects change; it is no defence against tampering.
-    """
-    summary = F.concat_ws(":", F.count("row_hash"), F.sum("row_hash"))
-    return named(n_rows=F.count("row_hash"), fingerprint=F.sha2(summary, 256))
+    n_rows: int
+    hash_sum: int
+
+
+def total_columns(hashes: Column) -> list[Column]:
+    """The aggregates that give the ``Totals`` of rows with these hashes."""
+    hash_sum = F.zeroifnull(F.sum(hashes.cast("decimal(20, 0)")))
+    return named(n_rows=F.count(hashes), hash_sum=hash_sum)
+
+
+def observe_totals(
+    rows: DataFrame, besides: Sequence[str] = ()
+) -> tuple[DataFrame, Callable[[], Totals]]:
+    """The same rows, and a function that gives their totals once an action has consumed them."""
+    seen = Observation()
+    observed = rows.observe(seen, *total_columns(row_hash(rows, besides)))
+    return observed, lambda: Totals(*(int(seen.get[name]) for name in Totals._fields))
+
+
+def fingerprint() -> Column:
+    """A digest of a table's totals. It detects change; it is no defence against tampering."""
+    hash_sum = F.when(F.col("n_rows") > 0, F.col("hash_sum"))
+    return F.sha2(F.concat_ws(":", "n_rows", hash_sum), 256)

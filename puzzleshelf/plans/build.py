@@ -16,7 +16,7 @@ from puzzleshelf.plans import headers
 from puzzleshelf.plans.catalogue import Catalogue
 from puzzleshelf.plans.sheet import describes_video, is_accepted, link_warnings, normalise, route
 from puzzleshelf.plans.specs import WIDE_VIEW
-from puzzleshelf.plans.storage import write_catalogue
+from puzzleshelf.plans.storage import write_catalogue, write_sheet_catalogues
 from puzzleshelf.session import run_together
 from puzzleshelf.sources.layout import HELPER_COLUMNS, HOST_SLOTS, SETTER_SLOTS, SUBTYPE_SLOTS
 from puzzleshelf.sources.scratch import materialize, short_lived_steps
@@ -155,7 +155,7 @@ def judge_sheets(
 
 def write_sheets(routed: DataFrame, sheets: DataFrame, folder: str) -> None:
     """Fill a version with the catalogues of the ``sheets``, computing their rows only once."""
-    write_catalogue(normalise(materialize(routed), sheets.columns), folder, sheets)
+    write_sheet_catalogues(normalise(materialize(routed), sheets.columns), folder, sheets)
 
 
 def build_each(checked: DataFrame, sheet_key: str, root: str) -> DataFrame:

@@ -9,71 +9,95 @@ from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from puzzleshelf.operators import bitmaps
+from puzzleshelf.operators.merge import toggled
+from puzzleshelf.plans import facet_index
 from puzzleshelf.plans.browse import BrowseRequest, BrowseResult, browse
-from puzzleshelf.plans.specs import BUILD_STAMP, CATEGORY_TABLES, MANIFEST, TABLE_SPECS, WIDE_VIEW
-from puzzleshelf.plans.storage import Contents
+from puzzleshelf.plans.specs import BUILD_STAMP, KEY, MANIFEST, SUBTABLES, TABLE_SPECS, WIDE_VIEW
+from puzzleshelf.plans.storage import CONTENTS_FILE, FACET_INDEX, Contents, patch_of
 from puzzleshelf.plans.view import category_tables, wide_view
+from puzzleshelf.sources.files import exists, qualified
+from puzzleshelf.sources.keys import Keys
+from puzzleshelf.sources.scratch import materialize
 from puzzleshelf.sources.tables import BASE_TABLES, BaseTables
 from puzzleshelf.sources.versions import VersionedFolder
 
+# From this share of a table on, scanning a few columns is cheaper than fetching whole rows.
+_COMMON_SHARE = 0.05
+
 
 class Catalogue:
     """The base tables, the wide view, the category tables and, once published, manifest and stamp.
 
-    A table is not even listed before it is first used.
+    A table is not even listed before it is first used. A catalogue that has a version to itself
+    knows that version's ``contents``, and reads only the partitions and pages that it needs.
     """
 
-    def __init__(self, read: Callable[[str], DataFrame], is_published: bool):
-        self.table = cache(read)
-        self.is_published = is_published
+    def __init__(
+        self,
+        spark: SparkSession,
+        read: Callable[[str], DataFrame],
+        is_published: bool = True,
+        contents: Contents | None = None,
+    ):
+        self.spark, self.table = spark, cache(read)
+        self.is_published, self.contents = is_published, contents
 
     @classmethod
     def derive(cls, base: BaseTables) -> Self:
         """The catalogue of these base tables, computed as it is read."""
         wide = wide_view(base)
         tables = {**base.by_name(), WIDE_VIEW: wide, **category_tables(wide)}
-        return cls(tables.__getitem__, is_published=False)
+        return cls(wide.sparkSession, tables.__getitem__, is_published=False)
 
     @classmethod
-    def stored(
-        cls, spark: SparkSession, contents: Contents, narrow: Callable[[DataFrame], DataFrame]
-    ) -> Self:
-        """A published version. ``narrow`` picks from each table the rows of the wanted sheets."""
-
+    def _whole(cls, spark: SparkSession, contents: Contents) -> Self:
         def read(name: str) -> DataFrame:
-            if name == WIDE_VIEW:
-                base = BaseTables(*map(scoped, BASE_TABLES))
-                return wide_view(base, contents.scope, contents.hot_videos)
-            return contents.read(spark, name) if name == BUILD_STAMP else scoped(name)
+            if name != WIDE_VIEW:
+                return contents.read(spark, name)
+            bucketed = (contents.tables[table].read_bucketed(spark) for table in BASE_TABLES)
+            return wide_view(BaseTables(*bucketed), hot_videos=contents.hot_videos)
+
+        return cls(spark, read, contents=contents)
+
+    @classmethod
+    def _of_sheet(cls, spark: SparkSession, contents: Contents, sheet: object) -> Self:
+        [key], manifest = contents.scope, contents.read(spark, MANIFEST)
+        is_chosen = F.col(key) == F.lit(sheet).try_cast(manifest.schema[key].dataType)
+        if manifest.where(is_chosen).isEmpty():
+            raise ValueError(f"No catalogue was built for the {key} {sheet!r}.")
 
         @cache
-        def scoped(name: str) -> DataFrame:
-            return narrow(contents.read(spark, name))
+        def chosen(name: str) -> DataFrame:
+            if name == WIDE_VIEW:
+                return wide_view(BaseTables(*map(chosen, BASE_TABLES)), [key], contents.hot_videos)
+            rows = contents.read(spark, name)
+            return rows if name == BUILD_STAMP else rows.where(is_chosen)
 
-        return cls(read, is_published=True)
+        return cls(spark, lambda name: chosen(name).drop(key))
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str, sheet: object = None) -> Self:
         """The version in ``folder``. If it holds several sheets, one ``sheet`` must be chosen."""
         contents = Contents.load(spark, folder)
-        if not contents.scope:
-            if sheet is not None:
-                raise ValueError("This catalogue has no sheets to choose from.")
-            return cls.stored(spark, contents, lambda rows: rows)
-        [key] = contents.scope
-        if sheet is None:
+        if sheet is None and contents.scope:
+            [key] = contents.scope
             raise ValueError(f"This build holds several sheets; choose one by its {key}.")
-        manifest = contents.read(spark, MANIFEST)
-        is_chosen = F.col(key) == F.lit(sheet).try_cast(manifest.schema[key].dataType)
-        if manifest.where(is_chosen).isEmpty():
-            raise ValueError(f"No catalogue was built for the {key} {sheet!r}.")
-        chosen = cls.stored(spark, contents, lambda rows: rows.where(is_chosen))
-        return cls(lambda name: chosen.table(name).drop(key), is_published=True)
+        if sheet is None:
+            return cls._whole(spark, contents)
+        if not contents.scope:
+            raise ValueError("This catalogue has no sheets to choose from.")
+        return cls._of_sheet(spark, contents, sheet)
 
     @classmethod
-    def open(cls, spark: SparkSession, root: str, sheet: object = None) -> Self:
-        """The newest build or release published under ``root``. None of its tables is read."""
-        return cls.at(spark, VersionedFolder(spark, root).current(), sheet)
+    def open(cls, spark: SparkSession, location: str, sheet: object = None) -> Self:
+        """The newest version under a root, or the one in a version's folder. No table is read."""
+        if exists(spark, f"{location}/{CONTENTS_FILE}"):
+            return cls.at(spark, qualified(spark, location), sheet)
+        return cls.at(spark, VersionedFolder(spark, location).current(), sheet)
+
+    def has(self, stored_table: str) -> bool:
+        return self.contents is not None and stored_table in self.contents.tables
 
     @cached_property
     def base(self) -> BaseTables:
@@ -96,14 +120,69 @@ class Catalogue:
         """One row with the ``n_rows`` of a table or the view; from the manifest if there is one."""
         if not self.is_published:
             return self.table(name).agg(F.count("*").alias("n_rows"))
-        whole_categories = [n for n, spec in CATEGORY_TABLES.items() if spec.has_gas_date is None]
-        parts = whole_categories if name == WIDE_VIEW else [name]
-        counts = self.manifest.where(F.col("table_name").isin(parts))
+        counts = self.manifest.where(F.col("table_name").isin(*SUBTABLES.get(name, [name])))
         return counts.agg(F.sum("n_rows").alias("n_rows"))
 
+    def near(self, name: str, keys: Keys) -> DataFrame:
+        """A table's rows with these puzzle or video ids, and any others that are read with them."""
+        if name == WIDE_VIEW:
+            return wide_view(self.around(keys))
+        rows = self.contents.tables[name].read_near(keys) if self.has(name) else self.table(name)
+        return rows.where(keys.scan_filter)
+
+    def fetch(self, name: str, keys: Keys) -> DataFrame:
+        """The rows of a table or the view that have these puzzle or video ids."""
+        return keys.pick(self.near(name, keys))
+
+    def around(self, ids: Keys) -> BaseTables:
+        """These puzzles with their setters and constraints, and their videos with their hosts."""
+        puzzles = materialize(self.fetch("puzzle", ids))
+        videos = Keys.of(puzzles.select("video_id"))
+        return BaseTables(
+            video=self.fetch("video", videos),
+            video_host=self.fetch("video_host", videos),
+            puzzle=puzzles,
+            puzzle_subtype=self.fetch("puzzle_subtype", ids),
+            puzzle_setter=self.fetch("puzzle_setter", ids),
+        )
+
+    def facet_index(self) -> DataFrame:
+        """The bitmaps of all facet values; computed from the tables where none are stored."""
+        if not self.has(FACET_INDEX):
+            return facet_index.postings({name: self.table(name) for name in SUBTABLES[WIDE_VIEW]})
+        index = self.contents.read_with_patch(self.spark, FACET_INDEX)
+        return toggled(index, "bits") if self.has(patch_of(FACET_INDEX)) else index
+
+    def _selected_ids(self, name: str, request: BrowseRequest) -> Keys | None:
+        """The puzzles that the index leaves to a request, unless they are much of the table."""
+        terms = facet_index.indexed_terms(TABLE_SPECS[name], request)
+        if not (terms and self.has(FACET_INDEX)):
+            return None
+        index = self.contents.read_with_patch(self.spark, FACET_INDEX)
+        matches = facet_index.matching(index, name, terms)
+        if few := Keys.if_few(bitmaps.unpack(matches, KEY)):
+            return few
+        n_rows = sum(self.contents.tables[table].totals.n_rows for table in SUBTABLES[name])
+        if matches.agg(bitmaps.size()).first()[0] >= _COMMON_SHARE * n_rows:
+            return None
+        return Keys(bitmaps.unpack(materialize(matches), KEY))
+
+    def candidates(self, name: str, request: BrowseRequest) -> DataFrame:
+        """The part of a table that holds all rows which the request matches."""
+        ids = self._selected_ids(name, request)
+        return self.near(name, ids) if ids else self.table(name)
+
     def browse(self, name: str, request: BrowseRequest) -> BrowseResult:
-        """Answer a request on one table. If it matches every row, those are not counted again."""
-        result = browse(self.table(name), TABLE_SPECS[name], request)
+        """Answer a request on one table.
+
+        Selected values are intersected in the index. Unless they leave much of the table, their
+        rows are fetched once for the count, the facets and the page together. If the request
+        matches every row, those are not counted again.
+        """
+        spec, ids = TABLE_SPECS[name], self._selected_ids(name, request)
+        if ids:
+            return browse(self.near(name, ids), spec, request, is_stored=False)
+        result = browse(self.table(name), spec, request)
         return result if request.narrows else replace(result, count=self.row_count(name))
 
     def register_views(self) -> None:
@@ -120,6 +199,6 @@ class Catalogue:
         self.register_views()
         query = f"SELECT * FROM (\n{text.rstrip().removesuffix(';')}\n)"
         try:
-            return self.wide.sparkSession.sql(query, args=dict(parameters or {}))
+            return self.spark.sql(query, args=dict(parameters or {}))
         except ParseException as error:
             raise ValueError(f"Only a single, well-formed query can be run: {text}") from error

@@ -1,74 +1,141 @@
 """Carry hand corrections through to a published catalogue, between full rebuilds."""
 
-from collections.abc import Sequence
-from dataclasses import replace
+from collections.abc import Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from puzzleshelf.operators.reshape import stack, stack_labelled
+from puzzleshelf.operators.checks import Totals, row_hash
+from puzzleshelf.operators.merge import toggled
+from puzzleshelf.operators.reshape import named, stack, stack_labelled
 from puzzleshelf.plans import storage
 from puzzleshelf.plans.catalogue import Catalogue
 from puzzleshelf.plans.edits import latest_edits, with_edits_applied
-from puzzleshelf.plans.specs import CATEGORY_TABLES, KEY, MANIFEST
+from puzzleshelf.plans.specs import CATEGORY_TABLES, KEY, RECORD_KEYS
+from puzzleshelf.plans.storage import DIGESTS, FACET_INDEX, SIDE_LAYOUTS, Contents, patch_of
 from puzzleshelf.plans.view import category_tables, flattened, wide_view
+from puzzleshelf.session import run_named, run_together
+from puzzleshelf.sources.keys import Keys
+from puzzleshelf.sources.partitions import StoredTable
 from puzzleshelf.sources.scratch import materialize, short_lived_steps
-from puzzleshelf.sources.tables import write_table, write_tables
+from puzzleshelf.sources.tables import BaseTables
 from puzzleshelf.sources.versions import VersionedFolder
 
 # With these two tables, an edit that comes late can still be put in its place among earlier ones.
 LATEST_EDITS, DELETED_PUZZLES = "latest_edits", "deleted_puzzles"
 
+Tables = Mapping[str, DataFrame]
+
+
+def _differences(contents: Contents, before: Tables, after: Tables) -> list[Row]:
+    """For each table that changes: in which ``partitions``, and by how much its totals do."""
+
+    def signed(name: str, rows: DataFrame, sign: int) -> DataFrame:
+        partition = contents.tables[name].partitioning.number()
+        return rows.select(
+            *named(table_name=F.lit(name), partition=partition, n_rows=F.lit(sign)),
+            (row_hash(rows).cast("decimal(20, 0)") * sign).alias("hash_sum"),
+        )
+
+    sums = [F.sum(name).alias(name) for name in Totals._fields]
+    return (
+        stack(signed(n, side[n], sign) for n in after for side, sign in ((before, -1), (after, 1)))
+        .groupBy("table_name", "partition")
+        .agg(*sums)
+        .where("n_rows <> 0 OR hash_sum <> 0")
+        .groupBy("table_name")
+        .agg(F.collect_list("partition").alias("partitions"), *sums)
+        .collect()
+    )
+
+
+def _rewrite_partitions(
+    contents: Contents, edited: Keys, before: Tables, after: Tables, folder: str
+) -> dict[str, StoredTable]:
+    """Replace the rows of the edited puzzles, in just those partitions where one has changed."""
+    spark = edited.rows.sparkSession
+
+    def rewrite(change: Row) -> StoredTable:
+        name, touched = change.table_name, set(change.partitions)
+        table = contents.tables[name]
+        renewed = after[name].where(table.partitioning.number().isin(touched))
+        rows = stack([renewed, table.read(spark, touched).join(edited.rows, KEY, "anti")])
+        written = storage.write_laid_out({name: rows}, folder, {name: table.partitioning})[name]
+        n_rows, hash_sum = table.totals
+        totals = Totals(n_rows + change.n_rows, hash_sum + int(change.hash_sum))
+        return table.with_rewritten(touched, written, totals)
+
+    changes = _differences(contents, before, after)
+    return run_named(spark, {change.table_name: partial(rewrite, change) for change in changes})
+
+
+def _write_patches(
+    contents: Contents, before: Tables, after: Tables, folder: str
+) -> dict[str, StoredTable]:
+    """Toggle the old rows out of the index and the digests, and the new ones in."""
+    spark = before["puzzle"].sparkSession
+    old, new = (storage.side_tables(tables, contents.digest_depth) for tables in (before, after))
+
+    def write(name: str, bits: str) -> StoredTable:
+        rows = stack([old[name], new[name], *contents.read_if_any(spark, patch_of(name))])
+        return storage.store(toggled(rows, bits), folder, patch_of(name), SIDE_LAYOUTS[name])
+
+    sides = {FACET_INDEX: "bits", DIGESTS: "digest"}.items()
+    return run_named(spark, {patch_of(name): partial(write, name, bits) for name, bits in sides})
+
+
+def _renewed(catalogue: Catalogue, puzzles: DataFrame, before: Tables) -> dict[str, DataFrame]:
+    """The corrected puzzles, and their rows in the category tables."""
+    videos = Keys.of(puzzles.select("video_id"))
+    base = BaseTables(
+        video=catalogue.fetch("video", videos),
+        video_host=catalogue.fetch("video_host", videos),
+        puzzle=puzzles,
+        puzzle_subtype=before["puzzle_subtype"],
+        puzzle_setter=before["puzzle_setter"],
+    )
+    wide = materialize(wide_view(base, hot_videos=catalogue.contents.hot_videos))
+    return {"puzzle": puzzles, **category_tables(wide)}
+
 
 def apply_corrections(root: str, edits: DataFrame) -> None:
     """Publish the catalogue under ``root`` with these further edits as its next version.
 
-    Edits may come in any order and more than once. Only the edited puzzles are joined to their
-    videos and lists again, and the base tables that edits cannot change are shared with the
-    version before. Puzzles, category tables, row counts and release token change together.
+    Edits may come in any order and more than once. The edited puzzles are fetched by key, and only
+    partitions in which a row changes are written; all others are shared with the version before.
+    Puzzles, category tables, index, digests, row counts and release token change together.
     """
     spark, versions = edits.sparkSession, VersionedFolder(edits.sparkSession, root)
-    current = versions.current()
-    catalogue, contents = Catalogue.at(spark, current), storage.Contents.load(spark, current)
+    catalogue = Catalogue.at(spark, versions.current())
+    contents = catalogue.contents
 
-    def earlier(name: str) -> list[DataFrame]:
-        return [contents.read(spark, name)] if name in contents.tables else []
+    def fetch(name: str) -> DataFrame:
+        return materialize(catalogue.fetch(name, edited))
 
     with short_lived_steps(spark), versions.new_version() as folder:
-        latest = write_table(latest_edits(edits, *earlier(LATEST_EDITS)), folder, LATEST_EDITS)
-        edited = materialize(edits.select(KEY).distinct())
-
-        def of_edited(rows: DataFrame) -> DataFrame:
-            return rows.join(edited, KEY, "semi")
-
-        def updated(stored: Sequence[DataFrame], renewed: DataFrame) -> DataFrame:
-            return stack([renewed, *(rows.join(edited, KEY, "anti") for rows in stored)])
-
-        base = catalogue.base
-        patched = materialize(
-            with_edits_applied(of_edited(stack([base.puzzle, *earlier(DELETED_PUZZLES)])), latest)
-        )
+        edited = Keys.of(edits.select(KEY))
+        of_puzzles = [name for name, key in RECORD_KEYS.items() if key == KEY]
+        before = run_named(spark, {name: partial(fetch, name) for name in of_puzzles})
+        all_edits = latest_edits(edits, *contents.read_if_any(spark, LATEST_EDITS))
+        latest = storage.store(all_edits, folder, LATEST_EDITS)
+
+        gone = stack([before["puzzle"].limit(0), *contents.read_if_any(spark, DELETED_PUZZLES)])
+        known = stack([before["puzzle"], gone.join(edited.rows, KEY, "semi")])
+        patched = materialize(with_edits_applied(known, latest.read(spark)))
         remaining, deleted = (
-            patched.where(F.col("is_deleted") == gone).drop("is_deleted") for gone in (False, True)
-        )
-        changed = replace(
-            base,
-            puzzle=remaining,
-            puzzle_subtype=of_edited(base.puzzle_subtype),
-            puzzle_setter=of_edited(base.puzzle_setter),
-        )
-        wide = materialize(wide_view(changed, hot_videos=contents.hot_videos))
-        renewed = {"puzzle": remaining, **category_tables(wide)}
-        written = storage.write_laid_out(
-            {name: updated([catalogue.table(name)], rows) for name, rows in renewed.items()}, folder
+            patched.where(F.col("is_deleted") == flag).drop("is_deleted") for flag in (False, True)
         )
-        unchanged = catalogue.manifest.where(~F.col("table_name").isin(*written))
-        records = {
-            MANIFEST: storage.manifest(stack([storage.fingerprints(written), unchanged])),
-            DELETED_PUZZLES: updated(earlier(DELETED_PUZZLES), deleted),
-        }
-        written |= {**write_tables(records, folder), LATEST_EDITS: latest}
-        storage.seal(folder, written, contents.hot_videos, unchanged=contents)
+        after = _renewed(catalogue, remaining, before)
+        all_deleted = stack([deleted, gone.join(edited.rows, KEY, "anti")])
+        writes = [
+            partial(_rewrite_partitions, contents, edited, before, after, folder),
+            partial(_write_patches, contents, before, before | after, folder),
+            partial(storage.store, all_deleted, folder, DELETED_PUZZLES),
+        ]
+        tables, patches, stored_deleted = run_together(spark, writes)
+        history = {LATEST_EDITS: latest, DELETED_PUZZLES: stored_deleted}
+        storage.seal(spark, folder, contents.with_tables(tables | patches | history))
 
 
 def category_changes(before: Catalogue, after: Catalogue, columns: Sequence[str]) -> DataFrame:

@@ -1,7 +1,7 @@
 """The scheduled deployment: keep each sheet's catalogue built from its newest sound fetch."""
 
 from collections.abc import Callable
-from functools import partial
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +12,13 @@ from puzzleshelf.plans.build import BUILT, judge_sheets, write_sheets
 from puzzleshelf.plans.catalogue import Catalogue
 from puzzleshelf.plans.headers import check_fetches
 from puzzleshelf.plans.sheet import link_warnings
+from puzzleshelf.plans.specs import BUILD_STAMP, WIDE_VIEW
 from puzzleshelf.plans.storage import Contents
+from puzzleshelf.plans.view import wide_view
 from puzzleshelf.sources.changelog import ChangeLog, LoggedTable
 from puzzleshelf.sources.scratch import materialize, short_lived_steps
-from puzzleshelf.sources.versions import VersionedFolder
+from puzzleshelf.sources.tables import BASE_TABLES, BaseTables
+from puzzleshelf.sources.versions import VersionedFolder, read_across
 
 _FETCH = "sheet_id bigint, fetch_id bigint, fetched_at timestamp"
 OUTCOMES = LoggedTable("outcomes", f"{_FETCH}, outcome string, reason string", filed_by="fetch_id")
@@ -90,17 +93,21 @@ class Deployment:
     def read_all(self, read: Callable[[Catalogue], DataFrame]) -> DataFrame:
         """What ``read`` takes from a catalogue, for all live ones; each table has a ``sheet_id``.
 
-        There is one plan for each run that still has a live sheet, not one for each sheet.
+        Each table is one scan over all runs that still have a live sheet, so the view is joined
+        once, however many runs there were.
         """
-        live = self._log.read(LIVE)
+        live = materialize(self._log.read(LIVE).select("sheet_id", "build"))
         builds = {row.build for row in live.select("build").distinct().collect()}
-
-        def of_sheets(sheets: DataFrame, rows: DataFrame) -> DataFrame:
-            return rows.join(sheets, "sheet_id", "semi")
-
-        parts = []
-        for version in self._builds.versions(builds) or [self._builds.newest()]:
-            narrow = partial(of_sheets, live.where(F.col("build") == version.number))
-            contents = Contents.load(self._spark, version.folder)
-            parts.append(read(Catalogue.stored(self._spark, contents, narrow)))
-        return stack(parts)
+        versions = self._builds.versions(builds) or [self._builds.newest()]
+        tables = Contents.load(self._spark, versions[-1].folder).tables
+
+        @cache
+        def table(name: str) -> DataFrame:
+            if name == WIDE_VIEW:
+                return wide_view(BaseTables(*map(table, BASE_TABLES)), ["sheet_id"])
+            rows = read_across(self._spark, versions, name, tables[name].schema, "build")
+            if name == BUILD_STAMP:
+                return lookup(live, rows, ["build"], spread_by=["sheet_id"]).drop("build")
+            return lookup(rows, live, live.columns, "semi", spread_by=rows.columns).drop("build")
+
+        return read(Catalogue(self._spark, table))

@@ -27,11 +27,12 @@ def export_table(
     """Write all matching rows, or only the request's page, to the new folder ``path``.
 
     Every format follows the request's sort across its files; the JSON shapes have a document for
-    each page. ``with_labels`` adds the title of each row's parent.
+    each page. ``with_labels`` adds the title of each row's parent. Selections use the index,
+    as they do in browsing.
     """
     spec = TABLE_SPECS[table]
     sort = request.sort or spec.sort
-    rows = matching_rows(catalogue.table(table), spec, replace(request, exclude=()))
+    rows = matching_rows(catalogue.candidates(table, request), spec, replace(request, exclude=()))
     if one_page:
         page = paging.page(rows, sort, spec.key, request.page_size, request.after)
         rows = page.select(*rows.columns)

@@ -10,15 +10,20 @@ from pyspark.sql import functions as F
 from puzzleshelf.functions.display import count_text, thousands
 from puzzleshelf.operators.checks import row_counts
 from puzzleshelf.operators.reshape import each_entry, named, stack, stack_labelled
+from puzzleshelf.operators.skew import HotKeys
 from puzzleshelf.plans.specs import BUILD_STAMP, CATEGORY_TABLES
 from puzzleshelf.plans.storage import (
+    Contents,
     build_time,
+    count_keys,
+    partitionings,
     write_catalogue,
-    write_category_tables,
     write_laid_out,
     write_stamp,
 )
-from puzzleshelf.plans.view import listed_puzzles, table_names, wide_view
+from puzzleshelf.plans.view import category_tables, listed_puzzles, table_names, wide_view
+from puzzleshelf.sources.partitions import StoredTable
+from puzzleshelf.sources.scratch import materialize, short_lived_steps
 from puzzleshelf.sources.tables import BASE_TABLES, BaseTables, table_path
 from puzzleshelf.sources.versions import VersionedFolder
 
@@ -31,17 +36,19 @@ class Publication(NamedTuple):
 def publish_categories(base: BaseTables, root: str) -> Publication:
     """Publish the five category tables as the next version, and read them and their stamp back."""
     spark = base.puzzle.sparkSession
-    with VersionedFolder(spark, root).new_version() as folder:
-        tables = write_category_tables(wide_view(base), folder)
-        stamp = write_stamp(spark, folder)
-    return Publication(tables, build_time(stamp))
+    with short_lived_steps(spark), VersionedFolder(spark, root).new_version() as folder:
+        wide = materialize(wide_view(base))
+        tables = write_laid_out(category_tables(wide), folder, partitionings(spark, wide.count()))
+        stamp = StoredTable.whole(write_stamp(spark, folder), table_path(folder, BUILD_STAMP))
+        Contents(tables | {BUILD_STAMP: stamp}, HotKeys({})).save(spark, folder)
+    return open_categories(spark, root)
 
 
 def open_categories(spark: SparkSession, root: str) -> Publication:
     """The category tables that readers of ``root`` see, with their build time."""
-    folder = VersionedFolder(spark, root).current()
-    tables = {name: spark.read.parquet(table_path(folder, name)) for name in CATEGORY_TABLES}
-    return Publication(tables, build_time(spark.read.parquet(table_path(folder, BUILD_STAMP))))
+    contents = Contents.load(spark, VersionedFolder(spark, root).current())
+    tables = {name: contents.read(spark, name) for name in CATEGORY_TABLES}
+    return Publication(tables, build_time(contents.read(spark, BUILD_STAMP)))
 
 
 def package(base: BaseTables, root: str) -> DataFrame:
@@ -75,8 +82,10 @@ def summarise(base: BaseTables) -> DataFrame:
 
 def cluster(base: BaseTables, root: str) -> BaseTables:
     """Publish copies of the base tables that are laid out for lookups, as the next version."""
-    with VersionedFolder(base.puzzle.sparkSession, root).new_version() as folder:
-        return BaseTables(**write_laid_out(base.by_name(), folder))
+    spark = base.puzzle.sparkSession
+    with VersionedFolder(spark, root).new_version() as folder:
+        tables = write_laid_out(base.by_name(), folder, partitionings(spark, count_keys(base)))
+    return BaseTables(**{name: table.read(spark) for name, table in tables.items()})
 
 
 def lookup_selectivity(base: BaseTables, lookups: Mapping[tuple[str, str], Column]) -> DataFrame:

@@ -4,23 +4,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from puzzleshelf.functions.display import count_text
+from puzzleshelf.operators import bitmaps
 from puzzleshelf.operators.containment import containing_rows, set_id
-from puzzleshelf.operators.facets import Facet, facet_values
+from puzzleshelf.operators.facets import Facet, facet_values, shortlist, top_values
 from puzzleshelf.operators.filters import any_of
 from puzzleshelf.operators.ordering import top_k
 from puzzleshelf.operators.paging import DEFAULT_PAGE_SIZE
 from puzzleshelf.operators.sizing import spread
 from puzzleshelf.operators.skew import lookup
-from puzzleshelf.plans.specs import ALL_FACETS, CATEGORY_TABLES, KEY, LIST_COLUMNS, TableSpec
+from puzzleshelf.plans.catalogue import Catalogue
+from puzzleshelf.plans.facet_index import EVERY_PUZZLE, facet_columns, term
+from puzzleshelf.plans.specs import (
+    ALL_FACETS,
+    CATEGORY_TABLES,
+    FACET_SIZE,
+    KEY,
+    LIST_COLUMNS,
+    SUBTABLES,
+    WIDE_VIEW,
+    TableSpec,
+)
 from puzzleshelf.plans.view import table_names
+from puzzleshelf.sources.keys import Keys
+from puzzleshelf.sources.scratch import materialize
 
 _QUESTION = ["set_id", "table_name"]
 
 
-def _item(facet: Column, value: Column) -> Column:
-    return F.concat(facet, F.lit("="), value)
-
-
 def _clicks() -> Column:
     return F.coalesce("selections", F.array())
 
@@ -38,7 +48,7 @@ def _is_valid() -> Column:
 
 def _questions(requests: DataFrame) -> DataFrame:
     """Each request's selections as ``items``; null if its table does not offer them all."""
-    items = F.when(_is_valid(), F.transform(_clicks(), lambda s: _item(s["facet"], s["choice"])))
+    items = F.when(_is_valid(), F.transform(_clicks(), lambda s: term(s["facet"], s["choice"])))
     return requests.select("request_id", "table_name", items.alias("items")).withColumn(
         "set_id", set_id("items")
     )
@@ -49,7 +59,7 @@ def _matches(wide: DataFrame, questions: DataFrame) -> DataFrame:
 
     def items(facet: Facet) -> Column:
         values = F.coalesce(facet_values(wide, facet), F.array())
-        return F.transform(values, lambda value: _item(F.lit(facet.name), value))
+        return F.transform(values, lambda value: term(F.lit(facet.name), value))
 
     tagged = wide.select(KEY, table_names().alias("tables"), *(f.column for f in ALL_FACETS))
     all_items = F.concat(*map(items, ALL_FACETS))
@@ -93,6 +103,48 @@ def first_page_per_request(
     )
 
 
+def _indexed_matches(catalogue: Catalogue, asked: DataFrame) -> DataFrame:
+    """The bitmap of each distinct question's puzzles, in parts by ``subtable``."""
+    subtables = F.coalesce(
+        *(F.when(F.col("table_name") == n, F.lit(list(SUBTABLES[n]))) for n in CATEGORY_TABLES)
+    )
+    wanted = asked.withColumn("subtable", F.explode(subtables)).select(
+        *_QUESTION, "subtable", F.explode_outer("items").alias("term")
+    )
+    terms = wanted.fillna(EVERY_PUZZLE, "term")
+    return bitmaps.intersect_each(catalogue.facet_index(), terms, [*_QUESTION, "subtable"])
+
+
+def facets_per_request(
+    catalogue: Catalogue, requests: DataFrame, size: int = FACET_SIZE
+) -> DataFrame:
+    """The facet entries that each request's page shows at first, and its ``n_matching`` puzzles.
+
+    The selections of each distinct request are intersected in the index. The puzzles that any of
+    them leaves are read once, and joined to the bitmaps. A request without matches has no rows.
+    """
+    questions = _questions(requests).where(F.isnotnull("items"))
+    asked = materialize(questions.drop("request_id").dropDuplicates(_QUESTION))
+    matches = materialize(_indexed_matches(catalogue, asked).drop("subtable"))
+    in_any = matches.groupBy("block").agg(F.bit_or("bits").alias("bits"))
+    ids = Keys.of(bitmaps.unpack(in_any, KEY))
+    puzzles = facet_columns({name: catalogue.near(name, ids) for name in SUBTABLES[WIDE_VIEW]})
+    rows = bitmaps.join_members(spread(puzzles, KEY), KEY, matches)
+
+    counts = matches.groupBy(*_QUESTION).agg(bitmaps.size().alias("n_matching"))
+    is_selected = F.array_contains("items", term(F.col("facet"), F.col("facet_value")))
+    entries = (
+        top_values(rows, ALL_FACETS, size, by=_QUESTION)
+        .join(asked.join(counts, _QUESTION), _QUESTION)
+        .withColumn("is_selected", is_selected)
+    )
+    shown = materialize(shortlist(entries).drop("items"))
+    return _answer(questions, shown, "inner").select(
+        *("request_id", "facet", "facet_value", "place", "n_rows", "is_selected"),
+        *("n_kept", "is_truncated", "n_matching"),
+    )
+
+
 def describe_each(requests: DataFrame) -> DataFrame:
     """Whether each request ``is_valid`` and, if so, the ``description`` that browsing gives it."""
     list_facets = [facet.name for facet in ALL_FACETS if facet.column in LIST_COLUMNS]

@@ -5,7 +5,6 @@ from typing import NamedTuple
 
 from puzzleshelf.operators.facets import DEFAULT_FACET_SIZE, Facet
 from puzzleshelf.operators.paging import Sort
-from puzzleshelf.sources.clustering import Clustering
 
 SUDOKU, CROSSWORD, PENCIL = "Sudoku", "Crossword", "Pencil Puzzles"
 LISTED_CATEGORIES = (SUDOKU, CROSSWORD, PENCIL)
@@ -41,18 +40,6 @@ _SUBTYPES = ForeignKey("puzzle_subtype", "subtype", "puzzle_id", "puzzle", "puzz
 _SETTERS = ForeignKey("puzzle_setter", "setter", "puzzle_id", "puzzle", "puzzle_title")
 FOREIGN_KEYS = (_HOSTS, _PUZZLES, _SUBTYPES, _SETTERS)
 
-# Columns with few values lead, so that later ones still form long sorted runs.
-CLUSTERINGS = {
-    "video": Clustering(("super_category", "video_type", "video_date", "video_id")),
-    "video_host": Clustering(("host", "video_id")),
-    "puzzle": Clustering(
-        ("super_category", "puzzle_type", "source_name", "collection_name", "puzzle_id"),
-        bloom_filters=("source_name", "collection_name"),
-    ),
-    "puzzle_subtype": Clustering(("subtype", "puzzle_id")),
-    "puzzle_setter": Clustering(("setter", "puzzle_id")),
-}
-
 # The columns of the wide view, in order, with the headings that exports give them.
 HEADINGS = {
     "puzzle_id": "Id",
@@ -99,16 +86,12 @@ class TableSpec:
 
 @dataclass(frozen=True)
 class CategorySpec(TableSpec):
-    """A category table: the puzzles of one category, if need be only those in or outside GAS.
-
-    Its files are sorted by ``stored_by`` and then by id, so that a filter on those skips most rows.
-    """
+    """A category table: the puzzles of one category, if need be only those in or outside GAS."""
 
     category: str
     columns: tuple[str, ...]
     _: KW_ONLY
     has_gas_date: bool | None = None
-    stored_by: tuple[str, ...] = ()
     facets: tuple[Facet, ...] = LIST_FACETS
     facet_size: int = FACET_SIZE
 
@@ -122,9 +105,7 @@ _PENCIL_COLUMNS = (*_LEADING, "solvers", "puzzle_type", *_TRAILING)
 SUDOKU_PUZZLES = CategorySpec("sudoku_puzzles", SUDOKU, _STANDARD_COLUMNS)
 GAS_PUZZLES = CategorySpec("gas_puzzles", SUDOKU, _GAS_COLUMNS, has_gas_date=True)
 NOT_GAS_PUZZLES = CategorySpec("not_gas_puzzles", SUDOKU, _STANDARD_COLUMNS, has_gas_date=False)
-PENCIL_PUZZLES = CategorySpec(
-    "pencil_puzzles", PENCIL, _PENCIL_COLUMNS, stored_by=("puzzle_type",), facets=ALL_FACETS
-)
+PENCIL_PUZZLES = CategorySpec("pencil_puzzles", PENCIL, _PENCIL_COLUMNS, facets=ALL_FACETS)
 CROSSWORD_PUZZLES = CategorySpec("crossword_puzzles", CROSSWORD, _STANDARD_COLUMNS)
 
 CATEGORY_TABLES = {
@@ -137,3 +118,23 @@ TABLE_SPECS: dict[str, TableSpec] = {
     WIDE_VIEW: TableSpec(WIDE_VIEW),
     **{name: TableSpec(name, key=key, sort=Sort(key[0])) for name, key in PRIMARY_KEYS.items()},
 }
+
+# The category tables without common rows that a table, or the view, is the union of.
+SUBTABLES = {name: (name,) for name in CATEGORY_TABLES} | {
+    SUDOKU_PUZZLES.name: (GAS_PUZZLES.name, NOT_GAS_PUZZLES.name),
+    WIDE_VIEW: tuple(name for name in CATEGORY_TABLES if name != SUDOKU_PUZZLES.name),
+}
+
+# The ten stored tables, each with the id of the puzzle or video that its rows belong to.
+RECORD_KEYS = {name: TABLE_SPECS[name].key[0] for name in (*PRIMARY_KEYS, *CATEGORY_TABLES)}
+
+# The columns that each stored table is looked up by. One that is named twice weighs double.
+LOOKUP_COLUMNS = {
+    "video": ("video_id", "video_date", "video_type", "super_category"),
+    "video_host": ("video_id", "host"),
+    "puzzle": (KEY, "puzzle_type", "source_name", "collection_name", "super_category"),
+    "puzzle_subtype": (KEY, "subtype"),
+    "puzzle_setter": (KEY, "setter"),
+    **{name: (KEY,) for name in CATEGORY_TABLES},
+    PENCIL_PUZZLES.name: (KEY, "puzzle_type", KEY),
+}

@@ -1,114 +1,159 @@
-"""What one published version of a catalogue holds, and how it is written."""
+"""What one published version of a catalogue holds, and how it is written.
+
+Beside its ten tables, a version has a manifest of their row counts and fingerprints, an index of
+facet values, a tree of digests by which it can be compared with another, and its build time.
+"""
 
 import json
+import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
 from functools import partial
 from typing import Self
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from puzzleshelf.operators.checks import fingerprint_columns, row_hashes
+from puzzleshelf.operators.checks import Totals, fingerprint, row_hash, total_columns
+from puzzleshelf.operators.digest_tree import digest_tree, tree_depth
 from puzzleshelf.operators.reshape import stack, stack_labelled
 from puzzleshelf.operators.skew import HotKeys, find_hot_keys
-from puzzleshelf.plans.specs import BUILD_STAMP, CATEGORY_TABLES, CLUSTERINGS, KEY, MANIFEST
+from puzzleshelf.plans.facet_index import INDEX_LAYOUT, postings
+from puzzleshelf.plans.specs import (
+    BUILD_STAMP,
+    CATEGORY_TABLES,
+    LOOKUP_COLUMNS,
+    MANIFEST,
+    RECORD_KEYS,
+    TABLE_SPECS,
+)
 from puzzleshelf.plans.view import category_tables, wide_view
-from puzzleshelf.session import run_together
+from puzzleshelf.session import run_named, run_together
 from puzzleshelf.sources.clustering import Clustering, write_clustered
 from puzzleshelf.sources.files import read_text_file, write_text_file
-from puzzleshelf.sources.scratch import materialize
+from puzzleshelf.sources.partitions import Partitioning, StoredTable, write_partitioned
+from puzzleshelf.sources.scratch import materialize, short_lived_steps
 from puzzleshelf.sources.tables import BASE_TABLES, BaseTables, table_path, write_table
 
-_CONTENTS_FILE = "contents.json"
-_LAYOUTS = CLUSTERINGS | {
-    name: Clustering((*spec.stored_by, KEY)) for name, spec in CATEGORY_TABLES.items()
-}
+CONTENTS_FILE = "contents.json"
+FACET_INDEX, DIGESTS = "facet_index", "digests"
+SIDE_LAYOUTS = {FACET_INDEX: INDEX_LAYOUT, DIGESTS: Clustering(("level", "start"))}
+
+PARTITION_KEYS_SETTING = "spark.puzzleshelf.keysPerPartition"
+DEFAULT_PARTITION_KEYS = 250_000
+
+_RANGES_PER_PARTITION = 16
+
+
+def patch_of(side_table: str) -> str:
+    """The table of what corrections have toggled in the index or the digests since the build."""
+    return f"{side_table}_patch"
 
 
 @dataclass(frozen=True)
 class Contents:
     """All that a reader needs to know about a version before it reads any table.
 
-    ``tables`` has each table's schema and the version that wrote it, which is an earlier one if the
-    table has not changed since. ``scope`` names the column that keeps several sheets apart.
+    ``tables`` may lie partly in earlier versions. ``scope`` names the column that keeps several
+    sheets apart; such a version is sorted by sheet, and needs neither an index nor digests.
     """
 
-    root: str
-    tables: Mapping[str, Mapping[str, str]]
-    scope: Sequence[str]
+    tables: Mapping[str, StoredTable]
     hot_videos: HotKeys
+    scope: Sequence[str] = ()
+    digest_depth: int = 0
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
-        stored = json.loads(read_text_file(spark, f"{folder}/{_CONTENTS_FILE}"))
+        root = folder.rpartition("/")[0]
+
+        def table(schema: str, folders: dict, partitioning: list, totals: list) -> StoredTable:
+            folders = {f"{root}/{path}": partitions for path, partitions in folders.items()}
+            totals = Totals(*totals) if totals else None
+            return StoredTable(schema, folders, Partitioning(*partitioning), totals)
+
+        stored = json.loads(read_text_file(spark, f"{folder}/{CONTENTS_FILE}"))
+        tables = {name: table(**entry) for name, entry in stored["tables"].items()}
         hot_videos = HotKeys(dict(stored["hot_videos"]))
-        return cls(folder.rpartition("/")[0], stored["tables"], stored["scope"], hot_videos)
+        return cls(tables, hot_videos, stored["scope"], stored["digest_depth"])
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Paths are noted from the root of all versions on, so that it can be moved."""
+        root = folder.rpartition("/")[0]
+
+        def entry(table: StoredTable) -> dict:
+            folders = {path.removeprefix(f"{root}/"): n for path, n in table.folders.items()}
+            return asdict(replace(table, folders=folders))
+
+        stored = {
+            "tables": {name: entry(table) for name, table in self.tables.items()},
+            "hot_videos": list(self.hot_videos.pieces_by_hash.items()),
+            "scope": list(self.scope),
+            "digest_depth": self.digest_depth,
+        }
+        write_text_file(spark, f"{folder}/{CONTENTS_FILE}", json.dumps(stored))
+
+    def with_tables(self, tables: Mapping[str, StoredTable]) -> Self:
+        return replace(self, tables={**self.tables, **tables})
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
-        table = self.tables[name]
-        path = table_path(f"{self.root}/{table['version']}", name)
-        return spark.read.schema(table["schema"]).parquet(path)
-
-
-def seal(
-    folder: str,
-    written: Mapping[str, DataFrame],
-    hot_videos: HotKeys,
-    scope: Sequence[str] = (),
-    unchanged: Contents | None = None,
-) -> None:
-    """Finish a version: stamp it, and note down its tables and those it shares with another."""
-    spark, version = written[MANIFEST].sparkSession, folder.rpartition("/")[2]
-    tables = dict(unchanged.tables if unchanged else {})
-    for name, rows in {**written, BUILD_STAMP: write_stamp(spark, folder)}.items():
-        tables[name] = {"version": version, "schema": rows.schema.toDDL()}
-    contents = {
-        "tables": tables,
-        "scope": list(scope),
-        "hot_videos": list(hot_videos.pieces_by_hash.items()),
-    }
-    write_text_file(spark, f"{folder}/{_CONTENTS_FILE}", json.dumps(contents, indent=1))
+        return self.tables[name].read(spark)
 
+    def read_if_any(self, spark: SparkSession, name: str) -> list[DataFrame]:
+        return [self.read(spark, name)] if name in self.tables else []
 
-def write_laid_out(
-    tables: Mapping[str, DataFrame], folder: str, scope: Sequence[str] = ()
-) -> dict[str, DataFrame]:
-    """Write base or category tables side by side, each sorted for the lookups that it serves."""
-    spark = next(iter(tables.values())).sparkSession
-    writes = [
-        partial(write_clustered, rows, folder, name, _LAYOUTS[name].within(scope))
-        for name, rows in tables.items()
-    ]
-    return dict(zip(tables, run_together(spark, writes)))
+    def read_with_patch(self, spark: SparkSession, side_table: str) -> DataFrame:
+        """The index or the digests. Rows that differ only in their bits toggle each other."""
+        return stack([self.read(spark, side_table), *self.read_if_any(spark, patch_of(side_table))])
+
+
+def store(rows: DataFrame, folder: str, name: str, layout: Clustering | None = None) -> StoredTable:
+    """Write a table without partitions."""
+    write = partial(write_clustered, clustering=layout) if layout else write_table
+    return StoredTable.whole(write(rows, folder, name), table_path(folder, name))
+
+
+def side_tables(tables: Mapping[str, DataFrame], digest_depth: int) -> dict[str, DataFrame]:
+    """The index and the digests of these rows of a catalogue's tables."""
+    return {FACET_INDEX: postings(tables), DIGESTS: digest_tree(tables, RECORD_KEYS, digest_depth)}
 
 
-def write_category_tables(
-    wide: DataFrame, folder: str, scope: Sequence[str] = ()
-) -> dict[str, DataFrame]:
-    """Write all five category tables from one evaluation of the wide view."""
-    return write_laid_out(category_tables(materialize(wide), scope), folder, scope)
+def count_keys(base: BaseTables) -> int:
+    return base.puzzle.select().union(base.video.select()).count()
 
 
-def fingerprints(tables: Mapping[str, DataFrame], sheets: DataFrame | None = None) -> DataFrame:
-    """Each table's ``n_rows`` and ``fingerprint``, also if empty, for each of the ``sheets``."""
+def partitionings(spark: SparkSession, n_keys: int) -> dict[str, Partitioning]:
+    """Base tables are bucketed alike by their key, and category tables split by ranges of ids."""
+    size = int(spark.conf.get(PARTITION_KEYS_SETTING, str(DEFAULT_PARTITION_KEYS)))
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    count = min(max(math.ceil(n_keys / size), 1), most)
+    range_bits = max((size // _RANGES_PER_PARTITION).bit_length() - 1, 1)
+    return {
+        name: Partitioning(key, count, range_bits if name in CATEGORY_TABLES else 0)
+        for name, key in RECORD_KEYS.items()
+    }
+
+
+def write_laid_out(
+    tables: Mapping[str, DataFrame], folder: str, layouts: Mapping[str, Partitioning]
+) -> dict[str, StoredTable]:
+    """Write base or category tables side by side, each ordered for the lookups that it serves."""
+
+    def write(name: str) -> StoredTable:
+        path = table_path(folder, name)
+        return write_partitioned(tables[name], path, layouts[name], LOOKUP_COLUMNS[name])
+
     spark = next(iter(tables.values())).sparkSession
-    sheets = spark.range(1, numPartitions=1).select() if sheets is None else sheets
-    hashes = {name: row_hashes(rows, sheets.columns) for name, rows in tables.items()}
-    every_table = sheets.withColumn("table_name", F.explode(F.lit(list(tables))))
-    return (
-        stack([stack_labelled(hashes, "table_name"), every_table])
-        .groupBy(*every_table.columns)
-        .agg(*fingerprint_columns())
-    )
+    return run_named(spark, {name: partial(write, name) for name in tables})
 
 
-def manifest(prints: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Add to ``fingerprints`` whether a table is hidden, and one ``release_token`` over all."""
+def _manifest(totals: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Each table's row count and fingerprint, whether it is hidden, and one ``release_token``."""
     entry = F.struct("table_name", "n_rows", "fingerprint")
     entries = F.sort_array(F.collect_list(entry).over(Window.partitionBy(*scope)))
-    return prints.select(
+    return totals.withColumn("fingerprint", fingerprint()).select(
         *scope,
         "table_name",
         "n_rows",
@@ -118,29 +163,83 @@ def manifest(prints: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def write_catalogue(base: BaseTables, folder: str, sheets: DataFrame | None = None) -> DataFrame:
-    """Fill a new version with a whole catalogue, and return its manifest as stored.
+def _stamp(spark: SparkSession, folder: str, contents: Contents) -> None:
+    stamp = StoredTable.whole(write_stamp(spark, folder), table_path(folder, BUILD_STAMP))
+    contents.with_tables({BUILD_STAMP: stamp}).save(spark, folder)
 
-    To hold the catalogues of several ``sheets``, the base tables must have that table's one column.
-    """
-    spark, scope = base.puzzle.sparkSession, [] if sheets is None else sheets.columns
 
-    def cut_categories() -> tuple[dict[str, DataFrame], HotKeys]:
-        hot = find_hot_keys(base.puzzle, [*scope, "video_id"])
-        return category_tables(materialize(wide_view(base, scope, hot)), scope), hot
+def seal(spark: SparkSession, folder: str, contents: Contents) -> DataFrame:
+    """Finish a version with its manifest, for which no table is read, and return that."""
+    n_rows, hash_sums = zip(*(contents.tables[name].totals for name in RECORD_KEYS))
+    totals = pa.table(
+        [list(RECORD_KEYS), n_rows, pa.array(hash_sums, pa.decimal128(38))],
+        ["table_name", *Totals._fields],
+    )
+    manifest = store(_manifest(spark.createDataFrame(totals).coalesce(1)), folder, MANIFEST)
+    _stamp(spark, folder, contents.with_tables({MANIFEST: manifest}))
+    return manifest.read(spark)
 
-    write_base = partial(write_laid_out, base.by_name(), folder, scope)
-    (categories, hot_videos), stored_base = run_together(spark, [cut_categories, write_base])
 
-    def write_manifest() -> DataFrame:
-        # Fingerprints ignore the order of rows, so they need not wait for the sorted copies.
-        prints = fingerprints(stored_base | categories, sheets)
-        return write_table(manifest(prints, scope), folder, MANIFEST)
+def _cut_categories(base: BaseTables, scope: Sequence[str]) -> tuple[dict[str, DataFrame], HotKeys]:
+    hot_videos = find_hot_keys(base.puzzle, [*scope, "video_id"])
+    return category_tables(materialize(wide_view(base, scope, hot_videos)), scope), hot_videos
 
-    write_categories = partial(write_laid_out, categories, folder, scope)
-    stored_manifest, stored_categories = run_together(spark, [write_manifest, write_categories])
-    seal(folder, stored_base | stored_categories | {MANIFEST: stored_manifest}, hot_videos, scope)
-    return stored_manifest
+
+def write_catalogue(base: BaseTables, folder: str) -> DataFrame:
+    """Fill a new version with a whole catalogue, and return its manifest as stored."""
+    spark = base.puzzle.sparkSession
+    n_keys = count_keys(base)
+    layouts, depth = partitionings(spark, n_keys), tree_depth(n_keys)
+
+    def write_sides(tables: Mapping[str, DataFrame]) -> dict[str, StoredTable]:
+        sides = side_tables(tables, depth).items()
+        writes = {n: partial(store, rows, folder, n, SIDE_LAYOUTS[n]) for n, rows in sides}
+        return run_named(spark, writes)
+
+    def write_derived() -> Contents:
+        categories, hot_videos = _cut_categories(base, ())
+        steps = [
+            partial(write_sides, base.by_name() | categories),
+            partial(write_laid_out, categories, folder, layouts),
+        ]
+        sides, stored = run_together(spark, steps)
+        return Contents(stored | sides, hot_videos, digest_depth=depth)
+
+    with short_lived_steps(spark):
+        write_base = partial(write_laid_out, base.by_name(), folder, layouts)
+        contents, stored_base = run_together(spark, [write_derived, write_base])
+    return seal(spark, folder, contents.with_tables(stored_base))
+
+
+def write_sheet_catalogues(base: BaseTables, folder: str, sheets: DataFrame) -> None:
+    """Fill a new version with the catalogues of many small ``sheets``, in shared tables.
+
+    The base tables must have the one column of ``sheets``. The manifest has rows for every sheet.
+    """
+    spark, scope = sheets.sparkSession, sheets.columns
+
+    def writes(tables: Mapping[str, DataFrame]) -> dict[str, partial]:
+        layouts = {name: Clustering((*scope, *TABLE_SPECS[name].key)) for name in tables}
+        return {name: partial(store, tables[name], folder, name, layouts[name]) for name in tables}
+
+    def write_manifest(tables: Mapping[str, DataFrame]) -> StoredTable:
+        hashes = {name: rows.select(*scope, row_hash(rows, scope)) for name, rows in tables.items()}
+        every_table = sheets.withColumn("table_name", F.explode(F.lit(list(tables))))
+        totals = (
+            stack([stack_labelled(hashes, "table_name"), every_table])
+            .groupBy(*every_table.columns)
+            .agg(*total_columns(F.col("row_hash")))
+        )
+        return store(_manifest(totals, scope), folder, MANIFEST)
+
+    def write_derived() -> Contents:
+        categories, hot_videos = _cut_categories(base, scope)
+        manifest = {MANIFEST: partial(write_manifest, base.by_name() | categories)}
+        return Contents(run_named(spark, manifest | writes(categories)), hot_videos, scope)
+
+    write_base = partial(run_named, spark, writes(base.by_name()))
+    contents, stored_base = run_together(spark, [write_derived, write_base])
+    _stamp(spark, folder, contents.with_tables(stored_base))
 
 
 def write_stamp(spark: SparkSession, folder: str) -> DataFrame:

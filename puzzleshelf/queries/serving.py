@@ -9,7 +9,7 @@ from puzzleshelf.operators.facets import Selection
 from puzzleshelf.operators.paging import Sort
 from puzzleshelf.operators.reshape import stack_labelled
 from puzzleshelf.operators.skew import lookup
-from puzzleshelf.plans import browse, build, corrections, publish, view
+from puzzleshelf.plans import browse, build, corrections, publish, records, releases, requests, view
 from puzzleshelf.plans.catalogue import Catalogue
 from puzzleshelf.plans.deployment import Deployment
 from puzzleshelf.plans.specs import CATEGORY_TABLES, HIDDEN_COLUMNS, KEY, LIST_COLUMNS
@@ -18,6 +18,13 @@ from puzzleshelf.sources.scratch import new_folder
 from puzzleshelf.sources.tables import read_base_tables, read_table
 
 
+def _published(spark: SparkSession, data_dir: str, label: str) -> str:
+    """Publish the stored base tables as a release, and return where it is."""
+    root = new_folder(spark, label)
+    publish.package(read_base_tables(spark, data_dir), root)
+    return root
+
+
 def serve_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and open the catalogue, and page through one host's puzzles from the longest down.
 
@@ -33,7 +40,7 @@ def serve_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     def pages(name: str) -> DataFrame:
-        rows = browse.all_pages(catalogue.table(name), CATEGORY_TABLES[name], request)
+        rows = browse.all_pages(catalogue.candidates(name, request), CATEGORY_TABLES[name], request)
         table_rows = catalogue.row_count(name).scalar().alias("table_rows")
         shown = (KEY, "puzzle_title", *LIST_COLUMNS, "href")
         return view.flattened(rows).select("page_no", "place", *shown, table_rows, "next_cursor")
@@ -46,15 +53,17 @@ def deploy_live_catalogues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each sheet's newest sound fetch, and read every live catalogue's wide view back."""
     deployment = Deployment(spark, new_folder(spark, "deployment"))
     deployment.deploy(read_table(spark, data_dir, "sheet_fetches"))
-    releases = (
-        deployment.read_all(lambda catalogue: catalogue.manifest)
-        .where(F.col("table_name") == "puzzle")
-        .join(deployment.live_fetches(), "sheet_id")
-        .withColumnRenamed("n_rows", "n_stored")
-    )
-    puzzles = deployment.read_all(lambda catalogue: view.flattened(catalogue.wide))
-    stored = deployment.read_all(lambda catalogue: catalogue.table("puzzle"))
-    return lookup(puzzles, releases, ["sheet_id"], spread_by=[KEY], sample_from=stored).select(
+
+    def with_release(live: Catalogue) -> DataFrame:
+        sheets = (
+            live.manifest.where(F.col("table_name") == "puzzle")
+            .join(deployment.live_fetches(), "sheet_id")
+            .withColumnRenamed("n_rows", "n_stored")
+        )
+        puzzles = view.flattened(live.wide)
+        return lookup(puzzles, sheets, ["sheet_id"], spread_by=[KEY], sample_from=live.base.puzzle)
+
+    return deployment.read_all(with_release).select(
         *("sheet_id", "fetch_id", KEY, "super_category", "puzzle_title", "video_date", "gas_date"),
         *(*LIST_COLUMNS, "href", "video_minutes", "n_stored", "release_token"),
     )
@@ -62,9 +71,32 @@ def deploy_live_catalogues(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_category_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the catalogue, apply the log of corrections, and tell what became of each row."""
-    root = new_folder(spark, "corrected-catalogue")
-    publish.package(read_base_tables(spark, data_dir), root)
+    root = _published(spark, data_dir, "corrected-catalogue")
     before = Catalogue.open(spark, root)
     corrections.apply_corrections(root, read_table(spark, data_dir, "cell_edits"))
     shown = ("puzzle_title", "video_date", "gas_num", "puzzle_type", *LIST_COLUMNS)
     return corrections.category_changes(before, Catalogue.open(spark, root), shown)
+
+
+def serve_facet_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish and open the catalogue, and give every logged request the facets of its page."""
+    catalogue = Catalogue.open(spark, _published(spark, data_dir, "indexed-catalogue"))
+    return requests.facets_per_request(catalogue, read_table(spark, data_dir, "browse_requests"))
+
+
+def lookup_puzzle_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish and open the catalogue, and fetch every puzzle that a correction names, as stored."""
+    catalogue = Catalogue.open(spark, _published(spark, data_dir, "keyed-catalogue"))
+    edits = read_table(spark, data_dir, "cell_edits")
+    return view.flattened(records.puzzle_records(catalogue, edits))
+
+
+def compare_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row in which a release built from the sheet differs from one of the stored tables."""
+    rebuilt = new_folder(spark, "new-release")
+    steps = [
+        partial(_published, spark, data_dir, "old-release"),
+        partial(build.build, read_table(spark, data_dir, "sheet_rows"), rebuilt),
+    ]
+    stored, _ = run_together(spark, steps)
+    return releases.compare_published(spark, stored, rebuilt)

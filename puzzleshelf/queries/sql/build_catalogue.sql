@@ -1,22 +1,14 @@
-WITH kept AS (
-    SELECT * FROM accepted
-    WHERE video_title || puzzle_title || video_type || super_category IS NOT NULL
-      AND puzzle_id IS NOT NULL
-      AND list_unique(subtypes) = len(subtypes) AND list_unique(setters) = len(setters)
-      AND (is_extra OR (list_unique(hosts) = len(hosts) AND video_day IS NOT NULL))
-    QUALIFY row_number() OVER (PARTITION BY puzzle_id ORDER BY is_extra, row_no) = 1
-        AND (is_extra OR row_number() OVER (PARTITION BY video_id ORDER BY is_extra, row_no) = 1)
-), shown AS (
-    SELECT super_category AS category, gas_day FROM kept
-    WHERE video_id IN (SELECT video_id FROM kept WHERE NOT is_extra)
+WITH shown AS (
+    SELECT super_category AS category, gas_day FROM loaded
+    WHERE video_id IN (SELECT video_id FROM loaded WHERE NOT is_extra)
       AND super_category IN ('Sudoku', 'Crossword', 'Pencil Puzzles')
 )
-SELECT 'rejects' AS table_name, count(*) AS n_rows FROM sheet_rows ANTI JOIN kept USING (row_no)
-UNION ALL SELECT 'puzzle', count(*) FROM kept
-UNION ALL SELECT 'video', count(*) FROM kept WHERE NOT is_extra
-UNION ALL SELECT 'video_host', count(*) FROM (SELECT unnest(hosts) FROM kept WHERE NOT is_extra)
-UNION ALL SELECT 'puzzle_subtype', count(*) FROM (SELECT unnest(subtypes) FROM kept)
-UNION ALL SELECT 'puzzle_setter', count(*) FROM (SELECT unnest(setters) FROM kept)
+SELECT 'rejects' AS table_name, count(*) AS n_rows FROM sheet_rows ANTI JOIN loaded USING (row_no)
+UNION ALL SELECT 'puzzle', count(*) FROM loaded
+UNION ALL SELECT 'video', count(*) FROM loaded WHERE NOT is_extra
+UNION ALL SELECT 'video_host', count(*) FROM (SELECT unnest(hosts) FROM loaded WHERE NOT is_extra)
+UNION ALL SELECT 'puzzle_subtype', count(*) FROM (SELECT unnest(subtypes) FROM loaded)
+UNION ALL SELECT 'puzzle_setter', count(*) FROM (SELECT unnest(setters) FROM loaded)
 UNION ALL SELECT 'all_puzzles', count(*) FROM shown
 UNION ALL SELECT 'sudoku_puzzles', count(*) FROM shown WHERE category = 'Sudoku'
 UNION ALL SELECT 'gas_puzzles', count(gas_day) FROM shown WHERE category = 'Sudoku'

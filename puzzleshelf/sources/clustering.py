@@ -1,14 +1,16 @@
-"""Lay tables out so that selective reads skip most of the data, in place of indexes."""
+"""Lay tables out so that selective reads skip most of the data."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from typing import Self
+from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from puzzleshelf.operators.sizing import fits_broadcast
+from puzzleshelf.operators.sizing import sorted_across_tasks
 from puzzleshelf.sources.tables import table_path
 
+# A page is the least that a scan can read. Parquet's own limit is 20,000 rows.
+PAGE_ROWS = 128
+
 
 @dataclass(frozen=True)
 class Clustering:
@@ -23,9 +25,14 @@ class Clustering:
     sort_by: tuple[str, ...]
     bloom_filters: tuple[str, ...] = ()
 
-    def within(self, scope: Sequence[str]) -> Self:
-        """The same layout for each value of the columns ``scope``."""
-        return replace(self, sort_by=(*scope, *self.sort_by))
+
+def lookup_options(bloom_filters: Iterable[str]) -> dict[str, object]:
+    """Parquet's settings for small pages, and for a Bloom filter on each of these columns."""
+    return {
+        "parquet.page.row.count.limit": PAGE_ROWS,
+        "parquet.bloom.filter.adaptive.enabled": True,
+        **{f"parquet.bloom.filter.enabled#{name}": True for name in bloom_filters},
+    }
 
 
 def write_clustered(rows: DataFrame, folder: str, name: str, clustering: Clustering) -> DataFrame:
@@ -34,14 +41,6 @@ def write_clustered(rows: DataFrame, folder: str, name: str, clustering: Cluster
     There is no folder per value: folder names cannot tell empty text from null, and every typo
     would become a folder of its own.
     """
-    path, order = table_path(folder, name), clustering.sort_by
-    options = {f"parquet.bloom.filter.enabled#{name}": True for name in clustering.bloom_filters}
-    # A table small enough to broadcast fills one file, and needs no sample and no shuffle.
-    files = rows.coalesce(1) if fits_broadcast(rows) else rows.repartitionByRange(*order)
-    (
-        files.sortWithinPartitions(*order)
-        .write.options(**options)
-        .option("parquet.bloom.filter.adaptive.enabled", True)
-        .parquet(path)
-    )
+    path, options = table_path(folder, name), lookup_options(clustering.bloom_filters)
+    sorted_across_tasks(rows, *clustering.sort_by).write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

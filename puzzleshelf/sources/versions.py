@@ -6,9 +6,11 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from puzzleshelf.sources.files import create_empty_file, list_names
+from puzzleshelf.sources.tables import table_path
 
 _MARKERS_PER_GROUP = 256
 
@@ -68,3 +70,12 @@ class VersionedFolder:
         yield f"{self.root}/{name}"
         group = number // _MARKERS_PER_GROUP
         create_empty_file(self.spark, f"{self.root}/published/{group}/{name}")
+
+
+def read_across(
+    spark: SparkSession, versions: Collection[Version], name: str, schema: str, label: str
+) -> DataFrame:
+    """An unpartitioned table of many versions in one scan, with their numbers as ``label``."""
+    rows = spark.read.schema(schema).parquet(*(table_path(v.folder, name) for v in versions))
+    folder = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-3))
+    return rows.withColumn(label, F.substring_index(folder, "-", 1).cast("bigint"))

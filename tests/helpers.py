@@ -2,9 +2,12 @@
 
 import json
 import math
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
@@ -156,3 +159,21 @@ def assert_matches_sql(result: DataFrame, data_dir: str | Path, statement: str)
 
 def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def rows_read(spark: SparkSession) -> Iterator[SimpleNamespace]:
+    """Afterwards, ``total`` is how many rows the block's scans have read from their files."""
+    context, tag, read = spark.sparkContext, uuid.uuid4().hex, SimpleNamespace(total=0)
+    context.addJobTag(tag)
+    try:
+        yield read
+    finally:
+        context.removeJobTag(tag)
+    inner = context._jsc.sc()
+    inner.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, inner.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    known = filter(context.statusTracker().getStageInfo, stages)
+    read.total = sum(inner.statusStore().lastStageAttempt(stage).inputRecords() for stage in known)
+    assert read.total > 0

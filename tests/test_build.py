@@ -1,14 +1,16 @@
 """From sheet rows to a published catalogue."""
 
 from datetime import UTC, datetime, timedelta
+from hashlib import sha256
 
 import pyarrow.parquet as pq
 import pytest
 
+from puzzleshelf.operators.checks import row_hash
 from puzzleshelf.plans import build, headers, publish, sheet, storage
 from puzzleshelf.plans.browse import BrowseRequest
 from puzzleshelf.plans.catalogue import Catalogue
-from puzzleshelf.plans.specs import CATEGORY_TABLES, CLUSTERINGS
+from puzzleshelf.plans.specs import CATEGORY_TABLES
 from puzzleshelf.plans.storage import build_time
 from puzzleshelf.sources.tables import BASE_TABLES, table_path
 from puzzleshelf.sources.versions import VersionedFolder
@@ -110,11 +112,17 @@ def test_rejects_keep_all_their_cells(spark, built):
     ]
 
 
-def test_tables_are_stored_sorted_for_their_lookups(spark, built):
-    orders = {name: layout.sort_by for name, layout in CLUSTERINGS.items()}
-    for name, order in {**orders, "sudoku_puzzles": ["puzzle_id"]}.items():
-        stored = pq.read_table(table_path(VersionedFolder(spark, built[0]).current(), name))
-        assert stored == stored.sort_by([(column, "ascending") for column in order])
+def test_a_category_table_is_stored_in_order_of_its_ids(spark, built):
+    stored = pq.read_table(table_path(VersionedFolder(spark, built[0]).current(), "sudoku_puzzles"))
+    assert stored["puzzle_id"].to_pylist() == [1, 2, 9, 10]
+
+
+def test_the_manifest_says_what_reading_the_tables_gives(spark, built):
+    catalogue = Catalogue.open(spark, built[0])
+    for name, *stored in rows_of(catalogue.manifest, "table_name", "n_rows", "fingerprint"):
+        table = catalogue.table(name)
+        hashes = values_of(table.select(row_hash(table)), "row_hash")
+        assert stored == [len(hashes), sha256(f"{len(hashes)}:{sum(hashes)}".encode()).hexdigest()]
 
 
 def test_opening_runs_no_job_and_counts_come_from_the_manifest(spark, built, as_if_large):
@@ -147,6 +155,12 @@ def test_a_large_build_joins_the_sheet_only_once(spark, root, written_plans):
     assert "".join(written_plans).count("Join [row_no") == 1
 
 
+def test_a_build_reads_none_of_the_tables_that_it_publishes(spark, root, written_plans, configure):
+    configure({"spark.sql.maxMetadataStringLength": "10000"})
+    publish.package(base_tables(spark, video=[video("A")], puzzle=[puzzle(1)]), root)
+    assert len(written_plans) > 12 and root not in "".join(written_plans)
+
+
 def test_the_rows_of_built_sheets_are_picked_only_once(spark, root, written_plans):
     fetches = frame(spark, "id bigint, payload string", [(1, payload(*ROWS)), (2, None)])
     build.build_each(headers.check_fetches(fetches), "id", root)

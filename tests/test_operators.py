@@ -71,7 +71,8 @@ def test_top_k_thins_groups_out_before_they_meet(spark, k):
 def test_fingerprints_change_with_any_cell_but_not_with_order(spark):
     def of(*rows) -> tuple:
         table = frame(spark, "a string, b string, c array<string>", rows)
-        return rows_of(checks.row_hashes(table).agg(*checks.fingerprint_columns()))[0]
+        totals = table.agg(*checks.total_columns(checks.row_hash(table)))
+        return rows_of(totals.select("n_rows", checks.fingerprint()))[0]
 
     one, two = ("x", None, ["p", "q"]), ("y", "z", None)
     assert of(one, two) == of(two, one)
@@ -92,7 +93,7 @@ def test_fingerprints_see_values_move_between_lists_and_within_records(spark):
         (None, [], None),
     ]
     table = frame(spark, "a array<string>, b array<string>, c struct<d: string, e: string>", rows)
-    assert checks.row_hashes(table).distinct().count() == len(rows)
+    assert table.select(checks.row_hash(table)).distinct().count() == len(rows)
 
 
 def test_profiles(spark):

@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 
 from puzzleshelf.operators.paging import Sort
-from puzzleshelf.plans import browse, edits, publish, storage
+from puzzleshelf.plans import browse, edits, publish, records, releases, requests, storage
 from puzzleshelf.plans.browse import BrowseRequest
 from puzzleshelf.plans.catalogue import Catalogue
 from puzzleshelf.plans.corrections import apply_corrections, category_changes
@@ -22,6 +22,7 @@ from tests.helpers import (
     at,
     base_tables,
     edit,
+    executed_plan,
     frame,
     payload,
     puzzle,
@@ -123,6 +124,38 @@ def test_corrections_in_any_order_end_like_a_full_publication(spark, base, root,
     ]
 
 
+def test_records_show_what_is_missing_and_hide_its_orphans(spark):
+    stored = base_tables(
+        spark,
+        video=[video("")],
+        video_host=[("", "Bo"), ("", "Al"), ("lost", "Cy")],
+        puzzle=[puzzle(1, "", puzzle_title="", super_category="Other"), puzzle(2, "lost")],
+        puzzle_setter=[(2, "Sam"), (3, "Kit")],
+    )
+    found = records.puzzle_records(Catalogue.derive(stored), [1, 2, 2, 3])
+    assert rows_of(found, "puzzle_id", "outcome", "puzzle_title", "solvers", "setters") == [
+        (1, "found", "", ["Al", "Bo"], None),
+        (2, "no_video", "Puzzle 2", None, ["Sam"]),
+        (3, "no_puzzle", None, None, None),
+    ]
+    assert records.puzzle_records(Catalogue.derive(stored), []).isEmpty()
+
+
+def test_a_selected_value_is_shown_beyond_the_first_five_but_not_beyond_those_kept(spark):
+    setters = [(number, name) for number in (1, -70) for name in "ABCDEFGH"] + [(3, "H")]
+    puzzles = [puzzle(1), puzzle(3), puzzle(-70, gas_date=date(2023, 1, 1))]
+    stored = base_tables(spark, video=[video("A")], puzzle=puzzles, puzzle_setter=setters)
+    log = [(1, at(0), "sudoku_puzzles", [("Setter", "F"), ("Setter", "G")])] * 2
+    log += [(2, at(0), "sudoku_puzzles", [("Setter", "F"), ("Setter", "Z")])]
+    log += [(3, at(0), "gas_puzzles", [("Type", "Sudoku")])]
+    asked = frame(spark, "browse_requests", log)
+    found = requests.facets_per_request(Catalogue.derive(stored), asked, size=7)
+    assert rows_of(found) == [
+        (1, "Setter", name, place, 2, name in "FG", 7, True, 2)
+        for place, name in enumerate("ABCDEFG", 1)
+    ]
+
+
 def test_a_deployment_keeps_each_sheets_newest_sound_fetch_live(spark, root, monkeypatch):
     def fetch(fetch_id: int, sheet_id: int, minutes: int, *hosts: str) -> tuple:
         rows = [sheet_row(1, "v=A", host_1=host) for host in hosts]
@@ -146,6 +179,11 @@ def test_a_deployment_keeps_each_sheets_newest_sound_fetch_live(spark, root, mon
 
     deploy(*first, *second)
     assert solvers() == [(1, ["Al"]), (2, ["Al"])]
+    view_of_both_runs = executed_plan(deployment.read_all(lambda live: live.wide))
+    assert view_of_both_runs.count("partial_collect_list") == 3
+    assert values_of(deployment.read_all(lambda live: live.stamp), "sheet_id") == [1, 2, 4]
+    dropped = releases.compare(deployment.open(1), deployment.open(4))
+    assert values_of(dropped, "change_kind") == ["dropped"] * 5
     assert rows_of(deployment.live_fetches(), "sheet_id", "fetch_id") == [(1, 1), (2, 6), (4, 7)]
     failures = rows_of(deployment.failures(), "fetch_id", "outcome")
     assert failures == [(3, "duplicate_key"), (5, "duplicate_key")]
