@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from puzzleshelf.operators.facets import Selection, search_values, shortlist
 from puzzleshelf.operators.filters import Filter
 from puzzleshelf.operators.paging import DEFAULT_PAGE_SIZE, Sort
-from puzzleshelf.plans import browse, build, headers, publish, view
+from puzzleshelf.plans import browse, build, headers, publish, records, releases, view
 from puzzleshelf.plans.catalogue import Catalogue
 from puzzleshelf.plans.corrections import apply_corrections
 from puzzleshelf.plans.deployment import Deployment
@@ -22,6 +22,7 @@ from puzzleshelf.plans.storage import build_time
 from puzzleshelf.queries import all_queries
 from puzzleshelf.session import create_session, persisted
 from puzzleshelf.sources.grids import DECODERS, read_sheet_files
+from puzzleshelf.sources.scratch import materialize
 from puzzleshelf.sources.tables import read_table
 
 SHOWN_ROWS = 100
@@ -54,10 +55,11 @@ def _request(args: Namespace) -> browse.BrowseRequest:
     )
 
 
-def _open(spark: SparkSession, args: Namespace) -> Catalogue:
-    deployment = Deployment(spark, args.catalogue)
+def _open(spark: SparkSession, args: Namespace, location: str | None = None) -> Catalogue:
+    location = location or args.catalogue
+    deployment = Deployment(spark, location)
     if not deployment.exists():
-        return Catalogue.open(spark, args.catalogue, args.sheet)
+        return Catalogue.open(spark, location, args.sheet)
     if args.sheet is None:
         raise ValueError("This deployment holds several sheets; choose one by its sheet_id.")
     return deployment.open(int(args.sheet))
@@ -68,6 +70,11 @@ def _build(spark: SparkSession, args: Namespace) -> None:
     _show(build.build(read_table(spark, args.data, "sheet_rows"), args.catalogue))
 
 
+def _build_csv(spark: SparkSession, args: Namespace) -> None:
+    """Build the catalogue from one CSV file of any size, setting bad rows aside."""
+    _show(build.build(materialize(headers.read_large_sheet(spark, args.file)), args.catalogue))
+
+
 def _build_files(spark: SparkSession, args: Namespace) -> None:
     """Build each sheet in a folder of saved files, in full or not at all."""
     checked = headers.check_headers(read_sheet_files(spark, args.files, args.format))
@@ -104,6 +111,21 @@ def _package(spark: SparkSession, args: Namespace) -> None:
     _show(publish.package(_open(spark, args).base, args.output))
 
 
+def _get(spark: SparkSession, args: Namespace) -> None:
+    """Fetch the stored records of puzzles or videos by their ids."""
+    if args.kind == "puzzle":
+        found = records.puzzle_records(_open(spark, args), map(int, args.ids))
+    else:
+        found = records.video_records(_open(spark, args), args.ids)
+    _deliver(view.flattened(found), args.output)
+
+
+def _compare(spark: SparkSession, args: Namespace) -> None:
+    """List the rows added, dropped or changed from one catalogue or version to another."""
+    old, new = (_open(spark, args, location) for location in (args.old, args.new))
+    _deliver(releases.compare(old, new), args.output)
+
+
 def _browse(spark: SparkSession, args: Namespace) -> None:
     """Show a table's heading, facets and one page, and the cursor of the next."""
     catalogue, request = _open(spark, args), _request(args)
@@ -177,6 +199,7 @@ def _parser() -> ArgumentParser:
         return command
 
     add("build", _build, "data", "catalogue")
+    add("build-csv", _build_csv, "file", "catalogue")
     files = add("build-files", _build_files, "files", "output")
     files.add_argument("--format", choices=DECODERS, required=True)
     add("refresh", _refresh, "data", "output")
@@ -184,6 +207,10 @@ def _parser() -> ArgumentParser:
     add("correct", _correct, "data", "catalogue")
     package = add("package", _package, "catalogue", "output")
     tables = add("tables", _tables, "catalogue")
+    compare = add("compare", _compare, "old", "new")
+    get = add("get", _get, "catalogue")
+    get.add_argument("kind", choices=("puzzle", "video"))
+    get.add_argument("ids", nargs="+", metavar="id")
 
     page = add("browse", _browse, "catalogue")
     _add_table_request(page)
@@ -200,9 +227,9 @@ def _parser() -> ArgumentParser:
     sql.add_argument("--param", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
     query = add("query", _query, "data")
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
-    for command in (sql, query):
+    for command in (sql, query, get, compare):
         command.add_argument("--output", help="write the whole result here instead of showing it")
-    for command in (package, tables, page, export, sql):
+    for command in (package, tables, page, export, sql, get, compare):
         command.add_argument("--sheet", help="the sheet to open, where several were built")
     return parser
 

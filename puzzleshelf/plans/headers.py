@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from puzzleshelf.operators.reshape import with_computed
 from puzzleshelf.sources import layout
 from puzzleshelf.sources.grids import decode_json
+from puzzleshelf.sources.large_csv import read_csv_grids
 
 OK = "ok"
 UNREADABLE = "unreadable"
@@ -81,3 +82,18 @@ def bind(checked: DataFrame, keep: Sequence[str]) -> DataFrame:
             *(f"get(cells, positions[{i}]) AS {name}" for i, name in enumerate(layout.HEADERS)),
         )
     )
+
+
+def read_large_sheet(spark: SparkSession, path: str) -> DataFrame:
+    """One sheet of any size that was saved as a CSV file, with the columns of ``sheet_rows``."""
+    rows = read_csv_grids(spark, path).rows
+    in_order = F.sort_array(F.collect_list(F.struct("row_no", "cells")))
+    tops = rows.where(F.col("row_no") <= layout.HEADER_ROW).groupBy("file")
+    checked = check_headers(tops.agg(in_order["cells"].alias("grid"))).take(2)
+    if len(checked) > 1:
+        raise ValueError(f"{path} holds more than one file.")
+    if (verdict := checked[0].verdict if checked else UNREADABLE) != OK:
+        raise ValueError(f"The sheet in {path} cannot be loaded: {verdict}.")
+    positions = {name: position for position, name in enumerate(checked[0].names)}
+    cells = (f"get(cells, {positions.get(h, -1)}) AS {name}" for name, h in layout.HEADERS.items())
+    return rows.where(F.col("row_no") >= layout.FIRST_DATA_ROW).selectExpr("row_no", *cells)

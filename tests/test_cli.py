@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from puzzleshelf.cli import main
-from tests.helpers import EXTRA, HEADER, arrow_table, numbered, rows_of, sheet_row
+from tests.helpers import EXTRA, HEADER, arrow_table, edit, numbered, rows_of, sheet_row
 
 ROWS = [
     sheet_row(1, "v=A", "Morning", puzzle_title="Otter", host_1="Al", subtype_1="Arrow"),
@@ -46,6 +46,24 @@ def test_list_the_tables(catalogue, capsys):
     assert re.search(r"\|sudoku_puzzles *\|3 *\|false *\|[0-9a-f]{64}", capsys.readouterr().out)
 
 
+def test_get_records(catalogue, capsys):
+    main(["get", catalogue, "puzzle", "2", "9"])
+    main(["get", catalogue, "video", "B"])
+    shown = capsys.readouterr().out
+    assert re.search(r"\|2 *\|found *\|Heron.*Morning.*Al.*Arrow", shown) and "no_puzzle" in shown
+    assert re.search(r"\|B *\|found *\|Evening.*Bo", shown)
+
+
+def test_compare_a_version_with_a_corrected_release(spark, catalogue, tmp_path, root):
+    release, edits = tmp_path / "release", [edit(1, 3, 0, "source_name", "Daily")]
+    pq.write_table(arrow_table("cell_edits", edits), tmp_path / "cell_edits.parquet")
+    main(["package", catalogue, str(release)])
+    [first_version] = release.glob("0*")
+    main(["correct", str(tmp_path), str(release)])
+    main(["compare", f"{first_version}/", str(release), "--output", root])
+    assert rows_of(spark.read.parquet(root)) == [("puzzle", "3", "", "changed", "source_name")]
+
+
 def test_search_a_facet(catalogue, capsys):
     main(["browse", catalogue, "video_host", "--facet", "host", "--search", "host", "b"])
     entries = [line for line in capsys.readouterr().out.splitlines() if line.startswith("|host")]
