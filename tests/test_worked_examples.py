@@ -76,6 +76,10 @@ TABLES = {
         (4, "A banner"),
         (5, '"never closed'),
     ],
+    "display_cells": [
+        (number, "t", "Setter", text)
+        for number, text in enumerate(['["b", "a", "b"]', r'["\u0062", ""]', '["a", 1]', "b", None])
+    ],
     "browse_requests": [
         (1, None, "gas_puzzles", None),
         *[(2, None, "pencil_puzzles", CLICKS)] * 2,
@@ -91,6 +95,44 @@ def ranked(prefix: tuple, entries: list[tuple[str, int]], *suffix) -> list[tuple
 
 
 EXAMPLES = {
+    "primary_first_order": [
+        (row, row in (2, 6), place) for row, place in enumerate([7, 1, 2, 3, 8, 4, 5, 6], 2)
+    ],
+    "sort_by_column": [
+        (1, "Otter", 20, 2, 2),
+        (2, "Puzzle 2", 20, 3, 3),
+        (3, " OTTER", None, 1, 5),
+        (4, "Puzzle 4", 61, 4, 1),
+        (5, "Puzzle 5", 20, 5, 4),
+    ],
+    "expand_labels": [
+        ("puzzle", "B", "3", "Video B"),
+        ("puzzle", "B", "7", "Video B"),
+        ("puzzle", "gone", "6", None),
+        ("puzzle_setter", "3", "Zoé", " OTTER"),
+        ("puzzle_setter", "99", DECOMPOSED, None),
+        ("puzzle_subtype", "3", "x", " OTTER"),
+        ("puzzle_subtype", "99", "z", None),
+        ("video_host", "B", "Al", "Video B"),
+        ("video_host", "gone", "al ", None),
+    ],
+    "clustered_write": [
+        ("puzzle", "collection_name", 0, 7, 5, 2),
+        ("puzzle", "puzzle_type", 0, 7, 0, 2),
+        ("puzzle", "source_name", 0, 7, 5, 2),
+        ("puzzle", "super_category", 1, 7, 0, 3),
+        ("puzzle_setter", "setter", 0, 6, 0, 3),
+        ("puzzle_subtype", "subtype", 0, 8, 0, 3),
+        ("video", "super_category", 0, 4, 0, 1),
+        ("video", "video_date", 0, 4, 0, 4),
+        ("video", "video_type", 0, 4, 0, 1),
+        ("video_host", "host", 0, 5, 0, 3),
+    ],
+    "json_array_facet": [
+        ("t", "Setter", "", 1, 2, False),
+        ("t", "Setter", "a", 1, 3, False),
+        ("t", "Setter", "b", 2, 1, False),
+    ],
     "key_check": [
         ("puzzle", "1", "", 2, 2, 3),
         ("puzzle_subtype", "2", " ", 2, 4, 4),
@@ -228,6 +270,7 @@ EXAMPLES = {
 }
 # Of the longer results, only these rows were worked out.
 EXCERPTS = {
+    "expand_labels": "parent_key IN ('B', 'gone', '3', '99')",
     "facet_panel": "table_name IN ('not_gas_puzzles', 'pencil_puzzles', 'crossword_puzzles')",
     "facet_cube": "coalesce(super_category, string(video_year)) IS NULL "
     "OR super_category = 'Sudoku' AND video_year = 2024",
