@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
@@ -45,13 +46,29 @@ _IMPLIED_ENDS = {
     "th": {"p", "td", "th"},
     "tr": {"p", "td", "th", "tr"},
 }
-# Words by which sites commonly name the classes and ids of what surrounds an article.
+# Words by which sites commonly name the classes and ids of what interrupts or surrounds an article.
+_COMMENT_WORDS = {"comment", "comments", "replies"}
+_INSERT_WORDS = {
+    *_COMMENT_WORDS,
+    *"ad ads advert advertisement newsletter promo related".split(),
+    *"share social sponsor sponsored subscribe".split(),
+}
 _FURNITURE_WORDS = {
-    *"ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent".split(),
-    *"cookie cookies footer masthead menu modal nav navbar navigation newsletter notice".split(),
-    *"pagination popup promo related replies reply share sidebar social sponsor sponsored".split(),
-    *"subscribe widget".split(),
+    *_INSERT_WORDS,
+    *"banner breadcrumb breadcrumbs consent cookie cookies footer masthead menu modal nav".split(),
+    *"navbar navigation notice pagination popup reply sidebar widget".split(),
+}
+# Words that say only what shape a thing has or where it is.
+_LAYOUT_WORDS = {
+    *"area articles bar block body bottom box buttons container inline item left links".split(),
+    *"list posts right section site slot top wrap wrapper".split(),
 }
+# A name that opens with one of these gives a topic or a state, as in "tag-social" or "has-sidebar".
+_QUALIFIERS = {"category", "has", "no", "tag", "with", "without"}
+_COMMENTS_HEADING = re.compile(
+    r"\W*(\w+ )?(comments?|replies|responses|commentaires|comentarios|kommentare)[\W\d]*",
+    re.IGNORECASE,
+)
 
 
 def node_id(label: str, parent: int) -> int:
@@ -59,21 +76,45 @@ def node_id(label: str, parent: int) -> int:
     return xxh64_intdigest(label.encode(), parent % 2**64) >> 1
 
 
+def _name_words(names: str) -> list[set[str]]:
+    """The words of each name that says what its element is."""
+    split = ([word.lower() for word in _NAME_WORD.findall(name)] for name in names.split())
+    return [set(words) for words in split if words and words[0] not in _QUALIFIERS]
+
+
+def _says_only(names: list[set[str]], telling: set[str]) -> bool:
+    return any(words & telling and words - telling <= _LAYOUT_WORDS for words in names)
+
+
 @dataclass(slots=True, eq=False)
 class Element:
-    """``furniture`` is what the markup itself sets apart from the article, such as a menu."""
+    """``furniture`` is what the markup itself sets apart from the article, such as a menu.
+
+    An element is ``suspect`` if a name of it has a word for furniture, and ``named_as_furniture``
+    if that name says nothing else. ``in_article`` is true within the page's own story.
+    """
 
     tag: str
     node: int
     parent: "Element | None" = None
     depth: int = 0
     furniture: bool = False
+    suspect: bool = False
     named_as_furniture: bool = False
+    is_article: bool = False
     in_article: bool = False
     in_main: bool = False
+    in_comments: bool = False
     holds_title: bool = False
+    holds_article: bool = False
     chars: int = 0
 
+    def ancestry(self) -> Iterator["Element"]:
+        element = self
+        while element:
+            yield element
+            element = element.parent
+
 
 class Block(NamedTuple):
     element: Element
@@ -139,42 +180,96 @@ class Page:
         return closed.tag
 
     def _open(self, tag: str, attributes: str) -> None:
-        parent, words, role, hidden = self._current, set(), None, False
+        parent, classes, ids, role, hidden = self._current, [], [], None, False
         if attributes:
             found = _ATTRIBUTE.findall(attributes)
             values = {name.lower(): "".join(value) for name, *value in found}
-            names = f"{values.get('class', '')} {values.get('id', '')}"
-            words, role = {word.lower() for word in _NAME_WORD.findall(names)}, values.get("role")
+            classes, ids = (_name_words(values.get(name, "")) for name in ("class", "id"))
+            role = values.get("role")
             hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
+        words = set().union(*classes, *ids)
         label = " ".join([tag, *sorted(words)])
         # Paragraphs and other repeated items merge into one node; nameless containers go by place.
         if label in _CONTAINERS:
             self._siblings[parent, tag] += 1
             label = f"{tag} {self._siblings[parent, tag]}"
-        page_header = (tag == "header" or "header" in words) and not parent.in_main
+        if parent.in_main:
+            # Within a text, an id is mostly the anchor of a section, and says what that is about.
+            is_insert = tag not in _HEADINGS and _says_only(ids, _INSERT_WORDS)
+            suspect = named = tag == "form" or is_insert or _says_only(classes, _FURNITURE_WORDS)
+        else:
+            named = tag in ("form", "header") or _says_only(classes + ids, _FURNITURE_WORDS)
+            suspect = named or "header" in words or bool(words & _FURNITURE_WORDS)
         self._current = Element(
             tag,
             node_id(label, parent.node),
             parent,
             parent.depth + 1,
-            furniture=hidden or tag in _FURNITURE or role in _FURNITURE_ROLES,
-            named_as_furniture=page_header or tag == "form" or bool(words & _FURNITURE_WORDS),
-            in_article=parent.in_article or "article" in (tag, role),
+            furniture=parent.furniture or hidden or tag in _FURNITURE or role in _FURNITURE_ROLES,
+            suspect=suspect,
+            named_as_furniture=named,
+            is_article="article" in (tag, role),
             in_main=parent.in_main or "article" in (tag, role) or "main" in (tag, role),
+            in_comments=parent.in_comments or (named and bool(words & _COMMENT_WORDS)),
             holds_title=tag == "h1" or "main" in (tag, role),
         )
         self._open_tags[tag] += 1
         self.elements.append(self._current)
 
+    def _set_comments_apart(self) -> None:
+        """A heading such as "3 comments" opens furniture, if articles follow it in its section."""
+        for element in reversed(self.elements[1:]):
+            element.holds_article |= element.is_article
+            element.parent.holds_article |= element.holds_article
+        headings = {
+            block.element.parent: block.element
+            for block in self.blocks
+            if block.element.tag in _HEADINGS and _COMMENTS_HEADING.fullmatch(block.text)
+        }
+        opened = set()
+        for element in self.elements if headings else ():
+            if element is headings.get(element.parent):
+                opened.add(element.parent)
+            elif element.parent in opened and element.holds_article:
+                element.furniture = headings[element.parent].furniture = True
+
+    def _own_article(self) -> Element | None:
+        """The article with the title, or else with most of the text; not a teaser or a comment."""
+        set_aside = set()
+        for element in self.elements:
+            if element.named_as_furniture or element.parent in set_aside:
+                set_aside.add(element)
+        articles = [e for e in self.elements if e.is_article and not e.furniture and e.chars]
+        if not articles:
+            return None
+        best = max(articles, key=lambda e: (e.holds_title, e not in set_aside, e.chars))
+        root = self.elements[0]
+        if best in set_aside:
+            is_story = best.chars > root.chars and not (root.holds_title or best.in_comments)
+        else:
+            is_story = 2 * best.chars > root.chars
+        return best if best.holds_title or is_story else None
+
     def _settle_furniture(self) -> None:
-        """A name such as "with-sidebar" does not count against a wrapper of the whole story."""
+        """No name counts against the story or against what wraps it."""
+        self._set_comments_apart()
         root, *others = self.elements
+        for element in others:
+            element.furniture |= element.parent.furniture
         for element in reversed(others):
+            if element.tag == "header" and element.named_as_furniture:
+                # The heading of a page's own header is the name of the site.
+                element.holds_title = False
             if not element.furniture:
                 element.parent.holds_title |= element.holds_title
                 if element.holds_title or not element.named_as_furniture:
                     element.parent.chars += element.chars
+
+        story = self._own_article()
+        mains = [e for e in others if e.in_main and not e.parent.in_main and not e.is_article]
+        protected = {wrapper for e in filter(None, [story, *mains[:1]]) for wrapper in e.ancestry()}
         for element in others:
-            wraps_page = element.holds_title and 2 * element.chars > root.chars
-            element.furniture |= element.parent.furniture
-            element.furniture |= element.named_as_furniture and not wraps_page
+            has_title = element.holds_title or not (root.holds_title or element.named_as_furniture)
+            wraps_story = element in protected or (has_title and 2 * element.chars > root.chars)
+            element.furniture |= element.parent.furniture or (element.suspect and not wraps_story)
+            element.in_article = element is story or element.parent.in_article

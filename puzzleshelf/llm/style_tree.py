@@ -6,8 +6,9 @@ in how its children are laid out and in what it says. Branches that hardly vary
 
 import re
 from collections import defaultdict
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from puzzleshelf.llm.arrays import SLICE_BYTES, slices
-from puzzleshelf.llm.html_blocks import Block, Page, node_id
+from puzzleshelf.llm.html_blocks import Block, Element, Page, node_id
 from puzzleshelf.operators.reshape import named
 from puzzleshelf.operators.sizing import condensed, fits_broadcast, spread
 from puzzleshelf.operators.skew import lookup
@@ -23,7 +24,8 @@ from puzzleshelf.sources.scratch import materialize, short_lived_steps
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]+)"
 _NUMBER = re.compile(r"[0-9]+")
-_SHORT_BLOCK_CHARS = 200
+_FIGURE_TAGS = {"dd", "li", "td", "th"}
+_BOX_TAGS = {"div", "section"}
 _TEXT = "#text"
 
 _NODE = {
@@ -52,22 +54,21 @@ class NoiseRule:
 
     Its importance must be under ``min_importance``, and it may hold at most ``max_text_share`` of a
     page's varying text. It must be seen on ``min_pages``, however many pages the site has.
-    In and around what the markup calls the article, it takes ``min_article_pages``, and every node
-    of the branch must be unimportant. The more layouts a node has, the less its children count, by
-    the factor ``attenuation`` each.
+    In and around what the markup calls the main content, every node of the branch must be
+    unimportant. The more layouts a node has, the less its children count, by the factor
+    ``attenuation`` each.
     """
 
     min_importance: float = 0.4
     max_text_share: float = 0.2
     min_pages: int = 2
-    min_article_pages: int = 8
     attenuation: float = 0.9
 
 
 def _wording(block: Block) -> int:
-    """Short blocks that differ only in a date or a counter say the same."""
-    is_short = len(block.text) <= _SHORT_BLOCK_CHARS
-    return node_id(_NUMBER.sub("0", block.text) if is_short else block.text, 0)
+    """Blocks that differ only in a date or a counter say the same, unless figures are content."""
+    is_content = block.element.in_main or block.element.tag in _FIGURE_TAGS
+    return node_id(block.text if is_content else _NUMBER.sub("0", block.text), 0)
 
 
 def _sightings(page: Page, site: int) -> Iterator[tuple[tuple, float, int]]:
@@ -218,48 +219,57 @@ def site_templates(pages: DataFrame, rule: NoiseRule = NoiseRule()) -> DataFrame
         of_article, varying, of_page = F.col("of_article"), F.col("varying"), F.col("of_page")
         roots = branches.where("up_0 IS NULL").select("site", varying.alias("of_page"))
         score = F.when(of_article, F.col("peak")).otherwise(F.col("composite"))
-        min_pages = F.when(of_article, rule.min_article_pages).otherwise(rule.min_pages)
         verdicts = named(
             is_noisy=(score < rule.min_importance)
             & (varying < rule.max_text_share * of_page)
-            & (F.col("pages") >= min_pages),
+            & (F.col("pages") >= rule.min_pages),
             is_story=of_article & (2 * varying > of_page),
         )
         judged = lookup(branches, roots, ["site"], spread_by=["node"]).select(*_NODE_KEY, *verdicts)
         return keep(condensed(judged.where("is_noisy OR is_story")))
 
 
-def _article(page: Page, blocks: list[Block], stories: Collection[int]) -> list[Block]:
-    """The blocks that the markup calls the article, or else those of the title's own branch."""
-    total = sum(len(block.text) for block in blocks)
-    for region in ("in_article", "in_main"):
-        inside = [block for block in blocks if getattr(block.element, region)]
-        has_title = any(block.element.tag == "h1" for block in inside)
-        if has_title or 2 * sum(len(block.text) for block in inside) > total:
-            return inside
-    branch = next((block.element for block in blocks if block.element.tag == "h1"), None)
-    while branch and (branch.node not in stories or branch.tag == "h1"):
-        branch = branch.parent
-    members = {branch}
+def _branches_of(page: Page, is_top: Callable[[Element], bool]) -> set[Element]:
+    members = set()
     for element in page.elements:
-        if element.parent in members:
+        if element.parent in members or is_top(element):
             members.add(element)
-    return [block for block in blocks if block.element in members]
+    return members
+
+
+def _title_branch(page: Page, blocks: list[Block], stories: Collection[int]) -> set[Element]:
+    """The smallest branch around the title that holds most of the varying text on the site."""
+    titles = (block.element for block in blocks if block.element.tag == "h1")
+    above = (wrapper for title in islice(titles, 1) for wrapper in title.parent.ancestry())
+    top = next((wrapper for wrapper in above if wrapper.parent and wrapper.node in stories), None)
+    return _branches_of(page, lambda element: element is top)
+
+
+def _main_blocks(page: Page, noisy: Collection[int], stories: Collection[int]) -> list[Block]:
+    """The blocks of the page's own article, or else those of its main content less the template."""
+    blocks = [block for block in page.blocks if not block.element.furniture]
+    if in_article := [block for block in blocks if block.element.in_article]:
+        return in_article
+    in_main = [block for block in blocks if block.element.in_main]
+    chars, main_chars = (sum(len(block.text) for block in some) for some in (blocks, in_main))
+    # A heading or a line that all stories share is still theirs; only a whole box is template.
+    boxes = _branches_of(page, lambda element: element.tag in _BOX_TAGS and element.node in noisy)
+    if 2 * main_chars > chars or any(block.element.tag == "h1" for block in in_main):
+        return [block for block in in_main if block.element not in boxes]
+
+    blocks = [block for block in blocks if not block.only_links or block.element.tag == "h1"]
+    if story := _title_branch(page, blocks, stories):
+        return [block for block in blocks if block.element in story and block.element not in boxes]
+    template = _branches_of(page, lambda element: element.node in noisy)
+    return [
+        block
+        for block in blocks
+        if block.element not in template and node_id(_TEXT, block.element.node) not in noisy
+    ]
 
 
 def _main_text(page: Page, noisy: Collection[int], stories: Collection[int]) -> str:
-    removed = set()
-    for element in page.elements:
-        if element.furniture or element.node in noisy or element.parent in removed:
-            removed.add(element)
-    blocks = [
-        block
-        for block in page.blocks
-        if block.element not in removed
-        and node_id(_TEXT, block.element.node) not in noisy
-        and (not block.only_links or block.element.in_article or block.element.tag == "h1")
-    ]
-    return "\n\n".join(block.text for block in _article(page, blocks, stories))
+    return "\n\n".join(block.text for block in _main_blocks(page, noisy, stories))
 
 
 def _parse(htmls: pa.Array, sites: pa.Array) -> Iterator[Page]:
@@ -321,12 +331,13 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
 
     The noisy branches of ``templates``, by default learned from these pages, are removed. So is
     what a page's own markup sets apart from its article, since adverts and comments vary too much
-    to be told by entropy. Blocks are joined by an empty line, and white space within one becomes a
-    space.
+    to be told by entropy. Within the page's own ``article`` element, nothing goes for recurring on
+    other pages. Blocks are joined by an empty line, and white space within one becomes a space.
 
-    Null html gives empty text. A page without a host, or alone on its host, is judged by its markup
-    only, as are the pages of a host that are all alike. Repeated rows and rows without an id are
-    each returned. Other columns are ignored, and an empty table gives no rows.
+    Null html gives empty text, and a page of any length or depth is read whole. A page without a
+    host, or alone on its host, is judged by its markup only, as are the pages of a host that are
+    all alike. Repeated rows and rows without an id are each returned. Other columns are ignored,
+    and an empty table gives no rows.
     """
     templates = site_templates(pages) if templates is None else templates
     with_texts = _texts_by_broadcast if fits_broadcast(templates) else _texts_by_join

@@ -1,9 +1,12 @@
+import random
 import re
+from collections import defaultdict
 from html import unescape
+from itertools import product
 
 import pytest
 
-from puzzleshelf.llm import queries
+from puzzleshelf.llm import queries, style_tree
 from puzzleshelf.llm.style_tree import extract_main_text, site_templates
 from tests.helpers import frame, rows_of
 from tests.llm.corpora import in_order, prose, with_clashing_columns
@@ -33,6 +36,21 @@ LONE_PAGES = [
         "<div class='ad-slot'>buy</div><section id=comments><article>first!</article></section>",
         "T\n\ns\n\ns",
     ),
+    ('<article class="post tag-social"><h2>T</h2><p>The story.</p></article>', "T\n\nThe story."),
+    ('<div class=sidebar><article class=promo><h2>T</h2><p>The story.', "T\n\nThe story."),
+    ('<header><h1>Our site</h1></header><div class="content has-sidebar"><h2>T</h2><p>s', "T\n\ns"),
+    ("<div class=sidebar-layout><h2>T</h2><p>story</div><div class=blog-menu>m", "T\n\nstory"),
+    (
+        "<article><h1>T</h1><section id=related-work><p>a</section><h2 id=cookies>b</h2>"
+        "<section id=navigation><h2 id=comments>Comments</h2><p>start with #",
+        "T\n\na\n\nb\n\nComments\n\nstart with #",
+    ),
+    ("<main><h1>See</h1><ul><li><a href=/a>One</a><li><a>Two</a></ul>", "See\n\nOne\n\nTwo"),
+    *(
+        (f"{story}<section><h2>2 Comments</h2><article><p>A long reply to it</article>", "T\n\ns")
+        for story in ("<article><h1>T</h1>s</article>", "<article><h1>T</h1>s", "<h2>T</h2>s")
+    ),
+    ("<article><h1>T</h1>s</article><article><h2>A teaser for another story</h2>", "T\n\ns"),
     ("<div>" * 5000 + "deep" + "</span></section>" * 5000, "deep"),
     (f"<p>{prose(0, 200_000)}<p>end", f"{prose(0, 200_000)}\n\nend"),
 ]
@@ -104,6 +122,50 @@ def test_nameless_adverts_and_comments_outside_the_titles_branch_go(spark):
     assert rows_of(found, "page_id", "text") == [(i, "\n\n".join(story(i))) for i in range(6)]
 
 
+def test_figures_stay_on_hosts_of_any_size_and_a_nameless_box_goes(spark):
+    layouts = [
+        "<div>Our site</div><article>{}</article>",
+        "<main>{}<div><p>Tell your friends about us</div></main>",
+        "<div>Our site</div><div>{}<div>Tell your friends about us</div></div>",
+    ]
+    rows, expected = [], []
+    for host, (layout, n_pages) in enumerate(product(layouts, (2, 7, 10))):
+        for number in range(len(rows), len(rows) + n_pages):
+            parts = prose(number, 4), prose(-number, 40), "Results", "Goals", str(number)
+            html = "<h1>{}</h1><p>{}<h2>{}</h2><table><tr><th>{}<td>{}</table>".format(*parts)
+            rows.append((number, f"//host{host}.example", layout.format(html)))
+            expected.append((number, "\n\n".join(parts)))
+    assert rows_of(extract_main_text(pages(spark, rows)), "page_id", "text") == expected
+
+
+def test_importance_is_that_of_a_plain_recursive_tree(spark):
+    draw = random.Random(0)
+
+    def html(depth: int) -> str:
+        tag = draw.choice(["div", "div", "section"])
+        inner = "".join(html(depth - 1) for _ in range(draw.randrange(4) if depth else 0))
+        return f"<{tag}>{draw.choice(['', 'same', prose(draw.random(), 1)])}{inner}</{tag}>"
+
+    table = pages(spark, [(i, f"//host{i % 2}.example", html(6)) for i in range(60)])
+    nodes, children = style_tree._style_nodes(style_tree._with_sites(table)), defaultdict(list)
+    for node in nodes.collect():
+        children[node.parent].append(node)
+
+    def composite(node) -> float:
+        lack = sum(child.weight * (1 - composite(child)) for child in children[node.node])
+        of_children = 0 if node.is_text else 0.9**node.styles
+        return (1 - of_children) * node.importance + of_children * (1 - lack / node.pages)
+
+    def peak(node) -> float:
+        return max([composite(node), *map(peak, children[node.node])])
+
+    every_node = sorted(sum(children.values(), []), key=lambda node: node.node)
+    assert rows_of(style_tree._branches(nodes, 0.9), "node", "composite", "peak") == [
+        (n.node, pytest.approx(composite(n)), pytest.approx(peak(n))) for n in every_node
+    ]
+    assert len(every_node) > 200
+
+
 def test_templates_apply_to_new_pages_of_their_own_host_only(spark):
     templates = site_templates(pages(spark, [nameless_page(i, "a.example")[0] for i in range(9)]))
     (known, story), (foreign, _) = nameless_page(20, "a.example"), nameless_page(21, "b.example")
