@@ -203,8 +203,8 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield pa.record_batch({"feature": features, "texts": counts, "toxic": toxic})
 
 
-def _telling_features(sample: DataFrame, max_features: int) -> np.ndarray:
-    """The features that toxic texts have twice as often as others, by the strength of a G-test."""
+def _telling_features(sample: DataFrame) -> np.ndarray:
+    """All features that toxic texts have twice as often as others, if a G-test bears that out."""
     total, toxic_total = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     clean_total = total - toxic_total
     counts = (
@@ -223,13 +223,8 @@ def _telling_features(sample: DataFrame, max_features: int) -> np.ndarray:
         + log_likelihood(toxic_total - toxic, clean_total - clean)
         - log_likelihood(F.lit(toxic_total), F.lit(clean_total))
     )
-    chosen = (
-        counts.where((toxic * clean_total >= 2 * clean * toxic_total) & (evidence >= _MIN_EVIDENCE))
-        .select("feature", evidence.alias("evidence"))
-        .orderBy(F.desc("evidence"), "feature")
-        .limit(max_features)
-    )
-    return np.sort(chosen.toArrow()["feature"].to_numpy())
+    is_telling = (toxic * clean_total >= 2 * clean * toxic_total) & (evidence >= _MIN_EVIDENCE)
+    return np.sort(counts.where(is_telling).select("feature").toArrow()["feature"].to_numpy())
 
 
 def _swap_identities(tokens: _Tokens, terms: Sequence[Sequence[str]], lots: np.ndarray) -> _Tokens:
@@ -285,7 +280,6 @@ def fit_toxicity_model(
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     swaps: int = 2,
     max_rows: int = 20_000,
-    max_features: int = 4096,
     steps: int = 300,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -296,7 +290,7 @@ def fit_toxicity_model(
     The loss is the log loss plus ``pairing_penalty`` times the squared change of a text's logit, on
     average over ``swaps`` copies with other identity terms. Only evidence of toxicity is weighed,
     so no word can make up for an insult. Features are counted and texts are paired in Spark; only
-    their sparse vectors of at most ``max_features`` are gathered. The penalty on windows is then
+    the sparse vectors of those ``max_rows`` texts are gathered. The penalty on windows is then
     set so that they raise a false alarm in about one of a thousand clean texts at most.
 
     Null labels and ids are ignored, an id is toxic if any of its labels is above 0, and an id with
@@ -314,7 +308,7 @@ def fit_toxicity_model(
     labelled = ids_and_texts(docs, id_column, text_column).join(F.broadcast(chosen), "doc_id")
     sample = materialize(labelled.groupBy("lot", "label").agg(F.max("text").alias("text")))
     sample = spread(sample, "lot")
-    features = _telling_features(sample, max_features)
+    features = _telling_features(sample)
 
     def vectorise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _Vocabulary(features)
@@ -347,8 +341,9 @@ def score_toxicity(
 ) -> DataFrame:
     """For every row: ``doc_id``, a ``score`` from 0 to 1, and ``predicted``, 1 from one half up.
 
-    Null and wordless texts get the model's lowest score. Repeated rows and rows without an id are
-    each returned. Other columns are ignored, and an empty table gives no rows.
+    Null and wordless texts get the model's lowest score, and a text of any length is scored whole.
+    Repeated rows and rows without an id are each returned. Other columns are ignored, and an empty
+    table gives no rows.
     """
     return (
         texts_on_all_cores(docs, id_column, text_column)

@@ -1,9 +1,10 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from puzzleshelf.llm import queries
+from puzzleshelf.llm import queries, toxicity
 from puzzleshelf.llm.toxicity import fit_toxicity_model, score_toxicity
 from tests.helpers import frame, rows_of, values_of
 from tests.llm.corpora import documents, prose, with_clashing_columns
@@ -47,6 +48,32 @@ def test_pairing_clears_neutral_mentions_and_still_catches_insults(spark, model)
     assert min(insults) > 0.9
 
 
+def test_scores_are_those_of_trying_every_window(spark, model):
+    weights, draw = dict(zip(model.features, model.weights)), random.Random(0)
+
+    def plain_score(text: str) -> float:
+        evidence = np.zeros(len(text.split()))
+        for feature, place in zip(*toxicity._tokens(pa.array([text])).features()):
+            evidence[place] += weights.get(feature, 0)
+        n = len(evidence)
+        logits = [evidence.sum() * (100 / (100 + n)) ** 0.5]
+        for width in (width for width in (16, 32, 64, 128, 256) if width < n):
+            most = max(evidence[first : first + width].sum() for first in range(n))
+            penalty = model.window_penalty * np.log(n / width)
+            logits.append(most * (100 / (100 + width)) ** 0.5 - penalty)
+        return 1 / (1 + np.exp(-max(logits) - model.bias))
+
+    words = prose(0, 200).split() + INSULTS
+    texts = [" ".join(draw.choices(words, k=n)) for n in range(1, 400, 9)]
+    assert scores(spark, model, *texts) == pytest.approx(list(map(plain_score, texts)), abs=1e-5)
+
+
+def test_every_telling_feature_is_kept(spark):
+    insults = " ".join(f"x{number}" for number in range(5000))
+    sample = frame(spark, "label bigint, text string", [(1, insults), (0, "fine")] * 10)
+    assert len(toxicity._telling_features(sample)) > 10_000
+
+
 def test_odd_rows_and_whole_texts(spark, model):
     long = "fine " * 300_000
     rows = [(1, None), (2, ""), (3, "SNORFLE!"), (3, "SNORFLE!"), (None, "fine"), (4, long)]
