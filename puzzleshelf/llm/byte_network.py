@@ -100,18 +100,24 @@ class ByteNetwork:
         self,
         windows: np.ndarray,
         labels: np.ndarray,
-        steps: int,
+        min_steps: int,
         random: np.random.Generator,
         batch_size: int = 96,
     ) -> None:
-        """Fit in place, on batches with even classes in which some windows are cut short."""
-        by_class = np.argsort(labels, kind="stable")
+        """Fit in place, on every window at least once, and on as many of each class.
+
+        A quarter of each batch is repeated cut short, to learn texts of a few bytes as well.
+        """
         sizes = np.bincount(labels)
-        optimiser = Adam(self.parameters, rate=0.02, steps=steps)
-        width = windows.shape[1]
-        for _ in range(steps):
-            classes = random.integers(len(sizes), size=batch_size)
-            batch = by_class[(np.cumsum(sizes) - sizes)[classes] + random.integers(sizes[classes])]
-            lengths = random.integers(1, 3 * width, size=(batch_size, 1))
-            shortened = np.where(np.arange(width) < lengths, windows[batch], PADDING)
-            optimiser.step(self.gradients(shortened, classes))
+        per_class = max(sizes.max(), min_steps * batch_size // len(sizes))
+        members = (random.permutation(np.flatnonzero(labels == n)) for n in range(len(sizes)))
+        in_turn = np.stack([np.resize(some, per_class) for some in members], axis=1).ravel()
+        firsts, width = range(0, len(in_turn), batch_size), windows.shape[1]
+        optimiser = Adam(self.parameters, rate=0.02, steps=len(firsts))
+        for first in firsts:
+            whole = in_turn[first : first + batch_size]
+            cut = random.choice(whole, batch_size // 4)
+            lengths = random.integers(1, width + 1, size=(len(cut), 1))
+            shortened = np.where(np.arange(width) < lengths, windows[cut], PADDING)
+            batch = np.vstack([windows[whole], shortened])
+            optimiser.step(self.gradients(batch, labels[np.append(whole, cut)]))

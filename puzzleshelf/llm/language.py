@@ -54,35 +54,18 @@ class LanguageModel:
         return classify(text.cast("string"))
 
 
-def _training_windows(
-    labelled: DataFrame, rows_per_language: int, max_rows: int, windows_per_row: int, size: int
-) -> pa.Table:
-    """Windows from anywhere in the texts of a bounded sample that depends on the texts alone."""
-    text = F.col("text").cast("binary")
-    room = F.greatest(F.length(text) - size + 1, F.lit(1))
-    wanted = F.least(F.ceil(F.length(text) / size), F.lit(windows_per_row))
-
-    def window(number: Column) -> Column:
-        # The bytes are a column of their own, since a cast here would run for each window.
-        start = F.pmod(F.xxhash64("lot", number), "room") + 1
-        return F.substring("bytes", start.cast("int"), size)
-
-    windows = F.transform(F.sequence(F.lit(1), "wanted"), window)
+def _training_texts(labelled: DataFrame, rows_per_language: int, max_rows: int) -> pa.Table:
+    """The whole texts of a bounded sample that depends on the texts alone."""
     # Each language is thinned out by lot where it is read, so that few of its rows ever meet.
     # Copies share a lot, so the rate goes by the distinct texts that can be drawn.
     usable = labelled.dropna(subset="lang").where(F.col("text").rlike(_LETTER))
     lots = usable.withColumn("lot", F.shiftrightunsigned(F.xxhash64("text"), 1))
     sizes = materialize(condensed(lots.groupBy("lang").agg(F.countDistinct("lot").alias("texts"))))
     is_drawn = F.col("lot") / 2.0**63 * F.col("texts") < 2 * rows_per_language
-    candidates = (
-        lookup(lots, sizes, ["lang"], spread_by=["lot"], sample_from=labelled)
-        .where(is_drawn)
-        .select("lang", "lot", *named(bytes=text, room=room, wanted=wanted))
-        .select("lang", "lot", windows.alias("windows"))
-        .distinct()
-    )
+    drawn = lookup(lots, sizes, ["lang"], spread_by=["lot"], sample_from=labelled).where(is_drawn)
+    candidates = drawn.select("lang", "lot", "text").distinct()
     sample = top_k(candidates, ["lang"], ["lot"], rows_per_language)
-    return sample.orderBy("place", "lang").limit(max_rows).select("lang", "windows").toArrow()
+    return sample.orderBy("place", "lang").limit(max_rows).select("lang", "text").toArrow()
 
 
 def fit_language_model(
@@ -90,7 +73,6 @@ def fit_language_model(
     *,
     rows_per_language: int = 1000,
     max_rows: int = 50_000,
-    windows_per_row: int = 12,
     window_bytes: int = 64,
     widths: Sequence[int] = (2, 3, 5),
     filters: int = 16,
@@ -101,21 +83,22 @@ def fit_language_model(
 ) -> LanguageModel:
     """Train on up to ``rows_per_language`` distinct texts of each label, and ``max_rows`` in all.
 
-    Rows without a label or without a letter are left out. If none remain, the model calls every
-    text undetermined. The same rows give the same model, however they are ordered or partitioned.
+    Training goes through every window of these texts, however long they are, and takes at least
+    ``steps_per_language``. Rows without a label or without a letter are left out. If none remain,
+    the model calls every text undetermined. The same rows give the same model, however they are
+    ordered or partitioned.
     """
     labelled = docs.select(
         *named(lang=F.col(label_column).cast("string"), text=F.col(text_column).cast("string"))
     )
-    sample = _training_windows(labelled, rows_per_language, max_rows, windows_per_row, window_bytes)
+    sample = _training_texts(labelled, rows_per_language, max_rows)
     languages = tuple(sorted(set(sample["lang"].to_pylist())))
     random = np.random.default_rng(seed)
     network = ByteNetwork.untrained(widths, filters, len(languages), random)
     if languages:
-        windows, _ = cut_windows(*text_bytes(pc.list_flatten(sample["windows"])), window_bytes)
+        windows, rows = cut_windows(*text_bytes(sample["text"]), window_bytes)
         classes = pc.index_in(sample["lang"], pa.array(languages)).to_numpy()
-        labels = np.repeat(classes, pc.list_value_length(sample["windows"]).to_numpy())
-        network.train(windows, labels, steps_per_language * len(languages), random)
+        network.train(windows, classes[rows], steps_per_language * len(languages), random)
     return LanguageModel(languages, network, window_bytes)
 
 

@@ -35,6 +35,32 @@ def test_gradients_match_finite_differences():
         values -= step
 
 
+def test_probabilities_are_those_of_a_plain_convolution():
+    random = np.random.default_rng(0)
+    network = ByteNetwork.untrained((2, 5), 4, 3, random)
+    windows = random.integers(257, size=(70, 9))
+    for window, found in zip(np.eye(257)[windows], network.probabilities(windows)):
+        peaks = [
+            np.max([np.tensordot(window[i : i + len(k)], k) for i in range(10 - len(k))], axis=0)
+            for k in network.kernels
+        ]
+        features = np.maximum(np.hstack(peaks) + network.filter_biases, 0)
+        odds = np.exp(features @ network.weights + network.biases)
+        assert found == pytest.approx(odds / odds.sum(), abs=1e-6)
+
+
+def test_training_sees_every_window_of_a_long_text(spark, monkeypatch):
+    text, seen, gradients = prose(0, 5000), set(), ByteNetwork.gradients
+
+    def recording(network, windows, labels):
+        seen.update(bytes(window[window < 256].tolist()).decode() for window in windows)
+        return gradients(network, windows, labels)
+
+    monkeypatch.setattr(ByteNetwork, "gradients", recording)
+    fit_language_model(documents(spark, [(1, text, "aa"), (2, "zwi", "bb")]), steps_per_language=1)
+    assert {text[first : first + 64] for first in range(0, len(text), 64)} <= seen
+
+
 def test_unseen_texts_of_common_and_rare_languages(spark, model):
     names = list(SYLLABLES) * 30
     rows = [(i, prose(-i, 1 + i % 20, name), "xx") for i, name in enumerate(names)]
