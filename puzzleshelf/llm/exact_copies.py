@@ -30,12 +30,12 @@ def exact_copies(
     Rows form a group if their texts are identical after ``normalise``, and the one with the
     smallest or largest id is kept. Hashes alone settle the rows that have no twin, so their texts
     are not shuffled. Rows that may share a ``content_hash`` are grouped by it and by their bytes,
-    so a collision never merges two texts. Groups are aggregated ahead of each shuffle, and large
-    ones are salted when joined back.
+    so a collision never merges two texts. That is the one shuffle of text, and each task sends a
+    text at most once. The groups find their rows again by two digests, salted where they are large.
 
-    Null text equals empty text. A repeated row counts each time, and its repeats share one verdict.
-    A row without an id is kept only if no row of its group has one. Other columns are ignored, and
-    an empty table gives no rows.
+    Null text equals empty text, and long texts are compared whole. A repeated row counts each time,
+    and its repeats share one verdict. A row without an id is kept only if no row of its group has
+    one. Other columns are ignored, and an empty table gives no rows.
     """
     text = F.col("text")
     contents = (
@@ -48,15 +48,15 @@ def exact_copies(
     counts = hashes.groupBy("short_hash").count()
     shared = BitFilter(materialize(condensed(counts.where("count > 1"))), "short_hash")
 
-    singles = hashes.where(~shared.passes(F.col("short_hash"))).select(
-        "doc_id", *named(keep_id="doc_id", group_size=F.lit(1).cast("long")), "text_sha256"
-    )
-    twins = materialize(contents.where(shared.passes(short_hash)))
+    twins = contents.where(shared.passes(short_hash))
     groups = twins.groupBy("hash", "text").agg(
-        *named(keep_id=KEEPERS[keep]("doc_id"), group_size=F.count("*")), digest
+        *named(keeper=KEEPERS[keep]("doc_id"), size=F.count("*"), short_hash=short_hash), digest
     )
-    grouped = lookup(twins, materialize(groups), ["hash", "text"], spread_by=["doc_id"])
-    kept = F.col("doc_id").eqNullSafe(F.col("keep_id"))
-    return singles.unionByName(grouped.select(*singles.columns)).select(
-        "doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256"
+    verdicts = materialize(condensed(groups.drop("hash", "text")))
+    grouped = lookup(hashes, verdicts, ["short_hash", "text_sha256"], "left", spread_by=["doc_id"])
+    keep_id = F.when(F.isnull("size"), F.col("doc_id")).otherwise(F.col("keeper"))
+    return grouped.select(
+        "doc_id",
+        *named(keep_id=keep_id, group_size=F.coalesce("size", F.lit(1))),
+        *named(kept=F.col("doc_id").eqNullSafe(keep_id), text_sha256="text_sha256"),
     )

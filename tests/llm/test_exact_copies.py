@@ -64,3 +64,14 @@ def test_an_empty_table(spark):
 def test_the_sample_corpus_matches_sql(spark, data_dir):
     found = queries.exact_copy_groups(spark, data_dir)
     assert_matches_sql(found, data_dir, queries.EXACT_COPY_GROUPS_SQL)
+
+
+def test_the_sample_corpus_matches_a_plain_dictionary(spark, data_dir):
+    groups = {}
+    for doc_id, text in rows_of(queries.read_corpus_table(spark, data_dir), "doc_id", "text"):
+        groups.setdefault((text or "").encode().lower(), []).append(doc_id)
+    assert rows_of(queries.exact_copy_groups(spark, data_dir)) == sorted(
+        (doc_id, max(ids), len(ids), doc_id == max(ids), sha256(text).hexdigest())
+        for text, ids in groups.items()
+        for doc_id in ids
+    )
