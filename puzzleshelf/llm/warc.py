@@ -1,6 +1,7 @@
 """Write pages to WARC archives, and read archives in parallel by byte ranges.
 
-Tasks open the files through PyArrow, so a folder may be on a shared disk, HDFS, S3 or GCS.
+Tasks open the files through PyArrow, so a folder may be on a shared disk, HDFS, S3 or GCS. For
+the last two, PyArrow takes its credentials from its own environment, not from Hadoop's settings.
 """
 
 import re
@@ -55,9 +56,13 @@ _RECORDS = pa.schema(
 )
 
 
+def arrow_uri(hadoop_path: str) -> str:
+    """Hadoop spells paths out and has its own schemes for S3, where PyArrow wants a plain URI."""
+    return quote(re.sub("^s3[an]:", "s3:", hadoop_path), safe="/:@")
+
+
 def _open_store(hadoop_path: str) -> tuple[FileSystem, str]:
-    """Hadoop spells paths out, where PyArrow wants them escaped."""
-    return FileSystem.from_uri(quote(hadoop_path, safe="/:@"))
+    return FileSystem.from_uri(arrow_uri(hadoop_path))
 
 
 def _target(url: str | None) -> str:

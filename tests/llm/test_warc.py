@@ -9,7 +9,7 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 
-from puzzleshelf.llm import queries
+from puzzleshelf.llm import queries, warc
 from puzzleshelf.llm.warc import read_warc, write_warc
 from puzzleshelf.llm.warc_records import GZIP_MAGIC, ArchiveFile, compress_record
 from tests.helpers import frame, rows_of
@@ -101,3 +101,8 @@ def test_the_sample_pages(spark, data_dir):
         + (("response", None) if last[html] == page_id else ("revisit", last[html]))
         for page_id, html in rows
     ]
+
+
+def test_addresses_are_translated_for_pyarrow():
+    # The bucket is made up for the test.
+    assert warc.arrow_uri("s3a://example-bucket/a b/s3a:") == "s3://example-bucket/a%20b/s3a:"
