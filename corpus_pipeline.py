@@ -1,10 +1,13 @@
 """From raw documents to a stream of training tokens.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of tables.
-All but the last return rows with their columns unchanged, extra ones included, and every stage
-returns no rows for none. The first lowers the session's size of Arrow batches and leaves it so.
+All but the last return rows with their columns unchanged, extra ones included. Every stage reads
+texts of any length whole, and returns no rows for none. The first lowers the session's size of
+Arrow batches for whoever writes its result; ``run`` restores it.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,14 @@ from puzzleshelf.llm.decontamination import drop_contaminated
 from puzzleshelf.llm.language import fit_language_model, keep_languages
 from puzzleshelf.llm.simhash import drop_near_copies
 from puzzleshelf.llm.token_store import TokenStore, with_checksums
-from puzzleshelf.sources.scratch import materialize, new_folder
+from puzzleshelf.operators.sizing import is_plain_scan
+from puzzleshelf.sources.scratch import (
+    materialize,
+    new_folder,
+    short_lived_folder,
+    short_lived_steps,
+)
+from puzzleshelf.sources.tables import write_table
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +68,10 @@ def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     """Store every row as token ids, and describe each as it is read back.
 
     The stream keeps the order in which the rows are stored, which is the training order, so a
-    document that was drawn twice has two places. Null text is just the end id.
+    document that was drawn twice has two places. Rows that are not stored yet are stored first.
+    Null text is just the end id.
     """
+    docs = docs if is_plain_scan(docs) else materialize(docs)
     file, split = F.input_file_name(), F.input_file_block_start()
     stored_order = (F.length(file), file, split, F.monotonically_increasing_id())
     store, tokenizer = TokenStore(spark, new_folder(spark, "tokens")), queries.tokenizer_file()
@@ -77,8 +89,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``; each result is stored as Parquet for the next to read."""
+    """Apply all stages to ``documents``.
+
+    Each result is stored as Parquet for the next stage to read, and removed once that one is done.
+    """
     docs = queries.read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *earlier_stages, (_, last_stage) = STAGES
+    with small_batches(spark), ExitStack() as newest_copy:
+        for name, stage in earlier_stages:
+            with newest_copy.pop_all(), short_lived_steps(spark):
+                folder = newest_copy.enter_context(short_lived_folder(spark, "stage"))
+                docs = write_table(stage(spark, docs, sf_dir), folder, name)
+        return last_stage(spark, docs, sf_dir)

@@ -13,6 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from puzzleshelf.functions import quoted
+from puzzleshelf.functions.json_text import digest, to_json
 from puzzleshelf.llm.documents import keyed_rows, row_key
 from puzzleshelf.operators.ordering import with_position
 from puzzleshelf.operators.reshape import named, record
@@ -35,7 +37,10 @@ class Mix(NamedTuple):
     draws: DataFrame
 
     def usage(self) -> DataFrame:
-        """Every input row with the words ``taken`` from it, and its first and last position."""
+        """Every input row with the words ``taken`` from it, and its first and last position.
+
+        The rows are range-sorted by their first position, with those that are never drawn last.
+        """
         drawn = self.draws.groupBy("row_id").agg(
             *named(
                 n_draws=F.count("*"),
@@ -43,7 +48,7 @@ class Mix(NamedTuple):
                 last_position=F.max("position"),
             )
         )
-        return self.documents.join(drawn, "row_id", "left").select(
+        used = self.documents.join(drawn, "row_id", "left").select(
             "key.row.doc_id",
             "size",
             "source_size",
@@ -53,6 +58,7 @@ class Mix(NamedTuple):
             "first_position",
             "last_position",
         )
+        return used.orderBy(F.asc_nulls_last("first_position"), "doc_id")
 
 
 def word_count(text: Column) -> Column:
@@ -72,8 +78,14 @@ def schedules_in_turn(
     )
 
 
-def _mix_key(id_column: str, text_column: str, source_column: str) -> Column:
-    return record(row=row_key(id_column, text_column), source=F.col(source_column).cast("string"))
+def _mix_key(docs: DataFrame, id_column: str, text_column: str, source_column: str) -> Column:
+    """Equal only for rows that are equal in all columns."""
+    others = F.struct(*(F.col(quoted(name)) for name in docs.columns if name != text_column))
+    return record(
+        row=row_key(id_column, text_column),
+        source=F.col(source_column).cast("string"),
+        others=F.xxhash64(to_json(others)),
+    )
 
 
 def _integrated(schedules: DataFrame) -> DataFrame:
@@ -174,12 +186,13 @@ def plan_mix(
     most.
 
     Null is a source like any other, and a source without a schedule gives nothing. A document
-    without words, or with null text, is never drawn. Repeated rows and rows without an id are
-    documents of their own. Other columns are ignored, and an empty table gives an empty mix.
+    without words, or with null text, is never drawn, and a very long one is drawn whole or not at
+    all. Repeated rows and rows without an id are documents of their own. Other columns are ignored,
+    and an empty table gives an empty mix.
     """
     if budget < 0 or max_epochs <= 0:
         raise ValueError("The budget cannot be negative, and the epochs must be above zero.")
-    key = _mix_key(id_column, text_column, source_column)
+    key = _mix_key(docs, id_column, text_column, source_column)
     sizes = materialize(
         docs.select(
             *named(key=key, size=word_count(F.col(text_column))),
@@ -205,7 +218,7 @@ def plan_mix(
     copies = (
         sizes.where("size > 0")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(math.ceil(max_epochs) - 1))))
-        .withColumn("lot", F.xxhash64(F.lit(seed), "epoch", "key"))
+        .withColumn("lot", F.xxhash64(F.lit(seed), "epoch", "key.row", "key.source"))
     )
     middle = F.col("epoch") * F.col("source_size") + F.col("words_before") + F.col("size") / 2
     taken = with_targets(_with_words_before(copies)).where(middle < F.col("target"))
@@ -226,7 +239,10 @@ def in_training_order(
 ) -> DataFrame:
     """The rows that ``mix`` was planned for, once per draw and range-sorted by position.
 
-    The columns stay as they are. Equal positions are ordered by id.
+    The columns stay as they are, also in rows that share their id and text. Equal positions are
+    ordered by id.
     """
-    rows = keyed_rows(docs, _mix_key(id_column, text_column, source_column)).dropDuplicates(["key"])
-    return rows.join(mix.draws, "key").orderBy("position", "key").select("row.*")
+    rows = keyed_rows(docs, _mix_key(docs, id_column, text_column, source_column))
+    draws = mix.draws.select(*named(digest=digest("key"), position="position", tie="key.row"))
+    drawn = rows.dropDuplicates(["digest"]).join(draws, "digest")
+    return drawn.orderBy("position", "tie", "digest").select("row.*")

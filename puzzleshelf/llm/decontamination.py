@@ -10,7 +10,6 @@ by the words around it until a hit is an overlap, so that no text is compared wi
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
 from itertools import combinations
 from typing import NamedTuple
 
@@ -20,6 +19,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from puzzleshelf.functions.json_text import digest
 from puzzleshelf.llm.arrays import cut_bytes, scramble, slices, text_bytes
 from puzzleshelf.llm.bit_filter import BitFilter
 from puzzleshelf.llm.documents import ids_and_texts, keyed_rows, row_key, texts_on_all_cores
@@ -40,38 +40,47 @@ _PRIME = np.uint64(0x100000001B3)
 class OverlapRule:
     """Texts overlap where ``window`` aligned words agree but for at most ``substitutions``.
 
-    An item with too few words for that overlaps where it occurs whole. One that is shorter than
-    every mask is too common a phrase to be evidence, and overlaps nothing.
+    A shorter item overlaps where it occurs whole, with its share of the substitutions rounded down,
+    and is found through the ``short_masks``. One of under ``min_words`` is an everyday phrase, and
+    overlaps only a text that consists of just its words.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("1111111", "1110010111", "10101110011")
+    short_masks: tuple[str, ...] = ("1111", "11011")
+    min_words: int = 5
 
     def __post_init__(self) -> None:
-        if not all(re.fullmatch("1([01]*1)?", m) and len(m) <= self.window for m in self.masks):
+        if not all(re.fullmatch("1([01]*1)?", m) and len(m) <= self.window for m in self.all_masks):
             raise ValueError("A mask has ones and zeros, a one at each end, and fits the window.")
-        placements = [
-            {shift + place for place in self.compared_places(mask)}
-            for mask in self.masks
-            for shift in range(self.window - len(mask) + 1)
-        ]
-        for replaced in combinations(range(self.window), self.substitutions):
-            if not any(compared.isdisjoint(replaced) for compared in placements):
-                raise ValueError(f"No mask fits around substitutions at {replaced}.")
+        for length in range(self.min_words, self.window + 1):
+            placements = [
+                {shift + place for place in self.compared_places(mask)}
+                for mask in (self.masks if length == self.window else self.short_masks)
+                for shift in range(length - len(mask) + 1)
+            ]
+            for replaced in combinations(range(length), length - self.agreeing(length)):
+                if not any(compared.isdisjoint(replaced) for compared in placements):
+                    raise ValueError(f"No mask fits around {replaced} replaced of {length} words.")
 
     @staticmethod
     def compared_places(mask: str) -> list[int]:
         return [place for place, digit in enumerate(mask) if digit == "1"]
 
+    @property
+    def all_masks(self) -> tuple[str, ...]:
+        return self.masks + self.short_masks
+
     @property
     def lead(self) -> int:
         """How many words a window that holds a seed can start before it."""
-        return self.window - min(map(len, self.masks))
+        return self.window - min(map(len, self.all_masks))
 
-    @property
-    def agreeing(self) -> int:
-        return self.window - self.substitutions
+    def agreeing(self, n_words: np.ndarray | int) -> np.ndarray | int:
+        """How many words of a window must agree with an item of this length."""
+        length = np.minimum(n_words, self.window)
+        return length - length * self.substitutions // self.window
 
 
 class _Index(NamedTuple):
@@ -83,13 +92,13 @@ class _Index(NamedTuple):
     known: BitFilter
 
 
-@cache
-def _extensions(rule: OverlapRule, mask: str) -> list[list[int]]:
-    """Each set of places in a seed's context that holds the seed and can make an overlap."""
+def _extensions(rule: OverlapRule, number: int) -> list[list[int]]:
+    """Each set of places in a context that holds the seed of a mask and can make an overlap."""
+    mask, found = rule.all_masks[number], set()
     seed = {rule.lead + place for place in rule.compared_places(mask)}
-    found = set()
-    for length in range(len(mask), rule.window + 1):
-        missing = max(min(length, rule.agreeing) - len(seed), 0)
+    is_short = number >= len(rule.masks)
+    for length in range(rule.min_words, rule.window) if is_short else [rule.window]:
+        missing = max(rule.agreeing(length) - len(seed), 0)
         for start in range(rule.lead + len(mask) - length, rule.lead + 1):
             others = set(range(start, start + length)) - seed
             found.update(frozenset((*seed, *more)) for more in combinations(others, missing))
@@ -97,7 +106,11 @@ def _extensions(rule: OverlapRule, mask: str) -> list[list[int]]:
 
 
 def _seeds_of_batch(
-    batch: pa.RecordBatch, rule: OverlapRule, crowded: BitFilter | None, known: BitFilter | None
+    batch: pa.RecordBatch,
+    rule: OverlapRule,
+    extensions: list[list[list[int]]],
+    crowded: BitFilter | None,
+    known: BitFilter | None,
 ) -> Iterator[pa.RecordBatch]:
     words = split_words(batch["text"])
     sizes = np.bincount(words.rows, minlength=len(batch))
@@ -106,24 +119,24 @@ def _seeds_of_batch(
     line = np.full(len(slots) + (len(batch) + 2) * rule.window, _NO_WORD, np.uint64)
     line[slots] = words.hashes()
     contexts = sliding_window_view(line, rule.lead + rule.window)
+    powers = np.cumprod(np.full(contexts.shape[1], _PRIME))
 
     def describe(hits: np.ndarray, seeds: np.ndarray, around: np.ndarray) -> pa.RecordBatch:
         rows, data = words.rows[hits], around.view(np.uint8)
         return pa.record_batch(
             {
                 "key": batch["key"].take(rows),
-                "n_words": sizes[rows],
+                "needed": rule.agreeing(sizes[rows]),
                 "word": hits - (np.cumsum(sizes) - sizes)[rows],
                 "seed": seeds,
                 "context": cut_bytes(data.ravel(), np.arange(len(hits) + 1) * data.shape[1]),
             }
         )
 
-    def extend(hits: np.ndarray, mask: str) -> Iterator[pa.RecordBatch]:
+    def extend(hits: np.ndarray, number: int) -> Iterator[pa.RecordBatch]:
         around = contexts[slots[hits] - rule.lead]
-        powers = np.cumprod(np.full(around.shape[1], _PRIME))
-        needed = np.minimum(sizes[words.rows[hits]], rule.agreeing)
-        for places in _extensions(rule, mask):
+        needed = rule.agreeing(sizes[words.rows[hits]])
+        for places in extensions[number]:
             compared = around[:, places]
             seeds = scramble(compared @ powers[places]).view(np.int64)
             wanted = known.holds(seeds) if known else len(places) >= needed
@@ -134,7 +147,12 @@ def _seeds_of_batch(
                 bare[:, places] = compared[wanted]
                 yield describe(hits[wanted], seeds[wanted], bare)
 
-    for number, mask in enumerate(rule.masks):
+    # The one seed of an everyday phrase holds the gaps around it as well.
+    phrases = (np.cumsum(sizes) - sizes)[(sizes > 0) & (sizes < rule.min_words)]
+    alone = contexts[slots[phrases] - rule.lead]
+    yield describe(phrases, scramble(alone @ powers + np.uint64(1)).view(np.int64), alone)
+
+    for number, mask in enumerate(rule.all_masks):
         compared = rule.compared_places(mask)
         seeds = np.full(len(line) - rule.window, number, np.uint64)
         for place in compared:
@@ -144,9 +162,12 @@ def _seeds_of_batch(
         wanted = line[slots + compared[-1]] != _NO_WORD
         if known:
             wanted &= known.holds(seeds)
+        else:
+            is_for_item = (sizes < rule.window) == (number >= len(rule.masks))
+            wanted &= (is_for_item & (sizes >= rule.min_words))[words.rows]
         hits = np.flatnonzero(wanted)
         if crowded and (in_crowd := crowded.holds(seeds[hits])).any():
-            yield from extend(hits[in_crowd], mask)
+            yield from extend(hits[in_crowd], number)
             hits = hits[~in_crowd]
         yield describe(hits, seeds[hits], contexts[slots[hits] - rule.lead])
 
@@ -162,16 +183,17 @@ def _seeds(
     The ``crowded`` seeds are replaced by their extensions. Of a corpus only the ``known`` seeds are
     returned; without those, the texts are taken for benchmark items.
     """
+    extensions = [_extensions(rule, number) for number in range(len(rule.all_masks))]
 
     def hash_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch["text"]):
-                yield from _seeds_of_batch(batch[rows], rule, crowded, known)
+                yield from _seeds_of_batch(batch[rows], rule, extensions, crowded, known)
 
     keyed = texts.select(row_key().alias("key"), "text")
     key_type = keyed.schema["key"].dataType.simpleString()
     return keyed.mapInArrow(
-        hash_seeds, f"key {key_type}, n_words long, word long, seed long, context binary"
+        hash_seeds, f"key {key_type}, needed long, word long, seed long, context binary"
     )
 
 
@@ -206,9 +228,8 @@ def _index(benchmark: DataFrame, rule: OverlapRule) -> _Index:
     crowded = BitFilter(materialize(condensed(sizes.where(F.col("passages") > CROWD))), "seed")
 
     passage = ["seed", "item_context", "needed"]
-    needed = F.least("n_words", F.lit(rule.agreeing))
     seeds = _seeds(items, rule, crowded).select(
-        "seed", *named(item_context="context", needed=needed, item_id="key.doc_id")
+        "seed", "needed", *named(item_context="context", item_id="key.doc_id")
     )
     holders = materialize(condensed(seeds.distinct()))
     item_set = F.bit_xor(F.xxhash64("item_id")).alias("item_set")
@@ -220,7 +241,7 @@ def _index(benchmark: DataFrame, rule: OverlapRule) -> _Index:
 
 def _candidates(texts: DataFrame, index: _Index, rule: OverlapRule) -> DataFrame:
     """Each seed of the texts beside the few passages that have it. Hot seeds are salted."""
-    likely = _seeds(texts, rule, index.crowded, index.known).drop("n_words")
+    likely = _seeds(texts, rule, index.crowded, index.known).drop("needed")
     if not fits_broadcast(index.passages):
         # The search for hot seeds must not hash the corpus a second time.
         likely = materialize(likely)
@@ -240,10 +261,9 @@ def _overlaps(texts: DataFrame, index: _Index, rule: OverlapRule) -> DataFrame:
 def _with_items(found: DataFrame, members: DataFrame) -> DataFrame:
     """Add ``n_items`` and the smallest ``item_id``, counted once for equal ``item_sets``."""
     found = materialize(condensed(found)).withColumn("mixture", F.xxhash64("item_sets"))
+    mixtures = found.select("mixture", F.explode("item_sets").alias("item_set")).distinct()
     counts = (
-        found.select("mixture", F.explode("item_sets").alias("item_set"))
-        .distinct()
-        .join(members, "item_set")
+        lookup(materialize(condensed(members)), mixtures, ["item_set"], spread_by=["item_id"])
         .groupBy("mixture")
         .agg(*named(n_items=F.count_distinct("item_id"), item_id=F.min("item_id")))
     )
@@ -265,9 +285,10 @@ def contamination(
     punctuation. Only seeds that pass a bit filter of bounded size are joined with the benchmark's,
     so little is shuffled, and no overlap is missed. A passage of many items is verified once.
 
-    Null and empty texts overlap nothing. Repeated rows are each returned, and repeated items count
-    once. An item without an id contaminates but is not counted in ``n_items``. Other columns are
-    ignored. An empty benchmark leaves all rows clean, and an empty table gives no rows.
+    Null and empty texts overlap nothing, and long ones are searched whole. Repeated rows are each
+    returned, and repeated items count once. An item without an id contaminates but is not counted
+    in ``n_items``. Other columns are ignored. An empty benchmark leaves all rows clean, and an
+    empty table gives no rows.
     """
     index = _index(benchmark, rule)
     overlaps = _overlaps(texts_on_all_cores(docs, id_column, text_column), index, rule)
@@ -304,6 +325,6 @@ def drop_contaminated(
     texts = texts_on_all_cores(docs, id_column, text_column)
     with short_lived_steps(docs.sparkSession) as keep:
         overlaps = _overlaps(texts, _index(benchmark, rule), rule)
-        contaminated = keep(overlaps.select("key").distinct())
+        contaminated = keep(overlaps.select(digest("key").alias("digest")).distinct())
     rows = keyed_rows(docs, row_key(id_column, text_column))
-    return rows.join(contaminated, "key", "anti").select("row.*")
+    return rows.join(contaminated, "digest", "anti").select("row.*")

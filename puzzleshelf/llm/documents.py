@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from puzzleshelf.functions.json_text import digest
 from puzzleshelf.operators.reshape import record
 from puzzleshelf.operators.sizing import spread
 
@@ -33,5 +34,9 @@ def row_key(id_column: str = "doc_id", text_column: str = "text") -> Column:
 
 
 def keyed_rows(docs: DataFrame, key: Column) -> DataFrame:
-    """Each whole row as the struct ``row`` beside its ``key``; ``row.*`` restores the table."""
-    return docs.select(key.alias("key"), F.struct("*").alias("row"))
+    """Each whole row as the struct ``row``, beside the ``digest`` of its key.
+
+    A struct that was stored differs in type from a fresh one, and joining the two would shuffle the
+    rows once more; their digests do not. ``row.*`` restores the table.
+    """
+    return docs.select(digest(key).alias("digest"), F.struct("*").alias("row"))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from puzzleshelf.functions.json_text import digest
 from puzzleshelf.llm.documents import keyed_rows, row_key, texts_on_all_cores
 from puzzleshelf.operators.graphs import connected_components
 from puzzleshelf.operators.reshape import named, record
@@ -21,6 +22,7 @@ from puzzleshelf.sources.scratch import materialize
 
 BITS = 64
 HASH_SEED = 42
+_SHINGLES_AT_ONCE = 1 << 16
 
 
 def simhash(text: bytes, shingle_words: int) -> int:
@@ -32,7 +34,10 @@ def simhash(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     shingles = map(b" ".join, zip(*(words[i:] for i in range(min(shingle_words, len(words))))))
     hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint32)
+    votes = np.zeros(BITS, np.uint32)
+    for first in range(0, len(hashes), _SHINGLES_AT_ONCE):
+        bits = np.unpackbits(hashes[first : first + _SHINGLES_AT_ONCE].view(np.uint8))
+        votes += bits.reshape(-1, BITS).sum(axis=0, dtype=np.uint32)
     return int(np.packbits(votes > len(hashes) // 2).view("<i8")[0])
 
 
@@ -163,9 +168,9 @@ def near_copies(
     The component's id is the smallest id that can be reached over fingerprints which differ in at
     most ``max_distance`` bits. Copies are reduced to one fingerprint before anything is matched.
 
-    Null and wordless texts have the fingerprint zero and link like any other. Repeated rows are
-    each returned. A component without any id has a null ``component_id``. Other columns are
-    ignored, and an empty table gives no rows.
+    Null and wordless texts have the fingerprint zero and link like any other, and every shingle of
+    a long text votes. Repeated rows are each returned. A component without any id has a null
+    ``component_id``. Other columns are ignored, and an empty table gives no rows.
     """
     texts = texts_on_all_cores(docs, id_column, text_column)
     return _with_keepers(texts, shingle_words, max_distance).select(
@@ -184,9 +189,16 @@ def drop_near_copies(
     """Exactly one row of each component of ``near_copies``, with all its columns.
 
     The row with the smallest id stays, once even if it is repeated; one without an id stays only
-    if its component has no other.
+    if its component has no other. Among rows equal in id and text, a digest of all columns decides.
+    Only the keys of the rows that go are joined to the texts, and are broadcast while they are few.
     """
     texts = texts_on_all_cores(docs, id_column, text_column)
-    keepers = _with_keepers(texts, shingle_words, max_distance).where("key = keeper")
-    rows = keyed_rows(docs, row_key(id_column, text_column)).dropDuplicates(["key"])
-    return rows.join(keepers.select("key").distinct(), "key").select("row.*")
+    members = _with_keepers(texts, shingle_words, max_distance)
+    keys = members.groupBy(*named(digest=digest("key"), stays=F.col("key") == F.col("keeper")))
+    surplus = materialize(condensed(keys.count().where("NOT stays OR count > 1")))
+    rows, repeated = keyed_rows(docs, row_key(id_column, text_column)), surplus.where("stays")
+    kept = rows.join(surplus, "digest", "anti")
+    if not repeated.isEmpty():
+        twins = rows.join(materialize(repeated), "digest", "semi").groupBy("digest")
+        kept = kept.union(twins.agg(F.min_by("row", digest("row"))))
+    return kept.select("row.*")

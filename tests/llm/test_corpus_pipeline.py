@@ -6,6 +6,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 import corpus_pipeline
+from puzzleshelf.llm.batches import BATCH_BYTES_SETTING
+from puzzleshelf.sources.scratch import shared_folder
 from puzzleshelf.sources.tables import table_path, write_table
 from tests.helpers import arrow_table, rows_of, values_of
 from tests.llm.corpora import documents, prose
@@ -43,7 +45,31 @@ def test_every_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     assert list(doc_ids) == mixed and starts == tuple(accumulate(sizes[:-1], initial=0))
 
 
+def text_shuffles(result) -> int:
+    """The exchanges in a plan that carry whole rows."""
+
+    def below(step) -> int:
+        is_one = "Exchange" in step.nodeName() and "text:" in step.schema().catalogString()
+        children = step.children()
+        return is_one + sum(below(children.apply(i)) for i in range(children.size()))
+
+    return below(result._jdf.queryExecution().executedPlan().initialPlan())
+
+
+def test_stages_chain_unstored_and_seldom_shuffle_the_texts(spark, tmp_path, as_if_large):
+    rows = [(i, prose(i % 30, 20), "aa", f"s{i % 3}") for i in range(40)]
+    docs = write_table(documents(spark, rows), str(tmp_path), "documents")
+    assert text_shuffles(corpus_pipeline.remove_near_copies(spark, docs, "")) == 1
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    assert text_shuffles(mixed) == 2
+    stream = rows_of(corpus_pipeline.write_tokens(spark, mixed, ""), "start", "doc_id")
+    assert [doc_id for _, doc_id in stream] == mixed.toArrow()["doc_id"].to_pylist()
+
+
 def test_an_empty_corpus(spark, tmp_path):
     folder = write_benchmark(tmp_path)
     write_table(documents(spark, []), folder, "documents")
+    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING)
     assert rows_of(corpus_pipeline.run(spark, folder)) == []
+    assert spark.conf.get(BATCH_BYTES_SETTING) == batch_bytes
+    assert not list(Path(shared_folder(spark)).glob("puzzleshelf/stage-*"))

@@ -66,6 +66,14 @@ def test_odd_rows_and_sources_that_run_out(spark):
     assert values_of(in_training_order(docs, mix), "doc_id") == [None, None, 4, 4, 4, 4, 5, 5, 6]
 
 
+def test_rows_equal_in_id_and_text_keep_their_own_columns(spark):
+    docs = documents(spark, [(1, "a b", "en", "s"), (1, "a b", "de", "s"), (1, "a b", "de", "s")])
+    mix = plan_mix(docs, schedules_in_turn(docs, [[1]]), budget=2, max_epochs=2)
+    assert values_of(in_training_order(docs, mix), "lang") == ["de"] * 4 + ["en"] * 2
+    positions = mix.usage().toArrow()["first_position"].to_pylist()
+    assert positions == sorted(positions)
+
+
 def test_an_empty_table(spark):
     assert rows_of(queries.production_mix(documents(spark, [])).usage()) == []
 

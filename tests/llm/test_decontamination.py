@@ -40,6 +40,22 @@ def test_any_two_substitutions_are_caught_and_no_three(spark):
     ]
 
 
+@pytest.mark.parametrize("crowd", [0, decontamination.CROWD])
+def test_short_items_tolerate_what_their_length_allows(spark, monkeypatch, crowd):
+    monkeypatch.setattr(decontamination, "CROWD", crowd)
+    items = {n: [f"item{n}word{i}" for i in range(n)] for n in range(1, 13)}
+    texts, expected = [], []
+    for n, words in items.items():
+        for places in (places for k in range(3) for places in combinations(range(n), k)):
+            text = " ".join("x" if i in places else word for i, word in enumerate(words))
+            texts += [text, f"{prose(n, 20)} {text} {prose(n, 3)}"]
+            is_close = len(places) <= (n >= 7)
+            expected += [n if is_close else None, n if is_close and n >= 5 else None]
+    table = benchmark(spark, [(n, " ".join(words)) for n, words in items.items()])
+    found = contamination(documents(spark, enumerate(texts)), table)
+    assert rows_of(found, "doc_id", "item_id") == list(enumerate(expected))
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="No mask fits"):
         OverlapRule(masks=("1111111",))
@@ -61,7 +77,7 @@ def test_matches_trying_every_alignment_even_with_a_full_filter(
             same = [i for i, word in enumerate(item, shift) if i >= 0 and text[i : i + 1] == [word]]
             for first in same:
                 window = [i for i in same if first <= i < first + 13]
-                if len(window) >= max(7, min(11, len(item))):
+                if len(window) >= min(11, len(item) - (len(item) >= 7)):
                     found.update(range(first, window[-1] + 1))
         return found
 
@@ -98,7 +114,7 @@ def test_a_prompt_of_all_items_is_not_verified_against_each_of_them(spark):
 def test_odd_rows(spark):
     item, unnumbered = " ".join(ITEM), prose(1, 20)
     items = [(1, item), (1, item), (2, item), (None, unnumbered), (3, None), (4, "too short")]
-    rows = [(1, None), (2, ""), (3, item), (3, item), (3, "too short"), (None, unnumbered)]
+    rows = [(1, None), (2, ""), (3, item), (3, item), (3, "far too short"), (None, unnumbered)]
     rows += [(4, f"{prose(2, 300_000)} {', '.join(ITEM).upper()}")]
     rows += [(5, " ".join(ITEM[:7])), (6, " ".join(ITEM[7:]))]
     docs = documents(spark, rows)
