@@ -143,13 +143,14 @@ def mine_hard_negatives(
     )
     distinct = first_per_key(usable.dropna(subset=["vec_id", "label"]), ["vec_id"], ["label"])
     with short_lived_steps(embeddings.sparkSession) as keep:
-        rows = materialize(condensed(distinct))
+        # Negatives come from one pool. As a stored column, it stays the key of an equi-join.
+        rows = materialize(condensed(distinct.withColumn("pool", F.lit(0))))
         alike = rows.select("vec_id", "vector", "is_anchor", *named(pool="label", tag="vec_id"))
         any_score = F.array(record(low=F.lit(-(2**63)), high=F.lit(2**63 - 1)))
         asking = alike.where("is_anchor").withColumn("bands", any_score)
         positives = _best_in_bands(alike, asking, rule.positives, tile_rows)
 
-        unlike = rows.select("vec_id", "vector", "is_anchor", *named(pool=F.lit(0), tag="label"))
+        unlike = rows.select("vec_id", "vector", "is_anchor", *named(pool="pool", tag="label"))
         banded = unlike.where("is_anchor").join(_bands_below(positives, rule), "vec_id")
         asking = materialize(condensed(banded))
         negatives = _best_in_bands(unlike, asking, rule.negatives, tile_rows)

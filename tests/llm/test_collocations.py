@@ -85,7 +85,8 @@ def test_scores_are_exact_beyond_64_bits(spark):
 
 
 def test_odd_rows_and_ties(spark):
-    rows = [(1, None, "en"), (2, "", None), (3, " .\n", "xx"), *[(None, "é b. z b2. z1 c", "en")] * 30]
+    rows = [(1, None, "en"), (2, "", None), (3, " .\n", "xx")]
+    rows += [(None, "é b. z b2. z1 c", "en")] * 30
     rows += [(4, "ho " * 500_000, None), (5, "w" * 1_000_000, "en")]
     found = mine_collocations(documents(spark, rows))
     assert rows_of(found, *COLUMNS) == by_brute_force(rows, 30)

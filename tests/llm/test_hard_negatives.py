@@ -27,7 +27,8 @@ def by_brute_force(rows, every: int) -> list[tuple]:
     for anchor, own, label in (row for row in whole if row[0] % every == 0):
         scored = [(sum(a * b for a, b in zip(own, v)), i, kind) for i, v, kind in whole]
         scored = sorted((row for row in scored if abs(row[0]) < 2**63), key=lambda r: (-r[0], r[1]))
-        for high, positive in [(s, i) for s, i, kind in scored if kind == label and i != anchor][:5]:
+        alike = [(score, i) for score, i, kind in scored if kind == label and i != anchor]
+        for high, positive in alike[:5]:
             hard = [r for r in scored if r[2] != label and 30 * high <= 100 * r[0] <= 90 * high]
             found += [(anchor, positive, n, r[1], high, r[0]) for n, r in enumerate(hard[:10], 1)]
     return sorted(found)
@@ -85,7 +86,8 @@ def test_many_tiles_match_brute_force(spark, as_if_large, kind):
 def test_odd_rows(spark):
     rows = [(i, vector, i % 3) for i, vector in enumerate(vectors_of_kind("uneven", 40).tolist())]
     rows += [(40, [], 0), (41, [0.0] * 4, 1), (42, [1.0], 0), (43, [0.5] * 3000, 1), (44, [1.0], 9)]
-    rows += [(46, [1e7 + 0.01, 3.0], 0), (47, [1e7 + 0.11], 0), (49, [7e6 + 0.02], 1), (50, [1e13], 1)]
+    rows += [(46, [1e7 + 0.01, 3.0], 0), (47, [1e7 + 0.11], 0)]
+    rows += [(49, [7e6 + 0.02], 1), (50, [1e13], 1)]
     unusable = [(None, [1.0], 0), (60, None, 0), (62, [1.0], None), (64, [1.0, None], 0)]
     unusable += [(66, [math.nan], 1), (68, [-math.inf], 1), (70, [1e30], 1)]
     repeated = [rows[0], rows[1], (2, [9.0], 7)]
