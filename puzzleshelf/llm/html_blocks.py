@@ -26,12 +26,12 @@ _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # HTML elements and ARIA roles, by what they mean for a page's main text.
-_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _CONTAINERS = {"center", "div", "dl", "ol", "section", "table", "td", "ul"}
 _FURNITURE = {"aside", "button", "dialog", "footer", "menu", "nav", "select"}
 _FURNITURE_ROLES = set("alert banner complementary contentinfo dialog navigation search".split())
 _BLOCKS = {
-    *_HEADINGS,
+    *HEADINGS,
     *_CONTAINERS,
     *_FURNITURE,
     *"address article blockquote caption dd details dt fieldset figcaption figure form".split(),
@@ -195,7 +195,7 @@ class Page:
             label = f"{tag} {self._siblings[parent, tag]}"
         if parent.in_main:
             # Within a text, an id is mostly the anchor of a section, and says what that is about.
-            is_insert = tag not in _HEADINGS and _says_only(ids, _INSERT_WORDS)
+            is_insert = tag not in HEADINGS and _says_only(ids, _INSERT_WORDS)
             suspect = named = tag == "form" or is_insert or _says_only(classes, _FURNITURE_WORDS)
         else:
             named = tag in ("form", "header") or _says_only(classes + ids, _FURNITURE_WORDS)
@@ -224,7 +224,7 @@ class Page:
         headings = {
             block.element.parent: block.element
             for block in self.blocks
-            if block.element.tag in _HEADINGS and _COMMENTS_HEADING.fullmatch(block.text)
+            if block.element.tag in HEADINGS and _COMMENTS_HEADING.fullmatch(block.text)
         }
         opened = set()
         for element in self.elements if headings else ():

@@ -6,7 +6,7 @@ in how its children are laid out and in what it says. Branches that hardly vary
 
 import re
 from collections import defaultdict
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import islice
 
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from puzzleshelf.llm.arrays import SLICE_BYTES, slices
-from puzzleshelf.llm.html_blocks import Block, Element, Page, node_id
-from puzzleshelf.operators.reshape import named
+from puzzleshelf.llm.html_blocks import HEADINGS, Block, Element, Page, node_id
+from puzzleshelf.operators.reshape import named, stack
 from puzzleshelf.operators.sizing import condensed, fits_broadcast, spread
 from puzzleshelf.operators.skew import lookup
 from puzzleshelf.sources.scratch import materialize, short_lived_steps
@@ -27,6 +27,10 @@ _NUMBER = re.compile(r"[0-9]+")
 _FIGURE_TAGS = {"dd", "li", "td", "th"}
 _BOX_TAGS = {"div", "section"}
 _TEXT = "#text"
+# Where more of a story than this recurs, its pages are versions of one text rather than a template.
+_MAX_BOXED_SHARE = 0.2
+# Sites with a tree this deep are summed up apart, so that the others need not take as many steps.
+_DEEP_TREE = 32
 
 _NODE = {
     "site": pa.int64(),
@@ -206,6 +210,14 @@ def _branches(nodes: DataFrame, attenuation: float) -> DataFrame:
     return nodes
 
 
+def _branches_by_depth(nodes: DataFrame, attenuation: float) -> DataFrame:
+    deep = nodes.where(F.col("depth") >= _DEEP_TREE).select("site").distinct()
+    if deep.isEmpty():
+        return _branches(nodes, attenuation)
+    sides = (lookup(nodes, deep, ["site"], how, spread_by=["node"]) for how in ("anti", "semi"))
+    return stack(_branches(materialize(side), attenuation) for side in sides)
+
+
 def site_templates(pages: DataFrame, rule: NoiseRule = NoiseRule()) -> DataFrame:
     """A row for each ``site`` and ``node`` whose branch ``is_noisy`` or ``is_story``.
 
@@ -213,7 +225,8 @@ def site_templates(pages: DataFrame, rule: NoiseRule = NoiseRule()) -> DataFrame
     pages is judged. All steps aggregate or join by node, so a large host is spread over all tasks.
     """
     with short_lived_steps(pages.sparkSession) as keep:
-        branches = _branches(_style_nodes(_with_sites(pages)), rule.attenuation).withColumn(
+        nodes = _style_nodes(_with_sites(pages))
+        branches = _branches_by_depth(nodes, rule.attenuation).withColumn(
             "varying", F.floor(F.col("chars") - F.col("template_chars") + 0.5) / F.col("pages")
         )
         of_article, varying, of_page = F.col("of_article"), F.col("varying"), F.col("of_page")
@@ -245,27 +258,43 @@ def _title_branch(page: Page, blocks: list[Block], stories: Collection[int]) ->
     return _branches_of(page, lambda element: element is top)
 
 
-def _main_blocks(page: Page, noisy: Collection[int], stories: Collection[int]) -> list[Block]:
-    """The blocks of the page's own article, or else those of its main content less the template."""
-    blocks = [block for block in page.blocks if not block.element.furniture]
+def _chars(blocks: Iterable[Block]) -> int:
+    return sum(len(block.text) for block in blocks)
+
+
+def _is_prose(block: Block) -> bool:
+    return not block.only_links or block.element.tag == "h1"
+
+
+def _story(page: Page, blocks: list[Block], stories: Collection[int]) -> list[Block]:
+    """The blocks that the markup calls the story, or else those of the title's branch, if any."""
     if in_article := [block for block in blocks if block.element.in_article]:
         return in_article
     in_main = [block for block in blocks if block.element.in_main]
-    chars, main_chars = (sum(len(block.text) for block in some) for some in (blocks, in_main))
-    # A heading or a line that all stories share is still theirs; only a whole box is template.
-    boxes = _branches_of(page, lambda element: element.tag in _BOX_TAGS and element.node in noisy)
-    if 2 * main_chars > chars or any(block.element.tag == "h1" for block in in_main):
-        return [block for block in in_main if block.element not in boxes]
-
-    blocks = [block for block in blocks if not block.only_links or block.element.tag == "h1"]
-    if story := _title_branch(page, blocks, stories):
-        return [block for block in blocks if block.element in story and block.element not in boxes]
-    template = _branches_of(page, lambda element: element.node in noisy)
-    return [
-        block
-        for block in blocks
-        if block.element not in template and node_id(_TEXT, block.element.node) not in noisy
-    ]
+    if 2 * _chars(in_main) > _chars(blocks) or any(block.element.tag == "h1" for block in in_main):
+        return in_main
+    branch = _title_branch(page, blocks, stories)
+    return [block for block in blocks if block.element in branch and _is_prose(block)]
+
+
+def _main_blocks(page: Page, noisy: Collection[int], stories: Collection[int]) -> list[Block]:
+    """The page's story, or failing that all its prose, less the noisy branches."""
+    blocks = [block for block in page.blocks if not block.element.furniture]
+    if not (story := _story(page, blocks, stories)):
+        template = _branches_of(page, lambda element: element.node in noisy)
+        return [
+            block
+            for block in filter(_is_prose, blocks)
+            if block.element not in template and node_id(_TEXT, block.element.node) not in noisy
+        ]
+    # A heading or a line that all stories share is still theirs; only a box of text is template.
+    with_text = {block.element for block in story if block.element.tag not in HEADINGS}
+    for element in reversed(page.elements):
+        if element in with_text:
+            with_text.add(element.parent)
+    boxes = _branches_of(page, lambda e: e.node in noisy and e.tag in _BOX_TAGS and e in with_text)
+    rest = [block for block in story if block.element not in boxes]
+    return rest if _chars(rest) >= (1 - _MAX_BOXED_SHARE) * _chars(story) else story
 
 
 def _main_text(page: Page, noisy: Collection[int], stories: Collection[int]) -> str:
@@ -331,7 +360,7 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
 
     The noisy branches of ``templates``, by default learned from these pages, are removed. So is
     what a page's own markup sets apart from its article, since adverts and comments vary too much
-    to be told by entropy. Within the page's own ``article`` element, nothing goes for recurring on
+    to be told by entropy. Within the story itself, only small boxes of text go for recurring on
     other pages. Blocks are joined by an empty line, and white space within one becomes a space.
 
     Null html gives empty text, and a page of any length or depth is read whole. A page without a

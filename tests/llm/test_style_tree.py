@@ -5,10 +5,11 @@ from html import unescape
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from puzzleshelf.llm import queries, style_tree
 from puzzleshelf.llm.style_tree import extract_main_text, site_templates
-from tests.helpers import frame, rows_of
+from tests.helpers import frame, rows_of, values_of
 from tests.llm.corpora import in_order, prose, with_clashing_columns
 
 # Each page, made up for the tests, is alone on its host; beside it stands its main text.
@@ -124,7 +125,7 @@ def test_nameless_adverts_and_comments_outside_the_titles_branch_go(spark):
 
 def test_figures_stay_on_hosts_of_any_size_and_a_nameless_box_goes(spark):
     layouts = [
-        "<div>Our site</div><article>{}</article>",
+        "<div>Our site</div><article>{}<div><h3>Share</h3>Tell a friend</div></article>",
         "<main>{}<div><p>Tell your friends about us</div></main>",
         "<div>Our site</div><div>{}<div>Tell your friends about us</div></div>",
     ]
@@ -132,12 +133,19 @@ def test_figures_stay_on_hosts_of_any_size_and_a_nameless_box_goes(spark):
     for host, (layout, n_pages) in enumerate(product(layouts, (2, 7, 10))):
         for number in range(len(rows), len(rows) + n_pages):
             parts = prose(number, 4), prose(-number, 40), "Results", "Goals", str(number)
-            html = "<h1>{}</h1><p>{}<h2>{}</h2><table><tr><th>{}<td>{}</table>".format(*parts)
-            rows.append((number, f"//host{host}.example", layout.format(html)))
+            html = "<h1>{}</h1><p>{}<div><h2>{}</h2></div><table><tr><th>{}<td>{}</table>"
+            rows.append((number, f"//host{host}.example", layout.format(html.format(*parts))))
             expected.append((number, "\n\n".join(parts)))
     assert rows_of(extract_main_text(pages(spark, rows)), "page_id", "text") == expected
 
 
+def test_versions_of_one_story_are_no_template(spark):
+    stories = [[f"Version {name}", prose(0, 40), prose(1, 40)] for name in "ABC"]
+    html = "<article><h1>{}</h1><div>{}</div><div>{}</div></article>"
+    rows = [(number, "//a.example", html.format(*story)) for number, story in enumerate(stories)]
+    assert values_of(extract_main_text(pages(spark, rows)), "text") == [*map("\n\n".join, stories)]
+
+
 def test_importance_is_that_of_a_plain_recursive_tree(spark):
     draw = random.Random(0)
 
@@ -178,12 +186,21 @@ def test_an_empty_table(spark):
     assert rows_of(extract_main_text(pages(spark, []))) == []
 
 
-def test_the_sample_pages_give_their_articles(spark, data_dir):
-    def article(html: str) -> str:
-        blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", html, re.DOTALL)[1])
-        texts = (" ".join(unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)
-        return "\n\n".join(filter(None, texts))
+def article(html: str) -> str:
+    blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", html, re.DOTALL)[1])
+    texts = (" ".join(unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)
+    return "\n\n".join(filter(None, texts))
+
 
+def test_the_sample_pages_give_their_articles(spark, data_dir):
     rows = rows_of(queries.read_corpus_table(spark, data_dir, "pages"), "page_id", "html")
     found = rows_of(queries.main_text(spark, data_dir), "page_id", "text")
     assert found == [(page_id, article(html)) for page_id, html in rows]
+
+
+def test_the_tree_alone_finds_the_sample_articles(spark, data_dir):
+    sample = queries.read_corpus_table(spark, data_dir, "pages")
+    nameless = F.regexp_replace("html", "(</?)(?:article|nav|footer|div)[^>]*>", "$1div>")
+    found = rows_of(extract_main_text(sample.withColumn("html", nameless)), "page_id", "text")
+    expected = {(page_id, article(html)) for page_id, html in rows_of(sample, "page_id", "html")}
+    assert len(expected.intersection(found)) > 0.9 * len(expected)
