@@ -23,7 +23,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from zstandard import ZstdCompressor, ZstdDecompressor
 
 from puzzleshelf.llm.arrays import (
     cut_bytes,
@@ -36,12 +35,20 @@ from puzzleshelf.llm.arrays import (
     text_bytes,
 )
 from puzzleshelf.llm.documents import ids_and_texts
+from puzzleshelf.llm.packets import (
+    PACKETS,
+    Post,
+    as_records,
+    by_part,
+    compress,
+    decompress,
+    note_to_self,
+    read_notes,
+    with_notes,
+)
 from puzzleshelf.llm.prefix_free import Triggers, sort_suffixes
 from puzzleshelf.operators.sizing import shuffle_partitions
 
-# All records from one block or shard to another travel as one row, instead of one row each.
-_PACKETS = "part int, sender int, settled boolean, compressed boolean, records binary"
-_MIN_COMPRESSED_BYTES = 2048
 _COUNT = np.dtype([("trigger", "<u4"), ("count", "<u2")])
 _VERDICT = np.dtype([("trigger", "<u4"), ("hot", "?")])
 _STARTS = np.dtype([("first", "<u4"), ("count", "u1")])
@@ -52,48 +59,6 @@ _EXCERPTS_PER_SORT = 1000
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
-def _compress(values: pa.Array) -> pa.Array:
-    """Spark's usual shuffle codec only finds repeats; text gains much more from entropy coding."""
-    return pa.array(map(ZstdCompressor(level=1).compress, values.to_pylist()), pa.binary())
-
-
-def _decompress(values: pa.Array | pa.ChunkedArray) -> pa.Array:
-    return pa.array(map(ZstdDecompressor().decompress, values.to_pylist()), pa.binary())
-
-
-def _pack(records: np.ndarray, parts: np.ndarray, sender: int, settled: bool = False) -> pa.Table:
-    order = np.argsort(parts.astype(np.min_scalar_type(parts.max(initial=0))), kind="stable")
-    firsts = np.flatnonzero(opens_run(parts[order]))
-    bounds = np.append(firsts, len(order)) * records.itemsize
-    payloads = cut_bytes(records.take(order).view(np.uint8), bounds)
-    compressed = records.nbytes > _MIN_COMPRESSED_BYTES * len(firsts)
-    return pa.table(
-        {
-            "part": parts[order[firsts]].astype(np.int32),
-            "sender": np.full(len(firsts), sender, np.int32),
-            "settled": np.full(len(firsts), settled),
-            "compressed": np.full(len(firsts), compressed),
-            "records": _compress(payloads) if compressed else payloads,
-        }
-    )
-
-
-def _unpack(packets: pa.Table, layout: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The records, and the sender of each."""
-    large, small = packets.filter(pc.field("compressed")), packets.filter(~pc.field("compressed"))
-    payloads = pa.chunked_array([_decompress(large["records"]), *small["records"].chunks])
-    senders = np.concatenate([large["sender"], small["sender"]], dtype=np.int64)
-    data, bounds = text_bytes(payloads)
-    return data.view(layout), np.repeat(senders, np.diff(bounds) // layout.itemsize)
-
-
-def _records(layout: np.dtype, *fields: np.ndarray) -> np.ndarray:
-    records = np.empty(len(fields[0]), layout)
-    for name, values in zip(layout.names, fields, strict=True):
-        records[name] = values
-    return records
-
-
 def _hash_strings(strings: np.ndarray) -> np.ndarray:
     words = np.zeros((len(strings), -(-strings.shape[1] // 8)), np.uint64)
     words.view(np.uint8)[:, : strings.shape[1]] = strings
@@ -112,7 +77,7 @@ class _Block(NamedTuple):
 
 def _read_block(docs: pa.Table) -> _Block:
     ordered = docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    return _Block(ordered["doc_id"].combine_chunks(), *text_bytes(_decompress(ordered["text"])))
+    return _Block(ordered["doc_id"].combine_chunks(), *text_bytes(decompress(ordered["text"])))
 
 
 @dataclass(frozen=True)
@@ -122,6 +87,7 @@ class _Search:
     triggers: Triggers
     parts: int
     hot_count: int
+    post: Post
 
     @property
     def excerpt_layout(self) -> np.dtype:
@@ -143,18 +109,19 @@ class _Search:
         places, rows = places[whole], rows[whole]
         return places, rows, self._keys(block.data, places, self.triggers.width)
 
-    def _later_copies(self, excerpts: np.ndarray) -> np.ndarray:
-        """Whether each excerpt equals, byte for byte, one of a document with a smaller id."""
+    def _entries(self, excerpts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The number of each excerpt's entry, and the distinct entries with their smallest ids."""
         content = np.column_stack([excerpts["lead"], excerpts["tail"], excerpts["text"]])
-        kinds, _ = distinct_rows(content)
-        earliest = np.full(len(kinds), np.iinfo(np.int64).max)
-        np.minimum.at(earliest, kinds, np.ascontiguousarray(excerpts["doc_id"]))
-        return excerpts["doc_id"] > earliest[kinds]
+        numbers, examples = distinct_rows(content)
+        entries, earliest = excerpts.take(examples), np.full(len(examples), np.iinfo(np.int64).max)
+        np.minimum.at(earliest, numbers, np.ascontiguousarray(excerpts["doc_id"]))
+        entries["doc_id"] = earliest
+        return numbers, entries
 
     def _all_starts(self, excerpts: np.ndarray) -> np.ndarray:
         lead = excerpts["lead"].astype(np.int64)
         count = lead + excerpts["tail"] - self.triggers.margin + 1
-        return _records(_STARTS, excerpts["place"] - lead, count)
+        return as_records(_STARTS, excerpts["place"] - lead, count)
 
     def count_triggers(self, part: int, docs: pa.Table) -> pa.Table:
         _, rows, keys = self._find_triggers(_read_block(docs))
@@ -165,22 +132,22 @@ class _Search:
         in_several = np.minimum.reduceat(rows, firsts) < np.maximum.reduceat(rows, firsts)
         counts = np.where(in_several, np.diff(firsts, append=len(order)), 1)
         counts = np.minimum(counts, np.iinfo(_COUNT["count"]).max)
-        return _pack(_records(_COUNT, keys & 0xFFFFFFFF, counts), keys >> 32, part)
+        return self.post.pack(as_records(_COUNT, keys & 0xFFFFFFFF, counts), keys >> 32, part)
 
     def judge_triggers(self, part: int, packets: pa.Table) -> pa.Table:
-        counts, blocks = _unpack(packets, _COUNT)
+        counts, blocks = self.post.unpack(packets, _COUNT)
         order = np.argsort(np.ascontiguousarray(counts["trigger"]))
         triggers, blocks = counts["trigger"][order], blocks[order]
         totals = over_runs(np.add, counts["count"][order].astype(np.int64), opens_run(triggers))
         shared = totals > 1
-        verdicts = _records(_VERDICT, triggers[shared], totals[shared] > self.hot_count)
-        return _pack(verdicts, blocks[shared], part)
+        verdicts = as_records(_VERDICT, triggers[shared], totals[shared] > self.hot_count)
+        return self.post.pack(verdicts, blocks[shared], part)
 
     def send_phrases(self, part: int, docs: pa.Table, packets: pa.Table) -> pa.Table:
         depth, width, margin = self.triggers.depth, self.triggers.width, self.triggers.margin
         block = _read_block(docs)
         places, rows, keys = self._find_triggers(block)
-        verdicts, shards = _unpack(packets, _VERDICT)
+        verdicts, shards = self.post.unpack(packets, _VERDICT)
         judged = shards << 32 | verdicts["trigger"]
         shared = pc.is_in(keys, pa.array(judged)).to_numpy(zero_copy_only=False)
 
@@ -204,45 +171,61 @@ class _Search:
         up_to = np.tri(depth + margin + 1, depth + margin, -1, np.uint8)
         texts *= up_to.take(depth + tails, axis=0) - up_to.take(margin - leads, axis=0)
         ids = block.ids.fill_null(0).to_numpy()[rows]
-        excerpts = _records(self.excerpt_layout, ids, places, leads, tails, texts)
-        later = self._later_copies(excerpts)
-        settled = self._all_starts(excerpts.compress(later))
-        return pa.concat_tables(
-            [
-                _pack(excerpts.compress(~later), keys[~later] >> 32, part),
-                _pack(settled, np.full(len(settled), part), part, settled=True),
-            ]
-        )
-
-    def _repeated_suffixes(self, excerpts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The suffixes that an earlier document shares: their excerpts, and their bytes of lead."""
+        excerpts = as_records(self.excerpt_layout, ids, places, leads, tails, texts)
+        # A hot string may fill much of the corpus, so the block sorts its own ones itself, and
+        # sends only the earliest to be sorted with those of other blocks.
+        crowd, is_sent = np.flatnonzero(hot), np.ones(len(excerpts), bool)
+        settled, later = self._repeated_starts(excerpts.take(crowd))
+        is_sent[crowd[later]] = False
+        sent = self.post.pack(excerpts.compress(is_sent), keys[is_sent] >> 32, part)
+        return with_notes(sent, note_to_self(settled, part))
+
+    def _origins(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each suffix: its entry, its bytes of lead, and the smallest id that has it."""
         width, margin = self.triggers.width, self.triggers.margin
-        n_sorts = len(excerpts) // _EXCERPTS_PER_SORT + 1
-        sorts = _hash_strings(excerpts["text"][:, margin : margin + width]) % np.uint64(n_sorts)
+        n_sorts = len(entries) // _EXCERPTS_PER_SORT + 1
+        sorts = _hash_strings(entries["text"][:, margin : margin + width]) % np.uint64(n_sorts)
         order = np.argsort(sorts)
         found = []
         for chosen in np.split(order, np.flatnonzero(np.diff(sorts[order])) + 1):
-            some = excerpts.take(chosen)
+            some = entries.take(chosen)
             leads, tails = (some[side].astype(np.int64) for side in ("lead", "tail"))
             rows, before, differs = sort_suffixes(self.triggers, some["text"], leads, tails)
             ids = np.ascontiguousarray(some["doc_id"])[rows]
-            repeated = ids > over_runs(np.minimum, ids, differs)
-            found.append(np.stack([chosen[rows[repeated]], before[repeated]]))
+            found.append(np.stack([chosen[rows], before, over_runs(np.minimum, ids, differs)]))
         return tuple(np.hstack(found))
 
+    def _repeated_starts(self, excerpts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The runs of strings that an earlier document has as well, and the excerpt of each run.
+
+        Equal excerpts are one entry of the dictionary, whose suffixes are sorted once.
+        """
+        numbers, entries = self._entries(excerpts)
+        owners, before, origins = self._origins(entries)
+        latest_origin = np.full(len(entries), np.iinfo(np.int64).min)
+        np.maximum.at(latest_origin, owners, origins)
+        is_whole = excerpts["doc_id"] > latest_origin[numbers]
+
+        # Any other excerpt is of its entry's earliest document, and repeats only some suffixes.
+        older = np.flatnonzero(origins < entries["doc_id"][owners])
+        older = older[np.argsort(owners[older], kind="stable")]
+        firsts = np.searchsorted(owners[older], np.arange(len(entries) + 1))
+        rows, nth = expand(np.where(is_whole, 0, np.diff(firsts)[numbers]))
+        places = excerpts["place"][rows] - before[older[firsts[numbers[rows]] + nth]]
+        starts = np.append(
+            self._all_starts(excerpts.compress(is_whole)),
+            as_records(_STARTS, places, np.ones(len(rows))),
+        )
+        return starts, np.append(np.flatnonzero(is_whole), rows)
+
     def sort_shard(self, part: int, packets: pa.Table) -> pa.Table:
-        excerpts, blocks = _unpack(packets.filter(~pc.field("settled")), self.excerpt_layout)
-        later = self._later_copies(excerpts)
-        copies = _pack(self._all_starts(excerpts.compress(later)), blocks[later], part)
-        excerpts, blocks = excerpts.compress(~later), blocks[~later]
-        rows, before = self._repeated_suffixes(excerpts)
-        starts = _records(_STARTS, excerpts["place"][rows] - before, np.ones(len(rows)))
-        settled = packets.filter(pc.field("settled")).cast(copies.schema)
-        return pa.concat_tables([settled, copies, _pack(starts, blocks[rows], part)])
+        excerpts, blocks = self.post.unpack(packets, self.excerpt_layout)
+        starts, rows = self._repeated_starts(excerpts)
+        return with_notes(self.post.pack(starts, blocks[rows], part), packets)
 
     def cut_repeats(self, part: int, docs: pa.Table, packets: pa.Table) -> pa.Table:
         ids, data, bounds = _read_block(docs)
-        found, _ = _unpack(packets, _STARTS)
+        found = np.append(self.post.unpack(packets, _STARTS)[0], read_notes(packets, _STARTS))
         found = found[np.argsort(found["first"])]
         starts = found["first"].astype(np.int64)
         ends = starts + found["count"] + self.triggers.depth - 1
@@ -267,12 +250,6 @@ class _Search:
         )
 
 
-def _by_part(rows: DataFrame, step: Callable) -> DataFrame:
-    return rows.groupBy("part").applyInArrow(
-        lambda key, group: step(key[0].as_py(), group), _PACKETS
-    )
-
-
 def _deliver(blocks: DataFrame, packets: DataFrame, step: Callable, schema: str) -> DataFrame:
     return (
         blocks.groupBy("part")
@@ -307,12 +284,15 @@ def remove_repeats(
     parts = max(partitions, math.ceil(total_bytes / block_bytes))
     # A trigger is hot if its excerpts alone would outweigh half a block.
     hot_count = max(1, total_bytes // (2 * parts * (min_bytes + triggers.margin)))
-    search = _Search(triggers, parts, hot_count)
+    search = _Search(triggers, parts, hot_count, Post.among(parts))
 
-    text = F.arrow_udf(_compress, "binary")(F.col("text").cast("binary"))
+    text = F.arrow_udf(compress, "binary")(F.col("text").cast("binary"))
     part = F.pmod(F.xxhash64("doc_id"), parts).cast("int")
     # Partitioned by hand, so that all three passes over the blocks share one shuffle.
     blocks = texts.withColumns({"text": text, "part": part}).repartition(partitions, "part")
-    verdicts = _by_part(_by_part(blocks, search.count_triggers), search.judge_triggers)
-    phrases = _deliver(blocks, verdicts, search.send_phrases, _PACKETS)
-    return _deliver(blocks, _by_part(phrases, search.sort_shard), search.cut_repeats, _RESULT)
+    relayed = search.post.relayed
+    counts = relayed(by_part(blocks, search.count_triggers), _COUNT)
+    verdicts = relayed(by_part(counts, search.judge_triggers), _VERDICT)
+    phrases = _deliver(blocks, verdicts, search.send_phrases, PACKETS)
+    starts = relayed(by_part(relayed(phrases, search.excerpt_layout), search.sort_shard), _STARTS)
+    return _deliver(blocks, starts, search.cut_repeats, _RESULT)

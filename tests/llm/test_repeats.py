@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from numpy.lib.stride_tricks import sliding_window_view
 
-from puzzleshelf.llm import queries
+from puzzleshelf.llm import packets, queries
 from puzzleshelf.llm.prefix_free import Triggers, rank_strings, sort_suffixes
 from puzzleshelf.llm.repeats import remove_repeats
 from tests.helpers import executed_plan, rows_of
@@ -80,8 +80,10 @@ def test_odd_rows(spark):
     assert_matches_plain_removal(spark, rows)
 
 
-@pytest.mark.parametrize("length", [13, 50, 500])
-def test_spliced_texts_in_many_blocks_with_hot_passages(spark, length):
+@pytest.mark.parametrize("length, has_relays", [(13, False), (50, False), (50, True), (500, False)])
+def test_spliced_texts_in_many_blocks_with_hot_passages(spark, monkeypatch, length, has_relays):
+    if has_relays:
+        monkeypatch.setattr(packets, "MAX_DIRECT_PARTS", 0)
     draw = random.Random(length)
     sources = [prose(seed, 300) for seed in range(20)] + ["".join(draw.choices("ab", k=900))]
 
@@ -100,6 +102,11 @@ def test_the_texts_are_shuffled_once_for_all_three_passes(spark, data_root):
     assert executed_plan(found).count("ReusedExchange") == 2
 
 
+def test_among_a_million_parts_each_sends_a_thousand_rows():
+    parts = np.arange(0, 10**6, 5)
+    assert len(packets.Post.among(10**6).pack(parts, parts, sender=123_456)) == 1000
+
+
 def test_an_empty_table(spark):
     assert rows_of(remove_repeats(documents(spark, []))) == []
 
