@@ -11,9 +11,19 @@ from pyspark.sql import functions as F
 
 from puzzleshelf.operators import bitmaps
 from puzzleshelf.operators.merge import toggled
+from puzzleshelf.operators.reshape import stack
 from puzzleshelf.plans import facet_index
 from puzzleshelf.plans.browse import BrowseRequest, BrowseResult, browse
-from puzzleshelf.plans.specs import BUILD_STAMP, KEY, MANIFEST, SUBTABLES, TABLE_SPECS, WIDE_VIEW
+from puzzleshelf.plans.specs import (
+    BUILD_STAMP,
+    HEADINGS,
+    KEY,
+    MANIFEST,
+    SUBTABLES,
+    SUDOKU_PUZZLES,
+    TABLE_SPECS,
+    WIDE_VIEW,
+)
 from puzzleshelf.plans.storage import CONTENTS_FILE, FACET_INDEX, Contents, patch_of
 from puzzleshelf.plans.view import category_tables, wide_view
 from puzzleshelf.sources.files import exists, qualified
@@ -24,6 +34,7 @@ from puzzleshelf.sources.versions import VersionedFolder
 
 # From this share of a table on, scanning a few columns is cheaper than fetching whole rows.
 _COMMON_SHARE = 0.05
+_NOT_IN_EVERY_CATEGORY = [name for name in HEADINGS if name not in SUDOKU_PUZZLES.columns]
 
 
 class Catalogue:
@@ -126,7 +137,9 @@ class Catalogue:
     def near(self, name: str, keys: Keys) -> DataFrame:
         """A table's rows with these puzzle or video ids, and any others that are read with them."""
         if name == WIDE_VIEW:
-            return wide_view(self.around(keys))
+            own = self.near("puzzle", keys).select(KEY, *_NOT_IN_EVERY_CATEGORY)
+            shown = stack(self.near(part, keys) for part in SUBTABLES[WIDE_VIEW])
+            return shown.drop(*_NOT_IN_EVERY_CATEGORY).join(own, KEY).select(*HEADINGS)
         rows = self.contents.tables[name].read_near(keys) if self.has(name) else self.table(name)
         return rows.where(keys.scan_filter)
 
@@ -134,18 +147,6 @@ class Catalogue:
         """The rows of a table or the view that have these puzzle or video ids."""
         return keys.pick(self.near(name, keys))
 
-    def around(self, ids: Keys) -> BaseTables:
-        """These puzzles with their setters and constraints, and their videos with their hosts."""
-        puzzles = materialize(self.fetch("puzzle", ids))
-        videos = Keys.of(puzzles.select("video_id"))
-        return BaseTables(
-            video=self.fetch("video", videos),
-            video_host=self.fetch("video_host", videos),
-            puzzle=puzzles,
-            puzzle_subtype=self.fetch("puzzle_subtype", ids),
-            puzzle_setter=self.fetch("puzzle_setter", ids),
-        )
-
     def facet_index(self) -> DataFrame:
         """The bitmaps of all facet values; computed from the tables where none are stored."""
         if not self.has(FACET_INDEX):

@@ -11,6 +11,7 @@ from puzzleshelf.operators.skew import lookup
 from puzzleshelf.plans.catalogue import Catalogue
 from puzzleshelf.plans.specs import KEY
 from puzzleshelf.sources.keys import Keys
+from puzzleshelf.sources.scratch import materialize
 
 FOUND, NO_PUZZLE, NO_VIDEO = "found", "no_puzzle", "no_video"
 
@@ -26,8 +27,9 @@ def _keys(catalogue: Catalogue, column: str, wanted: DataFrame | Iterable[int |
     return Keys.if_few(rows) or Keys.of(rows)
 
 
-def _with_solvers(videos: DataFrame, hosts: DataFrame) -> DataFrame:
-    return videos.join(collect_sets(hosts, ["video_id"], "host", "solvers"), "video_id", "left")
+def _videos(catalogue: Catalogue, keys: Keys) -> DataFrame:
+    solvers = collect_sets(catalogue.fetch("video_host", keys), ["video_id"], "host", "solvers")
+    return catalogue.fetch("video", keys).join(solvers, "video_id", "left")
 
 
 def _for_each(keys: Keys, records: DataFrame, missing: str, columns: Sequence[str]) -> DataFrame:
@@ -43,19 +45,20 @@ def puzzle_records(catalogue: Catalogue, ids: DataFrame | Iterable[int]) -> Data
     Its ``outcome`` says if the puzzle or the video is missing, whose orphans are then not shown.
     """
     keys = _keys(catalogue, KEY, ids)
-    base = catalogue.around(keys)
-    videos = _with_solvers(base.video.drop("video_type", "super_category"), base.video_host)
-    puzzles = base.puzzle
-    for value, children in (("setter", base.puzzle_setter), ("subtype", base.puzzle_subtype)):
+    stored = puzzles = materialize(catalogue.fetch("puzzle", keys))
+    for value in ("setter", "subtype"):
+        children = catalogue.fetch(f"puzzle_{value}", keys)
         puzzles = puzzles.join(collect_sets(children, [KEY], value, f"{value}s"), KEY, "left")
+    video_keys = Keys.of(stored.select("video_id"))
+    videos = _videos(catalogue, video_keys).drop("video_type", "super_category")
     found = videos.withColumn("outcome", F.lit(FOUND))
-    records = lookup(puzzles, found, ["video_id"], "left", spread_by=[KEY], sample_from=base.puzzle)
-    columns = [*base.puzzle.columns, *videos.drop("video_id").columns, "setters", "subtypes"]
+    records = lookup(puzzles, found, ["video_id"], "left", spread_by=[KEY], sample_from=stored)
+    columns = [*stored.columns, *videos.drop("video_id").columns, "setters", "subtypes"]
     return _for_each(keys, records.fillna(NO_VIDEO, "outcome"), NO_PUZZLE, columns)
 
 
 def video_records(catalogue: Catalogue, ids: DataFrame | Iterable[str]) -> DataFrame:
     """For each distinct id, or ``video_id`` of a table: the stored video and its ``solvers``."""
     keys = _keys(catalogue, "video_id", ids)
-    videos = _with_solvers(catalogue.fetch("video", keys), catalogue.fetch("video_host", keys))
+    videos = _videos(catalogue, keys)
     return _for_each(keys, videos.withColumn("outcome", F.lit(FOUND)), NO_VIDEO, videos.columns)

@@ -1,6 +1,5 @@
 """Lay tables out so that selective reads skip most of the data."""
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,7 +8,7 @@ from puzzleshelf.operators.sizing import sorted_across_tasks
 from puzzleshelf.sources.tables import table_path
 
 # A page is the least that a scan can read. Parquet's own limit is 20,000 rows.
-PAGE_ROWS = 128
+SMALL_PAGES = {"parquet.page.row.count.limit": 128}
 
 
 @dataclass(frozen=True)
@@ -26,21 +25,14 @@ class Clustering:
     bloom_filters: tuple[str, ...] = ()
 
 
-def lookup_options(bloom_filters: Iterable[str]) -> dict[str, object]:
-    """Parquet's settings for small pages, and for a Bloom filter on each of these columns."""
-    return {
-        "parquet.page.row.count.limit": PAGE_ROWS,
-        "parquet.bloom.filter.adaptive.enabled": True,
-        **{f"parquet.bloom.filter.enabled#{name}": True for name in bloom_filters},
-    }
-
-
 def write_clustered(rows: DataFrame, folder: str, name: str, clustering: Clustering) -> DataFrame:
     """Write a new table in this layout and return it as read back.
 
     There is no folder per value: folder names cannot tell empty text from null, and every typo
     would become a folder of its own.
     """
-    path, options = table_path(folder, name), lookup_options(clustering.bloom_filters)
+    path = table_path(folder, name)
+    options = {f"parquet.bloom.filter.enabled#{name}": True for name in clustering.bloom_filters}
+    options |= {**SMALL_PAGES, "parquet.bloom.filter.adaptive.enabled": True}
     sorted_across_tasks(rows, *clustering.sort_by).write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

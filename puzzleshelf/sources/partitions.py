@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from puzzleshelf.functions import quoted, text_literal
 from puzzleshelf.operators.checks import Totals, observe_totals
 from puzzleshelf.operators.z_order import in_z_order
-from puzzleshelf.sources.clustering import lookup_options
+from puzzleshelf.sources.clustering import SMALL_PAGES
 from puzzleshelf.sources.files import list_names, qualified
 from puzzleshelf.sources.keys import Keys
 from puzzleshelf.sources.tables import empty_table
@@ -25,6 +25,7 @@ from puzzleshelf.sources.tables import empty_table
 PARTITION = "part"
 # With this many buckets a key is quickly found anyway, and leaves the order to the other lookups.
 _MANY_BUCKETS = 32
+_ROW_GROUP_ROWS = 8192
 
 
 class Partitioning(NamedTuple):
@@ -110,6 +111,20 @@ class StoredTable:
         return replace(self, folders=folders, totals=totals)
 
 
+def _parquet_options(key: str, lookups: Sequence[str]) -> dict[str, object]:
+    """Where no single column decides the order, the range of a page's values is a rough guide.
+
+    Small row groups sharpen it: a Bloom filter rules out those without a key, and their
+    dictionaries those without a rare value.
+    """
+    if set(lookups) == {key}:
+        return SMALL_PAGES
+    return SMALL_PAGES | {
+        "parquet.block.row.count.limit": _ROW_GROUP_ROWS,
+        f"parquet.bloom.filter.expected.ndv#{key}": _ROW_GROUP_ROWS,
+    }
+
+
 def _write_buckets(
     spark: SparkSession, writer: DataFrameWriter, path: str, partitioning: Partitioning
 ) -> None:
@@ -126,7 +141,7 @@ def write_partitioned(
     """Write a new table in one shuffle, and take its totals from the rows as they are written.
 
     Each partition is in Z-order of the columns ``lookups``, so that a filter on any one of them
-    skips most pages. A Bloom filter rules out the partition of a key that is not there.
+    skips most pages.
     """
     spark, count = rows.sparkSession, partitioning.count
     dealt = rows.withColumn(PARTITION, partitioning.number())
@@ -136,7 +151,7 @@ def write_partitioned(
     ordered = in_z_order(dealt, lookups, PARTITION, ties=partitioning.key)
     # In the last stage, a task that has to run again is not counted twice.
     observed, totals = observe_totals(ordered, besides=[PARTITION])
-    options = lookup_options([partitioning.key])
+    options = _parquet_options(partitioning.key, lookups)
     if count == 1:
         observed.drop(PARTITION).write.options(**options).parquet(path)
         return replace(StoredTable.whole(rows, path), partitioning=partitioning, totals=totals())

@@ -137,14 +137,14 @@ def test_a_record_is_fetched_from_a_few_pages(spark, base, original):
     with rows_read(spark) as read:
         found = rows_of(records.puzzle_records(original, [77777]), "outcome", "video_title")
         assert found == [("found", "Video 38888")]
-    assert read.total < 0.04 * sum(size_of(original, name) for name in base.by_name())
+    assert read.total < 0.02 * sum(size_of(original, name) for name in base.by_name())
     with rows_read(spark) as read:
         found = rows_of(records.video_records(original, [video_id, "8"]), "video_id", "outcome")
         assert dict(found) == {video_id: "found", "8": "no_video"}
-    assert read.total < 0.2 * size_of(original, "video")
+    assert read.total < 0.1 * size_of(original, "video")
     with rows_read(spark) as read:
         assert original.table("puzzle").where("puzzle_id = 77777").count() == 1
-    assert read.total < 0.1 * N_PUZZLES
+    assert read.total < 0.05 * N_PUZZLES
 
 
 @pytest.mark.parametrize("name", ["sudoku_puzzles", "all_puzzles"])
@@ -155,7 +155,7 @@ def test_a_rare_value_is_read_once_for_count_facets_and_page(spark, original, na
         answers = [rows_of(part) for part in (found.count, found.facets, found.page)]
     scanned = browse.browse(original.table(name), TABLE_SPECS[name], request)
     assert answers == [rows_of(part) for part in (scanned.count, scanned.facets, scanned.page)]
-    sources, share = ([name], 0.05) if name in RECORD_KEYS else (BASE_TABLES, 0.4)
+    sources, share = ([name], 0.05) if name in RECORD_KEYS else (BASE_TABLES, 0.1)
     assert answers[2] and read.total < share * sum(size_of(original, n) for n in sources)
 
 
@@ -253,4 +253,4 @@ def test_releases_are_compared_by_the_rows_that_differ(
         ]
     )
     both_releases = 2 * sum(size_of(original, name) for name in RECORD_KEYS)
-    assert read.total < (0.1 if named_ranges else 0.4) * both_releases
+    assert read.total < (0.05 if named_ranges else 0.4) * both_releases
