@@ -34,7 +34,9 @@ OTHER = ""
 BLOCK_BYTES = 6 * SLICE_BYTES
 
 _KEY = ["lang", "prefix", "shard"]
-_STRIPES = "lang string, prefix string, shard int, stripe map<string, long>"
+_STRIPES = "lang string, prefix string, shard int, words array<string>, counts array<long>"
+# In a shuffle the next words are one text, which takes half the space of a map or a list.
+_PACKED = "lang string, prefix string, shard int, words string, counts array<int>"
 _SHARDS_PER_PARTITION = 4
 _FILTER_BITS_PER_PHRASE = 16
 
@@ -99,8 +101,21 @@ def _as_stripes(
 ) -> pa.RecordBatch:
     """``cells`` are sorted and distinct, and number a matrix of ``keys`` by ``vocabulary``."""
     bounds = np.searchsorted(cells, np.arange(len(keys) + 1) * len(vocabulary)).astype(np.int32)
-    words = vocabulary.take(cells % len(vocabulary))
-    return keys.append_column("stripe", pa.MapArray.from_arrays(bounds, words, counts))
+    words = pa.ListArray.from_arrays(bounds, vocabulary.take(cells % len(vocabulary)))
+    entries = [words, pa.ListArray.from_arrays(bounds, counts)]
+    return pa.record_batch([*keys.columns, *entries], [*_KEY, "words", "counts"])
+
+
+def _packed(stripes: pa.RecordBatch) -> pa.RecordBatch:
+    *keys, words, counts = stripes.columns
+    entries = [pc.binary_join(words, " "), counts.cast(pa.list_(pa.int32()))]
+    return pa.record_batch([*keys, *entries], stripes.column_names)
+
+
+def _unpacked(stripes: pa.RecordBatch) -> pa.RecordBatch:
+    *keys, words, counts = stripes.columns
+    entries = [pc.split_pattern(words, " "), counts.cast(pa.list_(pa.int64()))]
+    return pa.record_batch([*keys, *entries], stripes.column_names)
 
 
 def _count(batch: pa.RecordBatch, prefixes: _Prefixes) -> pa.RecordBatch:
@@ -138,14 +153,11 @@ def _add_up(stripes: pa.RecordBatch, min_count: int = 0) -> pa.RecordBatch:
     opens = np.zeros(len(stripes), bool)
     for name in _KEY:
         opens |= opens_run(stripes[name].dictionary_encode().indices.to_numpy())
-    maps = stripes["stripe"]
-    bounds = maps.offsets.to_numpy()
-    entries = slice(bounds[0], bounds[-1])
-    words, counts = maps.keys[entries], maps.items[entries].to_numpy()
+    words, counts = stripes["words"].flatten(), stripes["counts"].flatten().to_numpy()
     if min_count:
         words = pc.if_else(counts < min_count, OTHER, words)
     words = words.dictionary_encode()
-    owners = np.repeat(np.cumsum(opens) - 1, np.diff(bounds))
+    owners = np.repeat(np.cumsum(opens) - 1, stripes["counts"].value_lengths())
     cells = owners * len(words.dictionary) + words.indices.to_numpy()
     order = np.argsort(cells)
     firsts = np.flatnonzero(opens_run(cells[order]))
@@ -158,7 +170,7 @@ def _merge_sorted(batches: Iterator[pa.RecordBatch], min_count: int) -> Iterator
     """Add up stripes as they stream by. Only the last one may go on in the next batch."""
     unfinished = []
     for batch in regrouped(batches, BLOCK_BYTES):
-        merged = _add_up(pa.concat_batches([*unfinished, batch])).cast(batch.schema)
+        merged = _add_up(pa.concat_batches([*unfinished, _unpacked(batch)]))
         unfinished = [merged[-1:]]
         yield _add_up(merged[:-1], min_count)
     yield from (_add_up(stripe, min_count) for stripe in unfinished)
@@ -166,14 +178,14 @@ def _merge_sorted(batches: Iterator[pa.RecordBatch], min_count: int) -> Iterator
 
 def _stripes_of(texts: DataFrame, prefixes: _Prefixes, min_count: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_count(batch, prefixes) for batch in regrouped(batches, BLOCK_BYTES))
+        return (_packed(_count(batch, prefixes)) for batch in regrouped(batches, BLOCK_BYTES))
 
     return (
-        texts.mapInArrow(count, _STRIPES)
+        texts.mapInArrow(count, _PACKED)
         .repartition(*_KEY)
         .sortWithinPartitions(F.xxhash64(*_KEY), *_KEY)
         .mapInArrow(lambda batches: _merge_sorted(batches, min_count), _STRIPES)
-        .drop("shard")
+        .select("lang", "prefix", F.map_from_arrays("words", "counts").alias("stripe"))
     )
 
 
