@@ -8,6 +8,7 @@ lines as it has. While the forms are small enough to broadcast, the table is shu
 """
 
 from collections.abc import Collection
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,6 +32,8 @@ _NULL, _NOT_NULL = "", "="
 # Every row has a null in this column, which a form of nothing but negated lines asks for.
 _ANY_ROW = ""
 _GRAM_CHARS = 3
+# Trying this many patterns on a text is no more work than listing its trigrams.
+_FEW_PATTERNS = 24
 
 _SET_OPERATORS = ("eq", "ne", "in", "not_in")
 _BOUND_OPERATORS = ("gt", "gte", "lt", "lte")
@@ -112,7 +115,27 @@ def _reduced_lines(forms: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def _index(lines: DataFrame) -> DataFrame:
+class _Tested(NamedTuple):
+    """The columns that some line tests, and those with tests of certain kinds."""
+
+    columns: list[str]
+    with_bounds: list[str]
+    with_patterns: list[str]
+    with_many_patterns: list[str]
+
+
+def _tested(lines: DataFrame) -> _Tested:
+    sensible = lines.dropna(subset="op").groupBy("column_name")
+    counts = sorted(sensible.agg(F.count("bound"), F.count("pattern")).collect())
+    return _Tested(
+        [name for name, _, _ in counts],
+        [name for name, n_bounds, _ in counts if n_bounds],
+        [name for name, _, n_patterns in counts if n_patterns],
+        [name for name, _, n_patterns in counts if n_patterns > _FEW_PATTERNS],
+    )
+
+
+def _index(lines: DataFrame, tested: _Tested) -> DataFrame:
     """The ``tests`` of all distinct lines, by ``column_name``, kind of ``test`` and ``probe``.
 
     A value is its own probe, and a pattern's is three characters that a text must hold to fit it.
@@ -123,7 +146,8 @@ def _index(lines: DataFrame) -> DataFrame:
     sought = F.when(op == "matches", pattern).otherwise(ascii_lower(pattern))
     literal = F.when(op.endswith("like"), "[^%_]").otherwise("(?s).")
     gram = F.regexp_substr(sought, F.concat(literal, F.lit(f"{{{_GRAM_CHARS}}}")))
-    pattern_probe = F.coalesce(F.when(op != "matches", gram), F.lit(""))
+    has_gram = (op != "matches") & _is_one_of("column_name", tested.with_many_patterns)
+    pattern_probe = F.coalesce(F.when(has_gram, gram), F.lit(""))
     probes = {_EQUALS: "values", _FITS: F.when(pattern.isNotNull(), F.array(pattern_probe))}
     distinct = lines.drop("set_id").distinct()
     singles = distinct.select(
@@ -169,19 +193,19 @@ def _cells(rows: DataFrame, key: str, columns: Collection[str]) -> DataFrame:
     )
 
 
-def _probes(rows: DataFrame, key: str, lines: DataFrame) -> DataFrame:
-    """The cells of the columns that some line tests, each with the probes for those tests."""
-    tested = (F.when(F.isnotnull(by), F.col("column_name")) for by in ("op", "bound", "pattern"))
-    columns, with_bounds, with_patterns = lines.agg(*map(F.collect_set, tested)).first()
-    has_patterns = _is_one_of("column_name", with_patterns) & (F.col("value") != _NULL)
+def _probes(rows: DataFrame, key: str, tested: _Tested) -> DataFrame:
+    """The cells of the tested columns, each with the probes for those tests."""
+    has_patterns = _is_one_of("column_name", tested.with_patterns) & (F.col("value") != _NULL)
+    needs_grams = has_patterns & _is_one_of("column_name", tested.with_many_patterns)
     grams = F.regexp_extract_all("folded", F.lit(f"(?s)(?=(.{{{_GRAM_CHARS}}}))"), 1)
+    every_test = F.lit([""])
     probes = {
         _EQUALS: F.array("value"),
-        _REACHES: F.when(_is_one_of("column_name", with_bounds), F.lit([""])),
-        _FITS: F.array_union(grams, F.lit([""])),
+        _REACHES: F.when(_is_one_of("column_name", tested.with_bounds), every_test),
+        _FITS: F.when(needs_grams, F.array_union(grams, every_test)).when(has_patterns, every_test),
     }
     return (
-        _cells(rows, key, columns)
+        _cells(rows, key, tested.columns)
         .withColumn("text", F.when(has_patterns, F.substr("value", F.lit(1 + len(_NOT_NULL)))))
         .withColumn("folded", ascii_lower("text"))
         .select("*", each_entry(probes).alias("test", "probe"))
@@ -219,16 +243,23 @@ def count_passing(rows: DataFrame, key: str, forms: DataFrame) -> DataFrame:
     the other forms. ``key`` is a column of distinct whole numbers. ``rows`` is evaluated once.
     """
     lines = materialize(_reduced_lines(forms, rows.schema).distinct())
-    # The search for hot keys, ahead of a join that is no broadcast, must not repeat any work.
-    before_join = (lambda step: step) if fits_broadcast(lines) else materialize
+    are_few = fits_broadcast(lines)
+    if are_few:
+        # In one task, the index is built without a shuffle.
+        lines = lines.coalesce(1)
+
+    def before_join(step: DataFrame) -> DataFrame:
+        """A join that is no broadcast first looks for hot keys, which must not repeat the step."""
+        return step if are_few else materialize(step)
+
     sizes = lines.groupBy("set_id").agg(F.count_if(~F.col("is_negated")).alias("n_lines"))
     any_row = sizes.where("n_lines = 0").select(
         "set_id",
         *named(line=F.lit(0), column_name=F.lit(_ANY_ROW)),
         *named(values=F.lit([_NULL]), is_negated=F.lit(False)),
     )
-    all_lines = stack([lines, any_row])
-    hits = before_join(_hits(before_join(_probes(rows, key, lines)), _index(all_lines)))
+    all_lines, tested = stack([lines, any_row]), _tested(lines)
+    hits = before_join(_hits(before_join(_probes(rows, key, tested)), _index(all_lines, tested)))
 
     uses, is_negated = all_lines.select("line", "set_id", "is_negated"), F.col("is_negated")
     excluded = F.bit_or(F.when(is_negated, F.col("bits")).otherwise(0))
