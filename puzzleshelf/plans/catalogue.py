@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from puzzleshelf.operators import bitmaps
 from puzzleshelf.operators.merge import toggled
-from puzzleshelf.operators.reshape import stack
 from puzzleshelf.plans import facet_index
 from puzzleshelf.plans.browse import BrowseRequest, BrowseResult, browse
 from puzzleshelf.plans.specs import (
@@ -25,7 +24,7 @@ from puzzleshelf.plans.specs import (
     WIDE_VIEW,
 )
 from puzzleshelf.plans.storage import CONTENTS_FILE, FACET_INDEX, Contents, patch_of
-from puzzleshelf.plans.view import category_tables, wide_view
+from puzzleshelf.plans.view import category_tables, in_subtables, stacked_subtables, wide_view
 from puzzleshelf.sources.files import exists, qualified
 from puzzleshelf.sources.keys import Keys
 from puzzleshelf.sources.scratch import materialize
@@ -138,7 +137,7 @@ class Catalogue:
         """A table's rows with these puzzle or video ids, and any others that are read with them."""
         if name == WIDE_VIEW:
             own = self.near("puzzle", keys).select(KEY, *_NOT_IN_EVERY_CATEGORY)
-            shown = stack(self.near(part, keys) for part in SUBTABLES[WIDE_VIEW])
+            shown = stacked_subtables(lambda subtable: self.near(subtable, keys))
             return shown.drop(*_NOT_IN_EVERY_CATEGORY).join(own, KEY).select(*HEADINGS)
         rows = self.contents.tables[name].read_near(keys) if self.has(name) else self.table(name)
         return rows.where(keys.scan_filter)
@@ -150,7 +149,7 @@ class Catalogue:
     def facet_index(self) -> DataFrame:
         """The bitmaps of all facet values; computed from the tables where none are stored."""
         if not self.has(FACET_INDEX):
-            return facet_index.postings({name: self.table(name) for name in SUBTABLES[WIDE_VIEW]})
+            return facet_index.postings(in_subtables(self.wide))
         index = self.contents.read_with_patch(self.spark, FACET_INDEX)
         return toggled(index, "bits") if self.has(patch_of(FACET_INDEX)) else index
 

@@ -14,12 +14,12 @@ from puzzleshelf.plans.catalogue import Catalogue
 from puzzleshelf.plans.edits import latest_edits, with_edits_applied
 from puzzleshelf.plans.specs import CATEGORY_TABLES, KEY, RECORD_KEYS
 from puzzleshelf.plans.storage import DIGESTS, FACET_INDEX, SIDE_LAYOUTS, Contents, patch_of
-from puzzleshelf.plans.view import category_tables, flattened, wide_view
+from puzzleshelf.plans.view import category_tables, flattened, stacked_subtables, wide_view
 from puzzleshelf.session import run_named, run_together
 from puzzleshelf.sources.keys import Keys
 from puzzleshelf.sources.partitions import StoredTable
 from puzzleshelf.sources.scratch import materialize, short_lived_steps
-from puzzleshelf.sources.tables import BaseTables
+from puzzleshelf.sources.tables import BASE_TABLES, BaseTables
 from puzzleshelf.sources.versions import VersionedFolder
 
 # With these two tables, an edit that comes late can still be put in its place among earlier ones.
@@ -75,10 +75,14 @@ def _write_patches(
 ) -> dict[str, StoredTable]:
     """Toggle the old rows out of the index and the digests, and the new ones in."""
     spark = before["puzzle"].sparkSession
-    old, new = (storage.side_tables(tables, contents.digest_depth) for tables in (before, after))
+
+    def side_table(name: str, tables: Tables) -> DataFrame:
+        base = {table: rows for table, rows in tables.items() if table in BASE_TABLES}
+        return storage.side_table(name, base, stacked_subtables(tables.get), contents.digest_depth)
 
     def write(name: str, bits: str) -> StoredTable:
-        rows = stack([old[name], new[name], *contents.read_if_any(spark, patch_of(name))])
+        earlier = contents.read_if_any(spark, patch_of(name))
+        rows = stack([side_table(name, before), side_table(name, after), *earlier])
         return storage.store(toggled(rows, bits), folder, patch_of(name), SIDE_LAYOUTS[name])
 
     sides = {FACET_INDEX: "bits", DIGESTS: "digest"}.items()

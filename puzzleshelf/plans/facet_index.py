@@ -4,7 +4,7 @@ Every listed puzzle is indexed once, under the smallest category table that hold
 table and the wide view are unions of those.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from puzzleshelf.operators import bitmaps
 from puzzleshelf.operators.facets import facet_values
 from puzzleshelf.operators.filters import any_of
-from puzzleshelf.operators.reshape import each_entry, stack_labelled
+from puzzleshelf.operators.reshape import each_entry
 from puzzleshelf.plans.browse import BrowseRequest, offered_facets
 from puzzleshelf.plans.specs import (
     ALL_FACETS,
@@ -22,7 +22,6 @@ from puzzleshelf.plans.specs import (
     LIST_COLUMNS,
     LIST_FACETS,
     SUBTABLES,
-    WIDE_VIEW,
     TableSpec,
 )
 from puzzleshelf.sources.clustering import Clustering
@@ -37,19 +36,8 @@ def term(facet: Column, value: Column) -> Column:
     return F.concat(facet, F.lit("="), value)
 
 
-def facet_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """From the category tables, each listed puzzle once: its ``subtable``, id and facet values."""
-    columns = {KEY, *(facet.column for facet in ALL_FACETS)}
-    narrow = {
-        name: tables[name].select(*(column for column in tables[name].columns if column in columns))
-        for name in SUBTABLES[WIDE_VIEW]
-    }
-    return stack_labelled(narrow, "subtable")
-
-
-def postings(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The index of these category tables: a set of ids for each ``term`` and ``subtable``."""
-    rows = facet_columns(tables)
+def postings(rows: DataFrame) -> DataFrame:
+    """The index of puzzles in their subtables: a set of ids for each ``term`` and ``subtable``."""
     values = {"": F.lit([""]), **{facet.name: facet_values(rows, facet) for facet in ALL_FACETS}}
     terms = (
         rows.select("subtable", KEY, each_entry(values).alias("facet", "values"))

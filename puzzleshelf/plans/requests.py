@@ -13,7 +13,7 @@ from puzzleshelf.operators.paging import DEFAULT_PAGE_SIZE
 from puzzleshelf.operators.sizing import spread
 from puzzleshelf.operators.skew import lookup
 from puzzleshelf.plans.catalogue import Catalogue
-from puzzleshelf.plans.facet_index import EVERY_PUZZLE, facet_columns, term
+from puzzleshelf.plans.facet_index import EVERY_PUZZLE, term
 from puzzleshelf.plans.specs import (
     ALL_FACETS,
     CATEGORY_TABLES,
@@ -21,10 +21,9 @@ from puzzleshelf.plans.specs import (
     KEY,
     LIST_COLUMNS,
     SUBTABLES,
-    WIDE_VIEW,
     TableSpec,
 )
-from puzzleshelf.plans.view import table_names
+from puzzleshelf.plans.view import stacked_subtables, table_names
 from puzzleshelf.sources.keys import Keys
 from puzzleshelf.sources.scratch import materialize
 
@@ -128,7 +127,7 @@ def facets_per_request(
     matches = materialize(_indexed_matches(catalogue, asked).drop("subtable"))
     in_any = matches.groupBy("block").agg(F.bit_or("bits").alias("bits"))
     ids = Keys.of(bitmaps.unpack(in_any, KEY))
-    puzzles = facet_columns({name: catalogue.near(name, ids) for name in SUBTABLES[WIDE_VIEW]})
+    puzzles = stacked_subtables(lambda name: catalogue.near(name, ids))
     rows = bitmaps.join_members(spread(puzzles, KEY), KEY, matches)
 
     counts = matches.groupBy(*_QUESTION).agg(bitmaps.size().alias("n_matching"))

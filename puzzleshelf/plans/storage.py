@@ -24,12 +24,14 @@ from puzzleshelf.plans.facet_index import INDEX_LAYOUT, postings
 from puzzleshelf.plans.specs import (
     BUILD_STAMP,
     CATEGORY_TABLES,
+    KEY,
     LOOKUP_COLUMNS,
     MANIFEST,
     RECORD_KEYS,
     TABLE_SPECS,
+    WIDE_VIEW,
 )
-from puzzleshelf.plans.view import category_tables, wide_view
+from puzzleshelf.plans.view import category_tables, in_subtables, wide_view
 from puzzleshelf.session import run_named, run_together
 from puzzleshelf.sources.clustering import Clustering, write_clustered
 from puzzleshelf.sources.files import read_text_file, write_text_file
@@ -115,9 +117,13 @@ def store(rows: DataFrame, folder: str, name: str, layout: Clustering | None = N
     return StoredTable.whole(write(rows, folder, name), table_path(folder, name))
 
 
-def side_tables(tables: Mapping[str, DataFrame], digest_depth: int) -> dict[str, DataFrame]:
-    """The index and the digests of these rows of a catalogue's tables."""
-    return {FACET_INDEX: postings(tables), DIGESTS: digest_tree(tables, RECORD_KEYS, digest_depth)}
+def side_table(
+    name: str, base: Mapping[str, DataFrame], listed: DataFrame, digest_depth: int
+) -> DataFrame:
+    """The index or the digests of some rows of base tables, and of their puzzles in subtables."""
+    if name == FACET_INDEX:
+        return postings(listed)
+    return digest_tree({**base, WIDE_VIEW: listed}, {**RECORD_KEYS, WIDE_VIEW: KEY}, digest_depth)
 
 
 def count_keys(base: BaseTables) -> int:
@@ -180,9 +186,9 @@ def seal(spark: SparkSession, folder: str, contents: Contents) -> DataFrame:
     return manifest.read(spark)
 
 
-def _cut_categories(base: BaseTables, scope: Sequence[str]) -> tuple[dict[str, DataFrame], HotKeys]:
+def _evaluate_view(base: BaseTables, scope: Sequence[str] = ()) -> tuple[DataFrame, HotKeys]:
     hot_videos = find_hot_keys(base.puzzle, [*scope, "video_id"])
-    return category_tables(materialize(wide_view(base, scope, hot_videos)), scope), hot_videos
+    return materialize(wide_view(base, scope, hot_videos)), hot_videos
 
 
 def write_catalogue(base: BaseTables, folder: str) -> DataFrame:
@@ -191,16 +197,16 @@ def write_catalogue(base: BaseTables, folder: str) -> DataFrame:
     n_keys = count_keys(base)
     layouts, depth = partitionings(spark, n_keys), tree_depth(n_keys)
 
-    def write_sides(tables: Mapping[str, DataFrame]) -> dict[str, StoredTable]:
-        sides = side_tables(tables, depth).items()
-        writes = {n: partial(store, rows, folder, n, SIDE_LAYOUTS[n]) for n, rows in sides}
-        return run_named(spark, writes)
+    def write_side(name: str, listed: DataFrame) -> StoredTable:
+        rows = side_table(name, base.by_name(), listed, depth)
+        return store(rows, folder, name, SIDE_LAYOUTS[name])
 
     def write_derived() -> Contents:
-        categories, hot_videos = _cut_categories(base, ())
+        wide, hot_videos = _evaluate_view(base)
+        listed = in_subtables(wide)
         steps = [
-            partial(write_sides, base.by_name() | categories),
-            partial(write_laid_out, categories, folder, layouts),
+            partial(run_named, spark, {n: partial(write_side, n, listed) for n in SIDE_LAYOUTS}),
+            partial(write_laid_out, category_tables(wide), folder, layouts),
         ]
         sides, stored = run_together(spark, steps)
         return Contents(stored | sides, hot_videos, digest_depth=depth)
@@ -233,7 +239,8 @@ def write_sheet_catalogues(base: BaseTables, folder: str, sheets: DataFrame) ->
         return store(_manifest(totals, scope), folder, MANIFEST)
 
     def write_derived() -> Contents:
-        categories, hot_videos = _cut_categories(base, scope)
+        wide, hot_videos = _evaluate_view(base, scope)
+        categories = category_tables(wide, scope)
         manifest = {MANIFEST: partial(write_manifest, base.by_name() | categories)}
         return Contents(run_named(spark, manifest | writes(categories)), hot_videos, scope)
 

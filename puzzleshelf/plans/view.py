@@ -1,6 +1,6 @@
 """The wide view over the base tables, and the category tables that are cut from it."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from puzzleshelf.functions.display import display_title, list_text, video_card
 from puzzleshelf.functions.times import ceil_minutes, clock
 from puzzleshelf.operators.facets import Selection
-from puzzleshelf.operators.reshape import collect_children
+from puzzleshelf.operators.reshape import collect_children, named, stack_labelled
 from puzzleshelf.operators.skew import HotKeys, lookup
 from puzzleshelf.plans.specs import (
     CATEGORY_TABLES,
@@ -17,7 +17,11 @@ from puzzleshelf.plans.specs import (
     HEADINGS,
     LIST_COLUMNS,
     LISTED_CATEGORIES,
+    PENCIL_PUZZLES,
     PRIMARY_KEYS,
+    SUBTABLES,
+    SUDOKU_PUZZLES,
+    WIDE_VIEW,
     CategorySpec,
 )
 from puzzleshelf.sources.tables import BaseTables
@@ -120,6 +124,19 @@ def category_tables(wide: DataFrame, scope: Sequence[str] = ()) -> dict[str, Dat
     }
 
 
+def in_subtables(wide: DataFrame) -> DataFrame:
+    """Each listed puzzle once, with its ``subtable``: the smallest category table that holds it."""
+    shown_type = F.when(belongs_to(PENCIL_PUZZLES), F.col("puzzle_type"))
+    own = named(subtable=F.element_at(table_names(), -1), puzzle_type=shown_type)
+    return wide.select(*own, *SUDOKU_PUZZLES.columns)
+
+
+def stacked_subtables(read: Callable[[str], DataFrame]) -> DataFrame:
+    """What ``in_subtables`` gives, from the category tables themselves."""
+    rows = stack_labelled({name: read(name) for name in SUBTABLES[WIDE_VIEW]}, "subtable")
+    return rows.select("subtable", "puzzle_type", *SUDOKU_PUZZLES.columns)
+
+
 def flattened(rows: DataFrame) -> DataFrame:
     """For reports: lists as comma-separated text, and the video record as plain columns."""
 
