@@ -41,9 +41,10 @@ def create_session(
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit the actions at once, so that the tail of one leaves no executor idle."""
-    inheriting = inheritable_thread_target(spark)
+    # Each thread gets its own copy of the job properties, to which Spark adds its query's id.
+    targets = (inheritable_thread_target(spark)(action) for action in actions)
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(copy_context().run, inheriting(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, target) for target in targets]
         return [future.result() for future in futures]
 
 
