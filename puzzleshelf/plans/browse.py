@@ -1,7 +1,8 @@
 """Answer a browse request, and precompute what the pages of all category tables show."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -61,9 +62,13 @@ class BrowseResult:
 
     count: DataFrame
     facets: DataFrame
-    page: DataFrame
+    find_page: Callable[[], DataFrame]
     description: str
 
+    @cached_property
+    def page(self) -> DataFrame:
+        return self.find_page()
+
     def heading(self) -> str:
         """Such as ``1,200 rows where Solver contains "Brannoc"``."""
         rows_text = self.count.select(count_text("n_rows", "row")).first()[0]
@@ -121,7 +126,7 @@ def browse(
     return BrowseResult(
         count=rows.agg(F.count("*").alias("n_rows")),
         facets=facets.with_labels(facets.mark_selected(values, request.selections), offered),
-        page=page.drop(*request.exclude),
+        find_page=lambda: page.drop(*request.exclude),
         description=describe(table, spec, request),
     )
 

@@ -2,8 +2,8 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import replace
-from functools import cache, cached_property
-from typing import Any, Self
+from functools import cache, cached_property, partial
+from typing import Any, NamedTuple, Self
 
 from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from puzzleshelf.operators import bitmaps
 from puzzleshelf.operators.merge import toggled
+from puzzleshelf.operators.paging import page
 from puzzleshelf.plans import facet_index
 from puzzleshelf.plans.browse import BrowseRequest, BrowseResult, browse
 from puzzleshelf.plans.specs import (
@@ -26,7 +27,7 @@ from puzzleshelf.plans.specs import (
 from puzzleshelf.plans.storage import CONTENTS_FILE, FACET_INDEX, Contents, patch_of
 from puzzleshelf.plans.view import category_tables, in_subtables, stacked_subtables, wide_view
 from puzzleshelf.sources.files import exists, qualified
-from puzzleshelf.sources.keys import Keys
+from puzzleshelf.sources.keys import MAX_LISTED_KEYS, Keys
 from puzzleshelf.sources.scratch import materialize
 from puzzleshelf.sources.tables import BASE_TABLES, BaseTables
 from puzzleshelf.sources.versions import VersionedFolder
@@ -36,6 +37,18 @@ _COMMON_SHARE = 0.05
 _NOT_IN_EVERY_CATEGORY = [name for name in HEADINGS if name not in SUDOKU_PUZZLES.columns]
 
 
+class _Matches(NamedTuple):
+    """The puzzles that have a request's indexed values, and their ``ids`` if worth fetching.
+
+    They are exactly the request's rows if it has no other conditions.
+    """
+
+    bitmap: DataFrame
+    count: DataFrame
+    is_exact: bool
+    ids: Keys | None = None
+
+
 class Catalogue:
     """The base tables, the wide view, the category tables and, once published, manifest and stamp.
 
@@ -153,37 +166,55 @@ class Catalogue:
         index = self.contents.read_with_patch(self.spark, FACET_INDEX)
         return toggled(index, "bits") if self.has(patch_of(FACET_INDEX)) else index
 
-    def _selected_ids(self, name: str, request: BrowseRequest) -> Keys | None:
-        """The puzzles that the index leaves to a request, unless they are much of the table."""
-        terms = facet_index.indexed_terms(TABLE_SPECS[name], request)
-        if not (terms and self.has(FACET_INDEX)):
+    def _consult_index(self, name: str, request: BrowseRequest) -> _Matches | None:
+        """What the index says to a request. One that selects nothing starts no job."""
+        if name not in SUBTABLES or not self.has(FACET_INDEX):
             return None
+        conditions = facet_index.request_terms(TABLE_SPECS[name], request)
+        terms, is_exact = conditions - {None}, None not in conditions
         index = self.contents.read_with_patch(self.spark, FACET_INDEX)
-        matches = facet_index.matching(index, name, terms)
-        if few := Keys.if_few(bitmaps.unpack(matches, KEY)):
-            return few
+        bitmap = facet_index.matching(index, name, terms)
+        if not terms:
+            return _Matches(bitmap, self.row_count(name), is_exact)
+
+        count = bitmap.agg(bitmaps.size().alias("n_rows")).toArrow()
         n_rows = sum(self.contents.tables[table].totals.n_rows for table in SUBTABLES[name])
-        if matches.agg(bitmaps.size()).first()[0] >= _COMMON_SHARE * n_rows:
-            return None
-        return Keys(bitmaps.unpack(materialize(matches), KEY))
+        n_matches, ids = count["n_rows"][0].as_py(), None
+        if n_matches <= MAX_LISTED_KEYS:
+            ids = Keys.if_few(bitmaps.unpack(bitmap, KEY))
+        elif n_matches < _COMMON_SHARE * n_rows:
+            ids = Keys(bitmaps.unpack(materialize(bitmap), KEY))
+        return _Matches(bitmap, self.spark.createDataFrame(count), is_exact, ids)
 
     def candidates(self, name: str, request: BrowseRequest) -> DataFrame:
         """The part of a table that holds all rows which the request matches."""
-        ids = self._selected_ids(name, request)
-        return self.near(name, ids) if ids else self.table(name)
+        matches = self._consult_index(name, request)
+        return self.near(name, matches.ids) if matches and matches.ids else self.table(name)
+
+    def _page_by_id(self, name: str, bitmap: DataFrame, request: BrowseRequest) -> DataFrame:
+        sort, size = request.sort or TABLE_SPECS[name].sort, request.page_size
+        ids = page(bitmaps.unpack(bitmap, KEY), sort, [KEY], size + 1, request.after).select(KEY)
+        rows = self.fetch(name, Keys.if_few(ids) or Keys.of(ids))
+        return page(rows, sort, [KEY], size).drop(*request.exclude)
 
     def browse(self, name: str, request: BrowseRequest) -> BrowseResult:
         """Answer a request on one table.
 
-        Selected values are intersected in the index. Unless they leave much of the table, their
-        rows are fetched once for the count, the facets and the page together. If the request
-        matches every row, those are not counted again.
+        Selected values are intersected in the index. If they leave little of the table, those rows
+        are fetched once for the count, the facets and the page together. Otherwise the facets take
+        a scan of their columns. If the index can test the whole request, it then still gives the
+        count and, in order of id, the ids of the page. A whole table's count is in the manifest.
         """
-        spec, ids = TABLE_SPECS[name], self._selected_ids(name, request)
-        if ids:
-            return browse(self.near(name, ids), spec, request, is_stored=False)
+        spec, matches = TABLE_SPECS[name], self._consult_index(name, request)
+        if matches and matches.ids:
+            return browse(self.near(name, matches.ids), spec, request, is_stored=False)
         result = browse(self.table(name), spec, request)
-        return result if request.narrows else replace(result, count=self.row_count(name))
+        if not (matches and matches.is_exact):
+            return result if request.narrows else replace(result, count=self.row_count(name))
+        if (request.sort or spec.sort).column == KEY:
+            by_id = partial(self._page_by_id, name, matches.bitmap, request)
+            result = replace(result, find_page=by_id)
+        return replace(result, count=matches.count)
 
     def register_views(self) -> None:
         """Offer all tables and the wide view by name in this session."""

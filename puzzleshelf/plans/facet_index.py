@@ -47,25 +47,25 @@ def postings(rows: DataFrame) -> DataFrame:
     return bitmaps.pack(terms.dropna(subset="term"), KEY, ["term", "subtable"])
 
 
-def indexed_terms(spec: TableSpec, request: BrowseRequest) -> set[str]:
-    """The terms that every row has which the request matches, by its selections and filters."""
-    if spec.name not in SUBTABLES:
-        return set()
+def request_terms(spec: TableSpec, request: BrowseRequest) -> set[str | None]:
+    """The term of each of a request's conditions, and None for any that the index cannot test."""
     indexed = spec.facets if spec.name in CATEGORY_TABLES else LIST_FACETS
     names = {facet.column: facet.name for facet in indexed}
     columns = {facet.name: facet.column for facet in offered_facets(spec, request)}
     wanted = [(columns.get(facet), value) for facet, value in request.selections]
-    wanted += [
-        (column, operand)
-        for column, op, operand in request.filters
-        if op == ("array_has" if column in LIST_COLUMNS else "eq")
-    ]
-    return {f"{names[c]}={value}" for c, value in wanted if c in names and value is not None}
+    for column, op, operand in request.filters:
+        is_selection = op == ("array_has" if column in LIST_COLUMNS else "eq")
+        wanted.append((column, operand if is_selection else None))
+    terms = {
+        f"{names[column]}={value}" if column in names and value is not None else None
+        for column, value in wanted
+    }
+    return terms | {None} if request.where else terms
 
 
 def matching(index: DataFrame, table: str, terms: Collection[str]) -> DataFrame:
     """The bitmap of a table's puzzles that have all the terms. Only their pages are read."""
-    is_term = [F.col("term") == text for text in terms]
+    is_term = [F.col("term") == text for text in terms or [EVERY_PUZZLE]]
     sets = (F.bit_xor(F.when(test, F.col("bits")).otherwise(0)) for test in is_term)
     return (
         index.where(any_of(is_term) & F.col("subtable").isin(*SUBTABLES[table]))

@@ -7,17 +7,19 @@ import pytest
 from pyspark.sql import SparkSession
 
 from puzzleshelf.operators.skew import HOT_ROWS_SETTING
+from puzzleshelf.plans.storage import PARTITION_KEYS_SETTING
 from puzzleshelf.session import create_session
 from puzzleshelf.sources.scratch import CHECKPOINT_SETTING
 
 pytest.register_assert_rewrite("tests.helpers")
 
 # With these, small tables take the paths meant for large ones: nothing is broadcast, small keys
-# count as hot, and shuffles keep all their partitions.
+# count as hot, shuffles keep all their partitions, and published tables have several.
 LARGE_DATA_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     HOT_ROWS_SETTING: "2",
+    PARTITION_KEYS_SETTING: "2500",
 }
 
 

@@ -136,6 +136,11 @@ def test_opening_runs_no_job_and_counts_come_from_the_manifest(spark, built, as_
     assert found.heading() == "6 rows"
 
 
+def test_the_view_of_a_small_catalogue_shuffles_nothing_by_puzzle(spark, built, as_if_large):
+    plan = executed_plan(Catalogue.open(spark, built[0]).wide)
+    assert "Exchange hashpartitioning(puzzle_id" not in plan
+
+
 @pytest.fixture
 def written_plans(spark, as_if_large, monkeypatch) -> list[str]:
     """The plans of all tables that the test goes on to write, without broadcasts."""

@@ -159,6 +159,19 @@ def test_a_rare_value_is_read_once_for_count_facets_and_page(spark, original, na
     assert answers[2] and read.total < share * sum(size_of(original, n) for n in sources)
 
 
+@pytest.mark.parametrize("selections", [[], [Selection("Solver", "Host 0")]])
+def test_a_common_value_is_counted_and_paged_without_a_scan(spark, original, selections):
+    name, request = "sudoku_puzzles", BrowseRequest(selections=selections, exclude=["puzzle_id"])
+    for _ in range(2):
+        with rows_read(spark) as read:
+            found = original.browse(name, request)
+            answers = rows_of(found.count), rows_of(found.page)
+        scanned = browse.browse(original.table(name), TABLE_SPECS[name], request)
+        assert answers == (rows_of(scanned.count), rows_of(scanned.page))
+        assert read.total < 0.15 * size_of(original, name)
+        request = replace(request, after=found.next_cursor())
+
+
 def test_the_command_line_and_exports_use_the_index(spark, published, original, root, capsys):
     expected = original.table("sudoku_puzzles").where(F.array_contains("setters", "Setter 7"))
     ids = values_of(expected, "puzzle_id")
@@ -173,7 +186,7 @@ def test_the_command_line_and_exports_use_the_index(spark, published, original,
 
 @pytest.mark.parametrize("listed_keys", [0, keys.MAX_LISTED_KEYS])
 def test_the_index_leaves_what_a_scan_finds(original, monkeypatch, listed_keys):
-    monkeypatch.setattr(keys, "MAX_LISTED_KEYS", listed_keys)
+    monkeypatch.setattr("puzzleshelf.plans.catalogue.MAX_LISTED_KEYS", listed_keys)
     cases = [
         ("sudoku_puzzles", [("Solver", "Host 0")]),
         ("sudoku_puzzles", [("Solver", "Host 1"), ("Constraints", "Rule 1")]),

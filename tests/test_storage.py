@@ -12,9 +12,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
+from puzzleshelf.operators.digest_tree import differing_keys, digest_tree
 from puzzleshelf.sources import changelog, exports, scratch, versions
 from puzzleshelf.sources.changelog import ChangeLog, LoggedTable
 from puzzleshelf.sources.clustering import Clustering, write_clustered
+from puzzleshelf.sources.keys import Keys
+from puzzleshelf.sources.partitions import Partitioning, write_partitioned
 from puzzleshelf.sources.tables import table_path, write_table
 from puzzleshelf.sources.versions import VersionedFolder
 from tests.helpers import executed_plan, frame, rows_of
@@ -80,6 +83,27 @@ def test_clustered_files_cover_separate_ranges(spark, as_if_large, root):
     assert sum(bounds.max == "hot" for bounds in ranges) >= 2
 
 
+def test_among_many_buckets_a_key_is_in_one_and_values_decide_the_order(spark, root):
+    rows, buckets = spark.range(4000).selectExpr("id", "hash(id) AS tag"), Partitioning("id", 32)
+    table = write_partitioned(rows, f"{root}/full", buckets, ["id", "tag"])
+    assert rows_of(table.read_bucketed(spark)) == rows_of(rows) and table.totals.n_rows == 4000
+    [file] = table.read_near(Keys.of(spark.range(7, 8))).inputFiles()
+    stored = pq.read_table(file).to_pydict()
+    assert 7 in stored["id"] and stored["tag"] == sorted(stored["tag"])
+    assert table.read_bucketed(spark).where("id = 7").count() == 1
+    for number, partitioning in enumerate([buckets, buckets._replace(range_bits=4)]):
+        empty = write_partitioned(rows.where("id < 0"), f"{root}/{number}", partitioning, ["id"])
+        assert empty.totals == (0, 0) and empty.read_bucketed(spark).isEmpty()
+
+
+def test_a_deep_tree_of_digests_finds_what_a_full_join_finds(spark):
+    old = spark.range(-3000, 3000).selectExpr("id", "if(id = 5, NULL, '') AS cell")
+    new = spark.range(-2999, 3001).selectExpr("id", "'' AS cell").union(old.where("id = 9"))
+    trees = [digest_tree({"t": rows}, {"t": "id"}, depth) for rows, depth in ((old, 3), (new, 4))]
+    stored = map(scratch.materialize, trees)
+    assert rows_of(differing_keys(*stored, depth=3)) == [(-3000,), (5,), (9,), (3000,)]
+
+
 def test_tables_are_never_overwritten(spark, root):
     write_table(spark.range(1), root, "numbers")
     with pytest.raises(AnalysisException, match="already exists"):
