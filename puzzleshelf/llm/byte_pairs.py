@@ -6,6 +6,7 @@ distinct word once.
 
 import json
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from pathlib import Path
@@ -15,10 +16,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from puzzleshelf.llm.arrays import SLICE_BYTES, cut_bytes, slices, text_bytes
+from puzzleshelf.llm.batches import regrouped
 from puzzleshelf.llm.documents import texts_on_all_cores
 from puzzleshelf.llm.encoding import splits_at_words
 from puzzleshelf.llm.rank_arrays import Merges, pair_keys
@@ -26,6 +28,7 @@ from puzzleshelf.llm.rank_arrays import Merges, pair_keys
 # The English endings that byte-level BPE takes as words of their own, behind an apostrophe.
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 
+_BLOCK_BYTES = 4 * SLICE_BYTES
 _LETTER, _NUMBER, _SPACE, _SIGN, _ADDED = range(5)
 _ASCII_KINDS = np.array(
     [
@@ -149,25 +152,6 @@ class BytePairCodec:
         except pa.ArrowInvalid:
             return pa.array([text.decode(errors="replace") for text in texts.to_pylist()])
 
-    def encode(self, text: Column) -> Column:
-        """The ids of the whole text; none for null."""
-
-        @F.arrow_udf("array<int>")
-        def encode(texts: pa.Array) -> pa.Array:
-            parts = slices(texts, 4 * SLICE_BYTES)
-            return pa.concat_arrays([self.encode_batch(texts[rows]) for rows in parts])
-
-        return encode(F.make_valid_utf8(text.cast("string")))
-
-    def decode(self, ids: Column) -> Column:
-        """The text of a list of ids; empty for null."""
-
-        @F.arrow_udf("string")
-        def decode(lists: pa.Array) -> pa.Array:
-            return self.decode_batch(lists)
-
-        return decode(ids)
-
 
 def encode_documents(
     docs: DataFrame, codec: BytePairCodec, *, id_column: str = "doc_id", text_column: str = "text"
@@ -180,8 +164,18 @@ def encode_documents(
     Repeated rows and rows without an id are each returned. Other columns are ignored, and an empty
     table gives no rows.
     """
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = (batch[rows] for batch in batches for rows in slices(batch["text"]))
+        for block in regrouped(pieces, _BLOCK_BYTES):
+            ids = codec.encode_batch(block["text"])
+            for rows in slices(block["text"]):
+                yield pa.record_batch({"doc_id": block["doc_id"][rows], "ids": ids[rows]})
+
+    # Spark would call a scalar function again for each column that is derived from the ids.
     texts = texts_on_all_cores(docs, id_column, text_column)
-    return texts.select("doc_id", codec.encode(F.col("text")).alias("ids"))
+    valid = texts.withColumn("text", F.make_valid_utf8("text"))
+    return valid.mapInArrow(encode, "doc_id long, ids array<int>")
 
 
 def decode_documents(
@@ -195,4 +189,5 @@ def decode_documents(
     gives no rows.
     """
     rows = encoded.select(F.col(id_column).cast("long"), ids_column).toDF("doc_id", "ids")
-    return rows.withColumn("text", codec.decode(F.col("ids")))
+    decode = F.arrow_udf(lambda lists: codec.decode_batch(lists), "string")
+    return rows.withColumn("text", decode("ids"))
