@@ -10,6 +10,8 @@ from puzzleshelf.operators.sizing import shuffle_partitions
 from puzzleshelf.operators.skew import HotKeys, find_hot_keys
 from puzzleshelf.sources.scratch import materialize
 
+_PIECES_MERGED_AT_ONCE = 128
+
 
 def with_position(rows: DataFrame, order: Sequence[ColumnLike], name: str) -> DataFrame:
     """Add each row's position, from 1, in the order of the whole table.
@@ -38,7 +40,7 @@ def top_k(
     """Keep the first ``k`` rows of each group, numbered from 1 in ``place``.
 
     A group's task receives at most ``k`` rows from every other task. Spark sees to that itself up
-    to a threshold; for a larger ``k``, the groups are first thinned out in salted pieces.
+    to a threshold; for a larger ``k``, groups are first thinned out in ever fewer salted pieces.
     """
 
     def first_rows(candidates: DataFrame, partition: Sequence[ColumnLike]) -> DataFrame:
@@ -47,8 +49,10 @@ def top_k(
 
     spark = rows.sparkSession
     if k > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        salt = F.pmod(F.xxhash64(*rows.columns), shuffle_partitions(spark))
-        rows = first_rows(rows, [*groups, salt])
+        salt, pieces = F.xxhash64(*rows.columns), shuffle_partitions(spark)
+        while pieces > 1:
+            rows = first_rows(rows, [*groups, F.pmod(salt, pieces)])
+            pieces //= _PIECES_MERGED_AT_ONCE
     return first_rows(rows, groups)
 
 
