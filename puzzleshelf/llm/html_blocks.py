@@ -1,6 +1,8 @@
 """Read a page, however broken, into its tree of block elements and their texts."""
 
+import pickle
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -122,6 +124,28 @@ class Block(NamedTuple):
     only_links: bool
 
 
+class Outline(NamedTuple):
+    """The ``elements`` and text ``blocks`` of a page that are no furniture, in page order."""
+
+    elements: list[Element]
+    blocks: list[Block]
+
+    def packed(self) -> bytes:
+        """A compact form, which is much quicker to read again than the page."""
+        numbers = {element: number for number, element in enumerate(self.elements)}
+        tree = [(e.tag, e.node, numbers.get(e.parent), e.in_article, e.in_main) for e in numbers]
+        blocks = [(numbers[element], *rest) for element, *rest in self.blocks]
+        return zlib.compress(pickle.dumps((tree, blocks)), level=1)
+
+    @classmethod
+    def unpacked(cls, packed: bytes) -> "Outline":
+        (tree, blocks), elements = pickle.loads(zlib.decompress(packed)), []
+        for tag, node, number, in_article, in_main in tree:
+            parent = None if number is None else elements[number]
+            elements.append(Element(tag, node, parent, in_article=in_article, in_main=in_main))
+        return cls(elements, [Block(elements[number], *rest) for number, *rest in blocks])
+
+
 class Page:
     """The ``elements`` and the text ``blocks`` of a page, both in page order."""
 
@@ -142,6 +166,10 @@ class Page:
         self._end_block()
         self._settle_furniture()
 
+    def outline(self) -> Outline:
+        elements = [element for element in self.elements if not element.furniture]
+        return Outline(elements, [block for block in self.blocks if not block.element.furniture])
+
     def _add_text(self, text: str) -> None:
         if "&" in text:
             text = unescape(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))

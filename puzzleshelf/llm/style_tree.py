@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from puzzleshelf.llm.arrays import SLICE_BYTES, slices
-from puzzleshelf.llm.html_blocks import HEADINGS, Block, Element, Page, node_id
+from puzzleshelf.llm.html_blocks import HEADINGS, Block, Element, Outline, Page, node_id
 from puzzleshelf.operators.reshape import named, stack
 from puzzleshelf.operators.sizing import condensed, fits_broadcast, spread
 from puzzleshelf.operators.skew import lookup
@@ -242,7 +242,7 @@ def site_templates(pages: DataFrame, rule: NoiseRule = NoiseRule()) -> DataFrame
         return keep(condensed(judged.where("is_noisy OR is_story")))
 
 
-def _branches_of(page: Page, is_top: Callable[[Element], bool]) -> set[Element]:
+def _branches_of(page: Outline, is_top: Callable[[Element], bool]) -> set[Element]:
     members = set()
     for element in page.elements:
         if element.parent in members or is_top(element):
@@ -250,9 +250,9 @@ def _branches_of(page: Page, is_top: Callable[[Element], bool]) -> set[Element]:
     return members
 
 
-def _title_branch(page: Page, blocks: list[Block], stories: Collection[int]) -> set[Element]:
+def _title_branch(page: Outline, stories: Collection[int]) -> set[Element]:
     """The smallest branch around the title that holds most of the varying text on the site."""
-    titles = (block.element for block in blocks if block.element.tag == "h1")
+    titles = (block.element for block in page.blocks if block.element.tag == "h1")
     above = (wrapper for title in islice(titles, 1) for wrapper in title.parent.ancestry())
     top = next((wrapper for wrapper in above if wrapper.parent and wrapper.node in stories), None)
     return _branches_of(page, lambda element: element is top)
@@ -266,25 +266,25 @@ def _is_prose(block: Block) -> bool:
     return not block.only_links or block.element.tag == "h1"
 
 
-def _story(page: Page, blocks: list[Block], stories: Collection[int]) -> list[Block]:
+def _story(page: Outline, stories: Collection[int]) -> list[Block]:
     """The blocks that the markup calls the story, or else those of the title's branch, if any."""
+    blocks = page.blocks
     if in_article := [block for block in blocks if block.element.in_article]:
         return in_article
     in_main = [block for block in blocks if block.element.in_main]
     if 2 * _chars(in_main) > _chars(blocks) or any(block.element.tag == "h1" for block in in_main):
         return in_main
-    branch = _title_branch(page, blocks, stories)
+    branch = _title_branch(page, stories)
     return [block for block in blocks if block.element in branch and _is_prose(block)]
 
 
-def _main_blocks(page: Page, noisy: Collection[int], stories: Collection[int]) -> list[Block]:
+def _main_blocks(page: Outline, noisy: Collection[int], stories: Collection[int]) -> list[Block]:
     """The page's story, or failing that all its prose, less the noisy branches."""
-    blocks = [block for block in page.blocks if not block.element.furniture]
-    if not (story := _story(page, blocks, stories)):
+    if not (story := _story(page, stories)):
         template = _branches_of(page, lambda element: element.node in noisy)
         return [
             block
-            for block in filter(_is_prose, blocks)
+            for block in filter(_is_prose, page.blocks)
             if block.element not in template and node_id(_TEXT, block.element.node) not in noisy
         ]
     # A heading or a line that all stories share is still theirs; only a box of text is template.
@@ -297,12 +297,12 @@ def _main_blocks(page: Page, noisy: Collection[int], stories: Collection[int]) -
     return rest if _chars(rest) >= (1 - _MAX_BOXED_SHARE) * _chars(story) else story
 
 
-def _main_text(page: Page, noisy: Collection[int], stories: Collection[int]) -> str:
+def _main_text(page: Outline, noisy: Collection[int], stories: Collection[int]) -> str:
     return "\n\n".join(block.text for block in _main_blocks(page, noisy, stories))
 
 
-def _parse(htmls: pa.Array, sites: pa.Array) -> Iterator[Page]:
-    return (Page(html.as_py(), site.as_py() or 0) for html, site in zip(htmls, sites))
+def _parse(htmls: pa.Array, sites: pa.Array) -> Iterator[Outline]:
+    return (Page(html.as_py(), site.as_py() or 0).outline() for html, site in zip(htmls, sites))
 
 
 def _texts_by_broadcast(pages: DataFrame, templates: DataFrame) -> DataFrame:
@@ -321,28 +321,28 @@ def _texts_by_broadcast(pages: DataFrame, templates: DataFrame) -> DataFrame:
 
 
 def _texts_by_join(pages: DataFrame, templates: DataFrame) -> DataFrame:
-    """Join the verdicts by site and node, so that a page meets only those on its own nodes."""
-
-    @F.arrow_udf("array<long>")
-    def nodes_of(htmls: pa.Array, sites: pa.Array) -> pa.Array:
-        nodes = (
-            {element.node for element in page.elements}
-            | {node_id(_TEXT, block.element.node) for block in page.blocks}
-            for page in _parse(htmls, sites)
-        )
-        return pa.array(map(list, nodes), pa.list_(pa.int64()), size=len(htmls))
+    """Store the pages' outlines, and join to each only the verdicts on its own nodes."""
+
+    @F.arrow_udf("struct<outline: binary, nodes: array<long>>")
+    def outline(htmls: pa.Array, sites: pa.Array) -> pa.Array:
+        packed, nodes = [], []
+        for page in _parse(htmls, sites):
+            leaves = {node_id(_TEXT, block.element.node) for block in page.blocks}
+            nodes.append(list(leaves.union(element.node for element in page.elements)))
+            packed.append(page.packed())
+        fields = [pa.array(packed, pa.binary()), pa.array(nodes, pa.list_(pa.int64()))]
+        return pa.StructArray.from_arrays(fields, ["outline", "nodes"])
 
     @F.arrow_udf("string")
-    def main_text(htmls: pa.Array, sites: pa.Array, noisy: pa.Array, stories: pa.Array) -> pa.Array:
+    def main_text(packed: pa.Array, noisy: pa.Array, stories: pa.Array) -> pa.Array:
         node_sets = ((set(nodes.as_py() or ()) for nodes in lists) for lists in (noisy, stories))
-        texts = map(_main_text, _parse(htmls, sites), *node_sets)
-        return pa.array(texts, pa.string(), size=len(htmls))
+        texts = map(_main_text, (Outline.unpacked(page.as_py()) for page in packed), *node_sets)
+        return pa.array(texts, pa.string(), size=len(packed))
 
-    # Pages whose keys collide only get verdicts on further nodes, which they never look up.
-    keyed = pages.withColumn("key", F.xxhash64("page_id", "site", "html"))
-    hosted = keyed.dropna(subset="site")
-    listed = materialize(hosted.select("key", "site", nodes_of("html", "site").alias("nodes")))
-    nodes = listed.select("key", "site", F.explode("nodes").alias("node"))
+    parsed = pages.withColumn("parsed", outline("html", "site"))
+    key = F.monotonically_increasing_id().alias("key")
+    keyed = materialize(parsed.select(key, "page_id", "url", "site", "parsed.*"))
+    nodes = keyed.dropna(subset="site").select("key", "site", F.explode("nodes").alias("node"))
     verdicts = (
         lookup(nodes, templates, _NODE_KEY, spread_by=["key"])
         .groupBy("key")
@@ -352,7 +352,7 @@ def _texts_by_join(pages: DataFrame, templates: DataFrame) -> DataFrame:
         )
     )
     judged = keyed.join(verdicts.hint("merge"), "key", "left")
-    return judged.withColumn("text", main_text("html", "site", "noisy", "stories"))
+    return judged.withColumn("text", main_text("outline", "noisy", "stories"))
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:

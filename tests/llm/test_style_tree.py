@@ -74,7 +74,10 @@ def nameless_page(number: int, host: str) -> tuple[tuple, str]:
     return (number, f"https://user@{host}:80/{number}", html), "\n\n".join(story)
 
 
-def test_lone_and_odd_pages(spark):
+@pytest.mark.parametrize("is_large", [False, True])
+def test_lone_and_odd_pages(spark, request, is_large):
+    if is_large:
+        request.getfixturevalue("as_if_large")
     rows = [(i, f"http://host{i}.example/", html) for i, (html, _) in enumerate(LONE_PAGES)]
     expected = [(*row[:2], text, len(text)) for row, (_, text) in zip(rows, LONE_PAGES)]
     odd = [(None, None), (50, "no url"), *[(51, "http://copies.example/")] * 20]
