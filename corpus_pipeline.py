@@ -9,7 +9,6 @@ Arrow batches for whoever writes its result; ``run`` restores it.
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from puzzleshelf.llm import queries
 from puzzleshelf.llm.batches import limit_python_batches, small_batches
@@ -18,13 +17,7 @@ from puzzleshelf.llm.decontamination import drop_contaminated
 from puzzleshelf.llm.language import fit_language_model, keep_languages
 from puzzleshelf.llm.simhash import drop_near_copies
 from puzzleshelf.llm.token_store import TokenStore, with_checksums
-from puzzleshelf.operators.sizing import is_plain_scan
-from puzzleshelf.sources.scratch import (
-    materialize,
-    new_folder,
-    short_lived_folder,
-    short_lived_steps,
-)
+from puzzleshelf.sources.scratch import new_folder, short_lived_folder, short_lived_steps
 from puzzleshelf.sources.tables import write_table
 
 
@@ -71,11 +64,8 @@ def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     document that was drawn twice has two places. Rows that are not stored yet are stored first.
     Null text is just the end id.
     """
-    docs = docs if is_plain_scan(docs) else materialize(docs)
-    file, split = F.input_file_name(), F.input_file_block_start()
-    stored_order = (F.length(file), file, split, F.monotonically_increasing_id())
     store, tokenizer = TokenStore(spark, new_folder(spark, "tokens")), queries.tokenizer_file()
-    store.write(docs, tokenizer, end_id=queries.END_OF_DOCUMENT_ID, order=stored_order)
+    store.write(docs, tokenizer, end_id=queries.END_OF_DOCUMENT_ID, order="stored")
     return with_checksums(store.documents())
 
 

@@ -1,6 +1,6 @@
 """Store a corpus as token ids in Parquet list columns, laid out for selective reads.
 
-``tokens`` has one file per shard, a row per document and the shards in stream order. A row knows
+``tokens`` has a row per document, in shards that are numbered in stream order. A row knows
 its ``offset`` within its shard, and ``shards`` knows where each shard starts. So the ids are
 written in one pass, and a range of the stream still becomes a filter on two sorted columns.
 """
@@ -16,20 +16,21 @@ from typing import Literal
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from puzzleshelf.functions import ColumnLike
+from puzzleshelf.llm.arrays import opens_run, over_runs
 from puzzleshelf.llm.batches import release_memory, small_batches
 from puzzleshelf.llm.encoding import Encoder
 from puzzleshelf.operators.reshape import named
-from puzzleshelf.operators.sizing import input_bytes
+from puzzleshelf.operators.sizing import input_bytes, is_plain_scan
 from puzzleshelf.sources.scratch import materialize
 
-_TOKENS = "doc_id long, shard int, offset long, n_tokens long, ids array<int>"
-_SHARDS = "shard int, shard_start long, shard_end long"
+_TOKENS = "doc_id long, shard long, offset long, n_tokens long, ids array<int>"
+_SHARDS = "shard long, shard_start long, shard_end long"
 _BATCHES_PER_RELEASE = 16
+_FILE_SIZE_BITS = 40
 
 
 @dataclass(frozen=True)
@@ -115,13 +116,16 @@ class TokenStore:
         tokenizer_file: str,
         *,
         end_id: int,
-        order: Sequence[ColumnLike] = (),
+        order: Sequence[ColumnLike] | Literal["stored"] = (),
         layout: Layout = Layout(),
         id_column: str = "doc_id",
         text_column: str = "text",
     ) -> None:
         """Encode every whole text, append ``end_id``, and store them in ``order``, then by id.
 
+        The order "stored" is that of the files which hold ``docs`` and of the rows in them. It
+        takes no shuffle; rows that are not a plain scan of files are stored first.
+
         The folder must be new, and can be read once ``shards`` is written. Null text is just the
         end id. Missing ids come first, equal ids are ordered by text, and a repeated row is stored
         each time. Other columns are ignored, and an empty table gives an empty store.
@@ -136,13 +140,12 @@ class TokenStore:
             release_memory()
 
         doc_id, text = F.col(id_column).cast("long"), F.col(text_column).cast("string")
-        texts = docs.select(*named(place=F.struct(*order, doc_id), doc_id=doc_id, text=text))
-        tokens = (
-            texts.repartitionByRange(_shard_count(texts, layout), "place")
-            .sortWithinPartitions("place", "text")
-            .drop("place")
-            .mapInArrow(encode_shard, _TOKENS)
-        )
+        columns = named(doc_id=doc_id, text=text)
+        if order == "stored":
+            texts = _stored_shards(docs, columns, layout)
+        else:
+            texts = _sorted_shards(docs, columns, F.struct(*order, doc_id), layout)
+        tokens = texts.mapInArrow(encode_shard, _TOKENS)
         with small_batches(self.spark):
             tokens.write.options(**layout.options()).parquet(f"{self.folder}/tokens")
         end = F.sum("size").over(Window.orderBy("shard"))
@@ -151,23 +154,52 @@ class TokenStore:
         shards.write.parquet(f"{self.folder}/shards")
 
 
+def _sorted_shards(
+    docs: DataFrame, columns: Sequence[Column], place: Column, layout: Layout
+) -> DataFrame:
+    texts = docs.select(place.alias("place"), *columns)
+    return (
+        texts.repartitionByRange(_shard_count(texts, layout), "place")
+        .sortWithinPartitions("place", "text")
+        .select(F.spark_partition_id().cast("long").alias("shard"), "doc_id", "text")
+    )
+
+
+def _stored_shards(docs: DataFrame, columns: Sequence[Column], layout: Layout) -> DataFrame:
+    """Each split of a file is a shard, numbered by the file's place and its own place in that."""
+    docs = docs if is_plain_scan(docs) else materialize(docs)
+    source = named(file=F.input_file_name(), split=F.input_file_block_start())
+    texts = docs.select(*source, *columns)
+    # Spark holds the list of files anyway. Longer names have higher part numbers.
+    names = (row.file for row in texts.select("file").distinct().collect())
+    files = pa.array(sorted(names, key=lambda name: (len(name), name)), pa.string())
+    firsts = pa.table({"file": files, "first": np.arange(len(files)) << _FILE_SIZE_BITS})
+    return (
+        texts.join(F.broadcast(docs.sparkSession.createDataFrame(firsts)), "file")
+        .selectExpr("first + split AS shard", "doc_id", "text")
+        .coalesce(_shard_count(texts, layout))
+    )
+
+
 def _encoded(
     batches: Iterator[pa.RecordBatch], definition: str, end_id: int
 ) -> Iterator[pa.RecordBatch]:
-    """The rows of the shard that this task writes."""
-    encoder, shard, offset = None, TaskContext.get().partitionId(), 0
-    for number, batch in enumerate(batches):
+    """The rows of the shards that this task writes, one shard after the other."""
+    encoder, last_shard, last_end = None, -1, 0
+    for number, batch in enumerate(filter(len, batches)):
         encoder = encoder or Encoder(definition)
         if number % _BATCHES_PER_RELEASE == 0:
             release_memory()
-        ids = encoder.encode(batch["text"], end_id)
-        bounds = offset + ids.offsets.to_numpy().astype(np.int64)
-        offset = bounds[-1]
+        ids, shards = encoder.encode(batch["text"], end_id), batch["shard"].to_numpy()
+        bounds = ids.offsets.to_numpy().astype(np.int64)
+        offsets = bounds[:-1] - over_runs(np.minimum, bounds[:-1], opens_run(shards))
+        offsets[shards == last_shard] += last_end
+        last_shard, last_end = shards[-1], offsets[-1] + len(ids[-1])
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
-                "shard": np.full(len(ids), shard, np.int32),
-                "offset": bounds[:-1],
+                "shard": shards,
+                "offset": offsets,
                 "n_tokens": np.diff(bounds),
                 "ids": ids,
             }

@@ -11,10 +11,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from puzzleshelf.llm import queries
+from puzzleshelf.llm import queries, token_store
 from puzzleshelf.llm.encoding import Encoder
 from puzzleshelf.llm.token_store import Layout, TokenStore
-from tests.helpers import executed_plan, rows_of
+from tests.helpers import arrow_table, executed_plan, rows_of
 from tests.llm.corpora import documents, prose
 
 END = 2
@@ -83,6 +83,25 @@ def test_selective_reads(spark, root, configure):
     assert "EqualTo(doc_id,7)" in plan and "ids:" not in plan
 
 
+def test_the_stored_order_is_kept_across_splits_without_a_shuffle(spark, root, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "0"})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    rows, folder = [(-i % 97, prose(i, 10 + i % 30)) for i in range(600)], tmp_path / "docs"
+    folder.mkdir()
+    for name, some in (("9", rows[:50]), ("10", rows[50:400]), ("11", rows[400:])):
+        table = arrow_table("doc_id bigint, text string", some)
+        pq.write_table(table, folder / f"part-{name}.parquet", row_group_size=20)
+    docs, store = spark.read.parquet(str(folder)), TokenStore(spark, root)
+    store.write(docs, queries.tokenizer_file(), end_id=END, order="stored")
+    ids = [plain_ids(text) for _, text in rows]
+    starts = accumulate(map(len, ids), initial=0)
+    assert rows_of(store.documents(), "start", "ids") == list(zip(starts, ids))
+    pieces = rows_of(store.token_range(5000, 9000), "start", "ids")
+    assert sum((some for _, some in pieces), []) == sum(ids, [])[5000:9000]
+    plan = executed_plan(token_store._stored_shards(docs, docs.columns, Layout()))
+    assert docs.rdd.getNumPartitions() > 8 and " Exchange" not in plan
+
+
 def test_an_empty_table(spark, root):
     assert rows_of(stored(spark, root, []).documents()) == []
 
