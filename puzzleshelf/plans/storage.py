@@ -186,15 +186,14 @@ def seal(spark: SparkSession, folder: str, contents: Contents) -> DataFrame:
     return manifest.read(spark)
 
 
-def _evaluate_view(base: BaseTables, scope: Sequence[str] = ()) -> tuple[DataFrame, HotKeys]:
-    hot_videos = find_hot_keys(base.puzzle, [*scope, "video_id"])
-    return materialize(wide_view(base, scope, hot_videos)), hot_videos
+def _hot_videos(base: BaseTables, scope: Sequence[str] = ()) -> HotKeys:
+    return find_hot_keys(base.puzzle, [*scope, "video_id"])
 
 
 def write_catalogue(base: BaseTables, folder: str) -> DataFrame:
     """Fill a new version with a whole catalogue, and return its manifest as stored."""
     spark = base.puzzle.sparkSession
-    n_keys = count_keys(base)
+    n_keys, hot_videos = run_together(spark, [partial(f, base) for f in (count_keys, _hot_videos)])
     layouts, depth = partitionings(spark, n_keys), tree_depth(n_keys)
 
     def write_side(name: str, listed: DataFrame) -> StoredTable:
@@ -202,7 +201,7 @@ def write_catalogue(base: BaseTables, folder: str) -> DataFrame:
         return store(rows, folder, name, SIDE_LAYOUTS[name])
 
     def write_derived() -> Contents:
-        wide, hot_videos = _evaluate_view(base)
+        wide = materialize(wide_view(base, hot_videos=hot_videos))
         listed = in_subtables(wide)
         steps = [
             partial(run_named, spark, {n: partial(write_side, n, listed) for n in SIDE_LAYOUTS}),
@@ -239,8 +238,8 @@ def write_sheet_catalogues(base: BaseTables, folder: str, sheets: DataFrame) ->
         return store(_manifest(totals, scope), folder, MANIFEST)
 
     def write_derived() -> Contents:
-        wide, hot_videos = _evaluate_view(base, scope)
-        categories = category_tables(wide, scope)
+        hot_videos = _hot_videos(base, scope)
+        categories = category_tables(materialize(wide_view(base, scope, hot_videos)), scope)
         manifest = {MANIFEST: partial(write_manifest, base.by_name() | categories)}
         return Contents(run_named(spark, manifest | writes(categories)), hot_videos, scope)
 
