@@ -10,12 +10,15 @@ from collections.abc import Callable, Collection, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from puzzleshelf.functions.json_text import digest
 from puzzleshelf.llm.arrays import SLICE_BYTES, slices
+from puzzleshelf.llm.bit_filter import BitFilter
 from puzzleshelf.llm.html_blocks import HEADINGS, Block, Element, Outline, Page, node_id
 from puzzleshelf.operators.reshape import named, stack
 from puzzleshelf.operators.sizing import condensed, fits_broadcast, spread
@@ -31,6 +34,7 @@ _TEXT = "#text"
 _MAX_BOXED_SHARE = 0.2
 # Sites with a tree this deep are summed up apart, so that the others need not take as many steps.
 _DEEP_TREE = 32
+_FILTER_BITS_PER_NODE = 1024
 
 _NODE = {
     "site": pa.int64(),
@@ -321,14 +325,20 @@ def _texts_by_broadcast(pages: DataFrame, templates: DataFrame) -> DataFrame:
 
 
 def _texts_by_join(pages: DataFrame, templates: DataFrame) -> DataFrame:
-    """Store the pages' outlines, and join to each only the verdicts on its own nodes."""
+    """Store the pages' outlines, and join to each only the verdicts on its own layout.
+
+    A layout is the set of a page's nodes that may have a verdict. Most pages of a site share one
+    with many others, so nodes are shuffled once for each layout instead of each page.
+    """
+    has_verdict = BitFilter(templates, "node", _FILTER_BITS_PER_NODE)
 
     @F.arrow_udf("struct<outline: binary, nodes: array<long>>")
     def outline(htmls: pa.Array, sites: pa.Array) -> pa.Array:
         packed, nodes = [], []
         for page in _parse(htmls, sites):
             leaves = {node_id(_TEXT, block.element.node) for block in page.blocks}
-            nodes.append(list(leaves.union(element.node for element in page.elements)))
+            own = np.fromiter(leaves.union(element.node for element in page.elements), np.int64)
+            nodes.append(np.sort(own[has_verdict.holds(own)]))
             packed.append(page.packed())
         fields = [pa.array(packed, pa.binary()), pa.array(nodes, pa.list_(pa.int64()))]
         return pa.StructArray.from_arrays(fields, ["outline", "nodes"])
@@ -341,17 +351,19 @@ def _texts_by_join(pages: DataFrame, templates: DataFrame) -> DataFrame:
 
     parsed = pages.withColumn("parsed", outline("html", "site"))
     key = F.monotonically_increasing_id().alias("key")
-    keyed = materialize(parsed.select(key, "page_id", "url", "site", "parsed.*"))
-    nodes = keyed.dropna(subset="site").select("key", "site", F.explode("nodes").alias("node"))
+    stored = materialize(parsed.select(key, "page_id", "url", "site", "parsed.*"))
+    keyed = stored.withColumn("layout", digest(F.struct("site", "nodes")))
+    layouts = keyed.dropna(subset="site").select("layout", "site", "nodes").distinct()
+    nodes = materialize(condensed(layouts)).selectExpr("layout", "site", "explode(nodes) AS node")
     verdicts = (
-        lookup(nodes, templates, _NODE_KEY, spread_by=["key"])
-        .groupBy("key")
+        lookup(nodes, templates, _NODE_KEY, spread_by=["layout"])
+        .groupBy("layout")
         .agg(
             F.expr("collect_set(node) FILTER (WHERE is_noisy) AS noisy"),
             F.expr("collect_set(node) FILTER (WHERE is_story) AS stories"),
         )
     )
-    judged = keyed.join(verdicts.hint("merge"), "key", "left")
+    judged = lookup(keyed, materialize(condensed(verdicts)), ["layout"], "left", spread_by=["key"])
     return judged.withColumn("text", main_text("outline", "noisy", "stories"))
 
 

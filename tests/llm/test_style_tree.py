@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from puzzleshelf.llm import queries, style_tree
 from puzzleshelf.llm.style_tree import extract_main_text, site_templates
-from tests.helpers import frame, rows_of, values_of
+from puzzleshelf.operators.skew import lookup
+from tests.helpers import executed_plan, frame, rows_of, values_of
 from tests.llm.corpora import in_order, prose, with_clashing_columns
 
 # Each page, made up for the tests, is alone on its host; beside it stands its main text.
@@ -106,6 +107,22 @@ def test_a_small_section_of_a_large_host_loses_its_template(spark, request, is_l
     assert rows_of(found, "page_id", "text") == in_order((row[0], story) for row, story in built)
 
 
+def test_verdicts_are_gathered_once_for_each_layout(spark, as_if_large, monkeypatch):
+    built = [nameless_page(number, "hot.example") for number in range(300)]
+    crawl, joined_rows = pages(spark, [row for row, _ in built]), {}
+    templates = site_templates(crawl)
+
+    def counting_lookup(rows, parent, on, *args, **options):
+        joined_rows[on[-1]] = rows.count()
+        return lookup(rows, parent, on, *args, **options)
+
+    monkeypatch.setattr(style_tree, "lookup", counting_lookup)
+    found = extract_main_text(crawl, templates)
+    assert rows_of(found, "page_id", "text") == [(row[0], story) for row, story in built]
+    assert joined_rows["node"] <= 3 * templates.count() < joined_rows["layout"] == len(built)
+    assert "_piece" in executed_plan(found)
+
+
 def test_a_template_is_found_at_any_depth(spark):
     built = [nameless_page(number, "deep.example") for number in range(4)]
     rows = [(number, url, "<div>" * 300 + html) for (number, url, html), _ in built]
