@@ -7,6 +7,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
+from io import BytesIO
 from typing import NamedTuple
 
 from xxhash import xxh64_intdigest
@@ -134,16 +135,25 @@ class Outline(NamedTuple):
         """A compact form, which is much quicker to read again than the page."""
         numbers = {element: number for number, element in enumerate(self.elements)}
         tree = [(e.tag, e.node, numbers.get(e.parent), e.in_article, e.in_main) for e in numbers]
-        blocks = [(numbers[element], *rest) for element, *rest in self.blocks]
-        return zlib.compress(pickle.dumps((tree, blocks)), level=1)
+        texts = [block.text.encode() for block in self.blocks]
+        places = [(numbers[b.element], len(t), b.only_links) for b, t in zip(self.blocks, texts)]
+        # The tree's hashes and the prose each compress better with a code of their own.
+        packer = zlib.compressobj()
+        head = packer.compress(pickle.dumps((tree, places))) + packer.flush(zlib.Z_BLOCK)
+        return head + packer.compress(b"".join(texts)) + packer.flush()
 
     @classmethod
     def unpacked(cls, packed: bytes) -> "Outline":
-        (tree, blocks), elements = pickle.loads(zlib.decompress(packed)), []
+        stream = BytesIO(zlib.decompress(packed))
+        (tree, places), elements = pickle.load(stream), []
         for tag, node, number, in_article, in_main in tree:
             parent = None if number is None else elements[number]
             elements.append(Element(tag, node, parent, in_article=in_article, in_main=in_main))
-        return cls(elements, [Block(elements[number], *rest) for number, *rest in blocks])
+        blocks = [
+            Block(elements[number], stream.read(size).decode(), only_links)
+            for number, size, only_links in places
+        ]
+        return cls(elements, blocks)
 
 
 class Page:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from puzzleshelf.llm import queries, style_tree
+from puzzleshelf.llm.html_blocks import Outline, Page
 from puzzleshelf.llm.style_tree import extract_main_text, site_templates
 from puzzleshelf.operators.skew import lookup
 from tests.helpers import executed_plan, frame, rows_of, values_of
@@ -123,6 +124,16 @@ def test_verdicts_are_gathered_once_for_each_layout(spark, as_if_large, monkeypa
     assert "_piece" in executed_plan(found)
 
 
+def test_outlines_survive_being_packed():
+    def plain(outline: Outline) -> list[tuple]:
+        tree = [(e.tag, e.node, e.parent and e.parent.node, e.in_main) for e in outline.elements]
+        return tree + [(element.node, *rest) for element, *rest in outline.blocks]
+
+    for html in ["<p>Grüße 🧩<p><a href=/>日本</a><p>end", *(html or "" for html, _ in LONE_PAGES)]:
+        outline = Page(html, -7).outline()
+        assert plain(Outline.unpacked(outline.packed())) == plain(outline)
+
+
 def test_a_template_is_found_at_any_depth(spark):
     built = [nameless_page(number, "deep.example") for number in range(4)]
     rows = [(number, url, "<div>" * 300 + html) for (number, url, html), _ in built]
