@@ -50,6 +50,15 @@ def fingerprint(text: Column, shingle_words: int) -> Column:
     return fingerprints(text.cast("binary"))
 
 
+def _shuffled(rows: DataFrame) -> DataFrame:
+    """Keep both sides of the next join from being broadcast.
+
+    Spark takes exploded rows to be as few as those they came from, so it would gather dozens of
+    rows per fingerprint in one process for as long as the fingerprints alone look small.
+    """
+    return rows.hint("merge")
+
+
 def _segments(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """A row for each segment of each fingerprint: its ``first`` and ``last`` bit and ``value``."""
     count = max_distance // 2 + 1
@@ -65,27 +74,24 @@ def _segments(fingerprints: DataFrame, max_distance: int) -> DataFrame:
 def _matching_values(segments: DataFrame, crowd: int) -> DataFrame:
     """Pairs of a segment's values, ``low`` and ``high``, that are equal or one bit apart.
 
-    Only distinct values are indexed, so a variant is shared by two rows at most. A pair is
-    ``crowded`` if more than ``crowd`` fingerprints have one of its values.
+    Only distinct values are indexed, so a variant is shared by two rows at most. A value with the
+    wildcard bit clear is that variant itself, so only set bits are listed. A pair is ``crowded`` if
+    more than ``crowd`` fingerprints have one of its values.
     """
     values = segments.groupBy("first", "last", "value").count()
-    variants = values.select(
-        "first",
-        "value",
-        (F.col("count") > crowd).alias("crowded"),
-        F.explode(F.sequence("first", "last")).alias("wildcard"),
-    ).withColumn("variant", F.expr("value & ~shiftleft(1L, wildcard)"))
-    signature = ["variant", "wildcard", "first"]
-    clear = variants.where("value = variant").select(*signature, *named(low_crowded="crowded"))
-    set_ = variants.where("value <> variant").select(*signature, *named(high_crowded="crowded"))
-    one_apart = clear.join(set_, signature).selectExpr(
-        "first",
-        "variant AS low",
-        "variant | shiftleft(1L, wildcard) AS high",
-        "low_crowded OR high_crowded AS crowded",
+    is_crowded = F.col("count") > crowd
+    variants = (
+        values.withColumn("wildcard", F.explode(F.sequence("first", "last")))
+        .where("getbit(value, wildcard) = 1")
+        .withColumn("low", F.expr("value & ~shiftleft(1L, wildcard)"))
+        .select("first", "low", *named(high="value", high_crowded=is_crowded))
+    )
+    clear = values.select("first", *named(low="value", low_crowded=is_crowded))
+    one_apart = variants.join(_shuffled(clear), ["first", "low"]).selectExpr(
+        "first", "low", "high", "low_crowded OR high_crowded AS crowded"
     )
     equal = values.where("count > 1").select(
-        "first", *named(low="value", high="value", crowded=F.col("count") > crowd)
+        "first", *named(low="value", high="value", crowded=is_crowded)
     )
     return one_apart.unionByName(equal)
 
@@ -108,7 +114,8 @@ def _links_through_midpoints(fingerprints: DataFrame, max_distance: int) -> Data
         near = _one_bit_further(near.distinct())
     far = _one_bit_further(near) if max_distance % 2 else near
     hubs = near.groupBy("midpoint").agg(F.min("fingerprint").alias("dst"))
-    return far.join(hubs, "midpoint").select(*named(src="fingerprint"), "dst").where("src <> dst")
+    links = far.join(_shuffled(hubs), "midpoint")
+    return links.select(*named(src="fingerprint"), "dst").where("src <> dst")
 
 
 def close_links(fingerprints: DataFrame, max_distance: int, crowd: int = 32) -> DataFrame:
@@ -131,8 +138,8 @@ def close_links(fingerprints: DataFrame, max_distance: int, crowd: int = 32) ->
     lows = candidates.select("first", *named(low="value", src="fingerprint"))
     highs = candidates.select("first", *named(high="value", dst="fingerprint"))
     verified = (
-        sparse.join(lows, ["first", "low"])
-        .join(highs, ["first", "high"])
+        sparse.join(_shuffled(lows), ["first", "low"])
+        .join(_shuffled(highs), ["first", "high"])
         .where(f"(low <> high OR src < dst) AND bit_count(src ^ dst) <= {max_distance}")
         .select("src", "dst")
     )

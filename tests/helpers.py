@@ -177,3 +177,25 @@ def rows_read(spark: SparkSession) -> Iterator[SimpleNamespace]:
     known = filter(context.statusTracker().getStageInfo, stages)
     read.total = sum(inner.statusStore().lastStageAttempt(stage).inputRecords() for stage in known)
     assert read.total > 0
+
+
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[SimpleNamespace]:
+    """Afterwards: the block's ``shuffled_rows`` and ``shuffled_bytes``, and its ``largest_result``.
+
+    That is the most bytes that the tasks of one stage have returned, as they do for a broadcast.
+    """
+    context, tag, work = spark.sparkContext, uuid.uuid4().hex, SimpleNamespace()
+    context.addJobTag(tag)
+    try:
+        yield work
+    finally:
+        context.removeJobTag(tag)
+    inner = context._jsc.sc()
+    inner.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, inner.statusTracker().getJobIdsForTag(tag))
+    known = filter(context.statusTracker().getStageInfo, {s for job in jobs for s in job.stageIds})
+    stages = list(map(inner.statusStore().lastStageAttempt, known))
+    work.shuffled_rows = sum(stage.shuffleWriteRecords() for stage in stages)
+    work.shuffled_bytes = sum(stage.shuffleWriteBytes() for stage in stages)
+    work.largest_result = max(stage.resultSize() for stage in stages)

@@ -7,7 +7,7 @@ from xxhash import xxh64_intdigest
 
 from puzzleshelf.llm import queries
 from puzzleshelf.llm.simhash import close_links, drop_near_copies, near_copies, simhash
-from tests.helpers import frame, rows_of
+from tests.helpers import frame, rows_of, work_done
 from tests.llm.corpora import documents, prose
 
 MASK = 2**64 - 1
@@ -85,6 +85,16 @@ def test_one_whole_row_of_each_group_stays(spark, as_if_large):
     ]
 
 
+def unlike_texts(spark, n: int):
+    return spark.range(n).selectExpr("id AS doc_id", "'text number ' || id AS text")
+
+
+def test_dropping_copies_does_not_gather_the_variants_of_all_fingerprints(spark):
+    with work_done(spark) as work:
+        assert drop_near_copies(unlike_texts(spark, 20_000)).count() == 20_000
+    assert work.largest_result < 1_500_000
+
+
 def test_an_empty_table(spark):
     assert rows_of(near_copies(documents(spark, []))) == []
 
