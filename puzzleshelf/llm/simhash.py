@@ -158,8 +158,11 @@ def _with_keepers(texts: DataFrame, shingle_words: int, max_distance: int) -> Da
     labels = connected_components(close_links(distinct, max_distance)).toDF("fingerprint", "label")
     linked = lookup(rows, labels, ["fingerprint"], "left", spread_by=["key"])
     members = materialize(condensed(linked.withColumn("label", F.coalesce("label", "fingerprint"))))
-    keepers = members.groupBy("label").agg(F.min("key").alias("keeper"))
-    return lookup(members, keepers, ["label"], spread_by=["key"])
+    groups = members.groupBy("label").agg(*named(keeper=F.min("key"), n_rows=F.count("*")))
+    # Most rows are alone in their group, and need no entry in a table that may be broadcast.
+    keepers = materialize(condensed(groups.where("n_rows > 1").drop("n_rows")))
+    found = lookup(members, keepers, ["label"], "left", spread_by=["key"])
+    return found.withColumn("keeper", F.coalesce("keeper", "key"))
 
 
 def near_copies(

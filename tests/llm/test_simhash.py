@@ -95,6 +95,13 @@ def test_dropping_copies_does_not_gather_the_variants_of_all_fingerprints(spark)
     assert work.largest_result < 1_500_000
 
 
+def test_documents_without_copies_are_not_gathered_to_name_their_groups(spark):
+    with work_done(spark) as work:
+        groups = near_copies(unlike_texts(spark, 50_000))
+        assert groups.where("doc_id = component_id").count() == 50_000
+    assert work.largest_result < 600_000
+
+
 def test_an_empty_table(spark):
     assert rows_of(near_copies(documents(spark, []))) == []
 
