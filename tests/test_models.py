@@ -1,5 +1,7 @@
 """Models on tiny, lopsided catalogues, and what they must not depend on."""
 
+import math
+import random
 from dataclasses import replace
 from datetime import date
 
@@ -9,7 +11,7 @@ from puzzleshelf.models import classifiers, styles, tagging, video_length
 from puzzleshelf.models.name_matching import merge_proposals
 from puzzleshelf.sources.tables import table_path
 from puzzleshelf.sources.versions import VersionedFolder
-from tests.helpers import base_tables, frame, puzzle, rows_of, video
+from tests.helpers import base_tables, frame, puzzle, rows_of, video, work_done
 
 CUTOFF = date(2025, 1, 1)
 
@@ -73,6 +75,48 @@ def test_tags_follow_the_training_evidence_alone(spark, root, copies, first, sec
     ]
 
 
+def tags_by_model(spark, cues: dict, rates: dict, strengths: dict) -> list[tuple]:
+    """The suggestions of a model with these tables, checked against scoring every constraint."""
+    links = [(cue, [(s, rates[s], x) for s, x in own.items()]) for cue, own in strengths.items()]
+    link = "struct<subtype: string, base_rate: double, strength: double>"
+    suggested = tagging._suggest(
+        frame(spark, "puzzle_id bigint, cues array<string>", cues.items()),
+        frame(spark, "subtype string, base_rate double", rates.items()),
+        frame(spark, f"cue string, links array<{link}>", links),
+    )
+
+    def best(own: list[str]) -> list[str]:
+        def absence(subtype: str) -> float:
+            misses = (1 - strengths.get(cue, {}).get(subtype, 0) for cue in own)
+            return round((1 - rates[subtype]) * math.prod(misses), 12)
+
+        return sorted(sorted(rates), key=absence)[:5]
+
+    found = rows_of(suggested)
+    assert found == [(n, *entry) for n, own in cues.items() for entry in enumerate(best(own), 1)]
+    return found
+
+
+def test_weak_links_to_every_tag_are_not_shuffled_for_each_puzzle(spark):
+    rates = {f"Tag {n}": 0.3 / n for n in range(1, 1001)}
+    strengths = {"the": {tag: 1e-6 * n for n, tag in enumerate(rates, 1)}, "kite": {"Tag 900": 0.5}}
+    cues = {n: ["the", "kite"][: 1 + n % 2] for n in range(300)}
+    with work_done(spark) as work:
+        tags_by_model(spark, cues, rates, strengths)
+    assert work.shuffled_rows < len(cues) * len(rates) / 10
+
+
+def test_a_tag_that_no_cue_puts_first_can_win_by_all_of_them(spark, as_if_large):
+    draw, rates = random.Random(0), {f"Tag {n}": 0.01 for n in range(400)}
+    strengths = {
+        f"cue {c}": {f"Tag {n}": draw.uniform(0.1, 0.2) for n in range(20 * c, 20 * c + 20)}
+        | {"Tag 399": 0.09}
+        for c in range(6)
+    }
+    cues = {1: list(strengths), 2: [], 3: ["unknown"], 4: ["cue 0", "cue 0", "cue 1"]}
+    assert (1, 1, "Tag 399") in tags_by_model(spark, cues, rates, strengths)
+
+
 def test_fewer_tastes_than_styles(spark, root):
     uses = [("Ann", "Arrow")] * 5 + [("Bob", "Arrow")] * 9 + [("Cy", "")] * 5 + [("Di", "Cage")] * 4
     credits = frame(spark, "puzzle_setter", [(i, name, None) for i, (name, _) in enumerate(uses)])
