@@ -5,18 +5,26 @@ leaves unions and intersections to plain aggregates. A set is spread over all it
 one that holds every number is no hot key.
 """
 
+import math
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from puzzleshelf.functions import quoted
+from puzzleshelf.operators.reshape import named
 from puzzleshelf.operators.skew import lookup
 from puzzleshelf.sources.scratch import materialize
 
 BLOCK_SIZE = 64
 _SHIFT = 6
 
+SHARD = "shard"
+_ROWS_PER_SHARD = 250_000
+_GROUPS_PER_BATCH = 500_000
+
 
 def block_of(number: str) -> Column:
     return F.shiftright(F.col(number).cast("long"), _SHIFT).alias("block")
@@ -41,11 +49,24 @@ def unpack(bitmaps: DataFrame, number: str) -> DataFrame:
     )
 
 
+def _shard(n_shards: int) -> Column:
+    return F.pmod(F.hash("block"), n_shards).alias(SHARD)
+
+
 def join_members(rows: DataFrame, number: str, bitmaps: DataFrame) -> DataFrame:
-    """Each row once for every set that holds its ``number``. The sets stay packed while moved."""
+    """Each row once for every set that holds its ``number``. The sets stay packed while moved.
+
+    ``bitmaps`` should be stored, as it is counted. Each task gives one ``SHARD`` of bounded size,
+    so grouping by that column takes no shuffle.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_shards = max(math.ceil(bitmaps.count() / _ROWS_PER_SHARD), cores)
+    members, sets = (
+        side.select("*", _shard(n_shards)).repartitionById(n_shards, SHARD)
+        for side in (rows.select("*", block_of(number)), bitmaps)
+    )
     return (
-        rows.select("*", block_of(number))
-        .join(bitmaps, "block")
+        members.join(sets.hint("merge"), [SHARD, "block"])
         .where(F.col("bits").bitwiseAND(bit_of(number)) != 0)
         .drop("block", "bits")
     )
@@ -61,32 +82,73 @@ def highest() -> Column:
     return F.shiftleft(F.max("block"), _SHIFT) + (F.length(F.bin(F.max_by("bits", "block"))) - 1)
 
 
+def _intersect_in_tiles(groups: DataFrame, sets: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Intersect the ``_sets`` of each group, for one batch of groups and one shard at a time."""
+
+    def intersect(groups: pa.Table, sets: pa.Table) -> pa.Table:
+        sets = sets.sort_by([("_set", "ascending"), ("block", "ascending")])
+        ids, blocks, bits = (sets[name].to_numpy() for name in ("_set", "block", "bits"))
+        runs = (part.tolist() for part in np.unique(ids, return_index=True, return_counts=True))
+        spans = {set_id: slice(start, start + n) for set_id, start, n in zip(*runs)}
+        owners, found_blocks, found_bits = [], [], []
+        for owner, set_ids in enumerate(groups["_sets"].to_pylist()):
+            if not all(set_id in spans for set_id in set_ids):
+                continue
+            smallest, *others = map(spans.get, set_ids)
+            left, common = blocks[smallest], bits[smallest]
+            for span in others:
+                at = np.minimum(span.start + blocks[span].searchsorted(left), span.stop - 1)
+                common = common & bits[at]
+                stays = (blocks[at] == left) & (common != 0)
+                left, common = left[stays], common[stays]
+            if len(left):
+                owners.append(owner)
+                found_blocks.append(left)
+                found_bits.append(common)
+        lengths = np.array([len(part) for part in found_blocks], np.int64)
+        return (
+            groups.select(by)
+            .take(np.array(owners, np.int64).repeat(lengths))
+            .append_column("block", pa.array(np.concatenate([blocks[:0], *found_blocks])))
+            .append_column("bits", pa.array(np.concatenate([bits[:0], *found_bits])))
+        )
+
+    tile, schema = ["_batch", SHARD], groups.select(*by).schema.toNullable()
+    tiles = groups.groupBy(*tile).cogroup(sets.groupBy(*tile))
+    return tiles.applyInArrow(intersect, schema.add("block", "long").add("bits", "long"))
+
+
 def intersect_each(sets: DataFrame, wanted: DataFrame, by: Sequence[str]) -> DataFrame:
     """For each group ``by`` of ``wanted``, the numbers that all the sets which it names hold.
 
     The columns that both tables have name a set. A group starts from its smallest set, and looks
-    only those blocks up in the others, so naming a huge set beside a small one costs little.
+    only those blocks up in the others, so naming a huge set beside a small one costs little. The
+    blocks are dealt to shards, and a group is sent once to each shard that has part of that set.
     """
     name = [column for column in sets.columns if column in wanted.columns]
-    named_sets = wanted.select(*name).distinct()
-    sets = materialize(lookup(sets, named_sets, name, "semi", spread_by=["block"]))
-    sizes = sets.groupBy(*name).agg(F.count("*").alias("_blocks"))
-    smallest = F.min(F.struct(F.zeroifnull("_blocks"), *name))
+    numbered = wanted.select(*name).distinct().withColumn("_set", F.monotonically_increasing_id())
+    numbered = materialize(numbered)
+    sets = lookup(sets, numbered, name, spread_by=["block"])
+    sets = materialize(sets.select("_set", "block", "bits").dropna())
+    shard = _shard(max(math.ceil(sets.count() / _ROWS_PER_SHARD), 1))
+    extents = sets.groupBy("_set").agg(*named(_blocks=F.count("*"), _shards=F.collect_set(shard)))
+    extents = materialize(numbered.join(extents, "_set"))
+
+    smallest_first = F.sort_array(F.collect_set(F.struct("_blocks", "_set")))["_set"]
     groups = materialize(
-        lookup(wanted, sizes, name, "left", spread_by=by)
-        .groupBy(F.struct(*by).alias("_group"))
-        .agg(
-            F.collect_set(F.struct(*name)).alias("_names"),
-            *(smallest[column].alias(column) for column in name),
-        )
-    )
-    probes = lookup(sets, groups, name, spread_by=["block"]).select(
-        "_group", "block", F.inline("_names")
+        lookup(wanted, extents.drop("_shards"), name, "left", spread_by=by)
+        .groupBy(*by)
+        .agg(*named(_sets=smallest_first, _has_all=F.every(F.isnotnull("_set"))))
+        .where("_has_all")
+        .drop("_has_all")
     )
-    return (
-        lookup(probes, sets, [*name, "block"], "left", spread_by=["_group"])
-        .groupBy("_group", "block")
-        .agg(F.bit_and(F.zeroifnull("bits")).alias("bits"))
-        .where("bits <> 0")
-        .select("_group.*", "block", "bits")
+    n_batches = max(math.ceil(groups.count() / _GROUPS_PER_BATCH), 1)
+    groups = groups.select("*", *named(_batch=F.pmod(F.hash(*by), n_batches)))
+    starts = groups.withColumn("_set", F.get("_sets", 0))
+    visits = lookup(starts, extents.select("_set", "_shards"), ["_set"], spread_by=by)
+    needed = groups.select(*named(_batch="_batch", _set=F.explode("_sets"))).distinct()
+    return _intersect_in_tiles(
+        visits.select(*by, "_sets", "_batch", F.explode("_shards").alias(SHARD)),
+        lookup(sets, materialize(needed), ["_set"], spread_by=["block"]).select("*", shard),
+        list(by),
     )

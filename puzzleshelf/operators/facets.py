@@ -1,5 +1,6 @@
 """Count rows per value of scalar and list columns, and narrow rows to selected values."""
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
@@ -7,11 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, NumericType
 
+from puzzleshelf.functions import ColumnLike
 from puzzleshelf.functions.display import label_text, thousands, with_unit
 from puzzleshelf.functions.text import ascii_lower
 from puzzleshelf.operators.filters import all_of, any_of
 from puzzleshelf.operators.ordering import top_k
 from puzzleshelf.operators.reshape import each_entry
+from puzzleshelf.operators.sizing import shuffle_partitions
 
 DEFAULT_FACET_SIZE = 25
 SHORTLIST_SIZE = 5
@@ -86,26 +89,68 @@ def count_values(rows: DataFrame, facets: Sequence[Facet], by: Sequence[str] = (
     )
 
 
+def _leading(
+    counts: DataFrame, groups: Sequence[str], order: Sequence[ColumnLike], size: int, leading: int
+) -> DataFrame:
+    """Within ``size`` places, each group's first ``leading`` values and those tied with the first.
+
+    ``_n_found`` is the sum of ``_stands_for`` over the whole group.
+    """
+    ranked = Window.partitionBy(*groups).orderBy(*order)
+    whole = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    figures = {
+        "place": F.row_number().over(ranked),
+        "_most": F.max("n_rows").over(whole),
+        "_n_found": F.sum("_stands_for").over(whole),
+    }
+    is_shown = f"place <= {size} AND (place <= {leading} OR n_rows = _most)"
+    return counts.withColumns(figures).where(is_shown).drop("_most", "_stands_for")
+
+
 def top_values(
     rows: DataFrame,
     facets: Sequence[Facet],
     size: int = DEFAULT_FACET_SIZE,
     by: Sequence[str] = (),
+    *,
+    leading: int | None = None,
+    dealt_by: Sequence[str] = (),
 ) -> DataFrame:
     """The ``size`` most frequent values of each facet, separately for each group of ``by``.
 
     ``place`` ranks them by ``n_rows`` and then by value, numbers as numbers. ``n_kept`` is the
-    number of values returned for the facet, and ``is_truncated`` tells whether it has more.
+    number of these values for the facet, and ``is_truncated`` tells whether it has more.
+
+    For very many groups, ``leading`` returns only the first so many of them and those that tie with
+    the very first. All values are still counted, but their counts are shuffled just once if the
+    rows are already partitioned by the columns ``dealt_by``.
     """
     numeric = [f.name for f in facets if isinstance(rows.schema[f.column].dataType, NumericType)]
     number = F.when(F.col("facet").isin(numeric), F.col("facet_value").try_cast("decimal(38, 12)"))
     groups = [*by, "facet"]
     order = [F.desc("n_rows"), number, "facet_value"]
-    n_found = F.max("place").over(Window.partitionBy(*groups))
+    if leading is None:
+        ranked = top_k(count_values(rows, facets, by), groups, order, size + 1)
+        n_found = F.max("place").over(Window.partitionBy(*groups))
+    else:
+        pieces, n_pieces = [*groups, "_piece"], math.isqrt(shuffle_partitions(rows.sparkSession))
+        counts = (
+            count_values(rows, facets, [*dealt_by, *by])
+            .withColumn("_piece", F.pmod(F.xxhash64("facet_value"), n_pieces))
+            .repartition(*pieces)
+            .groupBy(*pieces, "facet_value")
+            .agg(F.sum("n_rows").alias("n_rows"), F.lit(1).alias("_stands_for"))
+        )
+        thinned = _leading(counts, pieces, order, size, leading).withColumn(
+            "_stands_for", F.when(F.col("place") == 1, F.col("_n_found"))
+        )
+        ranked = _leading(thinned.drop("_piece"), groups, order, size, leading)
+        n_found = F.col("_n_found")
+    n_kept = F.least(n_found, F.lit(size)).cast("int")
     return (
-        top_k(count_values(rows, facets, by), groups, order, size + 1)
-        .withColumns({"n_kept": F.least(n_found, F.lit(size)), "is_truncated": n_found > size})
+        ranked.withColumns({"n_kept": n_kept, "is_truncated": n_found > size})
         .where(F.col("place") <= size)
+        .drop("_n_found")
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from puzzleshelf.functions.display import count_text
 from puzzleshelf.operators import bitmaps
 from puzzleshelf.operators.containment import containing_rows, set_id
-from puzzleshelf.operators.facets import Facet, facet_values, shortlist, top_values
+from puzzleshelf.operators.facets import SHORTLIST_SIZE, Facet, facet_values, shortlist, top_values
 from puzzleshelf.operators.filters import any_of
 from puzzleshelf.operators.ordering import top_k
 from puzzleshelf.operators.paging import DEFAULT_PAGE_SIZE
@@ -108,10 +108,10 @@ def _indexed_matches(catalogue: Catalogue, asked: DataFrame) -> DataFrame:
         *(F.when(F.col("table_name") == n, F.lit(list(SUBTABLES[n]))) for n in CATEGORY_TABLES)
     )
     wanted = asked.withColumn("subtable", F.explode(subtables)).select(
-        *_QUESTION, "subtable", F.explode_outer("items").alias("term")
+        "question_no", "subtable", F.explode_outer("items").alias("term")
     )
     terms = wanted.fillna(EVERY_PUZZLE, "term")
-    return bitmaps.intersect_each(catalogue.facet_index(), terms, [*_QUESTION, "subtable"])
+    return bitmaps.intersect_each(catalogue.facet_index(), terms, ["question_no", "subtable"])
 
 
 def facets_per_request(
@@ -123,19 +123,22 @@ def facets_per_request(
     them leaves are read once, and joined to the bitmaps. A request without matches has no rows.
     """
     questions = _questions(requests).where(F.isnotnull("items"))
-    asked = materialize(questions.drop("request_id").dropDuplicates(_QUESTION))
+    distinct = questions.drop("request_id").dropDuplicates(_QUESTION)
+    asked = materialize(distinct.withColumn("question_no", F.monotonically_increasing_id()))
     matches = materialize(_indexed_matches(catalogue, asked).drop("subtable"))
     in_any = matches.groupBy("block").agg(F.bit_or("bits").alias("bits"))
     ids = Keys.of(bitmaps.unpack(in_any, KEY))
     puzzles = stacked_subtables(lambda name: catalogue.near(name, ids))
-    rows = bitmaps.join_members(spread(puzzles, KEY), KEY, matches)
+    rows = bitmaps.join_members(puzzles, KEY, matches)
 
-    counts = matches.groupBy(*_QUESTION).agg(bitmaps.size().alias("n_matching"))
+    # Every matching puzzle has a selected value, so that ties with the first of its facet.
+    values = top_values(
+        rows, ALL_FACETS, size, ["question_no"], leading=SHORTLIST_SIZE, dealt_by=[bitmaps.SHARD]
+    )
+    counts = matches.groupBy("question_no").agg(bitmaps.size().alias("n_matching"))
     is_selected = F.array_contains("items", term(F.col("facet"), F.col("facet_value")))
-    entries = (
-        top_values(rows, ALL_FACETS, size, by=_QUESTION)
-        .join(asked.join(counts, _QUESTION), _QUESTION)
-        .withColumn("is_selected", is_selected)
+    entries = values.join(asked.join(counts, "question_no"), "question_no").withColumn(
+        "is_selected", is_selected
     )
     shown = materialize(shortlist(entries).drop("items"))
     return _answer(questions, shown, "inner").select(
