@@ -56,20 +56,29 @@ def _in_ranges(starts: Sequence[int], level: int) -> str:
     return " OR ".join(ranges) or "false"
 
 
-def differing_keys(old: DataFrame, new: DataFrame, depth: int) -> DataFrame:
+def differing_keys(
+    old: DataFrame, new: DataFrame, depth: int, in_both: str | None = None
+) -> DataFrame:
     """The key columns of the leaves in which two trees, both at least ``depth`` deep, differ.
 
     Each level is read only below the nodes that differ on the level above. Once those are too many
     to name in a filter, all leaves below the last ones that could be named are compared.
+    ``in_both`` names a further column, which tells whether both trees have the key.
     """
-    both, suspects = old.unionByName(new), "true"
+    both = old.withColumn("is_old", F.lit(True)).unionByName(new.withColumn("is_old", F.lit(False)))
+    node, suspects = old.drop("digest").columns, "true"
+    digests = named(old=F.expr("bit_xor(if(is_old, digest, 0))"), change=F.bit_xor("digest"))
 
     def differing(level: int) -> DataFrame:
-        return toggled(both.where(f"level = {level}").where(suspects), "digest")
+        nodes = both.where(f"level = {level}").where(suspects)
+        return nodes.groupBy(*node).agg(*digests).where("change <> 0")
 
     for level in range(1, depth + 1):
         nodes = differing(level).select("start").take(MAX_RANGES + 1)
         if len(nodes) > MAX_RANGES:
             break
-        suspects = _in_ranges([node.start for node in nodes], level)
-    return differing(_LEAF_LEVEL).drop("level", "start", "digest")
+        suspects = _in_ranges([row.start for row in nodes], level)
+    leaves = differing(_LEAF_LEVEL)
+    if in_both:
+        leaves = leaves.withColumn(in_both, F.expr("old <> 0 AND old <> change"))
+    return leaves.drop("level", "start", "old", "change")

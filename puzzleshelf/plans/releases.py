@@ -1,11 +1,13 @@
 """Compare two catalogues row by row, reading little of what they have in common."""
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from puzzleshelf.operators.digest_tree import differing_keys
+from puzzleshelf.operators.key_filter import KeyFilter
 from puzzleshelf.operators.merge import side_by_side
 from puzzleshelf.operators.reshape import named, stack_labelled
 from puzzleshelf.plans.catalogue import Catalogue
@@ -17,15 +19,51 @@ from puzzleshelf.sources.scratch import materialize
 
 ADDED, DROPPED, CHANGED = "added", "dropped", "changed"
 
+_PARENTS = {"puzzle_id": "puzzle", "video_id": "video"}
 
-def _suspects(old: Catalogue, new: Catalogue) -> dict[str, Keys] | None:
-    """The puzzle and video ids whose digests differ; None unless both catalogues have digests."""
+
+class _Suspects(NamedTuple):
+    """The puzzle or video ids whose digests differ. Of many, those ``in_both`` releases."""
+
+    keys: Keys
+    in_both: KeyFilter | None = None
+    are_most: bool = False
+
+    def rows(self, release: Catalogue, name: str) -> DataFrame:
+        """Their rows. Those of an id that the other release lacks need nothing but their key."""
+        if self.in_both is None:
+            return release.fetch(name, self.keys)
+        if self.are_most:
+            # The few other rows cancel out in the comparison, which costs less than a further join.
+            return self._blanked(release.table(name).where(self.keys.scan_filter), name)
+        return self.keys.pick(self._blanked(release.near(name, self.keys), name))
+
+    def _blanked(self, rows: DataFrame, name: str) -> DataFrame:
+        cells = [column for column in rows.columns if column not in TABLE_SPECS[name].key]
+        if not cells:
+            return rows
+        marked = self.in_both.mark(rows, self.keys.column, "_in_both")
+        blanked = {column: F.when(F.col("_in_both"), F.col(column)) for column in cells}
+        return marked.withColumns(blanked).drop("_in_both")
+
+
+def _suspects(old: Catalogue, new: Catalogue) -> dict[str, _Suspects] | None:
+    """The suspects of each key column; None unless both catalogues have digests."""
     if not (old.has(DIGESTS) and new.has(DIGESTS)):
         return None
     trees = [side.contents.read_with_patch(side.spark, DIGESTS) for side in (old, new)]
     depth = min(old.contents.digest_depth, new.contents.digest_depth)
-    keys = materialize(differing_keys(*trees, depth))
-    return run_named(old.spark, {key: partial(Keys.of, keys.select(key)) for key in keys.columns})
+    leaves = materialize(differing_keys(*trees, depth, "in_both"))
+
+    def suspects(key: str) -> _Suspects:
+        ids = leaves.where(F.isnotnull(key))
+        if few := Keys.if_few(ids.select(key)):
+            return _Suspects(few)
+        n_stored = sum(side.contents.tables[_PARENTS[key]].totals.n_rows for side in (old, new))
+        in_both = KeyFilter.of(ids.where("in_both").select(key))
+        return _Suspects(Keys(ids.select(key)), in_both, are_most=2 * ids.count() > n_stored)
+
+    return run_named(old.spark, {key: partial(suspects, key) for key in _PARENTS})
 
 
 def _comparable(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
@@ -63,8 +101,8 @@ def compare(old: Catalogue, new: Catalogue) -> DataFrame:
     def changes(name: str) -> DataFrame:
         if suspects is None:
             return table_changes(name, old.table(name), new.table(name))
-        keys = suspects[RECORD_KEYS[name]]
-        return table_changes(name, old.fetch(name, keys), new.fetch(name, keys))
+        differing = suspects[RECORD_KEYS[name]]
+        return table_changes(name, differing.rows(old, name), differing.rows(new, name))
 
     tables = run_named(old.spark, {name: partial(changes, name) for name in RECORD_KEYS})
     return stack_labelled(tables, "table_name")
