@@ -40,9 +40,12 @@ def serve_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     def pages(name: str) -> DataFrame:
-        rows = browse.all_pages(catalogue.candidates(name, request), CATEGORY_TABLES[name], request)
-        table_rows = catalogue.row_count(name).scalar().alias("table_rows")
         shown = (KEY, "puzzle_title", *LIST_COLUMNS, "href")
+        # Paging sorts and stores whole rows, so it is given only what it shows or sorts by.
+        table = catalogue.candidates(name, request).withColumn("href", F.col("video.href"))
+        needed = table.select(*shown, request.sort.column)
+        rows = browse.all_pages(needed, CATEGORY_TABLES[name], request)
+        table_rows = catalogue.row_count(name).scalar().alias("table_rows")
         return view.flattened(rows).select("page_no", "place", *shown, table_rows, "next_cursor")
 
     answers = run_together(spark, [partial(pages, name) for name in CATEGORY_TABLES])

@@ -5,10 +5,22 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from puzzleshelf.operators import paging
 from puzzleshelf.plans import publish, releases
 from puzzleshelf.plans.catalogue import Catalogue
-from puzzleshelf.sources.tables import BaseTables
-from tests.helpers import base_tables, puzzle, rows_of, video, work_done
+from puzzleshelf.queries import serving
+from puzzleshelf.sources.tables import BaseTables, write_table
+from tests.helpers import (
+    WATCH,
+    base_tables,
+    frame,
+    numbered,
+    puzzle,
+    rows_of,
+    sheet_row,
+    video,
+    work_done,
+)
 
 N_PUZZLES, TITLE_BYTES = 6000, 1024
 ALL_TITLES = N_PUZZLES * TITLE_BYTES
@@ -40,3 +52,18 @@ def test_rows_of_only_one_release_are_compared_by_their_keys_alone(spark, base,
     tables = ("not_gas_puzzles", "puzzle", "sudoku_puzzles")
     assert changes == [(name, *change) for name in tables for change in sorted(expected)]
     assert work.shuffled_bytes < ALL_TITLES
+
+
+def test_served_pages_are_sorted_without_the_cells_that_they_do_not_show(spark, root, monkeypatch):
+    sorted_columns, with_position = set(), paging.with_position
+
+    def recording(rows, *arguments):
+        sorted_columns.update(rows.columns)
+        return with_position(rows, *arguments)
+
+    monkeypatch.setattr(paging, "with_position", recording)
+    sheet = numbered([sheet_row(1, f"{WATCH}v=A", host_1="Brannoc")])
+    write_table(frame(spark, "sheet_rows", sheet), root, "sheet_rows")
+    pages = serving.serve_catalogue(spark, root).where("table_name = 'sudoku_puzzles'")
+    assert rows_of(pages, "puzzle_id", "href") == [(1, f"{WATCH}v=A")]
+    assert "video_minutes" in sorted_columns and not sorted_columns & {"video", "video_length"}
