@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from puzzleshelf.operators.checks import Totals, row_hash
+from puzzleshelf.operators.key_filter import KeyFilter
 from puzzleshelf.operators.merge import toggled
 from puzzleshelf.operators.reshape import named, stack, stack_labelled
 from puzzleshelf.plans import storage
@@ -60,7 +61,7 @@ def _rewrite_partitions(
         name, touched = change.table_name, set(change.partitions)
         table = contents.tables[name]
         renewed = after[name].where(table.partitioning.number().isin(touched))
-        rows = stack([renewed, table.read(spark, touched).join(edited.rows, KEY, "anti")])
+        rows = stack([renewed, edited.omit(table.read(spark, touched))])
         written = storage.write_laid_out({name: rows}, folder, {name: table.partitioning})[name]
         n_rows, hash_sum = table.totals
         totals = Totals(n_rows + change.n_rows, hash_sum + int(change.hash_sum))
@@ -142,8 +143,31 @@ def apply_corrections(root: str, edits: DataFrame) -> None:
         storage.seal(spark, folder, contents.with_tables(tables | patches | history))
 
 
+def _corrected_between(before: Catalogue, after: Catalogue) -> KeyFilter | None:
+    """The puzzles whose rows need comparing, if both catalogues stem from the same full build.
+
+    These are the ones whose digests corrections have changed, and any whose id is missing or taken
+    twice.
+    """
+    sides = (before, after)
+    if not all(side.has(DIGESTS) for side in sides):
+        return None
+    if before.contents.tables[DIGESTS] != after.contents.tables[DIGESTS]:
+        return None
+    spark, patch = after.spark, patch_of(DIGESTS)
+    patches = [rows for side in sides for rows in side.contents.read_if_any(spark, patch)]
+    ids = stacked_subtables(after.table).groupBy(KEY).count()
+    doubtful = [ids.where((F.col("count") > 1) | F.isnull(KEY))]
+    if patches:
+        doubtful.append(toggled(stack(patches), "digest"))
+    return KeyFilter.of(stack(rows.select(KEY) for rows in doubtful))
+
+
 def category_changes(before: Catalogue, after: Catalogue, columns: Sequence[str]) -> DataFrame:
-    """Each table's and puzzle's ``row_action``, judged by ``columns``, and its latest values."""
+    """Each table's and puzzle's ``row_action``, judged by ``columns``, and its latest values.
+
+    Rows that no correction has touched are read from ``after`` alone, and are not shuffled.
+    """
     row = ["table_name", KEY]
 
     def cells(catalogue: Catalogue, name: str) -> DataFrame:
@@ -151,6 +175,10 @@ def category_changes(before: Catalogue, after: Catalogue, columns: Sequence[str]
         rows = flattened(stack_labelled(tables, "table_name"))
         return rows.select(*row, F.struct(*columns).alias(name))
 
+    old, new = cells(before, "old"), cells(after, "new")
+    untouched = new.limit(0)
+    if corrected := _corrected_between(before, after):
+        (old, _), (new, untouched) = corrected.split(old, KEY), corrected.split(new, KEY)
     action = (
         F.when(F.isnull("old"), "inserted")
         .when(F.isnull("new"), "deleted")
@@ -158,8 +186,8 @@ def category_changes(before: Catalogue, after: Catalogue, columns: Sequence[str]
         .otherwise("updated")
     )
     return (
-        cells(before, "old")
-        .join(cells(after, "new"), row, "full")
+        old.join(new, row, "full")
         .select(*row, action.alias("row_action"), F.coalesce("new", "old").alias("cells"))
+        .union(untouched.select(*row, F.lit("unchanged"), "new"))
         .select(*row, "row_action", "cells.*")
     )

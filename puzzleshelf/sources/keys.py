@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from puzzleshelf.operators.filters import any_of
+from puzzleshelf.operators.key_filter import KeyFilter
+from puzzleshelf.operators.sizing import fits_broadcast
 from puzzleshelf.sources.scratch import materialize
 
 MAX_LISTED_KEYS = 500
@@ -54,8 +56,25 @@ class Keys:
         values = self.rows.select(function)
         return {row[0] for row in (values.distinct() if self.listed is None else values).collect()}
 
+    @cached_property
+    def _filter(self) -> KeyFilter:
+        return KeyFilter.of(self.rows)
+
+    def _sift(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that need a join with the keys, and those that are known to have none."""
+        hash_alike = rows.select(self.column).dtypes == self.rows.dtypes
+        if self.listed is not None or fits_broadcast(self.rows) or not hash_alike:
+            return rows, rows.limit(0)
+        return self._filter.split(rows, self.column)
+
     def pick(self, filtered: DataFrame) -> DataFrame:
         """Of rows that have passed the ``scan_filter``, those with one of the keys."""
         if self.listed is not None:
             return filtered
-        return filtered.join(self.rows, self.column, "semi").select(*filtered.columns)
+        doubtful, _ = self._sift(filtered)
+        return doubtful.join(self.rows, self.column, "semi").select(*filtered.columns)
+
+    def omit(self, rows: DataFrame) -> DataFrame:
+        """The rows that have none of the keys."""
+        doubtful, others = self._sift(rows)
+        return others.unionByName(doubtful.join(self.rows, self.column, "anti"))

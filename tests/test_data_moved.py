@@ -5,14 +5,17 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from puzzleshelf.operators import paging
+from puzzleshelf.operators import key_filter, paging
 from puzzleshelf.plans import publish, releases
 from puzzleshelf.plans.catalogue import Catalogue
+from puzzleshelf.plans.corrections import apply_corrections, category_changes
 from puzzleshelf.queries import serving
+from puzzleshelf.sources.keys import Keys
 from puzzleshelf.sources.tables import BaseTables, write_table
 from tests.helpers import (
     WATCH,
     base_tables,
+    edit,
     frame,
     numbered,
     puzzle,
@@ -67,3 +70,30 @@ def test_served_pages_are_sorted_without_the_cells_that_they_do_not_show(spark,
     pages = serving.serve_catalogue(spark, root).where("table_name = 'sudoku_puzzles'")
     assert rows_of(pages, "puzzle_id", "href") == [(1, f"{WATCH}v=A")]
     assert "video_minutes" in sorted_columns and not sorted_columns & {"video", "video_length"}
+
+
+def test_rows_that_no_correction_touched_are_reported_without_a_shuffle(spark, base, root):
+    publish.package(base, root)
+    before = Catalogue.open(spark, root)
+    edits = [edit(1, 5, 0, "puzzle_title", "New"), edit(2, 4000, 0)]
+    apply_corrections(root, frame(spark, "cell_edits", edits))
+    with work_done(spark) as work:
+        changes = category_changes(before, Catalogue.open(spark, root), ["puzzle_title"])
+        actions = rows_of(changes.drop("puzzle_title"))
+    assert actions == [
+        (name, n, {5: "updated", 4000: "deleted"}.get(n, "unchanged"))
+        for name in ("not_gas_puzzles", "sudoku_puzzles")
+        for n in range(N_PUZZLES)
+    ]
+    assert work.shuffled_bytes < ALL_TITLES / 10
+
+
+def test_many_keys_are_joined_only_to_rows_that_may_have_them(spark, base, monkeypatch):
+    # So few slots let many other keys pass too.
+    monkeypatch.setattr(key_filter, "_SLOTS", 4096)
+    keys = Keys.of(base.puzzle.select("puzzle_id").where("puzzle_id % 10 = 0"))
+    with work_done(spark) as work:
+        picked, others = rows_of(keys.pick(base.puzzle)), rows_of(keys.omit(base.puzzle))
+    assert picked == rows_of(base.puzzle.where("puzzle_id % 10 = 0"))
+    assert others == rows_of(base.puzzle.where("puzzle_id % 10 > 0"))
+    assert work.shuffled_bytes < ALL_TITLES
