@@ -34,9 +34,12 @@ def bit_of(number: str) -> Column:
     return F.expr(f"shiftleft(1L, CAST({quoted(number)} & {BLOCK_SIZE - 1} AS int))")
 
 
-def pack(rows: DataFrame, number: str, by: Sequence[str]) -> DataFrame:
-    """The set of ``number`` in each group of ``by``."""
-    return rows.groupBy(*by, block_of(number)).agg(F.bit_or(bit_of(number)).alias("bits"))
+def pack(rows: DataFrame, number: str, by: Sequence[str], n_ranges: int = 1) -> DataFrame:
+    """The set of ``number`` in each group of ``by``, if asked in ranges of groups and blocks."""
+    members = rows.select(*by, block_of(number), bit_of(number).alias("bits"))
+    if n_ranges > 1:
+        members = members.repartitionByRange(n_ranges, *by, "block")
+    return members.groupBy(*by, "block").agg(F.bit_or("bits").alias("bits"))
 
 
 def unpack(bitmaps: DataFrame, number: str) -> DataFrame:

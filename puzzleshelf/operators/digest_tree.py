@@ -27,10 +27,13 @@ def tree_depth(n_keys: int) -> int:
     return math.ceil(math.log2(max(n_keys / LEAVES_PER_NODE, 2)) / _LEVEL_BITS)
 
 
-def digest_tree(tables: Mapping[str, DataFrame], keys: Mapping[str, str], depth: int) -> DataFrame:
+def digest_tree(
+    tables: Mapping[str, DataFrame], keys: Mapping[str, str], depth: int, n_ranges: int = 1
+) -> DataFrame:
     """The ``level``, ``start`` and ``digest`` of all nodes. A leaf also has its key.
 
     ``keys`` names the key column of each table. Tables with the same key column share their leaves.
+    With ``n_ranges`` above 1, the one shuffle of the leaves gives each task a range of ``start``.
     """
     key_columns = sorted(set(keys.values()))
     hashes = stack(
@@ -40,8 +43,13 @@ def digest_tree(tables: Mapping[str, DataFrame], keys: Mapping[str, str], depth:
     present = [name for name in key_columns if name in hashes.columns]
     # Sums keep a repeated row from cancelling itself, and halves keep them from overflowing.
     halves = F.sum(F.shiftright("hash", 32)), F.sum(F.col("hash").bitwiseAND(2**32 - 1))
-    leaves = hashes.groupBy(*present).agg(
-        *named(start=F.xxhash64(*present), digest=F.xxhash64(*present, *halves))
+    share = F.shiftright(F.xxhash64(*present), 32) + 2**31
+    hashes = hashes.withColumn("range", F.shiftright(share * n_ranges, 32).cast("int"))
+    leaves = (
+        (hashes.repartitionById(n_ranges, "range") if n_ranges > 1 else hashes)
+        .groupBy("range", *present)
+        .agg(*named(start=F.xxhash64(*present), digest=F.xxhash64(*present, *halves)))
+        .drop("range")
     )
     below = f"64 - {_LEVEL_BITS} * level"
     ancestors = leaves.withColumn("level", F.expr(f"explode(sequence(1, {depth}))")).selectExpr(

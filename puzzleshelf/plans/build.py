@@ -19,7 +19,7 @@ from puzzleshelf.plans.specs import WIDE_VIEW
 from puzzleshelf.plans.storage import write_catalogue, write_sheet_catalogues
 from puzzleshelf.session import run_together
 from puzzleshelf.sources.layout import HELPER_COLUMNS, HOST_SLOTS, SETTER_SLOTS, SUBTYPE_SLOTS
-from puzzleshelf.sources.scratch import materialize, short_lived_steps
+from puzzleshelf.sources.scratch import COMPACT, materialize, short_lived_steps
 from puzzleshelf.sources.tables import write_table, write_tables
 from puzzleshelf.sources.versions import VersionedFolder
 
@@ -96,7 +96,7 @@ def build(sheet: DataFrame, root: str) -> DataFrame:
     # No table loads a helper cell, so the intermediate copy holds those of rejected rows only.
     helpers = {name: F.when(is_rejected, F.col(name)) for name in HELPER_COLUMNS}
     with short_lived_steps(spark), VersionedFolder(spark, root).new_version() as folder:
-        judged = materialize(with_reasons(route(sheet)).withColumns(helpers))
+        judged = materialize(with_reasons(route(sheet)).withColumns(helpers), **COMPACT)
         set_aside = judged.where(is_rejected).select(*sheet.columns, "reason")
         manifest, rejects = run_together(
             spark,

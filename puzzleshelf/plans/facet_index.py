@@ -36,15 +36,18 @@ def term(facet: Column, value: Column) -> Column:
     return F.concat(facet, F.lit("="), value)
 
 
-def postings(rows: DataFrame) -> DataFrame:
-    """The index of puzzles in their subtables: a set of ids for each ``term`` and ``subtable``."""
+def postings(rows: DataFrame, n_ranges: int = 1) -> DataFrame:
+    """The index of puzzles in their subtables: a set of ids for each ``term`` and ``subtable``.
+
+    With ``n_ranges`` above 1, its one shuffle leaves each task a range of the stored order.
+    """
     values = {"": F.lit([""]), **{facet.name: facet_values(rows, facet) for facet in ALL_FACETS}}
     terms = (
         rows.select("subtable", KEY, each_entry(values).alias("facet", "values"))
         .select("subtable", KEY, "facet", F.explode("values").alias("value"))
         .withColumn("term", term(F.col("facet"), F.col("value")))
     )
-    return bitmaps.pack(terms.dropna(subset="term"), KEY, ["term", "subtable"])
+    return bitmaps.pack(terms.dropna(subset="term"), KEY, ["term", "subtable"], n_ranges)
 
 
 def request_terms(spec: TableSpec, request: BrowseRequest) -> set[str | None]:

@@ -28,6 +28,7 @@ from puzzleshelf.plans.specs import (
     LOOKUP_COLUMNS,
     MANIFEST,
     RECORD_KEYS,
+    SUDOKU_PUZZLES,
     TABLE_SPECS,
     WIDE_VIEW,
 )
@@ -36,7 +37,7 @@ from puzzleshelf.session import run_named, run_together
 from puzzleshelf.sources.clustering import Clustering, write_clustered
 from puzzleshelf.sources.files import read_text_file, write_text_file
 from puzzleshelf.sources.partitions import Partitioning, StoredTable, write_partitioned
-from puzzleshelf.sources.scratch import materialize, short_lived_steps
+from puzzleshelf.sources.scratch import COMPACT, materialize, short_lived_steps
 from puzzleshelf.sources.tables import BASE_TABLES, BaseTables, table_path, write_table
 
 CONTENTS_FILE = "contents.json"
@@ -118,12 +119,17 @@ def store(rows: DataFrame, folder: str, name: str, layout: Clustering | None = N
 
 
 def side_table(
-    name: str, base: Mapping[str, DataFrame], listed: DataFrame, digest_depth: int
+    name: str,
+    base: Mapping[str, DataFrame],
+    listed: DataFrame,
+    digest_depth: int,
+    n_ranges: int = 1,
 ) -> DataFrame:
     """The index or the digests of some rows of base tables, and of their puzzles in subtables."""
     if name == FACET_INDEX:
-        return postings(listed)
-    return digest_tree({**base, WIDE_VIEW: listed}, {**RECORD_KEYS, WIDE_VIEW: KEY}, digest_depth)
+        return postings(listed, n_ranges)
+    tables, keys = {**base, WIDE_VIEW: listed}, {**RECORD_KEYS, WIDE_VIEW: KEY}
+    return digest_tree(tables, keys, digest_depth, n_ranges)
 
 
 def count_keys(base: BaseTables) -> int:
@@ -143,13 +149,16 @@ def partitionings(spark: SparkSession, n_keys: int) -> dict[str, Partitioning]:
 
 
 def write_laid_out(
-    tables: Mapping[str, DataFrame], folder: str, layouts: Mapping[str, Partitioning]
+    tables: Mapping[str, DataFrame],
+    folder: str,
+    layouts: Mapping[str, Partitioning],
+    is_dealt: bool = False,
 ) -> dict[str, StoredTable]:
     """Write base or category tables side by side, each ordered for the lookups that it serves."""
 
     def write(name: str) -> StoredTable:
         path = table_path(folder, name)
-        return write_partitioned(tables[name], path, layouts[name], LOOKUP_COLUMNS[name])
+        return write_partitioned(tables[name], path, layouts[name], LOOKUP_COLUMNS[name], is_dealt)
 
     spark = next(iter(tables.values())).sparkSession
     return run_named(spark, {name: partial(write, name) for name in tables})
@@ -195,17 +204,18 @@ def write_catalogue(base: BaseTables, folder: str) -> DataFrame:
     spark = base.puzzle.sparkSession
     n_keys, hot_videos = run_together(spark, [partial(f, base) for f in (count_keys, _hot_videos)])
     layouts, depth = partitionings(spark, n_keys), tree_depth(n_keys)
+    by_ranges = layouts[SUDOKU_PUZZLES.name]
 
     def write_side(name: str, listed: DataFrame) -> StoredTable:
-        rows = side_table(name, base.by_name(), listed, depth)
-        return store(rows, folder, name, SIDE_LAYOUTS[name])
+        rows = side_table(name, base.by_name(), listed, depth, by_ranges.count)
+        return store(rows, folder, name, replace(SIDE_LAYOUTS[name], is_ranged=by_ranges.count > 1))
 
     def write_derived() -> Contents:
-        wide = materialize(wide_view(base, hot_videos=hot_videos))
+        wide = materialize(wide_view(base, hot_videos=hot_videos, layout=by_ranges), **COMPACT)
         listed = in_subtables(wide)
         steps = [
             partial(run_named, spark, {n: partial(write_side, n, listed) for n in SIDE_LAYOUTS}),
-            partial(write_laid_out, category_tables(wide), folder, layouts),
+            partial(write_laid_out, category_tables(wide), folder, layouts, is_dealt=True),
         ]
         sides, stored = run_together(spark, steps)
         return Contents(stored | sides, hot_videos, digest_depth=depth)

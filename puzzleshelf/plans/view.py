@@ -1,7 +1,7 @@
 """The wide view over the base tables, and the category tables that are cut from it."""
 
 from collections.abc import Callable, Iterable, Sequence
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +24,7 @@ from puzzleshelf.plans.specs import (
     WIDE_VIEW,
     CategorySpec,
 )
+from puzzleshelf.sources.partitions import PARTITION, Partitioning
 from puzzleshelf.sources.tables import BaseTables
 
 
@@ -64,23 +65,40 @@ def narrowed(base: BaseTables, selections: Iterable[Selection]) -> BaseTables:
 
 
 def puzzle_details(
-    base: BaseTables, wanted: Column, scope: Sequence[str] = (), hot_videos: HotKeys | None = None
+    base: BaseTables,
+    wanted: Column,
+    scope: Sequence[str] = (),
+    hot_videos: HotKeys | None = None,
+    layout: Partitioning = Partitioning(),
 ) -> DataFrame:
     """The ``wanted`` puzzles that have a video, with that video's columns and the three lists.
 
     Each child table is folded into lists before it is joined, so no join multiplies rows, and
     Spark drops the join of any list that a query does not use. A missing list is null. ``scope``
     names columns that keep several catalogues apart within the same tables.
+
+    With a ``layout`` of several partitions, the puzzles meet their lists in those, so that they end
+    up with a partition to a task at no further shuffle.
     """
     by_puzzle, by_video = [*scope, "puzzle_id"], [*scope, "video_id"]
     solvers = collect_children(base.video_host, by_video, "host", "solvers")
-    setters = collect_children(base.puzzle_setter, by_puzzle, "setter", "setters")
-    subtypes = collect_children(base.puzzle_subtype, by_puzzle, "subtype", "subtypes")
-    videos = base.video.drop("video_type", "super_category").join(solvers, by_video, "left")
-    puzzles = (
-        base.puzzle.where(wanted).join(setters, by_puzzle, "left").join(subtypes, by_puzzle, "left")
-    )
-    return lookup(puzzles, videos, by_video, spread_by=["puzzle_id"], hot=hot_videos)
+    videos = base.video.drop("video_type", "super_category")
+    children = {"setter": base.puzzle_setter, "subtype": base.puzzle_subtype}
+    join_videos = partial(lookup, on=by_video, spread_by=["puzzle_id"], hot=hot_videos)
+    puzzles = base.puzzle.where(wanted)
+    if layout.count == 1:
+        for value, rows in children.items():
+            lists = collect_children(rows, by_puzzle, value, f"{value}s")
+            puzzles = puzzles.join(lists, by_puzzle, "left")
+        return join_videos(puzzles, videos.join(solvers, by_video, "left"))
+
+    # These tables are large, even where Spark's estimate for a few columns of a sheet is small.
+    videos = videos.join(solvers.hint("merge"), by_video, "left").hint("merge")
+    puzzles, key = layout.deal(join_videos(puzzles, videos)), [PARTITION, *by_puzzle]
+    for value, rows in children.items():
+        lists = collect_children(layout.deal(rows), key, value, f"{value}s")
+        puzzles = puzzles.join(lists.hint("merge"), key, "left")
+    return puzzles.drop(PARTITION)
 
 
 @cache
@@ -100,13 +118,16 @@ def listed_puzzles(base: BaseTables, spec: CategorySpec | None = None) -> DataFr
 
 
 def wide_view(
-    base: BaseTables, scope: Sequence[str] = (), hot_videos: HotKeys | None = None
+    base: BaseTables,
+    scope: Sequence[str] = (),
+    hot_videos: HotKeys | None = None,
+    layout: Partitioning = Partitioning(),
 ) -> DataFrame:
     """Every listed puzzle, with the thirteen columns that users see.
 
     Given the videos with very many puzzles, defining the view reads nothing.
     """
-    details = puzzle_details(base, is_listed(), scope, hot_videos)
+    details = puzzle_details(base, is_listed(), scope, hot_videos, layout)
     return details.withColumns(_display_columns()).select(*scope, *HEADINGS)
 
 

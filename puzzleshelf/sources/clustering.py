@@ -18,11 +18,13 @@ class Clustering:
     Rows are sorted across files by ``sort_by``, so Parquet's minimum and maximum values rule out
     files, row groups and pages. The columns in ``bloom_filters`` get a filter per row group, which
     serves equality lookups on columns that come late in the sort. ``sort_by`` should end with the
-    table's key, so that a hot value is spread over many files.
+    table's key, so that a hot value is spread over many files. With ``is_ranged``, the rows come
+    with one range of that order to a task, and are not shuffled.
     """
 
     sort_by: tuple[str, ...]
     bloom_filters: tuple[str, ...] = ()
+    is_ranged: bool = False
 
 
 def write_clustered(rows: DataFrame, folder: str, name: str, clustering: Clustering) -> DataFrame:
@@ -34,5 +36,9 @@ def write_clustered(rows: DataFrame, folder: str, name: str, clustering: Cluster
     path = table_path(folder, name)
     options = {f"parquet.bloom.filter.enabled#{name}": True for name in clustering.bloom_filters}
     options |= {**SMALL_PAGES, "parquet.bloom.filter.adaptive.enabled": True}
-    sorted_across_tasks(rows, *clustering.sort_by).write.options(**options).parquet(path)
+    if clustering.is_ranged:
+        ordered = rows.sortWithinPartitions(*clustering.sort_by)
+    else:
+        ordered = sorted_across_tasks(rows, *clustering.sort_by)
+    ordered.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -20,6 +20,7 @@ from puzzleshelf.operators.z_order import in_z_order
 from puzzleshelf.sources.clustering import SMALL_PAGES
 from puzzleshelf.sources.files import list_names, qualified
 from puzzleshelf.sources.keys import Keys
+from puzzleshelf.sources.scratch import COMPACT
 from puzzleshelf.sources.tables import empty_table
 
 PARTITION = "part"
@@ -47,6 +48,11 @@ class Partitioning(NamedTuple):
         dealt = F.shiftright(self.key, self.range_bits) if self.range_bits else self.key
         return F.pmod(F.hash(dealt), self.count)
 
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Give each partition to one task, with its number in the column ``PARTITION``."""
+        dealt = rows.withColumn(PARTITION, self.number())
+        return dealt.repartitionById(self.count, PARTITION) if self.count > 1 else dealt.coalesce(1)
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -136,16 +142,22 @@ def _write_buckets(
 
 
 def write_partitioned(
-    rows: DataFrame, path: str, partitioning: Partitioning, lookups: Sequence[str]
+    rows: DataFrame,
+    path: str,
+    partitioning: Partitioning,
+    lookups: Sequence[str],
+    is_dealt: bool = False,
 ) -> StoredTable:
     """Write a new table in one shuffle, and take its totals from the rows as they are written.
 
     Each partition is in Z-order of the columns ``lookups``, so that a filter on any one of them
-    skips most pages.
+    skips most pages. Rows whose source ``is_dealt`` into a file per partition are not dealt again.
     """
     spark, count = rows.sparkSession, partitioning.count
-    dealt = rows.withColumn(PARTITION, partitioning.number())
-    dealt = dealt.repartitionById(count, PARTITION) if count > 1 else dealt.coalesce(1)
+    if is_dealt and count > 1 and set(lookups) == {partitioning.key}:
+        dealt = rows.withColumn(PARTITION, partitioning.number())
+    else:
+        dealt = partitioning.deal(rows)
     if partitioning.is_bucketed and count >= _MANY_BUCKETS:
         lookups = [name for name in lookups if name != partitioning.key] or lookups
     ordered = in_z_order(dealt, lookups, PARTITION, ties=partitioning.key)
@@ -156,7 +168,7 @@ def write_partitioned(
         observed.drop(PARTITION).write.options(**options).parquet(path)
         return replace(StoredTable.whole(rows, path), partitioning=partitioning, totals=totals())
 
-    writer = observed.write.options(**options).partitionBy(PARTITION)
+    writer = observed.write.options(**options, **COMPACT).partitionBy(PARTITION)
     if partitioning.is_bucketed:
         _write_buckets(spark, writer, path, partitioning)
     else:

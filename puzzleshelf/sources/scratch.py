@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from puzzleshelf.sources.files import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Writer options for tables that hold much text.
+COMPACT = {"compression": "zstd"}
 
 _block_steps: ContextVar[str | None] = ContextVar("block_steps", default=None)
 
@@ -70,19 +72,19 @@ def short_lived_steps(spark: SparkSession) -> Iterator[Callable[[DataFrame], Dat
             _block_steps.reset(token)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
     """Compute ``rows`` once, into an intermediate table in the shared folder.
 
     This cuts the lineage in a way that survives the loss of any executor. Unlike a checkpoint,
     the table can be read column by column, and later joins are planned from its true size.
     """
-    return rows.sparkSession.read.schema(rows.schema).parquet(write_step(rows))
+    return rows.sparkSession.read.schema(rows.schema).parquet(write_step(rows, **options))
 
 
-def write_step(rows: DataFrame) -> str:
-    """Write an intermediate table and return its path."""
+def write_step(rows: DataFrame, **options: str) -> str:
+    """Write an intermediate table with these options of the Parquet writer, and return its path."""
     spark = rows.sparkSession
     steps = _block_steps.get() or _session_folder(spark, shared_folder(spark))
     path = f"{steps}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return path

@@ -97,3 +97,13 @@ def test_many_keys_are_joined_only_to_rows_that_may_have_them(spark, base, monke
     assert picked == rows_of(base.puzzle.where("puzzle_id % 10 = 0"))
     assert others == rows_of(base.puzzle.where("puzzle_id % 10 > 0"))
     assert work.shuffled_bytes < ALL_TITLES
+
+
+def test_publishing_does_not_shuffle_a_puzzle_again_for_each_category_table(spark, base, root):
+    with work_done(spark) as work:
+        publish.package(base, root)
+    # Once for its base table, once to meet its video and once to its partition.
+    assert work.shuffled_bytes < 3.5 * ALL_TITLES
+    sudokus = Catalogue.open(spark, root).contents.tables["sudoku_puzzles"]
+    assert sudokus.totals.n_rows == N_PUZZLES
+    assert len(sudokus.read(spark).inputFiles()) == sudokus.partitioning.count > 1
